@@ -36,11 +36,28 @@ def per_summary(function: Callable, result_type: str, *arguments: str) -> Column
     return F.arrow_udf(apply, spark_type)(*map(F.expr, arguments))
 
 
-def as_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
+def _as_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
     """Numeric columns without nulls, as a matrix of doubles."""
     return np.column_stack([batch[name].to_numpy() for name in columns]).astype(float, copy=False)
 
 
+def fit_blocks(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fit: Callable, result_type: str
+) -> DataFrame:
+    """Per group, the fields that ``fit(matrix, **key)`` returns.
+
+    A group becomes one matrix in one task, so the caller must have bounded its size.
+    """
+    schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(result_type)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit_group(group: pa.Table) -> pa.Table:
+        key = {name: group[name][0].as_py() for name in keys}
+        return pa.Table.from_pylist([key | fit(_as_matrix(group, columns), **key)], arrow_schema)
+
+    return rows.select(*keys, *columns).groupBy(*keys).applyInArrow(fit_group, schema)
+
+
 def sum_blocks(
     rows: DataFrame,
     keys: Sequence[str],
@@ -63,7 +80,7 @@ def sum_blocks(
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[tuple, np.ndarray] = {}
         for batch in batches:
-            matrix = as_matrix(batch, columns)
+            matrix = _as_matrix(batch, columns)
             for key, positions in _positions_by_key(batch, keys):
                 totals[key] = totals.get(key, 0) + statistic(matrix[positions])
             if len(totals) >= MAX_OPEN_GROUPS:

@@ -6,7 +6,7 @@ import tempfile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from liftgate.functions.sql import identifier
 
@@ -55,12 +55,23 @@ def measure(rows: DataFrame) -> Measured:
 
 def size_of(kept: DataFrame) -> Measured:
     """Find out how large rows are that are already stored."""
-    row_bytes = " + ".join(_field_bytes(field) for field in kept.schema)
+    row_bytes = " + ".join(_bytes(identifier(field.name), field.dataType) for field in kept.schema)
     row_count, size_bytes = kept.selectExpr("count(*)", f"sum(8L + {row_bytes})").first()
     return Measured(kept, row_count, size_bytes or 0)
 
 
-def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
-        return f"16 + coalesce(octet_length(string({identifier(field.name)})), 0)"
-    return "8"
+def _bytes(value: str, data_type: DataType) -> str:
+    """About what a value takes in a row: an 8-byte slot, and its contents if they vary in size."""
+    match data_type:
+        case StringType() | BinaryType():
+            contents = f"octet_length({value})"
+        case StructType():
+            contents = " + ".join(_bytes(f"{value}.{identifier(f.name)}", f.dataType) for f in data_type)
+        case ArrayType(elementType=item):
+            contents = f"aggregate({value}, 0L, (size, item) -> size + {_bytes('item', item)})"
+        case MapType(keyType=key, valueType=item):
+            entries = ArrayType(StructType().add("key", key).add("value", item))
+            contents = _bytes(f"map_entries({value})", entries)
+        case _:
+            return "8"
+    return f"16 + coalesce({contents}, 0)"

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from liftgate.distributed.blocks import as_matrix, per_summary, sum_blocks
+from liftgate.distributed.blocks import fit_blocks, per_summary, sum_blocks
 from liftgate.distributed.checkpoints import Measured, measure
 from liftgate.distributed.iteration import iterate
 from liftgate.distributed.joins import lookup_join, null_safe_join
@@ -101,18 +99,12 @@ def fit_logistic(
 
     Returns ``coefficients`` (intercept first), the summed log ``loss`` and the two counts.
     """
-    keys = list(keys)
     counts = ["group_rows", "group_hits"]
     usable = rows.where("group_hits > 0 AND group_hits < group_rows")
     usable = usable.select(*keys, *counts, label, *predictors)
-    schema = StructType([*usable.schema[: len(keys) + 2], *StructType.fromDDL(_NEWTON_STATE)])
-    arrow_schema = to_arrow_schema(schema)
 
-    def fit_pilot(group: pa.Table) -> pa.Table:
-        head = group.select([*keys, *counts]).slice(0, 1).to_pylist()[0]
-        share = head["group_hits"] / head["group_rows"]
-        state = logistic_fit(as_matrix(group, [label, *predictors]), share)
-        return pa.Table.from_pylist([head | state], arrow_schema)
+    def fit_pilot(block: np.ndarray, group_rows: int, group_hits: int, **_) -> dict:
+        return logistic_fit(block, group_hits / group_rows)
 
     def full_pass(state: Measured) -> DataFrame:
         scored = derive(
@@ -124,12 +116,12 @@ def fit_logistic(
         stepped = null_safe_join(sums, state.rows, keys, "inner").withColumn("step", step)
         return stepped.select(*keys, *counts, "step.*")
 
-    pilots = usable.where(f"rand(0) * group_rows < {PILOT_ROWS}").groupBy(*keys)
+    pilots = usable.where(f"rand(0) * group_rows < {PILOT_ROWS}")
     whole = f"group_rows <= {PILOT_ROWS}"
     share = "(group_hits / group_rows)"
     # A pilot's optimum has to beat predicting the group's share for everyone, or it is walked back.
     start = derive(
-        pilots.applyInArrow(fit_pilot, schema),
+        fit_blocks(pilots, [*keys, *counts], [label, *predictors], fit_pilot, _NEWTON_STATE),
         settled=f"settled AND {whole}",
         fallback=array([f"ln({share} / (1 - {share}))", *["0D"] * len(predictors)]),
         objective=f"group_rows * {entropy(share)}",

@@ -11,7 +11,9 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Newton's method squares its error, so the point after a step this small is good to about 1e-8.
+# Within one block a further step costs nothing, so those fits go on to full precision.
 STEP_TOLERANCE = 1e-4
+LOCAL_STEP_TOLERANCE = 1e-7
 MAX_LOCAL_STEPS = 100
 
 
@@ -51,7 +53,11 @@ def logistic_sums(block: np.ndarray) -> np.ndarray:
 
 
 def newton_step(
-    sums: list[float], coefficients: list[float], fallback: list[float], objective: float
+    sums: list[float],
+    coefficients: list[float],
+    fallback: list[float],
+    objective: float,
+    tolerance: float = STEP_TOLERANCE,
 ) -> dict:
     """The state of a penalized logistic fit after seeing :func:`logistic_sums` at ``coefficients``.
 
@@ -66,7 +72,7 @@ def newton_step(
         return _state((point + fallback) / 2, fallback, objective, loss, settled=False)
     step = np.linalg.solve(hessian + np.diag(penalized + 1e-12), gradient + penalized * point)
     loss_after = loss - step @ (gradient - hessian @ step / 2)
-    return _state(point - step, point, reached, loss_after, np.abs(step).max() < STEP_TOLERANCE)
+    return _state(point - step, point, reached, loss_after, np.abs(step).max() < tolerance)
 
 
 def logistic_fit(block: np.ndarray, share: float) -> dict:
@@ -82,12 +88,36 @@ def logistic_fit(block: np.ndarray, share: float) -> dict:
     for _ in range(MAX_LOCAL_STEPS if 0 < block[:, 0].mean() < 1 else 0):
         point = state["coefficients"]
         scored[:, 1] = point[0] + block[:, 1:] @ point[1:]
-        state = newton_step(logistic_sums(scored), point, state["fallback"], state["objective"])
+        best = state["fallback"], state["objective"]
+        state = newton_step(logistic_sums(scored), point, *best, LOCAL_STEP_TOLERANCE)
         if state["settled"]:
             break
     return state
 
 
+def seed_centres(points: np.ndarray, clusters: int, seed: int) -> dict:
+    """Starting ``centres`` for k-means, and the share of the points' spread that they leave.
+
+    They are drawn as in k-means++ (Arthur and Vassilvitskii, 2007) and then moved to their means.
+    There are fewer than ``clusters`` if there are fewer distinct points.
+    """
+    random = np.random.default_rng(seed)
+    centres = points[random.integers(len(points), size=1)]
+    gaps = ((points - centres[0]) ** 2).sum(axis=1)
+    while len(centres) < clusters and gaps.any():
+        centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
+        gaps = np.minimum(gaps, ((points - centres[-1]) ** 2).sum(axis=1))
+    for _ in range(MAX_LOCAL_STEPS):
+        nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+        members = np.eye(len(centres))[nearest].T
+        sizes = members.sum(axis=1, keepdims=True)
+        before, centres = centres, np.where(sizes, members @ points / sizes.clip(min=1), centres)
+        if np.abs(centres - before).max() < 0.005:
+            break
+    left = ((points - centres[nearest]) ** 2).sum() / max((points**2).sum(), 1.0)
+    return {"centres": sorted(centres.tolist()), "spread_left": left}
+
+
 def raking_weights(control: list[int], treated: list[int]) -> list[float]:
     """Per cell of some binary marks, the control weight that gives the treated arm's margins.
 

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from liftgate.distributed.blocks import fit_blocks
 from liftgate.distributed.checkpoints import checkpoint
 from liftgate.distributed.iteration import MAX_PASSES, NotConvergedError
-from liftgate.distributed.regression import scale_aggregates, z_score
+from liftgate.distributed.regression import PILOT_ROWS, scale_aggregates, z_score
+from liftgate.functions.solvers import seed_centres
 from liftgate.functions.sql import array, derive, double, summarize
 from liftgate.operators.counts import CONVERSION_COUNTS, CONVERSION_HITS, sums
 from liftgate.operators.inference import proportion_lift
 from liftgate.sources.schemas import EXPERIMENT, FEATURES
 
+# k-means only finds a local optimum, so it starts from the best of this many seedings.
+SEEDINGS = 8
+
 Centres = list[list[float]]
 
 
@@ -30,24 +33,22 @@ def feature_cluster_segments(
 ) -> DataFrame:
     """Counts and lift per experiment and k-means cluster of the standardized features.
 
-    The clusters are learned over all experiments together, so a ``cluster_id`` means the same
-    users everywhere. Each ``centre`` ends within ``tolerance`` of the mean of its rows: the pass
-    that counts the rows checks this, and moves the centres on if MLlib stopped too early.
+    The clusters are learned over all experiments together, so a ``cluster_id`` means the same kind
+    of user everywhere. Lloyd's passes run over all rows until each ``centre`` lies within
+    ``tolerance`` of the mean of its rows. Good seeds make that about two passes, so nothing has to
+    be cached, and the last pass also gives the counts.
     """
-    scale = summarize(fact, [], **scale_aggregates(features)).first()
-    rows = derive(
-        fact,
-        **{
-            feature: z_score(feature, double(mean), double(std)) if std else "0D"
-            for feature, mean, std in zip(features, scale.means, scale.stds)
-        },
-    )
-    varies = any(scale.stds)
-    centres = _learn_centres(rows, features, clusters, tolerance) if varies else [[0.0] * len(features)]
-    for _ in range(MAX_PASSES):
+    scale = summarize(fact, [], size="count(*)", **scale_aggregates(features)).first()
+    scores = {
+        feature: z_score(feature, double(mean), double(std)) if std else "0D"
+        for feature, mean, std in zip(features, scale.means, scale.stds)
+    }
+    rows = derive(fact, **scores)
+    centres = _seeds(rows, scale.size, features, clusters)
+    for moves in range(MAX_PASSES):
         counts = checkpoint(_cluster_counts(rows, centres, features, keys))
         means = _cluster_means(counts, centres, features)
-        if max(map(math.dist, centres, means)) <= tolerance:
+        if moves and max(map(math.dist, centres, means)) <= tolerance:
             listed = array(array(map(double, centre)) for centre in centres)
             return proportion_lift(counts).selectExpr(
                 *keys,
@@ -60,10 +61,18 @@ def feature_cluster_segments(
     raise NotConvergedError(f"The cluster centres did not settle in {MAX_PASSES} passes")
 
 
-def _learn_centres(rows: DataFrame, features: Sequence[str], clusters: int, tolerance: float) -> Centres:
-    vectors = rows.select(array_to_vector(F.expr(array(features))).alias("features"))
-    model = KMeans(k=clusters, tol=tolerance, maxIter=MAX_PASSES, seed=0).fit(vectors)
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+def _seeds(rows: DataFrame, row_count: int, features: Sequence[str], clusters: int) -> Centres:
+    """Where the passes start: the best of several seedings, each on a draw of bounded size."""
+    drawn = rows.where(f"rand(0) * {row_count} < {PILOT_ROWS // SEEDINGS}")
+    seedings = fit_blocks(
+        drawn.selectExpr(*features, f"explode(sequence(1, {SEEDINGS})) AS seed"),
+        ["seed"],
+        features,
+        partial(seed_centres, clusters=clusters),
+        "centres array<array<double>>, spread_left double",
+    )
+    best = seedings.orderBy("spread_left", "seed").first()
+    return best.centres if best else [[0.0] * len(features)]
 
 
 def _cluster_counts(

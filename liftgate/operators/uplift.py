@@ -140,8 +140,10 @@ def targeted_rollout_policy(
         )
     )
     held_out = lookup_join(rows.where(f"role != {_LEARN}"), effects, EXPERIMENT)
-    choices = _choose(with_registered_policy(_candidate_outcomes(held_out, features), registry, policy))
-    chosen = lookup_join(lookup_join(choices, effects, EXPERIMENT), scales, EXPERIMENT)
+    floors = with_registered_policy(scales.rows, registry, policy)
+    experiments = measure(floors.select(*scales.rows.columns, "guardrail_visit_floor_abs"))
+    choices = _choose(lookup_join(_candidate_outcomes(held_out, features), experiments, EXPERIMENT))
+    chosen = lookup_join(experiments.rows.join(choices, "experiment_id", "left"), effects, EXPERIMENT)
     price = f"get({array(map(double, VISIT_PRICES))}, candidate)"
     flat = array([f"IF(candidate = {_EVERYONE}, 1D, -1D)", *["0D"] * len(features)])
     margin = f"{double(Z_95)} * gain_error"
@@ -232,12 +234,11 @@ def _choose(outcomes: DataFrame) -> DataFrame:
         }
     )
     figures = "holdout_users, treated_share, conversion_lift, everyone_lift, gain_error, visit_lift"
-    experiment = [*EXPERIMENT, "guardrail_visit_floor_abs"]
     candidates = summarize(
         outcomes,
-        [*experiment, "candidate"],
+        [*EXPERIMENT, "candidate"],
         merit=f"max({merit}) FILTER (WHERE role = {_CHOOSE} AND {BOTH_ARMS})",
         figures=f"max(struct({figures})) FILTER (WHERE role = {_CONFIRM})",
     )
-    best = summarize(candidates, experiment, best="max_by(struct(candidate, figures), merit)")
-    return best.select(*experiment, "best.candidate", "best.figures.*")
+    best = summarize(candidates, EXPERIMENT, best="max_by(struct(candidate, figures), merit)")
+    return best.select(*EXPERIMENT, "best.candidate", "best.figures.*")

@@ -1,6 +1,6 @@
 """Keeping stored tables current as corrections and new loads arrive.
 
-These tables live in the ``live`` namespace and are read with ``warehouse.table(name, keys)``. A
+These tables live in the ``live`` namespace and are read with ``warehouse.table(name).read()``. A
 step writes only the rows that it changes.
 """
 
@@ -22,6 +22,7 @@ from liftgate.operators.repairs import apply_revisions, latest_revisions, revise
 from liftgate.operators.staging import stage_experiment
 from liftgate.operators.trends import EXPERIMENT_DAY, add_daily_counts, daily_arm_counts
 from liftgate.policy import DEFAULT_POLICY, Policy
+from liftgate.sources.readers import read_raw
 from liftgate.sources.schemas import EXPERIMENT, MEMBER
 from liftgate.sources.tables import StoredTable
 from liftgate.sources.warehouse import Warehouse
@@ -29,54 +30,51 @@ from liftgate.sources.warehouse import Warehouse
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def users_table(warehouse: Warehouse) -> StoredTable:
-    """The raw users with all revisions merged in, and each row's ``row_state``."""
-    return warehouse.table("live.users", MEMBER)
+def revise_users(warehouse: Warehouse, source: str, revisions: DataFrame) -> DataFrame:
+    """Merge corrections, new users and withdrawals into ``live.users``, and return its rows.
 
-
-def results_table(warehouse: Warehouse) -> StoredTable:
-    """The current readout of each experiment."""
-    return warehouse.table("live.experiment_readout", EXPERIMENT)
-
-
-def daily_counts_table(warehouse: Warehouse) -> StoredTable:
-    """The arm counts per experiment and day, over all loads folded in so far."""
-    return warehouse.table("live.daily_arm_counts", EXPERIMENT_DAY)
-
-
-def store_users(table: StoredTable, raw: DataFrame) -> DataFrame:
-    """Start the user table over from the raw rows."""
-    return table.replace(derive(raw, row_state="'unchanged'"))
-
-
-def merge_revisions(table: StoredTable, revisions: DataFrame) -> DataFrame:
-    """Merge updates, inserts and withdrawals into the user table, and return its rows.
-
-    ``revisions`` must hold each revised user's history, since its latest entry wins. Merging the
-    same revisions again changes nothing.
+    The first run fills the table from the raw files. ``revisions`` must hold each revised user's
+    whole history, since its latest entry wins. Merging the same revisions again changes nothing.
     """
+    table = warehouse.table("live.users", MEMBER)
+    if not table.exists():
+        table.replace(derive(read_raw(warehouse.spark, source), row_state="'unchanged'"))
     latest = measure(latest_revisions(revisions))
     table.replace_keys(latest.rows, revised_rows(table.read(), latest))
     return table.read()
 
 
-def publish_results(table: StoredTable, raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Start the results table over from the raw rows."""
-    return table.replace(experiment_readout(user_fact(stage_experiment(raw)), policy))
-
-
-def refresh_results(
-    table: StoredTable, raw: DataFrame, revisions: DataFrame, policy: Policy = DEFAULT_POLICY
+def refresh_readout(
+    warehouse: Warehouse, source: str, revisions: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Recompute only the experiments that have revisions, and upsert or delete their results.
+    """Recompute only the revised experiments, and upsert or delete their stored results.
 
-    Returns the whole table, with ``refreshed`` telling which rows were recomputed.
+    The first run publishes the readout of the unrevised files as ``live.experiment_readout``, and
+    notes its decisions in ``live.first_decisions``. Returns the whole table, with that
+    ``previous_decision`` and whether the row was ``refreshed``.
     """
+    raw = read_raw(warehouse.spark, source)
+    table = warehouse.table("live.experiment_readout", EXPERIMENT)
+    first_decisions = warehouse.table("live.first_decisions")
+    if not first_decisions.exists():
+        published = table.replace(experiment_readout(user_fact(stage_experiment(raw)), policy))
+        first_decisions.replace(published.selectExpr(*EXPERIMENT, "decision AS previous_decision"))
     latest = measure(latest_revisions(revisions))
     touched = measure(derive(latest.rows.select(*EXPERIMENT).distinct(), refreshed="true"))
     users = apply_revisions(lookup_join(raw, touched, EXPERIMENT, "left_semi"), latest)
     table.replace_keys(touched.rows, experiment_readout(user_fact(stage_experiment(users)), policy))
-    return derive(lookup_join(table.read(), touched, EXPERIMENT), refreshed="refreshed <=> true")
+    compared = table.read().join(first_decisions.read(), "experiment_id", "left")
+    return derive(lookup_join(compared, touched, EXPERIMENT), refreshed="refreshed <=> true")
+
+
+def count_new_loads(warehouse: Warehouse, source: str, parts: int = 1) -> DataFrame:
+    """Fold the rows loaded since the last run into ``live.daily_arm_counts``.
+
+    Run it between loads, not during one. A long backlog can be committed in several ``parts``.
+    """
+    raw = read_raw(warehouse.spark, source)
+    table = warehouse.table("live.daily_arm_counts", EXPERIMENT_DAY)
+    return fold_loads(table, raw, pending_loads(table, raw, parts))
 
 
 class Load(NamedTuple):

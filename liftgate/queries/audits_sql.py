@@ -10,8 +10,10 @@ FROM pragma_table_info('source_extract')"""
 MISSING_PROFILE = """
 SELECT *, (row_number() OVER (ORDER BY missing_count DESC, column_name))::INTEGER AS missing_rank
 FROM (
-    SELECT column_name, count(*) FILTER (stored IS NULL OR isnan(stored)) AS missing_count
-    FROM source_extract UNPIVOT INCLUDE NULLS (stored FOR column_name IN (COLUMNS(*)))
+    SELECT name AS column_name, count(holder) AS missing_count
+    FROM pragma_table_info('source_extract')
+    LEFT JOIN (FROM source_extract UNPIVOT INCLUDE NULLS (stored FOR holder IN (COLUMNS(*))))
+        ON holder = name AND (stored IS NULL OR isnan(stored))
     GROUP BY ALL)
 QUALIFY missing_rank <= 20"""
 

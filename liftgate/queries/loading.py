@@ -68,14 +68,11 @@ def one_row_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_user_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored users after merging in corrections, new users and withdrawals."""
-    table = increments.users_table(Warehouse.scratch(spark))
-    increments.store_users(table, read_table(spark, data_dir, "experiment_users"))
-    merged = increments.merge_revisions(table, read_table(spark, data_dir, "user_revisions"))
+    revisions = read_table(spark, data_dir, "user_revisions")
+    merged = increments.revise_users(*scratch_job(spark, data_dir, "experiment_users"), revisions)
     return merged.drop("assigned_at", "loaded_at")
 
 
 def incremental_arm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily arm counts, backfilled in three successive loads."""
-    raw = read_table(spark, data_dir, "experiment_users")
-    table = increments.daily_counts_table(Warehouse.scratch(spark))
-    return increments.fold_loads(table, raw, increments.pending_loads(table, raw, parts=3))
+    return increments.count_new_loads(*scratch_job(spark, data_dir, "experiment_users"), parts=3)

@@ -4,13 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftgate.distributed.joins import null_safe_join
 from liftgate.operators import readouts
 from liftgate.plans import increments, readout
 from liftgate.queries.inputs import load_fact, scratch_job
 from liftgate.sources.readers import read_table
-from liftgate.sources.schemas import EXPERIMENT
-from liftgate.sources.warehouse import Warehouse
 
 
 def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +55,9 @@ def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_revised_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results after refreshing the revised experiments, beside their first decisions."""
-    raw = read_table(spark, data_dir, "experiment_users")
-    table = increments.results_table(Warehouse.scratch(spark))
-    published = increments.publish_results(table, raw)
-    current = increments.refresh_results(table, raw, read_table(spark, data_dir, "user_revisions"))
-    previous = published.selectExpr("experiment_id", "decision AS previous_decision")
-    return null_safe_join(current, previous, EXPERIMENT, "left").select(
+    revisions = read_table(spark, data_dir, "user_revisions")
+    warehouse, source = scratch_job(spark, data_dir, "experiment_users")
+    return increments.refresh_readout(warehouse, source, revisions).select(
         "experiment_id",
         "control_users",
         "treatment_users",

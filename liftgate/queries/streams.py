@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftgate.functions.sql import summarize
-from liftgate.queries.inputs import load_fact, scratch_job
+from liftgate.queries.inputs import scratch_job
 from liftgate.sources.readers import read_table
 from liftgate.sources.schemas import EXPERIMENT
 from liftgate.streaming import ingest, monitors, outcomes
@@ -59,6 +59,6 @@ def stream_conversion_attribution(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_guardrail_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit lift over sliding 24-hour windows."""
-    fact = load_fact(spark, data_dir)
-    job = outcomes.monitor_guardrail(*scratch_job(spark, data_dir, "outcome_events"), fact)
+    users = read_table(spark, data_dir, "experiment_users")
+    job = outcomes.monitor_guardrail(*scratch_job(spark, data_dir, "outcome_events"), users)
     return job.result()

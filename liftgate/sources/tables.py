@@ -17,28 +17,28 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from liftgate.functions.sql import aliased
-
 # A keyed table is rewritten in one piece after this many changes, which keeps reads cheap.
 MAX_CHANGES = 16
 
-_FOLDER = re.compile(r"(?P<number>\d+)\.(?P<kind>full|change)\.[0-9a-f]+(\.(?P<label>[\w-]+))?")
-_CHANGE_COLUMNS = StructType().add("_commit", "long").add("_retires", "boolean").add("_stays", "boolean")
+# A folder is named <number>.<kind>.<attempt>[.<label>]. Its kind is full, append or by-<keys>.
+_FOLDER = re.compile(r"(?P<number>\d+)\.(?P<kind>[\w-]+)\.[0-9a-f]+(\.(?P<label>[\w-]+))?")
+_MARKERS = StructType().add("_commit", "long").add("_retires", "boolean").add("_stays", "boolean")
 
 
 class Commit(NamedTuple):
     """One finished write."""
 
     number: int
-    is_full: bool
+    kind: str
     label: str | None
     path: str
 
 
 class StoredTable:
-    """The table under ``path``. One with ``keys`` takes upserts; one without takes appends.
+    """The table under ``path``. Upserts go by its ``keys``; a table without takes appends.
 
     A write may carry a ``label``, such as the name of a load. It is recorded in the same step as
     the rows, so :meth:`labels` tells a restarted job exactly what is already in the table.
@@ -46,7 +46,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = qualified(spark, path)
         self.keys = list(keys)
         self.commits = _finished_commits(spark, self.path)
         self._schema: StructType | None = None
@@ -69,12 +69,12 @@ class StoredTable:
         if self._schema is None:
             self._schema = self.spark.read.parquet(full.path).schema
         change_paths = [commit.path for commit in changes]
-        if not (self.keys and changes):
+        if not changes or changes[0].kind == "append":
             return self.spark.read.schema(self._schema).parquet(full.path, *change_paths)
         base = self.spark.read.schema(self._schema).parquet(full.path)
-        change_schema = StructType([*self._schema, *_CHANGE_COLUMNS])
+        change_schema = StructType([*self._schema, *_MARKERS])
         changed = self.spark.read.schema(change_schema).parquet(*change_paths)
-        return _apply_changes(base, changed, self.keys)
+        return _apply_changes(base, changed, keys=changes[0].kind.split("-")[1:])
 
     def replace(
         self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
@@ -91,7 +91,7 @@ class StoredTable:
         if not self.exists():
             self.replace(rows, label)
         elif label not in self.labels():
-            self._commit(rows, "change", label)
+            self._commit(rows, "append", label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Put each of ``rows``, which hold no key twice, in place of its key's stored rows."""
@@ -110,13 +110,16 @@ class StoredTable:
         if not self.keys:
             raise ValueError(f"{self.path} has no keys; append to it")
         change = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        self._commit(change.selectExpr("*", f"{self._next_number()}L AS _commit"), "change", label)
+        numbered = change.selectExpr("*", f"{self._next_number()}L AS _commit")
+        self._commit(numbered, "-".join(["by", *self.keys]), label)
         if len(self._current()) > MAX_CHANGES:
             self.replace(self.read())
 
     def _commit(
         self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()
     ) -> None:
+        if kind != "full" and self.commits[-1].kind not in ("full", kind):
+            raise ValueError(f"{self.path} takes changes of the kind {self.commits[-1].kind}")
         number = self._next_number()
         folder = ".".join(filter(None, [f"{number:08d}", kind, uuid.uuid4().hex[:8], label]))
         if not _FOLDER.fullmatch(folder):
@@ -124,7 +127,7 @@ class StoredTable:
         path = f"{self.path}/{folder}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(path, partitionBy=list(partition_by) or None)
-        self.commits.append(Commit(number, kind == "full", label, path))
+        self.commits.append(Commit(number, kind, label, path))
 
     def _next_number(self) -> int:
         return self.commits[-1].number + 1 if self.commits else 1
@@ -133,7 +136,7 @@ class StoredTable:
         """The last full write and the changes since."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        start = max(index for index, commit in enumerate(self.commits) if commit.is_full)
+        start = max(index for index, commit in enumerate(self.commits) if commit.kind == "full")
         return self.commits[start:]
 
 
@@ -150,21 +153,29 @@ def _apply_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     """
     added = changes.where("_stays").drop("_retires", "_stays")
     written = base.selectExpr("*", "0L AS _commit").unionByName(added).alias("written")
-    retired = changes.where("_retires").selectExpr(
-        *aliased({column: column for column in [*keys, "_commit"]})
-    )
-    same_key = [written[key].eqNullSafe(retired[key]) for key in keys]
-    later = retired["_commit"] > written["_commit"]
-    return written.join(retired, [*same_key, later], "left_anti").drop("_commit")
+    retired = changes.where("_retires").select(*keys, "_commit").alias("retired")
+    same_key = " AND ".join(f"written.{key} <=> retired.{key}" for key in keys)
+    superseded = F.expr(f"{same_key} AND written._commit < retired._commit")
+    return written.join(retired, superseded, "left_anti").drop("_commit")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system, as a catalog needs it."""
+    location, file_system = _hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def _finished_commits(spark: SparkSession, path: str) -> list[Commit]:
     literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_path}/*/_SUCCESS")
-    file_system = markers.getFileSystem(spark._jsc.hadoopConfiguration())
+    markers, file_system = _hadoop_path(spark, f"{literal_path}/*/_SUCCESS")
     folders = [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers)]
     commits = [
-        Commit(int(found["number"]), found["kind"] == "full", found["label"], f"{path}/{found[0]}")
+        Commit(int(found["number"]), found["kind"], found["label"], f"{path}/{found[0]}")
         for found in map(_FOLDER.fullmatch, folders)
         if found
     ]

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from liftgate.distributed.checkpoints import shared_folder
 from liftgate.functions.sql import text
-from liftgate.sources.tables import StoredTable
+from liftgate.sources.tables import StoredTable, qualified
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class Warehouse:
         return self.prefix + name
 
     def table(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
-        """Open a stored table. This needs no catalog, so it works from any session."""
+        """Open a stored table, from any session and without a catalog. Only upserts need keys."""
         return StoredTable(self.spark, self.path(name), keys)
 
     def read(self, name: str) -> DataFrame:
@@ -59,8 +59,8 @@ class Warehouse:
     def create_namespaces(self, *namespaces: str) -> None:
         """Create those of the namespaces that are absent."""
         for namespace in namespaces:
-            name, location = self.catalog_name(namespace), text(self.path(namespace))
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {location}")
+            name, location = self.catalog_name(namespace), qualified(self.spark, self.path(namespace))
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {text(location)}")
 
     def save_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or wholly replace a table, and its namespace if need be, and read it back."""
@@ -98,6 +98,7 @@ class Warehouse:
         """Point a catalog name at Parquet files. No file is copied, changed or removed."""
         self.create_namespaces(name.partition(".")[0])
         catalog, table = self.spark.catalog, self.catalog_name(name)
+        location = qualified(self.spark, location)
         if catalog.tableExists(table):
             if catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} exists and is not a table of this warehouse")

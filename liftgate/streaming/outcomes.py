@@ -14,7 +14,8 @@ from liftgate.functions.sql import HOUR_MICROS, derive, double, period_number, s
 from liftgate.operators.counts import per_arm, sums
 from liftgate.operators.events import attribute_conversions, valid_events
 from liftgate.operators.inference import proportion_lift
-from liftgate.operators.population import members
+from liftgate.operators.population import members, user_fact
+from liftgate.operators.staging import stage_experiment
 from liftgate.policy import DEFAULT_POLICY, Policy
 from liftgate.sources.schemas import EXPERIMENT, MEMBER
 from liftgate.sources.warehouse import Warehouse
@@ -55,25 +56,25 @@ def attribute_arriving_conversions(
 def monitor_guardrail(
     warehouse: Warehouse,
     source: str,
-    fact: DataFrame,
+    users: DataFrame,
     policy: Policy = DEFAULT_POLICY,
     pace: Pace = CATCH_UP,
 ) -> StreamJob:
     """Keep the visit lift over sliding 24-hour windows in ``live.guardrail_windows``.
 
-    Visitors are counted exactly, among the users of ``fact`` as it is when the stream starts.
+    Visitors are counted exactly, among the raw ``users`` as they are when the stream starts.
     Visits are reduced to one row per user and slot before they meet the users, which tames
     crawlers and keeps the history small.
     """
     history = warehouse.table("live.guardrail_visits")
     table = warehouse.table("live.guardrail_windows", [*EXPERIMENT, "window_start"])
-    users = measure(members(fact))
-    arm_sizes = measure(summarize(users.rows, EXPERIMENT, **sums(per_arm(n="1"))))
+    enrolled = measure(members(user_fact(stage_experiment(users))))
+    arm_sizes = measure(summarize(enrolled.rows, EXPERIMENT, **sums(per_arm(n="1"))))
     windows_of_slot = f"explode(sequence(slot - {WINDOW_SLOTS - 1}, slot)) AS first_slot"
     window = [*EXPERIMENT, "first_slot"]
 
     def write(batch: DataFrame, label: str) -> None:
-        history.append(lookup_join(batch.distinct(), users, MEMBER, "inner"), label)
+        history.append(lookup_join(batch.distinct(), enrolled, MEMBER, "inner"), label)
         visits = history.read()
         if table.exists():
             touched = measure(batch.selectExpr(*EXPERIMENT, windows_of_slot).distinct())
