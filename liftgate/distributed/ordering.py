@@ -1,28 +1,31 @@
 """Running aggregates over ordered groups that are too large for one task.
 
-A window partitioned by experiment sorts each experiment in a single task. Here the combined order
-(group, then sort columns) is cut into buckets of similar size. A window then only has to cover one
-bucket, and what lies in a group's earlier buckets is carried in from a small table.
+A window partitioned by experiment sorts each experiment in a single task. Here each large group is
+first cut into consecutive buckets of similar size. A window then only has to cover one bucket, and
+what lies in the group's earlier buckets is carried in from a small table.
 """
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftgate.distributed.checkpoints import checkpoint
 from liftgate.distributed.joins import null_safe_join
-from liftgate.functions.sql import aliased, computed_once, derive, double, struct, summarize, text
+from liftgate.functions.sql import aliased, computed_once, derive, double, identifier, summarize
 
+# The limits count the buckets of all groups together. They bound both tables that are broadcast
+# here, at one boundary and two carried rows per bucket, whatever the size of the data.
+MIN_BUCKETS = 64
+MAX_BUCKETS = 65_536
 ROWS_PER_BUCKET = 20_000
-MIN_BUCKETS = 32
-MAX_BUCKETS = 32_768
-PROBES_PER_BUCKET = 12
-LEADING_COLUMNS = 2
+PROBES_PER_BUCKET = 4
+
+# A group's boundaries form a search tree of up to two levels, with 2^7 children per node.
+NODE_BITS = 7
 
 # How the aggregate of a group's earlier buckets combines with the one inside the bucket.
 _COMBINE = {"sum": "coalesce({}, 0) + {}", "min": "least({}, {})", "max": "greatest({}, {})"}
@@ -33,18 +36,19 @@ class OrderedBuckets:
     """Fixed boundaries that cut groups of rows into consecutive buckets.
 
     Rows are grouped by ``keys`` and ordered by the ``order`` columns, ascending with nulls last.
-    The first two of those should tell most rows apart, as a value and an id do, because rows that
-    agree in them share a bucket.
+    Only the first two of those place a row, so they should tell most rows apart, as a value and an
+    id do. Rows without a first value share their group's last bucket.
 
-    The boundaries come from a probe of bounded size. They only decide which task handles a row:
-    any boundaries give the same results. They are frozen into the plan, so every pass over the
-    rows and every retried task puts a row into the same bucket.
+    The boundaries come from a random probe. They only decide which task handles a row: any
+    boundaries give the same results. They are checkpointed, so every pass over the rows and every
+    retried task puts a row into the same bucket.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    boundaries: Sequence[str]
-    boundary_type: str
+    nodes: DataFrame
+    depth: int
+    bucket_rows: float
 
     @classmethod
     def of(
@@ -53,41 +57,65 @@ class OrderedBuckets:
         keys: Sequence[str],
         order: Sequence[str],
         row_count: int | None = None,
+        wanted: float | None = None,
     ) -> OrderedBuckets:
-        """Choose boundaries for the rows. Pass ``row_count``, or a bound on it, if it is known."""
+        """Choose boundaries for about ``wanted`` buckets, by default by the number of rows.
+
+        Pass ``row_count``, or an upper bound on it, if it is known.
+        """
         row_count = max(rows.count() if row_count is None else row_count, 1)
-        wanted = min(max(row_count / ROWS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
-        buckets = 2 ** math.ceil(math.log2(wanted))
-        probe_size = buckets * PROBES_PER_BUCKET
-        probe = rows.where(f"rand(0) < {double(probe_size / row_count)}")
-        places = probe.selectExpr(f"{_place(keys, order)} AS place")
-        found = places.orderBy("place").selectExpr("to_json(place)").take(2 * probe_size)
-        boundaries = [found[cut * len(found) // buckets][0] for cut in range(1, buckets) if found]
-        return cls(keys, order, boundaries, places.schema["place"].dataType.simpleString())
+        wanted = row_count / ROWS_PER_BUCKET if wanted is None else wanted
+        buckets = min(max(wanted, MIN_BUCKETS), MAX_BUCKETS)
+        share = min(buckets * PROBES_PER_BUCKET / row_count, 1.0)
+        probe = _with_group(rows.where(f"rand(0) < {double(share)}"), keys)
+        nodes = checkpoint(_search_nodes(probe, order[0], order[:2][-1]))
+        most = nodes.select("_boundaries").orderBy(F.desc("_boundaries")).first()
+        depth = most[0].bit_length() if most else 1
+        return cls(keys, order, nodes, depth, PROBES_PER_BUCKET / share)
 
     @property
     def bucket_keys(self) -> list[str]:
-        """The columns that identify one group's share of one bucket."""
+        """The columns that identify a bucket."""
         return [*self.keys, "_bucket"]
 
-    @property
-    def up_to_row(self) -> str:
-        """The window over a group's rows in one bucket, up to the current row."""
+    def up_to_row(self, partition: Sequence[str]) -> str:
+        """The window over a partition's rows in order, up to the current one."""
         order = ", ".join(f"{column} NULLS LAST" for column in self.order)
-        partition = ", ".join(self.bucket_keys)
-        return f"OVER (PARTITION BY {partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+        within = f"PARTITION BY {', '.join(partition)}"
+        return f"OVER ({within} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``_bucket``, by a binary search that is compiled into the scan, and ``_group``."""
-        steps = {"_place": _place(self.keys, self.order)}
-        node, stride = "0", len(self.boundaries) + 1
-        while stride > 1:
-            level = text(f"[{','.join(self.boundaries[stride // 2 - 1 :: stride])}]")
-            pivot = f"get(from_json({level}, 'array<{self.boundary_type}>'), {node})"
-            steps[f"_node_{stride}"] = f"shiftleft({node}, 1) | IF({pivot} <= _place, 1, 0)"
-            node, stride = f"_node_{stride}", stride // 2
-        searched = rows.selectExpr("*", *aliased(steps))
-        return searched.selectExpr("*", computed_once(_group="_place.g", _bucket=node)).drop(*steps)
+        """Add ``_bucket``, which rises with the order and is -1 in a group without boundaries."""
+        value = self.order[0]
+        searched = derive(_with_group(rows, self.keys), _node="0")
+        levels = {"_is_root": self.depth - NODE_BITS, "NOT _is_root": min(self.depth, NODE_BITS)}
+        is_cut = "false"
+        for level, bits in levels.items():
+            if bits > 0:
+                nodes = self.nodes.where(level).select("_group", "_node", "_values", "_ties")
+                joined = searched.join(F.broadcast(nodes), ["_group", "_node"], "left")
+                searched = joined.selectExpr("*", *aliased(self._search_steps(bits))).selectExpr(
+                    *map(identifier, rows.columns),
+                    "_group",
+                    f"shiftleft(_node, {NODE_BITS}) | _passed_0 AS _node",
+                    f"{is_cut} OR _values IS NOT NULL AS _is_cut",
+                )
+                is_cut = "_is_cut"
+        bucket = f"IF(_is_cut, IF({value} IS NULL, {1 << self.depth}, _node), -1)"
+        return searched.selectExpr("*", computed_once(_bucket=bucket)).drop("_node", "_is_cut")
+
+    def _search_steps(self, bits: int) -> dict[str, str]:
+        """A binary search, unrolled so that it compiles. ``_passed_0`` is the count it finds."""
+        value, tie = self.order[0], self.order[:2][-1]
+        steps, passed = {}, "0"
+        for bit in reversed(range(bits)):
+            position, pivot = f"{passed} | {(1 << bit) - 1}", f"_pivot_{bit}"
+            on_tie = f"{tie} IS NULL OR {tie} >= get(_ties, {position})"
+            reached = f"IF({value} = {pivot}, {on_tie}, {value} > {pivot})"
+            steps[pivot] = f"get(_values, {position})"
+            steps[f"_passed_{bit}"] = f"{passed} | IF({reached}, {1 << bit}, 0)"
+            passed = f"_passed_{bit}"
+        return steps
 
     def running(
         self,
@@ -101,17 +129,18 @@ class OrderedBuckets:
             rows: The rows. Those that are equal in keys and order share a task and come in no
                 defined order, so merge them first if there can be many.
             aggregates: Per new column, ``sum``, ``min`` or ``max`` and the expression it is of.
+                What is summed must not be null.
             totals: Per new column, an expression to sum over the whole group.
         """
         totals = totals or {}
         bucketed = self.assign(rows)
+        up_to_row = self.up_to_row(self.bucket_keys)
         whole_bucket = f"OVER (PARTITION BY {', '.join(self.bucket_keys)})"
         local = derive(
             bucketed,
-            **{name: f"{how}({sql}) {self.up_to_row}" for name, (how, sql) in aggregates.items()},
+            **{name: f"{how}({sql}) {up_to_row}" for name, (how, sql) in aggregates.items()},
             **{name: f"sum({sql}) {whole_bucket}" for name, sql in totals.items()},
         )
-        # Only a group that a boundary cuts has anything to carry: at most two rows per boundary.
         carried = F.broadcast(self._carried(bucketed, aggregates, totals))
         combined = derive(
             null_safe_join(local, carried, self.bucket_keys, "left"),
@@ -121,7 +150,7 @@ class OrderedBuckets:
             },
             **{name: f"coalesce(_carried_{name}, {name})" for name in totals},
         )
-        return combined.drop("_group", "_bucket", *(f"_carried_{n}" for n in [*aggregates, *totals]))
+        return combined.selectExpr(*map(identifier, [*rows.columns, *aggregates, *totals]))
 
     def _carried(
         self,
@@ -129,9 +158,8 @@ class OrderedBuckets:
         aggregates: Mapping[str, tuple[str, str]],
         totals: Mapping[str, str],
     ) -> DataFrame:
-        cut_groups = {f"{json.loads(boundary)['g']}L" for boundary in self.boundaries}
         per_bucket = summarize(
-            bucketed.where(f"_group IN ({', '.join(sorted(cut_groups)) or 'NULL'})"),
+            bucketed.where("_bucket >= 0"),
             ["_group", *self.bucket_keys],
             **{name: f"{how}({sql})" for name, (how, sql) in aggregates.items()},
             **{name: f"sum({sql})" for name, sql in totals.items()},
@@ -145,9 +173,35 @@ class OrderedBuckets:
         )
 
 
-def _place(keys: Sequence[str], order: Sequence[str]) -> str:
-    """A struct that sorts like the rows. Groups need only stay together, so a hash stands in."""
-    fields = {"g": f"xxhash64({', '.join(keys)})" if keys else "0L"}
-    for number, column in enumerate(order[:LEADING_COLUMNS]):
-        fields |= {f"n{number}": f"isnull({column})", f"v{number}": column}
-    return struct(fields)
+def _with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a hash of the keys. Groups whose hashes collide merely share their boundaries."""
+    if keys:
+        return derive(rows, _group=f"xxhash64({', '.join(keys)})")
+    return rows.selectExpr("*", computed_once(_group="0L"))
+
+
+def _search_nodes(probe: DataFrame, value: str, tie: str) -> DataFrame:
+    """Take evenly spaced rows of each group's probe as boundaries, and pack them into nodes."""
+    children = 1 << NODE_BITS
+    ranked = probe.selectExpr(
+        "_group",
+        f"{value} AS _value",
+        f"{tie} AS _tie",
+        f"row_number() OVER (PARTITION BY _group ORDER BY {value} NULLS LAST, {tie} NULLS LAST) AS _rank",
+        "count(*) OVER (PARTITION BY _group) AS _probed",
+    )
+    spacing = f"greatest({PROBES_PER_BUCKET}, _probed DIV {children**2} + 1)"
+    boundaries = ranked.where(f"_rank % {spacing} = 0 AND _value IS NOT NULL").selectExpr(
+        "*",
+        f"int(_rank DIV {spacing}) AS _number",
+        f"_number % {children} = 0 AS _is_root",
+        f"IF(_is_root, 0, shiftright(_number, {NODE_BITS})) AS _node",
+    )
+    packed = "sort_array(collect_list(struct(_number, _value, _tie)))"
+    return summarize(
+        boundaries,
+        ["_group", "_is_root", "_node"],
+        _values=f"{packed}._value",
+        _ties=f"{packed}._tie",
+        _boundaries="max(_number)",
+    )

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from liftgate.distributed.blocks import fit_blocks, per_summary, sum_blocks
-from liftgate.distributed.checkpoints import Measured, measure
+from liftgate.distributed.checkpoints import Measured
 from liftgate.distributed.iteration import iterate
 from liftgate.distributed.joins import lookup_join, null_safe_join
 from liftgate.functions.solvers import (
@@ -18,7 +18,7 @@ from liftgate.functions.solvers import (
     newton_step,
     ridge_fit,
 )
-from liftgate.functions.sql import array, derive, finite, summarize
+from liftgate.functions.sql import array, derive, double, finite, is_finite, struct, summarize
 
 # The most rows, on average, that one task fits by itself: about 10 MB with a dozen predictors.
 PILOT_ROWS = 100_000
@@ -29,40 +29,57 @@ _NEWTON_STATE = (
 )
 
 
-def scale_aggregates(features: Sequence[str]) -> dict[str, str]:
-    """The ``means`` and population ``stds`` of finite values. A constant feature's is null."""
-    values = [finite(feature) for feature in features]
-    spread = "IF(min({0}) < max({0}), nullif({1}, 0), NULL)".format
-    return {
-        "means": array(f"avg({value})" for value in values),
-        "stds": array(spread(value, finite(f"stddev_pop({value})")) for value in values),
-    }
-
-
 def feature_scales(
     rows: DataFrame, features: Sequence[str], keys: Sequence[str], **aggregates: str
-) -> Measured:
-    """Each group's :func:`scale_aggregates`, and any further ``aggregates`` from the same scan."""
-    return measure(summarize(rows, keys, **scale_aggregates(features), **aggregates))
-
+) -> DataFrame:
+    """Per group, each feature's ``<name>_mean`` and ``<name>_scale``, and further ``aggregates``.
 
-def z_score(feature: str, mean: str, std: str) -> str:
-    """The standardized feature: 0 for a missing value and for a null deviation."""
-    return f"coalesce(({finite(feature)} - {mean}) / {std}, 0D)"
+    Only finite values count. The scale is one over the population standard deviation, and 0 for a
+    feature that does not vary.
+    """
+    scales = {}
+    for feature in features:
+        value = finite(feature)
+        spread = f"IF(min({value}) < max({value}), {finite(f'stddev_pop({value})')}, NULL)"
+        scales[f"{feature}_mean"] = f"coalesce({finite(f'avg({value})')}, 0D)"
+        scales[f"{feature}_scale"] = f"coalesce(try_divide(1, {spread}), 0D)"
+    return summarize(rows, keys, **scales, **aggregates)
 
 
 def standardize(
-    rows: DataFrame, scales: Measured, features: Sequence[str], keys: Sequence[str]
+    rows: DataFrame, scales: DataFrame | Measured, features: Sequence[str], keys: Sequence[str]
 ) -> DataFrame:
-    """Add each row's :func:`feature_scales` and replace its features by their z-scores."""
-    scores = {f: z_score(f, f"means[{i}]", f"stds[{i}]") for i, f in enumerate(features)}
-    return derive(lookup_join(rows, scales, keys, "inner"), **scores)
+    """Add each row's :func:`feature_scales` and turn its features into z-scores, 0 if missing."""
+    return _z_scores(lookup_join(rows, scales, keys, "inner"), features)
+
+
+def standardize_overall(
+    rows: DataFrame, features: Sequence[str], **aggregates: str
+) -> tuple[DataFrame, Row]:
+    """:func:`standardize` with all rows as one group. Also returns the further ``aggregates``."""
+    scales = feature_scales(rows, features, [], **aggregates).first()
+    constants = {name: double(scales[name]) for name in scales.asDict() if name not in aggregates}
+    return _z_scores(derive(rows, **constants), features).drop(*constants), scales
+
+
+def _z_scores(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    scores = {f: f"IF({is_finite(f)}, ({f} - {f}_mean) * {f}_scale, 0D)" for f in features}
+    return derive(rows, **scores)
+
+
+def as_struct(coefficients: str, predictors: Sequence[str]) -> str:
+    """An array of coefficients as a struct, whose fields cost less code to read than elements.
+
+    That matters: the JVM does not compile a stage whose loop exceeds 8 kB, and it then runs some
+    fifty times slower.
+    """
+    names = ["intercept", *predictors]
+    return struct({name: f"{coefficients}[{i}]" for i, name in enumerate(names)})
 
 
-def linear_predictor(coefficients: str, predictors: Sequence[str]) -> str:
-    """The expression for the intercept plus each slope times its predictor."""
-    slopes = (f"{coefficients}[{i}] * {name}" for i, name in enumerate(predictors, start=1))
-    return f"({coefficients}[0] + {' + '.join(slopes)})"
+def linear_predictor(model: str, predictors: Sequence[str]) -> str:
+    """The intercept plus each slope times its predictor, for a model from :func:`as_struct`."""
+    return f"({model}.intercept + {' + '.join(f'{model}.{name} * {name}' for name in predictors)})"
 
 
 def fit_ridge(
@@ -107,9 +124,10 @@ def fit_logistic(
         return logistic_fit(block, group_hits / group_rows)
 
     def full_pass(state: Measured) -> DataFrame:
+        models = state.narrow(*keys, f"{as_struct('coefficients', predictors)} AS model")
         scored = derive(
-            lookup_join(usable, state.narrow(*keys, "coefficients"), keys, "inner"),
-            log_odds=linear_predictor("coefficients", predictors),
+            lookup_join(usable, models, keys, "inner"),
+            log_odds=linear_predictor("model", predictors),
         )
         sums = sum_blocks(scored, keys, [label, "log_odds", *predictors], logistic_sums)
         step = per_summary(newton_step, _NEWTON_STATE, "sums", "coefficients", "fallback", "objective")

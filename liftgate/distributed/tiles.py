@@ -1,25 +1,37 @@
 """Exact equal-count tiles, as ``ntile`` cuts them, without sorting the groups.
 
-One aggregation counts each group's rows per ordered bucket, which tells which ranks a bucket
-holds. Most buckets lie inside one tile and need no order at all. Only the rows of the few buckets
-that a cut runs through are shuffled and sorted, and equal rows among them travel as one row with a
-count, so that not even a flood of exact copies burdens a task.
+One aggregation counts each group's rows per ordered bucket, which tells which ranks that *span* of
+rows holds. Most spans lie inside one tile and need no order at all. Only the rows of the few spans
+that a cut runs through are shuffled and sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.checkpoints import Measured, measure
+from liftgate.distributed.checkpoints import checkpoint, size_of
 from liftgate.distributed.joins import lookup_join
 from liftgate.distributed.ordering import OrderedBuckets
 from liftgate.functions.sql import derive, summarize
 
+# A cut span this many times the size of an average bucket is full of equal rows, which no boundary
+# can part. They are then merged into one row with a count before the shuffle.
+CROWDED = 8
 COPIES_PER_CHUNK = 10_000
 
 
+class _Spans(NamedTuple):
+    """The rows with their buckets, and the table of their spans."""
+
+    buckets: OrderedBuckets
+    rows: DataFrame
+    table: DataFrame
+    crowded: bool
+
+
 def tile_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -38,11 +50,9 @@ def tile_totals(
         measures: Expressions of the ``order`` columns, by name.
         row_count: The number of rows or a bound on it, if that is cheaper than counting them.
     """
-    buckets = OrderedBuckets.of(rows, keys, order, row_count)
-    bucketed = buckets.assign(rows.select(*keys, *order))
-    spans = _bucket_spans(bucketed, buckets, tiles, measures)
-    uncut = spans.rows.where("tile IS NOT NULL").select(*keys, "tile", *measures)
-    cut = _split_cut_buckets(bucketed, buckets, spans, tiles).selectExpr(
+    spans = _find_spans(rows, keys, order, tiles, measures, row_count)
+    uncut = spans.table.where("tile IS NOT NULL").select(*keys, "tile", *measures)
+    cut = _split_cut_spans(spans, tiles).selectExpr(
         *keys, "tile", *(f"({sql}) * _copies AS {name}" for name, sql in measures.items())
     )
     sums = {name: f"sum({name})" for name in measures}
@@ -57,43 +67,58 @@ def tile_rows(
     row_count: int | None = None,
 ) -> DataFrame:
     """Every row's keys and order columns, with its ``tile``. See :func:`tile_totals`."""
-    columns = [*keys, *order]
-    buckets = OrderedBuckets.of(rows, keys, order, row_count)
-    bucketed = buckets.assign(rows.select(*columns))
-    spans = _bucket_spans(bucketed, buckets, tiles, {})
-    settled = spans.narrow(*buckets.bucket_keys, "tile", where="tile IS NOT NULL")
-    uncut = lookup_join(bucketed, settled, buckets.bucket_keys, "inner")
-    cut = _repeat_copies(_split_cut_buckets(bucketed, buckets, spans, tiles), columns)
-    return uncut.select(*columns, "tile").unionByName(cut.select(*columns, "tile"))
-
-
-def _bucket_spans(
-    bucketed: DataFrame, buckets: OrderedBuckets, tiles: int, measures: Mapping[str, str]
-) -> Measured:
-    """Per group and bucket: the rows before it, and its ``tile`` unless a cut runs through it."""
+    spans = _find_spans(rows, keys, order, tiles, {}, row_count)
+    span_keys, columns = spans.buckets.bucket_keys, [*keys, *order, "tile"]
+    settled = size_of(spans.table.where("tile IS NOT NULL").select(*span_keys, "tile"))
+    uncut = lookup_join(spans.rows, settled, span_keys, "inner")
+    cut = _split_cut_spans(spans, tiles)
+    if spans.crowded:
+        cut = _repeat_copies(cut, columns)
+    return uncut.select(*columns).union(cut.select(*columns))
+
+
+def _find_spans(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    tiles: int,
+    measures: Mapping[str, str],
+    row_count: int | None,
+) -> _Spans:
+    """Per span: its measures, the rows before it, and its ``tile`` unless a cut runs through it."""
     if tiles < 1:
         raise ValueError(f"tiles must be at least 1, not {tiles}")
+    row_count = rows.count() if row_count is None else row_count
+    # More buckets leave fewer rows to sort but cost more to set up; the root balances the two.
+    buckets = OrderedBuckets.of(rows, keys, order, row_count, wanted=8 * row_count**0.5)
+    bucketed = buckets.assign(rows.select(*keys, *order))
     sums = {name: f"sum({sql})" for name, sql in measures.items()}
-    sized = summarize(bucketed, ["_group", *buckets.bucket_keys], _size="count(*)", **sums)
-    group = f"PARTITION BY {', '.join(['_group', *buckets.keys])}"
+    sized = summarize(bucketed, buckets.bucket_keys, _size="count(*)", **sums)
+    group = f"PARTITION BY {', '.join(keys)}"
     placed = derive(
         sized,
         _before=f"sum(_size) OVER ({group} ORDER BY _bucket) - _size",
         _total=f"sum(_size) OVER ({group})",
     )
     first, last = _tile_of("_before + 1", tiles), _tile_of("_before + _size", tiles)
-    return measure(derive(placed, tile=f"IF({first} = {last}, {first}, NULL)"))
-
-
-def _split_cut_buckets(
-    bucketed: DataFrame, buckets: OrderedBuckets, spans: Measured, tiles: int
-) -> DataFrame:
-    """The distinct rows of the cut buckets, with their number of ``_copies`` in each ``tile``."""
-    span_columns = [*buckets.bucket_keys, "_before", "_total"]
-    cut = spans.narrow(*span_columns, where="tile IS NULL")
-    inside = lookup_join(bucketed, cut, buckets.bucket_keys, "inner")
-    distinct = summarize(inside, [*span_columns, *buckets.order], _size="count(*)")
-    ranked = derive(distinct, _last=f"_before + sum(_size) {buckets.up_to_row}")
+    tile = f"IF({first} = {last}, {first}, NULL)"
+    table = checkpoint(derive(placed, tile=tile, _span="monotonically_increasing_id()"))
+    limit = int(CROWDED * buckets.bucket_rows)
+    crowded = not table.where(f"tile IS NULL AND _size > {limit}").isEmpty()
+    return _Spans(buckets, bucketed, table, crowded)
+
+
+def _split_cut_spans(spans: _Spans, tiles: int) -> DataFrame:
+    """The rows of the cut spans, each with a ``tile`` and its number of ``_copies`` there."""
+    buckets, place = spans.buckets, ["_span", "_before", "_total"]
+    cut = size_of(spans.table.where("tile IS NULL").select(*buckets.bucket_keys, *place))
+    inside = lookup_join(spans.rows, cut, buckets.bucket_keys, "inner")
+    up_to_row = buckets.up_to_row(["_span"])
+    if not spans.crowded:
+        ranked = derive(inside, _last=f"_before + row_number() {up_to_row}")
+        return derive(ranked, tile=_tile_of("_last", tiles), _copies="1L")
+    distinct = summarize(inside, [*place, *buckets.keys, *buckets.order], _size="count(*)")
+    ranked = derive(distinct, _last=f"_before + sum(_size) {up_to_row}")
     reached = f"sequence({_tile_of('_last - _size + 1', tiles)}, {_tile_of('_last', tiles)})"
     start = f"greatest(_last - _size, {_last_rank('tile - 1', tiles)})"
     return derive(
@@ -104,10 +129,9 @@ def _split_cut_buckets(
 
 def _repeat_copies(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Write each row out ``_copies`` times, in chunks so that many tasks share a large count."""
-    chunks = counted.selectExpr(
-        "*", f"explode(sequence(0L, _copies - 1, {COPIES_PER_CHUNK}L)) AS _done"
-    ).repartition(*columns, "_done")
-    return chunks.selectExpr("*", f"explode(sequence(1L, least(_copies - _done, {COPIES_PER_CHUNK})))")
+    starts = f"explode(sequence(0L, _copies - 1, {COPIES_PER_CHUNK}L)) AS _done"
+    repeats = f"explode(sequence(1L, least(_copies - _done, {COPIES_PER_CHUNK})))"
+    return counted.selectExpr("*", starts).repartition(*columns, "_done").selectExpr("*", repeats)
 
 
 def _last_rank(tile: str, tiles: int) -> str:

@@ -18,15 +18,15 @@ def normal_two_sided_tail(z: str) -> str:
     plain arithmetic, which Spark compiles, and unlike ``1 - cdf`` it does not collapse to zero
     for large ``z``.
     """
-    x = f"(abs({z}) / sqrt(2D))"
-    square = f"({z} * {z} / 2)"
+    x, square = f"(abs({z}) * {double(0.5**0.5)})", f"({z} * {z})"
     nodes = [(n * _STEP) ** 2 for n in range(1, _NODES + 1)]
-    terms = " + ".join(f"{double(2 * math.exp(-t))} / ({double(t)} + {square})" for t in nodes)
-    trapezoid = f"{double(_STEP / math.pi)} * {x} * (1 / {square} + {terms}) * exp(-{square})"
+    terms = " + ".join(f"{double(4 * math.exp(-t))} / ({double(2 * t)} + {square})" for t in nodes)
+    scale = double(_STEP / math.pi)
+    trapezoid = f"{scale} * {x} * (2 / {square} + {terms}) * exp(-0.5D * {square})"
     reach = double(math.pi / _STEP)
     pole = f"IF({x} < {reach}, 2 / expm1(2 * {reach} * {x}), 0D)"
-    series = f"1 - 2 / sqrt(pi()) * {x} * (1 - {square} / 3 + {square} * {square} / 10)"
-    return f"IF({x} < 0.01D, {series}, {trapezoid} - {pole})"
+    series = f"1 - 2 / sqrt(pi()) * {x} * (1 - {square} * (1 / 6 - {square} * 0.025D))"
+    return f"IF({square} < 2e-4, {series}, {trapezoid} - {pole})"
 
 
 def chi_square_tail(statistic: str, degrees: str) -> str:

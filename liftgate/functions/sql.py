@@ -73,6 +73,9 @@ def computed_once(**columns: str) -> str:
     Catalyst pushes a filter through a projection by copying each expression into every place
     that uses it. It pushes no filter through a generator, so these are evaluated once per row.
     """
+    if len(columns) == 1:
+        ((name, sql),) = columns.items()
+        return f"explode(array({sql})) AS {name}"
     return fan_out([columns])
 
 

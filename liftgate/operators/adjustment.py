@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from liftgate.distributed.blocks import per_summary
 from liftgate.distributed.joins import lookup_join
 from liftgate.distributed.regression import (
+    as_struct,
     entropy,
     feature_scales,
     fit_logistic,
@@ -97,10 +98,10 @@ def exposure_adjusted_effect(
     )
     rows = standardize(flags, scales, features, keys)
     models = fit_logistic(rows.where("treated"), keys, "exposed", features)
-    slopes = models.narrow(*keys, "coefficients")
+    slopes = models.narrow(*keys, f"{as_struct('coefficients', features)} AS model")
     controls = derive(
         lookup_join(rows.where("NOT treated"), slopes, keys, "inner"),
-        weight=f"1 / (1 + exp(-{linear_predictor('coefficients', features)}))",
+        weight=f"1 / (1 + exp(-{linear_predictor('model', features)}))",
     )
     rates = summarize(
         controls,

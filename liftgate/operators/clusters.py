@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from liftgate.distributed.blocks import fit_blocks
 from liftgate.distributed.checkpoints import checkpoint
 from liftgate.distributed.iteration import MAX_PASSES, NotConvergedError
-from liftgate.distributed.regression import PILOT_ROWS, scale_aggregates, z_score
+from liftgate.distributed.regression import PILOT_ROWS, standardize_overall
 from liftgate.functions.solvers import seed_centres
 from liftgate.functions.sql import array, derive, double, summarize
 from liftgate.operators.counts import CONVERSION_COUNTS, CONVERSION_HITS, sums
@@ -38,13 +38,8 @@ def feature_cluster_segments(
     ``tolerance`` of the mean of its rows. Good seeds make that about two passes, so nothing has to
     be cached, and the last pass also gives the counts.
     """
-    scale = summarize(fact, [], size="count(*)", **scale_aggregates(features)).first()
-    scores = {
-        feature: z_score(feature, double(mean), double(std)) if std else "0D"
-        for feature, mean, std in zip(features, scale.means, scale.stds)
-    }
-    rows = derive(fact, **scores)
-    centres = _seeds(rows, scale.size, features, clusters)
+    rows, overall = standardize_overall(fact, features, size="count(*)")
+    centres = _seeds(rows, overall.size, features, clusters)
     for moves in range(MAX_PASSES):
         counts = checkpoint(_cluster_counts(rows, centres, features, keys))
         means = _cluster_means(counts, centres, features)

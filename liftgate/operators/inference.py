@@ -87,15 +87,16 @@ def _check_totals(counts: DataFrame, policy: Policy) -> DataFrame:
 def proportion_lift(counts: DataFrame, metric: str = "conversion") -> DataFrame:
     """Add each arm's ``conversion`` or ``visit`` rate, and the absolute and relative lift."""
     hits = {"conversion": "conv", "visit": "visit"}[metric]
-    control = f"try_divide({hits}_control, n_control)"
-    treatment = f"try_divide({hits}_treatment, n_treatment)"
-    columns = {
-        f"control_{metric}_rate": control,
-        f"treatment_{metric}_rate": treatment,
+    control, treatment = f"control_{metric}_rate", f"treatment_{metric}_rate"
+    rates = {
+        control: f"try_divide({hits}_control, n_control)",
+        treatment: f"try_divide({hits}_treatment, n_treatment)",
+    }
+    lifts = {
         f"{metric}_lift": f"{treatment} - {control}",
         f"{metric}_lift_relative": f"try_divide({treatment} - {control}, {control})",
     }
-    return derive(counts, **columns)
+    return derive(derive(counts, **rates), **lifts)
 
 
 def lift_interval(counts: DataFrame, metric: str = "conversion", z: float = Z_95) -> DataFrame:

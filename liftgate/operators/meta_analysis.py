@@ -52,8 +52,8 @@ def segment_false_discovery(results: DataFrame, rate: float = 0.05) -> DataFrame
     ``q_in_experiment`` treats an experiment's segments as the family of tests, and ``q_overall``
     all segments. A ``discovery`` keeps the overall false discovery rate within ``rate``.
     """
-    tested = results.where("is_exploratory AND significant IS NOT NULL")
-    tests = measure(tested.select("segment_row_id", "experiment_id", "p_value"))
+    exploratory = results.where("is_exploratory").select("segment_row_id", *EXPERIMENT, "p_value")
+    tests = measure(exploratory).narrow("*", where="p_value IS NOT NULL")
     adjusted = tests.rows
     for name, family in (("q_in_experiment", EXPERIMENT), ("q_overall", ())):
         q_values = _benjamini_hochberg(tests, family).withColumnRenamed("q_value", name)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from liftgate.distributed.joins import lookup_join
 from liftgate.distributed.tiles import tile_rows, tile_totals
-from liftgate.functions.sql import derive, fan_out, finite, is_finite, pick, summarize, text
-from liftgate.operators.balance import PERCENTILE_ACCURACY, unpivot_features
+from liftgate.functions.sql import array, derive, fan_out, finite, is_finite, pick, summarize, text
+from liftgate.operators.balance import PERCENTILE_ACCURACY
 from liftgate.operators.counts import (
     ARM_MEASURES,
     BOTH_ARMS,
@@ -68,17 +68,18 @@ def all_feature_segment_scan(
     keys: Sequence[str] = EXPERIMENT,
 ) -> DataFrame:
     """The lift in each quantile of each feature. All features share the same few scans."""
+    values = fact.selectExpr("*", f"posexplode({array(features)}) AS (_feature, _value)")
     totals = tile_totals(
-        unpivot_features(fact, features, [*keys, *_CONVERSION_TIES]),
-        [*keys, "feature_name"],
-        ["feature_value", *_CONVERSION_TIES],
+        values.where(is_finite("_value")),
+        [*keys, "_feature"],
+        ["_value", *_CONVERSION_TIES],
         len(labels),
         CONVERSION_HITS,
         fact.count() * len(features),
     )
     return lift_interval(totals).selectExpr(
         *keys,
-        f"{_segment_name('feature_name', labels)} AS segment",
+        f"{_segment_name(pick('_feature + 1', features), labels)} AS segment",
         *CONVERSION_COUNTS,
         "conversion_lift",
         "standard_error",

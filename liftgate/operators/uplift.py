@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame
 from liftgate.distributed.checkpoints import measure
 from liftgate.distributed.joins import lookup_join
 from liftgate.distributed.regression import (
+    as_struct,
     feature_scales,
     fit_logistic,
     fit_ridge,
     linear_predictor,
     standardize,
+    standardize_overall,
 )
 from liftgate.functions.distributions import lift_variance
-from liftgate.functions.sql import array, derive, double, finite, is_set, struct, summarize
+from liftgate.functions.sql import array, computed_once, derive, double, finite, is_set, struct, summarize
 from liftgate.operators.counts import BOTH_ARMS, HITS, sums
 from liftgate.operators.inference import lift_interval, proportion_lift
 from liftgate.operators.population import CONVERTED, TREATED
@@ -59,34 +61,53 @@ def uplift_scores(fact: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
         "variant",
         f"{TREATED} AS treated",
         f"int({CONVERTED}) AS y",
-        f"{fold_of(2, features)} AS fold",
+        computed_once(fold=fold_of(2, features)),
         *features,
     )
-    clipped = {f: f"greatest(-{MAX_Z_SCORE}, least({f}, {MAX_Z_SCORE}))" for f in features}
-    scales = feature_scales(labelled, features, EXPERIMENT)
-    rows = derive(standardize(labelled, scales, features, EXPERIMENT), **clipped)
+    # Models are numbered by the fold and the arm that they learn from.
+    numbers = range(4)
+    scaled, totals = standardize_overall(
+        derive(labelled, model_no="2 * fold + int(treated)"),
+        features,
+        sizes=array(f"count_if(model_no = {number})" for number in numbers),
+        hits=array(f"count_if(model_no = {number} AND y = 1)" for number in numbers),
+    )
+    rows = derive(
+        scaled,
+        **{f: f"greatest(-{MAX_Z_SCORE}, least({f}, {MAX_Z_SCORE}))" for f in features},
+        group_rows=f"get({array(f'{size}L' for size in totals.sizes)}, model_no)",
+        group_hits=f"get({array(f'{hits}L' for hits in totals.hits)}, model_no)",
+    )
+    fits = fit_logistic(rows, ["model_no"], "y", features).rows
+    models = dict(fits.select("model_no", "coefficients").take(len(numbers)))
 
-    group = ["fold", "treated"]
-    sizes = summarize(labelled, group, group_rows="count(*)", group_hits="sum(y)")
-    models = fit_logistic(lookup_join(rows, sizes, group, "inner"), group, "y", features)
+    def log_odds(number: int) -> str:
+        terms = zip(models.get(number, [0.0]), ["1", *features])
+        return " + ".join(f"{double(coefficient)} * {value}" for coefficient, value in terms)
 
-    def log_odds(coefficients: str) -> str:
-        return f"coalesce({linear_predictor(coefficients, features)}, 0D)"
+    def excess(observed: str, expected: str) -> str:
+        return f"ln((sum({observed}) + {PRIOR_CONVERSIONS}) / (sum({expected}) + {PRIOR_CONVERSIONS}))"
 
-    fitted = derive(lookup_join(rows, models, group), p=f"1 / (1 + exp(-{log_odds('coefficients')}))")
-    excess = f"ln((sum({{}}) + {PRIOR_CONVERSIONS}) / (sum({{}}) + {PRIOR_CONVERSIONS}))".format
-    shifts = measure(
-        summarize(fitted, [*EXPERIMENT, *group], shift=f"{excess('y', 'p')} - {excess('1 - y', '1 - p')}")
+    own_model = " ".join(f"WHEN {number} THEN {log_odds(number)}" for number in numbers)
+    arm_shifts = summarize(
+        derive(rows, p=f"1 / (1 + exp(-(CASE model_no {own_model} END)))"),
+        [*EXPERIMENT, "fold", "treated"],
+        shift=f"{excess('y', 'p')} - {excess('1 - y', '1 - p')}",
+    )
+    shifts = summarize(
+        derive(arm_shifts, fold="1 - fold"),
+        [*EXPERIMENT, "fold"],
+        shift_0="sum(IF(treated, 0, shift))",
+        shift_1="sum(IF(treated, shift, 0))",
     )
 
-    scored = derive(rows, fold="1 - fold")
-    chance = f"1 / (1 + exp(-{log_odds('coefficients')} - coalesce(shift, 0)))"
-    bounded = f"greatest({double(MIN_CHANCE)}, least({chance}, {double(1 - MIN_CHANCE)}))"
-    for name, arm in (("p_control", "NOT treated"), ("p_treatment", "treated")):
-        scored = lookup_join(scored, models.narrow("fold", "coefficients", where=arm), ["fold"])
-        own = shifts.narrow("experiment_id", "fold", "shift", where=arm)
-        scored = lookup_join(scored, own, ["experiment_id", "fold"])
-        scored = derive(scored, **{name: bounded}).drop("coefficients", "shift")
+    def chance(arm: int) -> str:
+        shared = f"IF(fold = 0, {log_odds(2 + arm)}, {log_odds(arm)})"
+        unbounded = f"1 / (1 + exp(-{shared} - coalesce(shift_{arm}, 0)))"
+        return f"greatest({double(MIN_CHANCE)}, least({unbounded}, {double(1 - MIN_CHANCE)}))"
+
+    shifted = lookup_join(rows, shifts, [*EXPERIMENT, "fold"])
+    scored = derive(shifted, p_control=chance(0), p_treatment=chance(1))
     return scored.selectExpr(
         "experiment_id",
         "user_id",
@@ -125,7 +146,7 @@ def targeted_rollout_policy(
         y=f"int({CONVERTED})",
         v=f"int({is_set('visit_flag')})",
     )
-    scales = feature_scales(labelled, features, EXPERIMENT)
+    scales = measure(with_registered_policy(feature_scales(labelled, features, EXPERIMENT), registry, policy))
     rows = standardize(labelled, scales, features, EXPERIMENT)
     arms = fit_ridge(rows.where(f"role = {_LEARN}"), [*EXPERIMENT, "treated"], ["y", "v"], features)
     model = "max(coefficients[{0}]) FILTER (WHERE {1})".format
@@ -139,11 +160,12 @@ def targeted_rollout_policy(
             },
         )
     )
-    held_out = lookup_join(rows.where(f"role != {_LEARN}"), effects, EXPERIMENT)
-    floors = with_registered_policy(scales.rows, registry, policy)
-    experiments = measure(floors.select(*scales.rows.columns, "guardrail_visit_floor_abs"))
-    choices = _choose(lookup_join(_candidate_outcomes(held_out, features), experiments, EXPERIMENT))
-    chosen = lookup_join(experiments.rows.join(choices, "experiment_id", "left"), effects, EXPERIMENT)
+    models = effects.narrow(
+        *EXPERIMENT, *(f"{as_struct(name, features)} AS {name}" for name in ("on_conversion", "on_visit"))
+    )
+    held_out = lookup_join(rows.where(f"role != {_LEARN}"), models, EXPERIMENT)
+    choices = _choose(lookup_join(_candidate_outcomes(held_out, features), scales, EXPERIMENT))
+    chosen = lookup_join(scales.rows.join(choices, "experiment_id", "left"), effects, EXPERIMENT)
     price = f"get({array(map(double, VISIT_PRICES))}, candidate)"
     flat = array([f"IF(candidate = {_EVERYONE}, 1D, -1D)", *["0D"] * len(features)])
     margin = f"{double(Z_95)} * gain_error"
@@ -169,8 +191,8 @@ def targeted_rollout_policy(
         "guardrail_visit_floor_abs AS min_visit_lift_floor",
         "visit_lift >= guardrail_visit_floor_abs AS guardrail_pass",
         "rule[0] AS intercept",
-        "transform(stds, (std, i) -> coalesce(rule[i + 1] / std, 0D)) AS weights",
-        "transform(means, mean -> coalesce(mean, 0D)) AS centres",
+        f"{array(f'rule[{i}] * {f}_scale' for i, f in enumerate(features, start=1))} AS weights",
+        f"{array(f'{feature}_mean' for feature in features)} AS centres",
     )
 
 

@@ -8,17 +8,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from liftgate.functions.sql import aliased, array, computed_once, is_finite, text
+from liftgate.functions.sql import aliased, computed_once, is_finite, text
 from liftgate.sources.schemas import FEATURES, FLAGS
 
 FIELDS = ("user_id", *FEATURES, *FLAGS)
-_INTEGER_FIELDS = ("user_id", *FLAGS)
 
 _PADDING = " \t\r"
 _NUMBER = r"[+-]?+[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _FIELD = f"[{_PADDING}]*+(?:{_NUMBER})?+[{_PADDING}]*+"
 _LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}\z"
 
+# What a well-formed field stands for. An integer is the nearest one to the exact decimal value, or
+# null beyond 64 bits. Its size is looked at first, so an absurd exponent is never written out.
+_DOUBLE = "IF(field = '', NULL, double(field))"
+_INTEGER = """CASE
+    WHEN field = '' THEN NULL
+    WHEN abs(double(field)) < 0.25D THEN 0L
+    WHEN abs(double(field)) < 1e19 THEN try_cast(try_cast(field AS decimal(20, 0)) AS bigint)
+END"""
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the 17 typed raw fields of each ``line``, and the ``reason`` if it does not fit.
@@ -26,40 +34,28 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     An empty field is null. Ids and flags go to the nearest integer, halves away from zero. The
     reasons are ``null_line``, ``wrong_field_count``, ``not_a_number`` and ``out_of_range``.
     """
-    split = f"IF(line RLIKE {text(_LINE)}, split(line, ','), NULL)"
-    texts = {
-        f"_{name}": f"btrim(_fields[{position}], {text(_PADDING)})"
-        for position, name in enumerate(FIELDS)
-    }
-    values = {
-        name: _integer(f"_{name}") if name in _INTEGER_FIELDS else _double(f"_{name}")
-        for name in FIELDS
-    }
-    parsed = (
-        lines.selectExpr("*", computed_once(_fields=split))
-        .selectExpr("*", *aliased(texts))
-        .selectExpr("*", computed_once(**values))
+    trimmed = f"transform(split(line, ','), field -> btrim(field, {text(_PADDING)}))"
+    first_flag = len(FEATURES) + 2
+    integer_fields = f"concat(slice(_fields, 1, 1), slice(_fields, {first_flag}, {len(FLAGS)}))"
+    typed = (
+        lines.selectExpr("*", computed_once(_fields=f"IF(line RLIKE {text(_LINE)}, {trimmed}, NULL)"))
+        .selectExpr(
+            "*",
+            computed_once(
+                _features=f"transform(slice(_fields, 2, {len(FEATURES)}), field -> {_DOUBLE})",
+                _integers=f"transform({integer_fields}, field -> {_INTEGER})",
+            ),
+        )
     )
-    overflows = [f"(_{name} != '' AND {name} IS NULL)" for name in _INTEGER_FIELDS]
-    largest_feature = f"array_max({array(f'abs({name})' for name in FEATURES)})"
+    overflows = f"zip_with({integer_fields}, _integers, (field, n) -> field != '' AND n IS NULL)"
     reason = f"""CASE
         WHEN line IS NULL THEN 'null_line'
         WHEN _fields IS NULL THEN
             IF(regexp_count(line, ',') = {len(FIELDS) - 1}, 'not_a_number', 'wrong_field_count')
-        WHEN {" OR ".join(overflows)} OR NOT {is_finite(largest_feature)} THEN 'out_of_range'
+        WHEN array_contains({overflows}, true)
+            OR exists(_features, value -> NOT {is_finite("value")}) THEN 'out_of_range'
     END"""
-    return parsed.selectExpr("*", f"{reason} AS reason").drop("_fields", *texts)
-
-
-def _double(field: str) -> str:
-    return f"IF({field} = '', NULL, double({field}))"
-
-
-def _integer(field: str) -> str:
-    """The nearest 64-bit integer to the exact decimal value; null if there is none.
-
-    The magnitude is looked at first, so that an absurd exponent is never written out in digits.
-    """
-    exact = f"try_cast(try_cast({field} AS decimal(20, 0)) AS bigint)"
-    size = f"abs(double({field}))"
-    return f"CASE WHEN {field} = '' THEN NULL WHEN {size} < 0.25 THEN 0L WHEN {size} < 1e19 THEN {exact} END"
+    values = {name: f"_features[{i}]" for i, name in enumerate(FEATURES)}
+    values |= {name: f"_integers[{i}]" for i, name in enumerate(["user_id", *FLAGS])}
+    fields = aliased({name: values[name] for name in FIELDS})
+    return typed.selectExpr(*lines.columns, *fields, f"{reason} AS reason")

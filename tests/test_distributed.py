@@ -38,8 +38,12 @@ def task_sizes(rows) -> list[int]:
     return [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
-@pytest.mark.parametrize(("count", "buckets"), [(1, 32), (3, 32), (7, 1), (10, 1024)])
-def test_tiles_equal_ntile(skewed, monkeypatch, count, buckets):
+@pytest.mark.parametrize(("count", "buckets"), [(1, 32), (3, 200), (7, 1), (10, 1024)])
+@pytest.mark.parametrize("crowded", [0, 10**9], ids=["merged", "unmerged"])
+def test_tiles_equal_ntile(skewed, monkeypatch, count, buckets, crowded):
+    monkeypatch.setattr(tiles, "CROWDED", crowded)
+    monkeypatch.setattr(ordering, "NODE_BITS", 3 if count == 3 else 7)
+    monkeypatch.setattr(ordering, "MAX_BUCKETS", buckets)
     monkeypatch.setattr(ordering, "MIN_BUCKETS", buckets)
     monkeypatch.setattr(tiles, "COPIES_PER_CHUNK", 70)
     expected = skewed.selectExpr("grp", *ORDER, f"ntile({count}) OVER ({WINDOW}) AS tile")
@@ -67,7 +71,7 @@ def test_running_aggregates_equal_a_window_whatever_the_boundaries(skewed, row_c
 
 def test_buckets_spread_a_large_group_with_a_frequent_value(skewed):
     bucketed = OrderedBuckets.of(skewed, ["grp"], ["value", "id"]).assign(skewed)
-    assert bucketed.groupBy("_bucket").count().agg(F.max("count")).first()[0] < 9000 / 10
+    assert bucketed.groupBy("grp", "_bucket").count().agg(F.max("count")).first()[0] < 9000 / 10
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
