@@ -38,7 +38,7 @@ def per_summary(function: Callable, result_type: str, *arguments: str) -> Column
 
 def _as_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
     """Numeric columns without nulls, as a matrix of doubles."""
-    return np.column_stack([batch[name].to_numpy() for name in columns]).astype(float, copy=False)
+    return np.array([batch[name].to_numpy() for name in columns], dtype=float).T
 
 
 def fit_blocks(

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from liftgate.distributed.checkpoints import Measured, measure
 from liftgate.functions.sql import derive
 
+# The session's broadcast threshold is meant for compressed files, which grow about this much in
+# memory. Whatever it says, no task has to hold more of a lookup than the fixed limit.
+COMPRESSION = 4
+MAX_HASH_TABLE_BYTES = 64 * 1024**2
+
 # A key is hot if it shows up this often in a probe of this share of the rows. A key that is not
 # among the hottest thousand holds at most a thousandth of the rows, and is joined unsalted.
 PROBE_FRACTION = 0.001
@@ -23,15 +28,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` with a ``lookup`` that has at most one row per key.
 
-    The lookup is computed once and measured. If it is within the session's broadcast threshold it
-    is broadcast, and the rows never move. Otherwise both sides are shuffled, with the hot keys
-    salted so that their rows spread over all tasks. Keys match as they do in ``groupBy``: null
-    equals null. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    The lookup is computed once and measured. Within :func:`broadcast_limit` it is broadcast, and
+    the rows never move. Otherwise both sides are shuffled, with the hot keys salted so that their
+    rows spread over all tasks. Keys match as they do in ``groupBy``: null equals null. ``how`` is
+    ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    table, _, size_bytes = lookup if isinstance(lookup, Measured) else measure(lookup)
-    if size_bytes <= broadcast_threshold(rows.sparkSession):
-        return null_safe_join(rows, F.broadcast(table), on, how)
-    return _salted_join(rows, table, on, how)
+    measured = lookup if isinstance(lookup, Measured) else measure(lookup)
+    if measured.size_bytes <= broadcast_limit(rows.sparkSession):
+        return null_safe_join(rows, F.broadcast(measured.rows), on, how)
+    return _shuffled_join(rows, measured, on, how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -42,28 +47,31 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*renamed.values())
 
 
-def broadcast_threshold(spark: SparkSession) -> int:
-    """The session's limit on broadcast tables in bytes; negative if it allows none."""
+def broadcast_limit(spark: SparkSession) -> int:
+    """The largest measured size to broadcast, in bytes; negative if the session allows none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    threshold = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return min(threshold * COMPRESSION, MAX_HASH_TABLE_BYTES)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    key_hash = f"xxhash64({', '.join(on)})"
+def _shuffled_join(rows: DataFrame, lookup: Measured, on: Sequence[str], how: str) -> DataFrame:
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Unique keys spread evenly. If a task's share of them fits in memory, the rows need no sort.
+    method = "shuffle_hash" if lookup.size_bytes / salts <= MAX_HASH_TABLE_BYTES else "merge"
+    table, key_hash = lookup.rows, f"xxhash64({', '.join(on)})"
     hot = _hot_hashes(rows, key_hash)
     if not hot:
-        return null_safe_join(rows, table.hint("merge"), on, how)
+        return null_safe_join(rows, table.hint(method), on, how)
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The input partition is the salt: it tells exact copies apart, which a hash of the row does
     # not, and a retried task repeats it, which a random number does not.
     salted = derive(rows, _salt=f"IF({is_hot}, spark_partition_id() % {salts}, 0)")
     copies = table.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
-    return null_safe_join(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return null_safe_join(salted, copies.hint(method), [*on, "_salt"], how).drop("_salt")
 
 
 def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
-    probe = rows.sample(PROBE_FRACTION, seed=0).selectExpr(f"{key_hash} AS key_hash")
+    probe = rows.where(F.rand(0) < PROBE_FRACTION).selectExpr(f"{key_hash} AS key_hash")
     frequent = probe.groupBy("key_hash").count().where(f"count >= {HOT_PROBE_ROWS}")
     return [row.key_hash for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

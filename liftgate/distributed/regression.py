@@ -18,7 +18,7 @@ from liftgate.functions.solvers import (
     newton_step,
     ridge_fit,
 )
-from liftgate.functions.sql import array, derive, double, finite, is_finite, struct, summarize
+from liftgate.functions.sql import array, derive, double, finite, struct, summarize
 
 # The most rows, on average, that one task fits by itself: about 10 MB with a dozen predictors.
 PILOT_ROWS = 100_000
@@ -63,7 +63,7 @@ def standardize_overall(
 
 
 def _z_scores(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    scores = {f: f"IF({is_finite(f)}, ({f} - {f}_mean) * {f}_scale, 0D)" for f in features}
+    scores = {f: f"coalesce(({finite(f)} - {f}_mean) * {f}_scale, 0D)" for f in features}
     return derive(rows, **scores)
 
 

@@ -18,8 +18,10 @@ MAX_LOCAL_STEPS = 100
 
 
 def with_intercept(columns: np.ndarray) -> np.ndarray:
-    """The columns behind a column of ones."""
-    return np.column_stack([np.ones(len(columns)), columns])
+    """The columns behind a column of ones, each contiguous in memory."""
+    design = np.ones((len(columns), columns.shape[1] + 1), order="F")
+    design[:, 1:] = columns
+    return design
 
 
 def cross_products(block: np.ndarray) -> np.ndarray:
@@ -44,11 +46,15 @@ def ridge_fit(products: list[float], outcomes: int = 1) -> dict[str, list]:
 
 def logistic_sums(block: np.ndarray) -> np.ndarray:
     """Summed log loss, gradient and Hessian of a block of label, log odds and predictors."""
-    label, log_odds, design = block[:, 0], block[:, 1], with_intercept(block[:, 2:])
-    normalizer = np.logaddexp(0, log_odds)
-    chance = np.exp(log_odds - normalizer)
-    hessian = (design.T * np.exp(log_odds - 2 * normalizer)) @ design
-    loss = (normalizer - label * log_odds).sum()
+    return _logistic_sums(block[:, 0], block[:, 1], with_intercept(block[:, 2:]))
+
+
+def _logistic_sums(label: np.ndarray, log_odds: np.ndarray, design: np.ndarray) -> np.ndarray:
+    lesser_odds = np.exp(-np.abs(log_odds))
+    lesser_chance = lesser_odds / (1 + lesser_odds)
+    chance = np.where(log_odds < 0, lesser_chance, 1 - lesser_chance)
+    hessian = (design.T * (lesser_chance * (1 - lesser_chance))) @ design
+    loss = (np.log1p(lesser_odds) + log_odds.clip(min=0) - label * log_odds).sum()
     return np.concatenate([[loss], (chance - label) @ design, hessian.ravel()])
 
 
@@ -84,12 +90,11 @@ def logistic_fit(block: np.ndarray, share: float) -> dict:
     start = np.zeros(block.shape[1])
     start[0] = np.log(share / (1 - share))
     state = _state(start, start, np.inf, np.nan, settled=False)
-    scored = np.insert(block, 1, 0.0, axis=1)
-    for _ in range(MAX_LOCAL_STEPS if 0 < block[:, 0].mean() < 1 else 0):
+    label, design = block[:, 0], with_intercept(block[:, 1:])
+    for _ in range(MAX_LOCAL_STEPS if 0 < label.mean() < 1 else 0):
         point = state["coefficients"]
-        scored[:, 1] = point[0] + block[:, 1:] @ point[1:]
-        best = state["fallback"], state["objective"]
-        state = newton_step(logistic_sums(scored), point, *best, LOCAL_STEP_TOLERANCE)
+        sums = _logistic_sums(label, design @ point, design)
+        state = newton_step(sums, point, state["fallback"], state["objective"], LOCAL_STEP_TOLERANCE)
         if state["settled"]:
             break
     return state

@@ -52,6 +52,12 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def weighted_sum(weights: Sequence[float], values: Sequence[str]) -> str:
+    """The first weight, plus each further weight times its value."""
+    terms = (f"{double(weight)} * {value}" for weight, value in zip(weights[1:], values))
+    return f"({' + '.join([double(weights[0]), *terms])})"
+
+
 def pick(number: str, labels: Iterable[str]) -> str:
     """The label with the given number, counted from 1; null for a null number."""
     return f"elt({number}, {', '.join(map(text, labels))})"

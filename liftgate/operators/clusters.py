@@ -13,7 +13,7 @@ from liftgate.distributed.checkpoints import checkpoint
 from liftgate.distributed.iteration import MAX_PASSES, NotConvergedError
 from liftgate.distributed.regression import PILOT_ROWS, standardize_overall
 from liftgate.functions.solvers import seed_centres
-from liftgate.functions.sql import array, derive, double, summarize
+from liftgate.functions.sql import array, double, summarize, weighted_sum
 from liftgate.operators.counts import CONVERSION_COUNTS, CONVERSION_HITS, sums
 from liftgate.operators.inference import proportion_lift
 from liftgate.sources.schemas import EXPERIMENT, FEATURES
@@ -74,8 +74,9 @@ def _cluster_counts(
     rows: DataFrame, centres: Centres, features: Sequence[str], keys: Sequence[str]
 ) -> DataFrame:
     """Counts and feature sums per group and nearest centre; of equally near ones, the first."""
+    # The squared distance to each centre, less the row's own squared length, which all share.
     distances = array(
-        " + ".join(f"pow({f} - {double(value)}, 2)" for f, value in zip(features, centre))
+        weighted_sum([math.sumprod(centre, centre), *(-2 * c for c in centre)], features)
         for centre in centres
     )
     assigned = rows.selectExpr(

@@ -89,7 +89,11 @@ def rollout_decision(tested: DataFrame, outcomes: Sequence[Outcome] = OUTCOMES)
 
     The gate statuses are put in lower case, and an absent one becomes empty and does not block.
     """
-    statuses = {name: f"lower(coalesce({name}, ''))" for name in ("srm_status", "balance_status")}
+    # Known values bypass lower(), whose first call in a JVM spends seconds loading Unicode tables.
+    statuses = {
+        name: f"coalesce(IF({name} IN ('pass', 'warn', 'fail', ''), {name}, lower({name})), '')"
+        for name in ("srm_status", "balance_status")
+    }
     ruled = derive(derive(tested, **statuses), rule_no=deciding_rule())
     reason = pick("rule_no", (outcome.reason for outcome in outcomes))
     return derive(ruled, decision=decision_of("rule_no"), decision_reason=reason)

@@ -37,7 +37,7 @@ def segment_heterogeneity(results: DataFrame, keys: Sequence[str] = EXPERIMENT)
     spread = summarize(
         lookup_join(lifts, pooled.where("segments > 1"), keys, "inner"),
         [*keys, "segments", "pooled_lift"],
-        q_statistic="sum(weight * pow(conversion_lift - pooled_lift, 2))",
+        q_statistic="sum(weight * (conversion_lift - pooled_lift) * (conversion_lift - pooled_lift))",
     )
     return derive(
         spread,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.checkpoints import Measured
+from liftgate.distributed.checkpoints import Measured, checkpoint
 from liftgate.distributed.joins import lookup_join
 from liftgate.functions.sql import derive, summarize
 from liftgate.operators.population import variant_of
@@ -15,34 +15,32 @@ _IN_BOTH_ARMS = "bool_or(treatment = 1) AND bool_or(treatment != 1)"
 _PRECEDENCE = ("loaded_at", "conversion", "visit", "exposure")
 
 
-def one_row_per_user(raw: DataFrame) -> DataFrame:
-    """Each user's most recently loaded row, with the number of ``source_rows`` it stands for.
-
-    Rows without an id or an assignment are left out, and so are users who were in both arms,
-    since neither arm can claim their outcome. Ties go to the row with the greater outcomes.
-    """
-    others = [column for column in raw.columns if column not in (*MEMBER, *_PRECEDENCE)]
-    users = summarize(
-        raw.where(_USABLE),
-        MEMBER,
-        chosen=f"max(struct({', '.join([*_PRECEDENCE, *others])}))",
-        source_rows="count(*)",
-        in_both_arms=_IN_BOTH_ARMS,
-    )
-    variant = f"{variant_of('chosen.treatment = 1')} AS variant"
-    return users.where("NOT in_both_arms").selectExpr(*MEMBER, variant, "chosen.*", "source_rows")
+def one_row_per_user(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each user's most recently loaded row, and the rows that are beyond repair.
 
+    A chosen row has its ``variant`` and the number of ``source_rows`` that it stands for; ties go
+    to the row with the greater outcomes. Beyond repair, each with its ``reason``, are rows without
+    an id or an assignment, and users who were in both arms, since neither can claim their outcome.
 
-def unrepairable_rows(raw: DataFrame) -> DataFrame:
-    """The rows that :func:`one_row_per_user` leaves out, each with the ``reason``."""
-    conflicts = summarize(raw.where(_USABLE), MEMBER, _conflict=_IN_BOTH_ARMS).where("_conflict")
+    Only the keys are counted, so the wide rows of the users who stand once are never aggregated.
+    """
+    users = summarize(raw.where(_USABLE), MEMBER, _rows="count(*)", _conflict=_IN_BOTH_ARMS)
     reason = """CASE
         WHEN user_id IS NULL THEN 'null_user_id'
         WHEN treatment IS NULL THEN 'null_treatment'
         WHEN _conflict THEN 'in_both_arms'
     END"""
-    judged = derive(lookup_join(raw, conflicts, MEMBER), reason=reason)
-    return judged.where("reason IS NOT NULL").drop("_conflict")
+    judged = derive(lookup_join(raw, users.where("_rows > 1"), MEMBER), reason=reason)
+    usable = derive(judged.where("reason IS NULL"), source_rows="coalesce(_rows, 1)")
+    others = [column for column in raw.columns if column not in (*MEMBER, *_PRECEDENCE)]
+    resolved = summarize(
+        usable.where("source_rows > 1"),
+        [*MEMBER, "source_rows"],
+        chosen=f"max(struct({', '.join([*_PRECEDENCE, *others])}))",
+    ).select(*MEMBER, "chosen.*", "source_rows")
+    chosen = usable.where("source_rows = 1").select(*raw.columns, "source_rows").unionByName(resolved)
+    rejected = judged.where("reason IS NOT NULL").select(*raw.columns, "reason")
+    return derive(chosen, variant=variant_of("treatment = 1")), rejected
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
@@ -60,12 +58,14 @@ def revised_rows(users: DataFrame, latest: Measured) -> DataFrame:
     without features. A withdrawn user gets none.
     """
     kept = latest.narrow(*MEMBER, *FLAGS, where="NOT is_deleted")
-    updated = lookup_join(users.drop(*FLAGS), kept, MEMBER, "inner")
-    inserted = kept.rows.join(updated.select(*MEMBER).distinct(), list(MEMBER), "left_anti")
     was_inserted = "row_state = 'inserted'" if "row_state" in users.columns else "false"
-    return derive(updated, row_state=f"IF({was_inserted}, 'inserted', 'updated')").unionByName(
-        derive(inserted, row_state="'inserted'"), allowMissingColumns=True
+    updated = derive(
+        lookup_join(users.drop(*FLAGS), kept, MEMBER, "inner"),
+        row_state=f"IF({was_inserted}, 'inserted', 'updated')",
     )
+    updated = checkpoint(updated)
+    inserted = kept.rows.join(updated.select(*MEMBER).distinct(), list(MEMBER), "left_anti")
+    return updated.unionByName(derive(inserted, row_state="'inserted'"), allowMissingColumns=True)
 
 
 def apply_revisions(users: DataFrame, latest: Measured) -> DataFrame:

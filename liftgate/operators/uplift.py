@@ -22,7 +22,7 @@ from liftgate.distributed.regression import (
     standardize_overall,
 )
 from liftgate.functions.distributions import lift_variance
-from liftgate.functions.sql import array, computed_once, derive, double, finite, is_set, struct, summarize
+from liftgate.functions.sql import array, computed_once, derive, double, finite, is_set, struct, summarize, weighted_sum
 from liftgate.operators.counts import BOTH_ARMS, HITS, sums
 from liftgate.operators.inference import lift_interval, proportion_lift
 from liftgate.operators.population import CONVERTED, TREATED
@@ -44,7 +44,7 @@ _NOBODY, _EVERYONE = -2, -1
 
 def fold_of(folds: int, features: Sequence[str] = FEATURES) -> str:
     """A row's fold from 0 to ``folds - 1``. A row without an id goes by its features."""
-    anonymous = f"xxhash64(experiment_id, {', '.join(features)})"
+    anonymous = f"xxhash64(experiment_id, {array(features)})"
     return f"int(pmod(IF(user_id IS NULL, {anonymous}, xxhash64(user_id)), {folds}))"
 
 
@@ -56,13 +56,12 @@ def uplift_scores(fact: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
     from the model's, shrunk toward no shift. There are two folds, and each scores the other.
     """
     labelled = fact.selectExpr(
-        "experiment_id",
-        "user_id",
-        "variant",
-        f"{TREATED} AS treated",
-        f"int({CONVERTED}) AS y",
-        computed_once(fold=fold_of(2, features)),
-        *features,
+        computed_once(
+            **{name: name for name in ["experiment_id", "user_id", "variant", *features]},
+            treated=TREATED,
+            y=f"int({CONVERTED})",
+            fold=fold_of(2, features),
+        )
     )
     # Models are numbered by the fold and the arm that they learn from.
     numbers = range(4)
@@ -82,8 +81,7 @@ def uplift_scores(fact: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
     models = dict(fits.select("model_no", "coefficients").take(len(numbers)))
 
     def log_odds(number: int) -> str:
-        terms = zip(models.get(number, [0.0]), ["1", *features])
-        return " + ".join(f"{double(coefficient)} * {value}" for coefficient, value in terms)
+        return weighted_sum(models.get(number, [0.0]), features)
 
     def excess(observed: str, expected: str) -> str:
         return f"ln((sum({observed}) + {PRIOR_CONVERSIONS}) / (sum({expected}) + {PRIOR_CONVERSIONS}))"

@@ -40,7 +40,9 @@ def revise_users(warehouse: Warehouse, source: str, revisions: DataFrame) -> Dat
     if not table.exists():
         table.replace(derive(read_raw(warehouse.spark, source), row_state="'unchanged'"))
     latest = measure(latest_revisions(revisions))
-    table.replace_keys(latest.rows, revised_rows(table.read(), latest))
+    touched = latest.rows.select(*EXPERIMENT).distinct()
+    candidates = lookup_join(table.read(), touched, EXPERIMENT, "left_semi")
+    table.replace_keys(latest.rows, revised_rows(candidates, latest))
     return table.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from liftgate.functions.sql import derive, nan_as_null
 from liftgate.operators.quality import load_check, missing_profile, table_profile
-from liftgate.operators.repairs import one_row_per_user, unrepairable_rows
+from liftgate.operators.repairs import one_row_per_user
 from liftgate.operators.staging import assign_user_ids, stage_experiment, with_export_part
 from liftgate.sources.landing import parse_lines
 from liftgate.sources.readers import read_raw
@@ -80,4 +80,4 @@ def ingest_uploads(warehouse: Warehouse, source: str) -> Sorted:
 def repair_users(warehouse: Warehouse, source: str) -> Sorted:
     """Write one row per experiment and user, and quarantine the rows beyond repair."""
     raw = read_raw(warehouse.spark, source)
-    return save_sorted(warehouse, "clean_users", one_row_per_user(raw), unrepairable_rows(raw))
+    return save_sorted(warehouse, "clean_users", *one_row_per_user(raw))

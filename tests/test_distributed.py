@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from liftgate.distributed import blocks, ordering, tiles
 from liftgate.distributed.checkpoints import checkpoint, measure, shared_folder
 from liftgate.distributed.iteration import NotConvergedError, iterate
-from liftgate.distributed.joins import broadcast_threshold, lookup_join
+from liftgate.distributed.joins import broadcast_limit, lookup_join
 from liftgate.distributed.ordering import OrderedBuckets
 from liftgate.functions.sql import derive
 from tests.compare import assert_same_rows
@@ -94,10 +94,10 @@ def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_spread(spark, no_bro
     assert max(sizes) < 24_000 / 2
 
 
-@pytest.mark.parametrize(("setting", "size"), [("10485760b", 10 << 20), ("64MB", 64 << 20), ("-1", -1)])
-def test_broadcast_threshold_follows_the_session(spark, configure, setting, size):
+@pytest.mark.parametrize(("setting", "size"), [("10485760b", 40 << 20), ("1GB", 64 << 20), ("-1", -4)])
+def test_broadcast_limit_follows_the_session(spark, configure, setting, size):
     configure({"spark.sql.autoBroadcastJoinThreshold": setting})
-    assert broadcast_threshold(spark) == size
+    assert broadcast_limit(spark) == size
 
 
 def test_measure_counts_the_bytes_of_long_values(spark):
