@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from liftgate.plans import increments, ingest, models, readout
 from liftgate.policy import DEFAULT_POLICY, Policy
 from liftgate.session import build_session
-from liftgate.sources.readers import EmptyInputError, read_raw
+from liftgate.sources.readers import InputError, read_raw
 from liftgate.sources.schemas import SCHEMAS
 from liftgate.sources.warehouse import Warehouse
 from liftgate.streaming import ingest as stream_ingest
@@ -56,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = {name: _argument(name, options, warehouse) for name in parameters}
     try:
         outcome = job(warehouse, options.source, **arguments)
-    except (EmptyInputError, readout.LoadCheckError) as error:
+    except InputError as error:
         print(f"liftgate {options.command}: {error}", file=sys.stderr)
         return 1
     if isinstance(outcome, StreamJob):

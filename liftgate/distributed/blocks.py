@@ -89,8 +89,9 @@ def sum_blocks(
         yield emit(totals)
 
     partial = rows.select(*keys, *columns).mapInArrow(reduce_partition, schema)
-    elements = summarize(partial.selectExpr(*keys, "posexplode(sums)"), [*keys, "pos"], col="sum(col)")
-    return summarize(elements, keys, sums="sort_array(collect_list(struct(pos, col))).col")
+    elements = partial.selectExpr(*keys, "posexplode(sums)")
+    totals = summarize(elements, [*keys, "pos"], col="sum(col)")
+    return summarize(totals, keys, sums="sort_array(collect_list(struct(pos, col))).col")
 
 
 def _positions_by_key(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
@@ -113,11 +114,14 @@ def co_occurrences(baskets: DataFrame) -> DataFrame:
         for batch in batches:
             yield from _incidence_products(batch["items"])
 
-    products = baskets.select("items").mapInArrow(multiply, "item string, other string, baskets long")
+    products = baskets.select("items").mapInArrow(
+        multiply, "item string, other string, baskets long"
+    )
     return summarize(products, ["item", "other"], baskets="sum(baskets)")
 
 
 def _incidence_products(baskets: pa.ListArray) -> Iterator[pa.RecordBatch]:
+    """The non-zero cells of the product. An item's row is the sum of the baskets that hold it."""
     encoded = baskets.flatten().dictionary_encode()
     names, item = encoded.dictionary, encoded.indices.to_numpy()
     if len(baskets) > 1 and len(baskets) * len(names) > MAX_INCIDENCE_CELLS:
@@ -130,7 +134,8 @@ def _incidence_products(baskets: pa.ListArray) -> Iterator[pa.RecordBatch]:
     holders = np.split(basket[np.argsort(item)], np.cumsum(np.bincount(item))[:-1])
     band = MAX_INCIDENCE_CELLS // 16 // max(len(names), 1) + 1
     for first in range(0, len(names), band):
-        product = np.stack([incidence[rows].sum(0, np.int32) for rows in holders[first : first + band]])
+        in_band = holders[first : first + band]
+        product = np.stack([incidence[rows].sum(0, np.int32) for rows in in_band])
         left, right = product.nonzero()
         yield pa.record_batch(
             [names.take(first + left), names.take(right), product[left, right].astype(np.int64)],

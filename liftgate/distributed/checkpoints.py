@@ -66,7 +66,8 @@ def _bytes(value: str, data_type: DataType) -> str:
         case StringType() | BinaryType():
             contents = f"octet_length({value})"
         case StructType():
-            contents = " + ".join(_bytes(f"{value}.{identifier(f.name)}", f.dataType) for f in data_type)
+            fields = (_bytes(f"{value}.{identifier(f.name)}", f.dataType) for f in data_type)
+            contents = " + ".join(fields)
         case ArrayType(elementType=item):
             contents = f"aggregate({value}, 0L, (size, item) -> size + {_bytes('item', item)})"
         case MapType(keyType=key, valueType=item):

@@ -174,20 +174,25 @@ class OrderedBuckets:
 
 
 def _with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a hash of the keys. Groups whose hashes collide merely share their boundaries."""
-    if keys:
-        return derive(rows, _group=f"xxhash64({', '.join(keys)})")
-    return rows.selectExpr("*", computed_once(_group="0L"))
+    """Add a hash of the keys. Groups whose hashes collide merely share their boundaries.
+
+    It must stay a column even for a single group: a join on a constant would be a nested loop.
+    """
+    return rows.selectExpr("*", computed_once(_group=f"xxhash64({', '.join(keys) or '0'})"))
 
 
 def _search_nodes(probe: DataFrame, value: str, tie: str) -> DataFrame:
-    """Take evenly spaced rows of each group's probe as boundaries, and pack them into nodes."""
+    """Take evenly spaced rows of each group's probe as boundaries, and pack them into nodes.
+
+    Every 128th boundary goes to the group's root, and the runs between those are its leaves.
+    """
     children = 1 << NODE_BITS
+    order = f"{value} NULLS LAST, {tie} NULLS LAST"
     ranked = probe.selectExpr(
         "_group",
         f"{value} AS _value",
         f"{tie} AS _tie",
-        f"row_number() OVER (PARTITION BY _group ORDER BY {value} NULLS LAST, {tie} NULLS LAST) AS _rank",
+        f"row_number() OVER (PARTITION BY _group ORDER BY {order}) AS _rank",
         "count(*) OVER (PARTITION BY _group) AS _probed",
     )
     spacing = f"greatest({PROBES_PER_BUCKET}, _probed DIV {children**2} + 1)"

@@ -130,7 +130,9 @@ def fit_logistic(
             log_odds=linear_predictor("model", predictors),
         )
         sums = sum_blocks(scored, keys, [label, "log_odds", *predictors], logistic_sums)
-        step = per_summary(newton_step, _NEWTON_STATE, "sums", "coefficients", "fallback", "objective")
+        step = per_summary(
+            newton_step, _NEWTON_STATE, "sums", "coefficients", "fallback", "objective"
+        )
         stepped = null_safe_join(sums, state.rows, keys, "inner").withColumn("step", step)
         return stepped.select(*keys, *counts, "step.*")
 

@@ -93,8 +93,8 @@ def _find_spans(
     buckets = OrderedBuckets.of(rows, keys, order, row_count, wanted=8 * row_count**0.5)
     bucketed = buckets.assign(rows.select(*keys, *order))
     sums = {name: f"sum({sql})" for name, sql in measures.items()}
-    sized = summarize(bucketed, buckets.bucket_keys, _size="count(*)", **sums)
-    group = f"PARTITION BY {', '.join(keys)}"
+    sized = summarize(bucketed, ["_group", *buckets.bucket_keys], _size="count(*)", **sums)
+    group = f"PARTITION BY {', '.join(['_group', *keys])}"
     placed = derive(
         sized,
         _before=f"sum(_size) OVER ({group} ORDER BY _bucket) - _size",

@@ -35,6 +35,11 @@ def chi_square_tail(statistic: str, degrees: str) -> str:
     return f"double(java_method({gamma}, {degrees} / 2D, {statistic} / 2D))"
 
 
+def logistic(log_odds: str) -> str:
+    """The chance that has the given log odds."""
+    return f"(1 / (1 + exp(-({log_odds}))))"
+
+
 def rate_variance(rate: str, size: str) -> str:
     """The variance of a rate that was observed on ``size`` rows; null if there are none."""
     return f"try_divide({rate} * (1 - {rate}), {size})"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark import cloudpickle
 
 # Tasks get these functions by value, so executors need not have the package installed.
@@ -94,7 +95,8 @@ def logistic_fit(block: np.ndarray, share: float) -> dict:
     for _ in range(MAX_LOCAL_STEPS if 0 < label.mean() < 1 else 0):
         point = state["coefficients"]
         sums = _logistic_sums(label, design @ point, design)
-        state = newton_step(sums, point, state["fallback"], state["objective"], LOCAL_STEP_TOLERANCE)
+        fallback, objective = state["fallback"], state["objective"]
+        state = newton_step(sums, point, fallback, objective, LOCAL_STEP_TOLERANCE)
         if state["settled"]:
             break
     return state
@@ -126,18 +128,18 @@ def seed_centres(points: np.ndarray, clusters: int, seed: int) -> dict:
 def raking_weights(control: list[int], treated: list[int]) -> list[float]:
     """Per cell of some binary marks, the control weight that gives the treated arm's margins.
 
-    Iterative proportional fitting; bit ``k`` of a cell's index is its ``k``-th mark.
+    Bit ``k`` of a cell's index is its ``k``-th mark. The log weights are additive in the marks and
+    are found by Newton's method, because proportional fitting crawls when marks nearly coincide.
     """
-    shape = (2,) * (len(control).bit_length() - 1)
-    sizes, target = np.reshape(control, shape), np.reshape(treated, shape)
-    margins = [tuple(set(range(len(shape))) - {mark}) for mark in range(len(shape))]
-    fitted, misfit = sizes.astype(float), np.inf
-    while misfit > 1e-12:
-        misfit = 0.0
-        for others in margins:
-            factor = target.sum(others, keepdims=True) / fitted.sum(others, keepdims=True)
-            fitted, misfit = fitted * factor, max(misfit, np.abs(factor - 1).max())
-    return (fitted / sizes).ravel().tolist()
+    marks = np.arange(len(control))[:, None] >> np.arange(len(control).bit_length() - 1) & 1
+    design = with_intercept(marks)
+    fitted = np.multiply(control, sum(treated) / sum(control))
+    for _ in range(MAX_LOCAL_STEPS):
+        step = design @ np.linalg.solve((design.T * fitted) @ design, (treated - fitted) @ design)
+        fitted *= np.exp(step / max(np.abs(step).max(), 1.0))
+        if np.abs(step).max() < LOCAL_STEP_TOLERANCE:
+            break
+    return (fitted / control).tolist()
 
 
 def _penalized(size: int) -> np.ndarray:
@@ -145,7 +147,9 @@ def _penalized(size: int) -> np.ndarray:
     return np.minimum(np.arange(size), 1.0)
 
 
-def _state(point, fallback, objective: float, loss: float, settled: bool) -> dict:
+def _state(
+    point: ArrayLike, fallback: ArrayLike, objective: float, loss: float, settled: bool
+) -> dict:
     return {
         "coefficients": list(map(float, point)),
         "fallback": list(map(float, fallback)),

@@ -1,4 +1,4 @@
-"""Builders of Spark SQL expressions, and two shorthands for applying them.
+"""Builders of Spark SQL expressions, and a few shorthands for applying them.
 
 The library states its formulas as SQL text. A formula then reads as it would on paper, and it
 reaches the JVM in one call instead of a dozen per operator, which is felt in plans that repeat a
@@ -26,6 +26,11 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Dat
     return rows.groupBy(*keys).agg(*map(F.expr, aliased(aggregates)))
 
 
+def extent(rows: DataFrame, value: str) -> tuple[int, int] | tuple[None, None]:
+    """Compute the least and the greatest of an integer expression over the rows."""
+    return tuple(rows.selectExpr(f"min({value})", f"max({value})").first())
+
+
 def aliased(columns: Mapping[str, str]) -> list[str]:
     """A select list from expressions by name."""
     return [f"{sql} AS {name}" for name, sql in columns.items()]
@@ -78,10 +83,8 @@ def computed_once(**columns: str) -> str:
 
     Catalyst pushes a filter through a projection by copying each expression into every place
     that uses it. It pushes no filter through a generator, so these are evaluated once per row.
+    Nor does it fold them into constants.
     """
-    if len(columns) == 1:
-        ((name, sql),) = columns.items()
-        return f"explode(array({sql})) AS {name}"
     return fan_out([columns])
 
 
@@ -100,6 +103,12 @@ def nan_as_null(value: str) -> str:
     return f"IF(isnan({value}), NULL, {value})"
 
 
+def clamp(value: str, low: float, high: float) -> str:
+    """A column's value, moved into the range from ``low`` to ``high``."""
+    floor, ceiling = double(low), double(high)
+    return f"IF({value} < {floor}, {floor}, IF({value} > {ceiling}, {ceiling}, {value}))"
+
+
 def is_set(flag: str) -> str:
     """True only for a flag of exactly 1, and never null."""
     return f"({flag} <=> 1)"
@@ -120,6 +129,11 @@ def period_number(instant: str, hours: int) -> str:
     return f"floor(unix_seconds({instant}) / {hours * 3600})"
 
 
+def micros_between(instant: str, first: int, last: int) -> str:
+    """A range of microseconds since the Unix epoch, ends included, that a scan can push down."""
+    return f"({instant} >= timestamp_micros({first}) AND {instant} <= timestamp_micros({last}))"
+
+
 def utc_date(instant: str) -> str:
     """The instant's date in UTC, whatever the session's time zone."""
     return f"date_from_unix_date(int({period_number(instant, 24)}))"

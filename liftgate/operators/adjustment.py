@@ -17,10 +17,11 @@ from liftgate.distributed.regression import (
     linear_predictor,
     standardize,
 )
+from liftgate.functions.distributions import logistic
 from liftgate.functions.solvers import raking_weights
-from liftgate.functions.sql import derive, finite, is_set, summarize
+from liftgate.functions.sql import derive, finite, summarize
 from liftgate.operators.counts import BOTH_ARMS, CONVERSION_COUNTS, CONVERSION_HITS, sums
-from liftgate.operators.population import CONVERTED, TREATED
+from liftgate.operators.population import CONVERTED, EXPOSED, TREATED
 from liftgate.sources.schemas import EXPERIMENT, FEATURES
 
 
@@ -84,7 +85,7 @@ def exposure_adjusted_effect(
     flags = fact.selectExpr(
         *keys,
         f"{TREATED} AS treated",
-        f"int({TREATED} AND {is_set('exposure_flag')}) AS exposed",
+        f"int({TREATED} AND {EXPOSED}) AS exposed",
         f"int({CONVERTED}) AS y",
         *features,
     )
@@ -101,7 +102,7 @@ def exposure_adjusted_effect(
     slopes = models.narrow(*keys, f"{as_struct('coefficients', features)} AS model")
     controls = derive(
         lookup_join(rows.where("NOT treated"), slopes, keys, "inner"),
-        weight=f"1 / (1 + exp(-{linear_predictor('model', features)}))",
+        weight=logistic(linear_predictor("model", features)),
     )
     rates = summarize(
         controls,

@@ -131,8 +131,10 @@ def summarize_balance(
         control_means=f"max(IF(treated, NULL, means)) OVER (PARTITION BY {', '.join(keys)})",
     )
     users = "size" if include_nulls else "sizes[i]"
-    named = compared.selectExpr("*", f"posexplode({array(map(text, features))}) AS (i, feature_name)")
-    return named.where(f"{users} > 0").selectExpr(
+    named = compared.selectExpr(
+        "*", f"posexplode({array(map(text, features))}) AS (i, feature_name)"
+    )
+    summary = named.where(f"{users} > 0").selectExpr(
         *keys,
         "feature_name",
         f"{variant_of('treated')} AS variant",
@@ -142,6 +144,7 @@ def summarize_balance(
         f"({users} - sizes[i]) / {users} AS missing_rate",
         "means[i] - control_means[i] AS difference_vs_control",
     )
+    return summary.sortWithinPartitions(*keys, "feature_name", "variant")
 
 
 def balance_diagnostic(summary: DataFrame, keys: Sequence[str] = EXPERIMENT) -> DataFrame:

@@ -47,7 +47,7 @@ SEGMENT_OUTCOMES = (
 )
 
 # Every segment is exploratory but the one that stands for the whole experiment.
-EXPLORATORY = "NOT (lower(segment_name) <=> 'all')"
+EXPLORATORY = "NOT (translate(segment_name, 'al', 'AL') <=> 'ALL')"
 
 _LABELS = ("analysis_type", "segment_name AS segment", "'Conversion Rate' AS metric")
 _SIZES = (

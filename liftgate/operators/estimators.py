@@ -9,16 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftgate.functions.sql import derive, double, fan_out, finite, is_set, summarize, text
-from liftgate.operators.counts import hit_counts
-from liftgate.operators.inference import lift_interval
-from liftgate.operators.population import CONVERTED, TREATED
+from liftgate.functions.sql import derive, double, fan_out, finite, summarize, text
+from liftgate.operators.counts import BOTH_ARMS, CONVERSION_HITS, hit_counts, per_arm, sums
+from liftgate.operators.inference import lift_interval, proportion_lift
+from liftgate.operators.population import CONVERTED, EXPOSED, TREATED, VISITED
 from liftgate.policy import DEFAULT_POLICY, Z_95, Policy
 from liftgate.sources.schemas import EXPERIMENT
 
-_EXPOSED = is_set("exposure_flag")
-_VISITED = is_set("visit_flag")
-
 
 def relative_lift_intervals(fact: DataFrame, keys: Sequence[str] = EXPERIMENT) -> DataFrame:
     """The relative lift of conversions and of visits, with a 95% interval on the log ratio."""
@@ -60,16 +57,40 @@ def guardrail_noninferiority(
     )
 
 
+def missing_outcome_bounds(
+    fact: DataFrame, policy: Policy = DEFAULT_POLICY, keys: Sequence[str] = EXPERIMENT
+) -> DataFrame:
+    """How low and how high the lift could be, whatever the unreadable conversion flags hide.
+
+    A flag that is not 0 or 1 normally counts as a miss. Here it takes the worst and the best value
+    in each arm (Manski, 1990). The lift ``is_robust`` if both ends lie on the same side of the
+    practical threshold.
+    """
+    measures = CONVERSION_HITS | per_arm(unknown="int((conversion_flag IN (0, 1)) IS NOT TRUE)")
+    highest_rate = "(conv_{0} + unknown_{0}) / n_{0}".format
+    threshold = double(policy.practical_threshold_abs)
+    counts = summarize(fact, keys, **sums(measures)).where(BOTH_ARMS)
+    return proportion_lift(counts).selectExpr(
+        *keys,
+        "unknown_control",
+        "unknown_treatment",
+        "conversion_lift",
+        f"treatment_conversion_rate - {highest_rate('control')} AS lowest_lift",
+        f"{highest_rate('treatment')} - control_conversion_rate AS highest_lift",
+        f"lowest_lift >= {threshold} OR highest_lift < {threshold} AS is_robust",
+    )
+
+
 def exposure_funnel(fact: DataFrame, keys: Sequence[str] = EXPERIMENT) -> DataFrame:
     """Per arm, how many users get from assignment to exposure, to a visit and to a conversion."""
     steps = summarize(
         fact,
         [*keys, "variant"],
         assigned="count(*)",
-        exposed=f"count_if({_EXPOSED})",
-        exposed_visited=f"count_if({_EXPOSED} AND {_VISITED})",
-        exposed_converted=f"count_if({_EXPOSED} AND {_VISITED} AND {CONVERTED})",
-        other_converted=f"count_if({CONVERTED} AND NOT ({_EXPOSED} AND {_VISITED}))",
+        exposed=f"count_if({EXPOSED})",
+        exposed_visited=f"count_if({EXPOSED} AND {VISITED})",
+        exposed_converted=f"count_if({EXPOSED} AND {VISITED} AND {CONVERTED})",
+        other_converted=f"count_if({CONVERTED} AND NOT ({EXPOSED} AND {VISITED}))",
     )
     return derive(
         steps,
@@ -85,7 +106,7 @@ def complier_effect(fact: DataFrame, keys: Sequence[str] = EXPERIMENT) -> DataFr
     This is the Wald estimator: the lift in conversion over the lift in exposure.
     """
     arms = _side_by_side(
-        derive(fact, y=f"int({CONVERTED})", d=f"int({_EXPOSED})"),
+        derive(fact, y=f"int({CONVERTED})", d=f"int({EXPOSED})"),
         keys,
         n="count(*)",
         y="avg(y)",
@@ -119,7 +140,7 @@ def complier_effect(fact: DataFrame, keys: Sequence[str] = EXPERIMENT) -> DataFr
 def covariate_adjusted_lift(
     fact: DataFrame, feature: str = "f0", keys: Sequence[str] = EXPERIMENT
 ) -> DataFrame:
-    """The lift of ``y - theta x`` (CUPED), whose interval is narrower if the feature predicts ``y``.
+    """The lift of ``y - theta x`` (CUPED), which is less noisy if the feature predicts ``y``.
 
     ``x`` is the feature less its mean, and 0 where it is missing. Each arm's central moments are
     shifted to the common mean afterwards, so the mean needs no scan of its own.

@@ -100,11 +100,13 @@ def proportion_lift(counts: DataFrame, metric: str = "conversion") -> DataFrame:
 
 
 def lift_interval(counts: DataFrame, metric: str = "conversion", z: float = Z_95) -> DataFrame:
-    """Add the lift, its unpooled standard error and its interval, which is null without variance."""
+    """Add the lift, its unpooled standard error and, if there is any variance, its interval."""
     variance = lift_variance(f"control_{metric}_rate", f"treatment_{metric}_rate")
     errors = derive(proportion_lift(counts, metric), standard_error=f"sqrt({variance})")
     margin = f"IF(standard_error > 0, {double(z)} * standard_error, NULL)"
-    return derive(errors, ci_lower=f"{metric}_lift - {margin}", ci_upper=f"{metric}_lift + {margin}")
+    return derive(
+        errors, ci_lower=f"{metric}_lift - {margin}", ci_upper=f"{metric}_lift + {margin}"
+    )
 
 
 def proportion_ztest(counts: DataFrame, z: float = Z_95) -> DataFrame:
@@ -138,7 +140,7 @@ def _with_significance(scored: DataFrame) -> DataFrame:
 
 
 def guardrail_check(counts: DataFrame) -> DataFrame:
-    """Add the visit lift and ``guardrail_pass``: whether its estimate stays on or above the floor."""
+    """Add the visit lift and ``guardrail_pass``: whether it stays on or above the floor."""
     lifts = proportion_lift(counts, "visit")
     return derive(lifts, guardrail_pass="visit_lift >= guardrail_visit_floor_abs")
 

@@ -11,19 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftgate.functions.sql import fan_out, is_set, summarize, text
-from liftgate.operators.population import TREATED
+from liftgate.functions.sql import fan_out, summarize, text
+from liftgate.operators.population import EXPOSED, TREATED
 from liftgate.sources.schemas import EXPERIMENT
 
 # 2^14 registers give distinct counts a standard error of 0.8%; small sets are all but exact.
 SKETCH_BITS = 14
 
-_EXPOSED = is_set("exposure_flag")
 _VARIANTS = (
     ("ITT", "Control", f"NOT {TREATED}"),
     ("ITT", "Treatment", TREATED),
-    ("Exposure View", "Not Exposed", f"NOT {_EXPOSED}"),
-    ("Exposure View", "Exposed", _EXPOSED),
+    ("Exposure View", "Not Exposed", f"NOT {EXPOSED}"),
+    ("Exposure View", "Exposed", EXPOSED),
 )
 _VARIANT_BITS = " | ".join(f"IF({test}, {1 << bit}, 0)" for bit, (*_, test) in enumerate(_VARIANTS))
 

@@ -15,7 +15,7 @@ from liftgate.distributed.iteration import iterate
 from liftgate.distributed.joins import lookup_join
 from liftgate.distributed.ordering import OrderedBuckets
 from liftgate.functions.distributions import chi_square_tail
-from liftgate.functions.sql import derive, double, summarize
+from liftgate.functions.sql import derive, double, fan_out, summarize
 from liftgate.sources.schemas import EXPERIMENT
 
 # The search for a between-experiment variance ends when a step changes it by less than this share.
@@ -34,10 +34,11 @@ def segment_heterogeneity(results: DataFrame, keys: Sequence[str] = EXPERIMENT)
     pooled = summarize(
         lifts, keys, segments="count(*)", pooled_lift="sum(weight * conversion_lift) / sum(weight)"
     )
+    compared = lookup_join(lifts, pooled.where("segments > 1"), keys, "inner")
     spread = summarize(
-        lookup_join(lifts, pooled.where("segments > 1"), keys, "inner"),
+        derive(compared, gap="conversion_lift - pooled_lift"),
         [*keys, "segments", "pooled_lift"],
-        q_statistic="sum(weight * (conversion_lift - pooled_lift) * (conversion_lift - pooled_lift))",
+        q_statistic="sum(weight * gap * gap)",
     )
     return derive(
         spread,
@@ -54,22 +55,35 @@ def segment_false_discovery(results: DataFrame, rate: float = 0.05) -> DataFrame
     """
     exploratory = results.where("is_exploratory").select("segment_row_id", *EXPERIMENT, "p_value")
     tests = measure(exploratory).narrow("*", where="p_value IS NOT NULL")
-    adjusted = tests.rows
-    for name, family in (("q_in_experiment", EXPERIMENT), ("q_overall", ())):
-        q_values = _benjamini_hochberg(tests, family).withColumnRenamed("q_value", name)
-        adjusted = lookup_join(adjusted, q_values, [*family, "p_value"])
+    memberships = tests.rows.selectExpr(
+        "p_value",
+        fan_out(
+            [
+                {"overall": "false", "experiment_id": "experiment_id"},
+                {"overall": "true", "experiment_id": "NULL"},
+            ]
+        ),
+    )
+    families = ["overall", "experiment_id"]
+    q_values = measure(_benjamini_hochberg(memberships, families, 2 * tests.row_count))
+    own = q_values.narrow(*EXPERIMENT, "p_value", "q_value AS q_in_experiment", where="NOT overall")
+    overall = q_values.narrow("p_value", "q_value AS q_overall", where="overall")
+    adjusted = lookup_join(tests.rows, own, [*EXPERIMENT, "p_value"])
+    adjusted = lookup_join(adjusted, overall, ["p_value"])
     return derive(adjusted, discovery=f"q_overall <= {double(rate)}")
 
 
-def _benjamini_hochberg(tests: Measured, family: Sequence[str]) -> DataFrame:
+def _benjamini_hochberg(tests: DataFrame, family: Sequence[str], row_count: int) -> DataFrame:
     """The ``q_value`` of each distinct p-value, by two running aggregates from the largest down."""
-    ranked = derive(tests.rows, descending="-p_value")
-    buckets = OrderedBuckets.of(ranked, family, ["descending"], tests.row_count)
-    distinct = summarize(ranked, [*family, "p_value", "descending"], ties="count(*)")
+    ranked = derive(tests, descending="-p_value")
+    buckets = OrderedBuckets.of(ranked, family, ["descending"], row_count)
+    distinct = summarize(ranked, [*family, "descending"], ties="count(*)")
     counted = buckets.running(distinct, {"as_large": ("sum", "ties")}, totals={"tests": "ties"})
-    ratios = derive(counted, ratio="p_value * (tests / (tests - as_large + ties))")
-    adjusted = buckets.running(ratios, {"q_value": ("min", "ratio")})
-    return adjusted.select(*family, "p_value", "q_value")
+    ratios = counted.selectExpr(
+        *family, "descending", "abs(descending) * (tests / (tests - as_large + ties)) AS ratio"
+    )
+    adjusted = buckets.running(checkpoint(ratios), {"q_value": ("min", "ratio")})
+    return adjusted.selectExpr(*family, "abs(descending) AS p_value", "q_value")
 
 
 def shrunken_lifts(results: DataFrame, group: str = "advertiser") -> DataFrame:
@@ -106,7 +120,8 @@ def _variance_step(lifts: DataFrame, state: Measured, group: str) -> DataFrame:
     """One Newton step toward ``1 / Q = 1 / (k - 1)``.
 
     ``1 / Q`` is concave and nearly linear in the variance, so the steps approach the root from
-    below without overshooting, and take few passes whatever its scale.
+    below without overshooting, and take few passes whatever its scale. The sums are of products
+    of the weight ``w`` and the residual ``r`` from the last pooled lift, as their names spell out.
     """
     weighted = derive(
         lookup_join(lifts, state, [group], "inner"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from liftgate.distributed.joins import lookup_join
 from liftgate.functions.sql import (
     aliased,
+    array,
     cleaned,
     derive,
     fan_out,
@@ -22,10 +23,12 @@ from liftgate.functions.sql import (
     struct,
     summarize,
 )
-from liftgate.sources.schemas import EXPERIMENT, MEMBER
+from liftgate.sources.schemas import EXPERIMENT, FEATURES, MEMBER
 
-# Conditions on a row of the user fact. Neither is ever null.
+# Conditions on a row of the user fact. None is ever null.
 TREATED = "(variant = 'Treatment')"
+EXPOSED = is_set("exposure_flag")
+VISITED = is_set("visit_flag")
 CONVERTED = is_set("conversion_flag")
 
 _ELIGIBLE = {"is_in_analysis": "true", "exclude_reason": "string(NULL)"}
@@ -41,7 +44,7 @@ _ASSIGNED = variant_of(is_set("treatment_flag"))
 ITT_VIEW = {"analysis_type": "'ITT'", "variant": "variant"}
 EXPOSURE_VIEW = {
     "analysis_type": "'Exposure View'",
-    "variant": f"IF({is_set('exposure_flag')}, 'Exposed', 'Not Exposed')",
+    "variant": f"IF({EXPOSED}, 'Exposed', 'Not Exposed')",
 }
 
 
@@ -128,3 +131,12 @@ def members(fact: DataFrame, **aggregates: str) -> DataFrame:
     """One row per experiment and identified user, who is treated if any of their rows is."""
     identified = fact.where("user_id IS NOT NULL")
     return summarize(identified, MEMBER, variant=variant_of(f"bool_or({TREATED})"), **aggregates)
+
+
+def fold_of(folds: int, features: Sequence[str] = FEATURES) -> str:
+    """A row's fold, from 0 to ``folds - 1``, for judging a model on users it has not seen.
+
+    It is a hash of the id, or of the features if there is none, so copies fall on the same side.
+    """
+    anonymous = f"xxhash64(experiment_id, {array(features)})"
+    return f"int(pmod(IF(user_id IS NULL, {anonymous}, xxhash64(user_id)), {folds}))"

@@ -7,7 +7,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from liftgate.functions.sql import derive, double, fan_out, summarize, text
+from liftgate.functions.sql import double, fan_out, summarize, text
 from liftgate.operators.decisions import (
     DECISIONS,
     EXPLORATORY,
@@ -33,8 +33,12 @@ def threshold_sensitivity(
 ) -> DataFrame:
     """The mix of decisions under each pair of thresholds, and how many decisions would change."""
     policies = fan_out(
-        {"policy_no": str(number), "min_practical_lift": double(p), "min_visit_lift_floor": double(f)}
-        for number, (p, f) in enumerate(product(practical_thresholds, visit_floors), start=1)
+        {
+            "policy_no": str(number),
+            "min_practical_lift": double(lift),
+            "min_visit_lift_floor": double(floor),
+        }
+        for number, (lift, floor) in enumerate(product(practical_thresholds, visit_floors), start=1)
     )
     every_policy = accepted.sparkSession.sql(f"SELECT {policies}")
     alternative = decision_of(deciding_rule("min_practical_lift", "min_visit_lift_floor"))

@@ -8,17 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from liftgate.distributed.joins import lookup_join
-from liftgate.functions.sql import (
-    array,
-    derive,
-    fan_out,
-    identifier,
-    is_set,
-    struct,
-    summarize,
-    text,
-)
-from liftgate.operators.population import CONVERTED, TREATED
+from liftgate.functions.sql import array, derive, fan_out, identifier, struct, summarize, text
+from liftgate.operators.population import CONVERTED, EXPOSED, TREATED
 from liftgate.operators.staging import STAGED_FLAGS
 from liftgate.sources.schemas import EXPERIMENT, MEMBER
 
@@ -129,7 +120,7 @@ def flag_consistency_audit(fact: DataFrame, registry: DataFrame) -> DataFrame:
         n_rows="count(*)",
         null_flag_rows=f"count_if({any_null})",
         non_binary_rows=f"count_if({any_other})",
-        exposed_control_rows=f"count_if({is_set('exposure_flag')} AND NOT {TREATED})",
+        exposed_control_rows=f"count_if({EXPOSED} AND NOT {TREATED})",
         conversion_without_visit_rows=f"count_if({CONVERTED} AND visit_flag = 0)",
         outside_period_rows="count_if(assigned_at < started_at OR assigned_at >= ended_at)",
     )

@@ -61,13 +61,14 @@ def aa_split_tests(fact: DataFrame) -> DataFrame:
 def bootstrap_lift_interval(fact: DataFrame, keys: Sequence[str] = EXPERIMENT) -> DataFrame:
     """The lift with its bootstrap standard error and percentile interval, the same in every run."""
     lifts = proportion_lift(hit_counts(fact, keys))
-    return lifts.withColumn("boot", per_summary(bootstrap_lift, "array<double>", *_ARMS)).selectExpr(
+    boot = per_summary(bootstrap_lift, "array<double>", *_ARMS)
+    return lifts.withColumn("boot", boot).selectExpr(
         *keys, "conversion_lift", "boot[0] AS boot_se", "boot[1] AS ci_lower", "boot[2] AS ci_upper"
     )
 
 
 def permutation_test(fact: DataFrame, keys: Sequence[str] = EXPERIMENT) -> DataFrame:
-    """The lift with its exact two-sided randomization p-value, valid however rare conversions are."""
+    """The lift with its exact two-sided randomization p-value, valid for rare conversions too."""
     p_value = per_summary(permutation_p_value, "double", *_ARMS).alias("p_value")
     return proportion_lift(hit_counts(fact, keys)).select(*keys, "conversion_lift", p_value)
 

@@ -55,7 +55,7 @@ def segment_readout(
 def policy_readout(
     fact: DataFrame, registry: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Each experiment's decision under its own registered settings, beside that under ``policy``."""
+    """Each experiment's decision under its registered settings, beside that under ``policy``."""
     by_default = _assessed(fact, policy).where("problem IS NULL")
     own = with_registered_policy(derive(by_default, default_decision="decision"), registry, policy)
     return rollout_decision(grade_gates(own)).selectExpr(
@@ -102,7 +102,7 @@ def gated_segment_decisions(fact: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     overall = _assessed(fact, policy).selectExpr(
         "experiment_id", "srm_status", "balance_status", f"{_DECIDED} AS overall_decision"
     )
-    investigate = text(DECISIONS["investigate_data"])
+    invalid = "'fail' IN (srm_status, balance_status)"
     return (
         segment_readout(fact, policy)
         .join(overall, "experiment_id", "left")
@@ -112,7 +112,7 @@ def gated_segment_decisions(fact: DataFrame, policy: Policy = DEFAULT_POLICY) ->
             "srm_status",
             "balance_status",
             "decision AS ungated_decision",
-            f"IF('fail' IN (srm_status, balance_status), {investigate}, decision) AS gated_decision",
+            f"IF({invalid}, {text(DECISIONS['investigate_data'])}, decision) AS gated_decision",
             "overall_decision",
             "coalesce(overall_decision != gated_decision, false) AS disagrees",
         )
@@ -133,9 +133,10 @@ def portfolio_summary(
     )
     users = lookup_join(fact.where("user_id IS NOT NULL"), teams, EXPERIMENT)
     reached = users.selectExpr(rollup, "user_id").distinct()
+    overall = fact.sparkSession.sql("SELECT 'ALL' AS team, bigint(NULL) AS user_id")
     decision = decision_of("rule_no")
     return summarize(
-        experiments.unionByName(reached, allowMissingColumns=True),
+        experiments.unionByName(reached.union(overall), allowMissingColumns=True),
         ["team"],
         experiment_count="count(set_aside)",
         distinct_users="count(user_id)",

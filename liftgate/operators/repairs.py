@@ -10,6 +10,12 @@ from liftgate.functions.sql import derive, summarize
 from liftgate.operators.population import variant_of
 from liftgate.sources.schemas import FLAGS, MEMBER
 
+# Why a raw row cannot stand for a user, or null if it can.
+MISSING_FIELD = """CASE
+    WHEN user_id IS NULL THEN 'null_user_id'
+    WHEN treatment IS NULL THEN 'null_treatment'
+END"""
+
 _USABLE = "user_id IS NOT NULL AND treatment IS NOT NULL"
 _IN_BOTH_ARMS = "bool_or(treatment = 1) AND bool_or(treatment != 1)"
 _PRECEDENCE = ("loaded_at", "conversion", "visit", "exposure")
@@ -25,11 +31,7 @@ def one_row_per_user(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     Only the keys are counted, so the wide rows of the users who stand once are never aggregated.
     """
     users = summarize(raw.where(_USABLE), MEMBER, _rows="count(*)", _conflict=_IN_BOTH_ARMS)
-    reason = """CASE
-        WHEN user_id IS NULL THEN 'null_user_id'
-        WHEN treatment IS NULL THEN 'null_treatment'
-        WHEN _conflict THEN 'in_both_arms'
-    END"""
+    reason = f"coalesce({MISSING_FIELD}, IF(_conflict, 'in_both_arms', NULL))"
     judged = derive(lookup_join(raw, users.where("_rows > 1"), MEMBER), reason=reason)
     usable = derive(judged.where("reason IS NULL"), source_rows="coalesce(_rows, 1)")
     others = [column for column in raw.columns if column not in (*MEMBER, *_PRECEDENCE)]
@@ -38,9 +40,9 @@ def one_row_per_user(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         [*MEMBER, "source_rows"],
         chosen=f"max(struct({', '.join([*_PRECEDENCE, *others])}))",
     ).select(*MEMBER, "chosen.*", "source_rows")
-    chosen = usable.where("source_rows = 1").select(*raw.columns, "source_rows").unionByName(resolved)
+    single = usable.where("source_rows = 1").select(*raw.columns, "source_rows")
     rejected = judged.where("reason IS NOT NULL").select(*raw.columns, "reason")
-    return derive(chosen, variant=variant_of("treatment = 1")), rejected
+    return derive(single.unionByName(resolved), variant=variant_of("treatment = 1")), rejected
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def post_stratified_lift(
 ) -> DataFrame:
     """The size-weighted mean of the lifts within strata, free of chance imbalance between them.
 
-    The strata are the feature's tiles and the rows without a value. Those that lack an arm drop out.
+    The strata are the feature's tiles and the rows without a value. One-armed strata drop out.
     """
     valued = fact.where(is_finite(feature))
     order = [feature, *_CONVERSION_TIES]

@@ -44,7 +44,8 @@ def staged_columns(
     raw: StructType, features: Sequence[str] = FEATURES, keys: Sequence[str] = EXPERIMENT
 ) -> list[str]:
     """The select list that stages a table of the given schema."""
-    absent = [c for c in [*keys, "user_id", *STAGED_FLAGS.values(), *features] if c not in raw.names]
+    needed = [*keys, "user_id", *STAGED_FLAGS.values(), *features]
+    absent = [column for column in needed if column not in raw.names]
     if absent:
         raise ValueError(f"The raw table lacks the columns {', '.join(absent)}")
 

@@ -9,9 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftgate.functions.sql import derive, double, summarize, utc_date
+from liftgate.functions.distributions import normal_two_sided_tail
+from liftgate.functions.sql import derive, double, period_number, summarize, utc_date
 from liftgate.operators.counts import CONVERSION_COUNTS, CONVERSION_HITS, FLAG_SUMS, sums
 from liftgate.operators.inference import lift_interval
+from liftgate.operators.population import CONVERTED, TREATED
 from liftgate.sources.schemas import COUNTS, EXPERIMENT
 
 EXPERIMENT_DAY = (*EXPERIMENT, "assigned_day")
@@ -65,6 +67,36 @@ def sequential_test(
     )
 
 
+def lift_trend(fact: DataFrame, keys: Sequence[str] = EXPERIMENT) -> DataFrame:
+    """Whether the lift grows or fades from one day's new users to the next.
+
+    A fading lift suggests a novelty effect, and that the overall lift overstates what a rollout
+    will bring. ``lift_per_day`` is the difference between the arms' least-squares slopes of
+    conversion on the day, for the experiments whose arms both span several days.
+    """
+    dated = derive(
+        fact.where("assigned_at IS NOT NULL"),
+        day=period_number("assigned_at", 24),
+        y=f"int({CONVERTED})",
+    )
+    arms = summarize(
+        dated,
+        [*keys, "variant"],
+        days="max(day) - min(day) + 1",
+        slope="try_divide(covar_pop(y, day), var_pop(day))",
+        noise="try_divide(avg(y) * (1 - avg(y)), count(*) * var_pop(day))",
+    )
+    trends = summarize(
+        arms.where("days > 1"),
+        keys,
+        arms="count(*)",
+        lift_per_day=f"sum(IF({TREATED}, slope, -slope))",
+        standard_error="sqrt(sum(noise))",
+    )
+    scored = derive(trends.where("arms = 2"), z_score="try_divide(lift_per_day, standard_error)")
+    return derive(scored, p_value=normal_two_sided_tail("z_score")).drop("arms")
+
+
 def _daily_looks(fact: DataFrame, keys: Sequence[str], keep_undated: bool = False) -> DataFrame:
     """Running counts and intervals per day. Undated rows come last, so they enter no real day."""
     rows = fact if keep_undated else fact.where("assigned_at IS NOT NULL")

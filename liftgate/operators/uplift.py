@@ -1,8 +1,4 @@
-"""Who responds to the treatment: per-user scores, and a rollout to only some of the users.
-
-Nothing here is judged on the rows it was learned from. Users are dealt into folds by a hash of
-their id, so all rows of a user, copies included, fall on the same side.
-"""
+"""Who responds to the treatment: each user's chance to convert with it and without it."""
 
 from __future__ import annotations
 
@@ -10,255 +6,94 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.checkpoints import measure
 from liftgate.distributed.joins import lookup_join
-from liftgate.distributed.regression import (
-    as_struct,
-    feature_scales,
-    fit_logistic,
-    fit_ridge,
-    linear_predictor,
-    standardize,
-    standardize_overall,
+from liftgate.distributed.regression import fit_logistic, standardize_overall
+from liftgate.functions.distributions import logistic
+from liftgate.functions.sql import (
+    array,
+    clamp,
+    computed_once,
+    derive,
+    summarize,
+    weighted_sum,
 )
-from liftgate.functions.distributions import lift_variance
-from liftgate.functions.sql import array, computed_once, derive, double, finite, is_set, struct, summarize, weighted_sum
-from liftgate.operators.counts import BOTH_ARMS, HITS, sums
-from liftgate.operators.inference import lift_interval, proportion_lift
-from liftgate.operators.population import CONVERTED, TREATED
-from liftgate.operators.settings import with_registered_policy
-from liftgate.policy import DEFAULT_POLICY, Z_95, Policy
-from liftgate.sources.schemas import COUNTS, EXPERIMENT, FEATURES
+from liftgate.operators.population import CONVERTED, TREATED, fold_of
+from liftgate.sources.schemas import EXPERIMENT, FEATURES
 
 # An experiment's own level counts for half once it is expected to have this many conversions.
 PRIOR_CONVERSIONS = 4
 MAX_Z_SCORE = 4
 MIN_CHANCE = 1e-6
 
-# The conversions that a targeting rule gives up to keep one visit; each price is one candidate.
-VISIT_PRICES = (0.0, 0.25, 1.0, 4.0)
-
-_LEARN, _CHOOSE, _CONFIRM = range(3)
-_NOBODY, _EVERYONE = -2, -1
-
-
-def fold_of(folds: int, features: Sequence[str] = FEATURES) -> str:
-    """A row's fold from 0 to ``folds - 1``. A row without an id goes by its features."""
-    anonymous = f"xxhash64(experiment_id, {array(features)})"
-    return f"int(pmod(IF(user_id IS NULL, {anonymous}, xxhash64(user_id)), {folds}))"
+# One shared model is learned per fold and arm. Its number is twice the fold, plus one if treated.
+_MODELS = range(4)
 
 
 def uplift_scores(fact: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Each row's chance to convert in either arm, and the difference.
+    """Each row's chance to convert in either arm, and the difference, learned out of sample.
 
     Per arm, one logistic model of the features is shared by all experiments, so that small ones
     borrow strength. Each experiment then shifts its log odds by how far its own conversions lie
-    from the model's, shrunk toward no shift. There are two folds, and each scores the other.
+    from that model's. The users form two folds, and each is scored by what the other taught.
     """
     labelled = fact.selectExpr(
         computed_once(
             **{name: name for name in ["experiment_id", "user_id", "variant", *features]},
-            treated=TREATED,
             y=f"int({CONVERTED})",
-            fold=fold_of(2, features),
+            model_no=f"2 * {fold_of(2, features)} + int({TREATED})",
         )
     )
-    # Models are numbered by the fold and the arm that they learn from.
-    numbers = range(4)
     scaled, totals = standardize_overall(
-        derive(labelled, model_no="2 * fold + int(treated)"),
+        labelled,
         features,
-        sizes=array(f"count_if(model_no = {number})" for number in numbers),
-        hits=array(f"count_if(model_no = {number} AND y = 1)" for number in numbers),
+        sizes=array(f"count_if(model_no = {number})" for number in _MODELS),
+        hits=array(f"count_if(model_no = {number} AND y = 1)" for number in _MODELS),
     )
     rows = derive(
         scaled,
-        **{f: f"greatest(-{MAX_Z_SCORE}, least({f}, {MAX_Z_SCORE}))" for f in features},
+        **{feature: clamp(feature, -MAX_Z_SCORE, MAX_Z_SCORE) for feature in features},
+        fold="shiftright(model_no, 1)",
         group_rows=f"get({array(f'{size}L' for size in totals.sizes)}, model_no)",
         group_hits=f"get({array(f'{hits}L' for hits in totals.hits)}, model_no)",
     )
-    fits = fit_logistic(rows, ["model_no"], "y", features).rows
-    models = dict(fits.select("model_no", "coefficients").take(len(numbers)))
-
-    def log_odds(number: int) -> str:
-        return weighted_sum(models.get(number, [0.0]), features)
-
-    def excess(observed: str, expected: str) -> str:
-        return f"ln((sum({observed}) + {PRIOR_CONVERSIONS}) / (sum({expected}) + {PRIOR_CONVERSIONS}))"
-
-    own_model = " ".join(f"WHEN {number} THEN {log_odds(number)}" for number in numbers)
-    arm_shifts = summarize(
-        derive(rows, p=f"1 / (1 + exp(-(CASE model_no {own_model} END)))"),
-        [*EXPERIMENT, "fold", "treated"],
-        shift=f"{excess('y', 'p')} - {excess('1 - y', '1 - p')}",
-    )
-    shifts = summarize(
-        derive(arm_shifts, fold="1 - fold"),
-        [*EXPERIMENT, "fold"],
-        shift_0="sum(IF(treated, 0, shift))",
-        shift_1="sum(IF(treated, shift, 0))",
-    )
+    log_odds = _shared_log_odds(rows, features)
+    shifts = derive(_experiment_shifts(rows, log_odds), fold="1 - fold")
 
     def chance(arm: int) -> str:
-        shared = f"IF(fold = 0, {log_odds(2 + arm)}, {log_odds(arm)})"
-        unbounded = f"1 / (1 + exp(-{shared} - coalesce(shift_{arm}, 0)))"
-        return f"greatest({double(MIN_CHANCE)}, least({unbounded}, {double(1 - MIN_CHANCE)}))"
+        shared = f"IF(fold = 0, {log_odds[2 + arm]}, {log_odds[arm]})"
+        return logistic(f"{shared} + coalesce(shift_{arm}, 0)")
 
     shifted = lookup_join(rows, shifts, [*EXPERIMENT, "fold"])
-    scored = derive(shifted, p_control=chance(0), p_treatment=chance(1))
-    return scored.selectExpr(
+    return derive(shifted, chance_0=chance(0), chance_1=chance(1)).selectExpr(
         "experiment_id",
         "user_id",
         "variant",
         "y = 1 AS converted",
-        "p_control",
-        "p_treatment",
+        f"{clamp('chance_0', MIN_CHANCE, 1 - MIN_CHANCE)} AS p_control",
+        f"{clamp('chance_1', MIN_CHANCE, 1 - MIN_CHANCE)} AS p_treatment",
         "p_treatment - p_control AS uplift",
     )
 
 
-def targeted_rollout_policy(
-    fact: DataFrame,
-    registry: DataFrame,
-    policy: Policy = DEFAULT_POLICY,
-    features: Sequence[str] = FEATURES,
-) -> DataFrame:
-    """Per experiment, whom to treat for the most conversions within its own visit floor.
-
-    One third of the users fits linear models of conversions and visits in each arm. They give the
-    candidate rules "treat if conversion uplift + price * visit uplift > 0". The second third
-    chooses between those, ``everyone`` and ``nobody``. A ``targeted`` rule has to win, and clear
-    the floor, by a standard error. The last third has had no say, and gives the figures:
-
-    - ``treated_share``, ``conversion_lift`` and ``visit_lift`` of the choice, over treating nobody;
-    - ``gain_over_everyone`` in conversions per user, with its 95% interval;
-    - ``guardrail_pass``: whether the choice kept the floor on those unseen users too.
-
-    ``rollout`` is ``undecided`` where an arm is missing. :func:`apply_rollout_policy` uses the
-    rule in ``intercept``, ``weights`` and ``centres``.
-    """
-    labelled = derive(
-        fact,
-        role=fold_of(3, features),
-        treated=TREATED,
-        y=f"int({CONVERTED})",
-        v=f"int({is_set('visit_flag')})",
-    )
-    scales = measure(with_registered_policy(feature_scales(labelled, features, EXPERIMENT), registry, policy))
-    rows = standardize(labelled, scales, features, EXPERIMENT)
-    arms = fit_ridge(rows.where(f"role = {_LEARN}"), [*EXPERIMENT, "treated"], ["y", "v"], features)
-    model = "max(coefficients[{0}]) FILTER (WHERE {1})".format
-    effects = measure(
-        summarize(
-            arms,
-            EXPERIMENT,
-            **{
-                name: f"zip_with({model(i, 'treated')}, {model(i, 'NOT treated')}, (t, c) -> t - c)"
-                for i, name in enumerate(["on_conversion", "on_visit"])
-            },
-        )
-    )
-    models = effects.narrow(
-        *EXPERIMENT, *(f"{as_struct(name, features)} AS {name}" for name in ("on_conversion", "on_visit"))
-    )
-    held_out = lookup_join(rows.where(f"role != {_LEARN}"), models, EXPERIMENT)
-    choices = _choose(lookup_join(_candidate_outcomes(held_out, features), scales, EXPERIMENT))
-    chosen = lookup_join(scales.rows.join(choices, "experiment_id", "left"), effects, EXPERIMENT)
-    price = f"get({array(map(double, VISIT_PRICES))}, candidate)"
-    flat = array([f"IF(candidate = {_EVERYONE}, 1D, -1D)", *["0D"] * len(features)])
-    margin = f"{double(Z_95)} * gain_error"
-    return derive(
-        chosen,
-        rule=f"IF(candidate >= 0, zip_with(on_conversion, on_visit, (c, v) -> c + {price} * v), {flat})",
-    ).selectExpr(
-        "experiment_id",
-        f"""CASE
-            WHEN candidate IS NULL THEN 'undecided'
-            WHEN candidate = {_NOBODY} THEN 'nobody'
-            WHEN candidate = {_EVERYONE} THEN 'everyone'
-            ELSE 'targeted'
-        END AS rollout""",
-        "holdout_users",
-        "treated_share",
-        "conversion_lift",
-        "everyone_lift",
-        "conversion_lift - everyone_lift AS gain_over_everyone",
-        f"gain_over_everyone - {margin} AS gain_ci_lower",
-        f"gain_over_everyone + {margin} AS gain_ci_upper",
-        "visit_lift",
-        "guardrail_visit_floor_abs AS min_visit_lift_floor",
-        "visit_lift >= guardrail_visit_floor_abs AS guardrail_pass",
-        "rule[0] AS intercept",
-        f"{array(f'rule[{i}] * {f}_scale' for i, f in enumerate(features, start=1))} AS weights",
-        f"{array(f'{feature}_mean' for feature in features)} AS centres",
-    )
-
-
-def apply_rollout_policy(
-    users: DataFrame, policies: DataFrame, features: Sequence[str] = FEATURES
-) -> DataFrame:
-    """Add ``treat``: whether the experiment's :func:`targeted_rollout_policy` includes the user."""
-    rule = ["intercept", "weights", "centres"]
-    terms = (f"weights[{i}] * coalesce({finite(f)} - centres[{i}], 0)" for i, f in enumerate(features))
-    ruled = lookup_join(users, policies.select(*EXPERIMENT, *rule), EXPERIMENT)
-    return derive(ruled, treat=f"coalesce(intercept + {' + '.join(terms)} > 0, false)").drop(*rule)
+def _shared_log_odds(rows: DataFrame, features: Sequence[str]) -> list[str]:
+    """The four models as expressions. One whose rows all have the same outcome says nothing."""
+    fits = fit_logistic(rows, ["model_no"], "y", features).rows
+    coefficients = dict(fits.select("model_no", "coefficients").take(len(_MODELS)))
+    return [weighted_sum(coefficients.get(number, [0.0]), features) for number in _MODELS]
 
 
-def _candidate_outcomes(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per role and candidate, the lifts over treating nobody, and their standard errors.
-
-    Counting only the hits of the users whom a rule treats, over the whole of each arm, estimates
-    the rule's lift without bias.
-    """
-    effects = derive(
-        rows,
-        gain=linear_predictor("on_conversion", features),
-        visit_gain=linear_predictor("on_visit", features),
-    )
-    votes = " | ".join(
-        f"IF(gain + {double(price)} * visit_gain > 0, {1 << bit}, 0)"
-        for bit, price in enumerate(VISIT_PRICES)
-    )
-    kinds = summarize(derive(effects, votes=votes), [*EXPERIMENT, "role", "votes"], **sums(HITS))
-    weighed = derive(
-        kinds.selectExpr("*", f"explode(sequence({_NOBODY}, {len(VISIT_PRICES) - 1})) AS candidate"),
-        picked=f"IF(candidate < 0, int(candidate = {_EVERYONE}), getbit(votes, candidate))",
-    )
-    counts = summarize(
-        weighed,
-        [*EXPERIMENT, "role", "candidate"],
-        **{size: f"sum({size})" for size in COUNTS[:2]},
-        **{hits: f"sum({hits} * picked)" for hits in COUNTS[2:]},
-        treated_share="sum((n_control + n_treatment) * picked) / sum(n_control + n_treatment)",
-        control_rest="try_divide(sum(conv_control * (1 - picked)), sum(n_control))",
-        treatment_rest="try_divide(sum(conv_treatment * (1 - picked)), sum(n_treatment))",
-    )
-    return derive(
-        proportion_lift(lift_interval(counts), "visit"),
-        everyone_lift="conversion_lift + (treatment_rest - control_rest)",
-        gain_error=f"sqrt({lift_variance('control_rest', 'treatment_rest')})",
-        visit_error=f"sqrt({lift_variance('control_visit_rate', 'treatment_visit_rate')})",
-        holdout_users="n_control + n_treatment",
-    )
+def _experiment_shifts(rows: DataFrame, log_odds: Sequence[str]) -> DataFrame:
+    """Per experiment and fold, each arm's log ratio of observed to expected odds, shrunk to 0."""
 
+    def excess(observed: str, expected: str) -> str:
+        prior = PRIOR_CONVERSIONS
+        return f"ln((sum({observed}) + {prior}) / (sum({expected}) + {prior}))"
 
-def _choose(outcomes: DataFrame) -> DataFrame:
-    """Per experiment, the best candidate on the choosing users, with the confirming users' figures."""
-    caution = "int(candidate >= 0)"
-    keeps_floor = f"visit_lift - {caution} * visit_error >= guardrail_visit_floor_abs"
-    merit = struct(
-        {
-            "allowed": f"candidate = {_NOBODY} OR {keeps_floor}",
-            "value": f"conversion_lift - {caution} * greatest(standard_error, gain_error)",
-            "simplicity": "-candidate",
-        }
-    )
-    figures = "holdout_users, treated_share, conversion_lift, everyone_lift, gain_error, visit_lift"
-    candidates = summarize(
-        outcomes,
-        [*EXPERIMENT, "candidate"],
-        merit=f"max({merit}) FILTER (WHERE role = {_CHOOSE} AND {BOTH_ARMS})",
-        figures=f"max(struct({figures})) FILTER (WHERE role = {_CONFIRM})",
+    own_model = " ".join(f"WHEN {number} THEN {log_odds[number]}" for number in _MODELS)
+    arms = summarize(
+        derive(rows, p=logistic(f"CASE model_no {own_model} END")),
+        [*EXPERIMENT, "fold", "model_no"],
+        shift=f"{excess('y', 'p')} - {excess('1 - y', '1 - p')}",
     )
-    best = summarize(candidates, EXPERIMENT, best="max_by(struct(candidate, figures), merit)")
-    return best.select(*EXPERIMENT, "best.candidate", "best.figures.*")
+    by_arm = {f"shift_{arm}": f"max(shift) FILTER (WHERE model_no % 2 = {arm})" for arm in (0, 1)}
+    return summarize(arms, [*EXPERIMENT, "fold"], **by_arm)

@@ -19,7 +19,7 @@ from liftgate.functions.sql import array, derive, double, finite, pick, summariz
 from liftgate.operators.balance import PERCENTILE_ACCURACY
 from liftgate.operators.counts import CONVERSION_COUNTS, CONVERSION_HITS, sums
 from liftgate.operators.inference import lift_interval
-from liftgate.operators.uplift import fold_of
+from liftgate.operators.population import fold_of
 from liftgate.policy import Z_95
 from liftgate.sources.schemas import EXPERIMENT, FEATURES
 
@@ -52,20 +52,26 @@ def uplift_tree_segments(
     rows = derive(fact, discovers=f"{fold_of(2, features)} = 0")
     discovery = rows.where("discovers")
     shares = array(double(step / bins) for step in range(1, bins))
-    cuts = array(f"percentile_approx({finite(f)}, {shares}, {PERCENTILE_ACCURACY})" for f in features)
+    cuts = array(
+        f"percentile_approx({finite(f)}, {shares}, {PERCENTILE_ACCURACY})" for f in features
+    )
     trees = measure(summarize(discovery, EXPERIMENT, cuts=cuts, splits=_NO_SPLITS))
     for level in range(depth):
         placed = _route(lookup_join(discovery, trees, EXPERIMENT, "inner"), features, level)
         histogram = _histogram(placed.where(f"node >= {2**level}"), features, bins)
-        grown = trees.rows.join(_best_splits(histogram, min_arm_rows, min_z), "experiment_id", "left")
-        trees = measure(derive(grown, splits="coalesce(map_concat(splits, new), splits)").drop("new"))
+        found = _best_splits(histogram, min_arm_rows, min_z)
+        grown = derive(
+            trees.rows.join(found, "experiment_id", "left"),
+            splits="coalesce(map_concat(splits, new), splits)",
+        )
+        trees = measure(grown.drop("new"))
 
     splits = trees.narrow("experiment_id", "splits")
     leaves = summarize(
         _route(lookup_join(rows, splits, EXPERIMENT), features, depth),
         [*EXPERIMENT, "node"],
-        **{name: f"sum(IF(discovers, 0, {hit}))" for name, hit in CONVERSION_HITS.items()},
-        **{f"seen_{name}": f"sum(IF(discovers, {hit}, 0))" for name, hit in CONVERSION_HITS.items()},
+        **{n: f"sum(IF(discovers, 0, {hit}))" for n, hit in CONVERSION_HITS.items()},
+        **{f"seen_{n}": f"sum(IF(discovers, {hit}, 0))" for n, hit in CONVERSION_HITS.items()},
     )
     counts = [prefix + count for prefix in ("", "seen_") for count in CONVERSION_COUNTS]
     compared = derive(
@@ -93,9 +99,10 @@ def _route(rows: DataFrame, features: Sequence[str], levels: int) -> DataFrame:
     split = "try_element_at(splits, node)"
     value = " ".join(f"WHEN {number} THEN {name}" for number, name in enumerate(features))
     side = f"IF(CASE split.feature {value} END <= split.cut, 0, 1)"
+    child = f"IF(split IS NULL, node, 2 * node + {side})"
     placed = derive(rows, node="1")
     for _ in range(levels):
-        placed = derive(derive(placed, split=split), node=f"IF(split IS NULL, node, 2 * node + {side})")
+        placed = derive(derive(placed, split=split), node=child)
     return placed
 
 
@@ -119,15 +126,14 @@ def _best_splits(histogram: DataFrame, min_arm_rows: int, min_z: float) -> DataF
     smallest_arm = "least(low_n_control, low_n_treatment, high_n_control, high_n_treatment)"
     large = sides.where(f"{smallest_arm} >= {max(min_arm_rows, 1)}")
     strong = derive(large, z=f"abs({_contrast('low_', 'high_')})").where(f"z >= {double(min_z)}")
-    best = summarize(
-        strong, [*EXPERIMENT, "node"], split="min_by(struct(feature, cut), struct(-z, feature, cut))"
-    )
+    strongest = "min_by(struct(feature, cut), struct(-z, feature, cut))"
+    best = summarize(strong, [*EXPERIMENT, "node"], split=strongest)
     return summarize(best, EXPERIMENT, new="map_from_entries(collect_list(struct(node, split)))")
 
 
 def _lift(prefix: str) -> str:
-    treatment, control = (f"try_divide({prefix}conv_{a}, {prefix}n_{a})" for a in ("treatment", "control"))
-    return f"({treatment} - {control})"
+    rate = "try_divide({0}conv_{1}, {0}n_{1})".format
+    return f"({rate(prefix, 'treatment')} - {rate(prefix, 'control')})"
 
 
 def _contrast(first: str, second: str) -> str:

@@ -13,9 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftgate.functions.distributions import normal_two_sided_tail
+from liftgate.functions.distributions import lift_variance, normal_two_sided_tail
 from liftgate.functions.sql import aliased, derive, double, fan_out, summarize
-from liftgate.operators.counts import ARM_SIZES
+from liftgate.operators.counts import ARM_SIZES, BOTH_ARMS, per_arm, sums
 from liftgate.operators.settings import with_policy
 from liftgate.policy import DEFAULT_POLICY, Policy
 from liftgate.sources.schemas import COUNTS, EXPERIMENT
@@ -23,6 +23,7 @@ from liftgate.sources.schemas import COUNTS, EXPERIMENT
 # Features whose scores lie this close are equally bad, and the smallest name is reported.
 SCORE_TIE = 1e-9
 
+# The level at which a split is tested, and its chi-square value at one degree of freedom.
 SRM_ALPHA = 0.001
 SRM_CHI_SQUARE = 10.828
 
@@ -106,6 +107,14 @@ def validity_checks(
     return graded.selectExpr(*keys, reports).where("status IS NOT NULL")
 
 
+def validity_details(checks: DataFrame, keys: Sequence[str] = EXPERIMENT) -> DataFrame:
+    """:func:`validity_checks` with each check's own columns packed into JSON ``details``."""
+    shared = [column for column in _SRM_REPORT if column in _BALANCE_REPORT]
+    own = [column for column in _SRM_REPORT | _BALANCE_REPORT if column not in shared]
+    details = f"to_json(struct({', '.join(own)}), map('ignoreNullFields', 'true')) AS details"
+    return checks.selectExpr(*keys, *shared, details)
+
+
 def validity_status(checks: DataFrame, keys: Sequence[str] = EXPERIMENT) -> DataFrame:
     """Pivot :func:`validity_checks` into one row per experiment. An absent check gives null."""
     return summarize(
@@ -155,6 +164,22 @@ def srm_chi_square(counts: DataFrame, keys: Sequence[str] = EXPERIMENT) -> DataF
     ).drop("z")
 
 
+def exclusion_balance(population: DataFrame, keys: Sequence[str] = EXPERIMENT) -> DataFrame:
+    """Test whether exclusions take the same share of both arms.
+
+    If the treatment itself gets users flagged, say as bots, excluding them undoes the
+    randomization. The test pools the arms, since an arm often has no exclusions at all.
+    """
+    counts = summarize(population, keys, **sums(per_arm(n="1", excluded="int(NOT is_in_analysis)")))
+    pooled = f"((excluded_control + excluded_treatment) / {_USERS})"
+    gap = "excluded_treatment / n_treatment - excluded_control / n_control"
+    return counts.where(BOTH_ARMS).selectExpr(
+        "*",
+        f"try_divide({gap}, sqrt({lift_variance(pooled, pooled)})) AS z_score",
+        f"IF(z_score * z_score > {double(SRM_CHI_SQUARE)}, 'fail', 'pass') AS status",
+    )
+
+
 def srm_alarm(counts: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:
     """Flag a split whose distance from ``expected_share`` is both beyond chance and material."""
     beyond_chance = f"{_EXCESS_SQUARED} > {double(SRM_CHI_SQUARE)} * {_SPLIT_VARIANCE}"

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 
 from liftgate.distributed.checkpoints import checkpoint, measure
 from liftgate.distributed.joins import lookup_join
-from liftgate.functions.sql import derive
+from liftgate.functions.sql import derive, extent, micros_between
 from liftgate.operators.population import user_fact
 from liftgate.operators.readouts import experiment_readout
 from liftgate.operators.repairs import apply_revisions, latest_revisions, revised_rows
 from liftgate.operators.staging import stage_experiment
 from liftgate.operators.trends import EXPERIMENT_DAY, add_daily_counts, daily_arm_counts
 from liftgate.policy import DEFAULT_POLICY, Policy
-from liftgate.sources.readers import read_raw
+from liftgate.sources.readers import read_source
 from liftgate.sources.schemas import EXPERIMENT, MEMBER
 from liftgate.sources.tables import StoredTable
 from liftgate.sources.warehouse import Warehouse
@@ -38,7 +38,7 @@ def revise_users(warehouse: Warehouse, source: str, revisions: DataFrame) -> Dat
     """
     table = warehouse.table("live.users", MEMBER)
     if not table.exists():
-        table.replace(derive(read_raw(warehouse.spark, source), row_state="'unchanged'"))
+        table.replace(derive(read_source(warehouse.spark, source), row_state="'unchanged'"))
     latest = measure(latest_revisions(revisions))
     touched = latest.rows.select(*EXPERIMENT).distinct()
     candidates = lookup_join(table.read(), touched, EXPERIMENT, "left_semi")
@@ -55,7 +55,7 @@ def refresh_readout(
     notes its decisions in ``live.first_decisions``. Returns the whole table, with that
     ``previous_decision`` and whether the row was ``refreshed``.
     """
-    raw = read_raw(warehouse.spark, source)
+    raw = read_source(warehouse.spark, source)
     table = warehouse.table("live.experiment_readout", EXPERIMENT)
     first_decisions = warehouse.table("live.first_decisions")
     if not first_decisions.exists():
@@ -74,7 +74,7 @@ def count_new_loads(warehouse: Warehouse, source: str, parts: int = 1) -> DataFr
 
     Run it between loads, not during one. A long backlog can be committed in several ``parts``.
     """
-    raw = read_raw(warehouse.spark, source)
+    raw = read_source(warehouse.spark, source)
     table = warehouse.table("live.daily_arm_counts", EXPERIMENT_DAY)
     return fold_loads(table, raw, pending_loads(table, raw, parts))
 
@@ -110,7 +110,7 @@ def pending_loads(table: StoredTable, raw: DataFrame, parts: int = 1) -> list[Lo
     """All that was loaded after the last finished load, cut into ``parts`` equal spans of time."""
     done = max((load.end for load in finished_loads(table)), default=None)
     new = raw if done is None else raw.where(f"loaded_at >= timestamp_micros({done})")
-    first, last = new.selectExpr("unix_micros(min(loaded_at))", "unix_micros(max(loaded_at))").first()
+    first, last = extent(new, "unix_micros(loaded_at)")
     if first is None:
         return []
     edges = sorted({first + (last + 1 - first) * part // parts for part in range(parts + 1)})
@@ -130,10 +130,10 @@ def fold_loads(table: StoredTable, raw: DataFrame, loads: Iterable[Load]) -> Dat
             continue
         if any(max(load.start, other.start) < min(load.end, other.end) for other in finished):
             raise ValueError(f"{load} overlaps a load that has already been counted")
-        span = "loaded_at >= timestamp_micros({}) AND loaded_at < timestamp_micros({})".format(*load)
-        counts = daily_arm_counts(fact.where(span))
+        counts = daily_arm_counts(fact.where(micros_between("loaded_at", load.start, load.end - 1)))
         if table.exists():
             new = checkpoint(counts)
-            counts = add_daily_counts(new, table.read().join(new, list(EXPERIMENT_DAY), "left_semi"))
+            stored = table.read().join(new, list(EXPERIMENT_DAY), "left_semi")
+            counts = add_daily_counts(new, stored)
         table.upsert(counts, load.label)
     return table.read() if table.exists() else daily_arm_counts(fact.where("false"))

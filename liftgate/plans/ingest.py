@@ -11,8 +11,8 @@ from liftgate.operators.quality import load_check, missing_profile, table_profil
 from liftgate.operators.repairs import one_row_per_user
 from liftgate.operators.staging import assign_user_ids, stage_experiment, with_export_part
 from liftgate.sources.landing import parse_lines
-from liftgate.sources.readers import read_raw
-from liftgate.sources.schemas import FEATURES, SCHEMAS
+from liftgate.sources.readers import read_source
+from liftgate.sources.schemas import FEATURES
 from liftgate.sources.tables import StoredTable
 from liftgate.sources.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ def split_export(
 
 def export_trial(warehouse: Warehouse, source: str) -> DataFrame:
     """Number a downloaded trial's users in download order and export them in two halves."""
-    extract = read_raw(warehouse.spark, source, SCHEMAS["source_extract"])
+    extract = read_source(warehouse.spark, source, "source_extract")
     row_count = extract.count()
     cleaned = derive(extract, **{feature: nan_as_null(feature) for feature in FEATURES})
     users = assign_user_ids(cleaned, ["source_pos"], row_count).drop("source_pos")
@@ -51,7 +51,7 @@ def export_trial(warehouse: Warehouse, source: str) -> DataFrame:
 
 def extract_and_export(warehouse: Warehouse, source: str) -> DataFrame:
     """:func:`export_trial`, after saving the download's shape, types and missing values."""
-    extract = read_raw(warehouse.spark, source, SCHEMAS["source_extract"])
+    extract = read_source(warehouse.spark, source, "source_extract")
     warehouse.save_tables(
         {
             "raw.trial_profile": table_profile(extract),
@@ -64,13 +64,13 @@ def extract_and_export(warehouse: Warehouse, source: str) -> DataFrame:
 def load_raw_table(warehouse: Warehouse, source: str) -> DataFrame:
     """Set up the namespaces, load the experiment files unchanged, and return the load check."""
     warehouse.create_namespaces("raw", "analytics")
-    warehouse.save_table(RAW_USERS, read_raw(warehouse.spark, source))
+    warehouse.save_table(RAW_USERS, read_source(warehouse.spark, source))
     return load_check(warehouse.read(RAW_USERS))
 
 
 def ingest_uploads(warehouse: Warehouse, source: str) -> Sorted:
     """Stage the uploaded lines that fit the raw layout and quarantine all others."""
-    lines = read_raw(warehouse.spark, source, SCHEMAS["landing_lines"])
+    lines = read_source(warehouse.spark, source, "landing_lines")
     parsed = parse_lines(lines)
     staged = stage_experiment(parsed.where("reason IS NULL"), keys=["line_id", "file_name"])
     rejected = parsed.where("reason IS NOT NULL").select(*lines.columns, "reason")
@@ -79,5 +79,5 @@ def ingest_uploads(warehouse: Warehouse, source: str) -> Sorted:
 
 def repair_users(warehouse: Warehouse, source: str) -> Sorted:
     """Write one row per experiment and user, and quarantine the rows beyond repair."""
-    raw = read_raw(warehouse.spark, source)
+    raw = read_source(warehouse.spark, source)
     return save_sorted(warehouse, "clean_users", *one_row_per_user(raw))

@@ -16,7 +16,7 @@ from liftgate.operators.segments import segment_counts
 from liftgate.operators.staging import staged_columns
 from liftgate.operators.validity import results_input, validity_checks
 from liftgate.policy import DEFAULT_POLICY, Policy
-from liftgate.sources.readers import read_raw
+from liftgate.sources.readers import read_source
 from liftgate.sources.warehouse import Warehouse
 
 LAYERS = {
@@ -41,7 +41,7 @@ def build_models(warehouse: Warehouse, source: str, policy: Policy = DEFAULT_POL
     store the raw data several times over. The five aggregated ones are tables. The id and
     assignment tests are reported in ``analytics.source_tests``.
     """
-    raw = read_raw(warehouse.spark, source)
+    raw = read_source(warehouse.spark, source)
     warehouse.register(_SOURCE, source, raw.schema)
     staged = warehouse.save_view(_STAGED, staged_columns(raw.schema), _SOURCE)
     warehouse.save_view("analytics.population", population_columns(), _STAGED)

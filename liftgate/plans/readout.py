@@ -23,14 +23,13 @@ from liftgate.operators.staging import stage_experiment
 from liftgate.operators.validity import results_input, validity_checks
 from liftgate.plans.ingest import Sorted, export_trial, save_sorted
 from liftgate.policy import DEFAULT_POLICY, Policy
-from liftgate.sources.readers import read_raw, require_rows
-from liftgate.sources.schemas import SCHEMAS
+from liftgate.sources.readers import InputError, read_source, require_rows
 from liftgate.sources.warehouse import Warehouse
 
 _REJECTED = "problem IS NOT NULL"
 
 
-class LoadCheckError(RuntimeError):
+class LoadCheckError(InputError):
     """A loaded table does not hold the ids that were exported."""
 
 
@@ -47,7 +46,7 @@ def run_experiment_readout(
 def run_segment_readout(
     warehouse: Warehouse, source: str, policy: Policy = DEFAULT_POLICY
 ) -> Sorted:
-    """Give the exploratory decision for each ``f0`` tertile of every experiment in the raw files."""
+    """Give the exploratory decision for each ``f0`` tertile of every experiment."""
     checked = check_counts(checkpoint(segment_counts(_read_fact(warehouse, source))), policy)
     results = segment_results(checked)
     return save_sorted(warehouse, "segment_readout", results, checked.where(_REJECTED))
@@ -57,7 +56,7 @@ def run_reported_results(
     warehouse: Warehouse, source: str, policy: Policy = DEFAULT_POLICY
 ) -> Sorted:
     """Decide on experiments that were run elsewhere, from a table of their arm counts."""
-    counts = read_raw(warehouse.spark, source, SCHEMAS["reported_counts"])
+    counts = read_source(warehouse.spark, source, "reported_counts")
     checked = validate_counts(require_rows(counts, source), policy)
     results = experiment_results(checked)
     return save_sorted(warehouse, "experiment_results", results, checked.where(_REJECTED))
@@ -67,13 +66,15 @@ def run_reported_segments(
     warehouse: Warehouse, source: str, policy: Policy = DEFAULT_POLICY
 ) -> Sorted:
     """Give the exploratory decision for each row of a table of segment counts."""
-    counts = read_raw(warehouse.spark, source, SCHEMAS["reported_segments"])
+    counts = read_source(warehouse.spark, source, "reported_segments")
     checked = check_counts(require_rows(counts, source), policy)
     results = segment_results(checked, ["segment_row_id", "experiment_id"])
     return save_sorted(warehouse, "segment_results", results, checked.where(_REJECTED))
 
 
-def publish_readout(warehouse: Warehouse, source: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def publish_readout(
+    warehouse: Warehouse, source: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Replace the six tables behind the dashboard, and count the rows and experiments in each."""
     fact = require_rows(_read_fact(warehouse, source), source)
     statistics = checkpoint(experiment_statistics(fact))
@@ -98,7 +99,9 @@ def publish_readout(warehouse: Warehouse, source: str, policy: Policy = DEFAULT_
     return _inventory({name: saved[f"analytics.{name}"] for name in datasets})
 
 
-def run_single_trial(warehouse: Warehouse, source: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def run_single_trial(
+    warehouse: Warehouse, source: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Take a downloaded trial through export and load to its overall and tertile decisions."""
     raw = warehouse.save_table("raw.trial_users", export_trial(warehouse, source).drop("half"))
     require_consecutive_ids(raw)
@@ -142,13 +145,14 @@ def require_consecutive_ids(users: DataFrame) -> None:
         low="min(user_id)",
         high="max(user_id)",
     )
-    size, ids, low, high = blocks.selectExpr("sum(size)", "sum(ids)", "min(low)", "max(high)").first()
+    totals = blocks.selectExpr("sum(size)", "sum(ids)", "min(low)", "max(high)")
+    size, ids, low, high = totals.first()
     if size and (ids, low, high) != (size, 1, size):
         raise LoadCheckError(f"{size} rows hold {ids} different ids from {low} to {high}")
 
 
 def _read_fact(warehouse: Warehouse, source: str) -> DataFrame:
-    return user_fact(stage_experiment(read_raw(warehouse.spark, source)))
+    return user_fact(stage_experiment(read_source(warehouse.spark, source)))
 
 
 def _inventory(datasets: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftgate.operators import population, quality
+from liftgate.operators import population, quality, validity
 from liftgate.queries.inputs import load_fact, load_staged
 from liftgate.sources.readers import read_table, table_path
 
@@ -56,3 +56,10 @@ def flag_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's rows with impossible flags or assignment times."""
     registry = read_table(spark, data_dir, "experiments")
     return quality.flag_consistency_audit(load_fact(spark, data_dir), registry)
+
+
+def exclusion_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the exclusion list takes the same share of both arms of each experiment."""
+    exclusions = read_table(spark, data_dir, "user_exclusions")
+    judged = population.apply_exclusions(load_fact(spark, data_dir), exclusions)
+    return validity.exclusion_balance(judged)

@@ -1,6 +1,6 @@
 """The results of :mod:`liftgate.queries.audits` in DuckDB SQL."""
 
-from liftgate.queries.shared_sql import IS_EXCLUDED, USERS
+from liftgate.queries.shared_sql import IS_EXCLUDED, SIZES, USERS
 
 TABLE_PROFILE = """
 SELECT name AS column_name, (cid + 1)::INTEGER AS column_no, lower(type) AS data_type,
@@ -58,3 +58,11 @@ SELECT u.experiment_id, count(e.experiment_id) > 0 AS is_registered, count(*) AS
     count(*) FILTER (conversion = 1 AND visit = 0) AS conversion_without_visit_rows,
     count(*) FILTER (assigned_at < started_at OR assigned_at >= ended_at) AS outside_period_rows
 FROM {USERS} u LEFT JOIN experiments e ON e.experiment_id = u.experiment_id GROUP BY ALL"""
+
+EXCLUSION_BALANCE = f"""
+SELECT experiment_id, {SIZES}, count(*) FILTER (gone = 1 AND NOT t) AS excluded_control,
+    count(*) FILTER (gone = 1 AND t) AS excluded_treatment,
+    if(count(DISTINCT gone) = 2, corr(gone, t::INTEGER) * sqrt(count(*)), NULL) AS z_score,
+    if(z_score ** 2 > 10.828, 'fail', 'pass') AS status
+FROM (SELECT *, {IS_EXCLUDED}::INTEGER AS gone FROM {USERS} u)
+GROUP BY experiment_id HAVING count(DISTINCT t) = 2"""

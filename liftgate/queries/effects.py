@@ -76,3 +76,13 @@ def exposure_adjusted_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebalanced_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lift after raking the control arm on ``f0``, ``f1`` and ``f2``."""
     return adjustment.rebalanced_lift(load_fact(spark, data_dir))
+
+
+def lift_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the lift grows or fades over the days of enrolment, as a novelty effect would."""
+    return trends.lift_trend(load_fact(spark, data_dir))
+
+
+def missing_outcome_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest and highest lift that null or corrupt conversion flags could be hiding."""
+    return estimators.missing_outcome_bounds(load_fact(spark, data_dir))

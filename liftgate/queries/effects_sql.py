@@ -7,6 +7,7 @@ from liftgate.queries.shared_sql import (
     UNPOOLED_ERROR,
     USERS,
     VARIANT,
+    normal_tail,
     utc_day,
 )
 
@@ -120,3 +121,24 @@ FROM (
         ON a.user_id = b.user_id AND a.experiment_id <> b.experiment_id
     GROUP BY ALL)
 GROUP BY experiment_id, other_experiment_id HAVING count(*) = 4"""
+
+LIFT_TREND = f"""
+WITH arms AS (
+    SELECT experiment_id, t, regr_slope(y, x) AS slope, var_pop(y) / regr_sxx(y, x) AS noise
+    FROM (SELECT *, {utc_day("assigned_at")} - DATE '2025-01-01' AS x FROM {USERS})
+    WHERE x IS NOT NULL GROUP BY ALL HAVING count(DISTINCT x) > 1
+)
+SELECT *, {normal_tail("z_score")} AS p_value FROM (
+    SELECT experiment_id, a.slope - b.slope AS lift_per_day,
+        sqrt(a.noise + b.noise) AS standard_error,
+        lift_per_day / nullif(standard_error, 0) AS z_score
+    FROM arms a JOIN arms b USING (experiment_id) WHERE a.t AND NOT b.t)"""
+
+MISSING_OUTCOME_BOUNDS = f"""
+SELECT experiment_id, count(*) FILTER (seen IS NULL AND NOT t) AS unknown_control,
+    count(*) FILTER (seen IS NULL AND t) AS unknown_treatment, {_lift("y")} AS conversion_lift,
+    {_lift("coalesce(seen, if(t, 0, 1))")} AS lowest_lift,
+    {_lift("coalesce(seen, if(t, 1, 0))")} AS highest_lift,
+    (lowest_lift >= 0.001::DOUBLE) = (highest_lift >= 0.001::DOUBLE) AS is_robust
+FROM (SELECT *, if(conversion IN (0, 1), y, NULL) AS seen FROM {USERS})
+GROUP BY experiment_id HAVING count(DISTINCT t) = 2"""

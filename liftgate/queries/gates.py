@@ -51,6 +51,11 @@ def validity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return validity.validity_checks(_statistics(spark, data_dir))
 
 
+def validity_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both gates of each experiment, with each one's own figures as a JSON object."""
+    return validity.validity_details(validity_checks(spark, data_dir))
+
+
 def validity_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statuses of each experiment's two gates, side by side."""
     return validity.validity_status(validity_checks(spark, data_dir))

@@ -57,9 +57,11 @@ FROM ({SEGMENT_RESULTS})"""
 GUARDRAIL_CHECK = f"""
 SELECT experiment_id, visit_lift, visit_lift_relative, guardrail_pass FROM ({EXPERIMENT_RESULTS})"""
 
-PRACTICAL_CHECK = f"SELECT experiment_id, conversion_lift, practical_pass FROM ({EXPERIMENT_RESULTS})"
+PRACTICAL_CHECK = f"""
+SELECT experiment_id, conversion_lift, practical_pass FROM ({EXPERIMENT_RESULTS})"""
 
-ROLLOUT_DECISION = f"SELECT experiment_id, rule_no, decision, decision_reason FROM {decided(_ACCEPTED)}"
+ROLLOUT_DECISION = f"""
+SELECT experiment_id, rule_no, decision, decision_reason FROM {decided(_ACCEPTED)}"""
 
 _UNDER_EACH_POLICY = f"""(
     SELECT experiment_id, {COUNT_LIST}, srm_status, balance_status, policy_no,

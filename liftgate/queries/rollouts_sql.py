@@ -64,7 +64,8 @@ FROM {decided(_OWN_SETTINGS)} own JOIN ({EXPERIMENT_READOUT}) usual USING (exper
 
 _ELIGIBLE = f"(SELECT * FROM experiment_users u WHERE NOT {IS_EXCLUDED})"
 READOUT_AFTER_EXCLUSIONS = f"""
-SELECT sizes.*, srm_status, balance_status, conversion_lift, ci_lower, ci_upper, visit_lift, decision
+SELECT sizes.*, srm_status, balance_status,
+    conversion_lift, ci_lower, ci_upper, visit_lift, decision
 FROM (
     SELECT experiment_id,
         count(*) FILTER (gone AND NOT t) AS excluded_control,
@@ -103,7 +104,8 @@ SELECT team, count(*) AS experiment_count, distinct_users,
     count(*) FILTER (decision IS NULL) AS set_aside,
     sum(if(decision = 'Roll Out', conversion_lift * treatment_users, 0)) AS gained_conversions
 FROM owned JOIN reach USING (team) LEFT JOIN ({EXPERIMENT_READOUT}) USING (experiment_id)
-GROUP BY ALL"""
+GROUP BY ALL
+UNION ALL SELECT 'ALL', 0, 0, 0, 0, 0, 0, 0, 0 WHERE NOT EXISTS (FROM experiment_users)"""
 
 REFRESH_REVISED_RESULTS = f"""
 SELECT experiment_id, now.control_users, now.treatment_users, now.conversion_lift, now.ci_lower,

@@ -28,9 +28,11 @@ DEFAULT_THRESHOLDS = (
 )
 IS_EXCLUDED = """EXISTS (
     SELECT 1 FROM user_exclusions x
-    WHERE x.user_id = u.user_id AND (x.experiment_id IS NULL OR x.experiment_id = u.experiment_id))"""
+    WHERE x.user_id = u.user_id
+      AND (x.experiment_id IS NULL OR x.experiment_id = u.experiment_id))"""
 
-NUMBERED_TRIAL = "(SELECT row_number() OVER (ORDER BY source_pos) AS user_id, * FROM source_extract)"
+NUMBERED_TRIAL = """(
+    SELECT row_number() OVER (ORDER BY source_pos) AS user_id, * FROM source_extract)"""
 EVENTS = """(
     SELECT DISTINCT * REPLACE (lower(trim(event_type, ' ')) AS event_type) FROM outcome_events
     WHERE experiment_id IS NOT NULL AND user_id IS NOT NULL AND occurred_at IS NOT NULL
@@ -89,7 +91,8 @@ def normal_tail(z: str) -> str:
 def feature_values(users: str = "experiment_users") -> str:
     """One row per user and finite feature value."""
     return f"""(SELECT * FROM {labelled(users)}
-        UNPIVOT (feature_value FOR feature_name IN ({FEATURE_LIST})) WHERE isfinite(feature_value))"""
+        UNPIVOT (feature_value FOR feature_name IN ({FEATURE_LIST}))
+        WHERE isfinite(feature_value))"""
 
 
 def feature_gaps(users: str = "experiment_users") -> str:
@@ -156,7 +159,8 @@ def decided(counts: str) -> str:
                     WHEN lift < practical_threshold_abs THEN 4
                     WHEN se > 0 AND lift - 1.96 * se >= practical_threshold_abs THEN 5
                     ELSE 6 END AS rule_no
-            FROM (SELECT *, pt - pc AS lift, CASE WHEN {VALID_COUNTS} THEN {UNPOOLED_ERROR} END AS se
+            FROM (SELECT *, pt - pc AS lift,
+                    CASE WHEN {VALID_COUNTS} THEN {UNPOOLED_ERROR} END AS se
                 FROM (SELECT *, {RATES}, visit_control / n_control AS vc,
                         visit_treatment / n_treatment AS vt
                     FROM {counts} WHERE {VALID_COUNTS}))))"""
@@ -186,7 +190,8 @@ def overall_results(counts: str) -> str:
 
 def exploratory_results(counts: str, keys: str = "experiment_id") -> str:
     """The readout of a table of segment counts."""
-    ungated = f"(SELECT *, '' AS srm_status, '' AS balance_status, {DEFAULT_THRESHOLDS} FROM {counts})"
+    ungated = f"""(
+        SELECT *, '' AS srm_status, '' AS balance_status, {DEFAULT_THRESHOLDS} FROM {counts})"""
     flat = "se = 0 AND lift = 0"
     return f"""(SELECT {keys}, coalesce(nullif(analysis_type, ''), 'ITT') AS analysis_type,
             segment_name AS segment, 'Conversion Rate' AS metric,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftgate.operators import clusters, segments, uplift, uplift_tree
+from liftgate.operators import clusters, segments, targeting, uplift, uplift_tree
 from liftgate.queries.inputs import load_fact
 from liftgate.sources.readers import read_table
 
@@ -58,4 +58,11 @@ def uplift_tree_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def targeted_rollout_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whom each experiment should treat within its visit floor, and the gain over everyone."""
     registry = read_table(spark, data_dir, "experiments")
-    return uplift.targeted_rollout_policy(load_fact(spark, data_dir), registry)
+    return targeting.targeted_rollout_policy(load_fact(spark, data_dir), registry)
+
+
+def rollout_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row with whether its experiment's learned rollout policy would treat it."""
+    policies = targeted_rollout_policy(spark, data_dir)
+    users = targeting.apply_rollout_policy(load_fact(spark, data_dir), policies)
+    return users.select("experiment_id", "user_id", "treat")

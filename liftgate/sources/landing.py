@@ -37,15 +37,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     trimmed = f"transform(split(line, ','), field -> btrim(field, {text(_PADDING)}))"
     first_flag = len(FEATURES) + 2
     integer_fields = f"concat(slice(_fields, 1, 1), slice(_fields, {first_flag}, {len(FLAGS)}))"
-    typed = (
-        lines.selectExpr("*", computed_once(_fields=f"IF(line RLIKE {text(_LINE)}, {trimmed}, NULL)"))
-        .selectExpr(
-            "*",
-            computed_once(
-                _features=f"transform(slice(_fields, 2, {len(FEATURES)}), field -> {_DOUBLE})",
-                _integers=f"transform({integer_fields}, field -> {_INTEGER})",
-            ),
-        )
+    well_formed = f"line RLIKE {text(_LINE)}"
+    split = lines.selectExpr("*", computed_once(_fields=f"IF({well_formed}, {trimmed}, NULL)"))
+    typed = split.selectExpr(
+        "*",
+        computed_once(
+            _features=f"transform(slice(_fields, 2, {len(FEATURES)}), field -> {_DOUBLE})",
+            _integers=f"transform({integer_fields}, field -> {_INTEGER})",
+        ),
     )
     overflows = f"zip_with({integer_fields}, _integers, (field, n) -> field != '' AND n IS NULL)"
     reason = f"""CASE

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from liftgate.sources.schemas import SCHEMAS
+from liftgate.sources.schemas import REQUIRED_COLUMNS, SCHEMAS
 
 
-class EmptyInputError(ValueError):
-    """A job got no rows, and stopped before it replaced good results with empty ones."""
+class InputError(ValueError):
+    """A job's input is unusable, and the job stopped before it replaced any good results."""
+
+
+class EmptyInputError(InputError):
+    """The input has no rows."""
 
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or as a folder of them."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return posixpath.join(data_dir, f"{name}.parquet")
 
 
 def read_raw(
@@ -37,13 +42,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_raw(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def read_stream(
-    spark: SparkSession, source: str, schema: str, batch_bytes: int | None = None
-) -> DataFrame:
+def read_source(spark: SparkSession, source: str, name: str = "experiment_users") -> DataFrame:
+    """Read a job's Parquet input as the table ``name``, after making sure that it is one.
+
+    Under a declared schema, the wrong files would otherwise pass for a table full of nulls.
+    """
+    stored = {column.lower() for column in spark.read.parquet(source).columns}
+    absent = [column for column in REQUIRED_COLUMNS[name] if column not in stored]
+    if absent:
+        raise InputError(f"{source} is no {name} table: it lacks {', '.join(absent)}")
+    return read_raw(spark, source, SCHEMAS[name])
+
+
+def read_stream(spark: SparkSession, source: str, schema: str, batch_bytes: int) -> DataFrame:
     """Stream the Parquet files of a folder as they land, or a single file."""
-    reader = spark.readStream.schema(schema)
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark would skip a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(schema).options(
+        maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"
+    )
     # The file source takes only a folder or a pattern; a pattern of one name matches a file too.
     return reader.parquet(re.sub(r"/([\w.\-]+)/?$", r"/{\1}", source))
 

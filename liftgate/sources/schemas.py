@@ -60,3 +60,12 @@ SCHEMAS = {
     ),
     "reported_segments": f"segment_row_id bigint, {_ARM_COUNTS}",
 }
+
+# The columns that a job's source files must have. Any other that they lack is read as null.
+REQUIRED_COLUMNS = {
+    "experiment_users": (*MEMBER, *FLAGS),
+    "source_extract": ("source_pos", *FLAGS),
+    "landing_lines": ("line_id", "line"),
+    "reported_counts": (*EXPERIMENT, *COUNTS),
+    "reported_segments": (*EXPERIMENT, *COUNTS),
+}

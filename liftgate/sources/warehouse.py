@@ -59,7 +59,8 @@ class Warehouse:
     def create_namespaces(self, *namespaces: str) -> None:
         """Create those of the namespaces that are absent."""
         for namespace in namespaces:
-            name, location = self.catalog_name(namespace), qualified(self.spark, self.path(namespace))
+            name = self.catalog_name(namespace)
+            location = qualified(self.spark, self.path(namespace))
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {text(location)}")
 
     def save_table(self, name: str, rows: DataFrame) -> DataFrame:

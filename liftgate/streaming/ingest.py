@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from liftgate.distributed.checkpoints import checkpoint
-from liftgate.functions.sql import HOUR_MICROS, derive
+from liftgate.functions.sql import HOUR_MICROS, derive, extent
 from liftgate.operators.events import screen_events
-from liftgate.operators.repairs import latest_revisions
+from liftgate.operators.repairs import MISSING_FIELD, latest_revisions
 from liftgate.operators.staging import stage_experiment
 from liftgate.sources.schemas import MEMBER
 from liftgate.sources.tables import StoredTable
@@ -17,15 +17,15 @@ from liftgate.streaming.runner import CATCH_UP, Pace, StreamJob, open_stream, st
 
 def stage_arriving_users(warehouse: Warehouse, source: str, pace: Pace = CATCH_UP) -> StreamJob:
     """Append raw users to ``live.staged_users``, and quarantine those without id or assignment."""
-    staged, quarantine = warehouse.table("live.staged_users"), warehouse.table("live.rejected_users")
-    reason = "CASE WHEN user_id IS NULL THEN 'null_user_id' WHEN treatment IS NULL THEN 'null_treatment' END"
+    staged = warehouse.table("live.staged_users")
+    quarantine = warehouse.table("live.rejected_users")
 
     def write(batch: DataFrame, label: str) -> None:
         staged.append(stage_experiment(batch.where("reason IS NULL")), label)
         quarantine.append(batch.where("reason IS NOT NULL"), label)
 
     raw = open_stream(warehouse, source, "experiment_users", pace)
-    return start(derive(raw, reason=reason), write, staged, pace, quarantine=quarantine)
+    return start(derive(raw, reason=MISSING_FIELD), write, staged, pace, quarantine=quarantine)
 
 
 def ingest_events(warehouse: Warehouse, source: str, pace: Pace = CATCH_UP) -> StreamJob:
@@ -59,9 +59,9 @@ def append_unseen(table: StoredTable, events: DataFrame, label: str) -> None:
     """
     unseen = events.distinct()
     if table.exists():
-        low, high = events.selectExpr("min(event_id)", "max(event_id)").first()
         stored = table.read().select("event_id")
-        unseen = unseen.join(stored.where(stored.event_id.between(low, high)), "event_id", "left_anti")
+        in_range = stored.where(stored.event_id.between(*extent(events, "event_id")))
+        unseen = unseen.join(in_range, "event_id", "left_anti")
     table.append(unseen, label)
 
 

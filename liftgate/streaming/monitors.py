@@ -57,7 +57,8 @@ def monitor_split(
         planned = with_registered_policy(changed, registry, policy)
         table.upsert(srm_alarm(planned, EXPERIMENT_DAY, policy.srm_abs_share_tolerance), label)
 
-    return start(summarize(days, EXPERIMENT_DAY, **sums(per_arm(n="1"))), write, table, pace, "update")
+    sizes = summarize(days, EXPERIMENT_DAY, **sums(per_arm(n="1")))
+    return start(sizes, write, table, pace, "update")
 
 
 def monitor_balance(
@@ -74,7 +75,8 @@ def monitor_balance(
         shown = ["scored_features", "max_abs_std_diff", "worst_feature", "status"]
         table.replace(gates.select(*EXPERIMENT, *shown), label)
 
-    return start(arm_statistics(_arriving_fact(warehouse, source, pace)), write, table, pace, "complete")
+    moments = arm_statistics(_arriving_fact(warehouse, source, pace))
+    return start(moments, write, table, pace, "complete")
 
 
 def _arriving_fact(warehouse: Warehouse, source: str, pace: Pace) -> DataFrame:

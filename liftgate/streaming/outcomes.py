@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame
 
 from liftgate.distributed.checkpoints import measure
 from liftgate.distributed.joins import lookup_join
-from liftgate.functions.sql import HOUR_MICROS, derive, double, period_number, summarize
+from liftgate.functions.sql import (
+    HOUR_MICROS,
+    derive,
+    double,
+    extent,
+    micros_between,
+    period_number,
+    summarize,
+)
 from liftgate.operators.counts import per_arm, sums
 from liftgate.operators.events import attribute_conversions, valid_events
 from liftgate.operators.inference import proportion_lift
@@ -40,17 +48,19 @@ def attribute_arriving_conversions(
         if not table.exists():
             table.upsert(attribute_conversions(history.read(), hours), label)
             return
-        first, last = batch.selectExpr(*(f"unix_micros({e}(occurred_at))" for e in ("min", "max"))).first()
+        first, last = extent(batch, "unix_micros(occurred_at)")
         if first is None:
             return
         # A new exposure matters for a span after it, and those conversions look a span back.
-        nearby = history.read().where(_occurred_between(first - span, last + span))
-        relevant = measure(lookup_join(nearby, batch.select(*MEMBER).distinct(), MEMBER, "left_semi"))
+        nearby = history.read().where(micros_between("occurred_at", first - span, last + span))
+        users = batch.select(*MEMBER).distinct()
+        relevant = measure(lookup_join(nearby, users, MEMBER, "left_semi"))
         attributed = attribute_conversions(relevant.rows, hours, relevant.row_count)
-        table.upsert(attributed.where(_occurred_between(first, last + span)), label)
+        table.upsert(attributed.where(micros_between("occurred_at", first, last + span)), label)
 
-    events = valid_events(open_stream(warehouse, source, "outcome_events", pace), ["exposure", "conversion"])
-    return start(events.select("event_id", *MEMBER, "event_type", "occurred_at"), write, table, pace)
+    delivered = open_stream(warehouse, source, "outcome_events", pace)
+    events = valid_events(delivered, ["exposure", "conversion"]).drop("received_at", "page_path")
+    return start(events, write, table, pace)
 
 
 def monitor_guardrail(
@@ -75,16 +85,14 @@ def monitor_guardrail(
 
     def write(batch: DataFrame, label: str) -> None:
         history.append(lookup_join(batch.distinct(), enrolled, MEMBER, "inner"), label)
-        visits = history.read()
+        visits = history.read().selectExpr("*", windows_of_slot)
         if table.exists():
             touched = measure(batch.selectExpr(*EXPERIMENT, windows_of_slot).distinct())
-            first, last = touched.rows.selectExpr("min(first_slot)", "max(first_slot)").first()
+            first, last = extent(touched.rows, "first_slot")
             if first is None:
                 return
             nearby = visits.where(f"slot >= {first} AND slot < {last + WINDOW_SLOTS}")
-            visits = lookup_join(nearby.selectExpr("*", windows_of_slot), touched, window, "left_semi")
-        else:
-            visits = visits.selectExpr("*", windows_of_slot)
+            visits = lookup_join(nearby, touched, window, "left_semi")
         visitors = summarize(visits.drop("slot").distinct(), window, **sums(per_arm(visit="1")))
         table.upsert(_window_report(lookup_join(visitors, arm_sizes, EXPERIMENT), policy), label)
 
@@ -102,7 +110,3 @@ def _window_report(visitors: DataFrame, policy: Policy) -> DataFrame:
         "visit_lift",
         f"visit_lift < {double(policy.guardrail_visit_floor_abs)} AS breached",
     )
-
-
-def _occurred_between(first: int, last: int) -> str:
-    return f"occurred_at >= timestamp_micros({first}) AND occurred_at <= timestamp_micros({last})"

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from liftgate.sources.readers import read_stream
@@ -13,6 +14,9 @@ from liftgate.sources.schemas import SCHEMAS
 from liftgate.sources.tables import StoredTable
 from liftgate.sources.warehouse import Warehouse
 
+# State is a row per experiment or day, so thousands of stores would only add files to each batch.
+STATE_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -64,11 +68,23 @@ def start(
     either appends under that label or upserts, so each row takes effect exactly once.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
+    writer = (
         rows.writeStream.foreachBatch(lambda batch, number: write(batch, f"batch_{number}"))
         .outputMode(mode)
         .option("checkpointLocation", f"{table.path}/stream")
         .trigger(**trigger)
-        .start()
     )
-    return StreamJob(query, table, quarantine)
+    with nullcontext() if mode == "append" else _few_state_partitions(rows.sparkSession):
+        return StreamJob(writer.start(), table, quarantine)
+
+
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream fixes its number of state stores from the session's shuffle partitions at start."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -79,7 +79,7 @@ def _ordinary_user(random: Random, experiment_id: str, user_id: int) -> dict:
         experiment_id=experiment_id,
         assigned_at=_sometimes(random, at(hours=random.randrange(120)), None, at(days=-30000.5)),
         loaded_at=at(days=7, hours=random.randrange(200)),
-        **{name: _sometimes(random, value, None, nan, inf, -inf) for name, value in features.items()},
+        **{f: _sometimes(random, value, None, nan, inf, -inf) for f, value in features.items()},
         **{name: _sometimes(random, value, None, 2, -1) for name, value in flags.items()},
     )
 
@@ -137,7 +137,9 @@ def _lines() -> list[dict]:
     ]
     lines += [None, "", "," * 16, "," * 17, ";".join(good), ",".join(good[1:]), lines[20]]
     lines += [",".join(["user_id", *FEATURES, *FLAGS]), " " * 50_000 + ",".join(good)]
-    return [{"line_id": n, "file_name": f"{n % 3}.csv", "line": line} for n, line in enumerate(lines)]
+    return [
+        {"line_id": n, "file_name": f"{n % 3}.csv", "line": line} for n, line in enumerate(lines)
+    ]
 
 
 def _exclusions(random: Random) -> list[dict]:
@@ -145,7 +147,9 @@ def _exclusions(random: Random) -> list[dict]:
         {
             "user_id": random.choice([7, 2**63 - 1, *range(1, 60)]),
             "experiment_id": random.choice([None, "unknown", *ORDINARY]),
-            "exclude_reason": random.choice([None, "", " ", " Bot ", "bot", "DÉJÀ", "\tstaff", "z"]),
+            "exclude_reason": random.choice(
+                [None, "", " ", " Bot ", "bot", "DÉJÀ", "\tstaff", "z"]
+            ),
             "flagged_at": random.choice([None, at(), at(days=1)]),
         }
         for _ in range(150)
@@ -184,7 +188,9 @@ def _events(random: Random, users: list[dict]) -> list[dict]:
                 "event_id": number - 10,
                 "experiment_id": _sometimes(random, owner["experiment_id"], None, "unknown"),
                 "user_id": _sometimes(random, owner["user_id"], None, 9999),
-                "event_type": _sometimes(random, kind, None, f" {kind.upper()} ", f"\t{kind}", "ping"),
+                "event_type": _sometimes(
+                    random, kind, None, f" {kind.upper()} ", f"\t{kind}", "ping"
+                ),
                 "occurred_at": _sometimes(random, occurred_at, None),
                 "received_at": occurred_at + lag,
                 "page_path": random.choice([None, "/", "/é"]),
@@ -202,7 +208,9 @@ def _counts(random: Random) -> dict:
     if random.random() < 0.15:
         counts[random.randrange(6)] = random.choice([None, 0, -1, 2**40])
     labels = {"analysis_type": random.choice([None, "", "ITT", " itt"])}
-    return dict(zip(COUNTS, counts)) | labels | {"exposure_rate_treatment": random.choice([None, 0.4])}
+    return dict(zip(COUNTS, counts)) | labels | {
+        "exposure_rate_treatment": random.choice([None, 0.4])
+    }
 
 
 def _reports(random: Random) -> list[dict]:
@@ -216,8 +224,12 @@ def _reports(random: Random) -> list[dict]:
             "segment_name": random.choice([None, "", "ALL", " all"]),
             "srm_status": random.choice(statuses),
             "balance_status": random.choice(statuses),
-            "practical_threshold_abs": _sometimes(random, random.choice([None, 0.0, 0.001]), nan, -0.01, inf),
-            "guardrail_visit_floor_abs": _sometimes(random, random.choice([None, -0.002]), nan, 0.0),
+            "practical_threshold_abs": _sometimes(
+                random, random.choice([None, 0.0, 0.001]), nan, -0.01, inf
+            ),
+            "guardrail_visit_floor_abs": _sometimes(
+                random, random.choice([None, -0.002]), nan, 0.0
+            ),
         }
         for number in range(400)
     ]

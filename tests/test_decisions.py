@@ -20,7 +20,9 @@ CASES = {
     "validity outranks the guardrail": ((10_000, 10_000, 500, 700, 3000, 2900), "FAIL", "pass", 2),
     "guardrail breach": ((10_000, 10_000, 500, 700, 3000, 2900), "pass", "pass", 3),
     "too small": ((10_000, 10_000, 500, 505, 3000, 3100), "pass", "pass", 4),
-    "significant but too small": ((10**7, 10**7, 500_000, 505_000, 10**6, 10**6), "pass", "pass", 4),
+    "significant but too small": (
+        (10**7, 10**7, 500_000, 505_000, 10**6, 10**6), "pass", "pass", 4
+    ),
     "uncertain": ((10_000, 10_000, 500, 530, 3000, 3100), "pass", "pass", 6),
     "bound below the threshold": ((10_000, 10_000, 500, 570, 3000, 3100), "pass", "pass", 6),
     "nothing in control": ((1000, 1000, 0, 20, 0, 100), "pass", "pass", 5),
@@ -38,7 +40,9 @@ def report(name: str, counts=(100, 100, 5, 9, 30, 30), srm=None, balance=None, *
 
 @pytest.fixture(scope="module")
 def cases(spark):
-    return frame(spark, "reported_counts", [report(name, *case[:3]) for name, case in CASES.items()])
+    return frame(
+        spark, "reported_counts", [report(name, *case[:3]) for name, case in CASES.items()]
+    )
 
 
 def test_the_first_matching_rule_decides(cases):
@@ -68,7 +72,9 @@ def test_segments_differ_only_without_variance_and_heed_gates_when_given(cases):
 def test_the_six_counts_are_enough_and_the_policy_fills_in(cases):
     bare = cases.select("experiment_id", *COUNTS)
     policy = Policy(practical_threshold_abs=0.015, guardrail_visit_floor_abs=-0.05)
-    row = by_key(experiment_results(validate_counts(bare, policy)), "experiment_id")["guardrail breach"]
+    row = by_key(
+        experiment_results(validate_counts(bare, policy)), "experiment_id"
+    )["guardrail breach"]
     assert (row.analysis_type, row.segment, row.srm_status) == ("ITT", "ALL", "")
     assert (row.min_practical_lift, row.decision) == (0.015, "Run Follow-up")
 

@@ -27,8 +27,9 @@ def skewed(spark):
     """A third of the rows are copies; the rest lie in one large group and many of 1 to 40 rows."""
     return spark.range(0, 9000, numPartitions=6).selectExpr(
         "id",
-        "CASE WHEN id % 3 = 0 OR id > 900 THEN 'hot' WHEN id > 30 THEN string(int(sqrt(id - 31))) END AS grp",
-        "CASE WHEN id % 3 = 0 THEN 2D WHEN id % 50 != 1 THEN double(pmod(hash(id), 7)) END AS value",
+        """CASE WHEN id % 3 = 0 OR id > 900 THEN 'hot'
+            WHEN id > 30 THEN string(int(sqrt(id - 31))) END AS grp""",
+        "CASE WHEN id % 3 = 0 THEN 2D WHEN id % 50 != 1 THEN pmod(hash(id), 7) END AS value",
         "CASE WHEN id % 3 = 0 THEN 5 WHEN id % 20 != 2 THEN pmod(hash(-id), 900) END AS tie",
         "IF(id % 3 = 0, 1, id % 2) AS flag",
     )
@@ -50,7 +51,9 @@ def test_tiles_equal_ntile(skewed, monkeypatch, count, buckets, crowded):
     assert_same_rows(tiles.tile_rows(skewed, ["grp"], ORDER, count), expected)
     assert_same_rows(
         tiles.tile_totals(skewed, ["grp"], ORDER, count, {"flags": "flag", "ties": "tie"}),
-        expected.groupBy("grp", "tile").agg(F.sum("flag").alias("flags"), F.sum("tie").alias("ties")),
+        expected.groupBy("grp", "tile").agg(
+            F.sum("flag").alias("flags"), F.sum("tie").alias("ties")
+        ),
     )
 
 
@@ -77,7 +80,9 @@ def test_buckets_spread_a_large_group_with_a_frequent_value(skewed):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 @pytest.mark.parametrize("large", [False, True])
 def test_lookup_join_equals_a_plain_join(request, skewed, how, large):
-    lookup = skewed.where("tie IS NULL OR tie % 2 = 1").groupBy("tie").agg(F.max("id").alias("found"))
+    lookup = skewed.where(
+        "tie IS NULL OR tie % 2 = 1"
+    ).groupBy("tie").agg(F.max("id").alias("found"))
     other = lookup.withColumnRenamed("tie", "other")
     expected = skewed.join(other, F.expr("tie <=> other"), how).drop("other").toArrow()
     if large:
@@ -94,14 +99,18 @@ def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_spread(spark, no_bro
     assert max(sizes) < 24_000 / 2
 
 
-@pytest.mark.parametrize(("setting", "size"), [("10485760b", 40 << 20), ("1GB", 64 << 20), ("-1", -4)])
+@pytest.mark.parametrize(
+    ("setting", "size"), [("10485760b", 40 << 20), ("1GB", 64 << 20), ("-1", -4)]
+)
 def test_broadcast_limit_follows_the_session(spark, configure, setting, size):
     configure({"spark.sql.autoBroadcastJoinThreshold": setting})
     assert broadcast_limit(spark) == size
 
 
 def test_measure_counts_the_bytes_of_long_values(spark):
-    rows = spark.range(10).selectExpr("repeat('é', 5000) AS note", "array_repeat(0D, 1000) AS zeros")
+    rows = spark.range(10).selectExpr(
+        "repeat('é', 5000) AS note", "array_repeat(0D, 1000) AS zeros"
+    )
     assert measure(rows).row_count == 10
     assert measure(rows).size_bytes >= 10 * (10_000 + 8000)
 
@@ -144,6 +153,8 @@ def test_co_occurrences_equal_counting_pairs(spark, monkeypatch, cells):
     random, items = Random(1), [f"é{number}" for number in range(40)]
     baskets = [random.sample(items, random.randrange(5)) for _ in range(300)] + [items]
     baskets += [items[:2]] * 700
-    rows = spark.createDataFrame([(basket,) for basket in baskets], "items array<string>").coalesce(2)
+    rows = spark.createDataFrame(
+        [(basket,) for basket in baskets], "items array<string>"
+    ).coalesce(2)
     found = {(row.item, row.other): row.baskets for row in blocks.co_occurrences(rows).collect()}
     assert found == Counter(pair for basket in baskets for pair in product(basket, repeat=2))

@@ -13,7 +13,9 @@ from tests.odd_tables import AWKWARD_ID
 
 
 def test_normal_tail_matches_erfc_far_into_the_tail(spark):
-    scores = spark.range(-3700, 3700).selectExpr("explode(array(id / 100, id / 1e5, id * 1e6)) AS z")
+    scores = spark.range(-3700, 3700).selectExpr(
+        "explode(array(id / 100, id / 1e5, id * 1e6)) AS z"
+    )
     for z, tail in scores.selectExpr("z", normal_two_sided_tail("z")).collect():
         assert tail == pytest.approx(math.erfc(abs(z) / math.sqrt(2)), rel=5e-13, abs=0)
 

@@ -14,7 +14,7 @@ from liftgate.operators.trends import EXPERIMENT_DAY
 from liftgate.plans import increments, ingest, models, readout
 from liftgate.plans.increments import Load
 from liftgate.queries import loading_sql, reported_sql
-from liftgate.sources.readers import EmptyInputError, read_table, table_path
+from liftgate.sources.readers import EmptyInputError, InputError, read_table, table_path
 from liftgate.sources.tables import StoredTable
 from tests.catalog import STATEMENTS
 from tests.compare import assert_same_rows, run_sql
@@ -34,19 +34,25 @@ def test_export_writes_two_halves_and_a_rerun_replaces_them(spark, warehouse, tm
     warehouse = Warehouse(spark, str(tmp_path), warehouse.prefix)
     for size in (8, 5):
         rows = [{"source_pos": -n, "f0": float(n), "f1": float("nan")} for n in range(size)]
-        ingest.extract_and_export(warehouse, write_rows(tmp_path / f"{size}", "source_extract", rows))
+        ingest.extract_and_export(
+            warehouse, write_rows(tmp_path / f"{size}", "source_extract", rows)
+        )
     folder = Path(warehouse.table(ingest.TRIAL_EXPORT).commits[-1].path.removeprefix("file:"))
     halves = [pq.read_table(folder / f"half={half}").sort_by("user_id") for half in (1, 2)]
     assert [half.column(0).to_pylist() for half in halves] == [[1, 2], [3, 4, 5]]
     assert [half["f0"].to_pylist() for half in halves] == [[4, 3], [2, 1, 0]]
     assert warehouse.read("raw.trial_profile").first().row_count == 5
-    assert by_key(warehouse.read("raw.trial_missing_values"), "column_name")["f1"].missing_count == 5
+    assert by_key(
+        warehouse.read("raw.trial_missing_values"), "column_name"
+    )["f1"].missing_count == 5
 
 
 def test_export_in_any_number_of_parts(spark, warehouse):
     users = spark.range(1, 11).toDF("user_id")
     parts = ingest.split_export(users, warehouse.table("exports.t"), row_count=10, parts=4)
-    assert [row.part for row in parts.orderBy("user_id").collect()] == [1, 1, 2, 2, 2, 3, 3, 4, 4, 4]
+    assert [
+        row.part for row in parts.orderBy("user_id").collect()
+    ] == [1, 1, 2, 2, 2, 3, 3, 4, 4, 4]
 
 
 def test_loading_twice_gives_the_unchanged_rows_once(spark, warehouse, odd_dir, users_path):
@@ -61,7 +67,9 @@ def test_each_uploaded_line_is_staged_or_quarantined(spark, warehouse, odd_dir):
         staged, quarantined = ingest.ingest_uploads(warehouse, table_path(odd_dir, "landing_lines"))
     both = staged.select("line_id").union(quarantined.select("line_id"))
     assert_same_rows(both, read_table(spark, odd_dir, "landing_lines").select("line_id"))
-    assert set(reasons(quarantined)) == {"null_line", "wrong_field_count", "not_a_number", "out_of_range"}
+    assert set(reasons(quarantined)) == {
+        "null_line", "wrong_field_count", "not_a_number", "out_of_range"
+    }
 
 
 def test_repair_accounts_for_every_row(spark, warehouse, odd_dir, users_path):
@@ -103,15 +111,20 @@ def test_publishing_after_a_stop_leaves_all_six_tables(warehouse, odd_dir, users
 
 def test_rejected_reports_are_quarantined_with_their_problem(warehouse, odd_dir):
     _, rejected = readout.run_reported_results(warehouse, table_path(odd_dir, "reported_counts"))
-    expected = f"SELECT report_id, problem FROM ({reported_sql.COUNT_VALIDATION}) WHERE NOT accepted"
+    expected = f"""
+        SELECT report_id, problem FROM ({reported_sql.COUNT_VALIDATION}) WHERE NOT accepted"""
     assert_same_rows(rejected.select("report_id", "problem"), run_sql(expected, odd_dir))
 
 
 def test_each_reported_segment_is_decided_or_quarantined(spark, warehouse, odd_dir):
-    kept, rejected = readout.run_reported_segments(warehouse, table_path(odd_dir, "reported_segments"))
+    kept, rejected = readout.run_reported_segments(
+        warehouse, table_path(odd_dir, "reported_segments")
+    )
     problems = reasons(rejected, "problem")
     assert set(problems) == {"missing_count", "empty_arm", "count_out_of_range"}
-    assert kept.count() + problems.total() == read_table(spark, odd_dir, "reported_segments").count()
+    assert kept.count() + problems.total() == read_table(
+        spark, odd_dir, "reported_segments"
+    ).count()
 
 
 @pytest.mark.parametrize(
@@ -127,6 +140,13 @@ def test_an_empty_input_fails_clearly(warehouse, tmp_path, job, table):
         job(warehouse, write_rows(tmp_path / "empty.parquet", table, []))
 
 
+def test_the_wrong_files_do_not_replace_good_results(warehouse, odd_dir, users_path):
+    good = readout.run_experiment_readout(warehouse, users_path).kept
+    with pytest.raises(InputError, match="lacks treatment, conversion, visit, exposure"):
+        readout.run_experiment_readout(warehouse, table_path(odd_dir, "outcome_events"))
+    assert_same_rows(warehouse.table("analytics.experiment_readout").read(), good)
+
+
 @pytest.mark.parametrize("ids", ["1, 2, 2, 4", "0, 1, 2", "2, 3", "1, 3", "1, NULL, 3", "-1, 1, 3"])
 def test_the_load_check_finds_bad_ids(spark, ids):
     with pytest.raises(readout.LoadCheckError):
@@ -161,12 +181,16 @@ def test_a_refresh_recomputes_only_the_revised_experiments(spark, warehouse, tmp
     ]
     revisions = spark.read.parquet(write_rows(tmp_path / "revisions", "user_revisions", changes))
     increments.refresh_readout(warehouse, source("before", 0), revisions.limit(0))
-    rows = by_key(increments.refresh_readout(warehouse, source("after", 1), revisions), "experiment_id")
+    rows = by_key(
+        increments.refresh_readout(warehouse, source("after", 1), revisions), "experiment_id"
+    )
     assert {name: (row.refreshed, row.treatment_conversions) for name, row in rows.items()} == {
         "kept": (False, 0),
         "gained": (True, 1),
     }
-    assert (rows["kept"].previous_decision, rows["gained"].previous_decision) == ("Do Not Roll Out", None)
+    assert (
+        rows["kept"].previous_decision, rows["gained"].previous_decision
+    ) == ("Do Not Roll Out", None)
 
 
 def test_loads_resume_after_a_stop_and_count_once(spark, warehouse, odd_dir, users_path):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from liftgate.functions.solvers import logistic_fit
+from liftgate.functions.solvers import logistic_fit, raking_weights
 from liftgate.queries import effects, gates, reported, reported_sql, subgroups
 from tests import brute_force
 from tests.compare import run_sql
@@ -97,7 +97,22 @@ def test_rebalanced_lift(spark, data_dir):
         figures = (rate, rows.y[~rows.t].mean(), weighted, rate - weighted, effective)
         expected[name] = pytest.approx(figures, rel=1e-9, abs=1e-10)
     assert expected
-    assert {row[0]: row[1:] for row in effects.rebalanced_lift(spark, data_dir).collect()} == expected
+    assert {
+        row[0]: row[1:] for row in effects.rebalanced_lift(spark, data_dir).collect()
+    } == expected
+
+
+def test_raking_meets_the_margins_of_extreme_tables():
+    random = np.random.default_rng(2)
+    tables = [(10 ** random.uniform(0, 11, (2, 8))).astype(int) for _ in range(200)]
+    tables.append(
+        np.array([[10**11, 1, 1, 1, 1, 1, 1, 10**11], [10**11, 90, 1, 5, 1, 1, 1, 10**10]])
+    )
+    high = np.arange(8) >> np.arange(3)[:, None] & 1
+    for control, treated in tables:
+        fitted = control * raking_weights(control.tolist(), treated.tolist())
+        for side in (high, 1 - high):
+            assert side @ fitted == pytest.approx(side @ treated, rel=1e-8)
 
 
 def test_shrunken_lifts(spark, data_dir):

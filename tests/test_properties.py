@@ -15,6 +15,12 @@ from tests.compare import assert_same_rows, run_sql
 from tests.rows import user, write_rows
 
 NEED_ROWS = {"publish_readout", "experiment_results", "segment_results"}
+LEARNERS = (
+    "feature_cluster_segments",
+    "uplift_scores",
+    "uplift_tree_segments",
+    "targeted_rollout_policy",
+)
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +53,9 @@ def test_a_result_depends_neither_on_other_experiments_nor_on_partitioning(fact,
 def test_further_keys_split_an_experiment_even_where_they_are_null(fact, readout):
     by_market = derive(fact, market="IF(f5 = 1, 'north', NULL)")
     split = readout(by_market, keys=["experiment_id", "market"])
-    assert_same_rows(split.where("market IS NULL").drop("market"), readout(by_market.where("market IS NULL")))
+    assert_same_rows(
+        split.where("market IS NULL").drop("market"), readout(by_market.where("market IS NULL"))
+    )
 
 
 def test_shifting_and_scaling_a_feature_leaves_its_score(fact):
@@ -71,9 +79,7 @@ def test_empty_tables(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize("size", [1, 3])
-@pytest.mark.parametrize(
-    "name", ["feature_cluster_segments", "uplift_scores", "uplift_tree_segments", "targeted_rollout_policy"]
-)
+@pytest.mark.parametrize("name", LEARNERS)
 def test_learners_cope_with_a_handful_of_users(spark, tmp_path, name, size):
     data_dir = folder_with(tmp_path, [user(n, n % 2, f0=float(n)) for n in range(size)])
     assert 1 <= len(QUERIES[name](spark, data_dir).collect()) <= size

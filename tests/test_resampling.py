@@ -82,7 +82,9 @@ def test_posterior_win_probability(spark, data_dir):
 
 @pytest.mark.parametrize("margin", [0.001, 0.3])
 def test_posterior_chances_of_lopsided_arms(margin):
-    extremes = [(1, 0), (1, 1), (2, 1), (30, 0), (900, 0), (10**9, 0), (10**9, 10**9), (10**9, 10**7)]
+    extremes = [
+        (1, 0), (1, 1), (2, 1), (30, 0), (900, 0), (10**9, 0), (10**9, 10**9), (10**9, 10**7)
+    ]
     for control, treated in itertools.product(extremes, repeat=2):
         arguments = (*control, *treated, margin)
         assert posterior_chances(*arguments) == simulated_chances(*arguments)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from liftgate.sources.readers import read_table, table_path
 from liftgate.sources.tables import StoredTable
 from liftgate.streaming import ingest, monitors, outcomes
-from liftgate.streaming.runner import Pace
+from liftgate.streaming.runner import STATE_PARTITIONS, Pace
 from tests.catalog import STATEMENTS
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, user, write_rows
@@ -40,8 +42,20 @@ JOBS = {
 }
 
 
+def stop_after_a_write(patch: pytest.MonkeyPatch) -> None:
+    commit = StoredTable._commit
+
+    def commit_and_stop(*arguments, **options):
+        commit(*arguments, **options)
+        raise InterruptedError("stopped after a write")
+
+    patch.setattr(StoredTable, "_commit", commit_and_stop)
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_shuffled_arrivals_and_a_stop_after_a_write(spark, warehouse, odd_dir, tmp_path, monkeypatch, job):
+def test_shuffled_arrivals_and_a_stop_after_a_write(
+    spark, warehouse, odd_dir, tmp_path, monkeypatch, job
+):
     streamed, static, statement = JOBS[job]
     rows = pq.read_table(table_path(odd_dir, streamed))
     parts = np.array_split(np.random.default_rng(5).permutation(rows.num_rows), 3)
@@ -51,15 +65,11 @@ def test_shuffled_arrivals_and_a_stop_after_a_write(spark, warehouse, odd_dir, t
         pq.write_table(rows.take(parts[part]), tmp_path / f"{part}.parquet")
         return job(warehouse, str(tmp_path), *tables, pace=FILE_BY_FILE).result()
 
-    commit = StoredTable._commit
-
-    def commit_and_stop(*arguments, **options):
-        commit(*arguments, **options)
-        raise InterruptedError("stopped after a write")
-
     land_and_run(0)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after"):
-        patch.setattr(StoredTable, "_commit", commit_and_stop)
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="stopped after"
+    ):
+        stop_after_a_write(patch)
         land_and_run(1)
     pq.write_table(rows.slice(0, 0), tmp_path / "empty.parquet")
     assert_same_rows(land_and_run(2), run_sql(statement, odd_dir))
@@ -67,7 +77,9 @@ def test_shuffled_arrivals_and_a_stop_after_a_write(spark, warehouse, odd_dir, t
 
 def event(event_id: int, event_type: str, hours: float, user_id: int | None = 1) -> dict:
     ids = {"event_id": event_id, "experiment_id": "e", "user_id": user_id}
-    return ids | {"event_type": event_type, "occurred_at": at(hours=hours), "received_at": at(days=90)}
+    return ids | {
+        "event_type": event_type, "occurred_at": at(hours=hours), "received_at": at(days=90)
+    }
 
 
 def test_a_late_exposure_corrects_only_the_conversions_in_its_reach(warehouse, tmp_path):
@@ -76,7 +88,9 @@ def test_a_late_exposure_corrects_only_the_conversions_in_its_reach(warehouse, t
         rows = outcomes.attribute_arriving_conversions(warehouse, str(tmp_path)).result().collect()
         return {row.event_id: (row.exposure_event_id, row.exposures) for row in rows}
 
-    conversions = [event(number, "conversion", hours) for number, hours in enumerate([90, 100, 172, 173])]
+    conversions = [
+        event(number, "conversion", hours) for number, hours in enumerate([90, 100, 172, 173])
+    ]
     first = deliver("first", *conversions, event(10, "exposure", 20), event(11, "exposure", 28))
     assert first == {0: (11, 2), 1: (11, 1), 2: (None, 0), 3: (None, 0)}
     late = deliver("late", event(12, "exposure", 100), event(13, "exposure", 100, user_id=2))
@@ -84,11 +98,15 @@ def test_a_late_exposure_corrects_only_the_conversions_in_its_reach(warehouse, t
 
 
 def test_a_late_visit_updates_its_four_windows(spark, warehouse, tmp_path):
-    users = spark.read.parquet(write_rows(tmp_path / "users", "experiment_users", [user(1, 1), user(2, 0)]))
+    users = spark.read.parquet(
+        write_rows(tmp_path / "users", "experiment_users", [user(1, 1), user(2, 0)])
+    )
     for number, visit in enumerate([event(1, "visit", 30), event(2, "visit", 18, user_id=2)]):
         write_rows(tmp_path / "events" / str(number), "outcome_events", [visit])
         windows = outcomes.monitor_guardrail(warehouse, str(tmp_path / "events"), users).result()
-    assert [row.visit_lift for row in windows.orderBy("window_start").collect()] == [-1, -1, 0, 0, 1, 1]
+    assert [
+        row.visit_lift for row in windows.orderBy("window_start").collect()
+    ] == [-1, -1, 0, 0, 1, 1]
 
 
 def test_invalid_events_are_quarantined_once_with_a_reason(warehouse, tmp_path):
@@ -96,11 +114,42 @@ def test_invalid_events_are_quarantined_once_with_a_reason(warehouse, tmp_path):
     for name in ("first", "again"):
         write_rows(tmp_path / name, "outcome_events", events * 2)
     job = ingest.ingest_events(warehouse, str(tmp_path), FILE_BY_FILE)
-    assert job.result().select("event_id", "event_type", "is_late").collect() == [(1, "visit", True)]
+    assert job.result().select(
+        "event_id", "event_type", "is_late"
+    ).collect() == [(1, "visit", True)]
     rejected = job.quarantine.read().select("event_id", "reason").orderBy("event_id")
     assert rejected.collect() == [(2, "unknown_event_type"), (3, "null_user_id")]
 
 
+def test_a_stop_between_the_two_outputs_loses_and_repeats_nothing(warehouse, tmp_path, monkeypatch):
+    write_rows(
+        tmp_path / "users", "experiment_users", [user(1, 1), user(None, None), user(2, None)]
+    )
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_after_a_write(patch)
+        ingest.stage_arriving_users(warehouse, str(tmp_path)).result()
+    job = ingest.stage_arriving_users(warehouse, str(tmp_path))
+    assert job.result().count() == 1
+    reasons = sorted(row.reason for row in job.quarantine.read().collect())
+    assert reasons == ["null_treatment", "null_user_id"]
+
+
+def test_state_has_few_partitions_and_the_session_keeps_its_own(warehouse, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "500"})
+    source = write_rows(tmp_path / "users", "experiment_users", [user(1, 1)])
+    job = monitors.monitor_lift(warehouse, source)
+    job.result()
+    assert job.query.lastProgress.stateOperators[0].numShufflePartitions == STATE_PARTITIONS
+    assert warehouse.spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
+def test_a_file_with_an_old_date_is_still_taken_in(warehouse, tmp_path):
+    write_rows(tmp_path / "new", "experiment_users", [user(1, 1)])
+    ingest.stage_arriving_users(warehouse, str(tmp_path)).result()
+    os.utime(write_rows(tmp_path / "old", "experiment_users", [user(2, 0)]), (10**9, 10**9))
+    assert ingest.stage_arriving_users(warehouse, str(tmp_path)).result().count() == 2
+
+
 def test_a_stream_with_an_interval_keeps_running(warehouse, tmp_path):
     job = monitors.monitor_lift(warehouse, str(tmp_path), pace=Pace("100 milliseconds"))
     try:

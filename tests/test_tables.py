@@ -52,7 +52,9 @@ def test_many_changes_are_compacted_and_their_labels_kept(warehouse, pairs, monk
     for number in range(4):
         table.upsert(pairs(("same", number), (f"own{number}", number)), f"load-{number}")
     reopened = warehouse.table("live.t", ["key"])
-    assert dict(reopened.read().collect()) == {"own0": 0, "own1": 1, "own2": 2, "own3": 3, "same": 3}
+    assert dict(reopened.read().collect()) == {
+        "own0": 0, "own1": 1, "own2": 2, "own3": 3, "same": 3
+    }
     assert reopened.labels() == {f"load-{number}" for number in range(4)}
     assert len(reopened.superseded()) == 3
 
@@ -87,13 +89,16 @@ def test_saving_replaces_rows_and_schema_under_the_same_name(warehouse, pairs):
     doubled = warehouse.read("analytics.t").selectExpr("key", "value * 2 AS value")
     assert contents(warehouse.save_table("analytics.t", doubled)) == [("a", 2)]
     warehouse.save_table("analytics.t", pairs().select("key"))
-    assert warehouse.read("analytics.t").columns == ["key"] and warehouse.read("analytics.t").isEmpty()
+    assert warehouse.read("analytics.t").columns == ["key"]
+    assert warehouse.read("analytics.t").isEmpty()
 
 
 def test_tables_saved_together_change_in_the_catalog_together(warehouse, pairs):
     warehouse.save_tables({"analytics.a": pairs(("a", 1)), "analytics.b": pairs(("b", 1))})
     with pytest.raises(PySparkException, match="stopped"):
-        warehouse.save_tables({"analytics.a": pairs(("a", 2)), "analytics.b": failing(pairs(("b", 2)))})
+        warehouse.save_tables(
+            {"analytics.a": pairs(("a", 2)), "analytics.b": failing(pairs(("b", 2)))}
+        )
     assert contents(warehouse.read("analytics.a")) == [("a", 1)]
 
 

@@ -7,12 +7,9 @@ import pandas as pd
 import pytest
 
 from liftgate.operators.counts import CONVERSION_COUNTS
-from liftgate.operators.uplift import (
-    apply_rollout_policy,
-    fold_of,
-    targeted_rollout_policy,
-    uplift_scores,
-)
+from liftgate.operators.population import fold_of
+from liftgate.operators.targeting import apply_rollout_policy, targeted_rollout_policy
+from liftgate.operators.uplift import uplift_scores
 from liftgate.operators.uplift_tree import uplift_tree_segments
 from liftgate.queries import subgroups
 from liftgate.queries.inputs import load_fact
@@ -75,7 +72,9 @@ def test_a_score_ignores_the_users_own_outcome_and_all_later_flags(spark, odd_di
             "exposure_flag": fact.conversion_flag,
         }
     )
-    before, after = (uplift_scores(f).where("user_id = 7").drop("converted") for f in (fact, altered))
+    before, after = (
+        uplift_scores(f).where("user_id = 7").drop("converted") for f in (fact, altered)
+    )
     assert_same_rows(after, before)
 
 
@@ -92,7 +91,9 @@ def test_tree_rules_are_filters_that_give_the_reported_counts(spark, odd_dir):
     fact = load_fact(spark, odd_dir)
     leaves = uplift_tree_segments(fact, depth=3, min_arm_rows=10, min_z=0.5).collect()
     tests = [f"({leaf.rule}) <=> true AS in_{number}" for number, leaf in enumerate(leaves)]
-    labels = ["variant = 'Treatment' AS t", "int(conversion_flag <=> 1) AS y", f"{fold_of(2)} AS fold"]
+    labels = [
+        "variant = 'Treatment' AS t", "int(conversion_flag <=> 1) AS y", f"{fold_of(2)} AS fold"
+    ]
     users = fact.selectExpr("experiment_id", *labels, *tests).toPandas()
     covered = 0
     for number, leaf in enumerate(leaves):
@@ -110,7 +111,9 @@ def test_tree_rules_do_not_depend_on_the_held_out_outcomes(spark, odd_dir):
     flipped = fact.withColumnRenamed("conversion_flag", "stored").selectExpr(
         "*", f"IF({fold_of(2)} = 1, 1 - stored, stored) AS conversion_flag"
     )
-    rules = (uplift_tree_segments(f, min_z=1).select("experiment_id", "rule") for f in (fact, flipped))
+    rules = (
+        uplift_tree_segments(f, min_z=1).select("experiment_id", "rule") for f in (fact, flipped)
+    )
     assert_same_rows(*rules)
 
 
@@ -122,7 +125,9 @@ def test_policy_targets_where_it_pays_and_keeps_the_guardrail(spark, simulated):
     assert all(row.guardrail_pass for row in found.values())
     assert found["divided"].gain_ci_lower > 0 and found["good"].gain_over_everyone == 0
 
-    users = apply_rollout_policy(simulated, policies).select("experiment_id", "f3", "treat").toPandas()
+    users = apply_rollout_policy(simulated, policies).select(
+        "experiment_id", "f3", "treat"
+    ).toPandas()
     for name, rows in users.groupby("experiment_id"):
         (low, _), (high, _) = EFFECTS[name]
         true_gain = -(np.where(rows.f3 > 0, high, low) * ~rows.treat).mean()
@@ -131,7 +136,9 @@ def test_policy_targets_where_it_pays_and_keeps_the_guardrail(spark, simulated):
 
 
 def test_policy_follows_the_registered_floor(spark, simulated):
-    registry = frame(spark, "experiments", [{"experiment_id": "costly", "guardrail_visit_floor_abs": -0.5}])
+    registry = frame(
+        spark, "experiments", [{"experiment_id": "costly", "guardrail_visit_floor_abs": -0.5}]
+    )
     costly = simulated.where("experiment_id = 'costly'")
     (row,) = targeted_rollout_policy(costly, registry).collect()
     assert (row.rollout, row.min_visit_lift_floor) == ("everyone", -0.5)
@@ -143,3 +150,12 @@ def test_every_experiment_gets_a_policy(spark, data_dir):
     assert sorted(row.experiment_id for row in policies) == sorted(users.experiment_id.unique())
     two_armed = brute_force.two_armed(users)
     assert all(row.rollout == "undecided" for row in policies if row.experiment_id not in two_armed)
+
+
+def test_the_audience_follows_each_experiments_policy(spark, odd_dir):
+    policies = by_key(subgroups.targeted_rollout_policy(spark, odd_dir), "experiment_id")
+    audience = subgroups.rollout_audience(spark, odd_dir).toPandas().groupby("experiment_id").treat
+    for name, rows in brute_force.load_users(odd_dir).groupby("experiment_id"):
+        rule = policies[name]
+        scores = rule.intercept + (rows[list(FEATURES)] - rule.centres).fillna(0) @ rule.weights
+        assert (audience.size()[name], audience.sum()[name]) == (len(rows), (scores > 0).sum())

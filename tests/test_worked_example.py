@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from liftgate import Policy
@@ -46,9 +48,13 @@ def gates(spark, users, policy=Policy()):
 
 def test_kpis(spark):
     kpis = by_key(kpis_by_variant(fact_of(spark, USERS)), "variant", "metric_name")
-    expected = {"Control": (6, 1, 3), "Treatment": (6, 3, 4), "Exposed": (4, 3, 4), "Not Exposed": (8, 1, 3)}
+    expected = {
+        "Control": (6, 1, 3), "Treatment": (6, 3, 4), "Exposed": (4, 3, 4), "Not Exposed": (8, 1, 3)
+    }
     for variant, (users, conversions, visits) in expected.items():
-        assert kpis[variant, "conversion_rate"][4:] == (users, conversions, users, conversions / users)
+        assert kpis[variant, "conversion_rate"][4:] == (
+            users, conversions, users, conversions / users
+        )
         assert kpis[variant, "visit_rate"][4:] == (users, visits, users, visits / users)
 
 
@@ -59,6 +65,14 @@ def test_gates(spark):
     assert checks["BALANCE"].signal_value == pytest.approx(0.243432, abs=1e-6)
 
 
+def test_each_gate_has_its_own_details(spark):
+    checks = validity.validity_checks(balance.experiment_statistics(fact_of(spark, USERS[1::2])))
+    rows = by_key(validity.validity_details(checks), "check_name")
+    srm = {"n_total": 6, "n_control": 0, "n_treatment": 6, "treatment_share": 1.0}
+    assert json.loads(rows["SRM"].details) == srm
+    assert json.loads(rows["BALANCE"].details) == {"pass_threshold": 0.1, "fail_threshold": 0.25}
+
+
 @pytest.mark.parametrize(("include_nulls", "size", "missing"), [(False, 5, 0), (True, 6, 1 / 6)])
 def test_balance_summary(spark, include_nulls, size, missing):
     summary = balance.balance_summary(fact_of(spark, USERS), include_nulls=include_nulls)
@@ -118,12 +132,16 @@ def test_without_features_there_is_no_balance_gate(spark):
 
 
 def test_equally_bad_features_go_by_name_as_text(spark):
-    users = [row | {"f0": 0.0, "f2": row["f1"] * 7, "f10": row["f1"] / 3, "f1": 0.0} for row in USERS]
+    users = [
+        row | {"f0": 0.0, "f2": row["f1"] * 7, "f10": row["f1"] / 3, "f1": 0.0} for row in USERS
+    ]
     assert gates(spark, users)["BALANCE"].worst_feature == "f10"
 
 
 def test_a_given_population_filters_users_without_multiplying_them(spark):
-    staged = stage_experiment(frame(spark, "experiment_users", [*USERS[:3], USERS[0], user(None, 1)]))
+    staged = stage_experiment(
+        frame(spark, "experiment_users", [*USERS[:3], USERS[0], user(None, 1)])
+    )
     exclusions = frame(spark, "user_exclusions", [{"user_id": 2}] * 2)
     fact = user_fact(staged, apply_exclusions(experiment_population(staged), exclusions))
     assert [row.user_id for row in fact.orderBy("user_id").collect()] == [None, 1, 1, 3]
