@@ -6,6 +6,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from liftgate.plans import increments, ingest, models, readout
@@ -56,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = {name: _argument(name, options, warehouse) for name in parameters}
     try:
         outcome = job(warehouse, options.source, **arguments)
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
         print(f"liftgate {options.command}: {error}", file=sys.stderr)
         return 1
     if isinstance(outcome, StreamJob):

@@ -109,10 +109,10 @@ class OrderedBuckets:
         value, tie = self.order[0], self.order[:2][-1]
         steps, passed = {}, "0"
         for bit in reversed(range(bits)):
-            position, pivot = f"{passed} | {(1 << bit) - 1}", f"_pivot_{bit}"
+            position = f"{passed} | {(1 << bit) - 1}"
+            pivot = f"get(_values, {position})"
             on_tie = f"{tie} IS NULL OR {tie} >= get(_ties, {position})"
             reached = f"IF({value} = {pivot}, {on_tie}, {value} > {pivot})"
-            steps[pivot] = f"get(_values, {position})"
             steps[f"_passed_{bit}"] = f"{passed} | IF({reached}, {1 << bit}, 0)"
             passed = f"_passed_{bit}"
         return steps

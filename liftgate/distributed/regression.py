@@ -83,9 +83,13 @@ def linear_predictor(model: str, predictors: Sequence[str]) -> str:
 
 
 def fit_ridge(
-    rows: DataFrame, keys: Sequence[str], outcomes: Sequence[str], predictors: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    outcomes: Sequence[str],
+    predictors: Sequence[str],
+    penalty: float = 1.0,
 ) -> DataFrame:
-    """Minimize squared errors plus squared slopes per group and outcome, in one pass.
+    """Minimize squared errors plus ``penalty`` * squared slopes per group and outcome, in one pass.
 
     Returns ``coefficients`` (intercept first) and ``squared_errors``, each with one entry per
     outcome, and ``totals``: the group's row count followed by its predictors' sums.
@@ -96,6 +100,7 @@ def fit_ridge(
         "coefficients array<array<double>>, squared_errors array<double>",
         "sums",
         str(len(outcomes)),
+        double(penalty),
     )
     return products.withColumn("fit", fit).selectExpr(
         *keys, "fit.*", f"slice(sums, 1, {len(predictors) + 1}) AS totals"

@@ -31,8 +31,8 @@ def cross_products(block: np.ndarray) -> np.ndarray:
     return (design.T @ design).ravel()
 
 
-def ridge_fit(products: list[float], outcomes: int = 1) -> dict[str, list]:
-    """Per outcome, the linear model that minimizes squared errors plus squared slopes.
+def ridge_fit(products: list[float], outcomes: int, penalty: float) -> dict[str, list]:
+    """Per outcome, the linear model of least squared errors plus ``penalty`` * squared slopes.
 
     ``products`` are the :func:`cross_products` of the predictors followed by the outcomes.
     """
@@ -40,7 +40,7 @@ def ridge_fit(products: list[float], outcomes: int = 1) -> dict[str, list]:
     matrix = np.reshape(products, (width, width))
     size = width - outcomes
     xx, xy, yy = matrix[:size, :size], matrix[:size, size:], matrix[size:, size:]
-    coefficients = np.linalg.solve(xx + np.diag(_penalized(size)), xy)
+    coefficients = np.linalg.solve(xx + penalty * np.diag(_penalized(size)), xy)
     errors = np.diag(yy - coefficients.T @ (2 * xy - xx @ coefficients)).clip(min=0)
     return {"coefficients": coefficients.T.tolist(), "squared_errors": errors.tolist()}
 

@@ -24,10 +24,8 @@ def assign_user_ids(
 ) -> DataFrame:
     """Number the rows 1 to N without gaps, as a first column ``user_id``, across all tasks."""
     buckets = OrderedBuckets.of(rows, [], order_by, row_count)
-    others = rows.drop("user_id")
-    return buckets.running(rows, {"_number": ("sum", "1")}).selectExpr(
-        "_number AS user_id", *others.columns
-    )
+    numbered = buckets.running(rows, {"_number": ("sum", "1")})
+    return numbered.drop("user_id").selectExpr("_number AS user_id", "*").drop("_number")
 
 
 def with_export_part(users: DataFrame, row_count: int, parts: int, name: str = "part") -> DataFrame:

@@ -26,9 +26,14 @@ from liftgate.sources.schemas import EXPERIMENT, FEATURES
 
 # The conversions that a targeting rule gives up to keep one visit. Each price gives a candidate
 # rule, numbered from 0; the two rollouts that need no rule have negative numbers.
-VISIT_PRICES = (0.0, 0.25, 1.0, 4.0)
+VISIT_PRICES = (0.0, 0.125, 0.25, 0.35, 0.42, 0.5, 0.6, 0.7, 1.0, 2.0, 4.0)
 _NOBODY, _EVERYONE = -2, -1
 
+# Differences in response are small beside the noise, so slopes are halved at this many users per
+# arm, and a rule has to show its worth at the one-sided 95% level.
+SLOPE_PENALTY = 500.0
+MIN_Z = 1.645
+
 # What each third of the users is used for.
 _LEARN, _CHOOSE, _CONFIRM = range(3)
 
@@ -43,8 +48,9 @@ def targeted_rollout_policy(
 
     One third of the users fits linear models of conversions and visits in each arm. They give the
     candidate rules "treat if conversion uplift + price * visit uplift > 0". The second third
-    chooses between those, ``everyone`` and ``nobody``. A ``targeted`` rule has to win, and to clear
-    the floor, by a standard error. The last third has had no say, and gives the figures:
+    chooses between those, ``everyone`` and ``nobody``. A ``targeted`` rule has to clear the floor
+    by a standard error, and to beat each of those two that keeps the floor beyond chance. The last
+    third has had no say, and gives the figures:
 
     - ``treated_share``, ``conversion_lift`` and ``visit_lift`` of the choice, over treating nobody;
     - ``gain_over_everyone`` in conversions per user, with its 95% interval;
@@ -66,13 +72,17 @@ def targeted_rollout_policy(
 def apply_rollout_policy(
     users: DataFrame, policies: DataFrame, features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """Add ``treat``: whether the experiment's :func:`targeted_rollout_policy` includes the user."""
+    """Add ``treat``: whether the experiment's :func:`targeted_rollout_policy` includes the user.
+
+    A policy that did not keep the visit floor on its held-out users treats nobody.
+    """
     rule = ["intercept", "weights", "centres"]
     score = " + ".join(
         f"weights[{i}] * coalesce({finite(feature)} - centres[{i}], 0)"
         for i, feature in enumerate(features)
     )
-    ruled = lookup_join(users, policies.select(*EXPERIMENT, *rule), EXPERIMENT)
+    confirmed = policies.where("guardrail_pass").select(*EXPERIMENT, *rule)
+    ruled = lookup_join(users, confirmed, EXPERIMENT)
     return derive(ruled, treat=f"coalesce(intercept + {score} > 0, false)").drop(*rule)
 
 
@@ -80,7 +90,7 @@ def _uplift_models(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per experiment and outcome, the treated arm's linear model less the control arm's."""
     outcomes = {"on_conversion": f"int({CONVERTED})", "on_visit": f"int({VISITED})"}
     labelled = derive(rows, treated=TREATED, **outcomes)
-    arms = fit_ridge(labelled, [*EXPERIMENT, "treated"], list(outcomes), features)
+    arms = fit_ridge(labelled, [*EXPERIMENT, "treated"], list(outcomes), features, SLOPE_PENALTY)
     paired = summarize(
         arms,
         EXPERIMENT,
@@ -132,19 +142,21 @@ def _candidate_outcomes(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _choose(outcomes: DataFrame) -> DataFrame:
     """Per experiment, the choosing users' best candidate, with the confirming users' figures."""
-    caution = "int(candidate >= 0)"
-    keeps_floor = f"visit_lift - {caution} * visit_error >= guardrail_visit_floor_abs"
-    merit = struct(
-        {
-            "allowed": f"candidate = {_NOBODY} OR {keeps_floor}",
-            "value": f"conversion_lift - {caution} * greatest(standard_error, gain_error)",
-            "simplicity": "-candidate",
-        }
-    )
+    keeps_floor = "visit_lift >= guardrail_visit_floor_abs"
+    everyone_allowed = f"bool_or(candidate = {_EVERYONE} AND {keeps_floor})"
+    rivals = derive(outcomes, rival=f"{everyone_allowed} OVER (PARTITION BY experiment_id, role)")
+    allowed = f"""CASE candidate
+        WHEN {_NOBODY} THEN true
+        WHEN {_EVERYONE} THEN {keeps_floor}
+        ELSE visit_lift - visit_error >= guardrail_visit_floor_abs
+            AND conversion_lift > {double(MIN_Z)} * standard_error
+            AND (gain_over_everyone > {double(MIN_Z)} * gain_error OR NOT rival)
+    END"""
+    merit = struct({"allowed": allowed, "value": "conversion_lift", "simplicity": "-candidate"})
     figures = """struct(holdout_users, treated_share, conversion_lift, visit_lift,
         gain_over_everyone, gain_error)"""
     candidates = summarize(
-        outcomes,
+        rivals,
         [*EXPERIMENT, "candidate"],
         merit=f"max({merit}) FILTER (WHERE role = {_CHOOSE} AND {BOTH_ARMS})",
         figures=f"max({figures}) FILTER (WHERE role = {_CONFIRM})",

@@ -50,7 +50,7 @@ def export_trial(warehouse: Warehouse, source: str) -> DataFrame:
 
 
 def extract_and_export(warehouse: Warehouse, source: str) -> DataFrame:
-    """:func:`export_trial`, after saving the download's shape, types and missing values."""
+    """Profile a downloaded trial, number its users and export them in two halves."""
     extract = read_source(warehouse.spark, source, "source_extract")
     warehouse.save_tables(
         {

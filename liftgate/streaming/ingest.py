@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.checkpoints import checkpoint
+from liftgate.distributed.checkpoints import measure
+from liftgate.distributed.joins import lookup_join
 from liftgate.functions.sql import HOUR_MICROS, derive, extent
 from liftgate.operators.events import screen_events
 from liftgate.operators.repairs import MISSING_FIELD, latest_revisions
@@ -55,13 +56,16 @@ def append_unseen(table: StoredTable, events: DataFrame, label: str) -> None:
     """Append the events whose ``event_id`` the table does not hold yet, each once.
 
     The table is its own memory, so a redelivery is caught however late it is. Only its id column
-    is read, and Parquet statistics skip the parts outside the batch's range of ids.
+    is read, Parquet statistics skip the parts outside the batch's range of ids, and the batch's
+    ids are taken to the table rather than the reverse.
     """
     unseen = events.distinct()
     if table.exists():
+        ids = measure(events.select("event_id").distinct())
         stored = table.read().select("event_id")
-        in_range = stored.where(stored.event_id.between(*extent(events, "event_id")))
-        unseen = unseen.join(in_range, "event_id", "left_anti")
+        in_range = stored.where(stored.event_id.between(*extent(ids.rows, "event_id")))
+        seen = lookup_join(in_range, ids, ["event_id"], "left_semi")
+        unseen = lookup_join(unseen, seen, ["event_id"], "left_anti")
     table.append(unseen, label)
 
 
@@ -75,9 +79,9 @@ def track_revisions(warehouse: Warehouse, source: str, pace: Pace = CATCH_UP) ->
     def write(batch: DataFrame, label: str) -> None:
         latest = latest_revisions(batch)
         if table.exists():
-            arrived = checkpoint(latest)
-            stored = table.read().join(arrived, list(MEMBER), "left_semi")
-            latest = latest_revisions(stored.unionByName(arrived))
+            arrived = measure(latest)
+            stored = lookup_join(table.read(), arrived, MEMBER, "left_semi")
+            latest = latest_revisions(stored.unionByName(arrived.rows))
         table.upsert(latest, label)
 
     return start(open_stream(warehouse, source, "user_revisions", pace), write, table, pace)

@@ -158,4 +158,5 @@ def test_the_audience_follows_each_experiments_policy(spark, odd_dir):
     for name, rows in brute_force.load_users(odd_dir).groupby("experiment_id"):
         rule = policies[name]
         scores = rule.intercept + (rows[list(FEATURES)] - rule.centres).fillna(0) @ rule.weights
-        assert (audience.size()[name], audience.sum()[name]) == (len(rows), (scores > 0).sum())
+        treated = (scores > 0).sum() if rule.guardrail_pass else 0
+        assert (audience.size()[name], audience.sum()[name]) == (len(rows), treated)
