@@ -113,8 +113,8 @@ def _candidate_outcomes(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     uplifts = derive(
         rows,
-        gain=linear_predictor("on_conversion", features),
-        visit_gain=linear_predictor("on_visit", features),
+        gain=f"coalesce({linear_predictor('on_conversion', features)}, 0D)",
+        visit_gain=f"coalesce({linear_predictor('on_visit', features)}, 0D)",
     )
     votes = " | ".join(
         f"IF(gain + {double(price)} * visit_gain > 0, {1 << bit}, 0)"

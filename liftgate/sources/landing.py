@@ -23,6 +23,8 @@ _LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}\z"
 _DOUBLE = "IF(field = '', NULL, double(field))"
 _INTEGER = """CASE
     WHEN field = '' THEN NULL
+    WHEN NOT (contains(field, '.') OR contains(field, 'e') OR contains(field, 'E'))
+        THEN try_cast(field AS bigint)
     WHEN abs(double(field)) < 0.25D THEN 0L
     WHEN abs(double(field)) < 1e19 THEN try_cast(try_cast(field AS decimal(20, 0)) AS bigint)
 END"""
@@ -34,12 +36,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     An empty field is null. Ids and flags go to the nearest integer, halves away from zero. The
     reasons are ``null_line``, ``wrong_field_count``, ``not_a_number`` and ``out_of_range``.
     """
-    trimmed = f"transform(split(line, ','), field -> btrim(field, {text(_PADDING)}))"
+    # In a well-formed line, padding stands only around fields, so all of it can go at once.
+    unpadded = reduce(lambda line, blank: f"replace({line}, {text(blank)})", _PADDING, "line")
     first_flag = len(FEATURES) + 2
     integer_fields = f"concat(slice(_fields, 1, 1), slice(_fields, {first_flag}, {len(FLAGS)}))"
-    well_formed = f"line RLIKE {text(_LINE)}"
-    split = lines.selectExpr("*", computed_once(_fields=f"IF({well_formed}, {trimmed}, NULL)"))
-    typed = split.selectExpr(
+    split = f"IF(line RLIKE {text(_LINE)}, split({unpadded}, ','), NULL)"
+    typed = lines.selectExpr("*", computed_once(_fields=split)).selectExpr(
         "*",
         computed_once(
             _features=f"transform(slice(_fields, 2, {len(FEATURES)}), field -> {_DOUBLE})",
