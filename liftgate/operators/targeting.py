@@ -16,7 +16,7 @@ from liftgate.distributed.regression import (
     standardize,
 )
 from liftgate.functions.distributions import lift_variance
-from liftgate.functions.sql import array, derive, double, finite, struct, summarize
+from liftgate.functions.sql import array, computed_once, derive, double, finite, struct, summarize
 from liftgate.operators.counts import ARM_SIZES, BOTH_ARMS, HITS, sums
 from liftgate.operators.inference import lift_interval, proportion_lift
 from liftgate.operators.population import CONVERTED, TREATED, VISITED, fold_of
@@ -61,7 +61,8 @@ def targeted_rollout_policy(
     """
     scales = feature_scales(fact, features, EXPERIMENT)
     experiments = measure(with_registered_policy(scales, registry, policy))
-    rows = standardize(derive(fact, role=fold_of(3, features)), experiments, features, EXPERIMENT)
+    dealt = fact.selectExpr("*", computed_once(role=fold_of(3, features)))
+    rows = standardize(dealt, experiments, features, EXPERIMENT)
     models = measure(_uplift_models(rows.where(f"role = {_LEARN}"), features))
     held_out = lookup_join(rows.where(f"role != {_LEARN}"), models, EXPERIMENT)
     outcomes = lookup_join(_candidate_outcomes(held_out, features), experiments, EXPERIMENT)
