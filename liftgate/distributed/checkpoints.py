@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from typing import NamedTuple
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -37,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="liftgate-")
-    if in_use is None:
+    if in_use is None or urlparse(folder).path.rstrip("/") + "/" not in in_use + "/":
         context.setCheckpointDir(folder)
     return folder
 

@@ -55,8 +55,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return min(threshold * COMPRESSION, MAX_HASH_TABLE_BYTES)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session shuffles rows to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _shuffled_join(rows: DataFrame, lookup: Measured, on: Sequence[str], how: str) -> DataFrame:
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     # Unique keys spread evenly. If a task's share of them fits in memory, the rows need no sort.
     method = "shuffle_hash" if lookup.size_bytes / salts <= MAX_HASH_TABLE_BYTES else "merge"
     table, key_hash = lookup.rows, f"xxhash64({', '.join(on)})"

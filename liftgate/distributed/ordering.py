@@ -42,6 +42,11 @@ class OrderedBuckets:
     The boundaries come from a random probe. They only decide which task handles a row: any
     boundaries give the same results. They are checkpointed, so every pass over the rows and every
     retried task puts a row into the same bucket.
+
+    Attributes:
+        nodes: The search trees of all groups, a row per node.
+        depth: The comparisons that it takes to search the largest tree.
+        bucket_rows: The rows in an average bucket.
     """
 
     keys: Sequence[str]
@@ -69,9 +74,10 @@ class OrderedBuckets:
         share = min(buckets * PROBES_PER_BUCKET / row_count, 1.0)
         probe = _with_group(rows.where(f"rand(0) < {double(share)}"), keys)
         nodes = checkpoint(_search_nodes(probe, order[0], order[:2][-1]))
-        most = nodes.select("_boundaries").orderBy(F.desc("_boundaries")).first()
-        depth = most[0].bit_length() if most else 1
-        return cls(keys, order, nodes, depth, PROBES_PER_BUCKET / share)
+        most, total = nodes.selectExpr("max(_boundaries)", "sum(size(_values))").first()
+        if (total or 0) > 2 * max(MAX_BUCKETS, MIN_BUCKETS):
+            raise ValueError(f"{total} boundaries are too many: there are over {row_count} rows")
+        return cls(keys, order, nodes, (most or 1).bit_length(), PROBES_PER_BUCKET / share)
 
     @property
     def bucket_keys(self) -> list[str]:

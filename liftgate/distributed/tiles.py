@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from liftgate.distributed.checkpoints import checkpoint, size_of
-from liftgate.distributed.joins import lookup_join
+from liftgate.distributed.joins import lookup_join, shuffle_partitions
 from liftgate.distributed.ordering import OrderedBuckets
 from liftgate.functions.sql import derive, summarize
 
@@ -131,7 +131,10 @@ def _repeat_copies(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Write each row out ``_copies`` times, in chunks so that many tasks share a large count."""
     starts = f"explode(sequence(0L, _copies - 1, {COPIES_PER_CHUNK}L)) AS _done"
     repeats = f"explode(sequence(1L, least(_copies - _done, {COPIES_PER_CHUNK})))"
-    return counted.selectExpr("*", starts).repartition(*columns, "_done").selectExpr("*", repeats)
+    # The number is explicit because adaptive execution would merge these few bytes into one task.
+    tasks = shuffle_partitions(counted.sparkSession)
+    chunks = counted.selectExpr("*", starts).repartition(tasks, *columns, "_done")
+    return chunks.selectExpr("*", repeats)
 
 
 def _last_rank(tile: str, tiles: int) -> str:

@@ -17,9 +17,11 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from liftgate.distributed.joins import lookup_join
+from liftgate.functions.sql import summarize
+
 # A keyed table is rewritten in one piece after this many changes, which keeps reads cheap.
 MAX_CHANGES = 16
 
@@ -102,7 +104,6 @@ class StoredTable:
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> None:
         """Delete the stored rows of the distinct ``keys`` and add ``rows``, in one step."""
-        self._current()
         retired = _marked(keys.select(*self.keys), retires=True, stays=False)
         self._change([_marked(rows, retires=False, stays=True), retired], label)
 
@@ -118,7 +119,7 @@ class StoredTable:
     def _commit(
         self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()
     ) -> None:
-        if kind != "full" and self.commits[-1].kind not in ("full", kind):
+        if kind != "full" and self._current()[-1].kind not in ("full", kind):
             raise ValueError(f"{self.path} takes changes of the kind {self.commits[-1].kind}")
         number = self._next_number()
         folder = ".".join(filter(None, [f"{number:08d}", kind, uuid.uuid4().hex[:8], label]))
@@ -146,17 +147,12 @@ def _marked(rows: DataFrame, *, retires: bool, stays: bool) -> DataFrame:
 
 
 def _apply_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key no later change retires.
-
-    A change retires a key once, so only the left side can be skewed, and both sides are plain
-    scans: the shape in which adaptive execution splits a hot key's partition.
-    """
+    """Keep the rows whose key no later change retires."""
     added = changes.where("_stays").drop("_retires", "_stays")
-    written = base.selectExpr("*", "0L AS _commit").unionByName(added).alias("written")
-    retired = changes.where("_retires").select(*keys, "_commit").alias("retired")
-    same_key = " AND ".join(f"written.{key} <=> retired.{key}" for key in keys)
-    superseded = F.expr(f"{same_key} AND written._commit < retired._commit")
-    return written.join(retired, superseded, "left_anti").drop("_commit")
+    written = base.selectExpr("*", "0L AS _commit").unionByName(added)
+    retired = summarize(changes.where("_retires"), keys, _retired_at="max(_commit)")
+    current = lookup_join(written, retired, keys).where("_commit >= coalesce(_retired_at, 0)")
+    return current.drop("_commit", "_retired_at")
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -72,6 +72,18 @@ def test_running_aggregates_equal_a_window_whatever_the_boundaries(skewed, row_c
     )
 
 
+def test_a_flood_of_copies_is_written_out_by_many_tasks(spark):
+    copies = spark.range(400_000).selectExpr("'hot' AS grp", "double(id < 0) AS value")
+    sizes = task_sizes(tiles.tile_rows(copies, ["grp"], ["value"], 3))
+    assert sum(sizes) == 400_000 and max(sizes) < 400_000 / 3
+
+
+def test_an_understated_row_count_cannot_inflate_the_broadcast(skewed, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_BUCKETS", 64)
+    with pytest.raises(ValueError, match="too many"):
+        OrderedBuckets.of(skewed, ["grp"], ["value", "id"], row_count=10)
+
+
 def test_buckets_spread_a_large_group_with_a_frequent_value(skewed):
     bucketed = OrderedBuckets.of(skewed, ["grp"], ["value", "id"]).assign(skewed)
     assert bucketed.groupBy("grp", "_bucket").count().agg(F.max("count")).first()[0] < 9000 / 10
@@ -121,6 +133,17 @@ def test_checkpoints_are_reliable_ones_in_the_shared_folder(spark):
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
 
 
+def test_checkpoints_follow_the_sessions_setting():
+    moves = []
+    context = SimpleNamespace(
+        getCheckpointDir=lambda: "hdfs://a/old/1f", setCheckpointDir=moves.append
+    )
+    for folder in ("hdfs:///old/", "hdfs:///new"):
+        session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
+        assert shared_folder(session) == folder
+    assert moves == ["hdfs:///new"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
