@@ -19,7 +19,7 @@ from liftgate.functions.sql import summarize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A task hands its partial sums on when it holds this many groups.
-MAX_OPEN_GROUPS = 10_000
+MAX_OPEN_GROUPS = 30_000
 
 # The most cells that the incidence matrix of a block of baskets may have.
 MAX_INCIDENCE_CELLS = 1 << 24
@@ -66,8 +66,8 @@ def sum_blocks(
 ) -> DataFrame:
     """Per group, the ``sums`` of an additive ``statistic`` over blocks of its rows.
 
-    The rows are not shuffled. Each task reduces what it reads to one vector per group, and the
-    vectors are added up element by element, so a group of any size spreads over all tasks.
+    The rows are not shuffled. Each task reduces what it reads to one vector per group, as in any
+    partial aggregation, and a group's vectors are then added up as they stream by.
     """
     keys = list(keys)
     schema = StructType([rows.schema[key] for key in keys]).add("sums", ArrayType(DoubleType()))
@@ -88,10 +88,15 @@ def sum_blocks(
                 totals = {}
         yield emit(totals)
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            key = tuple(batch[name][0].as_py() for name in keys)
+            total += batch["sums"].flatten().to_numpy().reshape(batch.num_rows, -1).sum(axis=0)
+        yield emit({key: total})
+
     partial = rows.select(*keys, *columns).mapInArrow(reduce_partition, schema)
-    elements = partial.selectExpr(*keys, "posexplode(sums)")
-    totals = summarize(elements, [*keys, "pos"], col="sum(col)")
-    return summarize(totals, keys, sums="sort_array(collect_list(struct(pos, col))).col")
+    return partial.groupBy(*keys).applyInArrow(add_up, schema)
 
 
 def _positions_by_key(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:

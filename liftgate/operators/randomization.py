@@ -60,7 +60,9 @@ def aa_split_tests(fact: DataFrame) -> DataFrame:
 
 def bootstrap_lift_interval(fact: DataFrame, keys: Sequence[str] = EXPERIMENT) -> DataFrame:
     """The lift with its bootstrap standard error and percentile interval, the same in every run."""
-    lifts = proportion_lift(hit_counts(fact, keys))
+    # A row is few bytes but many draws, so the tasks are not left to be sized by bytes.
+    tasks = fact.sparkSession.sparkContext.defaultParallelism
+    lifts = proportion_lift(hit_counts(fact, keys)).repartition(tasks)
     boot = per_summary(bootstrap_lift, "array<double>", *_ARMS)
     return lifts.withColumn("boot", boot).selectExpr(
         *keys, "conversion_lift", "boot[0] AS boot_se", "boot[1] AS ci_lower", "boot[2] AS ci_upper"
