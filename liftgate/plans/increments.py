@@ -33,27 +33,41 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 def revise_users(warehouse: Warehouse, source: str, revisions: DataFrame) -> DataFrame:
     """Merge corrections, new users and withdrawals into ``live.users``, and return its rows.
 
-    The first run fills the table from the raw files. ``revisions`` must hold each revised user's
-    whole history, since its latest entry wins. Merging the same revisions again changes nothing.
+    The first run fills the table from the raw files. The revisions in force are remembered in
+    ``live.applied_revisions``, so one that is merged again, or after a newer one, changes nothing.
+    A user who returns after their withdrawal was merged comes back without features.
     """
     table = warehouse.table("live.users", MEMBER)
     if not table.exists():
         table.replace(derive(read_source(warehouse.spark, source), row_state="'unchanged'"))
-    latest = measure(latest_revisions(revisions))
+    applied = warehouse.table("live.applied_revisions", MEMBER)
+    latest = measure(revisions_in_force(applied, revisions))
     touched = latest.rows.select(*EXPERIMENT).distinct()
     candidates = lookup_join(table.read(), touched, EXPERIMENT, "left_semi")
     table.replace_keys(latest.rows, revised_rows(candidates, latest))
+    applied.upsert(latest.rows)
     return table.read()
 
 
+def revisions_in_force(known: StoredTable, revisions: DataFrame) -> DataFrame:
+    """For each user in ``revisions``, the latest of their revisions there and in ``known``."""
+    latest = latest_revisions(revisions)
+    if not known.exists():
+        return latest
+    arrived = measure(latest)
+    stored = lookup_join(known.read(), arrived, MEMBER, "left_semi")
+    return latest_revisions(stored.unionByName(arrived.rows))
+
+
 def refresh_readout(
     warehouse: Warehouse, source: str, revisions: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Recompute only the revised experiments, and upsert or delete their stored results.
 
     The first run publishes the readout of the unrevised files as ``live.experiment_readout``, and
-    notes its decisions in ``live.first_decisions``. Returns the whole table, with that
-    ``previous_decision`` and whether the row was ``refreshed``.
+    notes its decisions in ``live.first_decisions``. ``revisions`` must hold the whole feed of each
+    experiment that it names. Returns the whole table, with that ``previous_decision`` and whether
+    the row was ``refreshed``.
     """
     raw = read_source(warehouse.spark, source)
     table = warehouse.table("live.experiment_readout", EXPERIMENT)

@@ -8,8 +8,9 @@ from liftgate.distributed.checkpoints import measure
 from liftgate.distributed.joins import lookup_join
 from liftgate.functions.sql import HOUR_MICROS, derive, extent
 from liftgate.operators.events import screen_events
-from liftgate.operators.repairs import MISSING_FIELD, latest_revisions
+from liftgate.operators.repairs import MISSING_FIELD
 from liftgate.operators.staging import stage_experiment
+from liftgate.plans.increments import revisions_in_force
 from liftgate.sources.schemas import MEMBER
 from liftgate.sources.tables import StoredTable
 from liftgate.sources.warehouse import Warehouse
@@ -77,11 +78,6 @@ def track_revisions(warehouse: Warehouse, source: str, pace: Pace = CATCH_UP) ->
     table = warehouse.table("live.current_revisions", MEMBER)
 
     def write(batch: DataFrame, label: str) -> None:
-        latest = latest_revisions(batch)
-        if table.exists():
-            arrived = measure(latest)
-            stored = lookup_join(table.read(), arrived, MEMBER, "left_semi")
-            latest = latest_revisions(stored.unionByName(arrived.rows))
-        table.upsert(latest, label)
+        table.upsert(revisions_in_force(table, batch), label)
 
     return start(open_stream(warehouse, source, "user_revisions", pace), write, table, pace)

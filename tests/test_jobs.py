@@ -18,7 +18,7 @@ from liftgate.sources.readers import EmptyInputError, InputError, read_table, ta
 from liftgate.sources.tables import StoredTable
 from tests.catalog import STATEMENTS
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import at, by_key, user, write_rows
+from tests.rows import at, by_key, frame, user, write_rows
 
 
 @pytest.fixture
@@ -164,6 +164,16 @@ def test_applying_revisions_again_changes_nothing(spark, warehouse, odd_dir, use
     assert_same_rows(job(warehouse, users_path, revisions.union(revisions)), once)
 
 
+def test_an_older_revision_that_is_merged_later_does_not_win(spark, warehouse, tmp_path):
+    source = write_rows(tmp_path / "users", "experiment_users", [user(1, 1), user(2, 0)])
+    newer = [user(1, 1, conversion=1, revision_id=1), user(2, 0, is_deleted=True, revision_id=2)]
+    older = [user(1, 1, revision_id=3), user(2, 0, revision_id=4)]
+    for piece, day in ((newer, 2), (older, 1)):
+        feed = frame(spark, "user_revisions", [row | {"revised_at": at(days=day)} for row in piece])
+        merged = increments.revise_users(warehouse, source, feed)
+    assert merged.select("user_id", "conversion").collect() == [(1, 1)]
+
+
 def test_a_refresh_recomputes_only_the_revised_experiments(spark, warehouse, tmp_path):
     def source(name: str, conversion: int) -> str:
         arms = {"kept": (0, 1), "lost": (0, 1), "gained": (1, 1)}
