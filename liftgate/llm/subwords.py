@@ -45,6 +45,11 @@ def read_tokenizer(path: str | None = None) -> str:
     return file.read_text(encoding="utf-8")
 
 
+def vocabulary_size(definition: str) -> int:
+    """One more than the tokenizer's greatest id."""
+    return max(Tokenizer.from_str(definition).get_vocab().values()) + 1
+
+
 class PreTokenizer:
     """The steps of a tokenizer that come before its merges.
 
