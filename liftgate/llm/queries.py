@@ -5,15 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftgate.functions.sql import derive
-from liftgate.llm import decontamination, jaccard, packing, quality, repeated_spans, token_counts
+from liftgate.llm import (
+    decontamination,
+    html_text,
+    jaccard,
+    language_model,
+    packing,
+    quality,
+    repeated_spans,
+    surrogates,
+    token_counts,
+    toxicity,
+    unigrams,
+)
 from liftgate.sources.readers import table_path
 
+SURROGATE_KEY_SETTING = "spark.liftgate.surrogates.secret"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read ``documents``, ``labels``, ``pages`` or ``benchmark`` with all its columns."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether it is in the fifth whose labels were not learned."""
+    docs = derive(_texts(spark, data_dir), held_out=_in_fold(0, of=5))
+    return toxicity.score_toxicity(docs, toxicity_model(spark, data_dir)).drop("text")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability by word counts and by the model, both without one seventh."""
+    docs = derive(_texts(spark, data_dir), held_out=_in_fold(2, of=7), key="xxhash64(doc_id, text)")
+    baseline = unigrams.score_unigrams(docs, training="NOT held_out")
+    scores = language_model.score_texts(docs.drop("doc_id"), training="NOT held_out")
+    return baseline.join(scores.drop("held_out").dropDuplicates(["key"]), "key").drop("key")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's title and visible text."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return derive(html_text.extract_text(pages), n_chars="bigint(length(text))").drop("html")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether it is too short or repetitive, and whether it is kept."""
     return quality.judge_quality(_texts(spark, data_dir)).selectExpr(
@@ -40,6 +74,13 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.selectExpr("doc_id", "n_words", "n_removed", f"sha2({spaced}, 256) AS kept_sha256")
 
 
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and which kinds it had."""
+    replaced = surrogates.replace_personal_data(_texts(spark, data_dir), surrogate_key(spark))
+    kinds = "array_join(sort_array(array_distinct(entities.kind)), ',') AS kinds"
+    return replaced.selectExpr("doc_id", "text", "n_entities", kinds)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document quotes benchmark items, and a digest of which."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -73,5 +114,20 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return packing.pack_pieces(pieces.selectExpr(*columns), capacity=2048)
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.FactorizationMachine:
+    """The model learned from four fifths of the labels. The others are left to test it."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {_in_fold(0, of=5)}")
+    return toxicity.train_toxicity(_texts(spark, data_dir), labels)
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. The default is public, and fit only for trying things."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, "public example key")
+
+
+def _in_fold(fold: int, of: int) -> str:
+    return f"(crc32(string(doc_id)) % {of} <=> {fold})"
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir).select("doc_id", "text")

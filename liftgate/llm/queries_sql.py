@@ -5,20 +5,6 @@ _ALPHANUMERIC_WORDS = r"regexp_extract_all({}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
 _TEXT = "coalesce(text, '')"
 _LOWERED = f"translate({_TEXT}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
-# The columns of language_model_scores that do not depend on the trained model.
-UNIGRAM_BASELINE = f"""
-WITH tokens AS (
-    SELECT doc_id, held_out, unnest(list_append({_WORDS.format(_LOWERED)}, ' ')) AS token
-    FROM documents JOIN folds USING (doc_id)
-),
-counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token),
-totals AS (SELECT coalesce(sum(seen), 0)::BIGINT AS train_tokens, count(*) AS kinds FROM counts)
-SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
-    sum(log10((coalesce(seen, 0) + 1) / (train_tokens + kinds + 1))) AS base_score
-FROM tokens LEFT JOIN counts USING (token), totals
-GROUP BY doc_id, held_out, train_tokens
-"""
-
 # The columns of quality_verdicts before the verdict.
 QUALITY_COUNTS = f"""
 WITH texts AS (SELECT doc_id, {_TEXT} AS body, {_WORDS.format(_TEXT)} AS words FROM documents),
