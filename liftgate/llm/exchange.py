@@ -18,8 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from liftgate.distributed.joins import shuffle_partitions
-from liftgate.llm.arrays import offsets_of, runs, stable_order
-from liftgate.llm.batches import map_texts, to_binaries
+from liftgate.llm.arrays import mix, offsets_of, runs, stable_order
+from liftgate.llm.batches import map_texts, to_binaries, to_lists
 
 # There is one bucket for this much text, so a bucket's size does not grow with the corpus.
 BUCKET_BYTES = 4 * 1024**2
@@ -37,35 +37,55 @@ class Records(NamedTuple):
         return Records(*(column[chosen] for column in self))
 
 
-def reduce_by_hash(
-    docs: DataFrame,
-    emit: Callable[[list[bytes], np.ndarray], Records],
-    reduce: Callable[[Records], Mapping[str, object]],
-    schema: str,
-) -> DataFrame:
-    """Bring records with equal hashes together, and return the rows that ``reduce`` makes of them.
-
-    ``emit`` gets the texts and ids of a slice, without repeated rows or rows that have no id. It
-    must emit each hash only a few times per slice, which keeps frequent hashes from filling a
-    bucket. ``reduce`` gets one bucket at a time, sorted by hash.
-    """
-    identified = docs.where("doc_id IS NOT NULL")
-    text_bytes = identified.selectExpr("sum(octet_length(text))").first()[0] or 0
-    buckets = max(text_bytes // BUCKET_BYTES + 1, shuffle_partitions(docs.sparkSession))
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def send(texts: list[bytes], doc_ids: pa.Array) -> Mapping[str, object]:
-        distinct_texts, ids = zip(*dict.fromkeys(zip(texts, doc_ids.to_pylist())))
-        return _pack(emit(list(distinct_texts), np.array(ids, np.int64)), buckets)
-
-    def receive(parcels: pa.Table) -> pa.Table:
-        records = _unpack(parcels)
-        ordered = records.take(stable_order(records.hashes))
-        return pa.Table.from_pydict(reduce(ordered), arrow_schema)
-
-    parcel = "bucket long, hashes binary, doc_ids binary, numbers binary"
-    parcels = map_texts(identified, send, parcel, "text", F.col("doc_id").cast("long"))
-    return parcels.groupBy("bucket").applyInArrow(receive, schema)
+class Exchange:
+    """The buckets of one corpus. Rows without a ``doc_id`` take no part."""
+
+    def __init__(self, docs: DataFrame) -> None:
+        self._docs = docs.where("doc_id IS NOT NULL")
+        text_bytes = self._docs.selectExpr("sum(octet_length(text))").first()[0] or 0
+        self.buckets = max(text_bytes // BUCKET_BYTES + 1, shuffle_partitions(docs.sparkSession))
+
+    def reduce_by_hash(
+        self,
+        emit: Callable[[list[bytes], np.ndarray], Records],
+        reduce: Callable[[Records], Mapping[str, object]],
+        schema: str,
+    ) -> DataFrame:
+        """Bring records with equal hashes together, and return the rows ``reduce`` makes of them.
+
+        ``emit`` gets the texts and ids of a slice, without repeated rows. It must emit each hash
+        only a few times per slice, which keeps frequent hashes from filling a bucket. ``reduce``
+        gets one bucket at a time, sorted by hash.
+        """
+        buckets, arrow_schema = self.buckets, to_arrow_schema(StructType.fromDDL(schema))
+
+        def send(texts: list[bytes], doc_ids: pa.Array) -> Mapping[str, object]:
+            distinct_texts, ids = zip(*dict.fromkeys(zip(texts, doc_ids.to_pylist())))
+            return _pack(emit(list(distinct_texts), np.array(ids, np.int64)), buckets)
+
+        def receive(parcels: pa.Table) -> pa.Table:
+            records = _unpack(parcels)
+            ordered = records.take(stable_order(records.hashes))
+            return pa.Table.from_pydict(reduce(ordered), arrow_schema)
+
+        parcel = "bucket long, hashes binary, doc_ids binary, numbers binary"
+        parcels = map_texts(self._docs, send, parcel, "text", F.col("doc_id").cast("long"))
+        return parcels.groupBy("bucket").applyInArrow(receive, schema)
+
+
+def to_parcels(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> dict[str, object]:
+    """For a further shuffle: one row per ``bucket`` of the keys, with a list of each column."""
+    bucket = mix(keys) % np.uint64(buckets)
+    order = stable_order(bucket << 32)
+    starts, sizes = runs(bucket[order])
+    lists = {name: to_lists(column[order], offsets_of(sizes)) for name, column in columns.items()}
+    return {"bucket": bucket[order[starts]].view(np.int64), **lists}
+
+
+def from_parcels(parcels: pa.Table) -> pa.Table:
+    """The rows that :func:`to_parcels` has packed."""
+    names = [name for name in parcels.column_names if name != "bucket"]
+    return pa.table({name: pc.list_flatten(parcels[name]) for name in names})
 
 
 def _pack(records: Records, buckets: int) -> dict[str, object]:

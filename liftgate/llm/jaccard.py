@@ -32,7 +32,7 @@ from liftgate.functions.sql import derive, summarize
 from liftgate.llm.arrays import changes, offsets_of, runs, stable_order
 from liftgate.llm.batches import map_texts, to_lists
 from liftgate.llm.components import connected_components
-from liftgate.llm.exchange import Records, reduce_by_hash
+from liftgate.llm.exchange import Exchange, Records
 from liftgate.llm.scratch import Scratch
 from liftgate.llm.words import Words
 
@@ -138,7 +138,7 @@ def _loners(texts: DataFrame, ngram: int, least: Fraction) -> DataFrame:
         return dict(zip(totals.column_names, totals.columns))
 
     schema = "doc_id long, n_shingles long, count_all long"
-    partial_counts = reduce_by_hash(texts, columns, count_own, schema)
+    partial_counts = Exchange(texts).reduce_by_hash(columns, count_own, schema)
     counts = summarize(partial_counts, ["doc_id", "n_shingles"], own="sum(count_all)")
     too_few = f"(n_shingles - own) * {least.denominator} < n_shingles * {least.numerator}"
     repeated_ids = texts.groupBy("doc_id").count().where("count > 1")

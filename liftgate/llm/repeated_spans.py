@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from liftgate.functions.sql import derive, summarize
 from liftgate.llm.arrays import HashTable, changes, covered, mix, runs, stable_order
 from liftgate.llm.batches import free_name, map_texts, to_lists, with_text_columns
-from liftgate.llm.exchange import Records, reduce_by_hash
+from liftgate.llm.exchange import Exchange, Records
 from liftgate.llm.scratch import Scratch
 from liftgate.llm.words import Words
 
@@ -52,7 +52,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     found = free_name(docs, "found")
     with Scratch(docs.sparkSession) as scratch:
         schema = "bundle long, position int, doc_id long, shift int"
-        graph = scratch.table(reduce_by_hash(docs, partial(_kmers, window), _shared_edges, schema))
+        shared = Exchange(docs).reduce_by_hash(partial(_kmers, window), _shared_edges, schema)
+        graph = scratch.table(shared)
         walks = graph.where("doc_id IS NOT NULL").select("bundle", "doc_id", "shift").distinct()
         paths = _compact(graph.where("doc_id IS NULL"))
         located = scratch.table(walks).join(scratch.table(paths), "bundle")
