@@ -36,7 +36,18 @@ def per_summary(function: Callable, result_type: str, *arguments: str) -> Column
     return F.arrow_udf(apply, spark_type)(*map(F.expr, arguments))
 
 
-def _as_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
+def per_batch(function: Callable, *arguments: str) -> Column:
+    """Call a function of numeric arrays once per Arrow batch. Each row of its result is an array."""
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        results = function(*(column.to_numpy(zero_copy_only=False) for column in columns))
+        offsets = np.arange(len(results) + 1, dtype=np.int32) * results.shape[1]
+        return pa.ListArray.from_arrays(offsets, results.ravel())
+
+    return F.arrow_udf(apply, ArrayType(DoubleType()))(*map(F.expr, arguments))
+
+
+def as_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
     """Numeric columns without nulls, as a matrix of doubles."""
     return np.array([batch[name].to_numpy() for name in columns], dtype=float).T
 
@@ -53,7 +64,7 @@ def fit_blocks(
 
     def fit_group(group: pa.Table) -> pa.Table:
         key = {name: group[name][0].as_py() for name in keys}
-        return pa.Table.from_pylist([key | fit(_as_matrix(group, columns), **key)], arrow_schema)
+        return pa.Table.from_pylist([key | fit(as_matrix(group, columns), **key)], arrow_schema)
 
     return rows.select(*keys, *columns).groupBy(*keys).applyInArrow(fit_group, schema)
 
@@ -80,7 +91,7 @@ def sum_blocks(
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[tuple, np.ndarray] = {}
         for batch in batches:
-            matrix = _as_matrix(batch, columns)
+            matrix = as_matrix(batch, columns)
             for key, positions in _positions_by_key(batch, keys):
                 totals[key] = totals.get(key, 0) + statistic(matrix[positions])
             if len(totals) >= MAX_OPEN_GROUPS:

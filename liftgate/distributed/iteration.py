@@ -7,14 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from liftgate.distributed.checkpoints import Measured, checkpoint, size_of
+from liftgate.functions.solvers import NotConvergedError
 
 MAX_PASSES = 100
 
 
-class NotConvergedError(RuntimeError):
-    """A fit was still moving after its last allowed pass."""
-
-
 def iterate(start: DataFrame, step: Callable[[Measured], DataFrame]) -> Measured:
     """Apply ``step`` to the rows of a state table until all of them are ``settled``.
 

@@ -108,16 +108,21 @@ def fit_ridge(
 
 
 def fit_logistic(
-    rows: DataFrame, keys: Sequence[str], label: str, predictors: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    label: str,
+    predictors: Sequence[str],
+    pilot_rows: int | None = None,
 ) -> Measured:
     """Minimize log loss plus half the squared slopes per group, by Newton's method.
 
     Each row must carry its group's ``group_rows`` and ``group_hits``, the number of rows and of
     0/1 labels that are 1. A group with only one label has no optimum and is left out.
 
-    A group of up to ``PILOT_ROWS`` is solved outright in one task. A larger one only takes its
-    starting point from a pilot of that size, and is then brought to the optimum of *all* its rows
-    by Newton passes in which every task sums its own part; two or three are usually enough.
+    A group of up to ``pilot_rows``, by default ``PILOT_ROWS``, is solved outright in one task. A
+    larger one only takes its starting point from a pilot of that size, and is then brought to the
+    optimum of *all* its rows by Newton passes in which every task sums its own part. Both stop at
+    the same tolerance, so the bound changes the cost and not the result.
 
     Returns ``coefficients`` (intercept first), the summed log ``loss`` and the two counts.
     """
@@ -141,8 +146,9 @@ def fit_logistic(
         stepped = null_safe_join(sums, state.rows, keys, "inner").withColumn("step", step)
         return stepped.select(*keys, *counts, "step.*")
 
-    pilots = usable.where(f"rand(0) * group_rows < {PILOT_ROWS}")
-    whole = f"group_rows <= {PILOT_ROWS}"
+    pilot_rows = pilot_rows or PILOT_ROWS
+    pilots = usable.where(f"rand(0) * group_rows < {pilot_rows}")
+    whole = f"group_rows <= {pilot_rows}"
     share = "(group_hits / group_rows)"
     # A pilot's optimum has to beat predicting the group's share for everyone, or it is walked back.
     start = derive(

@@ -9,6 +9,7 @@ from __future__ import annotations
 import sys
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark import cloudpickle
 
 # Tasks get these functions by value, so executors need not have the package installed.
@@ -17,6 +18,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Log odds, in standard deviations from the mode, at which a Beta posterior is tabulated.
 _GRID = np.linspace(-9.0, 9.0, 181)
 
+# So many posteriors are tabulated at once, which keeps their grids in the processor's cache.
+_BLOCK_ROWS = 256
+
 
 def bootstrap_lift(n_c: int, x_c: int, n_t: int, x_t: int, draws: int = 20_000) -> list[float]:
     """The bootstrap's standard error and 95% interval of the lift. The counts are the seed."""
@@ -44,33 +48,50 @@ def permutation_p_value(n_c: int, x_c: int, n_t: int, x_t: int) -> float:
     return min(1.0, extreme / weights.sum())
 
 
-def posterior_chances(n_c: int, x_c: int, n_t: int, x_t: int, margin: float) -> list[float]:
-    """The chances that the treated rate exceeds the control rate at all, and by ``margin``.
+def posterior_chances(
+    n_c: ArrayLike, x_c: ArrayLike, n_t: ArrayLike, x_t: ArrayLike, margin: ArrayLike
+) -> np.ndarray:
+    """Per experiment, the chances that treatment beats control at all, and by ``margin``.
 
     The wider posterior's distribution function is integrated over the narrower one, on a grid of
     log odds, where even a posterior pressed against 0 or 1 is smooth.
     """
-    (control, control_mass), (treated, treated_mass) = _tabulate(n_c, x_c), _tabulate(n_t, x_t)
-    shifts = np.array([[0.0], [margin]])
-    if _variance(n_c, x_c) <= _variance(n_t, x_t):
-        chances = 1 - _share_below(control + shifts, treated, treated_mass) @ control_mass
-    else:
-        chances = _share_below(treated - shifts, control, control_mass) @ treated_mass
-    return chances.clip(0, 1).tolist()
-
-
-def _tabulate(users: int, hits: int) -> tuple[np.ndarray, np.ndarray]:
-    a, b = 1.0 + hits, 1.0 + (users - hits)
+    rows = np.column_stack([n_c, x_c, n_t, x_t, margin]).astype(float)
+    blocks = np.split(rows, range(_BLOCK_ROWS, len(rows), _BLOCK_ROWS))
+    return np.concatenate([_chances(*block.T[:, :, None]) for block in blocks])
+
+
+def _chances(
+    n_c: np.ndarray, x_c: np.ndarray, n_t: np.ndarray, x_t: np.ndarray, margin: np.ndarray
+) -> np.ndarray:
+    over_control = _variance(n_c, x_c) <= _variance(n_t, x_t)
+    control, treated = np.stack([n_c, x_c]), np.stack([n_t, x_t])
+    log_odds, mass = _tabulate(*np.where(over_control, control, treated))
+    wider = _tabulate(*np.where(over_control, treated, control))
+    rates, shifts = 1 / (1 + np.exp(-log_odds)), (0, np.where(over_control, margin, -margin))
+    below = np.column_stack([np.vecdot(_share_below(rates + s, *wider), mass) for s in shifts])
+    return np.where(over_control, 1 - below, below).clip(0, 1)
+
+
+def _tabulate(users: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, evenly spaced log odds and the posterior's mass at each."""
+    a, b = 1 + hits, 1 + (users - hits)
     log_odds = np.log(a / b) + _GRID * (1 / a + 1 / b) ** 0.5
     odds = np.exp(log_odds)
     log_density = -a * np.log1p(1 / odds) - b * np.log1p(odds)
-    mass = np.exp(log_density - log_density.max())
-    return odds / (1 + odds), mass / mass.sum()
+    mass = np.exp(log_density - log_density.max(axis=1, keepdims=True))
+    return log_odds, mass / mass.sum(axis=1, keepdims=True)
 
 
-def _share_below(limits: np.ndarray, rates: np.ndarray, mass: np.ndarray) -> np.ndarray:
-    return np.interp(limits, rates, mass.cumsum() - mass / 2, left=0.0, right=1.0)
+def _share_below(rates: np.ndarray, log_odds: np.ndarray, mass: np.ndarray) -> np.ndarray:
+    """Each row's tabulated distribution function, interpolated at that row's rates."""
+    rates, first, last = rates.clip(1e-300, 1 - 1e-16), log_odds[:, :1], log_odds[:, -1:]
+    places = ((np.log(rates / (1 - rates)) - first) / (last - first)).clip(0, 1) * (len(_GRID) - 1)
+    cells = np.minimum(places.astype(int), len(_GRID) - 2)
+    shares = mass.cumsum(axis=1) - mass / 2
+    low, high = (np.take_along_axis(shares, cells + side, axis=1) for side in (0, 1))
+    return low + (high - low) * (places - cells)
 
 
-def _variance(users: int, hits: int) -> float:
+def _variance(users: np.ndarray, hits: np.ndarray) -> np.ndarray:
     return (hits + 1) * (users - hits + 1) / ((users + 2) ** 2 * (users + 3))

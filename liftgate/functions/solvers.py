@@ -11,13 +11,15 @@ from pyspark import cloudpickle
 # Tasks get these functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Newton's method squares its error, so the point after a step this small is good to about 1e-8.
-# Within one block a further step costs nothing, so those fits go on to full precision.
-STEP_TOLERANCE = 1e-4
-LOCAL_STEP_TOLERANCE = 1e-7
+# Newton's method squares its error, so the point after a step this small is good to about 1e-12.
+STEP_TOLERANCE = 1e-6
 MAX_LOCAL_STEPS = 100
 
 
+class NotConvergedError(RuntimeError):
+    """A fit was still moving after its last allowed step."""
+
+
 def with_intercept(columns: np.ndarray) -> np.ndarray:
     """The columns behind a column of ones, each contiguous in memory."""
     design = np.ones((len(columns), columns.shape[1] + 1), order="F")
@@ -60,11 +62,7 @@ def _logistic_sums(label: np.ndarray, log_odds: np.ndarray, design: np.ndarray)
 
 
 def newton_step(
-    sums: list[float],
-    coefficients: list[float],
-    fallback: list[float],
-    objective: float,
-    tolerance: float = STEP_TOLERANCE,
+    sums: list[float], coefficients: list[float], fallback: list[float], objective: float
 ) -> dict:
     """The state of a penalized logistic fit after seeing :func:`logistic_sums` at ``coefficients``.
 
@@ -79,7 +77,7 @@ def newton_step(
         return _state((point + fallback) / 2, fallback, objective, loss, settled=False)
     step = np.linalg.solve(hessian + np.diag(penalized + 1e-12), gradient + penalized * point)
     loss_after = loss - step @ (gradient - hessian @ step / 2)
-    return _state(point - step, point, reached, loss_after, np.abs(step).max() < tolerance)
+    return _state(point - step, point, reached, loss_after, np.abs(step).max() < STEP_TOLERANCE)
 
 
 def logistic_fit(block: np.ndarray, share: float) -> dict:
@@ -95,34 +93,37 @@ def logistic_fit(block: np.ndarray, share: float) -> dict:
     for _ in range(MAX_LOCAL_STEPS if 0 < label.mean() < 1 else 0):
         point = state["coefficients"]
         sums = _logistic_sums(label, design @ point, design)
-        fallback, objective = state["fallback"], state["objective"]
-        state = newton_step(sums, point, fallback, objective, LOCAL_STEP_TOLERANCE)
+        state = newton_step(sums, point, state["fallback"], state["objective"])
         if state["settled"]:
             break
     return state
 
 
-def seed_centres(points: np.ndarray, clusters: int, seed: int) -> dict:
-    """Starting ``centres`` for k-means, and the share of the points' spread that they leave.
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """From each point to each centre. What is only rounding noise becomes 0."""
+    squares = (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)
+    return np.where(squares > 1e-10, squares, 0.0)
+
 
-    They are drawn as in k-means++ (Arthur and Vassilvitskii, 2007) and then moved to their means.
-    There are fewer than ``clusters`` if there are fewer distinct points.
+def weighted_centres(
+    points: np.ndarray, weights: np.ndarray, clusters: int, seed: int
+) -> np.ndarray:
+    """A k-means solution for a few weighted points.
+
+    The centres are drawn as in k-means++ (Arthur and Vassilvitskii, 2007) and then moved to their
+    means. There are fewer than ``clusters`` if there are fewer distinct points.
     """
-    random = np.random.default_rng(seed)
-    centres = points[random.integers(len(points), size=1)]
-    gaps = ((points - centres[0]) ** 2).sum(axis=1)
-    while len(centres) < clusters and gaps.any():
-        centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
-        gaps = np.minimum(gaps, ((points - centres[-1]) ** 2).sum(axis=1))
+    random, centres, chances = np.random.default_rng(seed), points[:0], weights
+    while len(centres) < clusters and chances.any():
+        centres = np.vstack([centres, random.choice(points, p=chances / chances.sum())])
+        chances = weights * squared_distances(points, centres).min(axis=1)
     for _ in range(MAX_LOCAL_STEPS):
-        nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-        members = np.eye(len(centres))[nearest].T
+        members = np.eye(len(centres))[squared_distances(points, centres).argmin(axis=1)].T * weights
         sizes = members.sum(axis=1, keepdims=True)
         before, centres = centres, np.where(sizes, members @ points / sizes.clip(min=1), centres)
-        if np.abs(centres - before).max() < 0.005:
+        if np.array_equal(centres, before):
             break
-    left = ((points - centres[nearest]) ** 2).sum() / max((points**2).sum(), 1.0)
-    return {"centres": sorted(centres.tolist()), "spread_left": left}
+    return centres
 
 
 def raking_weights(control: list[int], treated: list[int]) -> list[float]:
@@ -137,9 +138,9 @@ def raking_weights(control: list[int], treated: list[int]) -> list[float]:
     for _ in range(MAX_LOCAL_STEPS):
         step = design @ np.linalg.solve((design.T * fitted) @ design, (treated - fitted) @ design)
         fitted *= np.exp(step / max(np.abs(step).max(), 1.0))
-        if np.abs(step).max() < LOCAL_STEP_TOLERANCE:
-            break
-    return (fitted / control).tolist()
+        if np.abs(step).max() < STEP_TOLERANCE:
+            return (fitted / control).tolist()
+    raise NotConvergedError(f"The raking weights did not settle in {MAX_LOCAL_STEPS} steps")
 
 
 def _penalized(size: int) -> np.ndarray:

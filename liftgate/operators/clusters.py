@@ -4,23 +4,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.blocks import fit_blocks
 from liftgate.distributed.checkpoints import checkpoint
-from liftgate.distributed.iteration import MAX_PASSES, NotConvergedError
-from liftgate.distributed.regression import PILOT_ROWS, standardize_overall
-from liftgate.functions.solvers import seed_centres
-from liftgate.functions.sql import array, double, summarize, weighted_sum
+from liftgate.distributed.iteration import MAX_PASSES
+from liftgate.distributed.regression import standardize_overall
+from liftgate.distributed.seeding import seed_centres
+from liftgate.functions.solvers import NotConvergedError
+from liftgate.functions.sql import array, derive, double, summarize, weighted_sum
 from liftgate.operators.counts import CONVERSION_COUNTS, CONVERSION_HITS, sums
 from liftgate.operators.inference import proportion_lift
 from liftgate.sources.schemas import EXPERIMENT, FEATURES
 
-# k-means only finds a local optimum, so it starts from the best of this many seedings.
-SEEDINGS = 8
-
 Centres = list[list[float]]
 
 
@@ -35,11 +31,12 @@ def feature_cluster_segments(
 
     The clusters are learned over all experiments together, so a ``cluster_id`` means the same kind
     of user everywhere. Lloyd's passes run over all rows until each ``centre`` lies within
-    ``tolerance`` of the mean of its rows. Good seeds make that about two passes, so nothing has to
-    be cached, and the last pass also gives the counts.
+    ``tolerance`` of the mean of its rows, and the last pass also gives the counts. The result does
+    not depend on the order or the partitioning of the rows.
     """
-    rows, overall = standardize_overall(fact, features, size="count(*)")
-    centres = _seeds(rows, overall.size, features, clusters)
+    hashed = derive(fact, row_hash=f"xxhash64({', '.join([*keys, 'user_id', *features])})")
+    rows, _ = standardize_overall(hashed, features)
+    centres = seed_centres(rows, features, "row_hash", clusters)
     for moves in range(MAX_PASSES):
         counts = checkpoint(_cluster_counts(rows, centres, features, keys))
         means = _cluster_means(counts, centres, features)
@@ -56,20 +53,6 @@ def feature_cluster_segments(
     raise NotConvergedError(f"The cluster centres did not settle in {MAX_PASSES} passes")
 
 
-def _seeds(rows: DataFrame, row_count: int, features: Sequence[str], clusters: int) -> Centres:
-    """Where the passes start: the best of several seedings, each on a draw of bounded size."""
-    drawn = rows.where(f"rand(0) * {row_count} < {PILOT_ROWS // SEEDINGS}")
-    seedings = fit_blocks(
-        drawn.selectExpr(*features, f"explode(sequence(1, {SEEDINGS})) AS seed"),
-        ["seed"],
-        features,
-        partial(seed_centres, clusters=clusters),
-        "centres array<array<double>>, spread_left double",
-    )
-    best = seedings.orderBy("spread_left", "seed").first()
-    return best.centres if best else [[0.0] * len(features)]
-
-
 def _cluster_counts(
     rows: DataFrame, centres: Centres, features: Sequence[str], keys: Sequence[str]
 ) -> DataFrame:

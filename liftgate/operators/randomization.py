@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.blocks import per_summary
+from liftgate.distributed.blocks import per_batch, per_summary
 from liftgate.functions.resampling import bootstrap_lift, permutation_p_value, posterior_chances
 from liftgate.functions.sql import array, computed_once, derive, double, summarize
 from liftgate.operators.counts import hit_counts
@@ -77,7 +77,7 @@ def permutation_test(fact: DataFrame, keys: Sequence[str] = EXPERIMENT) -> DataF
 
 def posterior_win_probability(accepted: DataFrame, keys: Sequence[str] = EXPERIMENT) -> DataFrame:
     """Under flat priors, the chances that the treatment is better, and practically better."""
-    chances = per_summary(posterior_chances, "array<double>", *_ARMS, "practical_threshold_abs")
+    chances = per_batch(posterior_chances, *_ARMS, "practical_threshold_abs")
     mean = "(conv_{0} + 1D) / (n_{0} + 2D)".format
     ordered = derive(
         accepted.withColumn("chances", chances),

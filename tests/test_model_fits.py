@@ -5,10 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from liftgate.functions.solvers import logistic_fit, raking_weights
+from liftgate.functions.solvers import NotConvergedError, logistic_fit, raking_weights
+from liftgate.functions.sql import derive
+from liftgate.operators.clusters import feature_cluster_segments
 from liftgate.queries import effects, gates, reported, reported_sql, subgroups
+from liftgate.queries.inputs import load_fact
 from tests import brute_force
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 from tests.rows import by_key
 
 
@@ -115,6 +118,12 @@ def test_raking_meets_the_margins_of_extreme_tables():
             assert side @ fitted == pytest.approx(side @ treated, rel=1e-8)
 
 
+def test_raking_that_does_not_converge_says_so(monkeypatch):
+    monkeypatch.setattr("liftgate.functions.solvers.MAX_LOCAL_STEPS", 2)
+    with pytest.raises(NotConvergedError):
+        raking_weights([1000, 1], [1, 1000])
+
+
 def test_shrunken_lifts(spark, data_dir):
     results = run_sql(
         f"""SELECT experiment_id, advertiser, conversion_lift, standard_error ** 2 AS noise
@@ -150,3 +159,16 @@ def test_clusters_are_settled_and_counted_exactly(spark, data_dir):
     assert {key: row[3:7] for key, row in found.items()} == {
         key: brute_force.arm_counts(rows) for key, rows in groups
     }
+
+
+def test_clusters_ignore_the_order_of_the_rows_and_find_a_rare_distant_type(spark, sample_dir):
+    usual = load_fact(spark, sample_dir)
+    rare = spark.createDataFrame(usual.take(3), usual.schema)
+    fact = usual.union(derive(rare, experiment_id="'rare'", f1="1e7D", f2="1e7D"))
+    stored, reordered = (
+        feature_cluster_segments(rows).selectExpr("*", "posexplode(centre)").drop("centre")
+        for rows in (fact, fact.repartition(7, "f3").sortWithinPartitions("f4"))
+    )
+    assert_same_rows(reordered, stored)
+    own = stored.where("experiment_id = 'rare'").first().cluster_id
+    assert stored.where(f"cluster_id = {own} AND experiment_id != 'rare'").isEmpty()

@@ -85,6 +85,6 @@ def test_posterior_chances_of_lopsided_arms(margin):
     extremes = [
         (1, 0), (1, 1), (2, 1), (30, 0), (900, 0), (10**9, 0), (10**9, 10**9), (10**9, 10**7)
     ]
-    for control, treated in itertools.product(extremes, repeat=2):
-        arguments = (*control, *treated, margin)
-        assert posterior_chances(*arguments) == simulated_chances(*arguments)
+    cases = [(*a, *b, margin) for a, b in itertools.product(extremes, repeat=2)]
+    for case, chances in zip(cases, posterior_chances(*zip(*cases)).tolist()):
+        assert chances == simulated_chances(*case)
