@@ -52,13 +52,23 @@ def segment_readout(
     return segment_results(check_counts(segment_counts(fact, feature, keys=keys), policy), keys)
 
 
+def registered_decisions(
+    fact: DataFrame,
+    registry: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    features: Sequence[str] = FEATURES,
+) -> DataFrame:
+    """The experiments that can be analysed, graded and decided by their registered settings."""
+    by_default = _assessed(fact, policy, features=features).where("problem IS NULL")
+    own = with_registered_policy(derive(by_default, default_decision="decision"), registry, policy)
+    return rollout_decision(grade_gates(own))
+
+
 def policy_readout(
     fact: DataFrame, registry: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Each experiment's decision under its registered settings, beside that under ``policy``."""
-    by_default = _assessed(fact, policy).where("problem IS NULL")
-    own = with_registered_policy(derive(by_default, default_decision="decision"), registry, policy)
-    return rollout_decision(grade_gates(own)).selectExpr(
+    return registered_decisions(fact, registry, policy).selectExpr(
         "experiment_id",
         "expected_share",
         *LIMITS,
@@ -125,7 +135,7 @@ def portfolio_summary(
     """Experiments, users, decisions and the winners' gains, per team and as team ``ALL``."""
     teams = measure(registry.selectExpr("experiment_id", f"{cleaned('team')} AS owner"))
     rollup = f"explode(array({or_default('owner', 'unassigned')}, 'ALL')) AS team"
-    experiments = lookup_join(_assessed(fact, policy), teams, EXPERIMENT).selectExpr(
+    experiments = _assessed(fact, policy).join(teams.rows, "experiment_id", "left").selectExpr(
         rollup,
         "problem IS NOT NULL AS set_aside",
         "IF(problem IS NULL, rule_no, NULL) AS rule_no",
@@ -146,7 +156,12 @@ def portfolio_summary(
     )
 
 
-def _assessed(fact: DataFrame, policy: Policy, keys: Sequence[str] = EXPERIMENT) -> DataFrame:
+def _assessed(
+    fact: DataFrame,
+    policy: Policy,
+    keys: Sequence[str] = EXPERIMENT,
+    features: Sequence[str] = FEATURES,
+) -> DataFrame:
     """Every experiment with its gates, statistics and decision, and its ``problem`` if any."""
-    graded = grade_gates(with_policy(experiment_statistics(fact, keys=keys), policy))
+    graded = grade_gates(with_policy(experiment_statistics(fact, features, keys), policy))
     return assess(check_counts(graded, policy))

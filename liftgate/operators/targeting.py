@@ -18,8 +18,10 @@ from liftgate.distributed.regression import (
 from liftgate.functions.distributions import lift_variance
 from liftgate.functions.sql import array, computed_once, derive, double, finite, struct, summarize
 from liftgate.operators.counts import ARM_SIZES, BOTH_ARMS, HITS, sums
+from liftgate.operators.decisions import DECISIONS
 from liftgate.operators.inference import lift_interval, proportion_lift
 from liftgate.operators.population import CONVERTED, TREATED, VISITED, fold_of
+from liftgate.operators.readouts import registered_decisions
 from liftgate.operators.settings import with_registered_policy
 from liftgate.policy import DEFAULT_POLICY, Z_95, Policy
 from liftgate.sources.schemas import EXPERIMENT, FEATURES
@@ -48,16 +50,19 @@ def targeted_rollout_policy(
 
     One third of the users fits linear models of conversions and visits in each arm. They give the
     candidate rules "treat if conversion uplift + price * visit uplift > 0". The second third
-    chooses between those, ``everyone`` and ``nobody``. A ``targeted`` rule has to clear the floor
-    by a standard error, and to beat each of those two that keeps the floor beyond chance. The last
-    third has had no say, and gives the figures:
+    makes a ``proposal``: one of those (``targeted``), ``everyone`` or ``nobody``. To be proposed,
+    treating anyone has to clear the floor by a standard error and to add conversions beyond chance;
+    a rule also has to beat ``everyone`` so, if that qualifies. The last third has had no say,
+    and gives the proposal's figures:
 
-    - ``treated_share``, ``conversion_lift`` and ``visit_lift`` of the choice, over treating nobody;
+    - ``treated_share``, ``conversion_lift`` and ``visit_lift``, over treating nobody;
     - ``gain_over_everyone`` in conversions per user, with its 95% interval;
-    - ``guardrail_pass``: whether the choice kept the floor on those unseen users too.
+    - ``guardrail_pass``: whether it kept the floor on those unseen users too.
 
-    ``rollout`` is ``undecided`` where an arm is missing. :func:`apply_rollout_policy` applies the
-    rule, which is given by ``intercept``, ``weights`` and ``centres``.
+    ``rollout`` is the one action to take. It is ``undecided`` where an arm is missing, and
+    ``investigate`` where the data fail a validity check under the registered settings. Otherwise it
+    is the proposal if that kept the floor and added conversions among the unseen users, and else
+    ``nobody``. Its rule is given by ``intercept``, ``weights`` and ``centres``.
     """
     scales = feature_scales(fact, features, EXPERIMENT)
     experiments = measure(with_registered_policy(scales, registry, policy))
@@ -65,25 +70,26 @@ def targeted_rollout_policy(
     rows = standardize(dealt, experiments, features, EXPERIMENT)
     models = measure(_uplift_models(rows.where(f"role = {_LEARN}"), features))
     held_out = lookup_join(rows.where(f"role != {_LEARN}"), models, EXPERIMENT)
-    outcomes = lookup_join(_candidate_outcomes(held_out, features), experiments, EXPERIMENT)
-    choices = experiments.rows.join(_choose(outcomes), "experiment_id", "left")
-    return _report(lookup_join(choices, models, EXPERIMENT), features)
+    outcomes = _candidate_outcomes(held_out, features).join(experiments.rows, "experiment_id")
+    decided = registered_decisions(fact, registry, policy, features)
+    is_valid = (decided["decision"] != DECISIONS["investigate_data"]).alias("is_valid")
+    gates = decided.select(*EXPERIMENT, "srm_status", "balance_status", is_valid)
+    choices = experiments.rows
+    for findings in _choose(outcomes), models.rows, gates:
+        choices = choices.join(findings, "experiment_id", "left")
+    return _report(choices, features)
 
 
 def apply_rollout_policy(
     users: DataFrame, policies: DataFrame, features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """Add ``treat``: whether the experiment's :func:`targeted_rollout_policy` includes the user.
-
-    A policy that did not keep the visit floor on its held-out users treats nobody.
-    """
+    """Add ``treat``: whether the experiment's :func:`targeted_rollout_policy` has the user."""
     rule = ["intercept", "weights", "centres"]
     score = " + ".join(
         f"weights[{i}] * coalesce({finite(feature)} - centres[{i}], 0)"
         for i, feature in enumerate(features)
     )
-    confirmed = policies.where("guardrail_pass").select(*EXPERIMENT, *rule)
-    ruled = lookup_join(users, confirmed, EXPERIMENT)
+    ruled = lookup_join(users, policies.select(*EXPERIMENT, *rule), EXPERIMENT)
     return derive(ruled, treat=f"coalesce(intercept + {score} > 0, false)").drop(*rule)
 
 
@@ -143,15 +149,14 @@ def _candidate_outcomes(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _choose(outcomes: DataFrame) -> DataFrame:
     """Per experiment, the choosing users' best candidate, with the confirming users' figures."""
-    keeps_floor = "visit_lift >= guardrail_visit_floor_abs"
-    everyone_allowed = f"bool_or(candidate = {_EVERYONE} AND {keeps_floor})"
+    worthwhile = f"""visit_lift - visit_error >= guardrail_visit_floor_abs
+        AND conversion_lift > {double(MIN_Z)} * standard_error"""
+    everyone_allowed = f"bool_or(candidate = {_EVERYONE} AND {worthwhile})"
     rivals = derive(outcomes, rival=f"{everyone_allowed} OVER (PARTITION BY experiment_id, role)")
     allowed = f"""CASE candidate
         WHEN {_NOBODY} THEN true
-        WHEN {_EVERYONE} THEN {keeps_floor}
-        ELSE visit_lift - visit_error >= guardrail_visit_floor_abs
-            AND conversion_lift > {double(MIN_Z)} * standard_error
-            AND (gain_over_everyone > {double(MIN_Z)} * gain_error OR NOT rival)
+        WHEN {_EVERYONE} THEN {worthwhile}
+        ELSE {worthwhile} AND (gain_over_everyone > {double(MIN_Z)} * gain_error OR NOT rival)
     END"""
     merit = struct({"allowed": allowed, "value": "conversion_lift", "simplicity": "-candidate"})
     figures = """struct(holdout_users, treated_share, conversion_lift, visit_lift,
@@ -167,21 +172,29 @@ def _choose(outcomes: DataFrame) -> DataFrame:
 
 
 def _report(choices: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Name each choice, and state its rule in the features' own units."""
-    price = f"get({array(map(double, VISIT_PRICES))}, candidate)"
+    """Settle each experiment's action, and state its rule in the features' own units."""
+    price = f"get({array(map(double, VISIT_PRICES))}, action)"
     margin = f"{double(Z_95)} * gain_error"
 
     def priced(term: str) -> str:
         return f"(on_conversion.{term} + price * on_visit.{term})"
 
-    return derive(choices, price=price).selectExpr(
+    def named(candidate: str) -> str:
+        plain = f"WHEN {_NOBODY} THEN 'nobody' WHEN {_EVERYONE} THEN 'everyone'"
+        return f"CASE {candidate} {plain} ELSE 'targeted' END"
+
+    confirmed = "is_valid AND visit_lift >= guardrail_visit_floor_abs AND conversion_lift > 0"
+    actions = derive(choices, action=f"IF({confirmed}, candidate, {_NOBODY})")
+    return derive(actions, price=price).selectExpr(
         "experiment_id",
         f"""CASE
             WHEN candidate IS NULL THEN 'undecided'
-            WHEN candidate = {_NOBODY} THEN 'nobody'
-            WHEN candidate = {_EVERYONE} THEN 'everyone'
-            ELSE 'targeted'
+            WHEN is_valid THEN {named("action")}
+            ELSE 'investigate'
         END AS rollout""",
+        f"IF(candidate IS NULL, NULL, {named('candidate')}) AS proposal",
+        "srm_status",
+        "balance_status",
         "holdout_users",
         "treated_share",
         "conversion_lift",
@@ -192,7 +205,7 @@ def _report(choices: DataFrame, features: Sequence[str]) -> DataFrame:
         "visit_lift",
         "guardrail_visit_floor_abs AS min_visit_lift_floor",
         "visit_lift >= guardrail_visit_floor_abs AS guardrail_pass",
-        f"coalesce({priced('intercept')}, IF(candidate = {_EVERYONE}, 1D, -1D)) AS intercept",
+        f"coalesce({priced('intercept')}, IF(action = {_EVERYONE}, 1D, -1D)) AS intercept",
         f"{array(f'coalesce({priced(f)} * {f}_scale, 0D)' for f in features)} AS weights",
         f"{array(f'{feature}_mean' for feature in features)} AS centres",
     )

@@ -9,6 +9,7 @@ numbered as in a heap: 1 is the root, and node ``n`` splits into ``2n`` (at most
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,8 @@ from liftgate.operators.population import fold_of
 from liftgate.policy import Z_95
 from liftgate.sources.schemas import EXPERIMENT, FEATURES
 
+FALSE_SPLIT_CHANCE = 0.05
+
 _NO_SPLITS = "CAST(map() AS map<int, struct<feature: int, cut: double>>)"
 
 
@@ -32,7 +35,7 @@ def uplift_tree_segments(
     depth: int = 2,
     bins: int = 8,
     min_arm_rows: int = 25,
-    min_z: float = 2.5,
+    min_z: float | None = None,
 ) -> DataFrame:
     """One row per leaf, with its ``rule`` as a SQL condition. An experiment's leaves cover it.
 
@@ -48,7 +51,11 @@ def uplift_tree_segments(
         bins: Each feature's candidate cuts lie between this many quantile bins.
         min_arm_rows: The fewest discovery rows in each arm of a leaf.
         min_z: The smallest z-score, of the difference between its two lifts, that earns a split.
+            By default it is so high that all of a node's candidates together pass by chance at
+            most once in twenty times.
     """
+    if min_z is None:
+        min_z = NormalDist().inv_cdf(1 - FALSE_SPLIT_CHANCE / 2 / (len(features) * (bins - 1)))
     rows = derive(fact, discovers=f"{fold_of(2, features)} = 0")
     discovery = rows.where("discovers")
     shares = array(double(step / bins) for step in range(1, bins))
@@ -78,7 +85,7 @@ def uplift_tree_segments(
         leaves, **{f"rest_{n}": f"sum({n}) OVER (PARTITION BY experiment_id) - {n}" for n in counts}
     )
     direction = f"sign({_lift('seen_')} - {_lift('rest_seen_')})"
-    return lift_interval(lookup_join(compared, splits, EXPERIMENT)).selectExpr(
+    return lift_interval(compared.join(splits.rows, "experiment_id", "left")).selectExpr(
         "experiment_id",
         "node AS leaf_id",
         f"{_rule(features, depth)} AS rule",

@@ -6,8 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from liftgate import Policy
+from liftgate.functions.sql import derive
 from liftgate.operators.counts import CONVERSION_COUNTS
-from liftgate.operators.population import fold_of
+from liftgate.operators.population import fold_of, variant_of
 from liftgate.operators.targeting import apply_rollout_policy, targeted_rollout_policy
 from liftgate.operators.uplift import uplift_scores
 from liftgate.operators.uplift_tree import uplift_tree_segments
@@ -32,7 +34,7 @@ def simulated(spark):
     random, size, users = np.random.default_rng(3), 18_000, []
     for name, (low, high) in EFFECTS.items():
         rows = pd.DataFrame(random.normal(size=(size, 12)), columns=FEATURES)
-        treatment = random.integers(0, 2, size)
+        treatment = random.permutation(size) % 2
         effects = np.where((rows.f3 > 0).to_numpy()[:, None], high, low) * treatment[:, None]
         hits = (random.random((size, 2)) < effects + [0.25, 0.5]).astype(int)
         rows = rows.assign(experiment_id=name, user_id=range(size), treatment=treatment)
@@ -144,6 +146,27 @@ def test_policy_follows_the_registered_floor(spark, simulated):
     assert (row.rollout, row.min_visit_lift_floor) == ("everyone", -0.5)
 
 
+@pytest.mark.parametrize(
+    "settings", [{"expected_share": 0.6}, {"balance_std_diff_pass": 0, "balance_std_diff_fail": 0}]
+)
+def test_an_experiment_that_fails_a_gate_treats_nobody(spark, simulated, settings):
+    good = simulated.where("experiment_id = 'good'")
+    registry = frame(spark, "experiments", [{"experiment_id": "good", **settings}])
+    policies = targeted_rollout_policy(good, registry)
+    assert policies.select("proposal", "rollout").collect() == [("everyone", "investigate")]
+    assert apply_rollout_policy(good, policies).where("treat").isEmpty()
+
+
+def test_arms_dealt_at_random_seldom_give_a_rollout_or_a_split(spark, data_root):
+    fact = load_fact(spark, str(data_root / "sf0.1"))
+    dealt = derive(fact, variant=variant_of("xxhash64('coin', user_id, f1, f2) > 0"))
+    no_gates = Policy(srm_abs_share_tolerance=1, balance_std_diff_fail=100)
+    policies = targeted_rollout_policy(dealt, frame(spark, "experiments", []), no_gates).toPandas()
+    assert policies.rollout.isin(["everyone", "targeted"]).mean() < 0.05
+    split = uplift_tree_segments(dealt).where("leaf_id > 1").select("experiment_id").distinct()
+    assert split.count() < 0.05 * len(policies)
+
+
 def test_every_experiment_gets_a_policy(spark, data_dir):
     users = brute_force.load_users(data_dir)
     policies = subgroups.targeted_rollout_policy(spark, data_dir).collect()
@@ -158,5 +181,5 @@ def test_the_audience_follows_each_experiments_policy(spark, odd_dir):
     for name, rows in brute_force.load_users(odd_dir).groupby("experiment_id"):
         rule = policies[name]
         scores = rule.intercept + (rows[list(FEATURES)] - rule.centres).fillna(0) @ rule.weights
-        treated = (scores > 0).sum() if rule.guardrail_pass else 0
+        treated = {"everyone": len(rows), "targeted": (scores > 0).sum()}.get(rule.rollout, 0)
         assert (audience.size()[name], audience.sum()[name]) == (len(rows), treated)
