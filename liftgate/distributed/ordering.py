@@ -24,6 +24,9 @@ MAX_BUCKETS = 65_536
 ROWS_PER_BUCKET = 20_000
 PROBES_PER_BUCKET = 4
 
+# The rows that one task is meant to sort at most.
+MAX_SORT_ROWS = 5_000_000
+
 # A group's boundaries form a search tree of up to two levels, with 2^7 children per node.
 NODE_BITS = 7
 
@@ -179,6 +182,18 @@ class OrderedBuckets:
         )
 
 
+def sorted_spans(rows: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
+    """Sort distinct rows, and number short runs of them by a ``_span`` that rises with the order.
+
+    Nothing is broadcast, so there are as many tasks as ``MAX_SORT_ROWS`` calls for. ``row_count``
+    may be an upper bound. The length of a span and the number of spans both grow with its root.
+    """
+    tasks = max(row_count // MAX_SORT_ROWS + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    length = min(max(int(row_count**0.5) // 50, 64), MAX_SORT_ROWS)
+    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return checkpoint(derive(ordered, _span=f"monotonically_increasing_id() DIV {length}"))
+
+
 def _with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a hash of the keys. Groups whose hashes collide merely share their boundaries.
 

@@ -2,19 +2,20 @@
 
 One aggregation counts each group's rows per ordered bucket, which tells which ranks that *span* of
 rows holds. Most spans lie inside one tile and need no order at all. Only the rows of the few spans
-that a cut runs through are shuffled and sorted.
+that a cut runs through are shuffled and sorted, and such a span is cut again until it fits a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.checkpoints import checkpoint, size_of
+from liftgate.distributed.checkpoints import checkpoint, measure, size_of
 from liftgate.distributed.joins import lookup_join, shuffle_partitions
-from liftgate.distributed.ordering import OrderedBuckets
+from liftgate.distributed.ordering import MAX_SORT_ROWS, OrderedBuckets
 from liftgate.functions.sql import derive, summarize
 
 # A cut span this many times the size of an average bucket is full of equal rows, which no boundary
@@ -29,7 +30,11 @@ class _Spans(NamedTuple):
     buckets: OrderedBuckets
     rows: DataFrame
     table: DataFrame
-    crowded: bool
+    largest_cut: int
+
+    @property
+    def crowded(self) -> bool:
+        return self.largest_cut > min(CROWDED * self.buckets.bucket_rows, MAX_SORT_ROWS)
 
 
 def tile_totals(
@@ -100,12 +105,14 @@ def _find_spans(
         _before=f"sum(_size) OVER ({group} ORDER BY _bucket) - _size",
         _total=f"sum(_size) OVER ({group})",
     )
+    table = checkpoint(derive(_with_tile(placed, tiles), _span="monotonically_increasing_id()"))
+    largest_cut = table.where("tile IS NULL").selectExpr("max(_size)").first()[0]
+    return _Spans(buckets, bucketed, table, largest_cut or 0)
+
+
+def _with_tile(spans: DataFrame, tiles: int) -> DataFrame:
     first, last = _tile_of("_before + 1", tiles), _tile_of("_before + _size", tiles)
-    tile = f"IF({first} = {last}, {first}, NULL)"
-    table = checkpoint(derive(placed, tile=tile, _span="monotonically_increasing_id()"))
-    limit = int(CROWDED * buckets.bucket_rows)
-    crowded = not table.where(f"tile IS NULL AND _size > {limit}").isEmpty()
-    return _Spans(buckets, bucketed, table, crowded)
+    return derive(spans, tile=f"IF({first} = {last}, {first}, NULL)")
 
 
 def _split_cut_spans(spans: _Spans, tiles: int) -> DataFrame:
@@ -118,6 +125,40 @@ def _split_cut_spans(spans: _Spans, tiles: int) -> DataFrame:
         ranked = derive(inside, _last=f"_before + row_number() {up_to_row}")
         return derive(ranked, tile=_tile_of("_last", tiles), _copies="1L")
     distinct = summarize(inside, [*place, *buckets.keys, *buckets.order], _size="count(*)")
+    if spans.largest_cut <= MAX_SORT_ROWS:
+        return _sort_spans(distinct, up_to_row, tiles)
+    parts = _narrow_spans(distinct, buckets, tiles)
+    return reduce(DataFrame.union, (p.select(*distinct.columns, "tile", "_copies") for p in parts))
+
+
+def _narrow_spans(distinct: DataFrame, buckets: OrderedBuckets, tiles: int) -> Iterator[DataFrame]:
+    """The tiled rows, in parts. Spans above ``MAX_SORT_ROWS`` are cut again as long as that helps."""
+    columns, previous = distinct.columns, None
+    while True:
+        distinct = checkpoint(distinct)
+        large = measure(distinct.groupBy("_span").count().where(f"count > {MAX_SORT_ROWS}"))
+        row_count = large.rows.selectExpr("sum(count)").first()[0]
+        is_last = row_count in (None, previous)
+        small = distinct if is_last else lookup_join(distinct, large, ["_span"], "left_anti")
+        yield _sort_spans(small, buckets.up_to_row(["_span"]), tiles)
+        if is_last:
+            return
+        rows = lookup_join(distinct, large, ["_span"], "left_semi")
+        finer = OrderedBuckets.of(rows, ["_span"], buckets.order, row_count)
+        bucketed = finer.assign(rows)
+        sized = summarize(bucketed, [*finer.bucket_keys, "_before", "_total"], _size="sum(_size)")
+        before = "_before + sum(_size) OVER (PARTITION BY _span ORDER BY _bucket) - _size"
+        parts = _with_tile(derive(sized, _before=before), tiles).selectExpr(
+            *finer.bucket_keys, "_before", "tile", "monotonically_increasing_id() AS _part"
+        )
+        placed = lookup_join(bucketed.drop("_before"), parts, finer.bucket_keys, "inner")
+        yield derive(placed.where("tile IS NOT NULL"), _copies="_size")
+        distinct = derive(placed.where("tile IS NULL"), _span="_part").select(*columns)
+        previous = row_count
+
+
+def _sort_spans(distinct: DataFrame, up_to_row: str, tiles: int) -> DataFrame:
+    """Rank rows that stand for ``_size`` copies each, and deal their copies into the tiles."""
     ranked = derive(distinct, _last=f"_before + sum(_size) {up_to_row}")
     reached = f"sequence({_tile_of('_last - _size + 1', tiles)}, {_tile_of('_last', tiles)})"
     start = f"greatest(_last - _size, {_last_rank('tile - 1', tiles)})"

@@ -10,17 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.ordering import OrderedBuckets
+from liftgate.distributed.joins import lookup_join
+from liftgate.distributed.ordering import sorted_spans
 from liftgate.functions.distributions import lift_variance
 from liftgate.functions.sql import array, derive, double, fan_out, finite, summarize, text
-from liftgate.operators.counts import (
-    ARM_MEASURES,
-    ARM_SIZES,
-    BOTH_ARMS,
-    EXPOSURE_RATE,
-    per_arm,
-    sums,
-)
+from liftgate.operators.counts import ARM_MEASURES, ARM_SIZES, EXPOSURE_RATE, per_arm, sums
 from liftgate.operators.population import TREATED, variant_of
 from liftgate.sources.schemas import COUNTS, EXPERIMENT, FEATURES
 
@@ -65,6 +59,34 @@ def arm_statistics(
     )
 
 
+def merge_arm_statistics(
+    parts: DataFrame, features: Sequence[str] = FEATURES, keys: Sequence[str] = EXPERIMENT
+) -> DataFrame:
+    """The :func:`arm_statistics` of all rows of an arm, from those of its parts.
+
+    Means are measured from the smallest one, so that a constant feature stays exactly constant.
+    """
+    arm, places = [*keys, "treated"], range(len(features))
+    origins = array(f"min(means[{i}]) OVER (PARTITION BY {', '.join(arm)})" for i in places)
+    sizes, means, stds = [], [], []
+    for i in places:
+        size, offset = f"sum(sizes[{i}])", f"(means[{i}] - origins[{i}])"
+        shift = f"try_divide(sum(sizes[{i}] * {offset}), {size})"
+        within = f"sum((sizes[{i}] - 1) * pow(coalesce(stds[{i}], 0), 2))"
+        between = f"greatest(sum(sizes[{i}] * pow({offset}, 2)) - {size} * pow({shift}, 2), 0)"
+        sizes.append(size)
+        means.append(f"min(means[{i}]) + {shift}")
+        stds.append(f"IF({size} > 1, sqrt(({within} + {between}) / ({size} - 1)), NULL)")
+    return summarize(
+        derive(parts, origins=origins),
+        arm,
+        **{name: f"sum({name})" for name in (*ARM_MEASURES, "size")},
+        sizes=array(sizes),
+        means=array(means),
+        stds=array(stds),
+    )
+
+
 def combine_arms(
     arms: DataFrame, features: Sequence[str] = FEATURES, keys: Sequence[str] = EXPERIMENT
 ) -> DataFrame:
@@ -193,24 +215,33 @@ def feature_distribution_distance(
 ) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between the arms, which sees what equal means hide.
 
-    Equal values are merged into one step before the shuffle, and the steps are accumulated bucket
-    by bucket, so neither a large experiment nor a frequent value ends up in one task.
+    Equal values are merged into one step, and the steps are sorted once into short spans. The
+    spans' totals give the gap at their ends and bound it inside them, so only the few spans that
+    could hold the largest gap are walked step by step.
     """
-    group = [*keys, "feature_name"]
+    group, arms = [*keys, "feature_name"], ("control", "treatment")
     values = unpivot_features(fact, features, [*keys, "variant"])
-    buckets = OrderedBuckets.of(values, group, ["feature_value"], fact.count() * len(features))
-    steps = summarize(values, [*group, "feature_value"], **sums(per_arm(step="1")))
-    curves = buckets.running(
-        steps,
-        {"control_below": ("sum", "step_control"), "treatment_below": ("sum", "step_treatment")},
-        totals={"n_control": "step_control", "n_treatment": "step_treatment"},
+    merged = summarize(values, [*group, "feature_value"], **sums(per_arm(step="1")))
+    steps = sorted_spans(merged, [*group, "feature_value"], fact.count() * len(features))
+    whole = f"PARTITION BY {', '.join(group)}"
+    spans = derive(
+        summarize(steps, [*group, "_span"], **{arm: f"sum(step_{arm})" for arm in arms}),
+        **{f"n_{arm}": f"sum({arm}) OVER ({whole})" for arm in arms},
+        **{f"{arm}_before": f"sum({arm}) OVER ({whole} ORDER BY _span) - {arm}" for arm in arms},
     )
-    return summarize(
-        curves.where(BOTH_ARMS),
-        group,
-        **{size: f"max({size})" for size in ARM_SIZES},
-        ks_distance="max(abs(control_below / n_control - treatment_below / n_treatment))",
+
+    def gap(control: str, treatment: str) -> str:
+        control_share = f"try_divide(control_before + {control}, n_control)"
+        return f"abs({control_share} - try_divide(treatment_before + {treatment}, n_treatment))"
+
+    reached = derive(spans, reached=f"max({gap(*arms)}) OVER ({whole})")
+    widest = f"greatest({gap(*arms)}, {gap('control', '0')}, {gap('0', 'treatment')})"
+    so_far = f"OVER ({whole}, _span ORDER BY feature_value)"
+    walked = derive(
+        lookup_join(steps, reached.where(f"{widest} >= reached"), [*group, "_span"], "inner"),
+        gap=gap(*(f"sum(step_{arm}) {so_far}" for arm in arms)),
     )
+    return summarize(walked, [*group, *ARM_SIZES], ks_distance="max(gap)")
 
 
 def approx_feature_quantiles(

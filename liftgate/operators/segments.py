@@ -48,10 +48,14 @@ def segment_counts(
     feature: str = "f0",
     labels: Sequence[str] = TERTILES,
     keys: Sequence[str] = EXPERIMENT,
+    row_count: int | None = None,
 ) -> DataFrame:
-    """The arm counts of each of :func:`quantile_segments`, without labelling every user."""
-    rows = fact.where(is_finite(feature))
-    totals = tile_totals(rows, keys, [feature, *_ALL_TIES], len(labels), ARM_MEASURES, fact.count())
+    """The arm counts of each of :func:`quantile_segments`, without labelling every user.
+
+    Passing the fact's ``row_count``, where it is known, saves a scan.
+    """
+    rows, size = fact.where(is_finite(feature)), row_count or fact.count()
+    totals = tile_totals(rows, keys, [feature, *_ALL_TIES], len(labels), ARM_MEASURES, size)
     return totals.selectExpr(
         *keys,
         "'ITT' AS analysis_type",

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from liftgate.distributed import blocks, ordering, tiles
 from liftgate.distributed.checkpoints import checkpoint, measure, shared_folder
-from liftgate.distributed.iteration import NotConvergedError, iterate
+from liftgate.distributed.iteration import iterate
 from liftgate.distributed.joins import broadcast_limit, lookup_join
 from liftgate.distributed.ordering import OrderedBuckets
+from liftgate.functions.solvers import NotConvergedError
 from liftgate.functions.sql import derive
-from tests.compare import assert_same_rows
+from liftgate.queries import gates, gates_sql
+from tests.compare import assert_same_rows, run_sql
 
 ORDER = ["value", "tie", "flag"]
 WINDOW = "PARTITION BY grp ORDER BY value NULLS LAST, tie NULLS LAST, flag NULLS LAST"
@@ -57,6 +59,35 @@ def test_tiles_equal_ntile(skewed, monkeypatch, count, buckets, crowded):
     )
 
 
+def test_spans_are_cut_again_until_they_fit_a_task(skewed, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_BUCKETS", 16)
+    monkeypatch.setattr(tiles, "MAX_SORT_ROWS", 60)
+    sorted_sizes = []
+
+    def sort_and_note(rows, *arguments, sort=tiles._sort_spans):
+        sorted_sizes.append([size for _, size in rows.groupBy("_span").count().collect()])
+        return sort(rows, *arguments)
+
+    monkeypatch.setattr(tiles, "_sort_spans", sort_and_note)
+    expected = skewed.selectExpr("grp", *ORDER, f"ntile(3) OVER ({WINDOW}) AS tile")
+    assert_same_rows(tiles.tile_rows(skewed, ["grp"], ORDER, 3), expected)
+    assert len(sorted_sizes) > 1 and max(sum(sorted_sizes, [])) <= 60
+
+
+def test_sorted_spans_follow_the_order_in_tasks_of_bounded_size(skewed, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_SORT_ROWS", 300)
+    spans = ordering.sorted_spans(skewed, ["grp", "value", "id"], row_count=9000)
+    numbers = [row._span for row in spans.orderBy("grp", "value", "id").collect()]
+    assert numbers == sorted(numbers) and max(Counter(numbers).values()) <= 64
+    assert max(task_sizes(spans)) < 1.5 * 300
+
+
+def test_the_distribution_distance_stays_exact_in_small_tasks(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_SORT_ROWS", 1000)
+    expected = run_sql(gates_sql.FEATURE_DISTRIBUTION_DISTANCE, odd_dir)
+    assert_same_rows(gates.feature_distribution_distance(spark, odd_dir), expected)
+
+
 @pytest.mark.parametrize("row_count", [None, 10**13])
 def test_running_aggregates_equal_a_window_whatever_the_boundaries(skewed, row_count):
     buckets = OrderedBuckets.of(skewed, ["grp"], ["value", "id"], row_count)
