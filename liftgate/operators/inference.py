@@ -68,10 +68,8 @@ def validate_counts(
 def accepted_counts(
     counts: DataFrame, policy: Policy = DEFAULT_POLICY, keys: Sequence[str] = EXPERIMENT
 ) -> DataFrame:
-    """The rows that :func:`validate_counts` finds no fault with, by one aggregation and no join."""
-    values = {name: f"first({name})" for name in counts.columns if name not in keys}
-    single = summarize(counts, keys, _rows="count(*)", **values).where("_rows = 1").drop("_rows")
-    return _check_totals(single, policy).where("problem IS NULL")
+    """The rows that :func:`validate_counts` finds no fault with. Only their ids are aggregated."""
+    return validate_counts(counts, policy, keys).where("problem IS NULL")
 
 
 def raise_on_problems(checked: DataFrame, keys: Sequence[str] = EXPERIMENT) -> DataFrame:

@@ -33,12 +33,22 @@ def kpis_by_variant(fact: DataFrame, keys: Sequence[str] = EXPERIMENT) -> DataFr
     The numerator sums the flag over all rows. The denominator is the exact number of distinct
     users, for which each user is shuffled once, as an id and a bit set of their variants.
     """
-    rows = _with_variant_bits(fact, keys)
-    users = summarize(
-        rows.where("user_id IS NOT NULL"), [*keys, "user_id"], variants="bit_or(variants)"
+    # Each row counts twice in one scan: toward its user, and toward its variants' sums.
+    flags = ("conversion_flag", "visit_flag")
+    roles = fan_out(
+        [
+            {"user_id": "user_id", "cell": "0", **dict.fromkeys(flags, "bigint(NULL)")},
+            {"user_id": "bigint(NULL)", "cell": "variants", **{flag: flag for flag in flags}},
+        ]
+    )
+    merged = summarize(
+        _with_variant_bits(fact, keys).selectExpr(*keys, "variants", roles),
+        [*keys, "user_id", "cell"],
+        variants="bit_or(variants)",
+        **{flag: f"sum({flag})" for flag in flags},
     )
     totals = _per_variant(
-        rows.drop("user_id").unionByName(users, allowMissingColumns=True),
+        merged,
         keys,
         users="count(user_id)",
         conversions="sum(conversion_flag)",
