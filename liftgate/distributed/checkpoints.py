@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 from typing import NamedTuple
 from urllib.parse import urlparse
 
@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from liftgate.functions.sql import identifier
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "LIFTGATE_LOCAL_CHECKPOINTS"
 
 
 class Measured(NamedTuple):
@@ -29,7 +30,8 @@ class Measured(NamedTuple):
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It then uses ``$LIFTGATE_LOCAL_CHECKPOINTS``, or
+    else a folder in its ``spark.sql.warehouse.dir``.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -37,7 +39,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="liftgate-")
+        beside_tables = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE, beside_tables)
     if in_use is None or urlparse(folder).path.rstrip("/") + "/" not in in_use + "/":
         context.setCheckpointDir(folder)
     return folder

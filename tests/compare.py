@@ -32,7 +32,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name, left, right in zip(actual.column_names, actual.columns, expected.columns):
         assert left.is_null().equals(right.is_null()), f"nulls differ in {name}"
         if pa.types.is_floating(left.type):
-            np.testing.assert_allclose(left, right, rtol=1e-9, atol=1e-10, err_msg=name)
+            np.testing.assert_allclose(left, right, rtol=1e-9, atol=1e-12, err_msg=name)
         else:
             assert left.equals(right), f"values differ in {name}"
 
