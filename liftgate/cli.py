@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable, Sequence
 
@@ -12,8 +13,7 @@ from pyspark.sql import DataFrame
 from liftgate.plans import increments, ingest, models, readout
 from liftgate.policy import DEFAULT_POLICY, Policy
 from liftgate.session import build_session
-from liftgate.sources.readers import InputError, read_raw
-from liftgate.sources.schemas import SCHEMAS
+from liftgate.sources.readers import InputError, read_source
 from liftgate.sources.warehouse import Warehouse
 from liftgate.streaming import ingest as stream_ingest
 from liftgate.streaming import monitors, outcomes
@@ -25,10 +25,11 @@ COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "load": (ingest.load_raw_table, ()),
     "ingest-uploads": (ingest.ingest_uploads, ()),
     "repair": (ingest.repair_users, ()),
-    "build-models": (models.build_models, ("policy",)),
+    "build-models": (models.build_models, ("policy", "population", "exclusions")),
     "readout": (readout.run_experiment_readout, ("policy",)),
     "segments": (readout.run_segment_readout, ("policy",)),
-    "publish": (readout.publish_readout, ("policy",)),
+    "publish": (readout.publish_readout, ("policy", "population", "exclusions")),
+    "history": (readout.backfill_history, ("revisions", "exclusions", "policy")),
     "trial": (readout.run_single_trial, ("policy",)),
     "reported-results": (readout.run_reported_results, ("policy",)),
     "reported-segments": (readout.run_reported_segments, ("policy",)),
@@ -46,7 +47,12 @@ COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
 }
 
 # The arguments that are further tables, with their declared schemas.
-_TABLES = {"revisions": "user_revisions", "registry": "experiments", "users": "experiment_users"}
+_TABLES = {
+    "revisions": "user_revisions",
+    "exclusions": "user_exclusions",
+    "registry": "experiments",
+    "users": "experiment_users",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -54,8 +60,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     job, parameters = COMMANDS[options.command]
     warehouse = Warehouse(build_session(options.master), options.warehouse, options.prefix)
-    arguments = {name: _argument(name, options, warehouse) for name in parameters}
     try:
+        arguments = {name: _argument(name, options, warehouse) for name in parameters}
         outcome = job(warehouse, options.source, **arguments)
     except (InputError, AnalysisException) as error:
         print(f"liftgate {options.command}: {error}", file=sys.stderr)
@@ -81,7 +87,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="the Spark master, unless run by spark-submit")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
         for table in _TABLES.keys() & parameters:
-            command.add_argument(f"--{table}", required=True, help=f"path of {_TABLES[table]}")
+            needed = inspect.signature(job).parameters[table].default is not None
+            command.add_argument(f"--{table}", required=needed, help=f"path of {_TABLES[table]}")
+        if "population" in parameters:
+            command.add_argument("--population", help="path of the users' variants and eligibility")
         if "pace" in parameters:
             command.add_argument("--interval", help="keep running, with a batch this often")
         if "policy" in parameters:
@@ -93,9 +102,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def _argument(
     name: str, options: argparse.Namespace, warehouse: Warehouse
-) -> Policy | Pace | DataFrame:
+) -> Policy | Pace | DataFrame | None:
     if name == "policy":
         return Policy(**{setting: vars(options)[setting] for setting in DEFAULT_POLICY.settings()})
     if name == "pace":
         return Pace(options.interval)
-    return read_raw(warehouse.spark, vars(options)[name], SCHEMAS[_TABLES[name]])
+    if (path := vars(options)[name]) is None:
+        return None
+    if name == "population":
+        return warehouse.spark.read.parquet(path)
+    return read_source(warehouse.spark, path, _TABLES[name])

@@ -74,22 +74,33 @@ def user_fact(
 ) -> DataFrame:
     """The staged rows with their variant, for all users or those that ``population`` includes.
 
-    Without a population this is a projection. With one, it never multiplies a repeated user.
+    Without a population this is a projection. A population also says which ``variant`` a user is
+    in, and ``treatment_flag`` is reset to agree. A user whom it lists twice is not multiplied, and
+    is a control if listed as one. Rows without an id belong to no population.
     """
-    fact = staged.selectExpr(*fact_columns(staged.columns, keys))
-    if population is None:
-        return fact
-    user = [*keys, "user_id"]
-    included = population.where("is_in_analysis").select(*user).distinct()
-    return lookup_join(fact, included, user, "left_semi")
+    if population is not None:
+        user = [*keys, "user_id"]
+        eligible = population.where("is_in_analysis AND user_id IS NOT NULL")
+        arms = summarize(eligible, user, _flag="min(bigint(variant <=> 'Treatment'))")
+        included = lookup_join(staged, arms, user, "inner")
+        staged = derive(included, treatment_flag="_flag").drop("_flag")
+    return staged.selectExpr(*fact_columns(staged.columns, keys))
+
+
+def first_assignment_population(staged: DataFrame) -> DataFrame:
+    """One row per experiment and identified user, in the variant of their earliest ``assigned_at``.
+
+    Undated rows come last, and a tie goes to the control arm. Everyone is eligible.
+    """
+    first = f"min(struct(assigned_at IS NULL, assigned_at, {_ASSIGNED} AS variant)).variant"
+    return derive(summarize(staged.where("user_id IS NOT NULL"), MEMBER, variant=first), **_ELIGIBLE)
 
 
 def apply_exclusions(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Set ``is_in_analysis`` and ``exclude_reason`` of a population or fact from an exclusion list.
 
-    An exclusion names one experiment, or with a null ``experiment_id`` all of them. Of those that
-    apply, the earliest gives the reason. The list is first reduced to one row per user, with one
-    entry per experiment named, so that both kinds are settled by a single join.
+    Of the exclusions that apply to a row, the earliest gives the reason. A row that was already
+    left out stays so.
     """
     listing = struct(
         {
@@ -98,6 +109,20 @@ def apply_exclusions(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
             "reason": or_default(cleaned("exclude_reason"), "unspecified"),
         }
     )
+    return derive(
+        with_first_exclusion(rows, exclusions, listing),
+        is_in_analysis="is_in_analysis AND exclusion IS NULL",
+        exclude_reason="coalesce(exclude_reason, exclusion.reason)",
+    ).drop("exclusion")
+
+
+def with_first_exclusion(rows: DataFrame, exclusions: DataFrame, listing: str) -> DataFrame:
+    """Add ``exclusion``: the least value of ``listing`` among the exclusions that apply, or null.
+
+    An exclusion names one experiment, or with a null ``experiment_id`` all of them. The list is
+    first reduced to one row per user, with one entry per experiment named, so that both kinds are
+    settled by a single join.
+    """
     earliest = summarize(exclusions.where("user_id IS NOT NULL"), MEMBER, listing=f"min({listing})")
     named = "collect_list(struct(experiment_id, listing)) FILTER (WHERE experiment_id IS NOT NULL)"
     per_user = summarize(
@@ -106,10 +131,9 @@ def apply_exclusions(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
         _everywhere="min(listing) FILTER (WHERE experiment_id IS NULL)",
         _by_experiment=f"map_from_entries({named})",
     )
-    reason = "least(_everywhere, try_element_at(_by_experiment, experiment_id)).reason"
+    first = "least(_everywhere, try_element_at(_by_experiment, experiment_id))"
     listed = lookup_join(rows, per_user, ["user_id"])
-    judged = derive(listed, is_in_analysis=f"{reason} IS NULL", exclude_reason=reason)
-    return judged.drop("_everywhere", "_by_experiment")
+    return derive(listed, exclusion=first).drop("_everywhere", "_by_experiment")
 
 
 def itt_view(fact: DataFrame, keys: Sequence[str] = EXPERIMENT) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from liftgate.distributed.checkpoints import Measured, checkpoint
@@ -16,41 +18,43 @@ MISSING_FIELD = """CASE
     WHEN treatment IS NULL THEN 'null_treatment'
 END"""
 
+# Tells apart the rows of a DataFrame that reads Parquet files, exact copies too.
+FILE_POSITION = "struct(xxhash64(_metadata.file_path), _metadata.row_index)"
+
 _USABLE = "user_id IS NOT NULL AND treatment IS NOT NULL"
 _IN_BOTH_ARMS = "bool_or(treatment = 1) AND bool_or(treatment != 1)"
 _PRECEDENCE = ("loaded_at", "conversion", "visit", "exposure")
 
 
-def one_row_per_user(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each user's most recently loaded row, and the rows that are beyond repair.
+def one_row_per_user(raw: DataFrame, row_id: str = FILE_POSITION) -> DataFrame:
+    """Each user's most recently loaded row, and with a ``reason`` the rows that are beyond repair.
 
     A chosen row has its ``variant`` and the number of ``source_rows`` that it stands for; ties go
-    to the row with the greater outcomes. Beyond repair, each with its ``reason``, are rows without
-    an id or an assignment, and users who were in both arms, since neither can claim their outcome.
+    to the row with the greater outcomes, and then ``row_id``. Beyond repair are rows without an id
+    or an assignment, and users who were in both arms, since neither can claim their outcome.
 
-    Only the keys are counted, so the wide rows of the users who stand once are never aggregated.
+    The choice is made on a few columns, and names its row by ``row_id``, an expression that must
+    differ between all rows. So the wide rows are never aggregated, and are joined only once.
     """
-    users = summarize(raw.where(_USABLE), MEMBER, _rows="count(*)", _conflict=_IN_BOTH_ARMS)
-    reason = f"coalesce({MISSING_FIELD}, IF(_conflict, 'in_both_arms', NULL))"
-    judged = derive(lookup_join(raw, users.where("_rows > 1"), MEMBER), reason=reason)
-    usable = derive(judged.where("reason IS NULL"), source_rows="coalesce(_rows, 1)")
-    others = [column for column in raw.columns if column not in (*MEMBER, *_PRECEDENCE)]
-    resolved = summarize(
-        usable.where("source_rows > 1"),
-        [*MEMBER, "source_rows"],
-        chosen=f"max(struct({', '.join([*_PRECEDENCE, *others])}))",
-    ).select(*MEMBER, "chosen.*", "source_rows")
-    single = usable.where("source_rows = 1").select(*raw.columns, "source_rows")
-    rejected = judged.where("reason IS NOT NULL").select(*raw.columns, "reason")
-    return derive(single.unionByName(resolved), variant=variant_of("treatment = 1")), rejected
-
-
-def latest_revisions(revisions: DataFrame) -> DataFrame:
+    usable = derive(raw.where(_USABLE), _rank=f"struct({', '.join(_PRECEDENCE)}, {row_id} AS id)")
+    users = summarize(usable, MEMBER, _rows="count(*)", _conflict=_IN_BOTH_ARMS, _best="max(_rank)")
+    joined = lookup_join(usable, users.where("_rows > 1"), MEMBER)
+    judged = joined.where("_rows IS NULL OR _conflict OR _rank = _best").selectExpr(
+        *raw.columns,
+        "IF(_conflict, 'in_both_arms', NULL) AS reason",
+        "coalesce(_rows, 1) AS source_rows",
+        f"{variant_of('treatment = 1')} AS variant",
+    )
+    incomplete = derive(raw.where(f"NOT ({_USABLE})"), reason=MISSING_FIELD)
+    return judged.unionByName(incomplete, allowMissingColumns=True)
+
+
+def latest_revisions(revisions: DataFrame, keys: Sequence[str] = MEMBER) -> DataFrame:
     """The revision in force for each user: the last one made, ties going to the greater id."""
     fields = f"revised_at, revision_id, is_deleted <=> true AS is_deleted, {', '.join(FLAGS)}"
-    latest = summarize(revisions, MEMBER, latest=f"max(struct({fields}))")
+    latest = summarize(revisions, keys, latest=f"max(struct({fields}))")
     columns = ["revision_id", "revised_at", "is_deleted", *FLAGS]
-    return latest.select(*MEMBER, *(f"latest.{column}" for column in columns))
+    return latest.select(*keys, *(f"latest.{column}" for column in columns))
 
 
 def revised_rows(users: DataFrame, latest: Measured) -> DataFrame:

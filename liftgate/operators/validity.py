@@ -33,9 +33,9 @@ _SRM_REPORT = {
     "status": "srm_status",
     "signal_value": "share_gap",
     "threshold": "srm_abs_share_tolerance",
-    "n_total": "n_control + n_treatment",
-    "n_control": "n_control",
-    "n_treatment": "n_treatment",
+    "n_total": "split_control + split_treatment",
+    "n_control": "split_control",
+    "n_treatment": "split_treatment",
     "treatment_share": "treatment_share",
 }
 _BALANCE_REPORT = {
@@ -56,15 +56,26 @@ _EXCESS_SQUARED = f"pow(n_treatment - {_USERS} * expected_share, 2)"
 _SPLIT_VARIANCE = f"{_USERS} * expected_share * (1 - expected_share)"
 
 
+def with_population_split(
+    statistics: DataFrame, population: DataFrame, keys: Sequence[str] = EXPERIMENT
+) -> DataFrame:
+    """Let the sample ratio gate count the population's eligible rows instead of the fact's."""
+    split = summarize(population.where("is_in_analysis"), keys, **sums(per_arm(split="1")))
+    return statistics.join(split, list(keys))
+
+
 def grade_gates(statistics: DataFrame) -> DataFrame:
     """Add both gates' signals and statuses to statistics that carry their settings.
 
     Balance has no status where no feature has any value, and warns where none can be scored.
     """
+    if "split_control" not in statistics.columns:
+        statistics = derive(statistics, split_control="n_control", split_treatment="n_treatment")
+    share = "try_divide(split_treatment, split_control + split_treatment)"
     signals = derive(
         statistics,
-        treatment_share=_SHARE,
-        share_gap=f"abs({_SHARE} - expected_share)",
+        treatment_share=share,
+        share_gap=f"abs({share} - expected_share)",
         max_abs_std_diff="array_max(transform(feature_gaps, gap -> abs(gap.std_diff)))",
     )
     is_worst = f"abs(gap.std_diff) >= max_abs_std_diff - {double(SCORE_TIE)}"

@@ -1,16 +1,14 @@
 """Keeping stored tables current as corrections and new loads arrive.
 
-These tables live in the ``live`` namespace and are read with ``warehouse.table(name).read()``. A
-step writes only the rows that it changes.
+These tables live in the ``live`` namespace. A step writes only the rows that it changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import UTC, datetime, timedelta
 from itertools import pairwise
-from typing import NamedTuple
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from liftgate.distributed.checkpoints import checkpoint, measure
@@ -22,12 +20,17 @@ from liftgate.operators.repairs import apply_revisions, latest_revisions, revise
 from liftgate.operators.staging import stage_experiment
 from liftgate.operators.trends import EXPERIMENT_DAY, add_daily_counts, daily_arm_counts
 from liftgate.policy import DEFAULT_POLICY, Policy
+from liftgate.sources.partitioned import PartitionedTable
 from liftgate.sources.readers import read_source
-from liftgate.sources.schemas import EXPERIMENT, MEMBER
-from liftgate.sources.tables import StoredTable
+from liftgate.sources.schemas import EXPERIMENT, EXPERIMENT_SHARD, MEMBER, SCHEMAS, TIMES
+from liftgate.sources.tables import StoredTable, literal
 from liftgate.sources.warehouse import Warehouse
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+def revision_table(warehouse: Warehouse, name: str = "live.current_revisions") -> PartitionedTable:
+    """A table that takes revisions in any order, and reads as the one in force for each user."""
+    schema = SCHEMAS["user_revisions"]
+    return warehouse.partitioned_table(name, schema, EXPERIMENT_SHARD, latest_revisions)
 
 
 def revise_users(warehouse: Warehouse, source: str, revisions: DataFrame) -> DataFrame:
@@ -40,34 +43,23 @@ def revise_users(warehouse: Warehouse, source: str, revisions: DataFrame) -> Dat
     table = warehouse.table("live.users", MEMBER)
     if not table.exists():
         table.replace(derive(read_source(warehouse.spark, source), row_state="'unchanged'"))
-    applied = warehouse.table("live.applied_revisions", MEMBER)
-    latest = measure(revisions_in_force(applied, revisions))
+    in_force = _remember(revision_table(warehouse, "live.applied_revisions"), revisions)
+    latest = measure(in_force.join(revisions.select(*MEMBER).distinct(), [*MEMBER], "left_semi"))
     touched = latest.rows.select(*EXPERIMENT).distinct()
     candidates = lookup_join(table.read(), touched, EXPERIMENT, "left_semi")
     table.replace_keys(latest.rows, revised_rows(candidates, latest))
-    applied.upsert(latest.rows)
     return table.read()
 
 
-def revisions_in_force(known: StoredTable, revisions: DataFrame) -> DataFrame:
-    """For each user in ``revisions``, the latest of their revisions there and in ``known``."""
-    latest = latest_revisions(revisions)
-    if not known.exists():
-        return latest
-    arrived = measure(latest)
-    stored = lookup_join(known.read(), arrived, MEMBER, "left_semi")
-    return latest_revisions(stored.unionByName(arrived.rows))
-
-
 def refresh_readout(
     warehouse: Warehouse, source: str, revisions: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Recompute only the revised experiments, and upsert or delete their stored results.
 
     The first run publishes the readout of the unrevised files as ``live.experiment_readout``, and
-    notes its decisions in ``live.first_decisions``. ``revisions`` must hold the whole feed of each
-    experiment that it names. Returns the whole table, with that ``previous_decision`` and whether
-    the row was ``refreshed``.
+    notes its decisions in ``live.first_decisions``. The feed may come in pieces, in any order: all
+    are kept in ``live.readout_revisions``. Returns the whole table, with that
+    ``previous_decision`` and whether the row has ever been ``refreshed``.
     """
     raw = read_source(warehouse.spark, source)
     table = warehouse.table("live.experiment_readout", EXPERIMENT)
@@ -75,79 +67,64 @@ def refresh_readout(
     if not first_decisions.exists():
         published = table.replace(experiment_readout(user_fact(stage_experiment(raw)), policy))
         first_decisions.replace(published.selectExpr(*EXPERIMENT, "decision AS previous_decision"))
-    latest = measure(latest_revisions(revisions))
-    touched = measure(derive(latest.rows.select(*EXPERIMENT).distinct(), refreshed="true"))
+    known = revision_table(warehouse, "live.readout_revisions")
+    touched = measure(revisions.select(*EXPERIMENT).distinct())
+    latest = measure(lookup_join(_remember(known, revisions), touched, EXPERIMENT, "left_semi"))
     users = apply_revisions(lookup_join(raw, touched, EXPERIMENT, "left_semi"), latest)
     table.replace_keys(touched.rows, experiment_readout(user_fact(stage_experiment(users)), policy))
+    revised = derive(known.read().select(*EXPERIMENT).distinct(), refreshed="true")
     compared = table.read().join(first_decisions.read(), "experiment_id", "left")
-    return derive(lookup_join(compared, touched, EXPERIMENT), refreshed="refreshed <=> true")
+    return compared.join(revised, "experiment_id", "left").fillna(False, "refreshed")
+
+
+def _remember(known: PartitionedTable, revisions: DataFrame) -> DataFrame:
+    """Store the revisions, and return all that are in force in the partitions that they went to."""
+    known.append(latest_revisions(revisions))
+    return known.read(known.partitions_of(revisions))
 
 
 def count_new_loads(warehouse: Warehouse, source: str, parts: int = 1) -> DataFrame:
-    """Fold the rows loaded since the last run into ``live.daily_arm_counts``.
+    """Fold the files that have landed since the last run into ``live.daily_arm_counts``.
 
-    Run it between loads, not during one. A long backlog can be committed in several ``parts``.
+    New files are first entered in ``live.load_ledger``, as ``parts`` loads split by ``loaded_at``.
+    A load's counts and the record that it is done are then one write. So every file counts once,
+    whenever it lands and however old its rows are, and a stopped run resumes where it was. A file
+    is known by its path, and must not change after it has landed.
     """
-    raw = read_source(warehouse.spark, source)
+    raw = read_source(warehouse.spark, source, also=TIMES)
     table = warehouse.table("live.daily_arm_counts", EXPERIMENT_DAY)
-    return fold_loads(table, raw, pending_loads(table, raw, parts))
-
-
-class Load(NamedTuple):
-    """The rows with ``start <= loaded_at < end``, both in microseconds since the Unix epoch."""
-
-    start: int
-    end: int
-
-    @classmethod
-    def between(cls, start: datetime, end: datetime) -> Load:
-        """The load between two instants, which must carry a time zone."""
-        return cls(*((instant - _EPOCH) // timedelta(microseconds=1) for instant in (start, end)))
-
-    @classmethod
-    def from_label(cls, label: str) -> Load:
-        """The load that :attr:`label` stands for."""
-        return cls(*map(int, label.split("_")[1:]))
-
-    @property
-    def label(self) -> str:
-        """The name under which the count table records this load."""
-        return f"load_{self.start}_{self.end}"
-
-
-def finished_loads(table: StoredTable) -> list[Load]:
-    """The loads that the count table holds, in order."""
-    return sorted(map(Load.from_label, table.labels()))
+    for load in _all_loads(warehouse.table("live.load_ledger"), raw, parts):
+        if load["label"] in table.labels():
+            continue
+        counts = _daily_counts(_read_files(raw, load["files"]).where(load["condition"]))
+        if table.exists():
+            new = checkpoint(counts)
+            stored = table.read().join(new, list(EXPERIMENT_DAY), "left_semi")
+            counts = add_daily_counts(new, stored)
+        table.upsert(counts, load["label"])
+    return table.read() if table.exists() else _daily_counts(raw.where("false"))
 
 
-def pending_loads(table: StoredTable, raw: DataFrame, parts: int = 1) -> list[Load]:
-    """All that was loaded after the last finished load, cut into ``parts`` equal spans of time."""
-    done = max((load.end for load in finished_loads(table)), default=None)
-    new = raw if done is None else raw.where(f"loaded_at >= timestamp_micros({done})")
-    first, last = extent(new, "unix_micros(loaded_at)")
+def _all_loads(ledger: StoredTable, raw: DataFrame, parts: int) -> list[dict]:
+    """The ledger's loads, after entering those for the files that it does not hold yet."""
+    loads = ledger.read().toArrow().to_pylist() if ledger.exists() else []
+    files = sorted(set(raw.inputFiles()).difference(*(load["files"] for load in loads)))
+    first, last = extent(_read_files(raw, files), "unix_micros(loaded_at)")
     if first is None:
-        return []
+        return loads
     edges = sorted({first + (last + 1 - first) * part // parts for part in range(parts + 1)})
-    return [Load(start, end) for start, end in pairwise(edges)]
+    spans = (micros_between("loaded_at", start, end - 1) for start, end in pairwise(edges))
+    new = [
+        {"label": f"load_{number}", "files": files, "condition": span}
+        for number, span in enumerate(spans, start=len(loads))
+    ]
+    ledger.append(raw.sparkSession.createDataFrame(pa.Table.from_pylist(new)), new[0]["label"])
+    return loads + new
 
 
-def fold_loads(table: StoredTable, raw: DataFrame, loads: Iterable[Load]) -> DataFrame:
-    """Add each load's rows to the daily counts of the days they belong to, and return the table.
+def _read_files(raw: DataFrame, uris: list[str]) -> DataFrame:
+    return raw.sparkSession.read.schema(raw.schema).parquet(*map(literal, map(unquote, uris)))
 
-    A load's counts and the record that it is done are one write. So a load that is offered again
-    is skipped, and a stopped run resumes where it was. One that overlaps another is refused.
-    """
-    fact = user_fact(stage_experiment(raw, keep=["assigned_at", "loaded_at"]))
-    for load in loads:
-        finished = finished_loads(table)
-        if load in finished:
-            continue
-        if any(max(load.start, other.start) < min(load.end, other.end) for other in finished):
-            raise ValueError(f"{load} overlaps a load that has already been counted")
-        counts = daily_arm_counts(fact.where(micros_between("loaded_at", load.start, load.end - 1)))
-        if table.exists():
-            new = checkpoint(counts)
-            stored = table.read().join(new, list(EXPERIMENT_DAY), "left_semi")
-            counts = add_daily_counts(new, stored)
-        table.upsert(counts, load.label)
-    return table.read() if table.exists() else daily_arm_counts(fact.where("false"))
+
+def _daily_counts(raw: DataFrame) -> DataFrame:
+    return daily_arm_counts(user_fact(stage_experiment(raw, keep=TIMES)))

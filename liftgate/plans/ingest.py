@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,12 @@ from pyspark.sql import DataFrame
 from liftgate.functions.sql import derive, nan_as_null
 from liftgate.operators.quality import load_check, missing_profile, table_profile
 from liftgate.operators.repairs import one_row_per_user
-from liftgate.operators.staging import assign_user_ids, stage_experiment, with_export_part
+from liftgate.operators.staging import assign_user_ids, staged_columns, with_export_part
 from liftgate.sources.landing import parse_lines
 from liftgate.sources.readers import read_source
 from liftgate.sources.schemas import FEATURES
 from liftgate.sources.tables import StoredTable
-from liftgate.sources.warehouse import Warehouse
+from liftgate.sources.warehouse import View, Warehouse
 
 TRIAL_EXPORT = "exports.trial_users"
 RAW_USERS = "raw.experiment_users"
@@ -33,6 +34,24 @@ def save_sorted(warehouse: Warehouse, name: str, kept: DataFrame, rejected: Data
     return Sorted(*saved.values())
 
 
+def save_judged(
+    warehouse: Warehouse, name: str, rows: DataFrame, kept: Sequence[str], rejected: Sequence[str]
+) -> Sorted:
+    """:func:`save_sorted` for rows that are costly to compute, and are therefore written once.
+
+    They go to ``raw.judged_<name>``. The two names are views of it: the ``kept`` columns of the
+    rows without a ``reason``, and the ``rejected`` columns of the others.
+    """
+    table = f"raw.judged_{name}"
+    views = {
+        f"analytics.{name}": View(table, kept, "reason IS NULL"),
+        f"quarantine.{name}": View(table, [*rejected, "reason"], "reason IS NOT NULL"),
+    }
+    warehouse.save_table(table, rows)
+    warehouse.save_views(name, views)
+    return Sorted(*map(warehouse.read, views))
+
+
 def split_export(
     users: DataFrame, export: StoredTable, row_count: int, parts: int = 2, name: str = "part"
 ) -> DataFrame:
@@ -72,12 +91,12 @@ def ingest_uploads(warehouse: Warehouse, source: str) -> Sorted:
     """Stage the uploaded lines that fit the raw layout and quarantine all others."""
     lines = read_source(warehouse.spark, source, "landing_lines")
     parsed = parse_lines(lines)
-    staged = stage_experiment(parsed.where("reason IS NULL"), keys=["line_id", "file_name"])
-    rejected = parsed.where("reason IS NOT NULL").select(*lines.columns, "reason")
-    return save_sorted(warehouse, "uploaded_users", staged, rejected)
+    staged = staged_columns(parsed.schema, keys=["line_id", "file_name"])
+    return save_judged(warehouse, "uploaded_users", parsed, staged, lines.columns)
 
 
 def repair_users(warehouse: Warehouse, source: str) -> Sorted:
     """Write one row per experiment and user, and quarantine the rows beyond repair."""
     raw = read_source(warehouse.spark, source)
-    return save_sorted(warehouse, "clean_users", *one_row_per_user(raw))
+    clean = [*raw.columns, "source_rows", "variant"]
+    return save_judged(warehouse, "clean_users", one_row_per_user(raw), clean, raw.columns)

@@ -3,21 +3,31 @@
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from liftgate.distributed.checkpoints import checkpoint
-from liftgate.functions.sql import summarize, text
+from liftgate.functions.sql import derive, summarize, text
 from liftgate.operators.balance import arm_statistics, combine_arms, summarize_balance
 from liftgate.operators.kpis import kpis_by_variant
-from liftgate.operators.population import fact_columns, population_columns, view_columns
+from liftgate.operators.population import (
+    apply_exclusions,
+    fact_columns,
+    first_assignment_population,
+    population_columns,
+    user_fact,
+    view_columns,
+)
 from liftgate.operators.quality import source_tests
 from liftgate.operators.segments import segment_counts
-from liftgate.operators.staging import staged_columns
-from liftgate.operators.validity import results_input, validity_checks
+from liftgate.operators.staging import stage_experiment, staged_columns
+from liftgate.operators.validity import results_input, validity_checks, with_population_split
 from liftgate.policy import DEFAULT_POLICY, Policy
 from liftgate.sources.readers import read_source
-from liftgate.sources.warehouse import Warehouse
+from liftgate.sources.schemas import EXPERIMENT, SCHEMAS
+from liftgate.sources.tables import qualified
+from liftgate.sources.warehouse import Files, View, Warehouse
 
 LAYERS = {
     "stage_users": "staging",
@@ -31,35 +41,97 @@ LAYERS = {
     "segment_counts": "marts",
 }
 
+# What a row of each dataset adds to its experiment's conversions. The other models carry none.
+CONVERSIONS = {
+    "stage_users": "conversion_flag",
+    "user_fact": "conversion_flag",
+    "analysis_views": "IF(analysis_type = 'ITT', conversion, 0)",
+    "kpis_by_variant": (
+        "IF(analysis_type = 'ITT' AND metric_name = 'conversion_rate', metric_numerator, 0)"
+    ),
+    "results_input": "conv_control + conv_treatment",
+    "segment_counts": "conv_control + conv_treatment",
+    "experiment_readout": "control_conversions + treatment_conversions",
+    "segment_readout": "control_conversions + treatment_conversions",
+}
+
 _SOURCE, _STAGED, _FACT = "raw.model_source", "analytics.stage_users", "analytics.user_fact"
+_SUPPLIED, _ELIGIBLE = "analytics.supplied_population", "analytics.eligible_users"
+
+
+class Analysed(NamedTuple):
+    """The user fact of a job, and the population behind it unless that is simply every row."""
+
+    fact: DataFrame
+    population: DataFrame | None
+
+
+def analysed_users(
+    warehouse: Warehouse, source: str, population: DataFrame | None, exclusions: DataFrame | None
+) -> Analysed:
+    """Whom a job analyses: all raw rows, or those of a ``population`` less the ``exclusions``.
+
+    A population has ``experiment_id``, ``user_id``, ``variant``, ``is_in_analysis`` and
+    ``exclude_reason``. With exclusions alone it is each user in their first variant. It is stored
+    as ``analytics.supplied_population``, and its fact as ``analytics.eligible_users``, so that the
+    marts do not each repeat the join.
+    """
+    staged = stage_experiment(read_source(warehouse.spark, source))
+    if population is None and exclusions is None:
+        return Analysed(user_fact(staged), None)
+    if population is None:
+        dated = read_source(warehouse.spark, source, also=["assigned_at"])
+        population = first_assignment_population(stage_experiment(dated, keep=["assigned_at"]))
+    if exclusions is not None:
+        population = apply_exclusions(population, exclusions)
+    stored = warehouse.save_table(_SUPPLIED, population)
+    return Analysed(warehouse.save_table(_ELIGIBLE, user_fact(staged, stored)), stored)
 
 
-def build_models(warehouse: Warehouse, source: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def aggregated_models(users: Analysed, policy: Policy) -> dict[str, DataFrame]:
+    """The balance summary and the four marts. Three of them share one scan of the users."""
+    arms = checkpoint(arm_statistics(users.fact))
+    statistics, row_count = combine_arms(arms), arms.selectExpr("sum(size)").first()[0]
+    if users.population is not None:
+        statistics = checkpoint(with_population_split(statistics, users.population))
+    return {
+        "balance_summary": summarize_balance(arms),
+        "kpis_by_variant": kpis_by_variant(users.fact),
+        "validity_checks": validity_checks(statistics, policy),
+        "results_input": results_input(statistics, policy),
+        "segment_counts": checkpoint(segment_counts(users.fact, row_count=row_count)),
+    }
+
+
+def build_models(
+    warehouse: Warehouse,
+    source: str,
+    policy: Policy = DEFAULT_POLICY,
+    population: DataFrame | None = None,
+    exclusions: DataFrame | None = None,
+) -> DataFrame:
     """Build the nine models in ``analytics``, and count the rows of each as read by its name.
 
     The four models with a row per user are projections, so they are views: as tables they would
     store the raw data several times over. The five aggregated ones are tables. The id and
-    assignment tests are reported in ``analytics.source_tests``.
+    assignment tests are reported in ``analytics.source_tests``. For ``population`` and
+    ``exclusions`` see :func:`analysed_users`.
     """
     raw = read_source(warehouse.spark, source)
-    warehouse.register(_SOURCE, source, raw.schema)
-    staged = warehouse.save_view(_STAGED, staged_columns(raw.schema), _SOURCE)
-    warehouse.save_view("analytics.population", population_columns(), _STAGED)
-    fact = warehouse.save_view(_FACT, fact_columns(staged.columns), _STAGED)
-    warehouse.save_view("analytics.analysis_views", view_columns(), _FACT)
-
-    arms = checkpoint(arm_statistics(fact))
-    statistics = combine_arms(arms)
-    warehouse.save_tables(
-        {
-            "analytics.source_tests": source_tests(staged),
-            "analytics.balance_summary": summarize_balance(arms),
-            "analytics.kpis_by_variant": kpis_by_variant(fact),
-            "analytics.validity_checks": validity_checks(statistics, policy),
-            "analytics.results_input": results_input(statistics, policy),
-            "analytics.segment_counts": segment_counts(fact),
-        }
-    )
+    staged, users = stage_experiment(raw), analysed_users(warehouse, source, population, exclusions)
+    views = {
+        _SOURCE: Files(qualified(warehouse.spark, source), SCHEMAS["experiment_users"]),
+        _STAGED: View(_SOURCE, staged_columns(raw.schema)),
+        "analytics.population": View(_STAGED, population_columns()),
+        _FACT: View(_STAGED, fact_columns(staged.columns)),
+        "analytics.analysis_views": View(_FACT, view_columns()),
+    }
+    if users.population is not None:
+        views["analytics.population"] = View(_SUPPLIED, users.population.columns)
+        views[_FACT] = View(_ELIGIBLE, users.fact.columns)
+    tables = aggregated_models(users, policy) | {"source_tests": source_tests(staged)}
+    warehouse.save_tables({f"analytics.{name}": rows for name, rows in tables.items()})
+    warehouse.save_views("models", views)
     counts = [
         summarize(warehouse.read(f"analytics.{name}"), [], row_count="count(*)").selectExpr(
             f"{text(name)} AS model_name", f"{text(layer)} AS layer", "row_count"
@@ -67,3 +139,23 @@ def build_models(warehouse: Warehouse, source: str, policy: Policy = DEFAULT_POL
         for name, layer in LAYERS.items()
     ]
     return reduce(DataFrame.union, counts)
+
+
+def reconcile_conversions(warehouse: Warehouse) -> DataFrame:
+    """Reopen the models and both readouts, and follow each experiment's conversions through them.
+
+    ``conversion_gap`` is what a dataset lacks of the staged conversions. Unless users were
+    excluded, only the segment datasets may have one: they leave out rows without the feature.
+    """
+    datasets = list(LAYERS | CONVERSIONS)
+    warehouse.attach(*(f"analytics.{name}" for name in datasets))
+
+    def totals(name: str) -> DataFrame:
+        carried = f"coalesce({CONVERSIONS[name]}, 0)" if name in CONVERSIONS else "bigint(NULL)"
+        rows = derive(warehouse.read(f"analytics.{name}"), dataset=text(name))
+        figures = {"row_count": "count(*)", "conversions": f"sum({carried})"}
+        return summarize(rows, ["dataset", *EXPERIMENT], **figures)
+
+    staged = "max(IF(dataset = 'stage_users', conversions, NULL)) OVER (PARTITION BY experiment_id)"
+    stacked = reduce(DataFrame.union, map(totals, datasets))
+    return derive(stacked, conversion_gap=f"{staged} - conversions")

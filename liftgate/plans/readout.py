@@ -15,18 +15,21 @@ from liftgate.distributed.checkpoints import checkpoint
 from liftgate.functions.sql import summarize, text
 from liftgate.operators.balance import experiment_statistics
 from liftgate.operators.decisions import experiment_results, segment_results
+from liftgate.operators.history import decision_history
 from liftgate.operators.inference import check_counts, validate_counts
-from liftgate.operators.kpis import kpis_by_variant
 from liftgate.operators.population import user_fact
 from liftgate.operators.segments import segment_counts
 from liftgate.operators.staging import stage_experiment
-from liftgate.operators.validity import results_input, validity_checks
+from liftgate.operators.validity import results_input
 from liftgate.plans.ingest import Sorted, export_trial, save_sorted
+from liftgate.plans.models import aggregated_models, analysed_users
 from liftgate.policy import DEFAULT_POLICY, Policy
 from liftgate.sources.readers import InputError, read_source, require_rows
+from liftgate.sources.schemas import COUNTS, EXPERIMENT
 from liftgate.sources.warehouse import Warehouse
 
 _REJECTED = "problem IS NOT NULL"
+_MARTS = ("kpis_by_variant", "validity_checks", "results_input", "segment_counts")
 
 
 class LoadCheckError(InputError):
@@ -73,30 +76,65 @@ def run_reported_segments(
 
 
 def publish_readout(
-    warehouse: Warehouse, source: str, policy: Policy = DEFAULT_POLICY
+    warehouse: Warehouse,
+    source: str,
+    policy: Policy = DEFAULT_POLICY,
+    population: DataFrame | None = None,
+    exclusions: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace the six tables behind the dashboard, and count the rows and experiments in each."""
-    fact = require_rows(_read_fact(warehouse, source), source)
-    statistics = checkpoint(experiment_statistics(fact))
-    segments = checkpoint(segment_counts(fact))
-    inputs = results_input(statistics, policy)
-    checked_inputs, checked_segments = check_counts(inputs, policy), check_counts(segments, policy)
-    datasets = {
-        "kpis_by_variant": kpis_by_variant(fact),
-        "validity_checks": validity_checks(statistics, policy),
-        "results_input": inputs,
-        "segment_counts": segments,
-        "experiment_readout": experiment_results(checked_inputs),
-        "segment_readout": segment_results(checked_segments),
-    }
+    """Replace the six tables behind the dashboard, and count the rows and experiments in each.
+
+    For ``population`` and ``exclusions`` see :func:`liftgate.plans.models.analysed_users`.
+    """
+    require_rows(read_source(warehouse.spark, source), source)
+    models = aggregated_models(analysed_users(warehouse, source, population, exclusions), policy)
     saved = warehouse.save_tables(
-        {f"analytics.{name}": rows for name, rows in datasets.items()}
-        | {
-            "quarantine.experiment_readout": checked_inputs.where(_REJECTED),
-            "quarantine.segment_readout": checked_segments.where(_REJECTED),
-        }
+        {f"analytics.{name}": models[name] for name in _MARTS}
+        | _decisions(models["results_input"], models["segment_counts"], policy)
+    )
+    published = (*_MARTS, "experiment_readout", "segment_readout")
+    return _inventory({name: saved[f"analytics.{name}"] for name in published})
+
+
+def decide_on_models(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:
+    """Replace both readouts from the models that have been built, without reading any user."""
+    counts = (warehouse.read(f"analytics.{name}") for name in ("results_input", "segment_counts"))
+    warehouse.save_tables(_decisions(*counts, policy))
+
+
+def published_overview(warehouse: Warehouse) -> DataFrame:
+    """Read the six published tables back as one, with a row per experiment and per segment."""
+    kpis, checks, overall, segments = (warehouse.read(f"analytics.{name}") for name in _MARTS)
+    key = [*EXPERIMENT, "segment_name"]
+    decided = ("experiment_id", "segment AS segment_name", "conversion_lift", "decision")
+    readouts = (warehouse.read(f"analytics.{name}_readout") for name in ("experiment", "segment"))
+    signals = summarize(
+        checks,
+        EXPERIMENT,
+        srm_signal="max(signal_value) FILTER (WHERE check_name = 'SRM')",
+        balance_signal="max(signal_value) FILTER (WHERE check_name = 'BALANCE')",
+    )
+    exposed = summarize(kpis, EXPERIMENT, exposed_users="max(IF(variant = 'Exposed', users, 0))")
+    return (
+        overall.select(*key, *COUNTS)
+        .union(segments.select(*key, *COUNTS))
+        .join(DataFrame.union(*(rows.selectExpr(*decided) for rows in readouts)), key, "left")
+        .join(signals, "experiment_id", "left")
+        .join(exposed, "experiment_id", "left")
     )
-    return _inventory({name: saved[f"analytics.{name}"] for name in datasets})
+
+
+def backfill_history(
+    warehouse: Warehouse,
+    source: str,
+    revisions: DataFrame,
+    exclusions: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Replace ``analytics.decision_history``: each week's decisions, from what was known by then."""
+    raw = read_source(warehouse.spark, source, also=["loaded_at"])
+    history = decision_history(raw, revisions, exclusions, policy)
+    return warehouse.save_table("analytics.decision_history", history)
 
 
 def run_single_trial(
@@ -155,6 +193,17 @@ def _read_fact(warehouse: Warehouse, source: str) -> DataFrame:
     return user_fact(stage_experiment(read_source(warehouse.spark, source)))
 
 
+def _decisions(inputs: DataFrame, segments: DataFrame, policy: Policy) -> dict[str, DataFrame]:
+    """Both readouts, and what each sets aside, by the names of their tables."""
+    checked_inputs, checked_segments = check_counts(inputs, policy), check_counts(segments, policy)
+    return {
+        "analytics.experiment_readout": experiment_results(checked_inputs),
+        "analytics.segment_readout": segment_results(checked_segments),
+        "quarantine.experiment_readout": checked_inputs.where(_REJECTED),
+        "quarantine.segment_readout": checked_segments.where(_REJECTED),
+    }
+
+
 def _inventory(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and distinct experiments per dataset, empty ones included."""
     tagged = [

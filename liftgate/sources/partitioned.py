@@ -1,0 +1,52 @@
+"""Tables that grow with users or events: plain partitioned Parquet that is only appended to."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from liftgate.sources.tables import exists, literal
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """Rows under ``path/rows``, in a folder per value of the integer expression ``partition``.
+
+    A write reads nothing, and a read lists only the partitions that it asks for, so neither costs
+    more as the table grows. A write that was cut short may have left some of its rows. Writers
+    therefore either look first, or give the table a ``merge`` that makes repeats harmless.
+
+    Attributes:
+        merge: Reduces the stored rows of each key to the one that counts, when they are read.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partition: str
+    merge: Callable[[DataFrame], DataFrame] | None = None
+
+    def exists(self) -> bool:
+        """Whether any write has begun."""
+        return exists(self.spark, f"{self.path}/rows")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. Adaptive execution splits a large partition's over several files."""
+        columns = StructType.fromDDL(self.schema).names
+        placed = rows.selectExpr(*columns, f"{self.partition} AS part").hint("rebalance", "part")
+        placed.write.parquet(f"{self.path}/rows", mode="append", partitionBy="part")
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that the rows belong to."""
+        return {row[0] for row in rows.selectExpr(self.partition).distinct().collect()}
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all."""
+        names = ["rows"] if partitions is None else [f"rows/part={part}" for part in partitions]
+        folders = (f"{self.path}/{name}" for name in names)
+        present = [literal(folder) for folder in folders if exists(self.spark, folder)]
+        rows = self.spark.read.schema(self.schema).parquet(*present).drop("part")
+        return self.merge(rows) if self.merge else rows

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,13 +43,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_raw(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def read_source(spark: SparkSession, source: str, name: str = "experiment_users") -> DataFrame:
+def read_source(
+    spark: SparkSession, source: str, name: str = "experiment_users", also: Sequence[str] = ()
+) -> DataFrame:
     """Read a job's Parquet input as the table ``name``, after making sure that it is one.
 
     Under a declared schema, the wrong files would otherwise pass for a table full of nulls.
+    ``also`` names the optional columns that this job cannot do without.
     """
     stored = {column.lower() for column in spark.read.parquet(source).columns}
-    absent = [column for column in REQUIRED_COLUMNS[name] if column not in stored]
+    absent = [column for column in (*REQUIRED_COLUMNS[name], *also) if column not in stored]
     if absent:
         raise InputError(f"{source} is no {name} table: it lacks {', '.join(absent)}")
     return read_raw(spark, source, SCHEMAS[name])

@@ -8,6 +8,7 @@ EXPERIMENT = ("experiment_id",)
 MEMBER = ("experiment_id", "user_id")
 FEATURES = tuple(f"f{number}" for number in range(12))
 FLAGS = ("treatment", "conversion", "visit", "exposure")
+TIMES = ("assigned_at", "loaded_at")
 COUNTS = (
     "n_control",
     "n_treatment",
@@ -17,6 +18,9 @@ COUNTS = (
     "visit_treatment",
 )
 
+# Stored tables of users are partitioned by this, so that a job can skip other experiments.
+EXPERIMENT_SHARD = "pmod(hash(experiment_id), 16)"
+
 
 def _typed(names: Iterable[str], data_type: str) -> str:
     return ", ".join(f"{name} {data_type}" for name in names)
@@ -61,11 +65,15 @@ SCHEMAS = {
     "reported_segments": f"segment_row_id bigint, {_ARM_COUNTS}",
 }
 
-# The columns that a job's source files must have. Any other that they lack is read as null.
+# The columns that any job's source files must have. A job that uses others asks for those too.
 REQUIRED_COLUMNS = {
-    "experiment_users": (*MEMBER, *FLAGS),
-    "source_extract": ("source_pos", *FLAGS),
+    "experiment_users": (*MEMBER, *FLAGS, *FEATURES),
+    "experiments": EXPERIMENT,
+    "source_extract": ("source_pos", *FLAGS, *FEATURES),
     "landing_lines": ("line_id", "line"),
+    "user_exclusions": MEMBER,
+    "user_revisions": ("revision_id", *MEMBER, "is_deleted", *FLAGS, "revised_at"),
+    "outcome_events": ("event_id", *MEMBER, "event_type", "occurred_at", "received_at"),
     "reported_counts": (*EXPERIMENT, *COUNTS),
     "reported_segments": (*EXPERIMENT, *COUNTS),
 }

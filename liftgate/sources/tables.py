@@ -161,15 +161,31 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    location, file_system = _hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
+def literal(path: str) -> str:
+    """A pattern that matches only this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
+    """The paths below a folder that match a pattern, each as its names from the folder down."""
+    wanted, file_system = _hadoop_path(spark, f"{literal(folder)}/{pattern}")
+    paths = (found.getPath().toString().split("/") for found in file_system.globStatus(wanted))
+    return [names[-pattern.count("/") - 1 :] for names in paths]
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def _finished_commits(spark: SparkSession, path: str) -> list[Commit]:
-    literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-    markers, file_system = _hadoop_path(spark, f"{literal_path}/*/_SUCCESS")
-    folders = [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers)]
+    folders = [folder for folder, _ in matching(spark, path, "*/_SUCCESS")]
     commits = [
         Commit(int(found["number"]), found["kind"], found["label"], f"{path}/{found[0]}")
         for found in map(_FOLDER.fullmatch, folders)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,28 @@ from pyspark.sql.types import StructType
 
 from liftgate.distributed.checkpoints import shared_folder
 from liftgate.functions.sql import text
-from liftgate.sources.tables import StoredTable, qualified
+from liftgate.sources.partitioned import PartitionedTable
+from liftgate.sources.readers import InputError
+from liftgate.sources.tables import StoredTable, matching, qualified
+
+
+class MissingDatasetError(InputError):
+    """A warehouse lacks a table or view that was asked for."""
+
+
+class View(NamedTuple):
+    """The ``columns`` of those rows of the table or view ``source`` that meet a ``condition``."""
+
+    source: str
+    columns: Sequence[str]
+    condition: str = "true"
+
+
+class Files(NamedTuple):
+    """Parquet files that stay where they are, outside the warehouse."""
+
+    location: str
+    schema: str
 
 
 @dataclass(frozen=True)
@@ -52,6 +75,38 @@ class Warehouse:
         """Open a stored table, from any session and without a catalog. Only upserts need keys."""
         return StoredTable(self.spark, self.path(name), keys)
 
+    def partitioned_table(
+        self,
+        name: str,
+        schema: str,
+        partition: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> PartitionedTable:
+        """Open a table that is appended to partition by partition."""
+        return PartitionedTable(self.spark, self.path(name), schema, partition, merge)
+
+    def attach(self, *required: str) -> list[str]:
+        """Enter the stored tables and views in this session's catalog, and return their names.
+
+        Nothing is written, and no metastore is needed. :class:`MissingDatasetError` is raised,
+        before the catalog changes, if a ``required`` name is not among them.
+        """
+        markers = matching(self.spark, self.root, "{raw,analytics,quarantine,views}/*/*/_SUCCESS")
+        stored = sorted({f"{namespace}.{table}" for namespace, table, *_ in markers})
+        tables = [name for name in stored if not name.startswith("views.")]
+        views = {}
+        for group in set(stored) - set(tables):
+            for name, fields in json.loads(self.table(group).read().first()[0]).items():
+                views[name] = Files(**fields) if "location" in fields else View(**fields)
+        absent = [name for name in required if name not in (*tables, *views)]
+        if absent:
+            raise MissingDatasetError(f"{self.root} lacks {', '.join(absent)}")
+        for name in tables:
+            table = self.table(name)
+            self.register(name, table.commits[-1].path, table.read().schema)
+        self._register_views(views)
+        return sorted([*tables, *views])
+
     def read(self, name: str) -> DataFrame:
         """Read a table or view by its name in the catalog."""
         return self.spark.table(self.catalog_name(name))
@@ -86,14 +141,23 @@ class Warehouse:
             self.register(name, location, tables[name].schema)
         return {name: self.read(name) for name in tables}
 
-    def save_view(self, name: str, columns: Sequence[str], source: str) -> DataFrame:
-        """Create or replace a view that selects ``columns`` from the table or view ``source``."""
-        self.create_namespaces(name.partition(".")[0])
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS "
-            f"SELECT {', '.join(columns)} FROM {self.catalog_name(source)}"
-        )
-        return self.read(name)
+    def save_views(self, group: str, views: Mapping[str, View | Files]) -> None:
+        """Create or replace views, in order, and store their definitions for :meth:`attach`."""
+        self._register_views(views)
+        definitions = json.dumps({name: view._asdict() for name, view in views.items()})
+        self.table(f"views.{group}").replace(self.spark.sql(f"SELECT {text(definitions)} AS views"))
+
+    def _register_views(self, views: Mapping[str, View | Files]) -> None:
+        for name, view in views.items():
+            if isinstance(view, Files):
+                self.register(name, view.location, StructType.fromDDL(view.schema))
+                continue
+            self.create_namespaces(name.partition(".")[0])
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS "
+                f"SELECT {', '.join(view.columns)} FROM {self.catalog_name(view.source)} "
+                f"WHERE {view.condition}"
+            )
 
     def register(self, name: str, location: str, schema: StructType) -> None:
         """Point a catalog name at Parquet files. No file is copied, changed or removed."""

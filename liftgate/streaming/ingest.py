@@ -6,16 +6,33 @@ from pyspark.sql import DataFrame
 
 from liftgate.distributed.checkpoints import measure
 from liftgate.distributed.joins import lookup_join
-from liftgate.functions.sql import HOUR_MICROS, derive, extent
+from liftgate.functions.sql import HOUR_MICROS, derive, extent, period_number
 from liftgate.operators.events import screen_events
-from liftgate.operators.repairs import MISSING_FIELD
+from liftgate.operators.repairs import MISSING_FIELD, latest_revisions
 from liftgate.operators.staging import stage_experiment
-from liftgate.plans.increments import revisions_in_force
-from liftgate.sources.schemas import MEMBER
-from liftgate.sources.tables import StoredTable
+from liftgate.plans.increments import revision_table
+from liftgate.sources.partitioned import PartitionedTable
+from liftgate.sources.schemas import SCHEMAS
 from liftgate.sources.warehouse import Warehouse
 from liftgate.streaming.runner import CATCH_UP, Pace, StreamJob, open_stream, start
 
+# Tables of events are partitioned by this. A redelivery has the day of its original.
+EVENT_DAY = period_number("occurred_at", 24)
+
+EVENT_KEYS = "event_id bigint, experiment_id string, user_id bigint"
+
+
+def event_table(warehouse: Warehouse) -> PartitionedTable:
+    """The clean events that :func:`ingest_events` keeps."""
+    details = "event_type string, occurred_at timestamp, page_path string, is_late boolean"
+    return warehouse.partitioned_table("live.events", f"{EVENT_KEYS}, {details}", EVENT_DAY)
+
+
+def rejected_event_table(warehouse: Warehouse) -> PartitionedTable:
+    """The events that :func:`ingest_events` sets aside, by the day on which they were received."""
+    schema, day = f"{SCHEMAS['outcome_events']}, reason string", period_number("received_at", 24)
+    return warehouse.partitioned_table("live.rejected_events", schema, f"coalesce({day}, 0)")
+
 
 def stage_arriving_users(warehouse: Warehouse, source: str, pace: Pace = CATCH_UP) -> StreamJob:
     """Append raw users to ``live.staged_users``, and quarantine those without id or assignment."""
@@ -26,7 +43,7 @@ def stage_arriving_users(warehouse: Warehouse, source: str, pace: Pace = CATCH_U
         staged.append(stage_experiment(batch.where("reason IS NULL")), label)
         quarantine.append(batch.where("reason IS NOT NULL"), label)
 
-    raw = open_stream(warehouse, source, "experiment_users", pace)
+    raw = open_stream(warehouse.spark, source, "experiment_users", pace)
     return start(derive(raw, reason=MISSING_FIELD), write, staged, pace, quarantine=quarantine)
 
 
@@ -35,49 +52,39 @@ def ingest_events(warehouse: Warehouse, source: str, pace: Pace = CATCH_UP) -> S
 
     An event is late if it reached the collector more than an hour after it occurred.
     """
-    events, quarantine = warehouse.table("live.events"), warehouse.table("live.rejected_events")
+    events, quarantine = event_table(warehouse), rejected_event_table(warehouse)
+    is_late = f"unix_micros(received_at) - unix_micros(occurred_at) > {HOUR_MICROS}"
 
-    def write(batch: DataFrame, label: str) -> None:
-        valid = batch.where("reason IS NULL").selectExpr(
-            "event_id",
-            *MEMBER,
-            "event_type",
-            "occurred_at",
-            "page_path",
-            f"unix_micros(received_at) - unix_micros(occurred_at) > {HOUR_MICROS} AS is_late",
-        )
-        append_unseen(events, valid, label)
-        append_unseen(quarantine, batch.where("reason IS NOT NULL"), label)
-
-    delivered = open_stream(warehouse, source, "outcome_events", pace)
+    def write(batch: DataFrame, _: str) -> None:
+        append_unseen(events, derive(batch.where("reason IS NULL"), is_late=is_late))
+        append_unseen(quarantine, batch.where("reason IS NOT NULL"))
+
+    delivered = open_stream(warehouse.spark, source, "outcome_events", pace)
     return start(screen_events(delivered), write, events, pace, quarantine=quarantine)
 
 
-def append_unseen(table: StoredTable, events: DataFrame, label: str) -> None:
+def append_unseen(table: PartitionedTable, events: DataFrame) -> None:
     """Append the events whose ``event_id`` the table does not hold yet, each once.
 
-    The table is its own memory, so a redelivery is caught however late it is. Only its id column
-    is read, Parquet statistics skip the parts outside the batch's range of ids, and the batch's
-    ids are taken to the table rather than the reverse.
+    The table is its own memory, so a redelivery is caught however late it is. Only the id column
+    of the events' own days is read, and their ids are taken to it rather than the reverse.
     """
     unseen = events.distinct()
     if table.exists():
         ids = measure(events.select("event_id").distinct())
-        stored = table.read().select("event_id")
+        stored = table.read(table.partitions_of(events)).select("event_id")
         in_range = stored.where(stored.event_id.between(*extent(ids.rows, "event_id")))
         seen = lookup_join(in_range, ids, ["event_id"], "left_semi")
-        unseen = lookup_join(unseen, seen, ["event_id"], "left_anti")
-    table.append(unseen, label)
+        unseen = unseen.join(seen, "event_id", "left_anti")
+    table.append(unseen)
 
 
 def track_revisions(warehouse: Warehouse, source: str, pace: Pace = CATCH_UP) -> StreamJob:
     """Keep the revision in force for each user in ``live.current_revisions``.
 
-    A withdrawn user keeps a row, so that an older revision that arrives late cannot undo it.
+    A withdrawn user keeps a row, so that an older revision that arrives late cannot undo it. A
+    batch reads nothing: it adds its users' latest revisions, and the table shows the latest of all.
     """
-    table = warehouse.table("live.current_revisions", MEMBER)
-
-    def write(batch: DataFrame, label: str) -> None:
-        table.upsert(revisions_in_force(table, batch), label)
-
-    return start(open_stream(warehouse, source, "user_revisions", pace), write, table, pace)
+    table = revision_table(warehouse)
+    arriving = open_stream(warehouse.spark, source, "user_revisions", pace)
+    return start(arriving, lambda batch, _: table.append(latest_revisions(batch)), table, pace)

@@ -20,7 +20,14 @@ from liftgate.operators.validity import balance_check, srm_alarm
 from liftgate.policy import DEFAULT_POLICY, Policy
 from liftgate.sources.schemas import COUNTS, EXPERIMENT
 from liftgate.sources.warehouse import Warehouse
-from liftgate.streaming.runner import CATCH_UP, Pace, StreamJob, open_stream, start
+from liftgate.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    StreamJob,
+    open_stream,
+    start,
+    stateful_session,
+)
 
 _LIVE_FIGURES = ("conversion_lift", "ci_lower", "ci_upper", "visit_lift", "guardrail_pass")
 
@@ -50,7 +57,7 @@ def monitor_split(
     in the overall share. A late row updates the day on which it was assigned.
     """
     table = warehouse.table("live.daily_split", EXPERIMENT_DAY)
-    dated = _arriving_fact(warehouse, source, pace).where("assigned_at IS NOT NULL")
+    dated = _arriving_fact(warehouse, source, pace, "assigned_at").where("assigned_at IS NOT NULL")
     days = derive(dated, assigned_day=utc_date("assigned_at"))
 
     def write(changed: DataFrame, label: str) -> None:
@@ -79,6 +86,6 @@ def monitor_balance(
     return start(moments, write, table, pace, "complete")
 
 
-def _arriving_fact(warehouse: Warehouse, source: str, pace: Pace) -> DataFrame:
-    raw = open_stream(warehouse, source, "experiment_users", pace)
-    return user_fact(stage_experiment(raw, keep=["assigned_at"]))
+def _arriving_fact(warehouse: Warehouse, source: str, pace: Pace, *times: str) -> DataFrame:
+    raw = open_stream(stateful_session(warehouse.spark), source, "experiment_users", pace, times)
+    return user_fact(stage_experiment(raw, keep=times))

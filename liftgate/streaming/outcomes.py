@@ -1,64 +1,74 @@
 """Results over the tracking stream that a late event can still correct.
 
-Each job appends what it needs of a batch to a history table, recomputes just the results that the
-batch can affect from the matching stretch of that history, and upserts them.
+Each job appends what it needs of a batch to a history that is partitioned by day, recomputes just
+the results that the batch can affect from the days around it, and stores those.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.checkpoints import measure
+from liftgate.distributed.checkpoints import checkpoint, measure
 from liftgate.distributed.joins import lookup_join
-from liftgate.functions.sql import (
-    HOUR_MICROS,
-    derive,
-    double,
-    extent,
-    micros_between,
-    period_number,
-    summarize,
-)
+from liftgate.functions.sql import HOUR_MICROS, derive, double, period_number, summarize
 from liftgate.operators.counts import per_arm, sums
 from liftgate.operators.events import attribute_conversions, valid_events
 from liftgate.operators.inference import proportion_lift
 from liftgate.operators.population import members, user_fact
 from liftgate.operators.staging import stage_experiment
 from liftgate.policy import DEFAULT_POLICY, Policy
-from liftgate.sources.schemas import EXPERIMENT, MEMBER
+from liftgate.sources.partitioned import PartitionedTable
+from liftgate.sources.schemas import EXPERIMENT, EXPERIMENT_SHARD, MEMBER
+from liftgate.sources.tables import qualified
 from liftgate.sources.warehouse import Warehouse
-from liftgate.streaming.ingest import append_unseen
+from liftgate.streaming.ingest import EVENT_DAY, EVENT_KEYS, append_unseen
 from liftgate.streaming.runner import CATCH_UP, Pace, StreamJob, open_stream, start
 
 # A guardrail window is this many consecutive slots, and one starts with every slot.
 SLOT_HOURS = 6
 WINDOW_SLOTS = 4
 
+MEMBERS_PER_BUCKET = 20_000_000
+
+
+def attribution_table(warehouse: Warehouse) -> PartitionedTable:
+    """What :func:`attribute_arriving_conversions` keeps.
+
+    A correction can only add exposures, so of a conversion's stored rows the one with most counts.
+    """
+    found = "exposure_event_id bigint, exposed_at timestamp, exposures bigint"
+
+    def fullest(rows: DataFrame) -> DataFrame:
+        latest = {name: f"max_by({name}, exposures)" for name in rows.columns[-3:]}
+        return summarize(rows, ["event_id", *MEMBER, "occurred_at"], **latest)
+
+    schema = f"{EVENT_KEYS}, occurred_at timestamp, {found}"
+    return warehouse.partitioned_table("live.attribution", schema, EVENT_DAY, fullest)
+
 
 def attribute_arriving_conversions(
     warehouse: Warehouse, source: str, hours: int = 72, pace: Pace = CATCH_UP
 ) -> StreamJob:
     """Keep each conversion's latest exposure of the preceding ``hours`` in ``live.attribution``."""
-    history = warehouse.table("live.attribution_events")
-    table = warehouse.table("live.attribution", ["event_id"])
-    span = hours * HOUR_MICROS
-
-    def write(batch: DataFrame, label: str) -> None:
-        append_unseen(history, batch, label)
-        if not table.exists():
-            table.upsert(attribute_conversions(history.read(), hours), label)
-            return
-        first, last = extent(batch, "unix_micros(occurred_at)")
-        if first is None:
-            return
-        # A new exposure matters for a span after it, and those conversions look a span back.
-        nearby = history.read().where(micros_between("occurred_at", first - span, last + span))
+    schema = f"{EVENT_KEYS}, event_type string, occurred_at timestamp"
+    history = warehouse.partitioned_table("live.attribution_events", schema, EVENT_DAY)
+    table, reach = attribution_table(warehouse), -(-hours // 24)
+
+    def write(batch: DataFrame, _: str) -> None:
+        append_unseen(history, batch)
+        # A new exposure matters for some days after it, and those conversions look as far back.
+        affected = _days_around(history.partitions_of(batch), 0, reach)
+        nearby = history.read(_days_around(affected, -reach, 0))
         users = batch.select(*MEMBER).distinct()
         relevant = measure(lookup_join(nearby, users, MEMBER, "left_semi"))
         attributed = attribute_conversions(relevant.rows, hours, relevant.row_count)
-        table.upsert(attributed.where(micros_between("occurred_at", first, last + span)), label)
+        dated = derive(attributed, day=EVENT_DAY)
+        table.append(dated.where(dated["day"].isin(affected)))
 
-    delivered = open_stream(warehouse, source, "outcome_events", pace)
+    delivered = open_stream(warehouse.spark, source, "outcome_events", pace)
     events = valid_events(delivered, ["exposure", "conversion"]).drop("received_at", "page_path")
     return start(events, write, table, pace)
 
@@ -76,31 +86,51 @@ def monitor_guardrail(
     Visits are reduced to one row per user and slot before they meet the users, which tames
     crawlers and keeps the history small.
     """
-    history = warehouse.table("live.guardrail_visits")
+    schema = "experiment_id string, user_id bigint, variant string, slot bigint"
+    day = f"floor(slot * {SLOT_HOURS} / 24)"
+    history = warehouse.partitioned_table("live.guardrail_visits", schema, day)
     table = warehouse.table("live.guardrail_windows", [*EXPERIMENT, "window_start"])
-    enrolled = measure(members(user_fact(stage_experiment(users))))
-    arm_sizes = measure(summarize(enrolled.rows, EXPERIMENT, **sums(per_arm(n="1"))))
+    enrolled = store_members(warehouse, users)
+    arm_sizes = checkpoint(summarize(enrolled, EXPERIMENT, **sums(per_arm(n="1"))))
     windows_of_slot = f"explode(sequence(slot - {WINDOW_SLOTS - 1}, slot)) AS first_slot"
-    window = [*EXPERIMENT, "first_slot"]
+    window, reach = [*EXPERIMENT, "first_slot"], -(-WINDOW_SLOTS * SLOT_HOURS // 24)
 
     def write(batch: DataFrame, label: str) -> None:
-        history.append(lookup_join(batch.distinct(), enrolled, MEMBER, "inner"), label)
-        visits = history.read().selectExpr("*", windows_of_slot)
-        if table.exists():
-            touched = measure(batch.selectExpr(*EXPERIMENT, windows_of_slot).distinct())
-            first, last = extent(touched.rows, "first_slot")
-            if first is None:
-                return
-            nearby = visits.where(f"slot >= {first} AND slot < {last + WINDOW_SLOTS}")
-            visits = lookup_join(nearby, touched, window, "left_semi")
+        arrived = checkpoint(with_variants(batch.distinct(), enrolled))
+        history.append(arrived)
+        touched = arrived.selectExpr(*EXPERIMENT, windows_of_slot).distinct()
+        nearby = history.read(_days_around(history.partitions_of(arrived), -reach, reach))
+        visits = lookup_join(nearby.selectExpr("*", windows_of_slot), touched, window, "left_semi")
         visitors = summarize(visits.drop("slot").distinct(), window, **sums(per_arm(visit="1")))
-        table.upsert(_window_report(lookup_join(visitors, arm_sizes, EXPERIMENT), policy), label)
+        table.upsert(_window_report(visitors.join(arm_sizes, "experiment_id"), policy), label)
 
-    arriving = valid_events(open_stream(warehouse, source, "outcome_events", pace), ["visit"])
+    arriving = valid_events(open_stream(warehouse.spark, source, "outcome_events", pace), ["visit"])
     slots = derive(arriving, slot=period_number("occurred_at", SLOT_HOURS))
     return start(slots.select(*MEMBER, "slot"), write, table, pace)
 
 
+def store_members(warehouse: Warehouse, users: DataFrame) -> DataFrame:
+    """Write the members of raw ``users`` to a new table, bucketed by user and sorted."""
+    name = f"live.members_{uuid.uuid4().hex[:12]}"
+    buckets = max(users.count() // MEMBERS_PER_BUCKET + 1, 2)
+    rows = derive(members(user_fact(stage_experiment(users))), shard=EXPERIMENT_SHARD)
+    warehouse.create_namespaces("live")
+    writer = rows.repartition(buckets, *MEMBER).write.bucketBy(buckets, *MEMBER).sortBy(*MEMBER)
+    path = qualified(warehouse.spark, warehouse.path(name))
+    writer.saveAsTable(warehouse.catalog_name(name), "parquet", partitionBy="shard", path=path)
+    return warehouse.read(name)
+
+
+def with_variants(visits: DataFrame, enrolled: DataFrame) -> DataFrame:
+    """The visits of :func:`store_members`. They go to its buckets; the members never move."""
+    shards = [row[0] for row in visits.selectExpr(EXPERIMENT_SHARD).distinct().collect()]
+    return visits.join(enrolled.where(enrolled["shard"].isin(shards)).drop("shard"), [*MEMBER])
+
+
+def _days_around(days: Iterable[int], first: int, last: int) -> set[int]:
+    return {day + step for day in days for step in range(first, last + 1)}
+
+
 def _window_report(visitors: DataFrame, policy: Policy) -> DataFrame:
     return proportion_lift(visitors, "visit").selectExpr(
         "experiment_id",

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from liftgate.sources.readers import read_stream
+from liftgate.distributed.joins import shuffle_partitions
+from liftgate.sources.partitioned import PartitionedTable
+from liftgate.sources.readers import read_raw, read_source, read_stream
 from liftgate.sources.schemas import SCHEMAS
-from liftgate.sources.tables import StoredTable
+from liftgate.sources.tables import StoredTable, exists
 from liftgate.sources.warehouse import Warehouse
 
 # State is a row per experiment or day, so thousands of stores would only add files to each batch.
 STATE_PARTITIONS = 8
 
+Table = StoredTable | PartitionedTable
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -40,8 +43,8 @@ class StreamJob:
     """A started stream and the tables that it keeps."""
 
     query: StreamingQuery
-    table: StoredTable
-    quarantine: StoredTable | None = None
+    table: Table
+    quarantine: Table | None = None
 
     def result(self) -> DataFrame:
         """Wait for the stream to end, and read its table."""
@@ -49,23 +52,36 @@ class StreamJob:
         return self.table.read()
 
 
-def open_stream(warehouse: Warehouse, source: str, table: str, pace: Pace) -> DataFrame:
-    """Stream the files at ``source`` under the declared schema of ``table``."""
-    return read_stream(warehouse.spark, source, SCHEMAS[table], pace.batch_bytes)
+def open_stream(
+    spark: SparkSession, source: str, table: str, pace: Pace, also: Sequence[str] = ()
+) -> DataFrame:
+    """Stream the files at ``source`` as ``table``. Those that have landed must have its columns."""
+    if exists(spark, source) and read_raw(spark, source, SCHEMAS[table]).inputFiles():
+        read_source(spark, source, table, also)
+    return read_stream(spark, source, SCHEMAS[table], pace.batch_bytes)
+
+
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session like this one with few shuffle partitions, which fix a stream's state stores."""
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", min(shuffle_partitions(spark), STATE_PARTITIONS))
+    return own
 
 
 def start(
     rows: DataFrame,
     write: Callable[[DataFrame, str], object],
-    table: StoredTable,
+    table: Table,
     pace: Pace,
     mode: str = "append",
-    quarantine: StoredTable | None = None,
+    quarantine: Table | None = None,
 ) -> StreamJob:
     """Hand each batch and its label to ``write``, with the stream's progress kept by ``table``.
 
-    After a stop, Spark offers the unfinished batch again under the same label. Every writer
-    either appends under that label or upserts, so each row takes effect exactly once.
+    After a stop, Spark offers the unfinished batch again under the same label. Writing a batch
+    twice must equal writing it once, so that each row takes effect exactly once.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
@@ -74,17 +90,4 @@ def start(
         .option("checkpointLocation", f"{table.path}/stream")
         .trigger(**trigger)
     )
-    with nullcontext() if mode == "append" else _few_state_partitions(rows.sparkSession):
-        return StreamJob(writer.start(), table, quarantine)
-
-
-@contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """A stream fixes its number of state stores from the session's shuffle partitions at start."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), STATE_PARTITIONS))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    return StreamJob(writer.start(), table, quarantine)

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from liftgate import Policy, Warehouse
 from liftgate.cli import COMMANDS, main
-from liftgate.operators.trends import EXPERIMENT_DAY
 from liftgate.plans import increments, ingest, models, readout
-from liftgate.plans.increments import Load
 from liftgate.queries import loading_sql, reported_sql
 from liftgate.sources.readers import EmptyInputError, InputError, read_table, table_path
 from liftgate.sources.tables import StoredTable
+from liftgate.sources.warehouse import MissingDatasetError
 from tests.catalog import STATEMENTS
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, by_key, frame, user, write_rows
@@ -203,22 +205,82 @@ def test_a_refresh_recomputes_only_the_revised_experiments(spark, warehouse, tmp
     ) == ("Do Not Roll Out", None)
 
 
-def test_loads_resume_after_a_stop_and_count_once(spark, warehouse, odd_dir, users_path):
-    raw = read_table(spark, odd_dir, "experiment_users")
-    first, second = Load.between(at(), at(days=9)), Load.between(at(days=9), at(days=11))
+def test_a_feed_refreshed_in_pieces_equals_the_whole_feed(spark, warehouse, odd_dir, users_path):
+    revisions = read_table(spark, odd_dir, "user_revisions")
+    for piece in ("revision_id % 2 = 1", "revision_id % 2 = 0"):
+        refreshed = increments.refresh_readout(warehouse, users_path, revisions.where(piece))
+    expected = run_sql(STATEMENTS["refresh_revised_results"], odd_dir)
+    assert_same_rows(refreshed.select(expected.column_names), expected)
 
-    def fold(*loads):
-        increments.fold_loads(warehouse.table("live.daily_arm_counts", EXPERIMENT_DAY), raw, loads)
 
-    fold(second)
-    fold(first, second, first)
-    with pytest.raises(ValueError, match="overlaps"):
-        fold(Load.between(at(days=10), at(days=12)))
-    for _ in range(2):
-        counts = increments.count_new_loads(warehouse, users_path, parts=2)
+def test_files_count_once_however_late_they_land_and_wherever_a_run_stops(
+    warehouse, odd_dir, users_path, tmp_path, monkeypatch
+):
+    rows, folder = pq.read_table(users_path).sort_by("loaded_at"), tmp_path / "our loads"
+    older, newer = np.array_split(np.arange(rows.num_rows), 2)
+    folder.mkdir()
+
+    def land_and_count(name: str, chosen: np.ndarray):
+        pq.write_table(rows.take(chosen), folder / name)
+        return increments.count_new_loads(warehouse, str(folder), parts=2)
+
+    def upsert_and_stop(table, *arguments, upsert=StoredTable.upsert):
+        upsert(table, *arguments)
+        raise InterruptedError
+
+    land_and_count("newer", newer[::2])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "upsert", upsert_and_stop)
+        land_and_count("older", older)
+    land_and_count("same hours [2]", newer[1::2])
+    counts = increments.count_new_loads(warehouse, str(folder))
     assert_same_rows(counts, run_sql(loading_sql.INCREMENTAL_ARM_COUNTS, odd_dir))
-    finished = increments.finished_loads(warehouse.table("live.daily_arm_counts"))
-    assert finished[:2] == [first, second] and len(finished) == 4
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (readout.run_experiment_readout, "analytics.experiment_readout", "f7"),
+        (increments.count_new_loads, "live.daily_arm_counts", "loaded_at"),
+    ],
+)
+def test_a_misnamed_column_stops_the_job_before_it_writes(warehouse, tmp_path, job, table, column):
+    good = write_rows(tmp_path / "good", "experiment_users", [user(1, 0), user(2, 1)])
+    pq.write_table(pq.read_table(good).rename_columns({column: "other"}), tmp_path / "bad")
+    job(warehouse, good)
+    with pytest.raises(InputError, match=f"lacks {column}"):
+        job(warehouse, str(tmp_path / "bad"))
+    assert len(warehouse.table(table).commits) == 1
+
+
+def test_exclusions_reach_every_model(spark, warehouse, tmp_path):
+    users = [user(1, 0), user(1, 1, assigned_at=at(days=1)), user(2, 1), user(3, 1, conversion=1)]
+    source = write_rows(tmp_path / "users", "experiment_users", users)
+    exclusions = frame(spark, "user_exclusions", [{"user_id": 3, "exclude_reason": " Bot"}])
+    models.build_models(warehouse, source, exclusions=exclusions)
+    assert sorted(warehouse.read("analytics.population").collect()) == [
+        ("e", 1, "Control", True, None),
+        ("e", 2, "Treatment", True, None),
+        ("e", 3, "Treatment", False, "bot"),
+    ]
+    (row,) = warehouse.read("analytics.results_input").collect()
+    assert (row.n_control, row.n_treatment, row.conv_treatment, row.srm_status) == (2, 1, 0, "pass")
+    assert warehouse.read("analytics.analysis_views").count() == 6
+
+
+def test_a_new_process_reads_all_models_by_name_and_writes_nothing(warehouse, users_path):
+    built = {name: size for name, _, size in models.build_models(warehouse, users_path).collect()}
+    script = f"""
+from liftgate import Warehouse, build_session
+spark = build_session("local[2]", {{"spark.sql.warehouse.dir": {warehouse.root!r}}})
+Warehouse(spark, {warehouse.root!r}).attach()
+print({{name: spark.table("analytics." + name).count() for name in {list(built)}}})"""
+    files = set(Path(warehouse.root).rglob("*"))
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1])
+    assert str(built) in printed.decode()
+    assert set(Path(warehouse.root).rglob("*")) == files
+    with pytest.raises(MissingDatasetError, match="lacks analytics.experiment_readout"):
+        models.reconcile_conversions(warehouse)
 
 
 def test_the_command_line_passes_the_policy_on(warehouse, users_path, capsys):

@@ -10,8 +10,10 @@ import pytest
 from liftgate.distributed import ordering
 from liftgate.functions.sql import derive
 from liftgate.operators.readouts import experiment_readout
+from liftgate.operators.repairs import one_row_per_user
 from liftgate.operators.segments import segment_counts
 from liftgate.queries.inputs import load_fact
+from liftgate.sources.readers import read_table
 from tests.catalog import QUERIES
 
 ALL_PAIRS = "CartesianProduct|BroadcastNestedLoopJoin"
@@ -58,9 +60,28 @@ def test_tertiles_never_sort_a_whole_experiment(spark, sample_dir, explain, expe
     assert not re.search(f"{ALL_PAIRS}|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("name", ["assign_user_ids", "feature_distribution_distance"])
-def test_running_totals_are_windowed_by_bucket(spark, sample_dir, explain, name):
-    plan = explain(QUERIES[name](spark, sample_dir))
+def test_the_distribution_distance_is_windowed_by_span(spark, sample_dir, explain):
+    plan = explain(QUERIES["feature_distribution_distance"](spark, sample_dir))
+    windows = re.findall(r"windowspecdefinition\(([^(]*)", plan)
+    assert windows and all("_span" in window for window in windows)
+
+
+def test_the_kpis_take_one_scan(spark, sample_dir, explain):
+    assert explain(QUERIES["kpis_by_variant"](spark, sample_dir)).count("FileScan") == 1
+
+
+def test_the_repair_shuffles_the_wide_rows_once(spark, sample_dir, explain, no_broadcasts):
+    plan = explain(one_row_per_user(read_table(spark, sample_dir, "experiment_users")), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput.* f11#", plan)) == 1
+
+
+def test_accepting_reports_neither_sorts_nor_shuffles_them(spark, sample_dir, explain):
+    plan = explain(QUERIES["rollout_decision"](spark, sample_dir))
+    assert not re.search("Sort|hashpartitioning", plan)
+
+
+def test_running_totals_are_windowed_by_bucket(spark, sample_dir, explain):
+    plan = explain(QUERIES["assign_user_ids"](spark, sample_dir))
     over_rows = re.findall(r"windowspecdefinition\(([^(]*) ASC NULLS LAST", plan)
     assert over_rows and all("_bucket" in window for window in over_rows)
     assert not re.search(f"{ALL_PAIRS}|SinglePartition", plan)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
-from liftgate.sources.readers import read_table, table_path
-from liftgate.sources.tables import StoredTable
+from liftgate.sources.partitioned import PartitionedTable
+from liftgate.sources.readers import InputError, read_table, table_path
 from liftgate.streaming import ingest, monitors, outcomes
 from liftgate.streaming.runner import STATE_PARTITIONS, Pace
 from tests.catalog import STATEMENTS
@@ -43,13 +45,13 @@ JOBS = {
 
 
 def stop_after_a_write(patch: pytest.MonkeyPatch) -> None:
-    commit = StoredTable._commit
+    write = DataFrameWriter.parquet
 
-    def commit_and_stop(*arguments, **options):
-        commit(*arguments, **options)
+    def write_and_stop(*arguments, **options):
+        write(*arguments, **options)
         raise InterruptedError("stopped after a write")
 
-    patch.setattr(StoredTable, "_commit", commit_and_stop)
+    patch.setattr(DataFrameWriter, "parquet", write_and_stop)
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
@@ -109,6 +111,54 @@ def test_a_late_visit_updates_its_four_windows(spark, warehouse, tmp_path):
     ] == [-1, -1, 0, 0, 1, 1]
 
 
+@pytest.mark.parametrize(
+    ("job", "kind", "days_in_reach"),
+    [
+        (ingest.ingest_events, "visit", 0),
+        (outcomes.attribute_arriving_conversions, "conversion", 3),
+        (outcomes.monitor_guardrail, "visit", 1),
+    ],
+)
+def test_a_batch_reads_only_the_days_that_it_touches(
+    spark, warehouse, tmp_path, monkeypatch, job, kind, days_in_reach
+):
+    users = write_rows(tmp_path / "users", "experiment_users", [user(1, 1), user(2, 0)])
+    tables = [spark.read.parquet(users)] if job is outcomes.monitor_guardrail else []
+    days_read, first_day = set(), int(at().timestamp()) // 86_400
+
+    def land(name: str, *days: int) -> None:
+        events = [event(day, kind, 24 * day) for day in days]
+        write_rows(tmp_path / "events" / name, "outcome_events", events)
+
+    def read_and_note(table, partitions, read=PartitionedTable.read):
+        rows = read(table, partitions)
+        days = re.findall(r"part=(\d+)", str(rows.inputFiles()))
+        days_read.update(int(day) - first_day for day in days)
+        return rows
+
+    for day in range(20):
+        land(f"day{day}", day)
+    job(warehouse, str(tmp_path / "events"), *tables, pace=FILE_BY_FILE).result()
+    land("one new and one very late", 20, 0)
+    monkeypatch.setattr(PartitionedTable, "read", read_and_note)
+    job(warehouse, str(tmp_path / "events"), *tables).query.awaitTermination()
+    assert days_read - {20} == {*range(days_in_reach + 1), *range(20 - days_in_reach, 20)}
+
+
+def test_visits_go_to_the_stored_members_and_not_the_reverse(
+    spark, warehouse, odd_dir, no_broadcasts, capsys
+):
+    enrolled = outcomes.store_members(warehouse, read_table(spark, odd_dir, "experiment_users"))
+    outcomes.with_variants(read_table(spark, odd_dir, "outcome_events"), enrolled).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+
+
+def test_a_stream_refuses_the_files_of_another_table(warehouse, odd_dir):
+    with pytest.raises(InputError, match="f0"):
+        monitors.monitor_balance(warehouse, table_path(odd_dir, "user_revisions"))
+
+
 def test_invalid_events_are_quarantined_once_with_a_reason(warehouse, tmp_path):
     events = [event(1, " Visit ", 0), event(2, "ping", 0), event(3, "visit", 0, user_id=None)]
     for name in ("first", "again"):

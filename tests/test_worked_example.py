@@ -144,7 +144,17 @@ def test_a_given_population_filters_users_without_multiplying_them(spark):
     )
     exclusions = frame(spark, "user_exclusions", [{"user_id": 2}] * 2)
     fact = user_fact(staged, apply_exclusions(experiment_population(staged), exclusions))
-    assert [row.user_id for row in fact.orderBy("user_id").collect()] == [None, 1, 1, 3]
+    assert [row.user_id for row in fact.orderBy("user_id").collect()] == [1, 1, 3]
+
+
+def test_a_given_population_decides_the_variant(spark):
+    staged = stage_experiment(frame(spark, "experiment_users", [user(1, 0), user(2, 1)]))
+    population = spark.createDataFrame(
+        [("e", 1, "Treatment", True), ("e", 2, "Control", True)],
+        "experiment_id string, user_id long, variant string, is_in_analysis boolean",
+    )
+    fact = user_fact(staged, population).select("user_id", "variant", "treatment_flag")
+    assert sorted(fact.collect()) == [(1, "Treatment", 1), (2, "Control", 0)]
 
 
 def test_staging_takes_fractional_and_boolean_flags_to_the_nearest_integer(spark):
