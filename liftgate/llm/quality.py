@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from liftgate.functions.sql import summarize
-from liftgate.llm.arrays import covered, mix, runs, stable_order
+from liftgate.llm.arrays import changes, covered, mix, runs, stable_order
 from liftgate.llm.batches import map_texts, with_text_columns
 from liftgate.llm.words import WHITE_SPACE, Words
 
@@ -100,7 +100,13 @@ def _has_odd_word_length(docs: Measured) -> np.ndarray:
 
 
 def _repeats_lines(docs: Measured) -> np.ndarray:
-    return docs.n_dup_lines > 0.3 * docs.each(lambda text: len(_lines(text)))
+    """A heading that returns once or twice does not count, however short the text."""
+    return docs.n_dup_lines > np.maximum(0.3 * docs.each(lambda text: len(_lines(text))), 2)
+
+
+def _stutters(docs: Measured) -> np.ndarray:
+    words = Words(docs.texts)
+    return words.totals(~changes(words.hashes, words.rows)) > 0.3 * docs.n_words
 
 
 def _lacks_letters(docs: Measured) -> np.ndarray:
@@ -139,6 +145,7 @@ DEFAULT_RULES = (
     Rule("symbols", lambda docs: 10 * docs.n_symbols > docs.n_words),
     Rule("odd_word_length", _has_odd_word_length),
     Rule("repeated_lines", _repeats_lines),
+    Rule("stutter", _stutters),
     Rule("few_letters", _lacks_letters),
     Rule("capitals", lambda docs: docs.each(_shouts)),
     Rule("garbled", lambda docs: docs.each(_is_garbled)),

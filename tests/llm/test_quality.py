@@ -24,7 +24,8 @@ JUNK = {
     "repeated_passages": f"{GOOD} {GOOD}",
     "symbols": " | ".join(WORDS),
     "odd_word_length": " ".join(word * 9 for word in WORDS),
-    "repeated_lines": GOOD + "\nmenu" * 3,
+    "repeated_lines": GOOD + "\nmenu" * 4,
+    "stutter": " ".join(f"{word} {word}" for word in WORDS),
     "few_letters": GOOD.replace("w", ""),
     "capitals": GOOD.upper(),
     "garbled": GOOD + "\ufffd\x01" * 5,
