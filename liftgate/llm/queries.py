@@ -99,7 +99,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2048 tokens."""
-    return packing_manifest(_texts(spark, data_dir))
+    return packing.pack_pieces(checksummed_pieces(_texts(spark, data_dir)).drop("ids"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,11 +107,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.jaccard_components(_texts(spark, data_dir), ngram=3, threshold=0.9)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The packed pieces, with a checksum in place of their ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' pieces of up to 2048 tokens, with their ``ids`` and a checksum of those."""
     pieces = packing.cut_pieces(docs, capacity=2048, end_id=1)
-    columns = "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"
-    return packing.pack_pieces(pieces.selectExpr(*columns), capacity=2048)
+    checksum = "crc32(ids) AS ids_crc32"
+    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.FactorizationMachine:
