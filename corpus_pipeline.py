@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftgate.distributed.checkpoints import shared_folder
 from liftgate.functions.sql import derive
-from liftgate.llm import decontamination, jaccard, queries, surrogates, toxicity
+from liftgate.llm import decontamination, jaccard, packing, queries, surrogates, toxicity
 from liftgate.llm.queries import read_corpus_table
 
 
@@ -47,8 +47,12 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into pieces, and give each its place in a sequence of 2048 tokens."""
-    return queries.packing_manifest(docs)
+    """Cut every row into pieces of token ``ids``, each with its place in a sequence of 2048.
+
+    :func:`liftgate.llm.packing.assemble_sequences` turns the result into one row per sequence.
+    """
+    packed = packing.pack_pieces(queries.checksummed_pieces(docs))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
