@@ -61,7 +61,7 @@ class Weights(NamedTuple):
         ]
         borders = offsets_of(np.array([prod(size) for size in sizes]))
         flat = np.zeros(borders[-1], np.float32)
-        return cls(*(flat[a:b].reshape(size) for (a, b), size in zip(pairwise(borders), sizes)), flat)
+        return cls(*map(np.reshape, np.split(flat, borders[1:-1]), sizes), flat)
 
 
 class _Activations(NamedTuple):

@@ -48,10 +48,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     """Add each document's verbatim ``matches`` with the ``(item_id, text)`` rows of a benchmark.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased, and are
-    compared by 64-bit hashes. A match has at least ``window`` words, or is a whole shorter item, and
-    is as long as it can be. It gives its ``start`` in the document, its ``length``, the ``item_id``
-    as text and the ``item_start``, all counted in words. Also added are ``n_words``, the ``n_hit``
-    words inside any match, the ``longest_match``, and whether the document is ``contaminated``.
+    compared by 64-bit hashes. A match has at least ``window`` words, or is a whole shorter item,
+    and is as long as it can be. It gives its ``start`` in the document, its ``length``, the
+    ``item_id`` as text and the ``item_start``, all counted in words. Also added are ``n_words``,
+    the ``n_hit`` words inside any match, the ``longest_match``, and ``contaminated``.
 
     Null and empty texts and items have no words and match nothing, as does an empty benchmark.
     Repeated items count once, and items without an id still match. Each document row is judged by
@@ -63,7 +63,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     searched = _search(docs, next(blocks), window)
     for block in blocks:
         earlier = free_name(searched, "earlier")
-        searched = _search(checkpoint(searched.withColumnRenamed("matches", earlier)), block, window)
+        so_far = checkpoint(searched.withColumnRenamed("matches", earlier))
+        searched = _search(so_far, block, window)
         searched = derive(searched, matches=f"concat({earlier}, matches)").drop(earlier)
     return derive(
         derive(searched, matches="sort_array(matches)"),

@@ -110,7 +110,7 @@ def _name(style: NameStyle, endings: str) -> str:
 
 
 def _person() -> str:
-    """A name of the same script and gender: a listed one for a listed one, as long as any is free."""
+    """A name of the same script and gender: a listed one for a listed one, while any is free."""
     cases = [
         f"WHEN identity IN ({', '.join(map(text, style.given.split()))}) "
         f"THEN IF(slack = 0, {_choice(style.given, 0)}, {_name(style, style.given_endings)})"

@@ -1,7 +1,7 @@
 """A shuffle by hash for records as numerous as the words of the corpus.
 
 A record is a hash, a document id and a small number. As rows of their own, such records would cost
-several times their contents. So those that one slice of texts sends to one bucket travel as one row.
+several times their contents. So those that a slice of texts sends to a bucket travel as one row.
 """
 
 from __future__ import annotations

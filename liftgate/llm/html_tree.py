@@ -173,7 +173,7 @@ class _TreeBuilder:
             del self._open[depth:]
 
     def _depth(self, wanted: Set[str], barriers: Set[str] = frozenset()) -> int:
-        """The depth of the nearest open wanted element, or 0 if a barrier or nothing comes first."""
+        """The depth of the nearest open wanted element, or 0 if none precedes a barrier."""
         for depth in range(len(self._open) - 1, 0, -1):
             tag = self._open[depth].tag
             if tag in wanted:

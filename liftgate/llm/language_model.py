@@ -91,14 +91,17 @@ class LanguageModel(NamedTuple):
 class Windows:
     """Texts cut into windows, of which each shares ``overlap`` places with the one before it."""
 
-    def __init__(self, symbols: np.ndarray, lengths: np.ndarray, shape: Shape, overlap: int) -> None:
+    def __init__(
+        self, symbols: np.ndarray, lengths: np.ndarray, shape: Shape, overlap: int
+    ) -> None:
         self.symbols, self._context = symbols, shape.context
         stride, offsets = shape.context - overlap, offsets_of(lengths)
         counts = np.maximum(-((overlap - lengths) // stride), 1)
         in_text = ranges(np.zeros_like(counts), counts) * stride
         self._starts = np.repeat(offsets[:-1], counts) + in_text
         self._first_new = np.where(in_text > 0, overlap, 0)
-        self._new = np.minimum(np.repeat(lengths, counts) - in_text, shape.context) - self._first_new
+        remaining = np.repeat(lengths, counts) - in_text
+        self._new = np.minimum(remaining, shape.context) - self._first_new
         # What a window reads past the end of its text is masked from every place that it scores.
         previous = np.pad(symbols, (1, shape.context))
         previous[offsets[:-1]] = shape.symbols

@@ -28,7 +28,7 @@ class NameStyle(NamedTuple):
     surname_endings: str
 
 
-_LATIN = "ba be bri ca co da de fa fe ga ha jo ka la le lo ma me mi na no pa ra re ro sa se ta to va"
+_LATIN = "ba be ca co da de fa fe ga ha jo ka la le lo ma me mi na no pa ra re ro sa se ta to va"
 _CYRILLIC = "ба бе ва ве во га да де за ка ко ла ле ма ми на но па ра ро са се та ти фе"
 _GREEK = "βα βε γα δα δη ζα θε κα κο λα λε μα μι να νι πα πε ρα ρο σα στα τα φι χα"
 

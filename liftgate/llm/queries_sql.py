@@ -21,7 +21,8 @@ covered AS (
     GROUP BY doc_id
 ),
 counted AS (
-    SELECT *, list_filter(string_split(body, chr(10)), lambda l: len({_WORDS.format("l")}) > 0) AS lines
+    SELECT *,
+        list_filter(string_split(body, chr(10)), lambda l: len({_WORDS.format("l")}) > 0) AS lines
     FROM texts LEFT JOIN covered USING (doc_id)
 )
 SELECT doc_id, len(words) AS n_words,

@@ -124,7 +124,7 @@ class Encoder:
         self._memo, self._ids = HashTable(MEMO_WORDS), array("I")
 
     def _store(self, word: str) -> int:
-        """Append the word's ids. Return their start in the high half and their number in the low."""
+        """Append the word's ids. Return their start (high half) and their number (low half)."""
         start = len(self._ids)
         stretches = self._steps.split_plain(word)
         if stretches is None:

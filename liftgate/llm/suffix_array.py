@@ -44,7 +44,7 @@ class SuffixArray:
     def find(
         self, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Per suffix of the query, the range of ``order`` that shares ``lengths`` symbols with it."""
+        """Per query suffix, the range of ``order`` that shares ``lengths`` symbols with it."""
         initials = self.symbols[self.order]
         low = np.searchsorted(initials, query[starts], "left")
         high = np.searchsorted(initials, query[starts], "right")
@@ -80,7 +80,7 @@ class SuffixArray:
     def _bisect(
         self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray, before: np.ufunc
     ) -> np.ndarray:
-        """In each range, the first suffix whose symbol at ``depth`` is not ``before`` the wanted."""
+        """Per range, the first suffix whose symbol at ``depth`` is not ``before`` the wanted."""
         searching = np.flatnonzero(low < high)
         while len(searching):
             middle = (low[searching] + high[searching]) // 2

@@ -190,16 +190,16 @@ def _term_evidence(sample: DataFrame, size: int, toxic: int) -> DataFrame:
         starts, holders = runs(hashes[order])
         toxic_before = offsets_of(labels.to_numpy()[rows[order]])
         in_toxic = toxic_before[starts + holders] - toxic_before[starts]
-        return {"term": hashes[order[starts]].view(np.int64), "a": in_toxic, "b": holders - in_toxic}
+        terms = hashes[order[starts]].view(np.int64)
+        return {"term": terms, "toxic": in_toxic, "clean": holders - in_toxic}
 
     def x_log_x(*counts: object) -> str:
         return " + ".join(f"({count}) * ln(greatest({count}, 1))" for count in counts)
 
-    counted = map_texts(sample, count, "term long, a long, b long", "text", F.col("toxic"))
-    clean = size - toxic
-    cells = x_log_x("a", "b", f"{toxic} - a", f"{clean} - b", size)
-    margins = x_log_x("a + b", f"{size} - a - b", toxic, clean)
-    totals = summarize(counted, ["term"], a="sum(a)", b="sum(b)")
+    counted = map_texts(sample, count, "term long, toxic long, clean long", "text", F.col("toxic"))
+    cells = x_log_x("toxic", "clean", f"{toxic} - toxic", f"{size - toxic} - clean", size)
+    margins = x_log_x("toxic + clean", f"{size} - toxic - clean", toxic, size - toxic)
+    totals = summarize(counted, ["term"], toxic="sum(toxic)", clean="sum(clean)")
     judged = totals.selectExpr("term", f"2 * ({cells} - ({margins})) AS evidence")
     return judged.where(f"evidence >= {MIN_EVIDENCE}")
 

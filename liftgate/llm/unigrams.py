@@ -41,10 +41,11 @@ def score_unigrams(docs: DataFrame, training: str = "true") -> DataFrame:
         partial = map_texts(docs.where(training), _count, "token long, count long")
         counts = scratch.table(summarize(partial, ["token"], count="sum(count)"))
         graded = counts.selectExpr("*", "int(2 * log2(count)) AS grade")
-        grades = sorted(summarize(graded, ["grade"], kinds="count(*)", n="sum(count)").collect())
-        total, kinds = sum(grade.n for grade in grades), sum(grade.kinds for grade in grades)
-        held = accumulate(grade.kinds for grade in reversed(grades))
-        fitting = [row.grade for row, size in zip(reversed(grades), held) if size <= BROADCAST_TOKENS]
+        by_grade = summarize(graded, ["grade"], kinds="count(*)", n="sum(count)")
+        grades = sorted(by_grade.collect(), reverse=True)
+        total, kinds = sum(row.n for row in grades), sum(row.kinds for row in grades)
+        held = accumulate(row.kinds for row in grades)
+        fitting = [row.grade for row, size in zip(grades, held) if size <= BROADCAST_TOKENS]
         is_frequent = graded["grade"].isin(fitting)
 
         looked_up = _look_up(carrying(docs), graded.where(is_frequent))

@@ -66,6 +66,7 @@ def test_one_row_of_each_group_stays(spark):
 def test_a_shuffled_path_becomes_one_star(spark):
     nodes = random.Random(1).sample(range(40), 40)
     links = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])]
+    path = spark.createDataFrame(links, "node long, parent long")
     with Scratch(spark) as scratch:
-        stars = connected_components(spark.createDataFrame(links, "node long, parent long"), scratch)
+        stars = connected_components(path, scratch)
         assert sorted(stars.collect()) == [(node, 0) for node in range(1, 40)]

@@ -46,7 +46,7 @@ def test_gradients_match_finite_differences():
 
 
 def test_learns_pairs_that_no_additive_weights_can_separate(spark):
-    # Made-up insults and groups. Each insult is toxic beside one group and harmless beside the other.
+    # Made-up insults and groups. Each insult is toxic beside one group and not beside the other.
     cases = [("vile elves", 1), ("foul gnomes", 1), ("vile gnomes", 0), ("foul elves", 0)]
     cases += [("", 0)] * 4
     rows = [(n, " ".join([*prose(n, 12), cases[n % 8][0]])) for n in range(1200)]
