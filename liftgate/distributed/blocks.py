@@ -37,7 +37,7 @@ def per_summary(function: Callable, result_type: str, *arguments: str) -> Column
 
 
 def per_batch(function: Callable, *arguments: str) -> Column:
-    """Call a function of numeric arrays once per Arrow batch. Each row of its result is an array."""
+    """Call a function of numeric arrays once per Arrow batch. It returns a row per row."""
 
     def apply(*columns: pa.Array) -> pa.Array:
         results = function(*(column.to_numpy(zero_copy_only=False) for column in columns))

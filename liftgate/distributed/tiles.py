@@ -132,7 +132,7 @@ def _split_cut_spans(spans: _Spans, tiles: int) -> DataFrame:
 
 
 def _narrow_spans(distinct: DataFrame, buckets: OrderedBuckets, tiles: int) -> Iterator[DataFrame]:
-    """The tiled rows, in parts. Spans above ``MAX_SORT_ROWS`` are cut again as long as that helps."""
+    """The tiled rows, in parts. Spans above ``MAX_SORT_ROWS`` are cut again while that helps."""
     columns, previous = distinct.columns, None
     while True:
         distinct = checkpoint(distinct)

@@ -118,7 +118,8 @@ def weighted_centres(
         centres = np.vstack([centres, random.choice(points, p=chances / chances.sum())])
         chances = weights * squared_distances(points, centres).min(axis=1)
     for _ in range(MAX_LOCAL_STEPS):
-        members = np.eye(len(centres))[squared_distances(points, centres).argmin(axis=1)].T * weights
+        nearest = squared_distances(points, centres).argmin(axis=1)
+        members = np.eye(len(centres))[nearest].T * weights
         sizes = members.sum(axis=1, keepdims=True)
         before, centres = centres, np.where(sizes, members @ points / sizes.clip(min=1), centres)
         if np.array_equal(centres, before):

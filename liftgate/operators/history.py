@@ -27,8 +27,6 @@ from liftgate.sources.schemas import EXPERIMENT, FEATURES, FLAGS, MEMBER
 # Week numbers before and after those of all timestamps.
 _ALWAYS, _NEVER = -(10**9), 10**9
 
-_FINDINGS = ("conversion_lift", "ci_lower", "visit_lift", "srm_status", "balance_status", "decision")
-
 
 def decision_history(
     raw: DataFrame, revisions: DataFrame, exclusions: DataFrame, policy: Policy = DEFAULT_POLICY
@@ -53,7 +51,12 @@ def decision_history(
         "date_from_unix_date(7 * week + 4) AS as_of",
         "control_users",
         "treatment_users",
-        *_FINDINGS,
+        "conversion_lift",
+        "ci_lower",
+        "visit_lift",
+        "srm_status",
+        "balance_status",
+        "decision",
         "lag(decision) OVER (PARTITION BY experiment_id ORDER BY week) AS previous_decision",
     )
     return derive(history, flipped="coalesce(previous_decision != decision, false)")
@@ -65,7 +68,8 @@ def _versions(raw: DataFrame, revisions: DataFrame, exclusions: DataFrame) -> Da
     loaded = raw.selectExpr(*MEMBER, *FEATURES, *FLAGS, f"{_week('loaded_at')} AS since")
     revised = lookup_join(loaded, timelines.narrow(*MEMBER), MEMBER, "left_semi")
     # Until a revised user's first row is loaded, a row without features stands in for it.
-    stand_ins = timelines.rows.join(summarize(revised, MEMBER, until="min(since)"), [*MEMBER], "left")
+    first_loads = summarize(revised, MEMBER, until="min(since)")
+    stand_ins = timelines.rows.join(first_loads, [*MEMBER], "left")
     rows = lookup_join(loaded, timelines, MEMBER).unionByName(
         derive(stand_ins, since="timeline[0].week"), allowMissingColumns=True
     )

@@ -93,7 +93,8 @@ def first_assignment_population(staged: DataFrame) -> DataFrame:
     Undated rows come last, and a tie goes to the control arm. Everyone is eligible.
     """
     first = f"min(struct(assigned_at IS NULL, assigned_at, {_ASSIGNED} AS variant)).variant"
-    return derive(summarize(staged.where("user_id IS NOT NULL"), MEMBER, variant=first), **_ELIGIBLE)
+    users = summarize(staged.where("user_id IS NOT NULL"), MEMBER, variant=first)
+    return derive(users, **_ELIGIBLE)
 
 
 def apply_exclusions(rows: DataFrame, exclusions: DataFrame) -> DataFrame:

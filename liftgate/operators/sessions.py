@@ -28,7 +28,7 @@ def user_activity(
     """Each assigned user's visits, conversions and sessions in the ``hours`` after assignment.
 
     A pause of more than ``gap_minutes`` starts a new session. None fits inside a slot of that
-    length, so the events are first reduced to slots, of which even a crawler has only a few hundred.
+    length, so the events are first reduced to slots, of which even a crawler has few.
     """
     gap = gap_minutes * HOUR_MICROS // 60
     users = members(fact, start="min(unix_micros(assigned_at))")
@@ -59,7 +59,9 @@ def session_metric_lifts(activity: DataFrame) -> DataFrame:
     residuals can be summed exactly over a small table.
     """
     kinds = summarize(activity, [*EXPERIMENT, "variant", *_ACTIVITY], users="count(*)")
-    metrics = fan_out({"metric_name": text(name), "y": y, "x": x} for name, (y, x) in METRICS.items())
+    metrics = fan_out(
+        {"metric_name": text(name), "y": y, "x": x} for name, (y, x) in METRICS.items()
+    )
     arm = "OVER (PARTITION BY experiment_id, metric_name, variant)"
     ratios = derive(
         kinds.selectExpr("*", metrics),

@@ -131,7 +131,7 @@ def backfill_history(
     exclusions: DataFrame,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Replace ``analytics.decision_history``: each week's decisions, from what was known by then."""
+    """Replace ``analytics.decision_history``: each week's decisions, by what was known then."""
     raw = read_source(warehouse.spark, source, also=["loaded_at"])
     history = decision_history(raw, revisions, exclusions, policy)
     return warehouse.save_table("analytics.decision_history", history)

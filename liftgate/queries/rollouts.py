@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftgate.operators import readouts
-from liftgate.plans import increments, readout
+from liftgate.plans import increments, models, readout
 from liftgate.queries.inputs import load_fact, scratch_job
 from liftgate.sources.readers import read_table
+from liftgate.sources.warehouse import Warehouse
 
 
 def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,29 @@ def publish_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     return readout.publish_readout(*scratch_job(spark, data_dir, "experiment_users"))
 
 
+def publish_for_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published counts, decisions and gate signals of eligible users in their first variant."""
+    warehouse, source = scratch_job(spark, data_dir, "experiment_users")
+    exclusions = read_table(spark, data_dir, "user_exclusions")
+    readout.publish_readout(warehouse, source, exclusions=exclusions)
+    return readout.published_overview(warehouse)
+
+
+def reopen_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each experiment's rows and conversions in the models and readouts, reopened from storage."""
+    built, source = scratch_job(spark, data_dir, "experiment_users")
+    models.build_models(built, source)
+    readout.decide_on_models(built)
+    # Under a new prefix the catalog knows none of the names, just as in a later session.
+    return models.reconcile_conversions(Warehouse(spark, built.root, f"{built.prefix}reopened_"))
+
+
+def decision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each experiment's decision at the end of every week, and whether it flipped, as stored."""
+    feeds = (read_table(spark, data_dir, name) for name in ("user_revisions", "user_exclusions"))
+    return readout.backfill_history(*scratch_job(spark, data_dir, "experiment_users"), *feeds)
+
+
 def policy_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's decision under its registered settings and under the defaults."""
     registry = read_table(spark, data_dir, "experiments")

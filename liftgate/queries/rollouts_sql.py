@@ -1,9 +1,10 @@
 """The results of :mod:`liftgate.queries.rollouts` in DuckDB SQL."""
 
-from liftgate.queries.gates_sql import RESULTS_INPUT, VALIDITY_CHECKS
-from liftgate.queries.models_sql import KPIS_BY_VARIANT
+from liftgate.queries.gates_sql import BALANCE_SUMMARY, RESULTS_INPUT, VALIDITY_CHECKS
+from liftgate.queries.models_sql import ANALYSIS_VIEWS, KPIS_BY_VARIANT
 from liftgate.queries.shared_sql import (
     COUNT_LIST,
+    FEATURE_LIST,
     IS_EXCLUDED,
     NUMBERED_TRIAL,
     REVISED_USERS,
@@ -14,7 +15,9 @@ from liftgate.queries.shared_sql import (
     inference_input,
     overall_results,
     setting,
+    split_gap,
     tertile_counts,
+    utc_day,
 )
 from liftgate.queries.subgroups_sql import SEGMENT_COUNTS
 
@@ -113,3 +116,90 @@ SELECT experiment_id, now.control_users, now.treatment_users, now.conversion_lif
     experiment_id IN (SELECT experiment_id FROM user_revisions) AS refreshed
 FROM {overall_results(inference_input(REVISED_USERS))} now
 LEFT JOIN ({EXPERIMENT_READOUT}) earlier USING (experiment_id)"""
+
+PUBLISH_FOR_POPULATION = f"""
+WITH population AS (
+    SELECT experiment_id, user_id, first(t ORDER BY assigned_at NULLS LAST, t)::BIGINT AS treatment
+    FROM {USERS} u WHERE user_id IS NOT NULL AND NOT {IS_EXCLUDED} GROUP BY ALL
+), fact AS (
+    SELECT u.* REPLACE (p.treatment AS treatment)
+    FROM experiment_users u JOIN population p USING (experiment_id, user_id)
+), whole AS {inference_input("fact", "population")},
+parts AS {tertile_counts("fact")},
+decisions AS (
+    SELECT experiment_id, segment AS segment_name, conversion_lift, decision
+    FROM ({overall_results("whole")} UNION ALL BY NAME {exploratory_results("parts")})
+), exposed AS (
+    SELECT experiment_id, count(DISTINCT user_id) FILTER (exposure = 1) AS exposed_users
+    FROM fact GROUP BY ALL
+)
+SELECT experiment_id, segment_name, {COUNT_LIST}, conversion_lift, decision,
+    share_gap AS srm_signal, max_abs_std_diff AS balance_signal, exposed_users
+FROM (FROM whole UNION ALL BY NAME FROM parts)
+LEFT JOIN decisions USING (experiment_id, segment_name)
+JOIN {split_gap("population")} USING (experiment_id)
+LEFT JOIN {balance_gate("fact")} USING (experiment_id)
+JOIN exposed USING (experiment_id)"""
+
+_DATASET_TOTALS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS dataset, experiment_id, count(*) AS row_count,
+        {f"coalesce(sum({carried}), 0)" if carried else "NULL"}::BIGINT AS conversions
+    FROM ({rows}) GROUP BY experiment_id"""
+    for name, rows, carried in [
+        ("stage_users", "FROM experiment_users", "conversion"),
+        ("population", "FROM experiment_users", None),
+        ("user_fact", "FROM experiment_users", "conversion"),
+        ("analysis_views", ANALYSIS_VIEWS, "if(analysis_type = 'ITT', conversion, 0)"),
+        ("balance_summary", BALANCE_SUMMARY, None),
+        (
+            "kpis_by_variant",
+            KPIS_BY_VARIANT,
+            "if(analysis_type = 'ITT' AND metric_name = 'conversion_rate', metric_numerator, 0)",
+        ),
+        ("validity_checks", VALIDITY_CHECKS, None),
+        ("results_input", RESULTS_INPUT, "conv_control + conv_treatment"),
+        ("segment_counts", SEGMENT_COUNTS, "conv_control + conv_treatment"),
+        ("experiment_readout", EXPERIMENT_READOUT, "control_conversions + treatment_conversions"),
+        ("segment_readout", SEGMENT_READOUT, "control_conversions + treatment_conversions"),
+    ]
+)
+REOPEN_AND_RECONCILE = f"""
+WITH totals AS ({_DATASET_TOTALS})
+SELECT totals.*, staged.conversions - totals.conversions AS conversion_gap
+FROM totals JOIN totals staged USING (experiment_id) WHERE staged.dataset = 'stage_users'"""
+
+# Each experiment at each cut-off is analysed as an experiment of its own, named <id>@<date>.
+DECISION_HISTORY = f"""
+WITH cutoffs AS (
+    SELECT DISTINCT date_trunc('week', {utc_day("instant")})::DATE + 7 AS as_of
+    FROM (SELECT loaded_at AS instant FROM experiment_users
+          UNION SELECT revised_at FROM user_revisions UNION SELECT flagged_at FROM user_exclusions)
+    WHERE instant IS NOT NULL
+), loaded AS (
+    FROM experiment_users JOIN cutoffs ON {utc_day("loaded_at")} < as_of
+), in_force AS (
+    FROM user_revisions JOIN cutoffs ON {utc_day("revised_at")} < as_of
+    QUALIFY row_number() OVER (
+        PARTITION BY as_of, experiment_id, user_id ORDER BY revised_at DESC, revision_id DESC) = 1
+), revised AS (
+    SELECT as_of, experiment_id, user_id, {FEATURE_LIST}, treatment, conversion, visit, exposure
+    FROM loaded ANTI JOIN in_force USING (as_of, experiment_id, user_id)
+    UNION ALL
+    SELECT as_of, experiment_id, user_id, {FEATURE_LIST},
+        r.treatment, r.conversion, r.visit, r.exposure
+    FROM in_force r LEFT JOIN loaded USING (as_of, experiment_id, user_id)
+    WHERE r.is_deleted IS NOT TRUE
+), known AS (
+    SELECT * REPLACE (experiment_id || '@' || as_of AS experiment_id) FROM revised u
+    WHERE NOT EXISTS (
+        SELECT 1 FROM user_exclusions x
+        WHERE x.user_id = u.user_id AND coalesce(x.experiment_id = u.experiment_id, true)
+          AND coalesce({utc_day("flagged_at")} < as_of, true))
+), weekly AS (
+    SELECT experiment_id[:-12] AS experiment_id, experiment_id[-10:]::DATE AS as_of, control_users,
+        treatment_users, conversion_lift, ci_lower, visit_lift, srm_status, balance_status, decision
+    FROM {overall_results(inference_input("known"))}
+)
+SELECT *, lag(decision) OVER (PARTITION BY experiment_id ORDER BY as_of) AS previous_decision,
+    coalesce(previous_decision <> decision, false) AS flipped
+FROM weekly"""

@@ -115,14 +115,21 @@ def balance_gate(users: str = "experiment_users") -> str:
         GROUP BY experiment_id, top)"""
 
 
-def inference_input(users: str = "experiment_users") -> str:
+def split_gap(population: str) -> str:
+    """How far each experiment's treated share lies from a half."""
+    return f"""(
+        SELECT experiment_id, abs(count(*) FILTER (treatment = 1) / count(*) - 0.5) AS share_gap
+        FROM {population} GROUP BY ALL)"""
+
+
+def inference_input(users: str = "experiment_users", population: str | None = None) -> str:
     """Each experiment's counts, gate statuses and thresholds."""
     return f"""(SELECT experiment_id, 'ITT' AS analysis_type, 'ALL' AS segment_name, {COUNT_LIST},
             exposure_rate_treatment,
-            CASE WHEN abs(n_treatment / (n_control + n_treatment) - 0.5) <= 0.005::DOUBLE
-                THEN 'pass' ELSE 'fail' END AS srm_status,
+            if(share_gap <= 0.005::DOUBLE, 'pass', 'fail') AS srm_status,
             status AS balance_status, {DEFAULT_THRESHOLDS}
         FROM (SELECT experiment_id, {FLAG_SUMS} FROM {labelled(users)} GROUP BY ALL)
+        JOIN {split_gap(population or users)} USING (experiment_id)
         LEFT JOIN {balance_gate(users)} USING (experiment_id))"""
 
 

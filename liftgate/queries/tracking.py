@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftgate.operators import events
+from liftgate.operators import events, sessions
 from liftgate.queries.inputs import load_fact
 from liftgate.sources.readers import read_table
 
@@ -27,6 +27,12 @@ def conversion_lag_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.conversion_lag_curve(load_fact(spark, data_dir), log)
 
 
+def session_metric_lifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lifts in visits and sessions per user, and in conversions per session."""
+    log = read_table(spark, data_dir, "outcome_events")
+    return sessions.session_metric_lifts(sessions.user_activity(load_fact(spark, data_dir), log))
+
+
 def approx_cumulative_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per event type, on each day and up to it."""
     return events.approx_cumulative_reach(read_table(spark, data_dir, "outcome_events"))

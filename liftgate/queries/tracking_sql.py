@@ -1,6 +1,6 @@
 """The results of :mod:`liftgate.queries.tracking` in DuckDB SQL."""
 
-from liftgate.queries.shared_sql import EVENTS, HITS, MEMBERS, RATES
+from liftgate.queries.shared_sql import EVENTS, HITS, MEMBERS, RATES, SIZES
 
 
 def _logged(event_type: str, hours: str) -> str:
@@ -38,3 +38,31 @@ FROM (SELECT *, {RATES} FROM (
           FROM (SELECT *, unnest(range(1, 15)) AS window_days FROM {MEMBERS}
                 WHERE first_assigned_at IS NOT NULL) m)
     GROUP BY ALL))"""
+
+SESSION_METRIC_LIFTS = f"""
+WITH counted AS (
+    SELECT experiment_id, user_id, event_type, epoch_us(occurred_at) - lag(epoch_us(occurred_at))
+        OVER (PARTITION BY experiment_id, user_id ORDER BY occurred_at) AS pause
+    FROM {EVENTS} JOIN {MEMBERS} USING (experiment_id, user_id)
+    WHERE event_type <> 'exposure' AND occurred_at >= first_assigned_at
+      AND epoch_us(occurred_at) - epoch_us(first_assigned_at) < 168 * 3600000000
+), activity AS (
+    SELECT experiment_id, user_id, t, count(*) FILTER (event_type = 'visit') AS visits,
+        count(*) FILTER (event_type = 'conversion') AS conversions,
+        count(event_type) FILTER (pause IS NULL OR pause > 1800000000) AS sessions
+    FROM {MEMBERS} LEFT JOIN counted USING (experiment_id, user_id)
+    WHERE first_assigned_at IS NOT NULL GROUP BY ALL
+), metrics AS (
+    SELECT experiment_id, t,
+        unnest(['visits_per_user', 'sessions_per_user', 'conversions_per_session']) AS metric_name,
+        unnest([visits, sessions, conversions]) AS y, unnest([1, 1, sessions]) AS x
+    FROM activity
+), ratios AS (
+    SELECT *, nullif(sum(x) OVER arm, 0) AS total, sum(y) OVER arm / total AS r FROM metrics
+    WINDOW arm AS (PARTITION BY experiment_id, metric_name, t)
+)
+SELECT experiment_id, metric_name, {SIZES},
+    max(r) FILTER (NOT t) AS control_value, max(r) FILTER (t) AS treatment_value,
+    treatment_value - control_value AS lift,
+    CASE WHEN lift IS NOT NULL THEN sqrt(sum(((y - r * x) / total) ** 2)) END AS standard_error
+FROM ratios GROUP BY experiment_id, metric_name HAVING n_control > 0 AND n_treatment > 0"""
