@@ -5,8 +5,8 @@ sizes a and b link at threshold t if their overlap reaches t·(a + b)/(1 + t). N
 product is far below that bound, and is never computed:
 
 1. Rows with too many shingles of their own go, and equal rows become one.
-2. With columns ordered from rare to frequent, two rows can link only if they share a column of their
-   short *prefixes*. Rows are dealt into bounded blocks by such a column and by size.
+2. With columns ordered from rare to frequent, two rows can link only if they share a column of
+   their short *prefixes*. Rows are dealt into bounded blocks by such a column and by size.
 3. Each block is multiplied with itself and with the most central row of each of its prefix columns.
    That connects a group of near copies of any size in linear time.
 4. Every pair of blocks that shares a prefix column, passes the size bound and is not yet known to
@@ -51,8 +51,8 @@ def jaccard_components(docs: DataFrame, ngram: int = 5, threshold: float = 0.8)
     """Per row: ``doc_id``, ``n_shingles``, and the smallest id it can reach as ``component_id``.
 
     A text's set holds its distinct runs of ``ngram`` words, or all its words as one shingle if it
-    has fewer. Words lie between ASCII white space, A-Z are lower-cased, and shingles are compared by
-    64-bit hashes. Two sets link if their Jaccard similarity is ``threshold`` or more, exactly.
+    has fewer. Words lie between ASCII white space, A-Z are lower-cased, and shingles are compared
+    by 64-bit hashes. Two sets link if their Jaccard similarity is ``threshold`` or more, exactly.
 
     A null or wordless text has an empty set and links with nothing. Neither does a row without an
     id, whose component is null. Rows that repeat an id are each judged by their own text. Other
@@ -81,21 +81,23 @@ def jaccard_components(docs: DataFrame, ngram: int = 5, threshold: float = 0.8)
         smallest = scratch.table(summarize(labelled, ["label"], smallest="min(first_id)"))
         by_digest = labelled.join(smallest, "label").select("digest", "smallest")
         component = "IF(doc_id IS NULL, NULL, coalesce(smallest, doc_id)) AS component_id"
-        linked = rows.join(by_digest, "digest", "left").selectExpr("doc_id", "n_shingles", component)
+        joined = rows.join(by_digest, "digest", "left")
+        linked = joined.selectExpr("doc_id", "n_shingles", component)
         return checkpoint(linked.unionByName(derive(loners, component_id="doc_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows, unchanged, of the smallest id in each group of :func:`jaccard_components`.
 
-    Of rows that share such an id, the one with the smallest text stays. Rows without an id all stay.
+    Of rows that share such an id, the one with the smallest text stays. Rows without an id stay.
     """
     groups = jaccard_components(docs, ngram, threshold).where("doc_id IS NOT NULL")
     ids = summarize(groups, ["doc_id"], leads="bool_or(doc_id = component_id)", copies="count(*)")
     with Scratch(docs.sparkSession) as scratch:
         special = scratch.result(ids.where("NOT leads OR copies > 1"))
+        repeated_ids = scratch.result(special.where("leads"))
     rows = docs.selectExpr("doc_id", "text", "struct(*) AS original")
-    repeated = rows.join(special.where("leads"), "doc_id", "left_semi")
+    repeated = rows.join(repeated_ids, "doc_id", "left_semi")
     once = summarize(repeated, ["doc_id"], original="min_by(original, coalesce(text, ''))")
     single = rows.drop("text").join(special, "doc_id", "left_anti")
     return single.unionByName(once).select("original.*")
@@ -279,7 +281,7 @@ def _multiply(tiles: DataFrame, matrix: DataFrame, least: Fraction) -> DataFrame
 
 
 def overlap_counts(sizes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    """A·Aᵀ for the sparse matrix whose rows hold ``sizes`` of the ``shingles``, one after another."""
+    """A·Aᵀ for the sparse matrix whose rows hold ``sizes`` of the ``shingles``, in turn."""
     order = stable_order(shingles)
     _, holders = runs(shingles[order])
     rows = np.repeat(np.arange(len(sizes)), sizes)[order[np.repeat(holders > 1, holders)]]
