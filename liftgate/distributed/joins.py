@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftgate.distributed.checkpoints import Measured, measure
-from liftgate.functions.sql import derive
+from liftgate.functions.sql import derive, identifier
 
 # The session's broadcast threshold is meant for compressed files, which grow about this much in
 # memory. Whatever it says, no task has to hold more of a lookup than the fixed limit.
@@ -22,6 +22,8 @@ PROBE_FRACTION = 0.001
 HOT_PROBE_ROWS = 8
 MAX_HOT_KEYS = 1000
 
+_EXACT_TYPES = ("int", "bigint", "timestamp")
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "left"
@@ -69,9 +71,10 @@ def _shuffled_join(rows: DataFrame, lookup: Measured, on: Sequence[str], how: st
     if not hot:
         return null_safe_join(rows, table.hint(method), on, how)
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
-    # The input partition is the salt: it tells exact copies apart, which a hash of the row does
-    # not, and a retried task repeats it, which a random number does not.
-    salted = derive(rows, _salt=f"IF({is_hot}, spark_partition_id() % {salts}, 0)")
+    # A retried task repeats this salt, as it would not a random one. The partition parts copies.
+    exact = (identifier(name) for name, kind in rows.dtypes if kind in _EXACT_TYPES)
+    salt = f"pmod(hash({', '.join([*on, *exact])}) + bigint(spark_partition_id()), {salts})"
+    salted = derive(rows, _salt=f"IF({is_hot}, int({salt}), 0)")
     copies = table.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
     return null_safe_join(salted, copies.hint(method), [*on, "_salt"], how).drop("_salt")
 

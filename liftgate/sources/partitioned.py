@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from secrets import randbits
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,7 +38,9 @@ class PartitionedTable:
         """Add rows. Adaptive execution splits a large partition's over several files."""
         columns = StructType.fromDDL(self.schema).names
         placed = rows.selectExpr(*columns, f"{self.partition} AS part").hint("rebalance", "part")
-        placed.write.parquet(f"{self.path}/rows", mode="append", partitionBy="part")
+        # Under the usual attempt number, this write would also commit what a killed one had staged.
+        writer = placed.write.option("mapreduce.job.application.attempt.id", randbits(30) + 1)
+        writer.parquet(f"{self.path}/rows", mode="append", partitionBy="part")
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that the rows belong to."""

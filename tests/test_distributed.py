@@ -133,9 +133,12 @@ def test_lookup_join_equals_a_plain_join(request, skewed, how, large):
     assert_same_rows(lookup_join(skewed, lookup, ["tie"], how), expected)
 
 
-def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_spread(spark, no_broadcasts, configure):
+@pytest.mark.parametrize(("splits", "detail"), [(32, "0"), (1, "id")], ids=["copies", "one split"])
+def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_spread(
+    spark, no_broadcasts, configure, splits, detail
+):
     configure({"spark.sql.adaptive.enabled": "false"})
-    rows = spark.range(0, 32_000, numPartitions=32).selectExpr("IF(id % 4 = 0, id, 1) AS key")
+    rows = spark.range(0, 32_000, 1, splits).selectExpr("IF(id % 4 = 0, id, 1) AS key", detail)
     joined = lookup_join(rows, spark.range(32_000).selectExpr("id AS key", "-id AS found"), ["key"])
     sizes = task_sizes(joined)
     assert len(sizes) == 8 and sum(sizes) == 32_000

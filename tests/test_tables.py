@@ -75,6 +75,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse, pairs):
     assert warehouse.table("live.t").read().count() == 2
 
 
+def test_a_partitioned_table_ignores_what_a_killed_write_had_staged(warehouse, pairs):
+    table = warehouse.partitioned_table("live.t", "key string, value int", "value % 2")
+    assert contents(table.read()) == []
+    pairs(("staged", 1)).write.parquet(f"{table.path}/rows/_temporary/0/task_1/part=1")
+    table.append(pairs(("a", 1), ("b", 2)))
+    assert contents(table.read()) == [("a", 1), ("b", 2)]
+    assert contents(table.read([0, 5])) == [("b", 2)]
+
+
 def test_misuse_is_refused(warehouse, pairs):
     with pytest.raises(FileNotFoundError):
         warehouse.table("live.absent").read()
