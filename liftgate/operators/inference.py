@@ -69,7 +69,8 @@ def accepted_counts(
     counts: DataFrame, policy: Policy = DEFAULT_POLICY, keys: Sequence[str] = EXPERIMENT
 ) -> DataFrame:
     """The rows that :func:`validate_counts` finds no fault with. Only their ids are aggregated."""
-    return validate_counts(counts, policy, keys).where("problem IS NULL")
+    keys_first = counts.select(*keys, *counts.drop(*keys).columns)
+    return validate_counts(keys_first, policy, keys).where("problem IS NULL")
 
 
 def raise_on_problems(checked: DataFrame, keys: Sequence[str] = EXPERIMENT) -> DataFrame:
