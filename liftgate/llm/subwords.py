@@ -12,7 +12,7 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-from liftgate.llm.arrays import HashTable, offsets_of, ranges
+from liftgate.llm.arrays import HashTable, ranges
 from liftgate.llm.words import Words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
