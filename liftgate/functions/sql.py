@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOUR_MICROS = 3600 * 1_000_000
-DAY_MICROS = 24 * HOUR_MICROS
 
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
