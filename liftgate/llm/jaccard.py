@@ -32,7 +32,7 @@ from liftgate.functions.sql import derive, summarize
 from liftgate.llm.arrays import changes, offsets_of, runs, stable_order
 from liftgate.llm.batches import map_texts, to_lists
 from liftgate.llm.components import connected_components
-from liftgate.llm.exchange import Exchange, Records
+from liftgate.llm.exchange import Exchange, Records, from_parcels, to_parcels
 from liftgate.llm.scratch import Scratch
 from liftgate.llm.words import Words
 
@@ -64,7 +64,8 @@ def jaccard_components(docs: DataFrame, ngram: int = 5, threshold: float = 0.8)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     with Scratch(docs.sparkSession) as scratch:
         loners = scratch.table(_loners(texts, ngram, least))
-        others = texts.join(loners, "doc_id", "left_anti")
+        # Most documents are loners, so their list is never broadcast. Nor need the texts be sorted.
+        others = texts.join(loners.hint("shuffle_hash"), "doc_id", "left_anti")
         schema = "doc_id long, n_shingles long, digest binary, shingles array<long>"
         shingled = map_texts(others, partial(_sets, ngram), schema, "text", F.col("doc_id"))
         rows = scratch.table(shingled)
@@ -122,6 +123,8 @@ def _by_row(rows: np.ndarray) -> np.ndarray:
 
 def _loners(texts: DataFrame, ngram: int, least: Fraction) -> DataFrame:
     """The documents that share too few of their shingles with all the others together."""
+    exchange = Exchange(texts)
+    buckets, (share, whole) = exchange.buckets, least.as_integer_ratio()
 
     def columns(slice_texts: list[bytes], doc_ids: np.ndarray) -> Records:
         """Each shingle once, with the size of its one row, or with 0 if it is in several."""
@@ -134,17 +137,20 @@ def _loners(texts: DataFrame, ngram: int, least: Fraction) -> DataFrame:
         starts, holders = runs(records.hashes)
         own = records.take(starts[(holders == 1) & (records.numbers[starts] > 0)])
         counted = pa.table({"doc_id": own.doc_ids, "n_shingles": own.numbers})
-        totals = counted.group_by(counted.column_names, use_threads=False).aggregate(
-            [([], "count_all")]
-        )
-        return dict(zip(totals.column_names, totals.columns))
-
-    schema = "doc_id long, n_shingles long, count_all long"
-    partial_counts = Exchange(texts).reduce_by_hash(columns, count_own, schema)
-    counts = summarize(partial_counts, ["doc_id", "n_shingles"], own="sum(count_all)")
-    too_few = f"(n_shingles - own) * {least.denominator} < n_shingles * {least.numerator}"
-    repeated_ids = texts.groupBy("doc_id").count().where("count > 1")
-    return counts.where(too_few).drop("own").join(repeated_ids, "doc_id", "left_anti")
+        grouped = counted.group_by(counted.column_names, use_threads=False)
+        ids, sizes, counts = map(np.array, grouped.aggregate([([], "count_all")]).columns)
+        return to_parcels(ids, buckets, doc_id=ids, n_shingles=sizes, own=counts)
+
+    def judge(parcels: pa.Table) -> pa.Table:
+        grouped = from_parcels(parcels).group_by(["doc_id", "n_shingles"], use_threads=False)
+        ids, sizes, own = np.array(grouped.aggregate([("own", "sum")]).columns, np.int64)
+        too_few = (sizes - own) * whole < sizes * share
+        return pa.table({"doc_id": ids, "n_shingles": sizes}).filter(too_few)
+
+    schema = "bucket long, doc_id array<long>, n_shingles array<int>, own array<int>"
+    counts = exchange.reduce_by_hash(columns, count_own, schema)
+    loners = counts.groupBy("bucket").applyInArrow(judge, "doc_id long, n_shingles long")
+    return loners.join(texts.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_anti")
 
 
 def _sets(ngram: int, texts: list[bytes], doc_ids: pa.Array) -> dict[str, object]:
