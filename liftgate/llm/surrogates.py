@@ -4,6 +4,8 @@
 2. Every distinct identity of the corpus draws a surrogate from a keyed hash. A draw that equals a
    real identity, or another one's surrogate, is repeated until none does.
 3. The surrogates are joined back to the mentions, spelled like them, and set into the texts.
+
+The scanned rows are kept in a checkpoint, so those without any mention are never shuffled.
 """
 
 from __future__ import annotations
@@ -13,9 +15,9 @@ from hashlib import sha256
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from liftgate.functions.sql import computed_once, derive, summarize, text
+from liftgate.distributed.checkpoints import checkpoint
+from liftgate.functions.sql import computed_once, derive, struct, summarize, text
 from liftgate.llm.batches import free_name
 from liftgate.llm.entities import FORMATTED_KINDS, PERSON, PERSON_PATTERN, WORD_END, WORD_START
 from liftgate.llm.scratch import Scratch
@@ -23,8 +25,6 @@ from liftgate.llm.scratch import Scratch
 # After this many collisions in a row, an entity's surrogate may be one step longer.
 ATTEMPTS_PER_SLACK = 3
 
-_ROW_KEY = "xxhash64(doc_id, text)"
-
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace names, addresses, account numbers and secrets in ``text`` by look-alikes.
@@ -39,47 +39,58 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Adds ``n_entities`` and the ``entities`` in text order, each as its ``kind`` and
     ``replacement``. Null and empty texts, and texts without entities, stay as they are. Every row
-    is returned once, also one with a null or repeated ``doc_id``.
+    is returned once, also a repeated one.
     """
     if not key:
         raise ValueError("key must not be empty")
-    found = free_name(docs, "found")
+    found, change = free_name(docs, "found"), free_name(docs, "change")
+    scanned = checkpoint(find_mentions(docs, found))
     with Scratch(docs.sparkSession) as scratch:
-        mentions = scratch.table(find_mentions(docs))
+        mentions = scratch.table(_identified(scanned.select(f"{found}.*")))
         entities = scratch.table(mentions.select("kind", "identity").distinct())
         surrogates = scratch.table(assign_surrogates(entities, key, scratch))
-        spelled = derive(mentions.join(surrogates, entities.columns), replacement=_by_kind("spelling"))
-        in_order = "sort_array(collect_set(struct(place, kind, replacement)))"
-        per_row = summarize(spelled, ["row_key"], names="max(names)", entities=in_order)
-        changes = scratch.result(per_row.selectExpr(f"struct(*) AS {found}"))
+        matched = mentions.join(surrogates, entities.columns)
+        spelled = derive(matched, replacement=_by_kind("spelling"))
+        in_order = "sort_array(collect_list(struct(place, struct(kind, replacement) AS entity)))"
+        per_row = summarize(spelled, ["row"], entities=f"{in_order}.entity")
+        changes = scratch.result(per_row.selectExpr(f"struct(*) AS {change}"))
+
+    n_entities = f"bigint(coalesce(array_size({found}.mentions), 0))"
+    affected = scanned.where(f"{n_entities} > 0")
     gaps = f"split(text, {_mention_pattern(f'{found}.names')})"
-    pieces = f"zip_with({gaps}, {found}.entities.replacement, (gap, new) -> concat_ws('', gap, new))"
-    listed = f"transform({found}.entities, entity -> struct(entity.kind, entity.replacement))"
-    return derive(
-        docs.join(changes, F.expr(f"{_ROW_KEY} = {found}.row_key"), "left"),
-        text=f"IF({found} IS NULL, text, array_join({pieces}, ''))",
-        n_entities=f"bigint(coalesce(array_size({found}.entities), 0))",
-        entities=f"coalesce({listed}, array())",
-    ).drop(found)
-
+    pieces = f"zip_with({gaps}, {change}.entities, (gap, e) -> concat_ws('', gap, e.replacement))"
+    rewritten = derive(
+        affected.join(changes, affected[found].row == changes[change].row),
+        text=f"array_join({pieces}, '')",
+        entities=f"{change}.entities",
+    )
+    clean = derive(scanned.where(f"{n_entities} = 0"), entities="array()")
+    return derive(rewritten.drop(change).union(clean), n_entities=n_entities).drop(found)
 
-def find_mentions(docs: DataFrame) -> DataFrame:
-    """Each ``mention`` with its ``kind``, its ``identity`` and its ``place`` among those of its row.
 
-    The first of a row also lists the words of the ``names`` in that row's text.
-    """
+def find_mentions(docs: DataFrame, column: str = "found") -> DataFrame:
+    """Add a struct of a ``row`` number, the words of the text's ``names``, and its ``mentions``."""
     persons = f"array_join(regexp_extract_all(text, {text(PERSON_PATTERN)}, 1), ' ')"
     names = f"array_join(array_distinct(split({persons}, ' ')), '|')"
-    named = docs.selectExpr(f"{_ROW_KEY} AS row_key", "text", computed_once(names=names))
-    matches = f"posexplode(regexp_extract_all(text, {_mention_pattern('names')}, 0))"
-    mentions = named.selectExpr("row_key", "names", f"{matches} AS (place, mention)")
+    fields = {
+        "row": "monotonically_increasing_id()",
+        "names": column,
+        "mentions": f"regexp_extract_all(text, {_mention_pattern(column)}, 0)",
+    }
+    named = docs.selectExpr("*", computed_once(**{column: names}))
+    return derive(named, **{column: struct(fields)})
+
+
+def _identified(found: DataFrame) -> DataFrame:
+    """Each ``mention`` with its ``kind``, its ``identity`` and its ``place`` in its ``row``."""
+    mentions = found.selectExpr("row", "posexplode(mentions) AS (place, mention)")
     *distinctive, secret = FORMATTED_KINDS
     cases = " ".join(
         f"WHEN mention RLIKE {text(f'^(?:{kind.pattern})$')} THEN '{kind.name}'"
         for kind in (*distinctive, PERSON)
     )
     sorted_out = derive(mentions, kind=f"CASE {cases} ELSE '{secret.name}' END")
-    return derive(sorted_out, identity=_by_kind("identity"), names="IF(place = 0, names, NULL)")
+    return derive(sorted_out, identity=_by_kind("identity"))
 
 
 def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
@@ -116,5 +127,6 @@ def _mention_pattern(names: str) -> str:
 
 
 def _by_kind(field: str) -> str:
-    cases = (f"WHEN '{kind.name}' THEN {getattr(kind, field)}" for kind in (*FORMATTED_KINDS, PERSON))
+    kinds = (*FORMATTED_KINDS, PERSON)
+    cases = (f"WHEN '{kind.name}' THEN {getattr(kind, field)}" for kind in kinds)
     return f"CASE kind {' '.join(cases)} END"
