@@ -146,7 +146,7 @@ def score_texts(
             scores = np.add.reduceat(each, offsets_of(lengths)[:-1])
             return {"n_subwords": lengths, "score": scores, "perplexity": 10 ** (-scores / lengths)}
 
-        schema = "n_subwords long, score double, perplexity double"
+        schema = "score double, n_subwords long, perplexity double"
         scored = with_text_columns(encoded, score, schema, "ids")
         return scratch.result(restored(scored.drop("ids", "learn")))
 
