@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -81,6 +83,14 @@ def slices(texts: pa.Array, *more: pa.Array) -> Iterator[tuple]:
     for start, length in zip(*runs(before // SLICE_BYTES)):
         contents = [text or b"" for text in texts.slice(start, length).to_pylist()]
         yield contents, *(column.slice(start, length) for column in more)
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back. Workers are reused, and would each keep the most they ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def _apply_to_slices(
