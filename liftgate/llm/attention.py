@@ -7,14 +7,13 @@ symbol in two steps (Goodman, 2001): first its class, then the member of that cl
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import pairwise
 from math import prod
 from typing import NamedTuple
 
 import numpy as np
 
-from liftgate.llm.arrays import offsets_of, runs
+from liftgate.llm.arrays import changes, offsets_of
 
 # Logits are clipped to this size, so that no exponential overflows or turns subnormal.
 MAX_LOGIT = 25.0
@@ -66,6 +65,7 @@ class Weights(NamedTuple):
 
 class _Activations(NamedTuple):
     own: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     attended: np.ndarray
@@ -101,102 +101,120 @@ class Network:
         self, inputs: np.ndarray, places: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The natural log probability of each target, at its place in the flattened batch."""
-        order, ordered, hidden = self._by_class(self._attend(inputs), places, targets)
-        odds, columns = self._odds(hidden, ordered), np.arange(len(order))
-        classes, members = np.divmod(ordered, self.shape.classes)
-        totals = odds.sum(axis=1)
-        logs = np.empty(len(order))
-        logs[order] = np.log(odds[0, classes, columns] / totals[0])
-        logs[order] += np.log(odds[1, members, columns] / totals[1])
+        output = _Output(self.weights, self._attend(inputs).hidden, places, targets)
+        steps = np.log(output.odds.take(output.chosen) / output.totals)
+        logs = np.empty(len(targets))
+        logs[output.order] = steps[0::2] + steps[1::2]
         return logs
 
     def gradient(self, inputs: np.ndarray, places: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the targets' mean negative log probability."""
-        seen, gradient = self._attend(inputs), Weights.zeros(self.shape)
-        order, ordered, hidden = self._by_class(seen, places, targets)
-        errors, columns = self._odds(hidden, ordered), np.arange(len(order))
-        errors *= 1 / errors.sum(axis=1, keepdims=True)
-        for level, chosen in enumerate(np.divmod(ordered, self.shape.classes)):
-            errors[level, chosen, columns] -= 1
-
-        np.matmul(errors[0], hidden, out=gradient.to_class)
-        by_ordered = errors[0].T @ self.weights.to_class
-        for number, rows in self._class_rows(ordered):
-            np.matmul(errors[1, :, rows], hidden[rows], out=gradient.to_member[number])
-            by_ordered[rows] += errors[1, :, rows].T @ self.weights.to_member[number]
-        by_hidden = np.zeros_like(seen.hidden)
-        by_hidden[places[order]] = by_ordered
-        self._attention_gradient(inputs, seen, by_hidden, gradient)
-        return gradient.flat / len(order)
+        weights, gradient = self.weights, Weights.zeros(self.shape)
+        own, keys, queries, attention, attended, hidden = self._attend(inputs)
+        by_hidden = _Output(weights, hidden, places, targets).backward(gradient)
+        by_hidden *= 1 - hidden * hidden
+        gradient.from_own[:] = _summed_products(own, by_hidden)
+        gradient.from_attended[:] = _summed_products(attended, by_hidden)
+        by_attended = _times(by_hidden, weights.from_attended.T)
+
+        by_logit = by_attended @ keys
+        by_logit -= _times(by_logit * attention, self._ones)
+        by_logit *= attention
+        by_distance = np.bincount(self._distances.ravel(), by_logit.sum(axis=0).ravel())
+        gradient.distance_bias[:] = by_distance
+        by_query = by_logit @ own
+        gradient.query_key[:] = _summed_products(own, by_query)
+
+        by_own = _times(by_hidden, weights.from_own.T)
+        by_own += _times(by_query, weights.query_key.T)
+        by_own += attention.mT @ by_attended
+        by_own += by_logit.mT @ queries
+        order = np.argsort(inputs, axis=None, kind="stable")
+        symbols = inputs.take(order)
+        starts = np.flatnonzero(changes(symbols))
+        by_symbol = np.add.reduceat(_rows(by_own).take(order, axis=0), starts)
+        gradient.embeddings[symbols[starts]] = by_symbol
+        return gradient.flat / len(targets)
 
     def _attend(self, inputs: np.ndarray) -> _Activations:
         weights = self.weights
         own = weights.embeddings.take(inputs, axis=0)
-        queries = _times(own, weights.query_key)
-        attention = queries @ own.mT
+        keys, queries = own.mT.copy(), _times(own, weights.query_key)
+        attention = queries @ keys
         attention.clip(-MAX_LOGIT, MAX_LOGIT, out=attention)
         attention += weights.distance_bias[self._distances] + self._mask
         np.exp(attention, out=attention)
         attention /= _times(attention, self._ones)
         attended = attention @ own
-        hidden = _rows(own) @ weights.from_own
-        hidden += _rows(attended) @ weights.from_attended
+        hidden = _times(own, weights.from_own)
+        hidden += _times(attended, weights.from_attended)
         np.tanh(hidden, out=hidden)
         # The last unit is constant, so its outgoing weights are the biases.
-        hidden[:, -1] = 1
-        return _Activations(own, queries, attention, attended, hidden)
+        hidden[:, :, -1] = 1
+        return _Activations(own, keys, queries, attention, attended, hidden)
 
-    def _attention_gradient(
-        self, inputs: np.ndarray, seen: _Activations, by_hidden: np.ndarray, gradient: Weights
-    ) -> None:
-        weights, (own, queries, attention, attended, hidden) = self.weights, seen
-        by_hidden *= 1 - hidden * hidden
-        np.matmul(_rows(own).T, by_hidden, out=gradient.from_own)
-        np.matmul(_rows(attended).T, by_hidden, out=gradient.from_attended)
-        by_attended = (by_hidden @ weights.from_attended.T).reshape(own.shape)
 
-        by_logit = by_attended @ own.mT
-        by_logit -= _times(by_logit * attention, self._ones)
-        by_logit *= attention
-        by_distance = np.bincount(self._distances.ravel(), by_logit.sum(axis=0).ravel())
-        gradient.distance_bias[:] = by_distance
-        by_query = by_logit @ own
-        np.matmul(_rows(own).T, _rows(by_query), out=gradient.query_key)
+class _Output:
+    """The two steps of the prediction, for targets in an ``order`` that groups them by class.
 
-        by_own = by_hidden @ weights.from_own.T
-        by_own += _rows(by_query) @ weights.query_key.T
-        by_own += _rows(attention.mT @ by_attended)
-        by_own += _rows(by_logit.mT @ queries)
-        order = np.argsort(inputs, axis=None, kind="stable")
-        symbols = inputs.ravel()[order]
-        starts, _ = runs(symbols)
-        gradient.embeddings[symbols[starts]] = np.add.reduceat(by_own.take(order, axis=0), starts)
-
-    def _by_class(
-        self, seen: _Activations, places: np.ndarray, targets: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """An order that makes each class one matrix product, with the targets and states in it."""
-        order = np.argsort(targets, kind="stable")
-        return order, targets[order], seen.hidden.take(places[order], axis=0)
-
-    def _odds(self, hidden: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-        """Per target a column: of the odds of all classes, and of all members of its own class."""
-        logits = np.empty((2, self.shape.classes, len(ordered)), np.float32)
-        np.matmul(self.weights.to_class, hidden.T, out=logits[0])
-        for number, rows in self._class_rows(ordered):
-            np.matmul(self.weights.to_member[number], hidden[rows].T, out=logits[1, :, rows])
-        return np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
-
-    def _class_rows(self, ordered: np.ndarray) -> Iterator[tuple[int, slice]]:
-        borders = np.searchsorted(ordered, np.arange(self.shape.classes + 1) * self.shape.classes)
-        spans = enumerate(pairwise(borders.tolist()))
-        return ((number, slice(low, high)) for number, (low, high) in spans if low < high)
+    Attributes:
+        odds: Two rows per target: of all classes, and of all members of the target's class.
+        totals: The sum of each row.
+        chosen: Per row, the flat index of the odds that lead to the target.
+    """
+
+    def __init__(
+        self, weights: Weights, hidden: np.ndarray, places: np.ndarray, targets: np.ndarray
+    ) -> None:
+        size = len(weights.to_class)
+        self.order = np.argsort(targets, kind="stable")
+        ordered, self._places, self._shape = targets[self.order], places[self.order], hidden.shape
+        self._states = _rows(hidden).take(self._places, axis=0)
+        borders = pairwise(np.searchsorted(ordered // size, np.arange(size + 1)).tolist())
+        self._classes = [(number, slice(a, b)) for number, (a, b) in enumerate(borders) if a < b]
+
+        self._layers = np.hstack(np.broadcast_arrays(weights.to_class, weights.to_member))
+        layers, logits = self._layers.mT.copy(), np.empty((len(targets), 2 * size), np.float32)
+        for number, rows in self._classes:
+            np.dot(self._states[rows], layers[number], out=logits[rows])
+        np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+        self.odds = logits.reshape(-1, size)
+        self.totals = self.odds @ np.ones(size, np.float32)
+        self.chosen = np.arange(0, logits.size, size)
+        self.chosen[0::2] += ordered // size
+        self.chosen[1::2] += ordered % size
+
+    def backward(self, gradient: Weights) -> np.ndarray:
+        """Fill in the gradient of this layer, and return that of its input. Uses up the odds."""
+        self.odds *= (1 / self.totals)[:, None]
+        self.odds.ravel()[self.chosen] -= 1
+        errors, by_layer = self.odds.reshape(len(self.order), -1), np.zeros_like(self._layers)
+        # The extra row of zeros is for the places at which nothing was predicted.
+        by_state = np.zeros((len(errors) + 1, self._shape[-1]), np.float32)
+        for number, rows in self._classes:
+            np.dot(errors[rows].T, self._states[rows], out=by_layer[number])
+            np.dot(errors[rows], self._layers[number], out=by_state[rows])
+        by_class, gradient.to_member[:] = np.hsplit(by_layer, 2)
+        gradient.to_class[:] = by_class.sum(axis=0)
+        row_of_place = np.full(self._shape[:2], len(errors))
+        row_of_place.ravel()[self._places] = np.arange(len(errors))
+        return by_state.take(row_of_place, axis=0)
 
 
 def _rows(batch: np.ndarray) -> np.ndarray:
     return batch.reshape(-1, batch.shape[-1])
 
 
-def _times(batch: np.ndarray, square: np.ndarray) -> np.ndarray:
-    """``batch @ square`` as one product instead of one per window."""
-    return (_rows(batch) @ square).reshape(batch.shape)
+def _blocks(batch: np.ndarray) -> np.ndarray:
+    """The rows in a few blocks, small enough for BLAS to multiply without repacking them."""
+    windows, context, width = batch.shape
+    return batch.reshape(context, windows, width)
+
+
+def _times(batch: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_blocks(batch) @ np.ascontiguousarray(matrix)).reshape(*batch.shape[:2], -1)
+
+
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum, over all places of two batches, of the outer product of their rows."""
+    return (_blocks(left).mT @ _blocks(right)).sum(axis=0)
