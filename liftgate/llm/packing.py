@@ -22,6 +22,7 @@ from liftgate.distributed.joins import shuffle_partitions
 from liftgate.functions.sql import derive, summarize
 from liftgate.llm.arrays import offsets_of
 from liftgate.llm.batches import map_texts, once_per_worker, to_binaries
+from liftgate.llm.scratch import setting
 from liftgate.llm.subwords import Encoder, read_tokenizer
 
 ID_BYTES = 4
@@ -80,7 +81,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     spark = pieces.sparkSession
     # The pieces of one length, which may be most of them, are ranked in many cells side by side.
     cell = f"pmod(xxhash64(doc_id, start), {shuffle_partitions(spark)}) AS cell"
-    stored = checkpoint(pieces.selectExpr("struct(*) AS piece", "bigint(length) AS length", cell))
+    wrapped = pieces.selectExpr("struct(*) AS piece", "bigint(length) AS length", cell)
+    # This is when the texts are tokenized. Small batches leave the memory to the tokenizer.
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"):
+        stored = checkpoint(wrapped)
     cells = summarize(stored, ["length", "cell"], size="count(*)")
     fitting = f"IF(length BETWEEN 1 AND {capacity}, length, NULL)"
     histogram = dict(stored.groupBy(F.expr(fitting)).count().collect())

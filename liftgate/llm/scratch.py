@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 from uuid import uuid4
 
@@ -14,6 +16,17 @@ from liftgate.distributed.checkpoints import checkpoint, shared_folder
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for a while. It must be one that affects no result."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Scratch:
     """A new folder for Parquet tables, which goes again at the end of the ``with`` block.
 
@@ -37,12 +50,8 @@ class Scratch:
     def table(self, rows: DataFrame) -> DataFrame:
         """Write the rows now. They can be read until the block ends."""
         path = posixpath.join(self._folder, str(next(self._numbers)))
-        before = self._spark.conf.get(_SHUFFLE_CLEANUP)
-        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        with setting(self._spark, _SHUFFLE_CLEANUP, "true"):
             rows.write.parquet(path)
-        finally:
-            self._spark.conf.set(_SHUFFLE_CLEANUP, before)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def result(self, rows: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ from liftgate.llm.words import Words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# A worker forgets the words that it has seen when it holds this many, or this many of their ids.
-MEMO_WORDS = 1 << 21
+# A worker remembers the first words that it sees, among which are the frequent ones. It starts
+# afresh once it has computed this many ids, in case the corpus has moved on to other words.
+MEMO_WORDS = 1 << 19
 MEMO_IDS = 1 << 24
 
 # The steps of tokenizers that lower-case and drop white space. They treat each word by itself.
@@ -113,15 +114,19 @@ class Encoder:
         if not self._steps.by_word:
             each = [self._by_library(text.decode(errors="replace")) for text in texts]
             return np.concatenate(each).astype(np.uint32), np.array([len(ids) for ids in each])
-        if self._memo.room == 0 or len(self._ids) > MEMO_IDS:
+        if self._computed > MEMO_IDS:
             self._forget()
-        words = Words(texts)
+        words, held, was_full = Words(texts), len(self._ids), self._memo.room == 0
         places = remembered(self._memo, words, self._store)
         starts, lengths = places >> 32, places & 0xFFFFFFFF
-        return np.frombuffer(self._ids, np.uint32)[ranges(starts, lengths)], words.totals(lengths)
+        ids = np.frombuffer(self._ids, np.uint32)[ranges(starts, lengths)]
+        self._computed += len(self._ids) - held
+        if was_full:
+            del self._ids[held:]
+        return ids, words.totals(lengths)
 
     def _forget(self) -> None:
-        self._memo, self._ids = HashTable(MEMO_WORDS), array("I")
+        self._memo, self._ids, self._computed = HashTable(MEMO_WORDS), array("I"), 0
 
     def _store(self, word: str) -> int:
         """Append the word's ids. Return their start (high half) and their number (low half)."""

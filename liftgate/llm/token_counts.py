@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame
 
 from liftgate.llm.arrays import HashTable
 from liftgate.llm.batches import once_per_worker, with_text_columns
-from liftgate.llm.subwords import MEMO_WORDS, PreTokenizer, read_tokenizer, remembered
+from liftgate.llm.subwords import PreTokenizer, read_tokenizer, remembered
 from liftgate.llm.words import Words
 
+# A worker forgets the counts of the words that it has seen when it holds this many.
+MEMO_WORDS = 1 << 21
+
 
 def count_tokens(docs: DataFrame, tokenizer: str | None = None, limit: int = 2048) -> DataFrame:
     """Add ``n_bytes``, ``n_tokens`` and whether that is ``over_limit``. Nothing is shuffled.
