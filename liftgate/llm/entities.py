@@ -4,6 +4,7 @@ Everything here is a Java regular expression or Spark SQL. The SQL reads these c
 
 - ``mention``: an entity as it is written in a text.
 - ``identity``: what all spellings of one entity have in common.
+- ``gender``: 1 or -1 if titles mark the identity as a woman's or a man's given name, else 0.
 - ``seed``: keyed randomness for one attempt at replacing one identity.
 - ``slack``: how far that attempt may outgrow the format, because the format is running full.
 - ``surrogate``: the identity that was chosen in its place.
@@ -15,7 +16,7 @@ import string
 from typing import NamedTuple
 
 from liftgate.functions.sql import array, text
-from liftgate.llm.names import NAME_STYLES, TITLES, NameStyle
+from liftgate.llm.names import GENDERS, NAME_STYLES, PARTICLES, TITLES, NameStyle
 
 WORD_START = r"(?<![\p{L}\p{N}])"
 WORD_END = r"(?![\p{L}\p{N}])"
@@ -25,6 +26,10 @@ _LETTERS = (string.ascii_lowercase, "абвгдежзиклмнопрстуфх
 _TEXT_ALPHABETS = (string.digits, *_LETTERS, *map(str.upper, _LETTERS))
 _CODE_ALPHABETS = ("abcdef", "ABCDEF", *_TEXT_ALPHABETS)
 
+# Other letters stay within their run of code points, given by its first and last letter: Greek,
+# Cyrillic, Armenian, Hebrew, Arabic, Devanagari, Thai, Georgian, kana, Han and Hangul.
+_LETTER_RUNS = "άώ аџ աֆ את ءغ في अह กฮ აჰ ぁゖ ァヺ 一龥 가힣".split()
+
 
 class Kind(NamedTuple):
     """One kind of entity. Its ``pattern`` counts only where the look-around ``context`` holds."""
@@ -57,7 +62,12 @@ def _scrambled(value: str, alphabets: tuple[str, ...] = _TEXT_ALPHABETS) -> str:
         return f"substr({text(alphabet)}, 1 + {_draw(len(alphabet), 'place, symbol')}, 1)"
 
     cases = " ".join(f"WHEN contains({text(a)}, symbol) THEN {one_of(a)}" for a in alphabets)
-    other_letter = rf"WHEN symbol RLIKE r'\p{{L}}' THEN {one_of(string.ascii_lowercase)}"
+    runs = array(array(str(ord(letter)) for letter in run) for run in _LETTER_RUNS)
+    own_run = f"filter({runs}, run -> ascii(symbol) >= run[0] AND ascii(symbol) <= run[1])"
+    code = f"run[0] + {_draw('run[1] - run[0] + 1', 'place, symbol')}"
+    in_run = f"transform({own_run}, run -> decode(unhex(lpad(hex({code}), 4, '0')), 'UTF-16BE'))"
+    letter = f"coalesce(get({in_run}, 0), {one_of(string.ascii_lowercase)})"
+    other_letter = rf"WHEN symbol RLIKE r'\p{{L}}' THEN {letter}"
     replaced = f"CASE {cases} {other_letter} ELSE symbol END"
     return f"array_join(transform(split({value}, ''), (symbol, place) -> {replaced}), '')"
 
@@ -111,14 +121,17 @@ def _name(style: NameStyle, endings: str) -> str:
 
 def _person() -> str:
     """A name of the same script and gender: a listed one for a listed one, while any is free."""
-    cases = [
-        f"WHEN identity IN ({', '.join(map(text, style.given.split()))}) "
-        f"THEN IF(slack = 0, {_choice(style.given, 0)}, {_name(style, style.given_endings)})"
-        for style in NAME_STYLES.values()
-    ] + [
-        f"WHEN identity RLIKE {text(style.surnames)} THEN {_name(style, style.surname_endings)}"
-        for style in NAME_STYLES.values()
-    ]
+    listed, titled, others = [], [], []
+    for name, style in NAME_STYLES.items():
+        script, gender = name.split("_")
+        coined = _name(style, style.given_endings)
+        is_listed = f"identity IN ({', '.join(map(text, style.given.split()))})"
+        is_titled = rf"gender = {GENDERS[gender]} AND identity RLIKE r'^\p{{Is{script.title()}}}'"
+        is_surname = f"identity RLIKE {text(style.surnames)}"
+        listed.append(f"WHEN {is_listed} THEN IF(slack = 0, {_choice(style.given, 0)}, {coined})")
+        titled.append(f"WHEN {is_titled} THEN {coined}")
+        others.append(f"WHEN {is_surname} THEN {_name(style, style.surname_endings)}")
+    cases = listed + titled + others
     return f"CASE {' '.join(cases)} END"
 
 
@@ -140,15 +153,27 @@ _HEX = "[0-9A-Fa-f]"
 _KEY_PREFIX = "AKIA|ASIA|AIza|gh[opsu]_|sk[-_]|xox[abp]-"
 _NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 _GIVEN_NAME = "|".join(name for style in NAME_STYLES.values() for name in style.given.split())
+_TITLE = "|".join(TITLES.values())
+_NEXT_NAME_WORD = (
+    rf" (?:\p{{Lu}}\. |(?:{'|'.join(PARTICLES.split())}) ){{0,2}}"
+    rf"(?!(?:{_TITLE}) ){_NAME_WORD}{WORD_END}"
+)
 
-# Group 1 is a name: what follows a title, or a listed given name with the word after it.
+# A title with a name of up to three words, or a listed given name with one or two more.
 PERSON_PATTERN = (
-    rf"{WORD_START}(?=\p{{L}}{{2,12}}+\.? \p{{Lu}})"
-    rf"(?:(?:{'|'.join(TITLES)}) |(?=(?:{_GIVEN_NAME}) ))(?!(?:{'|'.join(TITLES)}) )"
-    rf"((?:(?:{_GIVEN_NAME}) ){{0,2}}{_NAME_WORD}){WORD_END}"
+    rf"{WORD_START}(?=\p{{L}}{{2,12}}+\.? (?:\p{{Ll}}{{2,3}}+ ){{0,2}}\p{{Lu}})"
+    rf"(?:(?:{_TITLE})(?:{_NEXT_NAME_WORD}){{1,3}}|(?:{_GIVEN_NAME})(?:{_NEXT_NAME_WORD}){{1,2}})"
 )
 
-PERSON = Kind("person", _NAME_WORD, _person())
+# Within such a match: the words to replace, which titles, initials and particles are not.
+NAME_WORD_PATTERN = rf"{WORD_START}(?!(?:{_TITLE}) ){_NAME_WORD}"
+
+# Within such a match, group 1 is a given name whose gender the title tells.
+TITLED_GIVEN_PATTERNS = {
+    gender: rf"{WORD_START}(?:{TITLES[gender]}) ({_NAME_WORD}) " for gender in GENDERS
+}
+
+PERSON = Kind("person", _NAME_WORD, _person(), "initcap(mention)", _IN_CASE)
 
 # Where several kinds match, the first one counts.
 FORMATTED_KINDS = (

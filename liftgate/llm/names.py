@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+GENDERS = {"female": 1, "male": -1}
+
 # Forms of address, as regular expressions.
-TITLES = (
-    r"(?:Mr|Mrs|Ms|Dr|Prof|Mme|Mlle|Sr|Sra|Srta)\.?",
-    "Miss|Herrn?|Frau|Monsieur|Madame|Señora?",
-    "[Гг]осподин|[Гг]оспожа|[Κκ]ύριος|[Κκ]υρία",
-)
+TITLES = {
+    "female": r"(?:Mrs|Ms|Mme|Mlle|Sra|Srta)\.?|Miss|Frau|Madame|Señora|[Гг]оспожа|[Κκ]υρία",
+    "male": r"(?:Mr|Sr)\.?|Herrn?|Monsieur|Señor|[Гг]осподин|[Κκ]ύριος",
+    "either": r"(?:Dr|Prof|Mx)\.?",
+}
+
+# The lower-case words that stand inside names.
+PARTICLES = "al bin da de del den der di du la le ten ter van von"
 
 
 class NameStyle(NamedTuple):
@@ -32,7 +37,7 @@ _LATIN = "ba be ca co da de fa fe ga ha jo ka la le lo ma me mi na no pa ra re r
 _CYRILLIC = "ба бе ва ве во га да де за ка ко ла ле ма ми на но па ра ро са се та ти фе"
 _GREEK = "βα βε γα δα δη ζα θε κα κο λα λε μα μι να νι πα πε ρα ρο σα στα τα φι χα"
 
-# A name that is not listed belongs to the first style whose pattern for surnames it matches.
+# By script and gender. Any other name belongs to the first style whose pattern for surnames it matches.
 NAME_STYLES = {
     "cyrillic_female": NameStyle(
         "Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",

@@ -19,12 +19,22 @@ from pyspark.sql import DataFrame
 from liftgate.distributed.checkpoints import checkpoint
 from liftgate.functions.sql import computed_once, derive, struct, summarize, text
 from liftgate.llm.batches import free_name
-from liftgate.llm.entities import FORMATTED_KINDS, PERSON, PERSON_PATTERN, WORD_END, WORD_START
+from liftgate.llm.entities import (
+    FORMATTED_KINDS,
+    NAME_WORD_PATTERN,
+    PERSON,
+    PERSON_PATTERN,
+    TITLED_GIVEN_PATTERNS,
+    WORD_END,
+    WORD_START,
+)
 from liftgate.llm.scratch import Scratch
 
 # After this many collisions in a row, an entity's surrogate may be one step longer.
 ATTEMPTS_PER_SLACK = 3
 
+_ENTITY = ["kind", "identity"]
+
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace names, addresses, account numbers and secrets in ``text`` by look-alikes.
@@ -32,7 +42,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     An entity gets the same surrogate in all its spellings and all documents, and no other entity
     gets or has that value. Names keep script and gender, and other kinds their length, separators
     and check digits; only where a format has no free values left do its surrogates grow. A name is
-    recognized after a title or a common given name, and then wherever its words stand in that text.
+    recognized after a title or a common given name, and then wherever its words stand in that text,
+    in capitals too. An uncommon given name takes the gender that most of its titles give it.
 
     The same ``key`` and corpus give the same surrogates. Keep the key, and the query plans that
     hold its digest, secret: they let a guess at an original be confirmed.
@@ -47,9 +58,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     scanned = checkpoint(find_mentions(docs, found))
     with Scratch(docs.sparkSession) as scratch:
         mentions = scratch.table(_identified(scanned.select(f"{found}.*")))
-        entities = scratch.table(mentions.select("kind", "identity").distinct())
+        entities = scratch.table(summarize(mentions, _ENTITY, gender="int(sign(sum(gender)))"))
         surrogates = scratch.table(assign_surrogates(entities, key, scratch))
-        matched = mentions.join(surrogates, entities.columns)
+        matched = mentions.join(surrogates.drop("gender"), _ENTITY)
         spelled = derive(matched, replacement=_by_kind("spelling"))
         in_order = "sort_array(collect_list(struct(place, struct(kind, replacement) AS entity)))"
         per_row = summarize(spelled, ["row"], entities=f"{in_order}.entity")
@@ -69,27 +80,42 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
 
 def find_mentions(docs: DataFrame, column: str = "found") -> DataFrame:
-    """Add a struct of a ``row`` number, the words of the text's ``names``, and its ``mentions``."""
-    persons = f"array_join(regexp_extract_all(text, {text(PERSON_PATTERN)}, 1), ' ')"
-    names = f"array_join(array_distinct(split({persons}, ' ')), '|')"
+    """Add a struct of a ``row`` number, the words of the text's ``names``, and its ``mentions``.
+
+    Its lists ``female`` and ``male`` hold the given names that follow a title of that gender.
+    """
+    persons = f"array_join(regexp_extract_all(text, {text(PERSON_PATTERN)}, 0), ';')"
+    words = f"regexp_extract_all({column}, {text(NAME_WORD_PATTERN)}, 0)"
+    in_both_cases = f"flatten(transform({words}, word -> array(word, upper(word))))"
+    lists = {"names": f"array_distinct({in_both_cases})"} | {
+        gender: f"array_distinct(regexp_extract_all({column}, {text(pattern)}, 1))"
+        for gender, pattern in TITLED_GIVEN_PATTERNS.items()
+    }
     fields = {
         "row": "monotonically_increasing_id()",
-        "names": column,
-        "mentions": f"regexp_extract_all(text, {_mention_pattern(column)}, 0)",
+        **{name: f"{column}.{name}" for name in lists},
+        "mentions": f"regexp_extract_all(text, {_mention_pattern(f'{column}.names')}, 0)",
     }
-    named = docs.selectExpr("*", computed_once(**{column: names}))
-    return derive(named, **{column: struct(fields)})
+    searched = docs.selectExpr("*", computed_once(**{column: persons}))
+    return derive(derive(searched, **{column: struct(lists)}), **{column: struct(fields)})
 
 
 def _identified(found: DataFrame) -> DataFrame:
-    """Each ``mention`` with its ``kind``, its ``identity`` and its ``place`` in its ``row``."""
-    mentions = found.selectExpr("row", "posexplode(mentions) AS (place, mention)")
+    """Each ``mention`` with its ``kind``, ``identity``, ``gender`` and ``place`` in its ``row``."""
+    mentions = found.selectExpr("*", "posexplode(mentions) AS (place, mention)")
     *distinctive, secret = FORMATTED_KINDS
     cases = " ".join(
         f"WHEN mention RLIKE {text(f'^(?:{kind.pattern})$')} THEN '{kind.name}'"
-        for kind in (*distinctive, PERSON)
+        for kind in distinctive
+    )
+    otherwise = f"IF(array_contains(names, mention), '{PERSON.name}', '{secret.name}')"
+    sorted_out = mentions.selectExpr(
+        "row",
+        "place",
+        "mention",
+        f"CASE {cases} ELSE {otherwise} END AS kind",
+        "int(array_contains(female, mention)) - int(array_contains(male, mention)) AS gender",
     )
-    sorted_out = derive(mentions, kind=f"CASE {cases} ELSE '{secret.name}' END")
     return derive(sorted_out, identity=_by_kind("identity"))
 
 
@@ -120,9 +146,9 @@ def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFr
 
 
 def _mention_pattern(names: str) -> str:
-    """The pattern of all mentions in a text, given the alternatives that match its names."""
+    """The pattern of all mentions in a text, given the words of its names."""
     formatted = "|".join(f"{kind.context}(?:{kind.pattern})" for kind in FORMATTED_KINDS)
-    alternatives = f"concat_ws('|', {text(formatted)}, nullif({names}, ''))"
+    alternatives = f"concat_ws('|', {text(formatted)}, {names})"
     return f"{text(f'{WORD_START}(?:')} || {alternatives} || {text(f'){WORD_END}')}"
 
 
