@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from liftgate.llm.batches import with_text_columns
+from liftgate.llm.html_styles import Matched, StyleSheet, is_for_screens
 from liftgate.llm.html_tree import (
     BLOCKS,
     CELLS,
@@ -40,9 +41,12 @@ _OWN_LINE = BLOCKS | TABLE_PARTS | tags("option textarea")
 _PREFORMATTED = tags("listing pre textarea xmp")
 _INDENTED = tags("blockquote dd")
 
+# The values of ``display`` that put an element on lines of its own, and that keep it in its line.
+_BLOCK_DISPLAYS = tags("block flex flow-root grid list-item table table-row")
+_INLINE_DISPLAYS = tags("contents inline inline-block inline-flex inline-grid table-cell")
+_VISIBLE = tags("initial visible")
+
 _WHITE_SPACE = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([\w-]+)")
-_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -52,9 +56,11 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     their own. List items get bullets or numbers and are indented by depth, table cells are aligned
     in columns, and preformatted text keeps its white space.
 
-    Scripts, styles and the like are left out, and so is what the ``hidden`` attribute, an inline
-    style or a rule of the page's own styles for one tag, class or id hides. Markup may be broken
-    in any way. A null or empty page has an empty text, and a page without a title a null one.
+    Scripts, styles and the like are left out, and so is what the ``hidden`` attribute, a closed
+    ``details`` or the page's own styles hide. Those styles may also turn blocks into inline text and
+    back; linked style sheets are not fetched. Markup may be broken in any way. A null or empty page
+    has an empty text, and a page without a title a null one.
+
     Pages are read whole, repeated rows each by themselves, and no rows give no rows.
     """
 
@@ -70,10 +76,14 @@ def render_page(html: str) -> tuple[str | None, str]:
     body = parse_html(html)
     found = {"title": [], "style": []}
     for element in body.find_all(found.keys(), skipped={"svg", "template"}):
-        if element.attributes.get("media") != "print":
+        if is_for_screens(element.attributes.get("media", "")):
             found[element.tag].append("".join(element.children))
-    flow = _Flow(_style_rules("".join(found["style"])))
-    flow.add_children(body, _Inherited())
+    sheet, matched = StyleSheet("".join(found["style"])), Matched()
+    # These two are always shown: a page that hides them leaves it to a script to undo that.
+    for root in Element("html", {}, []), body:
+        _, matched = sheet.cascade(root, matched)
+    flow = _Flow(sheet)
+    flow.add_children(body, _Inherited(matched))
     return _collapsed(found["title"][0]) if found["title"] else None, "\n".join(flow.finish())
 
 
@@ -81,22 +91,11 @@ def _collapsed(text: str) -> str:
     return _WHITE_SPACE.sub(" ", text).strip(" ")
 
 
-def _style_rules(sheet: str) -> dict[str, dict[str, str]]:
-    """The layout declarations by selector. Nested rules, such as those for print, do not count."""
-    rules, selectors = {}, []
-    for content, brace in re.findall(r"([^{}]*+)([{}]|\Z)", _STYLE_COMMENT.sub("", sheet)):
-        if brace == "{":
-            selectors.append(content.rpartition(";")[2])
-        elif selectors and (closed := selectors.pop()) and not selectors:
-            declared = dict(_DECLARATION.findall(content.lower()))
-            for selector in closed.split(",") if declared else ():
-                rules.setdefault(selector.strip(), {}).update(declared)
-    return rules
-
-
 class _Inherited(NamedTuple):
-    """What an element passes on to its contents."""
+    """What an element passes on to its contents, and the ``display`` that styles have given it."""
 
+    matched: Matched
+    display: str | None = None
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
@@ -113,8 +112,8 @@ class _Cell(NamedTuple):
 class _Flow:
     """The lines of one box: the page, a list item, a quotation or a table cell."""
 
-    def __init__(self, rules: dict[str, dict[str, str]]) -> None:
-        self._rules = rules
+    def __init__(self, sheet: StyleSheet) -> None:
+        self._sheet = sheet
         self._lines: list[str] = []
         self._pieces: list[str] = []
 
@@ -129,12 +128,12 @@ class _Flow:
         """Lay out an element's contents."""
         step = -1 if "reversed" in parent.attributes else 1
         number = _first_number(parent) if parent.tag == "ol" else 0
-        for child in parent.children:
+        for child in _unfolded(parent):
             if isinstance(child, str):
                 self._add_text(child, inherited)
             elif (own := self._style(child, inherited)) is None:
                 continue
-            elif child.tag == "li":
+            elif child.tag == "li" and own.display not in _INLINE_DISPLAYS:
                 number = _integer(child, "value", number)
                 self._add_box(child, own, f"{number}. " if parent.tag == "ol" else "- ")
                 number += step
@@ -145,7 +144,12 @@ class _Flow:
         tag = element.tag
         if tag == "br":
             self._end_line(blank_after=not self._pieces)
-        elif tag not in _OWN_LINE:
+        elif own.display in _INLINE_DISPLAYS and tag in BLOCKS and tag != "table":
+            # Margins keep such boxes apart on a screen. Here a space does.
+            self._add_text(" ", own)
+            self.add_children(element, own)
+            self._add_text(" ", own)
+        elif tag not in _OWN_LINE and own.display not in _BLOCK_DISPLAYS:
             self.add_children(element, own)
         else:
             is_spaced = tag in _SPACED or tag in LISTS and not own.in_list
@@ -210,7 +214,7 @@ class _Flow:
                     yield from self._shown(child, own, wanted)
 
     def _box(self, element: Element, own: _Inherited) -> list[str]:
-        inner = _Flow(self._rules)
+        inner = _Flow(self._sheet)
         inner.add_children(element, own)
         return inner.finish()
 
@@ -228,20 +232,27 @@ class _Flow:
         tag, attributes, _ = element
         if tag in _NEVER_SHOWN or tag == "dialog" and "open" not in attributes:
             return None
-        declared = {"white-space": "pre"} if tag in _PREFORMATTED else {}
-        if "hidden" in attributes:
-            declared["display"] = "none"
-        if self._rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            for selector in tag, *classes, f"#{attributes.get('id', '')}":
-                declared |= self._rules.get(selector, {})
-        if "style" in attributes:
-            declared.update(_DECLARATION.findall(attributes["style"].lower()))
-        if "visibility" in declared and declared["visibility"] != "inherit":
-            inherited = inherited._replace(visible=declared["visibility"] == "visible")
-        if "white-space" in declared:
-            inherited = inherited._replace(preformatted=declared["white-space"].startswith("pre"))
-        return None if declared.get("display") == "none" else inherited
+        declared, matched = self._sheet.cascade(element, inherited.matched)
+        display = declared.get("display", "none" if "hidden" in attributes else None)
+        if display == "none":
+            return None
+        visibility = declared.get("visibility", "inherit")
+        spacing = declared.get("white-space", "pre" if tag in _PREFORMATTED else "inherit")
+        return _Inherited(
+            matched,
+            display,
+            inherited.visible if visibility in ("inherit", "unset") else visibility in _VISIBLE,
+            inherited.preformatted if spacing == "inherit" else spacing.startswith("pre"),
+            inherited.in_list,
+        )
+
+
+def _unfolded(parent: Element) -> list[Element | str]:
+    """The children, or of a closed ``details`` only its first ``summary``."""
+    if parent.tag != "details" or "open" in parent.attributes:
+        return parent.children
+    elements = (child for child in parent.children if isinstance(child, Element))
+    return [child for child in elements if child.tag == "summary"][:1]
 
 
 def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:

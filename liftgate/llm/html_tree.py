@@ -122,6 +122,8 @@ class _TreeBuilder:
 
     def start(self, tag: str, attributes: dict[str, str], self_closing: bool = False) -> bool:
         """Add an element, and say whether it is left open."""
+        if tag == "body":
+            self.body.attributes.update(attributes | self.body.attributes)
         if tag in ("html", "head", "body", "colgroup"):
             return False
         if tag in TABLE_PARTS and not self._prepare_table(tag):

@@ -31,6 +31,9 @@ LAYOUTS = {
     "<td>no</td><tr> table": "no table",
     "<b><p>one</b> line</p>after": "one line\n\nafter",
     "<a title='a > b' href=x>link</a>": "link",
+    "a<span style='display:block'>b</span>c": "a\nb\nc",
+    "<style>nav li{display:inline}</style><nav><ul><li>a<li>b</ul></nav><ul><li>c": "a b\n\n- c",
+    "<details>no<summary>a</summary><p>no</details><details open><summary>b</summary>c": "a\nb\nc",
 }
 
 HIDDEN = [
@@ -49,6 +52,40 @@ HIDDEN = [
     "<svg><title>secret</title><style/><desc/></svg>",
 ]
 
+# Style sheets, and the words of the page below that each leaves.
+STYLED_PAGE = "<body class=home><div id=top class='a b'><p role=note>one <b class=a>two</b></div>three"
+SHEETS = {
+    "div.a.b { display: none }": "three",
+    "div.a.c, P.a { display: none }": "one two three",
+    "#top b { display: none }": "one three",
+    "#top > b { display: none }": "one two three",
+    "html .home>div > * .a { display: none }": "one three",
+    "[role='note'] b, [lang] { display: none }": "one three",
+    "#top { display: block } .a { display: none }": "one three",
+    ".b { display: none } .a { display: inline }": "one two three",
+    ".b { display: none !important } #top { display: block }": "three",
+    "@media only screen, print { b { display: none } } p { color: red }": "one three",
+    "@media (max-width: 30em) { @media screen { b { display: none } } }": "one two three",
+    "b:hover, p + b, p::after, :not(a, b, p) { display: none }": "one two three",
+    "div { visibility: hidden } p { visibility: unset } b { visibility: initial }": "two three",
+}
+
+
+@pytest.mark.parametrize("sheet", SHEETS)
+def test_the_cascade_decides_what_shows(sheet):
+    assert render_page(f"<style>{sheet}</style>{STYLED_PAGE}")[1].split() == SHEETS[sheet].split()
+
+
+@given(st.text("ab.#*>[]=,:(){} @!;'"))
+@settings(max_examples=300, deadline=None, database=None)
+def test_no_broken_selector_takes_the_text_of_the_body(selector):
+    assert "three" in render_page(f"<style>{selector}{{display:none}}</style>{STYLED_PAGE}")[1]
+
+
+def test_a_long_selector_over_a_deep_tree_needs_no_backtracking():
+    html = f"<style>p {'div ' * 50}{{ display: none }}</style>{'<div>' * 120}deep"
+    assert render_page(html)[1] == "deep"
+
 
 @pytest.mark.parametrize("html", LAYOUTS)
 def test_layout(html):
