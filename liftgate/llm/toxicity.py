@@ -34,6 +34,10 @@ MIN_EVIDENCE = 8.0
 WEIGHT_PENALTY = 0.5
 FACTOR_PENALTY = 8.0
 
+# Both also grow with the share of texts that hold a term. A text has hundreds of common terms, and
+# small factors on all their pairs would add up to a verdict on any unusual mixture of them.
+COMMON_TERM_PENALTY = 0.002
+
 # The share of terms hidden from each training step, so that the model leans on no single one.
 DROPOUT = 0.4
 
@@ -125,7 +129,7 @@ def train_toxicity(
         sample = scratch.table(_labelled_sample(docs, labels, max_rows))
         size, toxic = sample.selectExpr("count(*)", "count_if(toxic = 1)").first()
         ranked = _term_evidence(sample, size, toxic).orderBy(F.desc("evidence"), "term")
-        terms, evidence = map(np.array, ranked.limit(max_terms).toArrow().columns)
+        terms, evidence, holders = map(np.array, ranked.limit(max_terms).toArrow().columns)
         vocabulary = terms.view(np.uint64)
         matrix, targets = _gather(sample, vocabulary)
     random = np.random.default_rng(0)
@@ -136,7 +140,8 @@ def train_toxicity(
         factors=random.normal(0, 0.02, (len(terms), factors)),
     )
     if len(terms):
-        _fit(model, matrix, targets, (MIN_EVIDENCE / evidence) ** 2 / size, random)
+        penalties = ((MIN_EVIDENCE / evidence) ** 2 + COMMON_TERM_PENALTY * holders) / size
+        _fit(model, matrix, targets, penalties, random)
     return model
 
 
@@ -181,7 +186,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
 
 
 def _term_evidence(sample: DataFrame, size: int, toxic: int) -> DataFrame:
-    """The terms whose presence depends on the label, with their G statistic as ``evidence``."""
+    """The terms that depend on the label, their G statistic as ``evidence``, and ``holders``."""
 
     def count(texts: list[bytes], labels: pa.Array) -> dict[str, object]:
         rows, hashes, _ = _terms(texts)
@@ -200,7 +205,8 @@ def _term_evidence(sample: DataFrame, size: int, toxic: int) -> DataFrame:
     cells = x_log_x("toxic", "clean", f"{toxic} - toxic", f"{size - toxic} - clean", size)
     margins = x_log_x("toxic + clean", f"{size} - toxic - clean", toxic, size - toxic)
     totals = summarize(counted, ["term"], toxic="sum(toxic)", clean="sum(clean)")
-    judged = totals.selectExpr("term", f"2 * ({cells} - ({margins})) AS evidence")
+    evidence = f"2 * ({cells} - ({margins})) AS evidence"
+    judged = totals.selectExpr("term", evidence, "toxic + clean AS holders")
     return judged.where(f"evidence >= {MIN_EVIDENCE}")
 
 
