@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +24,9 @@ from liftgate.llm.batches import map_texts, to_binaries, to_lists
 # There is one bucket for this much text, so a bucket's size does not grow with the corpus.
 BUCKET_BYTES = 4 * 1024**2
 
+# Nor does a task's share: it receives about this many buckets at most.
+BUCKETS_PER_TASK = 64
+
 
 class Records(NamedTuple):
     """Columns of equal length: unsigned hashes, document ids and non-negative numbers."""
@@ -70,7 +73,14 @@ class Exchange:
 
         parcel = "bucket long, hashes binary, doc_ids binary, numbers binary"
         parcels = map_texts(self._docs, send, parcel, "text", F.col("doc_id").cast("long"))
-        return parcels.groupBy("bucket").applyInArrow(receive, schema)
+        return self.by_bucket(parcels).applyInArrow(receive, schema)
+
+    def by_bucket(self, parcels: DataFrame) -> GroupedData:
+        """Group by ``bucket``, in more tasks than the session shuffles to if those are too few."""
+        tasks = self.buckets // BUCKETS_PER_TASK
+        if tasks > shuffle_partitions(parcels.sparkSession):
+            parcels = parcels.repartition(tasks, "bucket")
+        return parcels.groupBy("bucket")
 
 
 def to_parcels(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> dict[str, object]:

@@ -149,7 +149,7 @@ def _loners(texts: DataFrame, ngram: int, least: Fraction) -> DataFrame:
 
     schema = "bucket long, doc_id array<long>, n_shingles array<int>, own array<int>"
     counts = exchange.reduce_by_hash(columns, count_own, schema)
-    loners = counts.groupBy("bucket").applyInArrow(judge, "doc_id long, n_shingles long")
+    loners = exchange.by_bucket(counts).applyInArrow(judge, "doc_id long, n_shingles long")
     return loners.join(texts.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_anti")
 
 
