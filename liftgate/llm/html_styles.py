@@ -56,6 +56,9 @@ class StyleSheet:
             for selector in selectors.split(",") if declarations else ():
                 self._add(selector, declarations)
 
+    def __len__(self) -> int:
+        return self._size
+
     def cascade(self, element: Element, parent: Matched) -> tuple[dict[str, str], Matched]:
         """An element's properties, and what its children are to be matched from.
 

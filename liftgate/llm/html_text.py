@@ -57,9 +57,9 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     in columns, and preformatted text keeps its white space.
 
     Scripts, styles and the like are left out, and so is what the ``hidden`` attribute, a closed
-    ``details`` or the page's own styles hide. Those styles may also turn blocks into inline text and
-    back; linked style sheets are not fetched. Markup may be broken in any way. A null or empty page
-    has an empty text, and a page without a title a null one.
+    ``details`` or the page's own styles hide. Those styles may also turn blocks into inline text
+    and back; linked style sheets are not fetched. Markup may be broken in any way. A null or empty
+    page has an empty text, and a page without a title a null one.
 
     Pages are read whole, repeated rows each by themselves, and no rows give no rows.
     """
@@ -232,6 +232,9 @@ class _Flow:
         tag, attributes, _ = element
         if tag in _NEVER_SHOWN or tag == "dialog" and "open" not in attributes:
             return None
+        is_styled = self._sheet or "style" in attributes or "hidden" in attributes
+        if not (is_styled or tag in _PREFORMATTED or inherited.display):
+            return inherited
         declared, matched = self._sheet.cascade(element, inherited.matched)
         display = declared.get("display", "none" if "hidden" in attributes else None)
         if display == "none":

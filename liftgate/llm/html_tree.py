@@ -10,6 +10,9 @@ from typing import NamedTuple
 # As in browsers, elements nested deeper than this become siblings. Their text is kept.
 MAX_DEPTH = 128
 
+# Of the formatting elements that ended with a block instead of their own tag, this many go on.
+MAX_REOPENED = 8
+
 
 def tags(names: str) -> frozenset[str]:
     """A set of tag names."""
@@ -29,6 +32,7 @@ BLOCKS = (HEADINGS | LISTS) | tags(
 )
 _VOID = tags("area base br col embed hr img input link meta param source track wbr")
 _RAW_TEXT = tags("iframe noembed noframes noscript script style textarea title xmp")
+_FORMATTING = tags("a b big code em font i nobr s small strike strong tt u")
 _FOREIGN = tags("math svg")
 _SCOPES = CELLS | tags("caption object table template")
 _TABLE_FRAME = ROW_GROUPS | tags("table tr")
@@ -115,9 +119,11 @@ class _TreeBuilder:
     def __init__(self) -> None:
         self.body = Element("body", {}, [])
         self._open = [self.body]
+        self._interrupted: list[Element] = []
 
     def text(self, content: str) -> None:
         if content and not (self._open[-1].tag in _TABLE_FRAME and content.isspace()):
+            self._reopen()
             self._insert(content)
 
     def start(self, tag: str, attributes: dict[str, str], self_closing: bool = False) -> bool:
@@ -130,8 +136,14 @@ class _TreeBuilder:
             return False
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
+        if tag == "a":
+            self._forget(tag)
         if tag in BLOCKS:
             self._close({"p"}, _SCOPES)
+        elif tag not in TABLE_PARTS:
+            self._reopen()
+        if tag in _SCOPES:
+            self._interrupted.clear()
         del self._open[MAX_DEPTH:]
         element = Element(tag, attributes, [])
         self._insert(element, fits_table=tag in TABLE_PARTS)
@@ -141,6 +153,8 @@ class _TreeBuilder:
         return True
 
     def end(self, tag: str) -> None:
+        if self._forget(tag):
+            return
         if tag == "br" or tag == "p" and not self._depth({"p"}, _SCOPES):
             self.start(tag, {})
         in_table = tag in TABLE_PARTS or tag == "table"
@@ -148,7 +162,7 @@ class _TreeBuilder:
         if not depth:
             return
         if tag in _STRUCTURE or not any(inner.tag in BLOCKS for inner in self._open[depth:]):
-            del self._open[depth:]
+            self._close_from(depth)
         else:
             # A misnested inline element ends alone. The blocks that it opened go on.
             del self._open[depth]
@@ -172,7 +186,32 @@ class _TreeBuilder:
 
     def _close(self, wanted: Set[str], barriers: Set[str]) -> None:
         if depth := self._depth(wanted, barriers):
-            del self._open[depth:]
+            self._close_from(depth)
+
+    def _close_from(self, depth: int) -> None:
+        """End an element. Formatting that is open in it goes on, but not into or out of a table."""
+        closed = self._open[depth:]
+        del self._open[depth:]
+        if any(element.tag in _SCOPES for element in closed):
+            self._interrupted.clear()
+        elif len(closed) > 1:
+            formatting = [element for element in closed[1:] if element.tag in _FORMATTING]
+            self._interrupted = (formatting + self._interrupted)[-MAX_REOPENED:]
+
+    def _reopen(self) -> None:
+        for tag, attributes, _ in self._interrupted:
+            element = Element(tag, attributes, [])
+            self._insert(element)
+            self._open.append(element)
+        self._interrupted.clear()
+
+    def _forget(self, tag: str) -> bool:
+        """End the innermost interrupted element of a tag, and say whether there was one."""
+        for place in reversed(range(len(self._interrupted))):
+            if self._interrupted[place].tag == tag:
+                del self._interrupted[place]
+                return True
+        return False
 
     def _depth(self, wanted: Set[str], barriers: Set[str] = frozenset()) -> int:
         """The depth of the nearest open wanted element, or 0 if none precedes a barrier."""

@@ -47,13 +47,19 @@ HIDDEN = [
     "<span style='visibility:hidden'>secret</span>",
     "<style>/* } */ .a, #b { display: none }</style><i class='x a'>secret</i><i id=b>secret</i>",
     "<dialog>secret</dialog>",
+    "<p><b hidden>secret<p>secret</b>",
+    "<ul><li><i hidden>secret</li><li><span>secret</span></ul></i>",
+    "<u><font style='display:none'>secret</u>secret</font>",
+    "<table><td><p><b hidden>secret</p></table>",
     "<p hidden>secret<div></div>",
     "<table><tr hidden><td>secret<tr><td hidden>secret</table>",
     "<svg><title>secret</title><style/><desc/></svg>",
 ]
 
 # Style sheets, and the words of the page below that each leaves.
-STYLED_PAGE = "<body class=home><div id=top class='a b'><p role=note>one <b class=a>two</b></div>three"
+STYLED_PAGE = (
+    "<body class=home><div id=top class='a b'><p role=note>one <b class=a>two</b></div>three"
+)
 SHEETS = {
     "div.a.b { display: none }": "three",
     "div.a.c, P.a { display: none }": "one two three",
@@ -107,7 +113,7 @@ def test_content_that_only_seems_hidden_is_shown():
     assert render_page(html)[1] == "one two three"
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<blockquote>"])
+@pytest.mark.parametrize("opening", "<div> <b> <p><b> <ul><li> <table><td> <blockquote>".split())
 def test_endless_nesting_keeps_every_word(opening):
     assert render_page(f"{opening} word " * 2000)[1].count("word") == 2000
 
@@ -128,6 +134,11 @@ def test_any_tag_soup_shows_each_word_once(markup):
     assert sorted(words) == sorted(f"w{number}" for number in range(len(markup)))
 
 
+@pytest.mark.parametrize("tag", ["style", "title", "textarea"])
+def test_interrupted_formatting_stays_out_of_raw_text(tag):
+    assert render_page(f"<p><b>one</p><{tag}> </{tag}>two")[1].split() == ["one", "two"]
+
+
 def test_null_empty_and_repeated_pages_with_clashing_columns(spark):
     page = "<title> A &amp; B </title><p>body"
     rows = [(1, None, "old"), (2, "", "old"), (None, page, "old"), (None, page, "old")]
