@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from liftgate.functions.sql import aliased
 from liftgate.llm.arrays import offsets_of, runs
 
 # A slice holds this much text, plus the one text that runs over. Working memory follows it.
@@ -55,28 +54,6 @@ def map_texts(
     return rows.select(F.col(text).cast("binary"), *more).mapInArrow(apply, schema)
 
 
-def keep_rows(
-    docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str
-) -> DataFrame:
-    """The rows, unchanged, that meet a condition on the columns that ``judge`` adds to a text."""
-    judged = judge(docs.selectExpr("struct(*) AS original", "text"))
-    return judged.where(condition).select("original.*")
-
-
-def carrying(docs: DataFrame, **columns: str) -> DataFrame:
-    """``text``, the given SQL expressions, and all other columns out of the way in ``carried``."""
-    others = F.struct("*").withField("text", F.lit(0)).alias("carried")
-    return docs.select(others, "text", *map(F.expr, aliased(columns)))
-
-
-def restored(rows: DataFrame) -> DataFrame:
-    """The ``carried`` columns, without those that one of the other columns replaces, and these."""
-    added = [name for name in rows.columns if name != "carried"]
-    names = rows.schema["carried"].dataType.names
-    kept = [name for name in names if name.lower() not in ("text", *added)]
-    return rows.select(*(F.col("carried")[name].alias(name) for name in kept), *added)
-
-
 def slices(texts: pa.Array, *more: pa.Array) -> Iterator[tuple]:
     """Consecutive slices of the columns. The texts come as a list of bytes, nulls as empty."""
     before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
@@ -116,14 +93,6 @@ def once_per_worker[T](spark: SparkSession, build: Callable[..., T], *plain) ->
     return built
 
 
-def free_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that no column of the rows has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """The values between consecutive offsets, as a list each."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

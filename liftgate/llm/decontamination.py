@@ -16,13 +16,8 @@ from pyspark.sql import functions as F
 from liftgate.distributed.checkpoints import checkpoint
 from liftgate.functions.sql import derive
 from liftgate.llm.arrays import ranges
-from liftgate.llm.batches import (
-    free_name,
-    keep_rows,
-    once_per_worker,
-    to_lists,
-    with_text_columns,
-)
+from liftgate.llm.batches import once_per_worker, to_lists, with_text_columns
+from liftgate.llm.columns import free_name, keep_rows
 from liftgate.llm.suffix_array import SuffixArray
 from liftgate.llm.words import NOT_ALPHANUMERIC, Words
 

@@ -17,14 +17,8 @@ from pyspark.sql import DataFrame
 
 from liftgate.llm.arrays import offsets_of, ranges
 from liftgate.llm.attention import Network, Shape, initial_parameters
-from liftgate.llm.batches import (
-    carrying,
-    once_per_worker,
-    restored,
-    slices,
-    to_binaries,
-    with_text_columns,
-)
+from liftgate.llm.batches import once_per_worker, slices, to_binaries, with_text_columns
+from liftgate.llm.columns import carrying, restored
 from liftgate.llm.optimizer import Adam
 from liftgate.llm.scratch import Scratch
 from liftgate.llm.subwords import Encoder, read_tokenizer, vocabulary_size

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from liftgate.functions.sql import derive, summarize
 from liftgate.llm.arrays import HashTable, changes, covered, mix, runs, stable_order
-from liftgate.llm.batches import free_name, map_texts, to_lists, with_text_columns
+from liftgate.llm.batches import map_texts, to_lists, with_text_columns
+from liftgate.llm.columns import free_name
 from liftgate.llm.exchange import Exchange, Records
 from liftgate.llm.scratch import Scratch
 from liftgate.llm.words import Words

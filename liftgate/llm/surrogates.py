@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from liftgate.distributed.checkpoints import checkpoint
 from liftgate.functions.sql import computed_once, derive, struct, summarize, text
-from liftgate.llm.batches import free_name
+from liftgate.llm.columns import free_name
 from liftgate.llm.entities import (
     FORMATTED_KINDS,
     NAME_WORD_PATTERN,

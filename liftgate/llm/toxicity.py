@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from liftgate.functions.sql import derive, summarize
 from liftgate.llm.arrays import HashTable, changes, mix, offsets_of, ranges, runs, stable_order
-from liftgate.llm.batches import keep_rows, map_texts, to_lists, with_text_columns
+from liftgate.llm.batches import map_texts, to_lists, with_text_columns
+from liftgate.llm.columns import keep_rows
 from liftgate.llm.optimizer import Adam
 from liftgate.llm.scratch import Scratch
 from liftgate.llm.words import NOT_ALPHANUMERIC, Words

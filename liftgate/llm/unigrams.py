@@ -10,14 +10,8 @@ from pyspark.sql import DataFrame
 
 from liftgate.functions.sql import double, summarize
 from liftgate.llm.arrays import HashTable, offsets_of
-from liftgate.llm.batches import (
-    carrying,
-    map_texts,
-    once_per_worker,
-    restored,
-    to_lists,
-    with_text_columns,
-)
+from liftgate.llm.batches import map_texts, once_per_worker, to_lists, with_text_columns
+from liftgate.llm.columns import carrying, restored
 from liftgate.llm.scratch import Scratch
 from liftgate.llm.words import Words
 
