@@ -8,7 +8,9 @@ packed as one end id, and no rows give no rows.
 
 from __future__ import annotations
 
+import argparse
 import posixpath
+import time
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ from liftgate.distributed.checkpoints import shared_folder
 from liftgate.functions.sql import derive
 from liftgate.llm import decontamination, jaccard, packing, queries, surrogates, toxicity
 from liftgate.llm.queries import read_corpus_table
+from liftgate.session import build_session
+from liftgate.sources.tables import literal, matching
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,9 +74,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result stays as Parquet in a new folder under ``spark.checkpoint.dir``.
     """
     folder = posixpath.join(shared_folder(spark), f"corpus-{uuid4().hex}")
-    docs = read_corpus_table(spark, sf_dir)
+    *_, last = run_stages(spark, sf_dir, folder).values()
+    return last
+
+
+def run_stages(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Write each stage's result under ``folder``, and return them all by the stage's name.
+
+    A run that was cut short goes on after the last stage that it finished, so use a new folder for
+    new input. Every attempt writes to a subfolder of its own, and nothing is overwritten.
+    """
+    docs, results, is_resuming = read_corpus_table(spark, sf_dir), {}, True
     for name, stage in STAGES:
-        result, path = stage(spark, docs, sf_dir), posixpath.join(folder, name)
-        result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
-    return docs
+        attempts = posixpath.join(folder, name)
+        finished = [attempt for attempt, _ in matching(spark, attempts, "*/_SUCCESS")]
+        if is_resuming and finished:
+            docs = spark.read.parquet(literal(posixpath.join(attempts, max(finished))))
+        else:
+            result, path = stage(spark, docs, sf_dir), posixpath.join(attempts, str(time.time_ns()))
+            result.write.parquet(path)
+            docs, is_resuming = spark.read.schema(result.schema).parquet(literal(path)), False
+        results[name] = docs
+    return results
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how many rows each stage has left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="the folder for the results; an unfinished run resumes")
+    arguments = parser.parse_args()
+    for name, rows in run_stages(build_session(), arguments.data, arguments.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

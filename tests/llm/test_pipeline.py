@@ -38,6 +38,27 @@ def test_only_the_clean_documents_are_packed(spark, corpus_dir):
     assert set(packed) == set(range(200)) - TOXIC - {COPY, NEAR_COPY, LEAK}
 
 
+def test_an_interrupted_run_resumes_at_the_stage_that_failed(
+    spark, corpus_dir, tmp_path, monkeypatch
+):
+    calls = []
+
+    def run(*conditions: str) -> list[int]:
+        def stage(condition):
+            return lambda spark, docs, folder: calls.append(condition) or docs.where(condition)
+
+        stages = [(f"stage{number}", stage(sql)) for number, sql in enumerate(conditions)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        results = corpus_pipeline.run_stages(spark, corpus_dir, str(tmp_path))
+        return [rows.count() for rows in results.values()]
+
+    with pytest.raises(Exception, match="cut short"):
+        run("doc_id < 50", "assert_true(doc_id < 9, 'cut short') IS NULL")
+    calls.clear()
+    assert run("doc_id < 50", "doc_id < 9") == run("doc_id < 50", "doc_id < 9") == [50, 9]
+    assert calls == ["doc_id < 9"]
+
+
 def test_personal_data_is_replaced_and_nothing_else_changes(spark, corpus_dir):
     docs = read_corpus_table(spark, corpus_dir)
     replaced = corpus_pipeline.replace_personal_data(spark, docs, corpus_dir)
