@@ -37,7 +37,7 @@ _LATIN = "ba be ca co da de fa fe ga ha jo ka la le lo ma me mi na no pa ra re r
 _CYRILLIC = "ба бе ва ве во га да де за ка ко ла ле ма ми на но па ра ро са се та ти фе"
 _GREEK = "βα βε γα δα δη ζα θε κα κο λα λε μα μι να νι πα πε ρα ρο σα στα τα φι χα"
 
-# By script and gender. Any other name belongs to the first style whose pattern for surnames it matches.
+# By script and gender. A name of unknown gender takes the first style whose surnames it matches.
 NAME_STYLES = {
     "cyrillic_female": NameStyle(
         "Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
