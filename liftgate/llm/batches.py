@@ -20,6 +20,10 @@ from liftgate.llm.columns import free_name
 # A slice holds this much text, plus the one text that runs over. Working memory follows it.
 SLICE_BYTES = 2 * 1024**2
 
+# A batch of texts lies outside the heap three times: as vectors, as a stream and in the worker.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_SIZE = "4m"
+
 # From a slice's texts and its further columns, to new columns by name.
 SliceFunction = Callable[..., Mapping[str, object]]
 
@@ -28,6 +32,7 @@ def with_text_columns(
     rows: DataFrame, function: SliceFunction, schema: str, text: str = "text", *more: Column
 ) -> DataFrame:
     """Add the columns of ``schema``, for which ``function`` gives one value per text."""
+    limit_arrow_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -46,6 +51,7 @@ def map_texts(
     rows: DataFrame, function: SliceFunction, schema: str, text: str = "text", *more: Column
 ) -> DataFrame:
     """The rows, of any number, that ``function`` makes of each slice."""
+    limit_arrow_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,6 +61,15 @@ def map_texts(
     return rows.select(F.col(text).cast("binary"), *more).mapInArrow(apply, schema)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send small batches to Python, unless the session names a size. No result depends on it.
+
+    The setting stays, because Spark reads it only when the caller runs the query.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE)
+
+
 def slices(texts: pa.Array, *more: pa.Array) -> Iterator[tuple]:
     """Consecutive slices of the columns. The texts come as a list of bytes, nulls as empty."""
     before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
