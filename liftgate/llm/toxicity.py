@@ -3,6 +3,11 @@
 Every term has a weight and a short vector of factors. Two terms of one text add the product of
 their vectors to its log-odds, so an insult can count for more beside the mention of a group than
 either does alone. The sum over all pairs takes time linear in the number of terms.
+
+A long text is judged in overlapping windows that cover all of it, and its odds are the mean of
+theirs. Abuse that runs through a text therefore counts the same at any length, while the few
+windows of a long clean text that look bad by chance do not condemn it, as their maximum would.
+One window that leaves no doubt is enough, however much clean text surrounds it.
 """
 
 from __future__ import annotations
@@ -28,6 +33,12 @@ STEM_BYTES = (4, 6)
 # A term counts for less in texts beyond this many words, which hold many terms by chance.
 SHORT_TEXT_WORDS = 200
 
+# A window has about the length of a typical labelled text, and overlaps the next by half or more.
+WINDOW_WORDS = 200
+
+# A text's odds are never below its worst window's divided by this, so the bar stops rising.
+CONCLUSIVE_ODDS = 100
+
 # The G statistic of a term against the label from which it enters the model (p below 0.005).
 MIN_EVIDENCE = 8.0
 
@@ -55,12 +66,13 @@ class TermRows(NamedTuple):
     values: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[bytes], vocabulary: np.ndarray) -> TermRows:
-        """Which terms of the vocabulary each text holds."""
-        rows, hashes, n_words = _terms(texts)
-        numbers = HashTable.of(vocabulary, np.arange(len(vocabulary))).get(hashes)
-        entries = np.unique(rows[numbers >= 0] << 32 | numbers[numbers >= 0])
-        offsets = np.searchsorted(entries >> 32, np.arange(len(texts) + 1))
+    def of(cls, numbers: np.ndarray, starts: np.ndarray, n_words: np.ndarray) -> TermRows:
+        """Which terms each run of words holds. ``numbers`` has a row of terms, or -1, per word."""
+        held = numbers[ranges(starts, n_words)]
+        rows = np.repeat(np.arange(len(starts)), n_words)
+        entries = np.sort((rows[:, None] << 32 | held)[held >= 0])
+        entries = entries[changes(entries)]
+        offsets = np.searchsorted(entries >> 32, np.arange(len(starts) + 1))
         return cls(offsets, entries.astype(np.int32), (1 + n_words / SHORT_TEXT_WORDS) ** -0.5)
 
     @property
@@ -89,25 +101,37 @@ class FactorizationMachine(NamedTuple):
 
     def probabilities(self, matrix: TermRows) -> np.ndarray:
         """How likely each row is to be toxic."""
-        return self._forward(matrix)[0]
+        return _logistic(self._forward(matrix)[0])
+
+    def scores(self, texts: list[bytes]) -> np.ndarray:
+        """How likely each text is to be toxic, from the odds of all its windows."""
+        numbers, offsets = _numbered(texts, self.vocabulary)
+        rows, starts, n_words = _windows(offsets)
+        log_odds = np.empty(len(rows))
+        for first in range(0, len(rows), BATCH_ROWS):
+            batch = slice(first, first + BATCH_ROWS)
+            log_odds[batch] = self._forward(TermRows.of(numbers, starts[batch], n_words[batch]))[0]
+        firsts, counts = runs(rows)
+        mean = np.logaddexp.reduceat(log_odds, firsts) - np.log(counts)
+        worst = np.maximum.reduceat(log_odds, firsts)
+        return _logistic(np.maximum(mean, worst - np.log(CONCLUSIVE_ODDS)))
 
     def gradients(self, matrix: TermRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the mean log loss by the weights and by the factors."""
-        probabilities, others = self._forward(matrix)
-        errors = ((probabilities - labels) * matrix.values / len(labels))[matrix.rows]
+        log_odds, others = self._forward(matrix)
+        errors = ((_logistic(log_odds) - labels) * matrix.values / len(labels))[matrix.rows]
         by_entry = np.column_stack([errors, errors[:, None] * others])
         by_term = _sums(matrix.terms, by_entry, len(self.weights))
         return by_term[:, 0], by_term[:, 1:]
 
     def _forward(self, matrix: TermRows) -> tuple[np.ndarray, np.ndarray]:
-        """Per row its probability, and per entry the summed factors of the row's other entries."""
+        """Per row its log-odds, and per entry the summed factors of the row's other entries."""
         rows, size = matrix.rows, len(matrix.values)
         values = matrix.values[rows]
         own = self.factors[matrix.terms] * values[:, None]
         others = _sums(rows, own, size)[rows] - own
         shares = self.weights[matrix.terms] * values + np.einsum("ij,ij->i", own, others) / 2
-        log_odds = self.bias + np.bincount(rows, shares, size)
-        return (1 + np.tanh(log_odds / 2)) / 2, others
+        return self.bias + np.bincount(rows, shares, size), others
 
 
 def train_toxicity(
@@ -154,7 +178,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """
 
     def score(texts: list[bytes]) -> dict[str, object]:
-        scores = model.probabilities(TermRows.of(texts, model.vocabulary))
+        scores = model.scores(texts)
         return {"score": scores, "predicted": (scores >= 0.5).astype(np.int32)}
 
     return with_text_columns(docs, score, "score double, predicted int")
@@ -165,16 +189,35 @@ def remove_toxic(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     return keep_rows(docs, lambda rows: score_toxicity(rows, model), "predicted = 0")
 
 
-def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and the hash of every word and stem, and the number of words in each text."""
+def _terms(texts: list[bytes]) -> tuple[np.ndarray, Words]:
+    """The texts' words, after a row for each: its hash and its stems', or 0 for a missing stem."""
     folded = [text.decode(errors="replace").lower().encode() for text in texts]
     words = Words(folded, NOT_ALPHANUMERIC)
-    rows, hashes = [words.rows], [words.hashes]
-    for size in STEM_BYTES:
-        longer = words.ends - words.starts > size
-        rows.append(words.rows[longer])
-        hashes.append(mix(words.leading_bytes(size)[longer]))
-    return np.concatenate(rows), np.concatenate(hashes), words.counts
+    lengths = words.ends - words.starts
+    stems = (np.where(lengths > size, mix(words.leading_bytes(size)), 0) for size in STEM_BYTES)
+    return np.column_stack([words.hashes, *stems]), words
+
+
+def _numbered(texts: list[bytes], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per word a row of its terms' numbers or -1, and the number of words before each text."""
+    hashes, words = _terms(texts)
+    numbers, present = np.full(hashes.shape, -1, np.int32), hashes != 0
+    numbers[present] = HashTable.of(vocabulary, np.arange(len(vocabulary))).get(hashes[present])
+    return numbers, words.offsets
+
+
+def _windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first word and length of every window. A text's last window ends where it does."""
+    n_words, stride = np.diff(offsets), WINDOW_WORDS // 2
+    spare = np.maximum(n_words - WINDOW_WORDS, 0)
+    counts = 1 + -(-spare // stride)
+    rows = np.repeat(np.arange(len(counts)), counts)
+    shifts = np.minimum(ranges(np.zeros_like(counts), counts) * stride, spare[rows])
+    return rows, offsets[rows] + shifts, np.minimum(n_words, WINDOW_WORDS)[rows]
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -190,7 +233,8 @@ def _term_evidence(sample: DataFrame, size: int, toxic: int) -> DataFrame:
     """The terms that depend on the label, their G statistic as ``evidence``, and ``holders``."""
 
     def count(texts: list[bytes], labels: pa.Array) -> dict[str, object]:
-        rows, hashes, _ = _terms(texts)
+        by_word, words = _terms(texts)
+        rows, hashes = words.rows[by_word.nonzero()[0]], by_word[by_word != 0]
         order = stable_order(hashes)
         order = order[changes(hashes[order], rows[order])]
         starts, holders = runs(hashes[order])
@@ -215,7 +259,8 @@ def _gather(sample: DataFrame, vocabulary: np.ndarray) -> tuple[TermRows, np.nda
     """The sample's matrix and labels, in the order of its ids."""
 
     def look_up(texts: list[bytes]) -> dict[str, object]:
-        matrix = TermRows.of(texts, vocabulary)
+        numbers, offsets = _numbered(texts, vocabulary)
+        matrix = TermRows.of(numbers, offsets[:-1], np.diff(offsets))
         return {"terms": to_lists(matrix.terms, matrix.offsets), "value": matrix.values}
 
     looked_up = with_text_columns(sample, look_up, "terms array<int>, value double")

@@ -11,6 +11,7 @@ from liftgate.llm.toxicity import FactorizationMachine, TermRows, score_toxicity
 from tests.llm.corpora import by_id, documents, prose
 
 MATRIX = TermRows(np.array([0, 3, 3, 5]), np.array([0, 1, 3, 1, 2]), np.array([0.9, 1.0, 0.5]))
+INSULTS = ("vile", "foul", "scum")
 
 
 def random_model() -> FactorizationMachine:
@@ -68,6 +69,24 @@ def test_an_insult_counts_wherever_it_stands_and_odd_labels_are_ignored(spark):
     assert scored[3].score == scored[4].score == pytest.approx(0.2, abs=0.06)
 
 
+@pytest.fixture(scope="module")
+def insult_model(spark) -> FactorizationMachine:
+    rows = [(n, " ".join(prose(n, 150) + [INSULTS[n % 3]] * (n % 5 == 0))) for n in range(600)]
+    labels = [(n, int(n % 5 == 0)) for n in range(600)]
+    return train_toxicity(documents(spark, rows), labelled(spark, labels))
+
+
+@pytest.mark.parametrize("length", [20_000, 200_000])
+def test_length_neither_hides_abuse_nor_condemns_a_clean_text(spark, insult_model, length):
+    # Made-up texts: a clean one, one with an insult every 60 words, and three with one outburst.
+    clean = prose(-1, length)
+    throughout = [word if place % 60 else INSULTS[0] for place, word in enumerate(clean)]
+    outbursts = [[*clean[:place], *INSULTS, *clean[place:]] for place in (0, 9_999, length)]
+    texts = map(" ".join, [clean, throughout, *outbursts])
+    scored = by_id(score_toxicity(documents(spark, enumerate(texts)), insult_model))
+    assert [scored[n].predicted for n in range(5)] == [0, 1, 1, 1, 1]
+
+
 def test_without_labels_nothing_is_rejected(spark):
     docs = documents(spark, [(1, "vile"), (2, None)])
     scored = score_toxicity(docs, train_toxicity(docs, labelled(spark, [])))
