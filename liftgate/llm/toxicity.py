@@ -4,6 +4,9 @@ Every term has a weight and a short vector of factors. Two terms of one text add
 their vectors to its log-odds, so an insult can count for more beside the mention of a group than
 either does alone. The sum over all pairs takes time linear in the number of terms.
 
+Terms that tell about the label by themselves have parameters of their own. All others share a fixed
+table of hashed buckets, so a word that is harmless alone still takes part in every pair.
+
 A long text is judged in overlapping windows that cover all of it, and its odds are the mean of
 theirs. Abuse that runs through a text therefore counts the same at any length, while the few
 windows of a long clean text that look bad by chance do not condemn it, as their maximum would.
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from liftgate.functions.sql import derive, summarize
 from liftgate.llm.arrays import HashTable, changes, mix, offsets_of, ranges, runs, stable_order
-from liftgate.llm.batches import map_texts, to_lists, with_text_columns
+from liftgate.llm.batches import map_texts, to_binaries, with_text_columns
 from liftgate.llm.columns import keep_rows
 from liftgate.llm.optimizer import Adam
 from liftgate.llm.scratch import Scratch
@@ -39,9 +42,12 @@ WINDOW_WORDS = 200
 # A text's odds are never below its worst window's divided by this, so the bar stops rising.
 CONCLUSIVE_ODDS = 100
 
-# The G statistic of a term against the label from which it enters the model (p below 0.005).
+# The G statistic of a term against the label from which it needs no bucket (p below 0.005).
 MIN_EVIDENCE = 8.0
 
+# The buckets that all other terms share. They are numbered after the vocabulary.
+BUCKETS = 1 << 15
+
 # The L1 penalty on weights and the L2 penalty on factors, for a term with the least evidence.
 WEIGHT_PENALTY = 0.5
 FACTOR_PENALTY = 8.0
@@ -50,6 +56,9 @@ FACTOR_PENALTY = 8.0
 # small factors on all their pairs would add up to a verdict on any unusual mixture of them.
 COMMON_TERM_PENALTY = 0.002
 
+# A bucket's penalties are this many times as high, or a text's rare words would memorize its label.
+BUCKET_PENALTY = 4.0
+
 # The share of terms hidden from each training step, so that the model leans on no single one.
 DROPOUT = 0.4
 
@@ -75,10 +84,17 @@ class TermRows(NamedTuple):
         offsets = np.searchsorted(entries >> 32, np.arange(len(starts) + 1))
         return cls(offsets, entries.astype(np.int32), (1 + n_words / SHORT_TEXT_WORDS) ** -0.5)
 
-    @property
-    def rows(self) -> np.ndarray:
-        """The row of each entry."""
-        return np.repeat(np.arange(len(self.values)), np.diff(self.offsets))
+    def row_sums(self, by_entry: np.ndarray) -> np.ndarray:
+        """Per row, its value times the sum of its entries' numbers or vectors."""
+        filled = np.flatnonzero(np.diff(self.offsets))
+        sums = np.zeros((len(self.values), *by_entry.shape[1:]))
+        sums[filled] = np.add.reduceat(by_entry, self.offsets[filled])
+        return (sums.T * self.values).T
+
+    def term_sums(self, by_row: list[np.ndarray], n_terms: int) -> list[np.ndarray]:
+        """For each array of numbers per row, its sum over the rows that hold each term."""
+        terms, sizes = self.terms.astype(np.intp), np.diff(self.offsets)
+        return [np.bincount(terms, np.repeat(numbers, sizes), n_terms) for numbers in by_row]
 
     def take(self, rows: np.ndarray) -> TermRows:
         """The given rows, in that order."""
@@ -92,7 +108,7 @@ class TermRows(NamedTuple):
 
 
 class FactorizationMachine(NamedTuple):
-    """The hashes of the terms that the model knows, with a weight and a row of factors for each."""
+    """The hashes of the telling terms, and a weight and factors for each and for each bucket."""
 
     vocabulary: np.ndarray
     bias: float
@@ -118,20 +134,19 @@ class FactorizationMachine(NamedTuple):
 
     def gradients(self, matrix: TermRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the mean log loss by the weights and by the factors."""
-        log_odds, others = self._forward(matrix)
-        errors = ((_logistic(log_odds) - labels) * matrix.values / len(labels))[matrix.rows]
-        by_entry = np.column_stack([errors, errors[:, None] * others])
-        by_term = _sums(matrix.terms, by_entry, len(self.weights))
-        return by_term[:, 0], by_term[:, 1:]
+        log_odds, summed = self._forward(matrix)
+        errors = (_logistic(log_odds) - labels) * matrix.values / len(labels)
+        by_row = [errors, errors * matrix.values, *(errors * summed.T)]
+        by_weight, with_itself, *with_all = matrix.term_sums(by_row, len(self.weights))
+        return by_weight, np.column_stack(with_all) - with_itself[:, None] * self.factors
 
     def _forward(self, matrix: TermRows) -> tuple[np.ndarray, np.ndarray]:
-        """Per row its log-odds, and per entry the summed factors of the row's other entries."""
-        rows, size = matrix.rows, len(matrix.values)
-        values = matrix.values[rows]
-        own = self.factors[matrix.terms] * values[:, None]
-        others = _sums(rows, own, size)[rows] - own
-        shares = self.weights[matrix.terms] * values + np.einsum("ij,ij->i", own, others) / 2
-        return self.bias + np.bincount(rows, shares, size), others
+        """Per row its log-odds, and the summed factors of its entries."""
+        own = self.factors.take(matrix.terms, axis=0)
+        summed = matrix.row_sums(own)
+        squares = matrix.row_sums(np.einsum("ij,ij->i", own, own)) * matrix.values
+        pairs = (np.einsum("ij,ij->i", summed, summed) - squares) / 2
+        return self.bias + matrix.row_sums(self.weights.take(matrix.terms)) + pairs, summed
 
 
 def train_toxicity(
@@ -144,8 +159,8 @@ def train_toxicity(
     """Fit the model to the texts of the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
     At most ``max_rows`` labelled documents, chosen by a hash of their id, are learned from. Spark
-    ranks their terms by how much they tell about the label, and only the places of the best
-    ``max_terms`` are gathered for the fit.
+    ranks their terms by how much they tell about the label, and the best ``max_terms`` get
+    parameters of their own. The others are learned through their buckets.
 
     Other labels and null ids are ignored. An id with both labels is toxic, and one with several
     texts is learned by the greatest. Without labels the model rejects nothing.
@@ -154,19 +169,22 @@ def train_toxicity(
         sample = scratch.table(_labelled_sample(docs, labels, max_rows))
         size, toxic = sample.selectExpr("count(*)", "count_if(toxic = 1)").first()
         ranked = _term_evidence(sample, size, toxic).orderBy(F.desc("evidence"), "term")
-        terms, evidence, holders = map(np.array, ranked.limit(max_terms).toArrow().columns)
+        terms, evidence = map(np.array, ranked.limit(max_terms).toArrow().columns)
         vocabulary = terms.view(np.uint64)
         matrix, targets = _gather(sample, vocabulary)
-    random = np.random.default_rng(0)
+    random, n_terms = np.random.default_rng(0), len(terms) + BUCKETS
     model = FactorizationMachine(
         vocabulary,
         bias=float(np.log((toxic + 0.1) / (size - toxic + 0.9))),
-        weights=np.zeros(len(terms)),
-        factors=random.normal(0, 0.02, (len(terms), factors)),
+        weights=np.zeros(n_terms),
+        factors=np.zeros((n_terms, factors)),
     )
-    if len(terms):
-        penalties = ((MIN_EVIDENCE / evidence) ** 2 + COMMON_TERM_PENALTY * holders) / size
-        _fit(model, matrix, targets, penalties, random)
+    if 0 < toxic < size:
+        model.factors[:] = random.normal(0, 0.02, model.factors.shape)
+        doubt = np.append((MIN_EVIDENCE / evidence) ** 2, np.full(BUCKETS, BUCKET_PENALTY))
+        holders = np.zeros(n_terms)
+        np.add.at(holders, matrix.terms, 1.0)
+        _fit(model, matrix, targets, (doubt + COMMON_TERM_PENALTY * holders) / size, random)
     return model
 
 
@@ -202,7 +220,9 @@ def _numbered(texts: list[bytes], vocabulary: np.ndarray) -> tuple[np.ndarray, n
     """Per word a row of its terms' numbers or -1, and the number of words before each text."""
     hashes, words = _terms(texts)
     numbers, present = np.full(hashes.shape, -1, np.int32), hashes != 0
-    numbers[present] = HashTable.of(vocabulary, np.arange(len(vocabulary))).get(hashes[present])
+    terms = hashes[present]
+    own = HashTable.of(vocabulary, np.arange(len(vocabulary))).get(terms)
+    numbers[present] = np.where(own >= 0, own, len(vocabulary) + terms.view(np.int64) % BUCKETS)
     return numbers, words.offsets
 
 
@@ -230,7 +250,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
 
 
 def _term_evidence(sample: DataFrame, size: int, toxic: int) -> DataFrame:
-    """The terms that depend on the label, their G statistic as ``evidence``, and ``holders``."""
+    """The terms that depend on the label, with their G statistic as ``evidence``."""
 
     def count(texts: list[bytes], labels: pa.Array) -> dict[str, object]:
         by_word, words = _terms(texts)
@@ -251,23 +271,23 @@ def _term_evidence(sample: DataFrame, size: int, toxic: int) -> DataFrame:
     margins = x_log_x("toxic + clean", f"{size} - toxic - clean", toxic, size - toxic)
     totals = summarize(counted, ["term"], toxic="sum(toxic)", clean="sum(clean)")
     evidence = f"2 * ({cells} - ({margins})) AS evidence"
-    judged = totals.selectExpr("term", evidence, "toxic + clean AS holders")
-    return judged.where(f"evidence >= {MIN_EVIDENCE}")
+    return totals.selectExpr("term", evidence).where(f"evidence >= {MIN_EVIDENCE}")
 
 
 def _gather(sample: DataFrame, vocabulary: np.ndarray) -> tuple[TermRows, np.ndarray]:
     """The sample's matrix and labels, in the order of its ids."""
+    narrow = np.min_scalar_type(len(vocabulary) + BUCKETS)
 
     def look_up(texts: list[bytes]) -> dict[str, object]:
         numbers, offsets = _numbered(texts, vocabulary)
         matrix = TermRows.of(numbers, offsets[:-1], np.diff(offsets))
-        return {"terms": to_lists(matrix.terms, matrix.offsets), "value": matrix.values}
+        terms = to_binaries(matrix.terms.astype(narrow), matrix.offsets)
+        return {"terms": terms, "size": np.diff(matrix.offsets), "value": matrix.values}
 
-    looked_up = with_text_columns(sample, look_up, "terms array<int>, value double")
+    looked_up = with_text_columns(sample, look_up, "terms binary, size long, value double")
     table = looked_up.drop("text").toArrow().sort_by("doc_id")
-    terms = table["terms"].combine_chunks()
-    offsets = offsets_of(terms.value_lengths().to_numpy())
-    matrix = TermRows(offsets, terms.flatten().to_numpy(), table["value"].to_numpy())
+    terms = np.frombuffer(b"".join(table["terms"].to_pylist()), narrow)
+    matrix = TermRows(offsets_of(table["size"].to_numpy()), terms, table["value"].to_numpy())
     return matrix, table["toxic"].to_numpy()
 
 
@@ -288,8 +308,3 @@ def _fit(
         rate = LEARNING_RATE * (1 - step / STEPS)
         weights.step(by_weight + WEIGHT_PENALTY * penalties * np.sign(model.weights), rate)
         factors.step(by_factor + FACTOR_PENALTY * penalties[:, None] * model.factors, rate / 5)
-
-
-def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Add up the rows of ``values`` by their group numbers."""
-    return np.column_stack([np.bincount(groups, column, size) for column in values.T])

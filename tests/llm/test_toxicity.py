@@ -57,6 +57,24 @@ def test_learns_pairs_that_no_additive_weights_can_separate(spark):
     assert np.mean([row.predicted == cases[row.doc_id % 8][1] for row in held_out]) > 0.98
 
 
+# Made-up insults and groups. Each group is exactly as common in clean texts as in toxic ones.
+@pytest.mark.parametrize(
+    ("toxic", "clean"),
+    [
+        (["vile elves", "scum"], ["vile", "vile", "elves", "elves", "elves", ""]),
+        (["vile elves", "foul gnomes"], ["vile gnomes", "foul elves"]),
+    ],
+    ids=["neutral group", "neutral group and insult"],
+)
+def test_learns_pairs_with_terms_that_tell_nothing_alone(spark, toxic, clean):
+    phrases = (toxic + clean) * (4400 // len(toxic + clean))
+    docs = documents(spark, ((n, " ".join([*prose(n, 12), p])) for n, p in enumerate(phrases)))
+    labels = [int(phrase in toxic) for phrase in phrases]
+    model = train_toxicity(docs, labelled(spark, enumerate(labels[:4000])))
+    held_out = score_toxicity(docs.where("doc_id >= 4000"), model).collect()
+    assert np.mean([row.predicted == labels[row.doc_id] for row in held_out]) > 0.98
+
+
 def test_an_insult_counts_wherever_it_stands_and_odd_labels_are_ignored(spark):
     rows = [(n, " ".join(prose(n, 20) + ["Vile!"] * (n % 5 == 0))) for n in range(300)]
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(None, 1), (1, None), (2, 7), (5, 1)]
