@@ -12,7 +12,10 @@ product is far below that bound, and is never computed:
 4. Every pair of blocks that shares a prefix column, passes the size bound and is not yet known to
    lie in one component is multiplied too, so no link that would change a component is missed.
 
-A product is computed in one task and leaves it as at most one link per row, never as all pairs.
+To count links, the pairs inside a component are needed as well. In place of steps 3 and 4, every
+pair of blocks that shares a prefix column and passes the size bound is then multiplied once.
+
+A product is computed in one task and leaves it as one link and count per row, never as all pairs.
 """
 
 from __future__ import annotations
@@ -47,13 +50,18 @@ LARGE_COMPONENT = 32
 PANEL_COLUMNS = 2048
 
 
-def jaccard_components(docs: DataFrame, ngram: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, ngram: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, and the smallest id it can reach as ``component_id``.
 
     A text's set holds its distinct runs of ``ngram`` words, or all its words as one shingle if it
     has fewer. Words lie between ASCII white space, A-Z are lower-cased, and shingles are compared
     by 64-bit hashes. Two sets link if their Jaccard similarity is ``threshold`` or more, exactly.
 
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links with. Exact
+    copies cost nothing more, but a group of different near copies takes time by its size squared.
+
     A null or wordless text has an empty set and links with nothing. Neither does a row without an
     id, whose component is null. Rows that repeat an id are each judged by their own text. Other
     columns are ignored, and no rows give no rows.
@@ -73,18 +81,28 @@ def jaccard_components(docs: DataFrame, ngram: int = 5, threshold: float = 0.8)
             rows.where("doc_id IS NOT NULL AND n_shingles > 0"),
             ["digest", "n_shingles"],
             first_id="min(doc_id)",
+            copies="count(*)",
             shingles="first(shingles)",
         )
         matrix = scratch.table(derive(distinct, node="monotonically_increasing_id()"))
 
-        stars = _link_rows(matrix, least, scratch)
-        labelled = scratch.table(_labelled(matrix.select("node", "digest", "first_id"), stars))
+        nodes, counted = matrix.select("node", "digest", "first_id"), []
+        if count_links:
+            stars, counts = _link_and_count_rows(matrix, least, scratch)
+            nodes, counted = nodes.join(counts, "node"), ["n_links"]
+        else:
+            stars = _link_rows(matrix, least, scratch)
+        labelled = scratch.table(_labelled(nodes, stars))
         smallest = scratch.table(summarize(labelled, ["label"], smallest="min(first_id)"))
-        by_digest = labelled.join(smallest, "label").select("digest", "smallest")
-        component = "IF(doc_id IS NULL, NULL, coalesce(smallest, doc_id)) AS component_id"
-        joined = rows.join(by_digest, "digest", "left")
-        linked = joined.selectExpr("doc_id", "n_shingles", component)
-        return checkpoint(linked.unionByName(derive(loners, component_id="doc_id")))
+        by_digest = labelled.join(smallest, "label").select("digest", "smallest", *counted)
+        linked = derive(
+            rows.join(by_digest, "digest", "left"),
+            component_id="IF(doc_id IS NULL, NULL, coalesce(smallest, doc_id))",
+            **dict.fromkeys(counted, "IF(doc_id IS NULL, 0, coalesce(n_links, 0))"),
+        )
+        alone = derive(loners, component_id="doc_id", n_links="0L")
+        columns = ["doc_id", "n_shingles", "component_id", *counted]
+        return checkpoint(linked.select(columns).union(alone.select(columns)))
 
 
 def drop_near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -188,6 +206,22 @@ def _link_rows(matrix: DataFrame, least: Fraction, scratch: Scratch) -> DataFram
     return connected_components(stars.unionByName(_multiply(tiles, matrix, least)), scratch)
 
 
+def _link_and_count_rows(
+    matrix: DataFrame, least: Fraction, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The components as stars, and per node the ``n_links`` that each of its copies has."""
+    prefixes = scratch.table(_prefixes(matrix, least, scratch))
+    nodes = scratch.table(prefixes.select("node", "n_shingles", "family").distinct())
+    # With every node in a component of its own, each pair of blocks that could link is open.
+    blocks = _blocks(derive(nodes, label="node"), scratch)
+    tiles = scratch.table(_open_tiles(prefixes.drop("family"), blocks, scratch))
+    products = scratch.table(_multiply_and_count(tiles, matrix, least))
+    stars = connected_components(products.where("parent < node").drop("n_links"), scratch)
+    among_copies = matrix.selectExpr("node", "copies - 1 AS n_links")
+    counts = products.drop("parent").unionByName(among_copies)
+    return stars, summarize(counts, ["node"], n_links="sum(n_links)")
+
+
 def _prefixes(matrix: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
     """The entries that can be the rarest shingle which a row shares with a partner.
 
@@ -266,26 +300,51 @@ def _open_tiles(entries: DataFrame, blocks: DataFrame, scratch: Scratch) -> Data
     pairs = outside.alias("a").join(columns.alias("b"), could_link)
     tiles = pairs.selectExpr("array_distinct(sort_array(array(a.block, b.block))) AS pair")
     sides = tiles.distinct().selectExpr("xxhash64(pair) AS tile", "explode(pair) AS block")
-    return sides.join(blocks, "block").select("tile", "node")
+    return sides.join(blocks, "block").select("tile", "block", "node")
 
 
 def _multiply(tiles: DataFrame, matrix: DataFrame, least: Fraction) -> DataFrame:
     """Per tile, links from each node to the smallest one that it reaches inside the tile."""
-    share, whole = least.as_integer_ratio()
 
     def link_tile(tile: pa.Table) -> pa.Table:
         ordered = tile.sort_by("node")
-        nodes, sets = ordered["node"].to_numpy(), ordered["shingles"].combine_chunks()
-        sizes = sets.value_lengths().to_numpy().astype(np.int64)
-        overlaps = overlap_counts(sizes, sets.flatten().to_numpy().view(np.uint64))
-        linked = overlaps * (whole + share) >= np.add.outer(sizes, sizes) * share
-        parents = nodes[_smallest_reachable(linked)]
+        nodes = ordered["node"].to_numpy()
+        parents = nodes[_smallest_reachable(_linked(ordered, least))]
         return pa.table({"node": nodes, "parent": parents}).filter(parents < nodes)
 
-    rows = tiles.join(matrix.select("node", "shingles"), "node")
+    rows = tiles.select("tile", "node").join(matrix.select("node", "shingles"), "node")
     return rows.groupBy("tile").applyInArrow(link_tile, "node long, parent long")
 
 
+def _multiply_and_count(tiles: DataFrame, matrix: DataFrame, least: Fraction) -> DataFrame:
+    """Per tile and linked node, the smallest node that it reaches and the rows it links with.
+
+    A tile of two blocks counts only the links between them, so no link is counted in two tiles.
+    """
+
+    def count_tile(tile: pa.Table) -> pa.Table:
+        ordered = tile.sort_by("node")
+        nodes, blocks, copies = (ordered[name].to_numpy() for name in ("node", "block", "copies"))
+        linked = _linked(ordered, least)
+        parents = nodes[_smallest_reachable(linked)]
+        sides = nodes if np.all(blocks == blocks[0]) else blocks
+        n_links = (linked & np.not_equal.outer(sides, sides)) @ copies
+        found = pa.table({"node": nodes, "parent": parents, "n_links": n_links})
+        return found.filter((parents < nodes) | (n_links > 0))
+
+    rows = tiles.join(matrix.select("node", "copies", "shingles"), "node")
+    return rows.groupBy("tile").applyInArrow(count_tile, "node long, parent long, n_links long")
+
+
+def _linked(tile: pa.Table, least: Fraction) -> np.ndarray:
+    """Which pairs of the tile's rows reach the threshold."""
+    share, whole = least.as_integer_ratio()
+    sets = tile["shingles"].combine_chunks()
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    overlaps = overlap_counts(sizes, sets.flatten().to_numpy().view(np.uint64))
+    return overlaps * (whole + share) >= np.add.outer(sizes, sizes) * share
+
+
 def overlap_counts(sizes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     """A·Aᵀ for the sparse matrix whose rows hold ``sizes`` of the ``shingles``, in turn."""
     order = stable_order(shingles)

@@ -103,8 +103,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of documents that share nine tenths of their three-word shingles."""
-    return jaccard.jaccard_components(_texts(spark, data_dir), ngram=3, threshold=0.9)
+    """Each document's group and number of links, by sharing nine tenths of three-word shingles."""
+    docs = _texts(spark, data_dir)
+    return jaccard.jaccard_components(docs, ngram=3, threshold=0.9, count_links=True)
 
 
 def checksummed_pieces(docs: DataFrame) -> DataFrame:

@@ -12,12 +12,17 @@ from liftgate.llm.scratch import Scratch
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 
-def all_pairs_components(texts, ngram: int, threshold: str) -> list[tuple[int, int, int]]:
+def shingle_sets(texts, ngram: int) -> list[set]:
     sets = []
     for text in texts:
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - ngram + 1, 1)) if words else ()
         sets.append({tuple(words[start : start + ngram]) for start in starts})
+    return sets
+
+
+def all_pairs_components(texts, ngram: int, threshold: str) -> list[tuple[int, int, int]]:
+    sets = shingle_sets(texts, ngram)
     labels = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and len(sets[a] & sets[b]) >= Fraction(threshold) * len(sets[a] | sets[b]):
@@ -50,6 +55,18 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, ngram, threshol
     assert sorted(found.collect()) == all_pairs_components(texts, ngram, threshold)
 
 
+def test_link_counts_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr("liftgate.llm.jaccard.BLOCK_ENTRIES", 4000)
+    texts = families()
+    sets = shingle_sets(texts, 3)
+    counts = [sum(10 * len(a & b) >= 9 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    docs = documents(spark, [*enumerate(texts), (None, texts[counts.index(max(counts))])])
+    without_id, *found = jaccard_components(docs, 3, 0.9, count_links=True).sort("doc_id").collect()
+    assert [row.n_links for row in found] == counts
+    assert [row[:3] for row in found] == all_pairs_components(texts, 3, "0.9")
+    assert (without_id.component_id, without_id.n_links) == (None, 0)
+
+
 def test_a_pair_right_on_the_threshold_links(spark):
     texts = [" ".join(letters) for letters in ("abcdefghi", "abcdefghij", "klmnopqr", "klmnopqrs")]
     found = by_id(jaccard_components(documents(spark, enumerate(texts)), ngram=1, threshold=0.9))
