@@ -155,14 +155,15 @@ _NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 _GIVEN_NAME = "|".join(name for style in NAME_STYLES.values() for name in style.given.split())
 _TITLE = "|".join(TITLES.values())
 _NEXT_NAME_WORD = (
-    rf" (?:\p{{Lu}}\. |(?:{'|'.join(PARTICLES.split())}) ){{0,2}}"
+    rf" (?:\p{{Lu}}\. |(?:{'|'.join(PARTICLES.split())}) )*+"
     rf"(?!(?:{_TITLE}) ){_NAME_WORD}{WORD_END}"
 )
 
-# A title with a name of up to three words, or a listed given name with one or two more.
+# A title or a listed given name, with all the name words that follow. The repeats are possessive
+# because Java would otherwise take stack space for each word.
 PERSON_PATTERN = (
     rf"{WORD_START}(?=\p{{L}}{{2,12}}+\.? (?:\p{{Ll}}{{2,3}}+ ){{0,2}}\p{{Lu}})"
-    rf"(?:(?:{_TITLE})(?:{_NEXT_NAME_WORD}){{1,3}}|(?:{_GIVEN_NAME})(?:{_NEXT_NAME_WORD}){{1,2}})"
+    rf"(?:{_TITLE}|{_GIVEN_NAME})(?:{_NEXT_NAME_WORD})++"
 )
 
 # Within such a match: the words to replace, which titles, initials and particles are not.
