@@ -21,9 +21,10 @@ from liftgate.operators.staging import stage_experiment
 from liftgate.operators.trends import EXPERIMENT_DAY, add_daily_counts, daily_arm_counts
 from liftgate.policy import DEFAULT_POLICY, Policy
 from liftgate.sources.partitioned import PartitionedTable
+from liftgate.sources.paths import literal
 from liftgate.sources.readers import read_source
 from liftgate.sources.schemas import EXPERIMENT, EXPERIMENT_SHARD, MEMBER, SCHEMAS, TIMES
-from liftgate.sources.tables import StoredTable, literal
+from liftgate.sources.tables import StoredTable
 from liftgate.sources.warehouse import Warehouse
 
 

@@ -24,9 +24,9 @@ from liftgate.operators.segments import segment_counts
 from liftgate.operators.staging import stage_experiment, staged_columns
 from liftgate.operators.validity import results_input, validity_checks, with_population_split
 from liftgate.policy import DEFAULT_POLICY, Policy
+from liftgate.sources.paths import qualified
 from liftgate.sources.readers import read_source
 from liftgate.sources.schemas import EXPERIMENT, SCHEMAS
-from liftgate.sources.tables import qualified
 from liftgate.sources.warehouse import Files, View, Warehouse
 
 LAYERS = {

@@ -9,7 +9,7 @@ from secrets import randbits
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from liftgate.sources.tables import exists, literal
+from liftgate.sources.paths import exists, literal
 
 
 @dataclass(frozen=True)

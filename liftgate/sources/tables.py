@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from liftgate.distributed.joins import lookup_join
 from liftgate.functions.sql import summarize
+from liftgate.sources.paths import matching, qualified
 
 # A keyed table is rewritten in one piece after this many changes, which keeps reads cheap.
 MAX_CHANGES = 16
@@ -155,35 +156,6 @@ def _apply_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     return current.drop("_commit", "_retired_at")
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its file system, as a catalog needs it."""
-    location, file_system = _hadoop_path(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is such a file or folder."""
-    location, file_system = _hadoop_path(spark, path)
-    return file_system.exists(location)
-
-
-def literal(path: str) -> str:
-    """A pattern that matches only this path."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
-    """The paths below a folder that match a pattern, each as its names from the folder down."""
-    wanted, file_system = _hadoop_path(spark, f"{literal(folder)}/{pattern}")
-    paths = (found.getPath().toString().split("/") for found in file_system.globStatus(wanted))
-    return [names[-pattern.count("/") - 1 :] for names in paths]
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
 def _finished_commits(spark: SparkSession, path: str) -> list[Commit]:
     folders = [folder for folder, _ in matching(spark, path, "*/_SUCCESS")]
     commits = [

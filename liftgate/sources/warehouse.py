@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 from liftgate.distributed.checkpoints import shared_folder
 from liftgate.functions.sql import text
 from liftgate.sources.partitioned import PartitionedTable
+from liftgate.sources.paths import matching, qualified
 from liftgate.sources.readers import InputError
-from liftgate.sources.tables import StoredTable, matching, qualified
+from liftgate.sources.tables import StoredTable
 
 
 class MissingDatasetError(InputError):

@@ -21,8 +21,8 @@ from liftgate.operators.population import members, user_fact
 from liftgate.operators.staging import stage_experiment
 from liftgate.policy import DEFAULT_POLICY, Policy
 from liftgate.sources.partitioned import PartitionedTable
+from liftgate.sources.paths import qualified
 from liftgate.sources.schemas import EXPERIMENT, EXPERIMENT_SHARD, MEMBER
-from liftgate.sources.tables import qualified
 from liftgate.sources.warehouse import Warehouse
 from liftgate.streaming.ingest import EVENT_DAY, EVENT_KEYS, append_unseen
 from liftgate.streaming.runner import CATCH_UP, Pace, StreamJob, open_stream, start

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from liftgate.distributed.joins import shuffle_partitions
 from liftgate.sources.partitioned import PartitionedTable
+from liftgate.sources.paths import exists
 from liftgate.sources.readers import read_raw, read_source, read_stream
 from liftgate.sources.schemas import SCHEMAS
-from liftgate.sources.tables import StoredTable, exists
+from liftgate.sources.tables import StoredTable
 
 # State is a row per experiment or day, so thousands of stores would only add files to each batch.
 STATE_PARTITIONS = 8
