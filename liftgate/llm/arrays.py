@@ -4,17 +4,29 @@ from __future__ import annotations
 
 import numpy as np
 
+# The shifts and factors of the finalizer of SplitMix64.
+_MIXING_STEPS = (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the finalizer of SplitMix64."""
     mixed = values.astype(np.uint64)
-    for shift, factor in (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB):
+    for shift, factor in _MIXING_STEPS:
         mixed ^= mixed >> shift
         mixed *= np.uint64(factor)
     mixed ^= mixed >> 31
     return mixed
 
 
+def unmix(hashes: np.ndarray) -> np.ndarray:
+    """The signed integers that :func:`mix` turns into these hashes."""
+    values = hashes ^ hashes >> 31 ^ hashes >> 62
+    for shift, factor in reversed(_MIXING_STEPS):
+        values *= np.uint64(pow(factor, -1, 1 << 64))
+        values ^= values >> shift ^ values >> 2 * shift
+    return values.view(np.int64)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths begin, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -1,25 +1,33 @@
 """A shuffle by hash for records as numerous as the words of the corpus.
 
-A record is a hash, a document id and a small number. As rows of their own, such records would cost
-several times their contents. So those that a slice of texts sends to a bucket travel as one row.
+A record is a hash and two small numbers. As rows of their own, such records would cost several
+times their contents. So those that one sender has for one bucket travel as one row, a *parcel*.
+
+Buckets grow with the corpus and a sender does not, so parcels would shrink to single records if a
+sender addressed all buckets. It therefore addresses at most ``MAX_FAN_OUT``. Beyond that, records
+travel in *levels*: each settles one more digit of their bucket, and the relay that receives them
+merges those of equal hashes before it sends them on. So parcels stay full at any size, and no
+relay or bucket hears of a frequent hash from more than a few thousand senders.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from liftgate.distributed.joins import shuffle_partitions
 from liftgate.llm.arrays import mix, offsets_of, runs, stable_order
-from liftgate.llm.batches import map_texts, to_binaries, to_lists
+from liftgate.llm.batches import map_texts, to_binaries
 
 # There is one bucket for this much text, so a bucket's size does not grow with the corpus.
 BUCKET_BYTES = 4 * 1024**2
@@ -27,103 +35,157 @@ BUCKET_BYTES = 4 * 1024**2
 # Nor does a task's share: it receives about this many buckets at most.
 BUCKETS_PER_TASK = 64
 
+# One level reaches the buckets of 20 GB of text, and two those of 100 TB.
+MAX_FAN_OUT = 5000
+
+PARCEL = "bucket long, hashes binary, tags binary, numbers binary"
+
 
 class Records(NamedTuple):
-    """Columns of equal length: unsigned hashes, document ids and non-negative numbers."""
+    """Columns of equal length: unsigned hashes, tags such as ids, and non-negative numbers."""
 
     hashes: np.ndarray
-    doc_ids: np.ndarray
+    tags: np.ndarray
     numbers: np.ndarray
 
     def take(self, chosen: np.ndarray) -> Records:
         """The records that an index or a mask selects."""
         return Records(*(column[chosen] for column in self))
 
+    def totals(self) -> Records:
+        """Of sorted records one per hash, with the least tag and the sum of the numbers."""
+        starts, _ = runs(self.hashes)
+        tags = np.minimum.reduceat(self.tags, starts)
+        return Records(self.hashes[starts], tags, np.add.reduceat(self.numbers, starts))
 
-class Exchange:
-    """The buckets of one corpus. Rows without a ``doc_id`` take no part."""
 
-    def __init__(self, docs: DataFrame) -> None:
-        self._docs = docs.where("doc_id IS NOT NULL")
-        text_bytes = self._docs.selectExpr("sum(octet_length(text))").first()[0] or 0
-        self.buckets = max(text_bytes // BUCKET_BYTES + 1, shuffle_partitions(docs.sparkSession))
+class Routes(NamedTuple):
+    """The ways to ``fan_out ** levels`` buckets."""
 
-    def reduce_by_hash(
+    fan_out: int
+    levels: int
+
+    @classmethod
+    def for_text(cls, spark: SparkSession, text_bytes: int) -> Routes:
+        """The fewest levels that give this much text its buckets, and every task at least one."""
+        buckets = max(text_bytes // BUCKET_BYTES + 1, shuffle_partitions(spark))
+        levels = next(levels for levels in count(1) if MAX_FAN_OUT**levels >= buckets)
+        return cls(next(fan_out for fan_out in count(1) if fan_out**levels >= buckets), levels)
+
+    @property
+    def buckets(self) -> int:
+        """The number of buckets, which is also that of the relays on each level."""
+        return self.fan_out**self.levels
+
+    def send(self, records: Records, sender: int) -> dict[str, object]:
+        """The columns of ``PARCEL`` for one sender, whose number should differ from the others'."""
+        return self._pack(records, int(mix(np.array([sender]))[0]), 0)
+
+    def relay(
+        self, parcels: pa.Table, level: int, merge: Callable[[Records], Records] | None
+    ) -> pa.Table:
+        """The parcels that a relay sends on ``level``, for those that it has received."""
+        records = _unpack(parcels)
+        address = parcels["bucket"][0].as_py()
+        return pa.table(self._pack(merge(records) if merge else records, address, level))
+
+    def deliver(
         self,
-        emit: Callable[[list[bytes], np.ndarray], Records],
+        parcels: DataFrame,
         reduce: Callable[[Records], Mapping[str, object]],
         schema: str,
+        merge: Callable[[Records], Records] | None = None,
     ) -> DataFrame:
         """Bring records with equal hashes together, and return the rows ``reduce`` makes of them.
 
-        ``emit`` gets the texts and ids of a slice, without repeated rows. It must emit each hash
-        only a few times per slice, which keeps frequent hashes from filling a bucket. ``reduce``
-        gets one bucket at a time, sorted by hash.
+        ``reduce`` gets one bucket at a time, and ``merge`` what one relay has, both sorted by hash.
+        ``merge`` must leave only a few records of each hash, whatever the order of equal ones.
+        Records to which it gives a new hash stay together, but meet no others.
         """
-        buckets, arrow_schema = self.buckets, to_arrow_schema(StructType.fromDDL(schema))
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-        def send(texts: list[bytes], doc_ids: pa.Array) -> Mapping[str, object]:
-            distinct_texts, ids = zip(*dict.fromkeys(zip(texts, doc_ids.to_pylist())))
-            return _pack(emit(list(distinct_texts), np.array(ids, np.int64)), buckets)
+        def relaying(level: int) -> Callable[[pa.Table], pa.Table]:
+            def pass_on(received: pa.Table) -> pa.Table:
+                return self.relay(received, level, merge)
 
-        def receive(parcels: pa.Table) -> pa.Table:
-            records = _unpack(parcels)
-            ordered = records.take(stable_order(records.hashes))
-            return pa.Table.from_pydict(reduce(ordered), arrow_schema)
+            return pass_on
 
-        parcel = "bucket long, hashes binary, doc_ids binary, numbers binary"
-        parcels = map_texts(self._docs, send, parcel, "text", F.col("doc_id").cast("long"))
-        return self.by_bucket(parcels).applyInArrow(receive, schema)
+        def receive(received: pa.Table) -> pa.Table:
+            return pa.Table.from_pydict(reduce(_unpack(received)), arrow_schema)
 
-    def by_bucket(self, parcels: DataFrame) -> GroupedData:
+        for level in range(1, self.levels):
+            parcels = self._by_bucket(parcels).applyInArrow(relaying(level), PARCEL)
+        return self._by_bucket(parcels).applyInArrow(receive, schema)
+
+    def _by_bucket(self, parcels: DataFrame) -> GroupedData:
         """Group by ``bucket``, in more tasks than the session shuffles to if those are too few."""
         tasks = self.buckets // BUCKETS_PER_TASK
         if tasks > shuffle_partitions(parcels.sparkSession):
             parcels = parcels.repartition(tasks, "bucket")
         return parcels.groupBy("bucket")
 
+    def _pack(self, records: Records, address: int, level: int) -> dict[str, object]:
+        """Shift a digit of each hash into the address. After the last level only such are left.
 
-def to_parcels(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> dict[str, object]:
-    """For a further shuffle: one row per ``bucket`` of the keys, with a list of each column."""
-    bucket = mix(keys) % np.uint64(buckets)
-    order = stable_order(bucket << 32)
-    starts, sizes = runs(bucket[order])
-    lists = {name: to_lists(column[order], offsets_of(sizes)) for name, column in columns.items()}
-    return {"bucket": bucket[order[starts]].view(np.int64), **lists}
+        A tag is stored as the bits in which it differs from the one before.
+        """
+        digits = records.hashes // np.uint64(self.fan_out**level) % np.uint64(self.fan_out)
+        order = stable_order(digits << 32)
+        hashes, tags, numbers = records.take(order)
+        starts, sizes = runs(digits[order])
+        offsets = offsets_of(sizes)
+        previous = np.roll(tags, 1)
+        previous[starts] = 0
+        return {
+            "bucket": digits[order[starts]].view(np.int64) + address * self.fan_out % self.buckets,
+            "hashes": to_binaries(hashes, offsets),
+            "tags": _to_varints(tags ^ previous, offsets),
+            "numbers": _to_varints(numbers, offsets),
+        }
 
 
-def from_parcels(parcels: pa.Table) -> pa.Table:
-    """The rows that :func:`to_parcels` has packed."""
-    names = [name for name in parcels.column_names if name != "bucket"]
-    return pa.table({name: pc.list_flatten(parcels[name]) for name in names})
+class Exchange:
+    """The routes of one corpus, whose slices send. Rows without a ``doc_id`` take no part."""
+
+    def __init__(self, docs: DataFrame) -> None:
+        self._docs = docs.where("doc_id IS NOT NULL")
+        text_bytes = self._docs.selectExpr("sum(octet_length(text))").first()[0] or 0
+        self.routes = Routes.for_text(docs.sparkSession, text_bytes)
 
+    def reduce_by_hash(
+        self,
+        emit: Callable[[list[bytes], np.ndarray], Records],
+        reduce: Callable[[Records], Mapping[str, object]],
+        schema: str,
+        merge: Callable[[Records], Records] | None = None,
+    ) -> DataFrame:
+        """:meth:`Routes.deliver` for the records of the texts.
+
+        ``emit`` gets the texts and ids of a slice, without repeated rows. It must emit each hash
+        only a few times per slice, which keeps frequent hashes from filling a bucket.
+        """
+        routes = self.routes
+
+        def send(texts: list[bytes], doc_ids: pa.Array) -> Mapping[str, object]:
+            distinct_texts, ids = zip(*dict.fromkeys(zip(texts, doc_ids.to_pylist())))
+            sender = hash((ids, sum(map(len, texts)), TaskContext.get().partitionId()))
+            return routes.send(emit(list(distinct_texts), np.array(ids, np.int64)), sender)
 
-def _pack(records: Records, buckets: int) -> dict[str, object]:
-    """One row per bucket. An id is stored as the bits in which it differs from the one before."""
-    bucket = records.hashes % np.uint64(buckets)
-    order = stable_order(bucket << 32)
-    hashes, doc_ids, numbers = records.take(order)
-    starts, sizes = runs(bucket[order])
-    offsets = offsets_of(sizes)
-    previous = np.roll(doc_ids, 1)
-    previous[starts] = 0
-    return {
-        "bucket": bucket[order[starts]].view(np.int64),
-        "hashes": to_binaries(hashes, offsets),
-        "doc_ids": _to_varints(doc_ids ^ previous, offsets),
-        "numbers": _to_varints(numbers, offsets),
-    }
+        parcels = map_texts(self._docs, send, PARCEL, "text", F.col("doc_id").cast("long"))
+        return routes.deliver(parcels, reduce, schema, merge)
 
 
 def _unpack(parcels: pa.Table) -> Records:
+    """The records of the parcels, sorted by hash."""
     sizes = pc.binary_length(parcels["hashes"]).to_numpy() // 8
-    chained = np.bitwise_xor.accumulate(_from_varints(parcels["doc_ids"]))
+    chained = np.bitwise_xor.accumulate(_from_varints(parcels["tags"]))
     before_parcel = np.append(0, chained)[offsets_of(sizes)[:-1]]
-    return Records(
+    records = Records(
         _all_bytes(parcels["hashes"]).view(np.uint64),
         chained ^ np.repeat(before_parcel, sizes),
         _from_varints(parcels["numbers"]),
     )
+    return records.take(stable_order(records.hashes))
 
 
 def _to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -32,10 +32,10 @@ from pyspark.sql import functions as F
 
 from liftgate.distributed.checkpoints import checkpoint
 from liftgate.functions.sql import derive, summarize
-from liftgate.llm.arrays import changes, offsets_of, runs, stable_order
+from liftgate.llm.arrays import changes, mix, offsets_of, runs, stable_order, unmix
 from liftgate.llm.batches import map_texts, to_lists
 from liftgate.llm.components import connected_components
-from liftgate.llm.exchange import Exchange, Records, from_parcels, to_parcels
+from liftgate.llm.exchange import PARCEL, Exchange, Records
 from liftgate.llm.scratch import Scratch
 from liftgate.llm.words import Words
 
@@ -142,7 +142,7 @@ def _by_row(rows: np.ndarray) -> np.ndarray:
 def _loners(texts: DataFrame, ngram: int, least: Fraction) -> DataFrame:
     """The documents that share too few of their shingles with all the others together."""
     exchange = Exchange(texts)
-    buckets, (share, whole) = exchange.buckets, least.as_integer_ratio()
+    routes, (share, whole) = exchange.routes, least.as_integer_ratio()
 
     def columns(slice_texts: list[bytes], doc_ids: np.ndarray) -> Records:
         """Each shingle once, with the size of its one row, or with 0 if it is in several."""
@@ -151,23 +151,26 @@ def _loners(texts: DataFrame, ngram: int, least: Fraction) -> DataFrame:
         sizes = np.where(holders == 1, np.bincount(rows)[rows[starts]], 0)
         return Records(shingles[starts], doc_ids[rows[starts]], sizes).take(_by_row(rows[starts]))
 
-    def count_own(records: Records) -> dict[str, object]:
+    def merged(records: Records) -> Records:
         starts, holders = runs(records.hashes)
-        own = records.take(starts[(holders == 1) & (records.numbers[starts] > 0)])
-        counted = pa.table({"doc_id": own.doc_ids, "n_shingles": own.numbers})
+        shingles, ids, sizes = records.take(starts)
+        return Records(shingles, np.where(holders == 1, ids, 0), np.where(holders == 1, sizes, 0))
+
+    def count_own(records: Records) -> dict[str, object]:
+        """Per document its number of own shingles, under its mixed id and tagged with its size."""
+        own = (once := merged(records)).take(once.numbers > 0)
+        counted = pa.table({"doc_id": own.tags, "n_shingles": own.numbers})
         grouped = counted.group_by(counted.column_names, use_threads=False)
         ids, sizes, counts = map(np.array, grouped.aggregate([([], "count_all")]).columns)
-        return to_parcels(ids, buckets, doc_id=ids, n_shingles=sizes, own=counts)
+        return routes.send(Records(mix(ids), sizes, counts), sender=int(records.hashes[0] >> 1))
 
-    def judge(parcels: pa.Table) -> pa.Table:
-        grouped = from_parcels(parcels).group_by(["doc_id", "n_shingles"], use_threads=False)
-        ids, sizes, own = np.array(grouped.aggregate([("own", "sum")]).columns, np.int64)
+    def judge(counts: Records) -> dict[str, object]:
+        mixed_ids, sizes, own = counts.totals()
         too_few = (sizes - own) * whole < sizes * share
-        return pa.table({"doc_id": ids, "n_shingles": sizes}).filter(too_few)
+        return {"doc_id": unmix(mixed_ids[too_few]), "n_shingles": sizes[too_few]}
 
-    schema = "bucket long, doc_id array<long>, n_shingles array<int>, own array<int>"
-    counts = exchange.reduce_by_hash(columns, count_own, schema)
-    loners = exchange.by_bucket(counts).applyInArrow(judge, "doc_id long, n_shingles long")
+    counts = exchange.reduce_by_hash(columns, count_own, PARCEL, merged)
+    loners = routes.deliver(counts, judge, "doc_id long, n_shingles long", Records.totals)
     return loners.join(texts.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_anti")
 
 

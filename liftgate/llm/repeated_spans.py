@@ -28,7 +28,7 @@ from liftgate.llm.exchange import Exchange, Records
 from liftgate.llm.scratch import Scratch
 from liftgate.llm.words import Words
 
-# A k-mer that more documents of one slice hold is salted.
+# A k-mer that more documents of one slice or relay hold is salted.
 CROWD = 2
 
 _SPANS = "collect_set(struct(start, length))"
@@ -56,8 +56,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     found = free_name(docs, "found")
     with Scratch(docs.sparkSession) as scratch:
         schema = "bundle long, position int, doc_id long, shift int"
-        shared = Exchange(docs).reduce_by_hash(partial(_kmers, window), _shared_edges, schema)
-        graph = scratch.table(shared)
+        kmers = partial(_kmers, window)
+        graph = scratch.table(Exchange(docs).reduce_by_hash(kmers, _shared_edges, schema, _relayed))
         walks = graph.where("doc_id IS NOT NULL").select("bundle", "doc_id", "shift").distinct()
         paths = _compact(graph.where("doc_id IS NULL"))
         located = scratch.table(walks).join(scratch.table(paths), "bundle")
@@ -71,27 +71,35 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
 
 
 def _kmers(window: int, texts: list[bytes], doc_ids: np.ndarray) -> Records:
-    """The first position of each k-mer in each text.
-
-    The documents of a crowded k-mer meet under a hash salted with the smallest of their ids. That
-    one alone also goes under the plain hash, where it stands in for the whole slice.
-    """
+    """The first position of each k-mer in each text, tagged with the text's id."""
     words = Words(texts)
     firsts, hashes = words.windows(window)
     rows = words.rows[firsts]
-    kmers = Records(hashes, doc_ids[rows], firsts - words.offsets[rows])
     order = stable_order(hashes)
-    order = order[changes(hashes[order], rows[order])]
-    is_first = np.zeros(len(hashes), bool)
-    is_first[order] = True
+    kmers = Records(hashes, doc_ids[rows], firsts - words.offsets[rows])
+    return _without_crowds(kmers, order[changes(hashes[order], rows[order])])
+
 
-    _, sizes = runs(hashes[order])
+def _relayed(kmers: Records) -> Records:
+    return _without_crowds(kmers, np.arange(len(kmers.hashes)))
+
+
+def _without_crowds(kmers: Records, order: np.ndarray) -> Records:
+    """The k-mers that ``order`` lists by hash, with at most ``CROWD`` under each plain hash.
+
+    The documents of a crowded k-mer meet under a hash salted with their ids. The smallest of them
+    alone also goes on under the plain hash, where it stands in for the others.
+    """
+    is_listed = np.zeros(len(kmers.hashes), bool)
+    is_listed[order] = True
+    _, sizes = runs(kmers.hashes[order])
     crowded = order[np.repeat(sizes > CROWD, sizes)]
-    crowded = crowded[np.lexsort((kmers.doc_ids[crowded], hashes[crowded]))]
-    starts, sizes = runs(hashes[crowded])
+    crowded = crowded[np.lexsort(kmers.take(crowded)[::-1])]
+    starts, sizes = runs(kmers.hashes[crowded])
     delegates = kmers.take(crowded[starts])
-    hashes[crowded] = np.repeat(mix(delegates.hashes ^ mix(delegates.doc_ids)), sizes)
-    return Records(*map(np.concatenate, zip(kmers.take(is_first), delegates)))
+    salts = np.add.reduceat(mix(~kmers.tags[crowded]), starts)
+    kmers.hashes[crowded] = np.repeat(mix(delegates.hashes ^ salts), sizes)
+    return Records(*map(np.concatenate, zip(kmers.take(is_listed), delegates)))
 
 
 def _shared_edges(kmers: Records) -> dict[str, object]:

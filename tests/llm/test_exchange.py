@@ -3,13 +3,21 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from liftgate.llm.exchange import Exchange, Records
+from liftgate.llm.arrays import mix, unmix
+from liftgate.llm.exchange import Exchange, Records, Routes, _unpack
+from liftgate.llm.repeated_spans import CROWD, _kmers, _relayed
 from liftgate.llm.words import Words
 from tests.llm.corpora import documents, prose
 
 
-def test_tasks_grow_with_the_corpus_and_equal_hashes_still_meet(spark, monkeypatch, small_slices):
+@pytest.mark.parametrize("fan_out", [5000, 4])
+def test_tasks_grow_with_the_corpus_and_equal_hashes_still_meet(
+    spark, monkeypatch, small_slices, fan_out
+):
+    monkeypatch.setattr("liftgate.llm.exchange.MAX_FAN_OUT", fan_out)
     monkeypatch.setattr("liftgate.llm.exchange.BUCKET_BYTES", 400)
     monkeypatch.setattr("liftgate.llm.exchange.BUCKETS_PER_TASK", 2)
     texts = [" ".join(prose(seed, 60, vocabulary=300)) for seed in range(40)]
@@ -26,3 +34,35 @@ def test_tasks_grow_with_the_corpus_and_equal_hashes_still_meet(spark, monkeypat
     rows = counted.selectExpr("times", "spark_partition_id() AS task").collect()
     assert sorted(row.times for row in rows) == sorted(Counter(" ".join(texts).split()).values())
     assert max(row.task for row in rows) >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_parcels_stay_full_from_half_a_gigabyte_to_100_terabytes(spark):
+    texts = [" ".join(prose(seed, 360)).encode() for seed in range(1000)]
+    records, weights = _kmers(13, texts, np.arange(1000)), []
+    for size, levels in (5 * 10**8, 1), (3 * 10**10, 2), (10**12, 2), (10**14, 2):
+        routes = Routes.for_text(spark, size)
+        sent = pa.table(routes.send(records, sender=1))
+        for parcels in sent, routes.relay(sent, levels - 1, _relayed):
+            assert routes.levels == levels
+            assert len(records.hashes) / parcels.num_rows > 60
+            weights.append(parcels.nbytes + 64 * parcels.num_rows)
+    assert routes.buckets > 23_000_000
+    assert max(weights) < 1.25 * min(weights)
+
+
+def test_a_hash_in_every_slice_crowds_no_relay_and_no_bucket():
+    routes, hot = Routes(fan_out=30, levels=2), np.array([12345], np.uint64)
+    senders = range(2 * routes.buckets)
+    sent = pa.concat_tables(
+        pa.table(routes.send(Records(hot, np.array([n]), np.array([0])), n)) for n in senders
+    )
+    relays = [sent.filter(sent["bucket"].to_numpy() == n) for n in np.unique(sent["bucket"])]
+    assert max(map(len, relays)) < 4 * routes.fan_out
+    arrived = _unpack(pa.concat_tables(routes.relay(parcels, 1, _relayed) for parcels in relays))
+    assert np.count_nonzero(arrived.hashes == hot) <= CROWD * routes.fan_out
+    assert set(arrived.tags) == set(senders)
+
+
+def test_mixing_can_be_undone():
+    values = np.array([0, 1, -1, 2**63 - 1, -(2**63), 123456789])
+    assert list(unmix(mix(values))) == list(values)

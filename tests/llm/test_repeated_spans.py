@@ -45,7 +45,9 @@ def test_branching_and_cyclic_graphs(spark, small_slices, window, vocabulary):
     assert_like_brute_force(spark, rows, window)
 
 
-def test_a_hot_passage_copies_and_odd_ids(spark, small_slices):
+@pytest.mark.parametrize("fan_out", [5000, 2])
+def test_a_hot_passage_copies_and_odd_ids(spark, small_slices, monkeypatch, fan_out):
+    monkeypatch.setattr("liftgate.llm.exchange.MAX_FAN_OUT", fan_out)
     passage = prose(1000, 60)
     rows = [(n, " ".join(prose(n, n % 9) + passage[n % 7 :] + prose(-n, 5))) for n in range(5, 90)]
     rows += [(100 + n, " ".join(prose(2000, 30))) for n in range(40)]
