@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftgate.functions.sql import derive
 from liftgate.llm import (
+    collocations,
     decontamination,
     html_text,
     jaccard,
@@ -13,12 +14,14 @@ from liftgate.llm import (
     packing,
     quality,
     repeated_spans,
+    sharding,
     surrogates,
     token_counts,
     toxicity,
     unigrams,
 )
 from liftgate.sources.readers import table_path
+from liftgate.sources.warehouse import Warehouse
 
 SURROGATE_KEY_SETTING = "spark.liftgate.surrogates.secret"
 
@@ -108,6 +111,27 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.jaccard_components(docs, ngram=3, threshold=0.9, count_links=True)
 
 
+def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies after the table's files are resharded into 40 of equal size."""
+    old = sharding.survey_layout(spark, table_path(data_dir, "documents"))
+    new = sharding.reshard(spark, old, 40, Warehouse.scratch(spark).path("corpus.shards"))
+    return sharding.read_shards(spark, new).selectExpr(
+        "doc_id",
+        "size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 best phrases of two to five words that stand 100 times or more."""
+    docs = read_corpus_table(spark, data_dir)
+    return collocations.mine_phrases(docs, top=2000, min_count=100, max_words=5)
+
+
 def checksummed_pieces(docs: DataFrame) -> DataFrame:
     """The documents' pieces of up to 2048 tokens, with their ``ids`` and a checksum of those."""
     pieces = packing.cut_pieces(docs, capacity=2048, end_id=1)

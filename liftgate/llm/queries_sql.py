@@ -123,3 +123,38 @@ SELECT doc_id, coalesce(min(size), 0) AS n_shingles, min(other) AS component_id,
     coalesce(min(partners), 0) AS n_links
 FROM reached LEFT JOIN sizes USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY doc_id
 """
+
+STRONGEST_PHRASES = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT lang, unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)
+),
+places AS (SELECT lang, words, unnest(range(1, len(words) + 1)) AS place FROM pieces),
+counts AS (
+    SELECT lang, words[place : place + size - 1] AS words, count(*) AS f
+    FROM places, range(1, 6) AS sizes(size) WHERE place + size - 1 <= len(places.words)
+    GROUP BY ALL
+),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+candidates AS (SELECT * FROM counts WHERE len(words) > 1 AND f >= 100),
+inside AS (
+    SELECT lang, words[first : last] AS part, max(f) AS most
+    FROM candidates, range(1, 5) AS firsts(first), range(2, 6) AS lasts(last)
+    WHERE first < last AND last <= len(words) AND last - first + 1 < len(words) GROUP BY ALL
+),
+cuts AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, rest.f AS r, n,
+        (1000::HUGEINT * c.f * n // (head.f::HUGEINT * rest.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM candidates) c
+    JOIN totals USING (lang)
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[1 : cut]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[cut + 1 : len(c.words)]
+    LEFT JOIN inside ON inside.lang = c.lang AND part = c.words
+    WHERE coalesce(most, 0) < c.f
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM cuts QUALIFY rank <= 2000
+"""

@@ -15,6 +15,7 @@ STATEMENTS = {
     queries.repeated_span_removal: queries_sql.REPEATED_SPAN_REMOVAL,
     queries.benchmark_contamination: queries_sql.BENCHMARK_CONTAMINATION,
     queries.near_duplicate_groups: queries_sql.NEAR_DUPLICATE_GROUPS,
+    queries.strongest_phrases: queries_sql.STRONGEST_PHRASES,
 }
 
 
@@ -25,7 +26,8 @@ def odd_dir(tmp_path_factory) -> str:
         ("documents", "doc_id", ODD_TEXTS * 2),
         ("benchmark", "item_id", [*ODD_TEXTS[:-1], *["again " * 12] * 5]),
     ]:
-        pq.write_table(pa.table({key: range(len(texts)), "text": texts}), table_path(folder, name))
+        columns = {key: range(len(texts)), "text": texts, "lang": pa.nulls(len(texts), pa.string())}
+        pq.write_table(pa.table(columns), table_path(folder, name))
     return folder
 
 
