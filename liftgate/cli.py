@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from liftgate.plans import increments, ingest, models, readout
+from liftgate.plans import deliveries, increments, ingest, models, readout
 from liftgate.policy import DEFAULT_POLICY, Policy
 from liftgate.session import build_session
+from liftgate.sources.paths import exists
 from liftgate.sources.readers import InputError, read_source
 from liftgate.sources.warehouse import Warehouse
 from liftgate.streaming import ingest as stream_ingest
@@ -23,12 +24,15 @@ from liftgate.streaming.runner import Pace, StreamJob
 COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "export": (ingest.extract_and_export, ()),
     "load": (ingest.load_raw_table, ()),
+    "load-deliveries": (deliveries.load_deliveries, ()),
+    "store-users": (ingest.store_users, ("table", "format")),
     "ingest-uploads": (ingest.ingest_uploads, ()),
     "repair": (ingest.repair_users, ()),
     "build-models": (models.build_models, ("policy", "population", "exclusions")),
     "readout": (readout.run_experiment_readout, ("policy",)),
     "segments": (readout.run_segment_readout, ("policy",)),
     "publish": (readout.publish_readout, ("policy", "population", "exclusions")),
+    "assign-followups": (readout.assign_followups, ("exclusions", "policy", "seed")),
     "history": (readout.backfill_history, ("revisions", "exclusions", "policy")),
     "trial": (readout.run_single_trial, ("policy",)),
     "reported-results": (readout.run_reported_results, ("policy",)),
@@ -54,6 +58,13 @@ _TABLES = {
     "users": "experiment_users",
 }
 
+# The arguments that are plain values, with what each says.
+_VALUES = {
+    "table": "the name of the table in the raw namespace",
+    "format": "the file format to store, such as parquet or orc",
+    "seed": "the same seed gives the same assignment",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, show the start of its result, and return the exit status."""
@@ -61,6 +72,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, parameters = COMMANDS[options.command]
     warehouse = Warehouse(build_session(options.master), options.warehouse, options.prefix)
     try:
+        if not exists(warehouse.spark, options.source):
+            warehouse.attach()
         arguments = {name: _argument(name, options, warehouse) for name in parameters}
         outcome = job(warehouse, options.source, **arguments)
     except (InputError, AnalysisException) as error:
@@ -81,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, parameters) in COMMANDS.items():
         summary = job.__doc__.splitlines()[0].replace("``", "")
         command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("source", help="the input: a Parquet file or a folder of them")
+        command.add_argument("source", help="Parquet files, or for a batch job a table or view")
         command.add_argument("warehouse", help="the folder that holds the output tables")
         command.add_argument("--prefix", default="", help="goes in front of catalog namespaces")
         command.add_argument("--master", help="the Spark master, unless run by spark-submit")
@@ -89,6 +102,9 @@ def _parser() -> argparse.ArgumentParser:
         for table in _TABLES.keys() & parameters:
             needed = inspect.signature(job).parameters[table].default is not None
             command.add_argument(f"--{table}", required=needed, help=f"path of {_TABLES[table]}")
+        for value in _VALUES.keys() & parameters:
+            usual = inspect.signature(job).parameters[value].default
+            command.add_argument(f"--{value}", type=type(usual), default=usual, help=_VALUES[value])
         if "population" in parameters:
             command.add_argument("--population", help="path of the users' variants and eligibility")
         if "pace" in parameters:
@@ -102,7 +118,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _argument(
     name: str, options: argparse.Namespace, warehouse: Warehouse
-) -> Policy | Pace | DataFrame | None:
+) -> Policy | Pace | DataFrame | str | int | None:
+    if name in _VALUES:
+        return vars(options)[name]
     if name == "policy":
         return Policy(**{setting: vars(options)[setting] for setting in DEFAULT_POLICY.settings()})
     if name == "pace":

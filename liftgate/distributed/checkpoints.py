@@ -3,30 +3,15 @@
 from __future__ import annotations
 
 import os
-from typing import NamedTuple
 from urllib.parse import urlparse
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
-
-from liftgate.functions.sql import identifier
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LOCAL_FOLDER_VARIABLE = "LIFTGATE_LOCAL_CHECKPOINTS"
 
 
-class Measured(NamedTuple):
-    """Checkpointed rows with their number and their approximate size in memory."""
-
-    rows: DataFrame
-    row_count: int
-    size_bytes: int
-
-    def narrow(self, *columns: str, where: str = "true") -> Measured:
-        """Some columns of some rows. The figures stay, as upper bounds."""
-        return self._replace(rows=self.rows.where(where).selectExpr(*columns))
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
 
@@ -52,31 +37,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measure(rows: DataFrame) -> Measured:
-    """Checkpoint the rows and find out how large they are."""
-    return size_of(checkpoint(rows))
+def materialize(summary: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, whose size Spark knows when it plans a join.
 
-
-def size_of(kept: DataFrame) -> Measured:
-    """Find out how large rows are that are already stored."""
-    row_bytes = " + ".join(_bytes(identifier(field.name), field.dataType) for field in kept.schema)
-    row_count, size_bytes = kept.selectExpr("count(*)", f"sum(8L + {row_bytes})").first()
-    return Measured(kept, row_count, size_bytes or 0)
-
-
-def _bytes(value: str, data_type: DataType) -> str:
-    """About what a value takes in a row: an 8-byte slot, and its contents if they vary in size."""
-    match data_type:
-        case StringType() | BinaryType():
-            contents = f"octet_length({value})"
-        case StructType():
-            fields = (_bytes(f"{value}.{identifier(f.name)}", f.dataType) for f in data_type)
-            contents = " + ".join(fields)
-        case ArrayType(elementType=item):
-            contents = f"aggregate({value}, 0L, (size, item) -> size + {_bytes('item', item)})"
-        case MapType(keyType=key, valueType=item):
-            entries = ArrayType(StructType().add("key", key).add("value", item))
-            contents = _bytes(f"map_entries({value})", entries)
-        case _:
-            return "8"
-    return f"16 + coalesce({contents}, 0)"
+    It is for a summary that is joined back to the rows behind it. Spark would take that for as
+    large as those, and learn better only after shuffling them all. The files stay in the folder.
+    """
+    spark = summary.sparkSession
+    path = f"{shared_folder(spark).rstrip('/')}/liftgate/summary_{uuid4().hex}"
+    summary.write.parquet(path)
+    return spark.read.schema(summary.schema).parquet(path)

@@ -6,22 +6,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.checkpoints import Measured, checkpoint, size_of
+from liftgate.distributed.checkpoints import materialize
 from liftgate.functions.solvers import NotConvergedError
 
 MAX_PASSES = 100
 
 
-def iterate(start: DataFrame, step: Callable[[Measured], DataFrame]) -> Measured:
+def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``step`` to the rows of a state table until all of them are ``settled``.
 
-    Each pass is handed only the unsettled rows, and is checkpointed, so plans do not grow and a
+    Each pass is handed only the unsettled rows, and is written out, so plans do not grow and a
     lost executor costs at most the pass under way.
     """
-    state = checkpoint(start)
+    state = materialize(start)
     for _ in range(MAX_PASSES):
-        unsettled = size_of(state.where("NOT settled"))
-        if unsettled.row_count == 0:
-            return size_of(state.drop("settled"))
-        state = checkpoint(step(unsettled).unionByName(state.where("settled")).hint("rebalance"))
-    raise NotConvergedError(f"{unsettled.row_count} groups did not settle in {MAX_PASSES} passes")
+        unsettled = state.where("NOT settled")
+        if (groups := unsettled.count()) == 0:
+            return state.drop("settled")
+        state = materialize(step(unsettled).unionByName(state.where("settled")).hint("rebalance"))
+    raise NotConvergedError(f"{groups} groups did not settle in {MAX_PASSES} passes")

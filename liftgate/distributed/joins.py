@@ -1,85 +1,27 @@
-"""Attach a keyed table to rows of which any share may have the same key."""
+"""Plain joins. Spark chooses how to run them, and adaptive execution splits their hot keys."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftgate.distributed.checkpoints import Measured, measure
-from liftgate.functions.sql import derive, identifier
 
-# The session's broadcast threshold is meant for compressed files, which grow about this much in
-# memory. Whatever it says, no task has to hold more of a lookup than the fixed limit.
-COMPRESSION = 4
-MAX_HASH_TABLE_BYTES = 64 * 1024**2
-
-# A key is hot if it shows up this often in a probe of this share of the rows. A key that is not
-# among the hottest thousand holds at most a thousandth of the rows, and is joined unsalted.
-PROBE_FRACTION = 0.001
-HOT_PROBE_ROWS = 8
-MAX_HOT_KEYS = 1000
-
-_EXACT_TYPES = ("int", "bigint", "timestamp")
-
-
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "left"
+def null_safe_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` with a ``lookup`` that has at most one row per key.
+    """An equi-join in which null equals null, as in ``groupBy``. The keys come from the left side.
 
-    The lookup is computed once and measured. Within :func:`broadcast_limit` it is broadcast, and
-    the rows never move. Otherwise both sides are shuffled, with the hot keys salted so that their
-    rows spread over all tasks. Keys match as they do in ``groupBy``: null equals null. ``how`` is
-    ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    Prefer it also where ``right`` has just been grouped by the same keys. A join on the bare keys
+    would share that shuffle, and Spark splits a hot key only if both sides have one of their own.
     """
-    measured = lookup if isinstance(lookup, Measured) else measure(lookup)
-    if measured.size_bytes <= broadcast_limit(rows.sparkSession):
-        return null_safe_join(rows, F.broadcast(measured.rows), on, how)
-    return _shuffled_join(rows, measured, on, how)
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null equals null. The key columns come from the left side."""
     renamed = {key: f"_right_{key}" for key in on}
     matches = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(matches), how)
     return joined.drop(*renamed.values())
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The largest measured size to broadcast, in bytes; negative if the session allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    threshold = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-    return min(threshold * COMPRESSION, MAX_HASH_TABLE_BYTES)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session shuffles rows to."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _shuffled_join(rows: DataFrame, lookup: Measured, on: Sequence[str], how: str) -> DataFrame:
-    salts = shuffle_partitions(rows.sparkSession)
-    # Unique keys spread evenly. If a task's share of them fits in memory, the rows need no sort.
-    method = "shuffle_hash" if lookup.size_bytes / salts <= MAX_HASH_TABLE_BYTES else "merge"
-    table, key_hash = lookup.rows, f"xxhash64({', '.join(on)})"
-    hot = _hot_hashes(rows, key_hash)
-    if not hot:
-        return null_safe_join(rows, table.hint(method), on, how)
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
-    # A retried task repeats this salt, as it would not a random one. The partition parts copies.
-    exact = (identifier(name) for name, kind in rows.dtypes if kind in _EXACT_TYPES)
-    salt = f"pmod(hash({', '.join([*on, *exact])}) + bigint(spark_partition_id()), {salts})"
-    salted = derive(rows, _salt=f"IF({is_hot}, int({salt}), 0)")
-    copies = table.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
-    return null_safe_join(salted, copies.hint(method), [*on, "_salt"], how).drop("_salt")
-
-
-def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
-    probe = rows.where(F.rand(0) < PROBE_FRACTION).selectExpr(f"{key_hash} AS key_hash")
-    frequent = probe.groupBy("key_hash").count().where(f"count >= {HOT_PROBE_ROWS}")
-    return [row.key_hash for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

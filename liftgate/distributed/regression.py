@@ -8,9 +8,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from liftgate.distributed.blocks import fit_blocks, per_summary, sum_blocks
-from liftgate.distributed.checkpoints import Measured
+from liftgate.distributed.checkpoints import materialize
 from liftgate.distributed.iteration import iterate
-from liftgate.distributed.joins import lookup_join, null_safe_join
+from liftgate.distributed.joins import null_safe_join
 from liftgate.functions.solvers import (
     cross_products,
     logistic_fit,
@@ -47,10 +47,10 @@ def feature_scales(
 
 
 def standardize(
-    rows: DataFrame, scales: DataFrame | Measured, features: Sequence[str], keys: Sequence[str]
+    rows: DataFrame, scales: DataFrame, features: Sequence[str], keys: Sequence[str]
 ) -> DataFrame:
     """Add each row's :func:`feature_scales` and turn its features into z-scores, 0 if missing."""
-    return _z_scores(lookup_join(rows, scales, keys, "inner"), features)
+    return _z_scores(null_safe_join(rows, materialize(scales), keys, "inner"), features)
 
 
 def standardize_overall(
@@ -113,7 +113,7 @@ def fit_logistic(
     label: str,
     predictors: Sequence[str],
     pilot_rows: int | None = None,
-) -> Measured:
+) -> DataFrame:
     """Minimize log loss plus half the squared slopes per group, by Newton's method.
 
     Each row must carry its group's ``group_rows`` and ``group_hits``, the number of rows and of
@@ -133,17 +133,17 @@ def fit_logistic(
     def fit_pilot(block: np.ndarray, group_rows: int, group_hits: int, **_) -> dict:
         return logistic_fit(block, group_hits / group_rows)
 
-    def full_pass(state: Measured) -> DataFrame:
-        models = state.narrow(*keys, f"{as_struct('coefficients', predictors)} AS model")
+    def full_pass(state: DataFrame) -> DataFrame:
+        models = state.selectExpr(*keys, f"{as_struct('coefficients', predictors)} AS model")
         scored = derive(
-            lookup_join(usable, models, keys, "inner"),
+            null_safe_join(usable, models, keys, "inner"),
             log_odds=linear_predictor("model", predictors),
         )
         sums = sum_blocks(scored, keys, [label, "log_odds", *predictors], logistic_sums)
         step = per_summary(
             newton_step, _NEWTON_STATE, "sums", "coefficients", "fallback", "objective"
         )
-        stepped = null_safe_join(sums, state.rows, keys, "inner").withColumn("step", step)
+        stepped = null_safe_join(sums, state, keys, "inner").withColumn("step", step)
         return stepped.select(*keys, *counts, "step.*")
 
     pilot_rows = pilot_rows or PILOT_ROWS
@@ -157,7 +157,7 @@ def fit_logistic(
         fallback=array([f"ln({share} / (1 - {share}))", *["0D"] * len(predictors)]),
         objective=f"group_rows * {entropy(share)}",
     )
-    return iterate(start, full_pass).narrow(*keys, *counts, "coefficients", "loss")
+    return iterate(start, full_pass).select(*keys, *counts, "coefficients", "loss")
 
 
 def entropy(share: str) -> str:

@@ -13,8 +13,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.checkpoints import checkpoint, measure, size_of
-from liftgate.distributed.joins import lookup_join, shuffle_partitions
+from liftgate.distributed.checkpoints import checkpoint, materialize
+from liftgate.distributed.joins import null_safe_join, shuffle_partitions
 from liftgate.distributed.ordering import MAX_SORT_ROWS, OrderedBuckets
 from liftgate.functions.sql import derive, summarize
 
@@ -74,8 +74,8 @@ def tile_rows(
     """Every row's keys and order columns, with its ``tile``. See :func:`tile_totals`."""
     spans = _find_spans(rows, keys, order, tiles, {}, row_count)
     span_keys, columns = spans.buckets.bucket_keys, [*keys, *order, "tile"]
-    settled = size_of(spans.table.where("tile IS NOT NULL").select(*span_keys, "tile"))
-    uncut = lookup_join(spans.rows, settled, span_keys, "inner")
+    settled = spans.table.where("tile IS NOT NULL").select(*span_keys, "tile")
+    uncut = null_safe_join(spans.rows, settled, span_keys, "inner")
     cut = _split_cut_spans(spans, tiles)
     if spans.crowded:
         cut = _repeat_copies(cut, columns)
@@ -105,7 +105,7 @@ def _find_spans(
         _before=f"sum(_size) OVER ({group} ORDER BY _bucket) - _size",
         _total=f"sum(_size) OVER ({group})",
     )
-    table = checkpoint(derive(_with_tile(placed, tiles), _span="monotonically_increasing_id()"))
+    table = materialize(derive(_with_tile(placed, tiles), _span="monotonically_increasing_id()"))
     largest_cut = table.where("tile IS NULL").selectExpr("max(_size)").first()[0]
     return _Spans(buckets, bucketed, table, largest_cut or 0)
 
@@ -118,8 +118,8 @@ def _with_tile(spans: DataFrame, tiles: int) -> DataFrame:
 def _split_cut_spans(spans: _Spans, tiles: int) -> DataFrame:
     """The rows of the cut spans, each with a ``tile`` and its number of ``_copies`` there."""
     buckets, place = spans.buckets, ["_span", "_before", "_total"]
-    cut = size_of(spans.table.where("tile IS NULL").select(*buckets.bucket_keys, *place))
-    inside = lookup_join(spans.rows, cut, buckets.bucket_keys, "inner")
+    cut = spans.table.where("tile IS NULL").select(*buckets.bucket_keys, *place)
+    inside = null_safe_join(spans.rows, cut, buckets.bucket_keys, "inner")
     up_to_row = buckets.up_to_row(["_span"])
     if not spans.crowded:
         ranked = derive(inside, _last=f"_before + row_number() {up_to_row}")
@@ -136,14 +136,14 @@ def _narrow_spans(distinct: DataFrame, buckets: OrderedBuckets, tiles: int) -> I
     columns, previous = distinct.columns, None
     while True:
         distinct = checkpoint(distinct)
-        large = measure(distinct.groupBy("_span").count().where(f"count > {MAX_SORT_ROWS}"))
-        row_count = large.rows.selectExpr("sum(count)").first()[0]
+        large = materialize(distinct.groupBy("_span").count().where(f"count > {MAX_SORT_ROWS}"))
+        row_count = large.selectExpr("sum(count)").first()[0]
         is_last = row_count in (None, previous)
-        small = distinct if is_last else lookup_join(distinct, large, ["_span"], "left_anti")
+        small = distinct if is_last else null_safe_join(distinct, large, ["_span"], "left_anti")
         yield _sort_spans(small, buckets.up_to_row(["_span"]), tiles)
         if is_last:
             return
-        rows = lookup_join(distinct, large, ["_span"], "left_semi")
+        rows = null_safe_join(distinct, large, ["_span"], "left_semi")
         finer = OrderedBuckets.of(rows, ["_span"], buckets.order, row_count)
         bucketed = finer.assign(rows)
         sized = summarize(bucketed, [*finer.bucket_keys, "_before", "_total"], _size="sum(_size)")
@@ -151,7 +151,8 @@ def _narrow_spans(distinct: DataFrame, buckets: OrderedBuckets, tiles: int) -> I
         parts = _with_tile(derive(sized, _before=before), tiles).selectExpr(
             *finer.bucket_keys, "_before", "tile", "monotonically_increasing_id() AS _part"
         )
-        placed = lookup_join(bucketed.drop("_before"), parts, finer.bucket_keys, "inner")
+        known = materialize(parts)
+        placed = null_safe_join(bucketed.drop("_before"), known, finer.bucket_keys, "inner")
         yield derive(placed.where("tile IS NOT NULL"), _copies="_size")
         distinct = derive(placed.where("tile IS NULL"), _span="_part").select(*columns)
         previous = row_count

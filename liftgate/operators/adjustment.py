@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from liftgate.distributed.blocks import per_summary
-from liftgate.distributed.joins import lookup_join
+from liftgate.distributed.checkpoints import materialize
+from liftgate.distributed.joins import null_safe_join
 from liftgate.distributed.regression import (
     as_struct,
     entropy,
@@ -41,7 +42,7 @@ def assignment_predictability(
     base = entropy("(group_hits / group_rows)")
     slopes = f"slice(coefficients, 2, {len(features)})"
     informed = f"exists({slopes}, slope -> slope != 0)"
-    return fit_logistic(rows, keys, "treated", features).rows.selectExpr(
+    return fit_logistic(rows, keys, "treated", features).selectExpr(
         *keys,
         "group_rows AS n_rows",
         f"IF({informed}, least(loss / group_rows, {base}), {base}) AS log_loss",
@@ -99,9 +100,9 @@ def exposure_adjusted_effect(
     )
     rows = standardize(flags, scales, features, keys)
     models = fit_logistic(rows.where("treated"), keys, "exposed", features)
-    slopes = models.narrow(*keys, f"{as_struct('coefficients', features)} AS model")
+    slopes = models.selectExpr(*keys, f"{as_struct('coefficients', features)} AS model")
     controls = derive(
-        lookup_join(rows.where("NOT treated"), slopes, keys, "inner"),
+        null_safe_join(rows.where("NOT treated"), slopes, keys, "inner"),
         weight=logistic(linear_predictor("model", features)),
     )
     rates = summarize(
@@ -123,7 +124,7 @@ def rebalanced_lift(
     """
     means = summarize(fact, keys, **{f"_mean_{f}": f"avg({finite(f)})" for f in features})
     marks = (f"IF({finite(f)} > _mean_{f}, {1 << bit}, 0)" for bit, f in enumerate(features))
-    marked = derive(lookup_join(fact, means, keys, "inner"), cell=" + ".join(marks))
+    marked = derive(null_safe_join(fact, materialize(means), keys, "inner"), cell=" + ".join(marks))
     cells = summarize(marked, [*keys, "cell"], **sums(CONVERSION_HITS)).where(BOTH_ARMS)
     tables = summarize(
         cells,

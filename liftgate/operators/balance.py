@@ -10,7 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.joins import lookup_join
+from liftgate.distributed.checkpoints import materialize
+from liftgate.distributed.joins import null_safe_join
 from liftgate.distributed.ordering import sorted_spans
 from liftgate.functions.distributions import lift_variance
 from liftgate.functions.sql import array, derive, double, fan_out, finite, summarize, text
@@ -236,9 +237,10 @@ def feature_distribution_distance(
 
     reached = derive(spans, reached=f"max({gap(*arms)}) OVER ({whole})")
     widest = f"greatest({gap(*arms)}, {gap('control', '0')}, {gap('0', 'treatment')})"
+    promising = materialize(reached.where(f"{widest} >= reached"))
     so_far = f"OVER ({whole}, _span ORDER BY feature_value)"
     walked = derive(
-        lookup_join(steps, reached.where(f"{widest} >= reached"), [*group, "_span"], "inner"),
+        null_safe_join(steps, promising, [*group, "_span"], "inner"),
         gap=gap(*(f"sum(step_{arm}) {so_far}" for arm in arms)),
     )
     return summarize(walked, [*group, *ARM_SIZES], ks_distance="max(gap)")

@@ -11,8 +11,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.checkpoints import measure
-from liftgate.distributed.joins import lookup_join
+from liftgate.distributed.checkpoints import materialize
+from liftgate.distributed.joins import null_safe_join
 from liftgate.functions.sql import array, derive, struct, summarize
 from liftgate.operators.balance import arm_statistics, combine_arms, merge_arm_statistics
 from liftgate.operators.decisions import experiment_results
@@ -64,13 +64,13 @@ def decision_history(
 
 def _versions(raw: DataFrame, revisions: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Raw rows as they stood from the week ``since`` up to the week ``until``."""
-    timelines = measure(_timelines(revisions))
+    timelines = materialize(_timelines(revisions))
     loaded = raw.selectExpr(*MEMBER, *FEATURES, *FLAGS, f"{_week('loaded_at')} AS since")
-    revised = lookup_join(loaded, timelines.narrow(*MEMBER), MEMBER, "left_semi")
+    revised = null_safe_join(loaded, timelines.select(*MEMBER), MEMBER, "left_semi")
     # Until a revised user's first row is loaded, a row without features stands in for it.
     first_loads = summarize(revised, MEMBER, until="min(since)")
-    stand_ins = timelines.rows.join(first_loads, [*MEMBER], "left")
-    rows = lookup_join(loaded, timelines, MEMBER).unionByName(
+    stand_ins = timelines.join(first_loads, [*MEMBER], "left")
+    rows = null_safe_join(loaded, timelines, MEMBER).unionByName(
         derive(stand_ins, since="timeline[0].week"), allowMissingColumns=True
     )
     listed = with_first_exclusion(rows, exclusions, f"coalesce({_week('flagged_at')}, {_ALWAYS})")

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.joins import lookup_join
+from liftgate.distributed.checkpoints import materialize
+from liftgate.distributed.joins import null_safe_join
 from liftgate.functions.distributions import lift_variance, normal_two_sided_tail
 from liftgate.functions.sql import derive, double, nan_as_null, or_default, summarize
 from liftgate.policy import DEFAULT_POLICY, Z_95, Policy
@@ -60,7 +61,7 @@ def validate_counts(
     All rows of an experiment that stands more than once get the problem ``repeated_experiment``.
     """
     repeated = summarize(counts, keys, _repeated="count(*) > 1").where("_repeated")
-    checked = lookup_join(_check_totals(counts, policy), repeated, keys)
+    checked = null_safe_join(_check_totals(counts, policy), materialize(repeated), keys)
     flagged = derive(checked, problem="IF(_repeated, 'repeated_experiment', problem)")
     return flagged.drop("_repeated")
 

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.checkpoints import Measured, checkpoint, measure
+from liftgate.distributed.checkpoints import checkpoint
 from liftgate.distributed.iteration import iterate
-from liftgate.distributed.joins import lookup_join
+from liftgate.distributed.joins import null_safe_join
 from liftgate.distributed.ordering import OrderedBuckets
 from liftgate.functions.distributions import chi_square_tail
 from liftgate.functions.sql import derive, double, fan_out, summarize
@@ -34,7 +34,7 @@ def segment_heterogeneity(results: DataFrame, keys: Sequence[str] = EXPERIMENT)
     pooled = summarize(
         lifts, keys, segments="count(*)", pooled_lift="sum(weight * conversion_lift) / sum(weight)"
     )
-    compared = lookup_join(lifts, pooled.where("segments > 1"), keys, "inner")
+    compared = null_safe_join(lifts, pooled.where("segments > 1"), keys, "inner")
     spread = summarize(
         derive(compared, gap="conversion_lift - pooled_lift"),
         [*keys, "segments", "pooled_lift"],
@@ -54,8 +54,8 @@ def segment_false_discovery(results: DataFrame, rate: float = 0.05) -> DataFrame
     all segments. A ``discovery`` keeps the overall false discovery rate within ``rate``.
     """
     exploratory = results.where("is_exploratory").select("segment_row_id", *EXPERIMENT, "p_value")
-    tests = measure(exploratory).narrow("*", where="p_value IS NOT NULL")
-    memberships = tests.rows.selectExpr(
+    tests = checkpoint(exploratory).where("p_value IS NOT NULL")
+    memberships = tests.selectExpr(
         "p_value",
         fan_out(
             [
@@ -65,11 +65,12 @@ def segment_false_discovery(results: DataFrame, rate: float = 0.05) -> DataFrame
         ),
     )
     families = ["overall", "experiment_id"]
-    q_values = measure(_benjamini_hochberg(memberships, families, 2 * tests.row_count))
-    own = q_values.narrow(*EXPERIMENT, "p_value", "q_value AS q_in_experiment", where="NOT overall")
-    overall = q_values.narrow("p_value", "q_value AS q_overall", where="overall")
-    adjusted = lookup_join(tests.rows, own, [*EXPERIMENT, "p_value"])
-    adjusted = lookup_join(adjusted, overall, ["p_value"])
+    q_values = checkpoint(_benjamini_hochberg(memberships, families, 2 * tests.count()))
+    in_experiment = q_values.where("NOT overall")
+    own = in_experiment.selectExpr(*EXPERIMENT, "p_value", "q_value AS q_in_experiment")
+    overall = q_values.where("overall").selectExpr("p_value", "q_value AS q_overall")
+    adjusted = null_safe_join(tests, own, [*EXPERIMENT, "p_value"])
+    adjusted = null_safe_join(adjusted, overall, ["p_value"])
     return derive(adjusted, discovery=f"q_overall <= {double(rate)}")
 
 
@@ -106,7 +107,7 @@ def shrunken_lifts(results: DataFrame, group: str = "advertiser") -> DataFrame:
     )
     fitted = iterate(start, lambda state: _variance_step(lifts, state, group))
     kept = "between_variance / (between_variance + noise)"
-    return lookup_join(lifts, fitted, [group]).selectExpr(
+    return null_safe_join(lifts, fitted, [group]).selectExpr(
         "experiment_id",
         group,
         "conversion_lift",
@@ -116,7 +117,7 @@ def shrunken_lifts(results: DataFrame, group: str = "advertiser") -> DataFrame:
     )
 
 
-def _variance_step(lifts: DataFrame, state: Measured, group: str) -> DataFrame:
+def _variance_step(lifts: DataFrame, state: DataFrame, group: str) -> DataFrame:
     """One Newton step toward ``1 / Q = 1 / (k - 1)``.
 
     ``1 / Q`` is concave and nearly linear in the variance, so the steps approach the root from
@@ -124,7 +125,7 @@ def _variance_step(lifts: DataFrame, state: Measured, group: str) -> DataFrame:
     of the weight ``w`` and the residual ``r`` from the last pooled lift, as their names spell out.
     """
     weighted = derive(
-        lookup_join(lifts, state, [group], "inner"),
+        null_safe_join(lifts, state, [group], "inner"),
         w="1 / (noise + between_variance)",
         r="conversion_lift - pooled_lift",
     )

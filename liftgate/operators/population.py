@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.joins import lookup_join
+from liftgate.distributed.joins import null_safe_join
 from liftgate.functions.sql import (
     aliased,
     array,
@@ -76,13 +76,14 @@ def user_fact(
 
     Without a population this is a projection. A population also says which ``variant`` a user is
     in, and ``treatment_flag`` is reset to agree. A user whom it lists twice is not multiplied, and
-    is a control if listed as one. Rows without an id belong to no population.
+    is a control if listed as one. Rows without an id belong to no population. The result is one
+    lazy plan, in which Spark broadcasts a small population or splits the rows of a hot user.
     """
     if population is not None:
         user = [*keys, "user_id"]
         eligible = population.where("is_in_analysis AND user_id IS NOT NULL")
         arms = summarize(eligible, user, _flag="min(bigint(variant <=> 'Treatment'))")
-        included = lookup_join(staged, arms, user, "inner")
+        included = null_safe_join(staged, arms, user, "inner")
         staged = derive(included, treatment_flag="_flag").drop("_flag")
     return staged.selectExpr(*fact_columns(staged.columns, keys))
 
@@ -133,7 +134,7 @@ def with_first_exclusion(rows: DataFrame, exclusions: DataFrame, listing: str) -
         _by_experiment=f"map_from_entries({named})",
     )
     first = "least(_everywhere, try_element_at(_by_experiment, experiment_id))"
-    listed = lookup_join(rows, per_user, ["user_id"])
+    listed = null_safe_join(rows, per_user, ["user_id"])
     return derive(listed, exclusion=first).drop("_everywhere", "_by_experiment")
 
 

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from liftgate.distributed.joins import lookup_join
 from liftgate.functions.sql import array, derive, fan_out, identifier, struct, summarize, text
 from liftgate.operators.population import CONVERTED, EXPOSED, TREATED
 from liftgate.operators.staging import STAGED_FLAGS
@@ -114,7 +113,7 @@ def flag_consistency_audit(fact: DataFrame, registry: DataFrame) -> DataFrame:
     any_null = " OR ".join(f"{flag} IS NULL" for flag in STAGED_FLAGS)
     any_other = " OR ".join(f"{flag} NOT IN (0, 1)" for flag in STAGED_FLAGS)
     return summarize(
-        lookup_join(fact, periods, EXPERIMENT),
+        fact.join(periods, "experiment_id", "left"),
         EXPERIMENT,
         is_registered="count(registered) > 0",
         n_rows="count(*)",

@@ -6,8 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.checkpoints import measure
-from liftgate.distributed.joins import lookup_join
 from liftgate.functions.sql import cleaned, derive, or_default, summarize, text
 from liftgate.operators.balance import experiment_statistics
 from liftgate.operators.decisions import (
@@ -133,15 +131,15 @@ def portfolio_summary(
     fact: DataFrame, registry: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Experiments, users, decisions and the winners' gains, per team and as team ``ALL``."""
-    teams = measure(registry.selectExpr("experiment_id", f"{cleaned('team')} AS owner"))
+    teams = registry.selectExpr("experiment_id", f"{cleaned('team')} AS owner")
     rollup = f"explode(array({or_default('owner', 'unassigned')}, 'ALL')) AS team"
-    experiments = _assessed(fact, policy).join(teams.rows, "experiment_id", "left").selectExpr(
+    experiments = _assessed(fact, policy).join(teams, "experiment_id", "left").selectExpr(
         rollup,
         "problem IS NOT NULL AS set_aside",
         "IF(problem IS NULL, rule_no, NULL) AS rule_no",
         "conversion_lift * n_treatment AS gain",
     )
-    users = lookup_join(fact.where("user_id IS NOT NULL"), teams, EXPERIMENT)
+    users = fact.where("user_id IS NOT NULL").join(teams, "experiment_id", "left")
     reached = users.selectExpr(rollup, "user_id").distinct()
     overall = fact.sparkSession.sql("SELECT 'ALL' AS team, bigint(NULL) AS user_id")
     decision = decision_of("rule_no")

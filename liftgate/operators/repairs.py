@@ -6,8 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.checkpoints import Measured, checkpoint
-from liftgate.distributed.joins import lookup_join
+from liftgate.distributed.joins import null_safe_join
 from liftgate.functions.sql import derive, summarize
 from liftgate.operators.population import variant_of
 from liftgate.sources.schemas import FLAGS, MEMBER
@@ -38,7 +37,7 @@ def one_row_per_user(raw: DataFrame, row_id: str = FILE_POSITION) -> DataFrame:
     """
     usable = derive(raw.where(_USABLE), _rank=f"struct({', '.join(_PRECEDENCE)}, {row_id} AS id)")
     users = summarize(usable, MEMBER, _rows="count(*)", _conflict=_IN_BOTH_ARMS, _best="max(_rank)")
-    joined = lookup_join(usable, users.where("_rows > 1"), MEMBER)
+    joined = null_safe_join(usable, users.where("_rows > 1"), MEMBER)
     judged = joined.where("_rows IS NULL OR _conflict OR _rank = _best").selectExpr(
         *raw.columns,
         "IF(_conflict, 'in_both_arms', NULL) AS reason",
@@ -57,24 +56,19 @@ def latest_revisions(revisions: DataFrame, keys: Sequence[str] = MEMBER) -> Data
     return latest.select(*keys, *(f"latest.{column}" for column in columns))
 
 
-def revised_rows(users: DataFrame, latest: Measured) -> DataFrame:
-    """The rows that the users in :func:`latest_revisions` should have, with their ``row_state``.
+def apply_revisions(users: DataFrame, latest: DataFrame) -> DataFrame:
+    """The users after the :func:`latest_revisions`, each row with its ``row_state``.
 
-    A known user's rows take the new flags and keep their features. An unknown user gets one row
-    without features. A withdrawn user gets none.
+    A known user's rows are ``updated``: they take the new flags and keep their features. An unknown
+    user gets one ``inserted`` row without features, and a withdrawn user has none.
     """
-    kept = latest.narrow(*MEMBER, *FLAGS, where="NOT is_deleted")
-    was_inserted = "row_state = 'inserted'" if "row_state" in users.columns else "false"
-    updated = derive(
-        lookup_join(users.drop(*FLAGS), kept, MEMBER, "inner"),
-        row_state=f"IF({was_inserted}, 'inserted', 'updated')",
+    changes = latest.selectExpr(*MEMBER, f"struct(is_deleted, {', '.join(FLAGS)}) AS _revision")
+    known = derive(
+        null_safe_join(users, changes, MEMBER).where("_revision.is_deleted IS NOT TRUE"),
+        **{flag: f"IF(_revision IS NULL, {flag}, _revision.{flag})" for flag in FLAGS},
+        row_state="IF(_revision IS NULL, 'unchanged', 'updated')",
     )
-    updated = checkpoint(updated)
-    inserted = kept.rows.join(updated.select(*MEMBER).distinct(), list(MEMBER), "left_anti")
-    return updated.unionByName(derive(inserted, row_state="'inserted'"), allowMissingColumns=True)
-
-
-def apply_revisions(users: DataFrame, latest: Measured) -> DataFrame:
-    """All users as they are after the revisions, without storing them."""
-    untouched = lookup_join(users, latest.narrow(*MEMBER), MEMBER, "left_anti")
-    return untouched.unionByName(revised_rows(users, latest).select(*users.columns))
+    staying = latest.where("NOT is_deleted").select(*MEMBER, *FLAGS)
+    matched = null_safe_join(users.select(*MEMBER), staying, MEMBER, "left_semi").distinct()
+    inserted = derive(null_safe_join(staying, matched, MEMBER, "left_anti"), row_state="'inserted'")
+    return known.drop("_revision").unionByName(inserted, allowMissingColumns=True)

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.joins import lookup_join
+from liftgate.distributed.checkpoints import materialize
+from liftgate.distributed.joins import null_safe_join
 from liftgate.distributed.tiles import tile_rows, tile_totals
 from liftgate.functions.sql import array, derive, fan_out, finite, is_finite, pick, summarize, text
 from liftgate.operators.balance import PERCENTILE_ACCURACY
@@ -150,7 +151,7 @@ def approx_segment_counts(
     thirds = f"percentile_approx({feature}, array(1 / 3, 2 / 3), {PERCENTILE_ACCURACY})"
     cuts = summarize(rows, keys, low_cut=f"{thirds}[0]", high_cut=f"{thirds}[1]")
     placed = derive(
-        lookup_join(rows, cuts, keys, "inner"),
+        null_safe_join(rows, materialize(cuts), keys, "inner"),
         tile=f"1 + int({feature} > low_cut) + int({feature} > high_cut)",
     )
     filled = summarize(placed, [*keys, "low_cut", "high_cut", "tile"], **sums(CONVERSION_HITS))

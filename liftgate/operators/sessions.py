@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.checkpoints import measure
-from liftgate.distributed.joins import lookup_join
+from liftgate.distributed.checkpoints import checkpoint
+from liftgate.distributed.joins import null_safe_join
 from liftgate.functions.sql import HOUR_MICROS, derive, fan_out, summarize, text
 from liftgate.operators.counts import BOTH_ARMS, per_arm, sums
 from liftgate.operators.events import valid_events
@@ -32,11 +32,11 @@ def user_activity(
     """
     gap = gap_minutes * HOUR_MICROS // 60
     users = members(fact, start="min(unix_micros(assigned_at))")
-    assigned = measure(users.where("start IS NOT NULL"))
+    assigned = checkpoint(users.where("start IS NOT NULL"))
     delivered = valid_events(events, ["visit", "conversion"]).selectExpr(
         "event_id", *MEMBER, "event_type", "unix_micros(occurred_at) AS instant"
     )
-    timed = lookup_join(delivered.distinct(), assigned.narrow(*MEMBER, "start"), MEMBER, "inner")
+    timed = null_safe_join(delivered.distinct(), assigned.drop("variant"), MEMBER, "inner")
     counted = timed.where(f"instant >= start AND instant < start + {hours * HOUR_MICROS}")
     slots = summarize(
         derive(counted, slot=f"(instant - start) DIV {gap}"),
@@ -49,7 +49,7 @@ def user_activity(
     pause = "began - lag(ended) OVER (PARTITION BY experiment_id, user_id ORDER BY slot)"
     opened = derive(slots, sessions=f"int(coalesce({pause} > {gap}, true))")
     active = summarize(opened, MEMBER, **{name: f"sum({name})" for name in _ACTIVITY})
-    return assigned.rows.drop("start").join(active, [*MEMBER], "left").fillna(0, _ACTIVITY)
+    return assigned.drop("start").join(active, [*MEMBER], "left").fillna(0, _ACTIVITY)
 
 
 def session_metric_lifts(activity: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Rolling a change out to only those users whom it helps, without breaching the guardrail."""
+"""Rolling a change out by a linear score of whom it helps, without breaching the guardrail."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.checkpoints import measure
-from liftgate.distributed.joins import lookup_join
+from liftgate.distributed.checkpoints import materialize
+from liftgate.distributed.joins import null_safe_join
 from liftgate.distributed.regression import (
     as_struct,
     feature_scales,
@@ -40,7 +40,7 @@ MIN_Z = 1.645
 _LEARN, _CHOOSE, _CONFIRM = range(3)
 
 
-def targeted_rollout_policy(
+def scored_rollout_policy(
     fact: DataFrame,
     registry: DataFrame,
     policy: Policy = DEFAULT_POLICY,
@@ -65,17 +65,17 @@ def targeted_rollout_policy(
     ``nobody``. Its rule is given by ``intercept``, ``weights`` and ``centres``.
     """
     scales = feature_scales(fact, features, EXPERIMENT)
-    experiments = measure(with_registered_policy(scales, registry, policy))
+    experiments = materialize(with_registered_policy(scales, registry, policy))
     dealt = fact.selectExpr("*", computed_once(role=fold_of(3, features)))
     rows = standardize(dealt, experiments, features, EXPERIMENT)
-    models = measure(_uplift_models(rows.where(f"role = {_LEARN}"), features))
-    held_out = lookup_join(rows.where(f"role != {_LEARN}"), models, EXPERIMENT)
-    outcomes = _candidate_outcomes(held_out, features).join(experiments.rows, "experiment_id")
+    models = materialize(_uplift_models(rows.where(f"role = {_LEARN}"), features))
+    held_out = null_safe_join(rows.where(f"role != {_LEARN}"), models, EXPERIMENT)
+    outcomes = _candidate_outcomes(held_out, features).join(experiments, "experiment_id")
     decided = registered_decisions(fact, registry, policy, features)
     is_valid = (decided["decision"] != DECISIONS["investigate_data"]).alias("is_valid")
     gates = decided.select(*EXPERIMENT, "srm_status", "balance_status", is_valid)
-    choices = experiments.rows
-    for findings in _choose(outcomes), models.rows, gates:
+    choices = experiments
+    for findings in _choose(outcomes), models, gates:
         choices = choices.join(findings, "experiment_id", "left")
     return _report(choices, features)
 
@@ -83,13 +83,13 @@ def targeted_rollout_policy(
 def apply_rollout_policy(
     users: DataFrame, policies: DataFrame, features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """Add ``treat``: whether the experiment's :func:`targeted_rollout_policy` has the user."""
+    """Add ``treat``: whether the experiment's :func:`scored_rollout_policy` has the user."""
     rule = ["intercept", "weights", "centres"]
     score = " + ".join(
         f"weights[{i}] * coalesce({finite(feature)} - centres[{i}], 0)"
         for i, feature in enumerate(features)
     )
-    ruled = lookup_join(users, policies.select(*EXPERIMENT, *rule), EXPERIMENT)
+    ruled = null_safe_join(users, materialize(policies.select(*EXPERIMENT, *rule)), EXPERIMENT)
     return derive(ruled, treat=f"coalesce(intercept + {score} > 0, false)").drop(*rule)
 
 

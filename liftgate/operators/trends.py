@@ -19,10 +19,11 @@ from liftgate.sources.schemas import COUNTS, EXPERIMENT
 EXPERIMENT_DAY = (*EXPERIMENT, "assigned_day")
 
 
-def daily_arm_counts(fact: DataFrame) -> DataFrame:
+def daily_arm_counts(fact: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """The six counts per experiment and day. A row without an assignment time goes by its load."""
     days = derive(fact, assigned_day=utc_date("coalesce(assigned_at, loaded_at)"))
-    return summarize(days, EXPERIMENT_DAY, **sums(FLAG_SUMS), last_loaded_at="max(loaded_at)")
+    keys = [*EXPERIMENT_DAY, *also_by]
+    return summarize(days, keys, **sums(FLAG_SUMS), last_loaded_at="max(loaded_at)")
 
 
 def add_daily_counts(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.joins import lookup_join
+from liftgate.distributed.checkpoints import materialize
+from liftgate.distributed.joins import null_safe_join
 from liftgate.distributed.regression import fit_logistic, standardize_overall
 from liftgate.functions.distributions import logistic
 from liftgate.functions.sql import (
@@ -63,7 +64,7 @@ def uplift_scores(fact: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
         shared = f"IF(fold = 0, {log_odds[2 + arm]}, {log_odds[arm]})"
         return logistic(f"{shared} + coalesce(shift_{arm}, 0)")
 
-    shifted = lookup_join(rows, shifts, [*EXPERIMENT, "fold"])
+    shifted = null_safe_join(rows, materialize(shifts), [*EXPERIMENT, "fold"])
     return derive(shifted, chance_0=chance(0), chance_1=chance(1)).selectExpr(
         "experiment_id",
         "user_id",

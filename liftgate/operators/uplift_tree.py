@@ -1,169 +1,55 @@
-"""Readable feature rules whose users respond differently, found and confirmed on separate users.
-
-This is an honest causal tree (Athey and Imbens, 2016) per experiment. All trees grow together, a
-level per scan, from histograms of the counts over a few candidate cuts per feature. Nodes are
-numbered as in a heap: 1 is the root, and node ``n`` splits into ``2n`` (at most the cut) and
-``2n + 1`` (above it, or missing).
-"""
+"""Readable feature rules whose users respond differently, found and confirmed on separate users."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.checkpoints import measure
-from liftgate.distributed.joins import lookup_join
-from liftgate.functions.distributions import rate_variance
-from liftgate.functions.sql import array, derive, double, finite, pick, summarize
-from liftgate.operators.balance import PERCENTILE_ACCURACY
-from liftgate.operators.counts import CONVERSION_COUNTS, CONVERSION_HITS, sums
+from liftgate.functions.sql import derive, double, summarize
+from liftgate.operators.counts import CONVERSION_COUNTS, CONVERSION_HITS
 from liftgate.operators.inference import lift_interval
-from liftgate.operators.population import fold_of
+from liftgate.operators.rule_trees import HELD_OUT, Growth, contrast, grow, lift, route, rule_text
 from liftgate.policy import Z_95
 from liftgate.sources.schemas import EXPERIMENT, FEATURES
 
-FALSE_SPLIT_CHANCE = 0.05
-
-_NO_SPLITS = "CAST(map() AS map<int, struct<feature: int, cut: double>>)"
+DEFAULT_GROWTH = Growth()
 
 
 def uplift_tree_segments(
-    fact: DataFrame,
-    features: Sequence[str] = FEATURES,
-    depth: int = 2,
-    bins: int = 8,
-    min_arm_rows: int = 25,
-    min_z: float | None = None,
+    fact: DataFrame, features: Sequence[str] = FEATURES, growth: Growth = DEFAULT_GROWTH
 ) -> DataFrame:
-    """One row per leaf, with its ``rule`` as a SQL condition. An experiment's leaves cover it.
-
-    Half of the users find the rules, and give ``discovery_users`` and the flattering
-    ``discovery_lift``. The counts, lift and interval come from the other half. There,
-    ``contrast_z`` tests the leaf's lift against the rest of the experiment's, and ``confirmed``
-    says that it differs at the 95% level in the direction that was found.
+    """One row per ``rule``. An experiment's rules cover each of its rows exactly once.
 
-    Args:
-        fact: The user fact.
-        features: The features to split on.
-        depth: The most conditions in a rule.
-        bins: Each feature's candidate cuts lie between this many quantile bins.
-        min_arm_rows: The fewest discovery rows in each arm of a leaf.
-        min_z: The smallest z-score, of the difference between its two lifts, that earns a split.
-            By default it is so high that all of a node's candidates together pass by chance at
-            most once in twenty times.
+    A rule is ``ALL`` or conditions like ``f3 <= 2.5 AND f0 > 1.0``, where a value that is not
+    finite lies below every cut. The training users find the rules, and give ``train_users`` and the
+    flattering ``train_lift``. The counts, the lift and its interval come from the held-out users,
+    as for any segment. There, ``contrast_z`` tests the rule's lift against the rest of the
+    experiment's, and ``confirmed`` says that it differs at the 95% level in the direction found.
     """
-    if min_z is None:
-        min_z = NormalDist().inv_cdf(1 - FALSE_SPLIT_CHANCE / 2 / (len(features) * (bins - 1)))
-    rows = derive(fact, discovers=f"{fold_of(2, features)} = 0")
-    discovery = rows.where("discovers")
-    shares = array(double(step / bins) for step in range(1, bins))
-    cuts = array(
-        f"percentile_approx({finite(f)}, {shares}, {PERCENTILE_ACCURACY})" for f in features
-    )
-    trees = measure(summarize(discovery, EXPERIMENT, cuts=cuts, splits=_NO_SPLITS))
-    for level in range(depth):
-        placed = _route(lookup_join(discovery, trees, EXPERIMENT, "inner"), features, level)
-        histogram = _histogram(placed.where(f"node >= {2**level}"), features, bins)
-        found = _best_splits(histogram, min_arm_rows, min_z)
-        grown = derive(
-            trees.rows.join(found, "experiment_id", "left"),
-            splits="coalesce(map_concat(splits, new), splits)",
-        )
-        trees = measure(grown.drop("new"))
-
-    splits = trees.narrow("experiment_id", "splits")
+    trees = grow(fact.where(f"NOT {HELD_OUT}"), ["conv"], features, growth).trees
     leaves = summarize(
-        _route(lookup_join(rows, splits, EXPERIMENT), features, depth),
+        route(fact.join(trees, "experiment_id", "left"), features, growth.depth),
         [*EXPERIMENT, "node"],
-        **{n: f"sum(IF(discovers, 0, {hit}))" for n, hit in CONVERSION_HITS.items()},
-        **{f"seen_{n}": f"sum(IF(discovers, {hit}, 0))" for n, hit in CONVERSION_HITS.items()},
+        **{n: f"sum(IF({HELD_OUT}, {hit}, 0))" for n, hit in CONVERSION_HITS.items()},
+        **{f"seen_{n}": f"sum(IF({HELD_OUT}, 0, {hit}))" for n, hit in CONVERSION_HITS.items()},
     )
     counts = [prefix + count for prefix in ("", "seen_") for count in CONVERSION_COUNTS]
     compared = derive(
         leaves, **{f"rest_{n}": f"sum({n}) OVER (PARTITION BY experiment_id) - {n}" for n in counts}
     )
-    direction = f"sign({_lift('seen_')} - {_lift('rest_seen_')})"
-    return lift_interval(compared.join(splits.rows, "experiment_id", "left")).selectExpr(
+    direction = f"sign({lift('seen_')} - {lift('rest_seen_')})"
+    flat = "standard_error = 0 AND conversion_lift = 0"
+    return lift_interval(compared.join(trees, "experiment_id", "left")).selectExpr(
         "experiment_id",
-        "node AS leaf_id",
-        f"{_rule(features, depth)} AS rule",
-        "seen_n_control + seen_n_treatment AS discovery_users",
-        f"{_lift('seen_')} AS discovery_lift",
+        f"{rule_text('node', features, growth.depth)} AS rule",
+        "true AS is_exploratory",
+        f"{lift('seen_')} AS train_lift",
         *CONVERSION_COUNTS,
         "conversion_lift",
-        "standard_error",
-        "ci_lower",
-        "ci_upper",
-        f"{_contrast('', 'rest_')} AS contrast_z",
+        *(f"IF({flat}, 0D, {bound}) AS {bound}" for bound in ("ci_lower", "ci_upper")),
+        "node AS leaf_id",
+        "seen_n_control + seen_n_treatment AS train_users",
+        f"{contrast('', 'rest_')} AS contrast_z",
         f"coalesce(contrast_z * {direction} > {double(Z_95)}, false) AS confirmed",
     )
-
-
-def _route(rows: DataFrame, features: Sequence[str], levels: int) -> DataFrame:
-    """Add the ``node`` that each row reaches in its tree's first ``levels``."""
-    split = "try_element_at(splits, node)"
-    value = " ".join(f"WHEN {number} THEN {name}" for number, name in enumerate(features))
-    side = f"IF(CASE split.feature {value} END <= split.cut, 0, 1)"
-    child = f"IF(split IS NULL, node, 2 * node + {side})"
-    placed = derive(rows, node="1")
-    for _ in range(levels):
-        placed = derive(derive(placed, split=split), node=child)
-    return placed
-
-
-def _histogram(placed: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
-    """Counts per node, feature and the lowest candidate ``cut`` at or above the value, if any."""
-    values = placed.selectExpr("*", f"posexplode({array(features)}) AS (feature, value)")
-    lowest = " ".join(f"WHEN value <= own[{i}] THEN own[{i}]" for i in range(bins - 1))
-    binned = values.selectExpr("*", "cuts[feature] AS own", f"CASE {lowest} END AS cut")
-    return summarize(binned, [*EXPERIMENT, "node", "feature", "cut"], **sums(CONVERSION_HITS))
-
-
-def _best_splits(histogram: DataFrame, min_arm_rows: int, min_z: float) -> DataFrame:
-    """Per experiment, the ``new`` splits by node: those that set the lifts furthest apart."""
-    feature = "PARTITION BY experiment_id, node, feature"
-    low = {n: f"sum({n}) OVER ({feature} ORDER BY cut NULLS LAST)" for n in CONVERSION_COUNTS}
-    sides = derive(
-        histogram.repartition("experiment_id"),
-        **{f"low_{n}": below for n, below in low.items()},
-        **{f"high_{n}": f"sum({n}) OVER ({feature}) - {below}" for n, below in low.items()},
-    )
-    smallest_arm = "least(low_n_control, low_n_treatment, high_n_control, high_n_treatment)"
-    large = sides.where(f"{smallest_arm} >= {max(min_arm_rows, 1)}")
-    strong = derive(large, z=f"abs({_contrast('low_', 'high_')})").where(f"z >= {double(min_z)}")
-    strongest = "min_by(struct(feature, cut), struct(-z, feature, cut))"
-    best = summarize(strong, [*EXPERIMENT, "node"], split=strongest)
-    return summarize(best, EXPERIMENT, new="map_from_entries(collect_list(struct(node, split)))")
-
-
-def _lift(prefix: str) -> str:
-    rate = "try_divide({0}conv_{1}, {0}n_{1})".format
-    return f"({rate(prefix, 'treatment')} - {rate(prefix, 'control')})"
-
-
-def _contrast(first: str, second: str) -> str:
-    """The z-score between the lifts of two sets of counts, named by their prefixes.
-
-    The variances use rates with one hit and one miss added (Agresti and Caffo, 2000), so that a
-    small arm without conversions does not look certain.
-    """
-    variances = (
-        rate_variance(f"(({prefix}conv_{arm} + 1) / ({prefix}n_{arm} + 2))", f"{prefix}n_{arm}")
-        for prefix in (first, second)
-        for arm in ("control", "treatment")
-    )
-    return f"({_lift(first)} - {_lift(second)}) / sqrt({' + '.join(variances)})"
-
-
-def _rule(features: Sequence[str], depth: int) -> str:
-    """The conditions on the way from the root to ``node``."""
-    conditions = []
-    for height in range(depth, 0, -1):
-        split = f"try_element_at(splits, shiftright(node, {height}))"
-        name, cut = pick(f"{split}.feature + 1", features), f"string({split}.cut)"
-        low = f"concat({name}, ' <= ', {cut})"
-        high = f"concat('(', {name}, ' > ', {cut}, ' OR ', {name}, ' IS NULL)')"
-        conditions.append(f"IF(getbit(node, {height - 1}) = 0, {low}, {high})")
-    return f"IF(node = 1, 'true', concat_ws(' AND ', {array(conditions)}))"

@@ -1,31 +1,31 @@
 """Keeping stored tables current as corrections and new loads arrive.
 
-These tables live in the ``live`` namespace. A step writes only the rows that it changes.
+These tables live in the ``live`` namespace. A step only appends, and only the rows that it changes.
 """
 
 from __future__ import annotations
 
 from itertools import pairwise
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.checkpoints import checkpoint, measure
-from liftgate.distributed.joins import lookup_join
-from liftgate.functions.sql import derive, extent, micros_between
+from liftgate.distributed.checkpoints import materialize
+from liftgate.functions.sql import derive, extent, period_number, struct, summarize
 from liftgate.operators.population import user_fact
 from liftgate.operators.readouts import experiment_readout
-from liftgate.operators.repairs import apply_revisions, latest_revisions, revised_rows
+from liftgate.operators.repairs import apply_revisions, latest_revisions
 from liftgate.operators.staging import stage_experiment
 from liftgate.operators.trends import EXPERIMENT_DAY, add_daily_counts, daily_arm_counts
 from liftgate.policy import DEFAULT_POLICY, Policy
-from liftgate.sources.partitioned import PartitionedTable
-from liftgate.sources.paths import literal
 from liftgate.sources.readers import read_source
-from liftgate.sources.schemas import EXPERIMENT, EXPERIMENT_SHARD, MEMBER, SCHEMAS, TIMES
-from liftgate.sources.tables import StoredTable
+from liftgate.sources.schemas import EXPERIMENT, EXPERIMENT_SHARD, SCHEMAS, TIMES
+from liftgate.sources.tables import PartitionedTable
+from liftgate.sources.user_store import read_experiments
 from liftgate.sources.warehouse import Warehouse
+from liftgate.streaming.runner import CATCH_UP, open_stream, start
+
+_USERS, _REVISIONS = "live.users", "live.applied_revisions"
+_FIRST_DECISIONS = "live.first_decisions"
 
 
 def revision_table(warehouse: Warehouse, name: str = "live.current_revisions") -> PartitionedTable:
@@ -35,97 +35,104 @@ def revision_table(warehouse: Warehouse, name: str = "live.current_revisions") -
 
 
 def revise_users(warehouse: Warehouse, source: str, revisions: DataFrame) -> DataFrame:
-    """Merge corrections, new users and withdrawals into ``live.users``, and return its rows.
+    """Merge corrections, new users and withdrawals into the stored users, and return those.
 
-    The first run fills the table from the raw files. The revisions in force are remembered in
-    ``live.applied_revisions``, so one that is merged again, or after a newer one, changes nothing.
-    A user who returns after their withdrawal was merged comes back without features.
+    The first run stores the users of the source. Their rows are never touched again: the revisions
+    are stored beside them, and :func:`revised_users` applies those in force. So the feed may come
+    in any pieces and any order, and a user who returns after a withdrawal still has their features.
     """
-    table = warehouse.table("live.users", MEMBER)
-    if not table.exists():
-        table.replace(derive(read_source(warehouse.spark, source), row_state="'unchanged'"))
-    in_force = _remember(revision_table(warehouse, "live.applied_revisions"), revisions)
-    latest = measure(in_force.join(revisions.select(*MEMBER).distinct(), [*MEMBER], "left_semi"))
-    touched = latest.rows.select(*EXPERIMENT).distinct()
-    candidates = lookup_join(table.read(), touched, EXPERIMENT, "left_semi")
-    table.replace_keys(latest.rows, revised_rows(candidates, latest))
-    return table.read()
+    if _USERS not in warehouse.datasets():
+        warehouse.save_table(_USERS, read_source(warehouse.spark, source))
+    revision_table(warehouse, _REVISIONS).append(latest_revisions(revisions))
+    return revised_users(warehouse)
+
+
+def revised_users(warehouse: Warehouse) -> DataFrame:
+    """The users as :func:`revise_users` has left them, each row with its ``row_state``."""
+    (users,) = warehouse.snapshot(_USERS)
+    return apply_revisions(users, revision_table(warehouse, _REVISIONS).read())
 
 
 def refresh_readout(
     warehouse: Warehouse, source: str, revisions: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Recompute only the revised experiments, and upsert or delete their stored results.
+    """Recompute only the revised experiments, and replace or withdraw their stored results.
 
-    The first run publishes the readout of the unrevised files as ``live.experiment_readout``, and
-    notes its decisions in ``live.first_decisions``. The feed may come in pieces, in any order: all
-    are kept in ``live.readout_revisions``. Returns the whole table, with that
-    ``previous_decision`` and whether the row has ever been ``refreshed``.
+    The first run publishes the readout of the unrevised source as ``live.experiment_readout``, and
+    notes its decisions. The feed may come in pieces, in any order: all are kept in
+    ``live.readout_revisions``. Of a source that is stored by experiment, later runs read only the
+    revised experiments' files. Returns the whole table, with that ``previous_decision`` and whether
+    the row has ever been ``refreshed``.
     """
-    raw = read_source(warehouse.spark, source)
-    table = warehouse.table("live.experiment_readout", EXPERIMENT)
-    first_decisions = warehouse.table("live.first_decisions")
-    if not first_decisions.exists():
-        published = table.replace(experiment_readout(user_fact(stage_experiment(raw)), policy))
-        first_decisions.replace(published.selectExpr(*EXPERIMENT, "decision AS previous_decision"))
-    known = revision_table(warehouse, "live.readout_revisions")
-    touched = measure(revisions.select(*EXPERIMENT).distinct())
-    latest = measure(lookup_join(_remember(known, revisions), touched, EXPERIMENT, "left_semi"))
-    users = apply_revisions(lookup_join(raw, touched, EXPERIMENT, "left_semi"), latest)
-    table.replace_keys(touched.rows, experiment_readout(user_fact(stage_experiment(users)), policy))
-    revised = derive(known.read().select(*EXPERIMENT).distinct(), refreshed="true")
-    compared = table.read().join(first_decisions.read(), "experiment_id", "left")
-    return compared.join(revised, "experiment_id", "left").fillna(False, "refreshed")
 
+    def readout(users: DataFrame) -> DataFrame:
+        return experiment_readout(user_fact(stage_experiment(users)), policy)
 
-def _remember(known: PartitionedTable, revisions: DataFrame) -> DataFrame:
-    """Store the revisions, and return all that are in force in the partitions that they went to."""
+    table = warehouse.keyed_table("live.experiment_readout", EXPERIMENT)
+    if _FIRST_DECISIONS not in warehouse.datasets():
+        table.upsert(derive(readout(read_source(warehouse.spark, source)), refreshed="false"), 0)
+        decisions = table.read().selectExpr(*EXPERIMENT, "decision AS previous_decision")
+        warehouse.save_table(_FIRST_DECISIONS, decisions)
+    touched = materialize(revisions.select(*EXPERIMENT).distinct())
+    users = read_experiments(warehouse.spark, source, touched)
+    known = revision_table(warehouse, "live.readout_revisions")
     known.append(latest_revisions(revisions))
-    return known.read(known.partitions_of(revisions))
+    in_force = known.read(known.partitions_of(touched)).join(touched, "experiment_id", "left_semi")
+    # An experiment that can no longer be analysed gets a row without a decision.
+    results = touched.join(readout(apply_revisions(users, in_force)), "experiment_id", "left")
+    _, last_version = extent(table.history(), "_version")
+    table.upsert(derive(results, refreshed="true"), (last_version or 0) + 1)
+    current = table.read().where("decision IS NOT NULL")
+    return current.join(*warehouse.snapshot(_FIRST_DECISIONS), "experiment_id", "left")
 
 
 def count_new_loads(warehouse: Warehouse, source: str, parts: int = 1) -> DataFrame:
     """Fold the files that have landed since the last run into ``live.daily_arm_counts``.
 
-    New files are first entered in ``live.load_ledger``, as ``parts`` loads split by ``loaded_at``.
-    A load's counts and the record that it is done are then one write. So every file counts once,
-    whenever it lands and however old its rows are, and a stopped run resumes where it was. A file
+    A file stream hands over each file once, whenever it lands and however old its rows are. The
+    new files are scanned once, and merged as ``parts`` successive loads split by ``loaded_at``.
+    ``live.finished_loads`` records how far that has come, and a stopped run resumes there. A file
     is known by its path, and must not change after it has landed.
     """
-    raw = read_source(warehouse.spark, source, also=TIMES)
-    table = warehouse.table("live.daily_arm_counts", EXPERIMENT_DAY)
-    for load in _all_loads(warehouse.table("live.load_ledger"), raw, parts):
-        if load["label"] in table.labels():
-            continue
-        counts = _daily_counts(_read_files(raw, load["files"]).where(load["condition"]))
+    table = warehouse.keyed_table("live.daily_arm_counts", EXPERIMENT_DAY)
+    finished = warehouse.keyed_table("live.finished_loads", ["batch", "last_hour"])
+
+    def fold_in(files: DataFrame, batch: int) -> None:
+        hourly = materialize(_hourly_counts(files))
+        earlier = hourly.drop("hour").limit(0)
         if table.exists():
-            new = checkpoint(counts)
-            stored = table.read().join(new, list(EXPERIMENT_DAY), "left_semi")
-            counts = add_daily_counts(new, stored)
-        table.upsert(counts, load["label"])
-    return table.read() if table.exists() else _daily_counts(raw.where("false"))
-
-
-def _all_loads(ledger: StoredTable, raw: DataFrame, parts: int) -> list[dict]:
-    """The ledger's loads, after entering those for the files that it does not hold yet."""
-    loads = ledger.read().toArrow().to_pylist() if ledger.exists() else []
-    files = sorted(set(raw.inputFiles()).difference(*(load["files"] for load in loads)))
-    first, last = extent(_read_files(raw, files), "unix_micros(loaded_at)")
+            stored = table.read(f"_version.batch < {batch}")
+            earlier = materialize(stored.join(hourly, [*EXPERIMENT_DAY], "left_semi"))
+        waiting = hourly
+        if finished.exists():
+            _, done = extent(finished.history().where(f"batch = {batch}"), "last_hour")
+            waiting = hourly if done is None else hourly.where(f"hour > {done}")
+        for begin, end in _spans_of_hours(waiting, parts):
+            load = hourly.where(f"hour >= {begin} AND hour < {end}")
+            totals = add_daily_counts(earlier, hourly.where(f"hour < {end}").drop("hour"))
+            # Totals only grow, so the greatest is the latest however a stopped run was split.
+            version = struct({"batch": f"{batch}L", "rows": "n_control + n_treatment"})
+            table.upsert(totals.join(load, [*EXPERIMENT_DAY], "left_semi"), version)
+            size = summarize(load, [], row_count="coalesce(sum(n_control + n_treatment), 0)")
+            finished.upsert(derive(size, batch=f"{batch}L", last_hour=f"{end - 1}L"), batch)
+
+    landed = open_stream(warehouse.spark, source, "experiment_users", CATCH_UP, also=TIMES)
+    start(landed, fold_in, table, CATCH_UP).query.awaitTermination()
+    if table.exists():
+        return table.read()
+    return _hourly_counts(warehouse.spark.createDataFrame([], landed.schema)).drop("hour")
+
+
+def _spans_of_hours(hourly: DataFrame, parts: int) -> list[tuple[int, int]]:
+    """Up to ``parts`` spans of near-equal length that cover the rows' hours, ends excluded."""
+    first, last = extent(hourly, "hour")
     if first is None:
-        return loads
-    edges = sorted({first + (last + 1 - first) * part // parts for part in range(parts + 1)})
-    spans = (micros_between("loaded_at", start, end - 1) for start, end in pairwise(edges))
-    new = [
-        {"label": f"load_{number}", "files": files, "condition": span}
-        for number, span in enumerate(spans, start=len(loads))
-    ]
-    ledger.append(raw.sparkSession.createDataFrame(pa.Table.from_pylist(new)), new[0]["label"])
-    return loads + new
-
-
-def _read_files(raw: DataFrame, uris: list[str]) -> DataFrame:
-    return raw.sparkSession.read.schema(raw.schema).parquet(*map(literal, map(unquote, uris)))
+        return []
+    edges = {first + (last + 1 - first) * part // parts for part in range(parts + 1)}
+    return list(pairwise(sorted(edges)))
 
 
-def _daily_counts(raw: DataFrame) -> DataFrame:
-    return daily_arm_counts(user_fact(stage_experiment(raw, keep=TIMES)))
+def _hourly_counts(raw: DataFrame) -> DataFrame:
+    """The daily counts per ``hour`` of loading. Rows without that time count as loaded in 1970."""
+    fact = user_fact(stage_experiment(raw, keep=TIMES))
+    return daily_arm_counts(derive(fact, hour=f"nvl({period_number('loaded_at', 1)}, 0)"), ["hour"])

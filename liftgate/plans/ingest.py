@@ -14,11 +14,12 @@ from liftgate.operators.staging import assign_user_ids, staged_columns, with_exp
 from liftgate.sources.landing import parse_lines
 from liftgate.sources.readers import read_source
 from liftgate.sources.schemas import FEATURES
-from liftgate.sources.tables import StoredTable
+from liftgate.sources.user_store import stacked_users, write_by_experiment
 from liftgate.sources.warehouse import View, Warehouse
 
 TRIAL_EXPORT = "exports.trial_users"
 RAW_USERS = "raw.experiment_users"
+ALL_USERS = "raw.all_users"
 
 
 class Sorted(NamedTuple):
@@ -44,19 +45,21 @@ def save_judged(
     """
     table = f"raw.judged_{name}"
     views = {
-        f"analytics.{name}": View(table, kept, "reason IS NULL"),
-        f"quarantine.{name}": View(table, [*rejected, "reason"], "reason IS NOT NULL"),
+        f"analytics.{name}": View([table], kept, "reason IS NULL"),
+        f"quarantine.{name}": View([table], [*rejected, "reason"], "reason IS NOT NULL"),
     }
-    warehouse.save_table(table, rows)
-    warehouse.save_views(name, views)
+    with warehouse.run() as run:
+        run.write(table, rows)
+        run.define(views)
     return Sorted(*map(warehouse.read, views))
 
 
 def split_export(
-    users: DataFrame, export: StoredTable, row_count: int, parts: int = 2, name: str = "part"
+    warehouse: Warehouse, users: DataFrame, row_count: int, parts: int = 2, name: str = "part"
 ) -> DataFrame:
-    """Replace ``export`` by the users numbered 1 to ``row_count``, one folder per range of ids."""
-    return export.replace(with_export_part(users, row_count, parts, name), partition_by=[name])
+    """Export the users numbered 1 to ``row_count``, one folder per range of ids."""
+    parted = with_export_part(users, row_count, parts, name)
+    return warehouse.save_table(TRIAL_EXPORT, parted, [name])
 
 
 def export_trial(warehouse: Warehouse, source: str) -> DataFrame:
@@ -65,7 +68,7 @@ def export_trial(warehouse: Warehouse, source: str) -> DataFrame:
     row_count = extract.count()
     cleaned = derive(extract, **{feature: nan_as_null(feature) for feature in FEATURES})
     users = assign_user_ids(cleaned, ["source_pos"], row_count).drop("source_pos")
-    return split_export(users, warehouse.table(TRIAL_EXPORT), row_count, name="half")
+    return split_export(warehouse, users, row_count, name="half")
 
 
 def extract_and_export(warehouse: Warehouse, source: str) -> DataFrame:
@@ -87,6 +90,23 @@ def load_raw_table(warehouse: Warehouse, source: str) -> DataFrame:
     return load_check(warehouse.read(RAW_USERS))
 
 
+def store_users(
+    warehouse: Warehouse, source: str | DataFrame, table: str = "users", format: str = "parquet"
+) -> DataFrame:
+    """Keep users in the catalog by experiment, and add them to the view ``raw.all_users``.
+
+    This creates or wholly replaces ``raw.<table>``, and returns its load check. The view stacks all
+    tables stored in this way. Other jobs take its name as their source, and a query or a refresh
+    of some experiments then reads only their files.
+    """
+    name, stacked = f"raw.{table}", warehouse.datasets().get(ALL_USERS, stacked_users([]))
+    users = read_source(warehouse.spark, source) if isinstance(source, str) else source
+    with warehouse.run() as run:
+        write_by_experiment(run, name, users, format)
+        run.define({ALL_USERS: stacked_users(sorted({name, *stacked.sources}))})
+    return load_check(warehouse.read(name))
+
+
 def ingest_uploads(warehouse: Warehouse, source: str) -> Sorted:
     """Stage the uploaded lines that fit the raw layout and quarantine all others."""
     lines = read_source(warehouse.spark, source, "landing_lines")

@@ -25,9 +25,9 @@ from liftgate.operators.staging import stage_experiment, staged_columns
 from liftgate.operators.validity import results_input, validity_checks, with_population_split
 from liftgate.policy import DEFAULT_POLICY, Policy
 from liftgate.sources.paths import qualified
-from liftgate.sources.readers import read_source
-from liftgate.sources.schemas import EXPERIMENT, SCHEMAS
-from liftgate.sources.warehouse import Files, View, Warehouse
+from liftgate.sources.readers import is_catalog_name, read_source
+from liftgate.sources.schemas import EXPERIMENT, SCHEMAS, TIMES
+from liftgate.sources.warehouse import Files, Run, View, Warehouse
 
 LAYERS = {
     "stage_users": "staging",
@@ -66,8 +66,16 @@ class Analysed(NamedTuple):
     population: DataFrame | None
 
 
-def analysed_users(
+def read_users(
     warehouse: Warehouse, source: str, population: DataFrame | None, exclusions: DataFrame | None
+) -> DataFrame:
+    """The raw users of a source, which must have all columns that :func:`analysed_users` needs."""
+    by_first_variant = population is None and exclusions is not None
+    return read_source(warehouse.spark, source, also=["assigned_at"] if by_first_variant else [])
+
+
+def analysed_users(
+    run: Run, raw: DataFrame, population: DataFrame | None, exclusions: DataFrame | None
 ) -> Analysed:
     """Whom a job analyses: all raw rows, or those of a ``population`` less the ``exclusions``.
 
@@ -76,16 +84,15 @@ def analysed_users(
     as ``analytics.supplied_population``, and its fact as ``analytics.eligible_users``, so that the
     marts do not each repeat the join.
     """
-    staged = stage_experiment(read_source(warehouse.spark, source))
+    staged = stage_experiment(raw)
     if population is None and exclusions is None:
         return Analysed(user_fact(staged), None)
     if population is None:
-        dated = read_source(warehouse.spark, source, also=["assigned_at"])
-        population = first_assignment_population(stage_experiment(dated, keep=["assigned_at"]))
+        population = first_assignment_population(stage_experiment(raw, keep=["assigned_at"]))
     if exclusions is not None:
         population = apply_exclusions(population, exclusions)
-    stored = warehouse.save_table(_SUPPLIED, population)
-    return Analysed(warehouse.save_table(_ELIGIBLE, user_fact(staged, stored)), stored)
+    stored = run.write(_SUPPLIED, population)
+    return Analysed(run.write(_ELIGIBLE, user_fact(staged, stored)), stored)
 
 
 def aggregated_models(users: Analysed, policy: Policy) -> dict[str, DataFrame]:
@@ -117,21 +124,23 @@ def build_models(
     assignment tests are reported in ``analytics.source_tests``. For ``population`` and
     ``exclusions`` see :func:`analysed_users`.
     """
-    raw = read_source(warehouse.spark, source)
-    staged, users = stage_experiment(raw), analysed_users(warehouse, source, population, exclusions)
+    raw = read_users(warehouse, source, population, exclusions)
+    staged = stage_experiment(raw)
     views = {
-        _SOURCE: Files(qualified(warehouse.spark, source), SCHEMAS["experiment_users"]),
-        _STAGED: View(_SOURCE, staged_columns(raw.schema)),
-        "analytics.population": View(_STAGED, population_columns()),
-        _FACT: View(_STAGED, fact_columns(staged.columns)),
-        "analytics.analysis_views": View(_FACT, view_columns()),
+        _SOURCE: _in_place(warehouse, source, raw),
+        _STAGED: View([_SOURCE], staged_columns(raw.schema)),
+        "analytics.population": View([_STAGED], population_columns()),
+        _FACT: View([_STAGED], fact_columns(staged.columns)),
+        "analytics.analysis_views": View([_FACT], view_columns()),
     }
-    if users.population is not None:
-        views["analytics.population"] = View(_SUPPLIED, users.population.columns)
-        views[_FACT] = View(_ELIGIBLE, users.fact.columns)
-    tables = aggregated_models(users, policy) | {"source_tests": source_tests(staged)}
-    warehouse.save_tables({f"analytics.{name}": rows for name, rows in tables.items()})
-    warehouse.save_views("models", views)
+    with warehouse.run() as run:
+        users = analysed_users(run, raw, population, exclusions)
+        if users.population is not None:
+            views["analytics.population"] = View([_SUPPLIED], users.population.columns)
+            views[_FACT] = View([_ELIGIBLE], users.fact.columns)
+        tables = aggregated_models(users, policy) | {"source_tests": source_tests(staged)}
+        run.write_all({f"analytics.{name}": rows for name, rows in tables.items()})
+        run.define(views)
     counts = [
         summarize(warehouse.read(f"analytics.{name}"), [], row_count="count(*)").selectExpr(
             f"{text(name)} AS model_name", f"{text(layer)} AS layer", "row_count"
@@ -159,3 +168,12 @@ def reconcile_conversions(warehouse: Warehouse) -> DataFrame:
     staged = "max(IF(dataset = 'stage_users', conversions, NULL)) OVER (PARTITION BY experiment_id)"
     stacked = reduce(DataFrame.union, map(totals, datasets))
     return derive(stacked, conversion_gap=f"{staged} - conversions")
+
+
+def _in_place(warehouse: Warehouse, source: str, raw: DataFrame) -> Files | View:
+    """The source as a dataset of the warehouse, without a copy of its rows."""
+    if not is_catalog_name(warehouse.spark, source):
+        return Files(qualified(warehouse.spark, source), SCHEMAS["experiment_users"], outside=True)
+    columns = [f"{kind}({name}) AS {name}" for name, kind in raw.dtypes if name not in TIMES]
+    own = [name for name in warehouse.datasets() if warehouse.catalog_name(name) == source]
+    return View(own or [source], columns, outside=not own)

@@ -12,20 +12,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from liftgate.distributed.checkpoints import checkpoint
-from liftgate.functions.sql import summarize, text
+from liftgate.functions.sql import derive, summarize, text
 from liftgate.operators.balance import experiment_statistics
-from liftgate.operators.decisions import experiment_results, segment_results
+from liftgate.operators.decisions import DECISIONS, experiment_results, segment_results
+from liftgate.operators.followups import assign_followup, followup_balance
 from liftgate.operators.history import decision_history
 from liftgate.operators.inference import check_counts, validate_counts
 from liftgate.operators.population import user_fact
+from liftgate.operators.readouts import experiment_readout
 from liftgate.operators.segments import segment_counts
 from liftgate.operators.staging import stage_experiment
 from liftgate.operators.validity import results_input
 from liftgate.plans.ingest import Sorted, export_trial, save_sorted
-from liftgate.plans.models import aggregated_models, analysed_users
+from liftgate.plans.models import aggregated_models, analysed_users, read_users
 from liftgate.policy import DEFAULT_POLICY, Policy
 from liftgate.sources.readers import InputError, read_source, require_rows
 from liftgate.sources.schemas import COUNTS, EXPERIMENT
+from liftgate.sources.user_store import read_experiments
 from liftgate.sources.warehouse import Warehouse
 
 _REJECTED = "problem IS NOT NULL"
@@ -39,7 +42,7 @@ class LoadCheckError(InputError):
 def run_experiment_readout(
     warehouse: Warehouse, source: str, policy: Policy = DEFAULT_POLICY
 ) -> Sorted:
-    """Decide on every experiment in the raw files, which are scanned once."""
+    """Decide on every experiment of the source, which is scanned once."""
     statistics = experiment_statistics(_read_fact(warehouse, source))
     checked = check_counts(checkpoint(results_input(statistics, policy)), policy)
     results = experiment_results(checked)
@@ -84,14 +87,16 @@ def publish_readout(
 ) -> DataFrame:
     """Replace the six tables behind the dashboard, and count the rows and experiments in each.
 
-    For ``population`` and ``exclusions`` see :func:`liftgate.plans.models.analysed_users`.
+    They change together: after a stop, a reader finds all six of the run before. For ``population``
+    and ``exclusions`` see :func:`liftgate.plans.models.analysed_users`.
     """
-    require_rows(read_source(warehouse.spark, source), source)
-    models = aggregated_models(analysed_users(warehouse, source, population, exclusions), policy)
-    saved = warehouse.save_tables(
-        {f"analytics.{name}": models[name] for name in _MARTS}
-        | _decisions(models["results_input"], models["segment_counts"], policy)
-    )
+    raw = require_rows(read_users(warehouse, source, population, exclusions), source)
+    with warehouse.run() as run:
+        models = aggregated_models(analysed_users(run, raw, population, exclusions), policy)
+        saved = run.write_all(
+            {f"analytics.{name}": models[name] for name in _MARTS}
+            | _decisions(models["results_input"], models["segment_counts"], policy)
+        )
     published = (*_MARTS, "experiment_readout", "segment_readout")
     return _inventory({name: saved[f"analytics.{name}"] for name in published})
 
@@ -124,6 +129,46 @@ def published_overview(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def published_decisions(warehouse: Warehouse) -> DataFrame:
+    """Both published readouts as one, each row with its experiment's gates and decision."""
+    overall, segments, inputs = (
+        warehouse.read(f"analytics.{name}")
+        for name in ("experiment_readout", "segment_readout", "results_input")
+    )
+    arms = ("control_users", "treatment_users", "control_conversions", "treatment_conversions")
+    findings = ("conversion_lift", "ci_lower", "ci_upper", "visit_lift", "decision")
+    shown = [*EXPERIMENT, "segment", "is_exploratory", *arms, *findings]
+    decided = overall.selectExpr(*EXPERIMENT, "decision AS overall_decision")
+    return (
+        derive(overall, is_exploratory="false")
+        .select(shown)
+        .union(segments.select(shown))
+        .join(inputs.select(*EXPERIMENT, "srm_status", "balance_status"), "experiment_id", "left")
+        .join(decided, "experiment_id", "left")
+    )
+
+
+def assign_followups(
+    warehouse: Warehouse,
+    source: str,
+    exclusions: DataFrame | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    seed: int = 0,
+) -> DataFrame:
+    """Randomize the eligible users anew wherever the decision is to run a follow-up.
+
+    Replaces ``analytics.followup_assignment``, which is returned, and its summary per new arm,
+    ``analytics.followup_balance``. See :func:`liftgate.operators.followups.assign_followup`.
+    """
+    decided = experiment_readout(_read_fact(warehouse, source), policy)
+    uncertain = decided.where(decided["decision"] == DECISIONS["run_follow_up"])
+    fact = user_fact(stage_experiment(read_experiments(warehouse.spark, source, uncertain)))
+    with warehouse.run() as run:
+        drawn = run.write("analytics.followup_assignment", assign_followup(fact, exclusions, seed))
+        run.write("analytics.followup_balance", followup_balance(drawn))
+    return drawn
+
+
 def backfill_history(
     warehouse: Warehouse,
     source: str,

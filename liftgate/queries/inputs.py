@@ -22,6 +22,12 @@ def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_fact(stage_experiment(raw, keep=["assigned_at"]))
 
 
+def load_all_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user fact of the experiments together with that of the large targeting trials."""
+    tables = (read_table(spark, data_dir, name) for name in ("experiment_users", "targeting_users"))
+    return user_fact(stage_experiment(DataFrame.unionByName(*tables)))
+
+
 def load_accepted_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported counts that are fit for inference."""
     return accepted_counts(read_table(spark, data_dir, "reported_counts"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftgate.operators import counts, quality, staging
+from liftgate.operators.population import user_fact
 from liftgate.plans import increments, ingest
 from liftgate.queries.inputs import load_fact, load_staged, scratch_job
 from liftgate.sources.readers import read_table
 from liftgate.sources.schemas import MEMBER
+from liftgate.sources.user_store import read_experiments
 from liftgate.sources.warehouse import Warehouse
 
 
@@ -40,8 +42,18 @@ def stage_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arm counts, saved as a catalog table and read back by its name."""
-    arms = counts.arm_counts(load_fact(spark, data_dir))
-    return Warehouse.scratch(spark).save_table("analytics.arm_counts", arms)
+    warehouse = Warehouse.scratch(spark)
+    warehouse.save_table("analytics.arm_counts", counts.arm_counts(load_fact(spark, data_dir)))
+    return warehouse.read("analytics.arm_counts")
+
+
+def revised_experiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unrevised arm counts of the experiments with revisions, from their own folders alone."""
+    warehouse, source = scratch_job(spark, data_dir, "experiment_users")
+    ingest.store_users(warehouse, source)
+    revisions = read_table(spark, data_dir, "user_revisions")
+    users = read_experiments(spark, warehouse.catalog_name(ingest.ALL_USERS), revisions)
+    return counts.arm_counts(user_fact(staging.stage_experiment(users)))
 
 
 def extract_and_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,3 +85,7 @@ SELECT experiment_id, assigned_day, {COUNT_LIST}, last_loaded_at FROM (
     SELECT experiment_id, {utc_day("coalesce(assigned_at, loaded_at)")} AS assigned_day,
         {FLAG_SUMS}, max(loaded_at) AS last_loaded_at
     FROM {USERS} GROUP BY ALL)"""
+
+REVISED_EXPERIMENT_COUNTS = f"""
+SELECT experiment_id, {FLAG_SUMS} FROM {USERS}
+WHERE experiment_id IN (SELECT experiment_id FROM user_revisions) GROUP BY ALL"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftgate.operators import readouts
-from liftgate.plans import increments, models, readout
+from liftgate.plans import increments, ingest, models, readout
 from liftgate.queries.inputs import load_fact, scratch_job
 from liftgate.sources.readers import read_table
 from liftgate.sources.warehouse import Warehouse
@@ -39,6 +39,26 @@ def publish_for_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return readout.published_overview(warehouse)
 
 
+def publish_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published decisions of two catalog tables of users, analysed by the name of their view.
+
+    The targeting trials are kept as another system would keep them: in ORC, under capital names.
+    """
+    warehouse, source = scratch_job(spark, data_dir, "experiment_users")
+    trials = read_table(spark, data_dir, "targeting_users")
+    in_capitals = trials.toDF(*map(str.upper, trials.columns))
+    ingest.store_users(warehouse, source, "experiment_users")
+    ingest.store_users(warehouse, in_capitals, "targeting_users", "orc")
+    readout.publish_readout(warehouse, warehouse.catalog_name(ingest.ALL_USERS))
+    return readout.published_decisions(warehouse)
+
+
+def followup_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new arm of each eligible user of the experiments that need a follow-up, as stored."""
+    exclusions = read_table(spark, data_dir, "user_exclusions")
+    return readout.assign_followups(*scratch_job(spark, data_dir, "experiment_users"), exclusions)
+
+
 def reopen_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's rows and conversions in the models and readouts, reopened from storage."""
     built, source = scratch_job(spark, data_dir, "experiment_users")

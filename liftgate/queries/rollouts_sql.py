@@ -46,6 +46,35 @@ PUBLISH_READOUT = " UNION ALL ".join(
     }.items()
 )
 
+_STACKED = "(FROM experiment_users UNION ALL BY NAME FROM targeting_users)"
+PUBLISH_FROM_CATALOG = f"""
+WITH inputs AS MATERIALIZED {inference_input(_STACKED)}, whole AS {overall_results("inputs")}
+SELECT experiment_id, shown.segment, shown.segment <> 'ALL' AS is_exploratory, shown.control_users,
+    shown.treatment_users, shown.control_conversions, shown.treatment_conversions,
+    shown.conversion_lift, shown.ci_lower, shown.ci_upper, shown.visit_lift, shown.decision,
+    inputs.srm_status, inputs.balance_status, whole.decision AS overall_decision
+FROM (FROM whole UNION ALL BY NAME {exploratory_results(tertile_counts(_STACKED))}) shown
+JOIN inputs USING (experiment_id) LEFT JOIN whole USING (experiment_id)"""
+
+FOLLOWUP_ASSIGNMENT = f"""
+WITH users AS (
+    SELECT experiment_id, user_id,
+        if(count(*) FILTER (treatment = 1) > 0, 'Treatment', 'Control') AS previous_variant,
+        min(f0) FILTER (isfinite(f0)) AS f0
+    FROM experiment_users u
+    WHERE user_id IS NOT NULL AND NOT {IS_EXCLUDED} AND experiment_id IN (
+        SELECT experiment_id FROM ({EXPERIMENT_READOUT}) WHERE decision = 'Run Follow-up')
+    GROUP BY experiment_id, user_id
+), placed AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY experiment_id, previous_variant ORDER BY f0 NULLS LAST, user_id) AS place
+    FROM users
+)
+SELECT experiment_id, user_id, previous_variant, f0, (place + 1) // 2 AS pair_no,
+    if((sha256(concat_ws(':', 0, previous_variant, pair_no, experiment_id)) < '8')
+        = (place % 2 = 1), 'Treatment', 'Control') AS variant
+FROM placed"""
+
 _OWN_SETTINGS = f"""(
     SELECT experiment_id, {COUNT_LIST}, {setting("expected_share", 0.5)} AS share,
         if(abs(n_treatment / (n_control + n_treatment) - share)

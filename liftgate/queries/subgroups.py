@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftgate.operators import clusters, segments, targeting, uplift, uplift_tree
-from liftgate.queries.inputs import load_fact
+from liftgate.operators import clusters, rule_policies, segments, targeting, uplift, uplift_tree
+from liftgate.queries.inputs import load_all_trials, load_fact
 from liftgate.sources.readers import read_table
 
 
@@ -52,17 +52,24 @@ def uplift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uplift_tree_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rules whose users respond differently, with lifts from users held out."""
-    return uplift_tree.uplift_tree_segments(load_fact(spark, data_dir))
+    leaves = uplift_tree.uplift_tree_segments(load_all_trials(spark, data_dir))
+    return leaves.drop("leaf_id", "train_users", "contrast_z", "confirmed")
 
 
 def targeted_rollout_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whom each experiment should treat within its visit floor, and the gain over everyone."""
+    """Rules for whom each experiment should treat within its visit floor, and their gain."""
     registry = read_table(spark, data_dir, "experiments")
-    return targeting.targeted_rollout_policy(load_fact(spark, data_dir), registry)
+    return rule_policies.targeted_rollout_policy(load_all_trials(spark, data_dir), registry)
+
+
+def scored_rollout_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A linear score for whom each experiment should treat, and the gain over everyone."""
+    registry = read_table(spark, data_dir, "experiments")
+    return targeting.scored_rollout_policy(load_fact(spark, data_dir), registry)
 
 
 def rollout_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row with whether its experiment's learned rollout policy would treat it."""
-    policies = targeted_rollout_policy(spark, data_dir)
+    """Each row with whether its experiment's scored rollout policy would treat it."""
+    policies = scored_rollout_policy(spark, data_dir)
     users = targeting.apply_rollout_policy(load_fact(spark, data_dir), policies)
     return users.select("experiment_id", "user_id", "treat")

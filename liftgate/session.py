@@ -13,6 +13,9 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch of texts lies outside the heap three times: as vectors, as a stream and in the worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Sketches are kept per experiment and arm; the default of 128 groups would force a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # The JVM compiles no method above this size; such a stage is faster operator by operator.

@@ -1,8 +1,10 @@
-"""Looking at paths on any file system that Spark can read."""
+"""Paths and small files on any file system that Spark can read."""
 
 from __future__ import annotations
 
 import re
+from contextlib import closing
+from secrets import token_hex
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +33,23 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
     return [names[-pattern.count("/") - 1 :] for names in paths]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    location, file_system = _hadoop_path(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, contents: str) -> None:
+    """Write a new small file, which appears under its name whole or not at all."""
+    location, file_system = _hadoop_path(spark, path)
+    draft = location.suffix(f".{token_hex(4)}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(contents.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"Another writer has created {path}")
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -1,4 +1,4 @@
-"""Batch and streaming reads under a declared schema. Nothing is inferred."""
+"""Batch and streaming reads under a declared schema, which the stored data have to fit."""
 
 from __future__ import annotations
 
@@ -6,56 +6,105 @@ import posixpath
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from liftgate.sources.schemas import REQUIRED_COLUMNS, SCHEMAS
+from liftgate.sources.footers import Expected, misfits
+from liftgate.sources.schemas import REQUIRED_COLUMNS, SCHEMAS, TIMES
+
+# An error names at most this many files.
+NAMED_FILES = 20
+
+_SELF_DESCRIBING = ("parquet", "orc")
+_CATALOG_NAME = re.compile(r"(\w+|`[^`]+`)(\.(\w+|`[^`]+`)){0,2}", re.ASCII)
 
 
 class InputError(ValueError):
     """A job's input is unusable, and the job stopped before it replaced any good results."""
 
 
+class MissingInputError(InputError):
+    """There is no such file, folder, table or view."""
+
+
 class EmptyInputError(InputError):
     """The input has no rows."""
 
 
+class SchemaError(InputError):
+    """A file or a table lacks a required column, or holds a declared one as another type."""
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or as a folder of them."""
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
+def expected_columns(schema: str, required: Sequence[str] | None = None) -> Expected:
+    """What a schema asks of stored data. By default only the users' two times may be absent."""
+    types = {f.name.lower(): f.dataType.simpleString() for f in StructType.fromDDL(schema)}
+    return Expected(types, [n for n in types if n not in TIMES] if required is None else required)
+
+
 def read_raw(
     spark: SparkSession,
     source: str,
     schema: str = SCHEMAS["experiment_users"],
     format: str = "parquet",
+    required: Sequence[str] | None = None,
     **options: str,
 ) -> DataFrame:
-    """Read files of any Spark format, or with ``format="table"`` a table of the catalog."""
+    """Read files of any Spark format, or with ``format="table"`` a table or view of the catalog.
+
+    Names match in any case and order. :class:`SchemaError` names the table, or each Parquet or ORC
+    file, that lacks a ``required`` column or holds a declared one as a type that does not fit.
+    """
+    expected = expected_columns(schema, required)
+    try:
+        if format == "table":
+            rows = spark.table(source)
+        else:
+            rows = spark.read.load(source, format, schema, **options)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+            raise
+        raise MissingInputError(f"There is no file, folder, table or view {source}") from None
     if format == "table":
-        return spark.table(source).to(StructType.fromDDL(schema))
-    return spark.read.load(source, format, schema, **options)
+        if problem := expected.compare(rows.schema)["problem"]:
+            raise SchemaError(f"{source} does not fit its schema: it {problem}")
+        return rows.to(StructType.fromDDL(schema))
+    if format in _SELF_DESCRIBING:
+        if found := misfits(rows, source, expected, NAMED_FILES, format, **options):
+            lines = "".join(f"\n  {file} {problem}" for file, problem in found)
+            raise SchemaError(f"{source} does not fit its schema:{lines}")
+    return rows
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the declared tables from a data folder."""
-    return read_raw(spark, table_path(data_dir, name), SCHEMAS[name])
+    return read_source(spark, table_path(data_dir, name), name)
 
 
 def read_source(
     spark: SparkSession, source: str, name: str = "experiment_users", also: Sequence[str] = ()
 ) -> DataFrame:
-    """Read a job's Parquet input as the table ``name``, after making sure that it is one.
+    """Read a job's input as the table ``name``: a name in the catalog, or else Parquet files.
 
-    Under a declared schema, the wrong files would otherwise pass for a table full of nulls.
-    ``also`` names the optional columns that this job cannot do without.
+    ``also`` names the optional columns that this job cannot do without. A catalog table of users
+    that is empty has not been loaded yet, and is refused.
     """
-    stored = {column.lower() for column in spark.read.parquet(source).columns}
-    absent = [column for column in (*REQUIRED_COLUMNS[name], *also) if column not in stored]
-    if absent:
-        raise InputError(f"{source} is no {name} table: it lacks {', '.join(absent)}")
-    return read_raw(spark, source, SCHEMAS[name])
+    format = "table" if is_catalog_name(spark, source) else "parquet"
+    rows = read_raw(spark, source, SCHEMAS[name], format, (*REQUIRED_COLUMNS[name], *also))
+    return require_rows(rows, source) if (format, name) == ("table", "experiment_users") else rows
+
+
+def is_catalog_name(spark: SparkSession, source: str) -> bool:
+    """Whether the session's catalog has a table or view of this name."""
+    try:
+        return bool(_CATALOG_NAME.fullmatch(source)) and spark.catalog.tableExists(source)
+    except AnalysisException:
+        return False
 
 
 def read_stream(spark: SparkSession, source: str, schema: str, batch_bytes: int) -> DataFrame:

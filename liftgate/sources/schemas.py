@@ -18,7 +18,7 @@ COUNTS = (
     "visit_treatment",
 )
 
-# Stored tables of users are partitioned by this, so that a job can skip other experiments.
+# Live tables of users are partitioned by this, so that a job can skip other experiments.
 EXPERIMENT_SHARD = "pmod(hash(experiment_id), 16)"
 
 
@@ -35,10 +35,11 @@ _ARM_COUNTS = (
 # The raw layout of a single trial: an id, twelve pre-treatment features and four 0/1 flags.
 TRIAL_USERS = f"user_id bigint, {_MEASUREMENTS}"
 
+_RAW_USERS = f"experiment_id string, {TRIAL_USERS}, {_typed(TIMES, 'timestamp')}"
+
 SCHEMAS = {
-    "experiment_users": (
-        f"experiment_id string, {TRIAL_USERS}, assigned_at timestamp, loaded_at timestamp"
-    ),
+    "experiment_users": _RAW_USERS,
+    "targeting_users": _RAW_USERS,
     "experiments": (
         "experiment_id string, team string, started_at timestamp, ended_at timestamp, "
         "expected_share double, srm_abs_share_tolerance double, balance_std_diff_pass double, "
@@ -68,6 +69,7 @@ SCHEMAS = {
 # The columns that any job's source files must have. A job that uses others asks for those too.
 REQUIRED_COLUMNS = {
     "experiment_users": (*MEMBER, *FLAGS, *FEATURES),
+    "targeting_users": (*MEMBER, *FLAGS, *FEATURES),
     "experiments": EXPERIMENT,
     "source_extract": ("source_pos", *FLAGS, *FEATURES),
     "landing_lines": ("line_id", "line"),

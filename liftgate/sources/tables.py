@@ -1,166 +1,124 @@
-"""A Parquet table that can be replaced, appended to and upserted into, each all or nothing.
-
-Every write goes to a new numbered folder and counts only once Spark has marked it ``_SUCCESS``. So
-a job that dies leaves the table as it was, a job can read the table that it is replacing, and a
-DataFrame that was read earlier keeps showing the same rows. A change stores only the changed rows.
-
-Nothing is ever deleted here: :meth:`StoredTable.superseded` lists what a retention job may remove.
-A table takes one writer at a time.
-"""
+"""Tables that change step by step. All are plain Parquet that is only ever appended to."""
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from secrets import randbits, token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from liftgate.distributed.joins import lookup_join
-from liftgate.functions.sql import summarize
-from liftgate.sources.paths import matching, qualified
+from liftgate.functions.sql import derive, identifier, summarize
+from liftgate.sources.paths import exists, literal, matching
 
-# A keyed table is rewritten in one piece after this many changes, which keeps reads cheap.
-MAX_CHANGES = 16
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-# A folder is named <number>.<kind>.<attempt>[.<label>]. Its kind is full, append or by-<keys>.
-_FOLDER = re.compile(r"(?P<number>\d+)\.(?P<kind>[\w-]+)\.[0-9a-f]+(\.(?P<label>[\w-]+))?")
-_MARKERS = StructType().add("_commit", "long").add("_retires", "boolean").add("_stays", "boolean")
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """Results under ``path/rows``. Of the rows of a key, the one with the greatest version counts.
 
-class Commit(NamedTuple):
-    """One finished write."""
+    Writing the same rows again is harmless, so a stopped writer simply repeats its last step. Only
+    writers need the ``keys``: the files record them.
+    """
 
-    number: int
-    kind: str
-    label: str | None
+    spark: SparkSession
     path: str
+    keys: Sequence[str] = ()
 
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return exists(self.spark, f"{self.path}/rows/_SUCCESS")
 
-class StoredTable:
-    """The table under ``path``. Upserts go by its ``keys``; a table without takes appends.
+    def upsert(self, rows: DataFrame, version: int | str) -> None:
+        """Add rows, at most one per key, under a version: a number or a SQL expression."""
+        if not self.keys:
+            raise ValueError(f"Name the keys of {self.path} to write to it")
+        versioned = derive(rows, _version=f"{version}L" if isinstance(version, int) else version)
+        _append(versioned.withMetadata("_version", {"keys": list(self.keys)}), f"{self.path}/rows")
 
-    A write may carry a ``label``, such as the name of a load. It is recorded in the same step as
-    the rows, so :meth:`labels` tells a restarted job exactly what is already in the table.
-    """
+    def history(self) -> DataFrame:
+        """All rows ever written, each with its ``_version``."""
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        return self.spark.read.parquet(literal(f"{self.path}/rows"))
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
-        self.spark = spark
-        self.path = qualified(spark, path)
-        self.keys = list(keys)
-        self.commits = _finished_commits(spark, self.path)
-        self._schema: StructType | None = None
+    def read(self, among: str = "true") -> DataFrame:
+        """The current row of each key, among the rows of :meth:`history` that meet a condition."""
+        rows = self.history()
+        keys, columns = rows.schema["_version"].metadata["keys"], rows.columns[:-1]
+        values = ", ".join(identifier(name) for name in columns if name not in keys)
+        latest = summarize(rows.where(among), keys, _latest=f"max_by(struct({values}), _version)")
+        return latest.select(*keys, "_latest.*").select(*map(identifier, columns))
 
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self.commits)
 
-    def labels(self) -> set[str]:
-        """The labels of all finished writes."""
-        return {commit.label for commit in self.commits if commit.label}
+@dataclass(frozen=True)
+class BatchTable:
+    """The rows of a stream that have no key, in a folder per batch and attempt."""
+
+    spark: SparkSession
+    path: str
 
-    def superseded(self) -> list[str]:
-        """The folders whose data files are no longer read. Their markers record the labels."""
-        return [commit.path for commit in self.commits[: -len(self._current())]]
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add a batch's rows, unless an earlier attempt has finished doing so."""
+        if not self._finished(str(batch)):
+            folder = f"{self.path}/batch-{batch}/{token_hex(4)}"
+            rows.write.option(_MARK_SUCCESS, True).parquet(folder)
 
     def read(self) -> DataFrame:
-        """The table's rows as of now."""
-        full, *changes = self._current()
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(full.path).schema
-        change_paths = [commit.path for commit in changes]
-        if not changes or changes[0].kind == "append":
-            return self.spark.read.schema(self._schema).parquet(full.path, *change_paths)
-        base = self.spark.read.schema(self._schema).parquet(full.path)
-        change_schema = StructType([*self._schema, *_MARKERS])
-        changed = self.spark.read.schema(change_schema).parquet(*change_paths)
-        return _apply_changes(base, changed, keys=changes[0].kind.split("-")[1:])
-
-    def replace(
-        self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
-        self._commit(rows, "full", label, partition_by)
-        self._schema = rows.schema
-        return self.read()
-
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows, unless a write with this label has already finished."""
-        if self.keys:
-            raise ValueError(f"{self.path} has keys; upsert into it")
-        if not self.exists():
-            self.replace(rows, label)
-        elif label not in self.labels():
-            self._commit(rows, "append", label)
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Put each of ``rows``, which hold no key twice, in place of its key's stored rows."""
-        if self.exists():
-            self._change([_marked(rows, retires=True, stays=True)], label)
-        else:
-            self.replace(rows, label)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> None:
-        """Delete the stored rows of the distinct ``keys`` and add ``rows``, in one step."""
-        retired = _marked(keys.select(*self.keys), retires=True, stays=False)
-        self._change([_marked(rows, retires=False, stays=True), retired], label)
-
-    def _change(self, parts: Sequence[DataFrame], label: str | None) -> None:
-        if not self.keys:
-            raise ValueError(f"{self.path} has no keys; append to it")
-        change = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        numbered = change.selectExpr("*", f"{self._next_number()}L AS _commit")
-        self._commit(numbered, "-".join(["by", *self.keys]), label)
-        if len(self._current()) > MAX_CHANGES:
-            self.replace(self.read())
-
-    def _commit(
-        self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()
-    ) -> None:
-        if kind != "full" and self._current()[-1].kind not in ("full", kind):
-            raise ValueError(f"{self.path} takes changes of the kind {self.commits[-1].kind}")
-        number = self._next_number()
-        folder = ".".join(filter(None, [f"{number:08d}", kind, uuid.uuid4().hex[:8], label]))
-        if not _FOLDER.fullmatch(folder):
-            raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-        path = f"{self.path}/{folder}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(path, partitionBy=list(partition_by) or None)
-        self.commits.append(Commit(number, kind, label, path))
-
-    def _next_number(self) -> int:
-        return self.commits[-1].number + 1 if self.commits else 1
-
-    def _current(self) -> list[Commit]:
-        """The last full write and the changes since."""
-        if not self.exists():
+        """The rows of all finished attempts."""
+        if not (folders := self._finished("*")):
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        start = max(index for index, commit in enumerate(self.commits) if commit.kind == "full")
-        return self.commits[start:]
+        return self.spark.read.parquet(*folders)
 
+    def _finished(self, batches: str) -> list[str]:
+        markers = matching(self.spark, self.path, f"batch-{batches}/*/_SUCCESS")
+        return [literal(f"{self.path}/{batch}/{attempt}") for batch, attempt, _ in markers]
 
-def _marked(rows: DataFrame, *, retires: bool, stays: bool) -> DataFrame:
-    """Say whether a row retires its key's older rows, and whether it is a table row itself."""
-    return rows.selectExpr("*", f"{retires} AS _retires", f"{stays} AS _stays")
 
+@dataclass(frozen=True)
+class PartitionedTable:
+    """Rows under ``path/rows``, in a folder per value of the integer expression ``partition``.
 
-def _apply_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key no later change retires."""
-    added = changes.where("_stays").drop("_retires", "_stays")
-    written = base.selectExpr("*", "0L AS _commit").unionByName(added)
-    retired = summarize(changes.where("_retires"), keys, _retired_at="max(_commit)")
-    current = lookup_join(written, retired, keys).where("_commit >= coalesce(_retired_at, 0)")
-    return current.drop("_commit", "_retired_at")
+    A write reads nothing, and a read lists only the partitions that it asks for, so neither costs
+    more as the table grows. A write that was cut short may have left some of its rows. Writers
+    therefore either look first, or give the table a ``merge`` that makes repeats harmless.
 
+    Attributes:
+        merge: Reduces the stored rows of each key to the one that counts, when they are read.
+    """
 
-def _finished_commits(spark: SparkSession, path: str) -> list[Commit]:
-    folders = [folder for folder, _ in matching(spark, path, "*/_SUCCESS")]
-    commits = [
-        Commit(int(found["number"]), found["kind"], found["label"], f"{path}/{found[0]}")
-        for found in map(_FOLDER.fullmatch, folders)
-        if found
-    ]
-    return sorted(commits, key=lambda commit: commit.number)
+    spark: SparkSession
+    path: str
+    schema: str
+    partition: str
+    merge: Callable[[DataFrame], DataFrame] | None = None
+
+    def exists(self) -> bool:
+        """Whether any write has begun."""
+        return exists(self.spark, f"{self.path}/rows")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. Adaptive execution splits a large partition's over several files."""
+        columns = StructType.fromDDL(self.schema).names
+        placed = rows.selectExpr(*columns, f"{self.partition} AS part").hint("rebalance", "part")
+        _append(placed, f"{self.path}/rows", "part")
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that the rows belong to."""
+        return {row[0] for row in rows.selectExpr(self.partition).distinct().collect()}
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all."""
+        names = ["rows"] if partitions is None else [f"rows/part={part}" for part in partitions]
+        folders = (f"{self.path}/{name}" for name in names)
+        present = [literal(folder) for folder in folders if exists(self.spark, folder)]
+        rows = self.spark.read.schema(self.schema).parquet(*present).drop("part")
+        return self.merge(rows) if self.merge else rows
+
+
+def _append(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    # Under the usual attempt number, this write would also commit what a killed one had staged.
+    writer = rows.write.option("mapreduce.job.application.attempt.id", randbits(30) + 1)
+    writer.option(_MARK_SUCCESS, True).parquet(folder, mode="append", partitionBy=partition_by)

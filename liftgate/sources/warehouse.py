@@ -1,52 +1,72 @@
-"""Where jobs put their tables, and the names by which SQL clients find them."""
+"""Where jobs put their tables, and the names by which SQL clients find them.
+
+Each *run* of a job writes all its tables into one new folder, and ends by writing one *marker*, a
+small file that says where every dataset of the warehouse now lies. Readers go by the last marker.
+So they see all datasets of a run or none, a stopped run changes nothing, and a run can read the
+tables that it replaces. A warehouse takes one run at a time, and nothing in it is ever deleted.
+"""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from graphlib import TopologicalSorter
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from liftgate.distributed.checkpoints import shared_folder
 from liftgate.functions.sql import text
-from liftgate.sources.partitioned import PartitionedTable
-from liftgate.sources.paths import matching, qualified
-from liftgate.sources.readers import InputError
-from liftgate.sources.tables import StoredTable
+from liftgate.sources.paths import create_text, exists, literal, matching, qualified, read_text
+from liftgate.sources.readers import InputError, is_catalog_name
+from liftgate.sources.tables import BatchTable, KeyedTable, PartitionedTable
+
+# The namespaces that are entered in the catalog. Others are read through a snapshot.
+NAMED = ("raw", "analytics", "quarantine")
 
 
 class MissingDatasetError(InputError):
     """A warehouse lacks a table or view that was asked for."""
 
 
+class Files(NamedTuple):
+    """A table's files, in a folder below the warehouse's root unless they lie ``outside`` it."""
+
+    location: str
+    schema: str
+    format: str = "parquet"
+    partition_by: Sequence[str] = ()
+    outside: bool = False
+
+
 class View(NamedTuple):
-    """The ``columns`` of those rows of the table or view ``source`` that meet a ``condition``."""
+    """The ``columns`` of the rows of each source that meet a ``condition``, stacked.
 
-    source: str
+    The sources are datasets of the warehouse, unless they are names in the catalog ``outside`` it.
+    """
+
+    sources: Sequence[str]
     columns: Sequence[str]
     condition: str = "true"
+    outside: bool = False
 
 
-class Files(NamedTuple):
-    """Parquet files that stay where they are, outside the warehouse."""
-
-    location: str
-    schema: str
+Datasets = dict[str, Files | View]
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of tables on shared storage.
+    """A folder of datasets on shared storage, each named ``namespace.name``.
 
-    A table is named ``namespace.table`` and lies in ``root/namespace/table``. The jobs use the
-    namespaces ``raw``, ``analytics`` and ``quarantine`` for tables that they replace whole, which
-    are also entered in the catalog, and ``live`` for tables that they change step by step.
+    The jobs use the namespaces ``raw``, ``analytics`` and ``quarantine`` for datasets that they
+    replace whole, and ``live`` for the tables that they change step by step, outside any run.
 
     Attributes:
         spark: The session.
@@ -65,16 +85,20 @@ class Warehouse:
         return cls(spark, f"{shared_folder(spark).rstrip('/')}/liftgate/{run}", f"{run}_")
 
     def path(self, name: str) -> str:
-        """The folder of a table."""
+        """The folder of a namespace or of a live table."""
         return f"{self.root.rstrip('/')}/{name.replace('.', '/')}"
 
     def catalog_name(self, name: str) -> str:
-        """The name of a table or namespace in the catalog."""
+        """The name of a dataset or namespace in the catalog."""
         return self.prefix + name
 
-    def table(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
-        """Open a stored table, from any session and without a catalog. Only upserts need keys."""
-        return StoredTable(self.spark, self.path(name), keys)
+    def keyed_table(self, name: str, keys: Sequence[str] = ()) -> KeyedTable:
+        """Open a live table of results, from any session. Only writers need its keys."""
+        return KeyedTable(self.spark, self.path(name), keys)
+
+    def batch_table(self, name: str) -> BatchTable:
+        """Open a live table that a stream appends to."""
+        return BatchTable(self.spark, self.path(name))
 
     def partitioned_table(
         self,
@@ -83,35 +107,80 @@ class Warehouse:
         partition: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
     ) -> PartitionedTable:
-        """Open a table that is appended to partition by partition."""
+        """Open a live table that is appended to partition by partition."""
         return PartitionedTable(self.spark, self.path(name), schema, partition, merge)
 
+    @contextmanager
+    def run(self) -> Iterator[Run]:
+        """Replace datasets together: at the end of the block, or on an error not at all."""
+        run = Run(self)
+        yield run
+        self._require_own(run.datasets)
+        number = self._last_marker()
+        datasets = self._marked(number) | run.datasets
+        listed = json.dumps({name: entry._asdict() for name, entry in datasets.items()}, indent=1)
+        create_text(self.spark, self._marker(number + 1), listed)
+        self._register(run.datasets)
+
+    def save_table(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), format: str = "parquet"
+    ) -> DataFrame:
+        """Create or wholly replace a table, and its namespace if need be, and read it back."""
+        with self.run() as run:
+            return run.write(name, rows, partition_by, format)
+
+    def save_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """:meth:`save_table` for several tables in one run."""
+        with self.run() as run:
+            return run.write_all(tables)
+
+    def datasets(self) -> Datasets:
+        """Where each dataset lies after the last finished run."""
+        return self._marked(self._last_marker())
+
+    def snapshot(self, *names: str) -> list[DataFrame]:
+        """Some tables as of one moment, even while a run finishes, and without a catalog."""
+        datasets = self.datasets()
+        self._require(names, [name for name in datasets if isinstance(datasets[name], Files)])
+        return [self.open(datasets[name]) for name in names]
+
     def attach(self, *required: str) -> list[str]:
-        """Enter the stored tables and views in this session's catalog, and return their names.
+        """Enter the datasets in this session's catalog, and return their names.
 
-        Nothing is written, and no metastore is needed. :class:`MissingDatasetError` is raised,
-        before the catalog changes, if a ``required`` name is not among them.
+        Nothing is written, and no metastore is needed. Views that depend on an outside table which
+        this session lacks are left out. :class:`MissingDatasetError` is raised, before the catalog
+        changes, if a ``required`` name is not among the others.
         """
-        markers = matching(self.spark, self.root, "{raw,analytics,quarantine,views}/*/*/_SUCCESS")
-        stored = sorted({f"{namespace}.{table}" for namespace, table, *_ in markers})
-        tables = [name for name in stored if not name.startswith("views.")]
-        views = {}
-        for group in set(stored) - set(tables):
-            for name, fields in json.loads(self.table(group).read().first()[0]).items():
-                views[name] = Files(**fields) if "location" in fields else View(**fields)
-        absent = [name for name in required if name not in (*tables, *views)]
-        if absent:
-            raise MissingDatasetError(f"{self.root} lacks {', '.join(absent)}")
-        for name in tables:
-            table = self.table(name)
-            self.register(name, table.commits[-1].path, table.read().schema)
-        self._register_views(views)
-        return sorted([*tables, *views])
+        usable = {}
+        for name, entry in _in_dependency_order(self.datasets()).items():
+            if isinstance(entry, Files) or all(
+                is_catalog_name(self.spark, source) if entry.outside else source in usable
+                for source in entry.sources
+            ):
+                usable[name] = entry
+        self._require(required, usable)
+        self._require_own(usable)
+        self._register(usable)
+        return sorted(usable)
 
     def read(self, name: str) -> DataFrame:
         """Read a table or view by its name in the catalog."""
         return self.spark.table(self.catalog_name(name))
 
+    def superseded(self) -> list[str]:
+        """The folders of replaced tables and of stopped runs, for a retention job to remove."""
+        current = {entry.location for entry in self.datasets().values() if isinstance(entry, Files)}
+        written = {"/".join(names) for names in matching(self.spark, self.root, "runs/*/*")}
+        return [f"{self.root.rstrip('/')}/{folder}" for folder in sorted(written - current)]
+
+    def location(self, files: Files) -> str:
+        """The whole path of a table's files."""
+        return files.location if files.outside else f"{self.root.rstrip('/')}/{files.location}"
+
+    def open(self, files: Files) -> DataFrame:
+        """Read a table's files."""
+        return self.spark.read.load(literal(self.location(files)), files.format, files.schema)
+
     def create_namespaces(self, *namespaces: str) -> None:
         """Create those of the namespaces that are absent."""
         for namespace in namespaces:
@@ -119,57 +188,102 @@ class Warehouse:
             location = qualified(self.spark, self.path(namespace))
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {text(location)}")
 
-    def save_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or wholly replace a table, and its namespace if need be, and read it back."""
-        return self.save_tables({name: rows})[name]
+    def _marker(self, number: int) -> str:
+        return f"{self.path('markers')}/{number:09d}.json"
 
-    def save_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """:meth:`save_table` for several tables, which are computed side by side.
+    def _last_marker(self) -> int:
+        """Markers are numbered from 1 without gaps, so the last is found without listing them."""
 
-        The catalog turns to the new versions only after all of them have been written.
-        """
+        def is_absent(number: int) -> bool:
+            return not exists(self.spark, self._marker(number))
 
-        def write(name: str) -> str:
-            table = self.table(name)
-            table.replace(tables[name])
-            return table.commits[-1].path
+        bound = 1
+        while not is_absent(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=is_absent)
 
-        with ThreadPoolExecutor(len(tables)) as pool:
-            in_session = inheritable_thread_target(self.spark)
-            writes = {name: pool.submit(in_session(write), name) for name in tables}
-        locations = {name: done.result() for name, done in writes.items()}
-        for name, location in locations.items():
-            self.register(name, location, tables[name].schema)
-        return {name: self.read(name) for name in tables}
-
-    def save_views(self, group: str, views: Mapping[str, View | Files]) -> None:
-        """Create or replace views, in order, and store their definitions for :meth:`attach`."""
-        self._register_views(views)
-        definitions = json.dumps({name: view._asdict() for name, view in views.items()})
-        self.table(f"views.{group}").replace(self.spark.sql(f"SELECT {text(definitions)} AS views"))
-
-    def _register_views(self, views: Mapping[str, View | Files]) -> None:
-        for name, view in views.items():
-            if isinstance(view, Files):
-                self.register(name, view.location, StructType.fromDDL(view.schema))
-                continue
-            self.create_namespaces(name.partition(".")[0])
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS "
-                f"SELECT {', '.join(view.columns)} FROM {self.catalog_name(view.source)} "
-                f"WHERE {view.condition}"
-            )
-
-    def register(self, name: str, location: str, schema: StructType) -> None:
-        """Point a catalog name at Parquet files. No file is copied, changed or removed."""
-        self.create_namespaces(name.partition(".")[0])
+    def _marked(self, number: int) -> Datasets:
+        listed = json.loads(read_text(self.spark, self._marker(number))) if number else {}
+        return {name: (View if "sources" in e else Files)(**e) for name, e in listed.items()}
+
+    def _require(self, names: Iterable[str], present: Iterable[str]) -> None:
+        if absent := [name for name in names if name not in present]:
+            raise MissingDatasetError(f"{self.root} lacks {', '.join(absent)}")
+
+    def _require_own(self, datasets: Datasets) -> None:
+        """Dropping a managed table would delete its files, so its name is never taken over."""
+        for name in _in_dependency_order(datasets):
+            if self._kind(name) not in (None, "EXTERNAL", "VIEW"):
+                taken = self.catalog_name(name)
+                raise ValueError(f"{taken} exists and is not a table of this warehouse")
+
+    def _kind(self, name: str) -> str | None:
         catalog, table = self.spark.catalog, self.catalog_name(name)
-        location = qualified(self.spark, location)
-        if catalog.tableExists(table):
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and is not a table of this warehouse")
-            if self.read(name).schema.simpleString() == schema.simpleString():
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {text(location)}")
-                return
-            self.spark.sql(f"DROP TABLE {table}")
-        catalog.createTable(table, location, "parquet", schema.toNullable())
+        return catalog.getTable(table).tableType if catalog.tableExists(table) else None
+
+    def _register(self, datasets: Datasets) -> None:
+        ordered = _in_dependency_order(datasets)
+        self.create_namespaces(*{name.partition(".")[0] for name in ordered})
+        for name, entry in ordered.items():
+            (self._register_files if isinstance(entry, Files) else self._register_view)(name, entry)
+
+    def _register_files(self, name: str, files: Files) -> None:
+        """Point a catalog name at files. No file is copied, changed or removed."""
+        table, kind = self.catalog_name(name), self._kind(name)
+        location = text(qualified(self.spark, self.location(files)))
+        if kind:
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
+        folders = f"PARTITIONED BY ({', '.join(files.partition_by)})" if files.partition_by else ""
+        layout = f"({files.schema}) USING {files.format} {folders}"
+        self.spark.sql(f"CREATE TABLE {table} {layout} LOCATION {location}")
+        if files.partition_by:
+            self.spark.catalog.recoverPartitions(table)
+
+    def _register_view(self, name: str, view: View) -> None:
+        if self._kind(name) == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {self.catalog_name(name)}")
+        stacked = " UNION ALL ".join(
+            f"SELECT {', '.join(view.columns)} FROM {source} WHERE {view.condition}"
+            for source in (view.sources if view.outside else map(self.catalog_name, view.sources))
+        )
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {stacked}")
+
+
+class Run:
+    """The datasets that one run has made so far. See :meth:`Warehouse.run`."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.datasets: Datasets = {}
+        self._warehouse = warehouse
+        self._folder = f"runs/{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), format: str = "parquet"
+    ) -> DataFrame:
+        """Write a table into the run's folder, and read it back for the run's own use."""
+        schema = rows.schema.toNullable().toDDL()
+        files = Files(f"{self._folder}/{name}", schema, format, list(partition_by))
+        rows.write.save(self._warehouse.location(files), format, partitionBy=files.partition_by)
+        self.datasets[name] = files
+        return self._warehouse.open(files)
+
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """:meth:`write` for several tables, which are computed side by side."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            in_session = inheritable_thread_target(self._warehouse.spark)
+            writes = [pool.submit(in_session(self.write), *table) for table in tables.items()]
+        return {name: done.result() for name, done in zip(tables, writes)}
+
+    def define(self, datasets: Datasets) -> None:
+        """Add views, or tables whose files stay where they are."""
+        self.datasets |= datasets
+
+
+def _in_dependency_order(datasets: Datasets) -> Datasets:
+    """The datasets that have a name in the catalog, each view after its sources."""
+    named = {name: entry for name, entry in datasets.items() if name.partition(".")[0] in NAMED}
+    needs = {
+        name: entry.sources if isinstance(entry, View) and not entry.outside else ()
+        for name, entry in named.items()
+    }
+    return {name: named[name] for name in TopologicalSorter(needs).static_order() if name in named}

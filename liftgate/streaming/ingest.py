@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.checkpoints import measure
-from liftgate.distributed.joins import lookup_join
+from liftgate.distributed.checkpoints import materialize
+from liftgate.distributed.joins import null_safe_join
 from liftgate.functions.sql import HOUR_MICROS, derive, extent, period_number
 from liftgate.operators.events import screen_events
 from liftgate.operators.repairs import MISSING_FIELD, latest_revisions
 from liftgate.operators.staging import stage_experiment
 from liftgate.plans.increments import revision_table
-from liftgate.sources.partitioned import PartitionedTable
 from liftgate.sources.schemas import SCHEMAS
+from liftgate.sources.tables import PartitionedTable
 from liftgate.sources.warehouse import Warehouse
 from liftgate.streaming.runner import CATCH_UP, Pace, StreamJob, open_stream, start
 
@@ -36,12 +36,12 @@ def rejected_event_table(warehouse: Warehouse) -> PartitionedTable:
 
 def stage_arriving_users(warehouse: Warehouse, source: str, pace: Pace = CATCH_UP) -> StreamJob:
     """Append raw users to ``live.staged_users``, and quarantine those without id or assignment."""
-    staged = warehouse.table("live.staged_users")
-    quarantine = warehouse.table("live.rejected_users")
+    staged = warehouse.batch_table("live.staged_users")
+    quarantine = warehouse.batch_table("live.rejected_users")
 
-    def write(batch: DataFrame, label: str) -> None:
-        staged.append(stage_experiment(batch.where("reason IS NULL")), label)
-        quarantine.append(batch.where("reason IS NOT NULL"), label)
+    def write(batch: DataFrame, number: int) -> None:
+        staged.append(stage_experiment(batch.where("reason IS NULL")), number)
+        quarantine.append(batch.where("reason IS NOT NULL"), number)
 
     raw = open_stream(warehouse.spark, source, "experiment_users", pace)
     return start(derive(raw, reason=MISSING_FIELD), write, staged, pace, quarantine=quarantine)
@@ -55,7 +55,7 @@ def ingest_events(warehouse: Warehouse, source: str, pace: Pace = CATCH_UP) -> S
     events, quarantine = event_table(warehouse), rejected_event_table(warehouse)
     is_late = f"unix_micros(received_at) - unix_micros(occurred_at) > {HOUR_MICROS}"
 
-    def write(batch: DataFrame, _: str) -> None:
+    def write(batch: DataFrame, _: int) -> None:
         append_unseen(events, derive(batch.where("reason IS NULL"), is_late=is_late))
         append_unseen(quarantine, batch.where("reason IS NOT NULL"))
 
@@ -71,10 +71,10 @@ def append_unseen(table: PartitionedTable, events: DataFrame) -> None:
     """
     unseen = events.distinct()
     if table.exists():
-        ids = measure(events.select("event_id").distinct())
+        ids = materialize(events.select("event_id").distinct())
         stored = table.read(table.partitions_of(events)).select("event_id")
-        in_range = stored.where(stored.event_id.between(*extent(ids.rows, "event_id")))
-        seen = lookup_join(in_range, ids, ["event_id"], "left_semi")
+        in_range = stored.where(stored.event_id.between(*extent(ids, "event_id")))
+        seen = null_safe_join(in_range, ids, ["event_id"], "left_semi")
         unseen = unseen.join(seen, "event_id", "left_anti")
     table.append(unseen)
 

@@ -36,7 +36,7 @@ def monitor_lift(
     warehouse: Warehouse, source: str, policy: Policy = DEFAULT_POLICY, pace: Pace = CATCH_UP
 ) -> StreamJob:
     """Keep each experiment's counts, and once they can be analysed its lifts, in ``live.lift``."""
-    table = warehouse.table("live.lift", EXPERIMENT)
+    table = warehouse.keyed_table("live.lift", EXPERIMENT)
     counts = check_counts(arm_counts(_arriving_fact(warehouse, source, pace)), policy)
     changed = guardrail_check(lift_interval(counts)).selectExpr(
         *EXPERIMENT, *COUNTS, *(f"IF(problem IS NULL, {n}, NULL) AS {n}" for n in _LIVE_FIGURES)
@@ -56,13 +56,13 @@ def monitor_split(
     Looking day by day catches an assignment that breaks in mid-experiment, long before it shows
     in the overall share. A late row updates the day on which it was assigned.
     """
-    table = warehouse.table("live.daily_split", EXPERIMENT_DAY)
+    table = warehouse.keyed_table("live.daily_split", EXPERIMENT_DAY)
     dated = _arriving_fact(warehouse, source, pace, "assigned_at").where("assigned_at IS NOT NULL")
     days = derive(dated, assigned_day=utc_date("assigned_at"))
 
-    def write(changed: DataFrame, label: str) -> None:
+    def write(changed: DataFrame, batch: int) -> None:
         planned = with_registered_policy(changed, registry, policy)
-        table.upsert(srm_alarm(planned, EXPERIMENT_DAY, policy.srm_abs_share_tolerance), label)
+        table.upsert(srm_alarm(planned, EXPERIMENT_DAY, policy.srm_abs_share_tolerance), batch)
 
     sizes = summarize(days, EXPERIMENT_DAY, **sums(per_arm(n="1")))
     return start(sizes, write, table, pace, "update")
@@ -75,12 +75,12 @@ def monitor_balance(
 
     A batch may bring rows of one arm only, so the gate is graded from the moments of all arms.
     """
-    table = warehouse.table("live.balance", EXPERIMENT)
+    table = warehouse.keyed_table("live.balance", EXPERIMENT)
 
-    def write(arms: DataFrame, label: str) -> None:
+    def write(arms: DataFrame, batch: int) -> None:
         gates = balance_check(combine_arms(arms), policy)
         shown = ["scored_features", "max_abs_std_diff", "worst_feature", "status"]
-        table.replace(gates.select(*EXPERIMENT, *shown), label)
+        table.upsert(gates.select(*EXPERIMENT, *shown), batch)
 
     moments = arm_statistics(_arriving_fact(warehouse, source, pace))
     return start(moments, write, table, pace, "complete")

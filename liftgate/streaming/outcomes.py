@@ -11,8 +11,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from liftgate.distributed.checkpoints import checkpoint, measure
-from liftgate.distributed.joins import lookup_join
+from liftgate.distributed.checkpoints import checkpoint, materialize
+from liftgate.distributed.joins import null_safe_join
 from liftgate.functions.sql import HOUR_MICROS, derive, double, period_number, summarize
 from liftgate.operators.counts import per_arm, sums
 from liftgate.operators.events import attribute_conversions, valid_events
@@ -20,9 +20,9 @@ from liftgate.operators.inference import proportion_lift
 from liftgate.operators.population import members, user_fact
 from liftgate.operators.staging import stage_experiment
 from liftgate.policy import DEFAULT_POLICY, Policy
-from liftgate.sources.partitioned import PartitionedTable
 from liftgate.sources.paths import qualified
 from liftgate.sources.schemas import EXPERIMENT, EXPERIMENT_SHARD, MEMBER
+from liftgate.sources.tables import PartitionedTable
 from liftgate.sources.warehouse import Warehouse
 from liftgate.streaming.ingest import EVENT_DAY, EVENT_KEYS, append_unseen
 from liftgate.streaming.runner import CATCH_UP, Pace, StreamJob, open_stream, start
@@ -57,14 +57,14 @@ def attribute_arriving_conversions(
     history = warehouse.partitioned_table("live.attribution_events", schema, EVENT_DAY)
     table, reach = attribution_table(warehouse), -(-hours // 24)
 
-    def write(batch: DataFrame, _: str) -> None:
+    def write(batch: DataFrame, _: int) -> None:
         append_unseen(history, batch)
         # A new exposure matters for some days after it, and those conversions look as far back.
         affected = _days_around(history.partitions_of(batch), 0, reach)
         nearby = history.read(_days_around(affected, -reach, 0))
         users = batch.select(*MEMBER).distinct()
-        relevant = measure(lookup_join(nearby, users, MEMBER, "left_semi"))
-        attributed = attribute_conversions(relevant.rows, hours, relevant.row_count)
+        relevant = checkpoint(null_safe_join(nearby, users, MEMBER, "left_semi"))
+        attributed = attribute_conversions(relevant, hours, relevant.count())
         dated = derive(attributed, day=EVENT_DAY)
         table.append(dated.where(dated["day"].isin(affected)))
 
@@ -89,20 +89,20 @@ def monitor_guardrail(
     schema = "experiment_id string, user_id bigint, variant string, slot bigint"
     day = f"floor(slot * {SLOT_HOURS} / 24)"
     history = warehouse.partitioned_table("live.guardrail_visits", schema, day)
-    table = warehouse.table("live.guardrail_windows", [*EXPERIMENT, "window_start"])
+    table = warehouse.keyed_table("live.guardrail_windows", [*EXPERIMENT, "window_start"])
     enrolled = store_members(warehouse, users)
     arm_sizes = checkpoint(summarize(enrolled, EXPERIMENT, **sums(per_arm(n="1"))))
     windows_of_slot = f"explode(sequence(slot - {WINDOW_SLOTS - 1}, slot)) AS first_slot"
     window, reach = [*EXPERIMENT, "first_slot"], -(-WINDOW_SLOTS * SLOT_HOURS // 24)
 
-    def write(batch: DataFrame, label: str) -> None:
+    def write(batch: DataFrame, number: int) -> None:
         arrived = checkpoint(with_variants(batch.distinct(), enrolled))
         history.append(arrived)
-        touched = arrived.selectExpr(*EXPERIMENT, windows_of_slot).distinct()
+        touched = materialize(arrived.selectExpr(*EXPERIMENT, windows_of_slot).distinct())
         nearby = history.read(_days_around(history.partitions_of(arrived), -reach, reach))
-        visits = lookup_join(nearby.selectExpr("*", windows_of_slot), touched, window, "left_semi")
+        visits = nearby.selectExpr("*", windows_of_slot).join(touched, window, "left_semi")
         visitors = summarize(visits.drop("slot").distinct(), window, **sums(per_arm(visit="1")))
-        table.upsert(_window_report(visitors.join(arm_sizes, "experiment_id"), policy), label)
+        table.upsert(_window_report(visitors.join(arm_sizes, "experiment_id"), policy), number)
 
     arriving = valid_events(open_stream(warehouse.spark, source, "outcome_events", pace), ["visit"])
     slots = derive(arriving, slot=period_number("occurred_at", SLOT_HOURS))

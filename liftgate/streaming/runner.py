@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from liftgate.distributed.joins import shuffle_partitions
-from liftgate.sources.partitioned import PartitionedTable
 from liftgate.sources.paths import exists
-from liftgate.sources.readers import read_raw, read_source, read_stream
+from liftgate.sources.readers import read_source, read_stream
 from liftgate.sources.schemas import SCHEMAS
-from liftgate.sources.tables import StoredTable
+from liftgate.sources.tables import BatchTable, KeyedTable, PartitionedTable
 
 # State is a row per experiment or day, so thousands of stores would only add files to each batch.
 STATE_PARTITIONS = 8
 
-Table = StoredTable | PartitionedTable
+Table = BatchTable | KeyedTable | PartitionedTable
 
 
 @dataclass(frozen=True)
@@ -56,7 +55,7 @@ def open_stream(
     spark: SparkSession, source: str, table: str, pace: Pace, also: Sequence[str] = ()
 ) -> DataFrame:
     """Stream the files at ``source`` as ``table``. Those that have landed must have its columns."""
-    if exists(spark, source) and read_raw(spark, source, SCHEMAS[table]).inputFiles():
+    if exists(spark, source):
         read_source(spark, source, table, also)
     return read_stream(spark, source, SCHEMAS[table], pace.batch_bytes)
 
@@ -72,20 +71,20 @@ def stateful_session(spark: SparkSession) -> SparkSession:
 
 def start(
     rows: DataFrame,
-    write: Callable[[DataFrame, str], object],
+    write: Callable[[DataFrame, int], object],
     table: Table,
     pace: Pace,
     mode: str = "append",
     quarantine: Table | None = None,
 ) -> StreamJob:
-    """Hand each batch and its label to ``write``, with the stream's progress kept by ``table``.
+    """Hand each batch and its number to ``write``, with the stream's progress kept by ``table``.
 
-    After a stop, Spark offers the unfinished batch again under the same label. Writing a batch
+    After a stop, Spark offers the unfinished batch again under the same number. Writing a batch
     twice must equal writing it once, so that each row takes effect exactly once.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
-        rows.writeStream.foreachBatch(lambda batch, number: write(batch, f"batch_{number}"))
+        rows.writeStream.foreachBatch(write)
         .outputMode(mode)
         .option("checkpointLocation", f"{table.path}/stream")
         .trigger(**trigger)

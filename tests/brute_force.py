@@ -11,9 +11,9 @@ from liftgate.sources.readers import table_path
 from liftgate.sources.schemas import FEATURES
 
 
-def load_users(data_dir: str) -> pd.DataFrame:
+def load_users(data_dir: str, table: str = "experiment_users") -> pd.DataFrame:
     """The users with ``t``, ``y`` and ``variant``, and NaN for every feature that is not finite."""
-    users = pd.read_parquet(table_path(data_dir, "experiment_users"))
+    users = pd.read_parquet(table_path(data_dir, table))
     users[list(FEATURES)] = users[list(FEATURES)].replace([np.inf, -np.inf], np.nan)
     treated = users.treatment == 1
     variant = np.where(treated, "Treatment", "Control")

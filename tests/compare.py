@@ -40,12 +40,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def _normalized(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     table = table.cast(pa.schema((field.name, _plain_type(field.type)) for field in table.schema))
-    doubles_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    flat = (field for field in table.schema if not pa.types.is_list(field.type))
+    doubles_last = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in doubles_last])
 
 
 def _plain_type(data_type: pa.DataType) -> pa.DataType:
     if pa.types.is_timestamp(data_type):
         return pa.timestamp("us", "UTC")
+    if pa.types.is_list(data_type):
+        return pa.list_(_plain_type(data_type.value_type))
     is_text = pa.types.is_large_string(data_type) or pa.types.is_string_view(data_type)
     return pa.string() if is_text else data_type

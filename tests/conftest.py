@@ -66,7 +66,6 @@ def configure(spark):
 
 
 @pytest.fixture
-def no_broadcasts(configure, monkeypatch):
-    """Make small tables take the paths of large ones: shuffled joins, with hot keys salted."""
+def no_broadcasts(configure):
+    """Make small tables take the paths of large ones: shuffled joins."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr("liftgate.distributed.joins.PROBE_FRACTION", 0.5)

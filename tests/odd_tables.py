@@ -38,7 +38,7 @@ NUMBERS = (
 
 
 def write_odd_tables(folder: Path) -> str:
-    """Write all nine tables, each as a folder of several files."""
+    """Write all ten tables, each as a folder of several files."""
     random = Random(7)
     users = _users(random)
     tables = {
@@ -51,6 +51,7 @@ def write_odd_tables(folder: Path) -> str:
         "outcome_events": _events(random, users),
         "reported_counts": _reports(random),
         "reported_segments": _segments(random),
+        "targeting_users": users[:90] + [row | {"experiment_id": "007"} for row in users[:300]],
     }
     for name, rows in tables.items():
         random.shuffle(rows)

@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftgate.distributed import blocks, ordering, tiles
-from liftgate.distributed.checkpoints import checkpoint, measure, shared_folder
+from liftgate.distributed.checkpoints import checkpoint, materialize, shared_folder
 from liftgate.distributed.iteration import iterate
-from liftgate.distributed.joins import broadcast_limit, lookup_join
+from liftgate.distributed.joins import null_safe_join
 from liftgate.distributed.ordering import OrderedBuckets
 from liftgate.functions.solvers import NotConvergedError
 from liftgate.functions.sql import derive
+from liftgate.operators.population import user_fact
 from liftgate.queries import gates, gates_sql
 from tests.compare import assert_same_rows, run_sql
 
@@ -122,7 +123,7 @@ def test_buckets_spread_a_large_group_with_a_frequent_value(skewed):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 @pytest.mark.parametrize("large", [False, True])
-def test_lookup_join_equals_a_plain_join(request, skewed, how, large):
+def test_null_keys_match_each_other(request, skewed, how, large):
     lookup = skewed.where(
         "tie IS NULL OR tie % 2 = 1"
     ).groupBy("tie").agg(F.max("id").alias("found"))
@@ -130,35 +131,35 @@ def test_lookup_join_equals_a_plain_join(request, skewed, how, large):
     expected = skewed.join(other, F.expr("tie <=> other"), how).drop("other").toArrow()
     if large:
         request.getfixturevalue("no_broadcasts")
-    assert_same_rows(lookup_join(skewed, lookup, ["tie"], how), expected)
+    assert_same_rows(null_safe_join(skewed, lookup, ["tie"], how), expected)
 
 
-@pytest.mark.parametrize(("splits", "detail"), [(32, "0"), (1, "id")], ids=["copies", "one split"])
-def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_spread(
-    spark, no_broadcasts, configure, splits, detail
-):
-    configure({"spark.sql.adaptive.enabled": "false"})
-    rows = spark.range(0, 32_000, 1, splits).selectExpr("IF(id % 4 = 0, id, 1) AS key", detail)
-    joined = lookup_join(rows, spark.range(32_000).selectExpr("id AS key", "-id AS found"), ["key"])
-    sizes = task_sizes(joined)
-    assert len(sizes) == 8 and sum(sizes) == 32_000
-    assert max(sizes) < 24_000 / 2
-
-
-@pytest.mark.parametrize(
-    ("setting", "size"), [("10485760b", 40 << 20), ("1GB", 64 << 20), ("-1", -4)]
-)
-def test_broadcast_limit_follows_the_session(spark, configure, setting, size):
-    configure({"spark.sql.autoBroadcastJoinThreshold": setting})
-    assert broadcast_limit(spark) == size
-
-
-def test_measure_counts_the_bytes_of_long_values(spark):
-    rows = spark.range(10).selectExpr(
-        "repeat('é', 5000) AS note", "array_repeat(0D, 1000) AS zeros"
+def test_a_hot_user_is_split_by_spark_and_no_job_runs_in_advance(spark, no_broadcasts, configure):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        }
     )
-    assert measure(rows).row_count == 10
-    assert measure(rows).size_bytes >= 10 * (10_000 + 8000)
+    ids = spark.range(0, 32_000, 1, 32).selectExpr("'e' AS experiment_id", "id")
+    staged = derive(ids, user_id="IF(id % 4 = 0, id, 1)", treatment_flag="0L")
+    arms = "IF(id % 3 = 1, 'Treatment', 'Control')"
+    population = derive(ids, user_id="id", variant=arms, is_in_analysis="id % 8 != 0")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning the fact")
+    fact = user_fact(staged, population)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert max(task_sizes(fact)) < 24_000 / 4
+    assert jobs("planning the fact") == []
+    assert sorted(fact.select("id", "treatment_flag").collect()) == [
+        (n, int(n % 4 > 0 or n % 3 == 1)) for n in range(32_000) if n % 8
+    ]
+
+
+def test_a_written_summary_is_joined_back_without_a_shuffle(spark, capsys):
+    rows = spark.range(5_000_000).selectExpr("id % 3 AS key", "id")
+    null_safe_join(rows, materialize(rows.groupBy("key").count()), ["key"]).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
 
 
 def test_checkpoints_are_reliable_ones_in_the_shared_folder(spark):
@@ -188,9 +189,9 @@ def test_iteration_stops_each_group_on_its_own(spark, monkeypatch):
     start = spark.range(1, 4).selectExpr("id", "0 AS passes", "false AS settled")
 
     def step(state):
-        return derive(state.rows, passes="passes + 1", settled="passes + 1 = id")
+        return derive(state, passes="passes + 1", settled="passes + 1 = id")
 
-    assert sorted(iterate(start, step).rows.collect()) == [(1, 1), (2, 2), (3, 3)]
+    assert sorted(iterate(start, step).collect()) == [(1, 1), (2, 2), (3, 3)]
     monkeypatch.setattr("liftgate.distributed.iteration.MAX_PASSES", 2)
     with pytest.raises(NotConvergedError):
         iterate(start, step)

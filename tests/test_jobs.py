@@ -16,8 +16,8 @@ from liftgate.cli import COMMANDS, main
 from liftgate.plans import increments, ingest, models, readout
 from liftgate.queries import loading_sql, reported_sql
 from liftgate.sources.readers import EmptyInputError, InputError, read_table, table_path
-from liftgate.sources.tables import StoredTable
-from liftgate.sources.warehouse import MissingDatasetError
+from liftgate.sources.tables import KeyedTable
+from liftgate.sources.warehouse import MissingDatasetError, Run
 from tests.catalog import STATEMENTS
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, by_key, frame, user, write_rows
@@ -39,7 +39,7 @@ def test_export_writes_two_halves_and_a_rerun_replaces_them(spark, warehouse, tm
         ingest.extract_and_export(
             warehouse, write_rows(tmp_path / f"{size}", "source_extract", rows)
         )
-    folder = Path(warehouse.table(ingest.TRIAL_EXPORT).commits[-1].path.removeprefix("file:"))
+    folder = Path(warehouse.location(warehouse.datasets()[ingest.TRIAL_EXPORT]))
     halves = [pq.read_table(folder / f"half={half}").sort_by("user_id") for half in (1, 2)]
     assert [half.column(0).to_pylist() for half in halves] == [[1, 2], [3, 4, 5]]
     assert [half["f0"].to_pylist() for half in halves] == [[4, 3], [2, 1, 0]]
@@ -51,7 +51,7 @@ def test_export_writes_two_halves_and_a_rerun_replaces_them(spark, warehouse, tm
 
 def test_export_in_any_number_of_parts(spark, warehouse):
     users = spark.range(1, 11).toDF("user_id")
-    parts = ingest.split_export(users, warehouse.table("exports.t"), row_count=10, parts=4)
+    parts = ingest.split_export(warehouse, users, row_count=10, parts=4)
     assert [
         row.part for row in parts.orderBy("user_id").collect()
     ] == [1, 1, 2, 2, 2, 3, 3, 4, 4, 4]
@@ -91,17 +91,33 @@ def test_models_are_readable_by_name_after_a_rebuild(warehouse, sample_dir, odd_
         assert_same_rows(warehouse.read(f"analytics.{name}"), run_sql(statements[name], odd_dir))
 
 
-def test_publishing_after_a_stop_leaves_all_six_tables(warehouse, odd_dir, users_path, monkeypatch):
-    replace = StoredTable.replace
+def stop_publishing(warehouse, source, monkeypatch) -> None:
+    """Publish under another policy, and stop after all tables but one have been written."""
 
-    def stop_at_segments(table, rows):
-        if table.path.endswith("segment_counts"):
+    def stop_at_segments(run, name, rows, write=Run.write):
+        if name.endswith("segment_counts"):
             raise InterruptedError
-        return replace(table, rows)
+        return write(run, name, rows)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "replace", stop_at_segments)
-        readout.publish_readout(warehouse, users_path, Policy(practical_threshold_abs=0.5))
+        patch.setattr(Run, "write", stop_at_segments)
+        readout.publish_readout(warehouse, source, Policy(practical_threshold_abs=0.5))
+
+
+def test_after_a_stopped_publish_a_new_session_sees_all_six_old_tables(
+    spark, warehouse, odd_dir, users_path, sample_dir, monkeypatch
+):
+    names = [row.dataset for row in readout.publish_readout(warehouse, users_path).collect()]
+    stop_publishing(warehouse, table_path(sample_dir, "experiment_users"), monkeypatch)
+    reopened = Warehouse(spark.newSession(), warehouse.root, f"{warehouse.prefix}later_")
+    reopened.attach()
+    for name in names:
+        assert_same_rows(reopened.read(f"analytics.{name}"), run_sql(STATEMENTS[name], odd_dir))
+    assert len(reopened.superseded()) == 7
+
+
+def test_publishing_after_a_stop_leaves_all_six_tables(warehouse, odd_dir, users_path, monkeypatch):
+    stop_publishing(warehouse, users_path, monkeypatch)
     inventory = readout.publish_readout(warehouse, users_path).collect()
     assert len(inventory) == 6
     for name, *_ in inventory:
@@ -146,7 +162,7 @@ def test_the_wrong_files_do_not_replace_good_results(warehouse, odd_dir, users_p
     good = readout.run_experiment_readout(warehouse, users_path).kept
     with pytest.raises(InputError, match="lacks treatment, conversion, visit, exposure"):
         readout.run_experiment_readout(warehouse, table_path(odd_dir, "outcome_events"))
-    assert_same_rows(warehouse.table("analytics.experiment_readout").read(), good)
+    assert_same_rows(*warehouse.snapshot("analytics.experiment_readout"), good)
 
 
 @pytest.mark.parametrize("ids", ["1, 2, 2, 4", "0, 1, 2", "2, 3", "1, 3", "1, NULL, 3", "-1, 1, 3"])
@@ -176,6 +192,15 @@ def test_an_older_revision_that_is_merged_later_does_not_win(spark, warehouse, t
     assert merged.select("user_id", "conversion").collect() == [(1, 1)]
 
 
+@pytest.mark.parametrize("first", ["revision_id % 2 = 1", "is_deleted <=> true"])
+def test_a_feed_merged_in_pieces_equals_the_whole(spark, warehouse, odd_dir, users_path, first):
+    revisions = read_table(spark, odd_dir, "user_revisions")
+    for piece in first, f"NOT ({first})":
+        merged = increments.revise_users(warehouse, users_path, revisions.where(piece))
+    expected = run_sql(STATEMENTS["apply_user_revisions"], odd_dir)
+    assert_same_rows(merged.select(expected.column_names), expected)
+
+
 def test_a_refresh_recomputes_only_the_revised_experiments(spark, warehouse, tmp_path):
     def source(name: str, conversion: int) -> str:
         arms = {"kept": (0, 1), "lost": (0, 1), "gained": (1, 1)}
@@ -224,13 +249,13 @@ def test_files_count_once_however_late_they_land_and_wherever_a_run_stops(
         pq.write_table(rows.take(chosen), folder / name)
         return increments.count_new_loads(warehouse, str(folder), parts=2)
 
-    def upsert_and_stop(table, *arguments, upsert=StoredTable.upsert):
+    def upsert_and_stop(table, *arguments, upsert=KeyedTable.upsert):
         upsert(table, *arguments)
         raise InterruptedError
 
     land_and_count("newer", newer[::2])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "upsert", upsert_and_stop)
+        patch.setattr(KeyedTable, "upsert", upsert_and_stop)
         land_and_count("older", older)
     land_and_count("same hours [2]", newer[1::2])
     counts = increments.count_new_loads(warehouse, str(folder))
@@ -238,19 +263,17 @@ def test_files_count_once_however_late_they_land_and_wherever_a_run_stops(
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "column"),
-    [
-        (readout.run_experiment_readout, "analytics.experiment_readout", "f7"),
-        (increments.count_new_loads, "live.daily_arm_counts", "loaded_at"),
-    ],
+    ("job", "column"),
+    [(readout.run_experiment_readout, "f7"), (increments.count_new_loads, "loaded_at")],
 )
-def test_a_misnamed_column_stops_the_job_before_it_writes(warehouse, tmp_path, job, table, column):
+def test_a_misnamed_column_stops_the_job_before_it_writes(warehouse, tmp_path, job, column):
     good = write_rows(tmp_path / "good", "experiment_users", [user(1, 0), user(2, 1)])
     pq.write_table(pq.read_table(good).rename_columns({column: "other"}), tmp_path / "bad")
     job(warehouse, good)
+    files = set(Path(warehouse.root).rglob("*"))
     with pytest.raises(InputError, match=f"lacks {column}"):
         job(warehouse, str(tmp_path / "bad"))
-    assert len(warehouse.table(table).commits) == 1
+    assert set(Path(warehouse.root).rglob("*")) == files
 
 
 def test_exclusions_reach_every_model(spark, warehouse, tmp_path):
@@ -294,7 +317,7 @@ def test_the_command_line_runs_a_stream_with_a_second_table(warehouse, odd_dir,
     registry = ["--registry", table_path(odd_dir, "experiments")]
     assert main(["monitor-split", users_path, warehouse.root, *registry]) == 0
     expected = run_sql(STATEMENTS["stream_srm_windows"], odd_dir)
-    assert_same_rows(warehouse.table("live.daily_split").read(), expected)
+    assert_same_rows(warehouse.keyed_table("live.daily_split").read(), expected)
 
 
 def test_the_command_line_reports_an_empty_input(warehouse, tmp_path, capsys):

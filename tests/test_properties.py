@@ -14,12 +14,20 @@ from tests.catalog import QUERIES, STATEMENTS
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import user, write_rows
 
-NEED_ROWS = {"publish_readout", "publish_for_population", "experiment_results", "segment_results"}
+NEED_ROWS = {
+    "publish_readout",
+    "publish_for_population",
+    "publish_from_catalog",
+    "revised_experiment_counts",
+    "experiment_results",
+    "segment_results",
+}
 LEARNERS = (
     "feature_cluster_segments",
     "uplift_scores",
     "uplift_tree_segments",
     "targeted_rollout_policy",
+    "scored_rollout_policy",
 )
 
 

@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import PySparkException
 
 from liftgate import Warehouse
-from liftgate.sources import tables
 from liftgate.sources.readers import read_raw
 from liftgate.sources.schemas import TRIAL_USERS
 from tests.compare import assert_same_rows
@@ -28,51 +27,32 @@ def failing(rows):
     return rows.selectExpr("key", "IF(value > 0, raise_error('stopped'), value) AS value")
 
 
-def test_upserts_and_deletes_survive_reopening(warehouse, pairs):
-    table = warehouse.table("live.t", ["key"])
-    first = table.replace(pairs(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)))
-    table.upsert(pairs(("b", 2), ("d", 2), (None, 2)))
-    table.replace_keys(pairs(("a", 0), ("c", 0), ("d", 0)), pairs(("a", 3), ("a", 3)))
-    table.upsert(pairs(("c", 4)))
-    reopened = warehouse.table("live.t", ["key"]).read()
-    assert contents(reopened) == [(None, 2), ("a", 3), ("a", 3), ("b", 2), ("c", 4)]
-    assert first.count() == 5
+def test_the_greatest_version_of_a_key_counts_whatever_the_order_of_writes(warehouse, pairs):
+    table = warehouse.keyed_table("live.t", ["key"])
+    table.upsert(pairs(("a", 1), ("b", 1), (None, 1)), 1)
+    first = table.read()
+    table.upsert(pairs(("b", None), ("d", 3)), 3)
+    for _ in range(2):
+        table.upsert(pairs(("b", 2), (None, 2)), 2)
+    reopened = warehouse.keyed_table("live.t").read()
+    assert contents(reopened) == [(None, 2), ("a", 1), ("b", None), ("d", 3)]
+    assert first.count() == 3
 
 
-def test_a_keyed_table_cannot_be_misread_without_its_keys(warehouse, pairs):
-    table = warehouse.table("live.t", ["key"])
-    table.upsert(pairs(("a", 1)))
-    table.upsert(pairs(("a", 2)))
-    assert contents(warehouse.table("live.t").read()) == [("a", 2)]
-
-
-def test_many_changes_are_compacted_and_their_labels_kept(warehouse, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGES", 2)
-    table = warehouse.table("live.t", ["key"])
-    for number in range(4):
-        table.upsert(pairs(("same", number), (f"own{number}", number)), f"load-{number}")
-    reopened = warehouse.table("live.t", ["key"])
-    assert dict(reopened.read().collect()) == {
-        "own0": 0, "own1": 1, "own2": 2, "own3": 3, "same": 3
-    }
-    assert reopened.labels() == {f"load-{number}" for number in range(4)}
-    assert len(reopened.superseded()) == 3
-
-
-def test_an_append_counts_once_per_label(warehouse, pairs):
-    for label in ("one", "two", "one", "two"):
-        warehouse.table("live.t").append(pairs(("a", 1)), label)
-    assert warehouse.table("live.t").read().count() == 2
+def test_an_append_counts_once_per_batch(warehouse, pairs):
+    for batch in (1, 11, 1, 11):
+        warehouse.batch_table("live.t").append(pairs(("a", 1)), batch)
+    assert warehouse.batch_table("live.t").read().count() == 2
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(warehouse, pairs):
-    warehouse.table("live.t").append(pairs(("a", 1)), "one")
+    table = warehouse.batch_table("live.t")
+    table.append(pairs(("a", 1)), 1)
     with pytest.raises(PySparkException, match="stopped"):
-        warehouse.table("live.t").append(failing(pairs(("b", 1))), "two")
-    table = warehouse.table("live.t")
-    assert (table.labels(), contents(table.read())) == ({"one"}, [("a", 1)])
-    table.append(pairs(("b", 1)), "two")
-    assert warehouse.table("live.t").read().count() == 2
+        table.append(failing(pairs(("b", 1))), 2)
+    assert contents(table.read()) == [("a", 1)]
+    table.append(pairs(("b", 1)), 2)
+    assert table.read().count() == 2
 
 
 def test_a_partitioned_table_ignores_what_a_killed_write_had_staged(warehouse, pairs):
@@ -85,12 +65,11 @@ def test_a_partitioned_table_ignores_what_a_killed_write_had_staged(warehouse, p
 
 
 def test_misuse_is_refused(warehouse, pairs):
-    with pytest.raises(FileNotFoundError):
-        warehouse.table("live.absent").read()
-    with pytest.raises(ValueError, match="label"):
-        warehouse.table("live.t").append(pairs(), "../elsewhere")
-    with pytest.raises(ValueError, match="has keys"):
-        warehouse.table("live.t", ["key"]).append(pairs(), "one")
+    for table in warehouse.keyed_table("live.absent"), warehouse.batch_table("live.absent"):
+        with pytest.raises(FileNotFoundError):
+            table.read()
+    with pytest.raises(ValueError, match="keys"):
+        warehouse.keyed_table("live.t").upsert(pairs(), 1)
 
 
 def test_saving_replaces_rows_and_schema_under_the_same_name(warehouse, pairs):
@@ -109,6 +88,22 @@ def test_tables_saved_together_change_in_the_catalog_together(warehouse, pairs):
             {"analytics.a": pairs(("a", 2)), "analytics.b": failing(pairs(("b", 2)))}
         )
     assert contents(warehouse.read("analytics.a")) == [("a", 1)]
+    assert contents(*warehouse.snapshot("analytics.a")) == [("a", 1)]
+
+
+def test_a_run_that_stops_after_its_marker_has_replaced_all_tables(warehouse, pairs, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    names = ["analytics.a", "analytics.b"]
+    for value in range(4):
+        warehouse.save_tables(dict.fromkeys(names, pairs(("old", value))))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "_register", stop)
+        warehouse.save_tables(dict.fromkeys(names, pairs(("new", 4))))
+    assert warehouse.attach() == names
+    assert [contents(warehouse.read(name)) for name in names] == [[("new", 4)]] * 2
+    assert len(warehouse.superseded()) == 8
 
 
 def test_a_managed_table_of_the_same_name_is_left_alone(warehouse, pairs):

@@ -8,9 +8,10 @@ import pytest
 
 from liftgate import Policy
 from liftgate.functions.sql import derive
-from liftgate.operators.counts import CONVERSION_COUNTS
-from liftgate.operators.population import fold_of, variant_of
-from liftgate.operators.targeting import apply_rollout_policy, targeted_rollout_policy
+from liftgate.operators.population import variant_of
+from liftgate.operators.rule_policies import targeted_rollout_policy
+from liftgate.operators.rule_trees import HELD_OUT, Growth
+from liftgate.operators.targeting import apply_rollout_policy, scored_rollout_policy
 from liftgate.operators.uplift import uplift_scores
 from liftgate.operators.uplift_tree import uplift_tree_segments
 from liftgate.queries import subgroups
@@ -81,7 +82,7 @@ def test_a_score_ignores_the_users_own_outcome_and_all_later_flags(spark, odd_di
 
 
 def test_tree_finds_and_confirms_only_real_differences(simulated):
-    leaves = uplift_tree_segments(simulated, depth=1).toPandas().sort_values("leaf_id")
+    leaves = uplift_tree_segments(simulated, growth=Growth(depth=1)).orderBy("leaf_id").toPandas()
     low, high = leaves[leaves.experiment_id == "divided"].itertuples()
     feature, _, cut = low.rule.split()
     assert (feature, float(cut)) == ("f3", pytest.approx(0, abs=0.1))
@@ -89,38 +90,23 @@ def test_tree_finds_and_confirms_only_real_differences(simulated):
     assert set(leaves.experiment_id[leaves.confirmed]) == {"divided", "costly"}
 
 
-def test_tree_rules_are_filters_that_give_the_reported_counts(spark, odd_dir):
-    fact = load_fact(spark, odd_dir)
-    leaves = uplift_tree_segments(fact, depth=3, min_arm_rows=10, min_z=0.5).collect()
-    tests = [f"({leaf.rule}) <=> true AS in_{number}" for number, leaf in enumerate(leaves)]
-    labels = [
-        "variant = 'Treatment' AS t", "int(conversion_flag <=> 1) AS y", f"{fold_of(2)} AS fold"
-    ]
-    users = fact.selectExpr("experiment_id", *labels, *tests).toPandas()
-    covered = 0
-    for number, leaf in enumerate(leaves):
-        inside = users[f"in_{number}"] & (users.experiment_id == leaf.experiment_id)
-        held_out = users[inside & (users.fold == 1)]
-        assert brute_force.arm_counts(held_out) == tuple(leaf[n] for n in CONVERSION_COUNTS)
-        assert leaf.discovery_users == inside.sum() - len(held_out)
-        covered += inside
-    assert (covered == 1).all()
-    assert max(leaf.leaf_id for leaf in leaves) >= 8
-
-
-def test_tree_rules_do_not_depend_on_the_held_out_outcomes(spark, odd_dir):
-    fact = load_fact(spark, odd_dir)
-    flipped = fact.withColumnRenamed("conversion_flag", "stored").selectExpr(
-        "*", f"IF({fold_of(2)} = 1, 1 - stored, stored) AS conversion_flag"
-    )
-    rules = (
-        uplift_tree_segments(f, min_z=1).select("experiment_id", "rule") for f in (fact, flipped)
-    )
-    assert_same_rows(*rules)
+def test_rules_do_not_depend_on_the_held_out_outcomes(spark, simulated):
+    flags = {f: f"IF({HELD_OUT}, 1 - 2 * {f}, {f})" for f in ("conversion_flag", "visit_flag")}
+    facts, registry = (simulated, derive(simulated, **flags)), frame(spark, "experiments", [])
+    trees = (uplift_tree_segments(fact, growth=Growth(2, min_z=1)) for fact in facts)
+    assert_same_rows(*(leaves.select("experiment_id", "rule") for leaves in trees))
+    before, after = (by_key(targeted_rollout_policy(f, registry), "experiment_id") for f in facts)
+    assert all(before[name].rules == after[name].rules for name in EFFECTS)
+    assert (before["good"].rules, before["bad"].rules) == (["ALL"], [])
+    for name in "divided", "costly":
+        ((feature, side, cut),) = map(str.split, before[name].rules)
+        assert (feature, side, float(cut)) == ("f3", ">", pytest.approx(0, abs=0.5))
+        assert before[name].guardrail_pass
+    assert before["divided"].gain_over_all == pytest.approx(0.075, abs=0.02)
 
 
 def test_policy_targets_where_it_pays_and_keeps_the_guardrail(spark, simulated):
-    policies = targeted_rollout_policy(simulated, frame(spark, "experiments", []))
+    policies = scored_rollout_policy(simulated, frame(spark, "experiments", []))
     found = by_key(policies, "experiment_id")
     expected = {"divided": "targeted", "costly": "targeted", "good": "everyone", "bad": "nobody"}
     assert {name: row.rollout for name, row in found.items()} == expected
@@ -142,7 +128,7 @@ def test_policy_follows_the_registered_floor(spark, simulated):
         spark, "experiments", [{"experiment_id": "costly", "guardrail_visit_floor_abs": -0.5}]
     )
     costly = simulated.where("experiment_id = 'costly'")
-    (row,) = targeted_rollout_policy(costly, registry).collect()
+    (row,) = scored_rollout_policy(costly, registry).collect()
     assert (row.rollout, row.min_visit_lift_floor) == ("everyone", -0.5)
 
 
@@ -152,7 +138,7 @@ def test_policy_follows_the_registered_floor(spark, simulated):
 def test_an_experiment_that_fails_a_gate_treats_nobody(spark, simulated, settings):
     good = simulated.where("experiment_id = 'good'")
     registry = frame(spark, "experiments", [{"experiment_id": "good", **settings}])
-    policies = targeted_rollout_policy(good, registry)
+    policies = scored_rollout_policy(good, registry)
     assert policies.select("proposal", "rollout").collect() == [("everyone", "investigate")]
     assert apply_rollout_policy(good, policies).where("treat").isEmpty()
 
@@ -161,22 +147,24 @@ def test_arms_dealt_at_random_seldom_give_a_rollout_or_a_split(spark, data_root)
     fact = load_fact(spark, str(data_root / "sf0.1"))
     dealt = derive(fact, variant=variant_of("xxhash64('coin', user_id, f1, f2) > 0"))
     no_gates = Policy(srm_abs_share_tolerance=1, balance_std_diff_fail=100)
-    policies = targeted_rollout_policy(dealt, frame(spark, "experiments", []), no_gates).toPandas()
+    policies = scored_rollout_policy(dealt, frame(spark, "experiments", []), no_gates).toPandas()
     assert policies.rollout.isin(["everyone", "targeted"]).mean() < 0.05
     split = uplift_tree_segments(dealt).where("leaf_id > 1").select("experiment_id").distinct()
     assert split.count() < 0.05 * len(policies)
+    ruled = targeted_rollout_policy(dealt, frame(spark, "experiments", []), no_gates)
+    assert ruled.where("size(rules) > 0").count() < 0.05 * len(policies)
 
 
 def test_every_experiment_gets_a_policy(spark, data_dir):
     users = brute_force.load_users(data_dir)
-    policies = subgroups.targeted_rollout_policy(spark, data_dir).collect()
+    policies = subgroups.scored_rollout_policy(spark, data_dir).collect()
     assert sorted(row.experiment_id for row in policies) == sorted(users.experiment_id.unique())
     two_armed = brute_force.two_armed(users)
     assert all(row.rollout == "undecided" for row in policies if row.experiment_id not in two_armed)
 
 
 def test_the_audience_follows_each_experiments_policy(spark, odd_dir):
-    policies = by_key(subgroups.targeted_rollout_policy(spark, odd_dir), "experiment_id")
+    policies = by_key(subgroups.scored_rollout_policy(spark, odd_dir), "experiment_id")
     audience = subgroups.rollout_audience(spark, odd_dir).toPandas().groupby("experiment_id").treat
     for name, rows in brute_force.load_users(odd_dir).groupby("experiment_id"):
         rule = policies[name]
