@@ -2,14 +2,16 @@
 
 Selectors may combine tags, classes, ids and attributes with the descendant and child combinators.
 They are matched while the tree is walked downwards, so no element ever searches its ancestors.
-Rules with any other selector, such as ``:hover``, or for any other medium than a screen of any
-size, are passed over.
+Rules with any other selector, such as ``:hover``, are passed over. Media queries are evaluated for
+a screen of a stated size.
 """
 
 from __future__ import annotations
 
+import operator
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 from liftgate.llm.html_tree import Element
@@ -17,12 +19,48 @@ from liftgate.llm.html_tree import Element
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _UP_TO_BRACE = re.compile(r"([^{}]*+)([{}]|\Z)")
 _DECLARATION = re.compile(
-    r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([\w-]++)\s*+(!\s*+important)?"
+    r"(?<![\w-])(display|font-size|opacity|visibility|white-space)"
+    r"\s*+:\s*+([\w.%-]++)\s*+(!\s*+important)?"
 )
+_STYLE_TEXT = re.compile(r"<style.*?(?:</style[\s/>]|\Z)", re.DOTALL | re.IGNORECASE)
+_SIZE_TEST = re.compile(
+    r"(min-|max-)?(?:device-)?(width|height)(:|[<>]?=?)(\d++(?:\.\d++)?|\.\d++)(px|r?em)?"
+)
+_COMPARISONS = {
+    **dict.fromkeys(["min-:", ">="], operator.ge),
+    **dict.fromkeys(["max-:", "<="], operator.le),
+    ">": operator.gt,
+    "<": operator.lt,
+}
+_EM_PIXELS = 16
 _SIMPLE = re.compile(r"""([.#]?[\w-]++|\*)|\[([\w-]++)(?:(=)["']?([^\s"'\]>]*+)["']?)?\]""")
 _COMPOUND = re.compile(r"(>?)\s*+([^\s>]++)")
 
 
+class Viewport(NamedTuple):
+    """The size of the browser's window in pixels."""
+
+    width: int = 1280
+    height: int = 800
+
+    def matches(self, media: str) -> bool:
+        """Whether any query of a list holds. A feature that is not known does not."""
+        for query in media.lower().split(","):
+            negated, query = re.fullmatch(r"(?s)\s*+(?:(not)\b|only\b)?(.*)", query).groups()
+            tests = (re.sub(r"[\s()]", "", test) for test in re.split(r"\band\b", query))
+            if all(map(self._holds, tests)) != bool(negated):
+                return True
+        return False
+
+    def _holds(self, test: str) -> bool:
+        if size_test := _SIZE_TEST.fullmatch(test):
+            bound, side, relation, number, unit = size_test.groups("")
+            pixels = float(number) * (_EM_PIXELS if "em" in unit else 1)
+            return _COMPARISONS.get(bound + relation, operator.eq)(getattr(self, side), pixels)
+        orientation = "landscape" if self.width > self.height else "portrait"
+        return test in ("", "all", "screen", f"orientation:{orientation}")
+
+
 class _Step(NamedTuple):
     """A compound selector. The steps of one selector have consecutive numbers.
 
@@ -48,10 +86,10 @@ class Matched(NamedTuple):
 class StyleSheet:
     """A page's rules, indexed by one key of each step."""
 
-    def __init__(self, source: str) -> None:
+    def __init__(self, source: str, viewport: Viewport) -> None:
         self._steps: dict[str, list[_Step]] = {}
         self._size = 0
-        for selectors, block in _screen_rules(source):
+        for selectors, block in _screen_rules(source, viewport):
             declarations = _DECLARATION.findall(block.lower())
             for selector in selectors.split(",") if declarations else ():
                 self._add(selector, declarations)
@@ -100,20 +138,34 @@ class StyleSheet:
                     yield step
 
 
-def is_for_screens(media: str) -> bool:
-    """Whether a list of media queries holds on a screen of any size."""
-    queries = (query.strip().removeprefix("only ") for query in media.lower().split(","))
-    return any(query in ("", "all", "screen") for query in queries)
+def looks_on(html: str) -> Callable[[Element], Hashable]:
+    """What the styles of a page can tell about an element, before the page has been parsed."""
+
+    @cache
+    def mentioned() -> set[str]:
+        return {"hidden", *re.findall(r"[\w-]+", "".join(_STYLE_TEXT.findall(html)).lower())}
+
+    def look_of(element: Element) -> Hashable:
+        tag, attributes, _ = element
+        names = [attributes.get("id", ""), *attributes.get("class", "").split()]
+        return (
+            tag,
+            *(name for name in names if name.lower() in mentioned()),
+            *(attribute for attribute in attributes.items() if attribute[0] in mentioned()),
+            *_DECLARATION.findall(attributes.get("style", "").lower()),
+        )
+
+    return look_of
 
 
-def _screen_rules(source: str) -> Iterator[tuple[str, str]]:
-    """The selectors and the block of each rule that holds on every screen."""
+def _screen_rules(source: str, viewport: Viewport) -> Iterator[tuple[str, str]]:
+    """The selectors and the block of each rule that holds on the screen."""
     # Per open brace: what stood before it, and whether the rules inside it hold.
     opened = [("", True)]
     for content, brace in _UP_TO_BRACE.findall(_COMMENT.sub("", source)):
         if brace == "{":
             head = content.rpartition(";")[2].strip()
-            is_media = head.startswith("@media") and is_for_screens(head.removeprefix("@media"))
+            is_media = head.startswith("@media") and viewport.matches(head.removeprefix("@media"))
             opened.append((head, opened[-1][1] and is_media))
         elif len(opened) > 1:
             selectors, _ = opened.pop()

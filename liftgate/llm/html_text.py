@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from liftgate.llm.batches import with_text_columns
-from liftgate.llm.html_styles import Matched, StyleSheet, is_for_screens
+from liftgate.llm.html_styles import Matched, StyleSheet, Viewport, looks_on
 from liftgate.llm.html_tree import (
     BLOCKS,
     CELLS,
@@ -26,10 +26,8 @@ from liftgate.llm.html_tree import (
 
 COLUMN_GAP = 2
 
-# Cells are padded no further than this, so that one wide cell cannot inflate every row.
-MAX_COLUMN_WIDTH = 60
-MAX_TABLE_WIDTH = 400
-MAX_SPAN = 100
+# The greatest spans that the HTML standard allows.
+_SPAN_LIMITS = {"colspan": 1000, "rowspan": 65_534}
 
 # Elements by how the default style sheet of browsers shows them.
 _NEVER_SHOWN = tags(
@@ -46,10 +44,31 @@ _BLOCK_DISPLAYS = tags("block flex flow-root grid list-item table table-row")
 _INLINE_DISPLAYS = tags("contents inline inline-block inline-flex inline-grid table-cell")
 _VISIBLE = tags("initial visible")
 
+_ZERO = re.compile(r"(?:0++\.?0*+|\.0++)[a-z%]*+")
+_RELATIVE_SIZE = re.compile(r"[\d.]++(?:em|ex|ch|%)|inherit|larger|smaller|unset")
 _WHITE_SPACE = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
 
 
-def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
+class Screen(NamedTuple):
+    """What pages are laid out for. The three limits only save white space, and lose no text.
+
+    Attributes:
+        viewport: The size that media queries are evaluated at.
+        column_width: A wider cell does not widen its column, so that it cannot inflate every row.
+        table_width: Cells that would start further right follow each other unaligned.
+        nesting: Lists, quotations and tables inside this many others are not indented or aligned.
+    """
+
+    viewport: Viewport = Viewport()
+    column_width: int = 60
+    table_width: int = 400
+    nesting: int = 32
+
+
+DESKTOP = Screen()
+
+
+def extract_text(pages: DataFrame, html: str = "html", screen: Screen = DESKTOP) -> DataFrame:
     """Add each page's ``title`` and all its visible ``text``. Nothing is shuffled.
 
     Paragraphs, headings, lists and tables stand between blank lines, and other blocks on lines of
@@ -58,32 +77,38 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     Scripts, styles and the like are left out, and so is what the ``hidden`` attribute, a closed
     ``details`` or the page's own styles hide. Those styles may also turn blocks into inline text
-    and back; linked style sheets are not fetched. Markup may be broken in any way. A null or empty
-    page has an empty text, and a page without a title a null one.
+    and back; linked style sheets are not fetched. Markup may be broken in any way and nested to any
+    depth. A null or empty page has an empty text, and a page without a title a null one.
 
     Pages are read whole, repeated rows each by themselves, and no rows give no rows.
     """
 
     def extract(sources: list[bytes]) -> dict[str, object]:
-        titles, texts = zip(*(render_page(source.decode(errors="replace")) for source in sources))
+        decoded = (source.decode(errors="replace") for source in sources)
+        titles, texts = zip(*(render_page(page, screen) for page in decoded))
         return {"title": titles, "text": texts}
 
     return with_text_columns(pages, extract, "title string, text string", html)
 
 
-def render_page(html: str) -> tuple[str | None, str]:
+def render_page(html: str, screen: Screen = DESKTOP) -> tuple[str | None, str]:
     """One page's title and visible text."""
-    body = parse_html(html)
+    body = parse_html(html, looks_on(html))
     found = {"title": [], "style": []}
     for element in body.find_all(found.keys(), skipped={"svg", "template"}):
-        if is_for_screens(element.attributes.get("media", "")):
+        if screen.viewport.matches(element.attributes.get("media", "")):
             found[element.tag].append("".join(element.children))
-    sheet, matched = StyleSheet("".join(found["style"])), Matched()
+    sheet, matched = StyleSheet("".join(found["style"]), screen.viewport), Matched()
     # These two are always shown: a page that hides them leaves it to a script to undo that.
     for root in Element("html", {}, []), body:
         _, matched = sheet.cascade(root, matched)
-    flow = _Flow(sheet)
-    flow.add_children(body, _Inherited(matched))
+    flow = _Flow(sheet, screen)
+    stack = [flow.add_children(body, _Inherited(matched))]
+    while stack:
+        if inner := next(stack[-1], None):
+            stack.append(inner)
+        else:
+            stack.pop()
     return _collapsed(found["title"][0]) if found["title"] else None, "\n".join(flow.finish())
 
 
@@ -99,6 +124,7 @@ class _Inherited(NamedTuple):
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
+    has_size: bool = True
 
 
 class _Cell(NamedTuple):
@@ -110,10 +136,14 @@ class _Cell(NamedTuple):
 
 
 class _Flow:
-    """The lines of one box: the page, a list item, a quotation or a table cell."""
+    """The lines of one box: the page, a list item, a quotation or a table cell.
+
+    Methods that descend into the tree are generators. Instead of calling each other they yield the
+    call, which :func:`render_page` runs on a stack of its own, so the depth has no limit.
+    """
 
-    def __init__(self, sheet: StyleSheet) -> None:
-        self._sheet = sheet
+    def __init__(self, sheet: StyleSheet, screen: Screen) -> None:
+        self._sheet, self._screen = sheet, screen
         self._lines: list[str] = []
         self._pieces: list[str] = []
 
@@ -124,7 +154,7 @@ class _Flow:
             self._lines.pop()
         return self._lines
 
-    def add_children(self, parent: Element, inherited: _Inherited) -> None:
+    def add_children(self, parent: Element, inherited: _Inherited) -> Iterator:
         """Lay out an element's contents."""
         step = -1 if "reversed" in parent.attributes else 1
         number = _first_number(parent) if parent.tag == "ol" else 0
@@ -135,35 +165,36 @@ class _Flow:
                 continue
             elif child.tag == "li" and own.display not in _INLINE_DISPLAYS:
                 number = _integer(child, "value", number)
-                self._add_box(child, own, f"{number}. " if parent.tag == "ol" else "- ")
+                yield self._add_box(child, own, f"{number}. " if parent.tag == "ol" else "- ")
                 number += step
             else:
-                self._add_element(child, own)
+                yield self._add_element(child, own)
 
-    def _add_element(self, element: Element, own: _Inherited) -> None:
+    def _add_element(self, element: Element, own: _Inherited) -> Iterator:
         tag = element.tag
         if tag == "br":
             self._end_line(blank_after=not self._pieces)
         elif own.display in _INLINE_DISPLAYS and tag in BLOCKS and tag != "table":
             # Margins keep such boxes apart on a screen. Here a space does.
             self._add_text(" ", own)
-            self.add_children(element, own)
+            yield self.add_children(element, own)
             self._add_text(" ", own)
         elif tag not in _OWN_LINE and own.display not in _BLOCK_DISPLAYS:
-            self.add_children(element, own)
+            yield self.add_children(element, own)
         else:
             is_spaced = tag in _SPACED or tag in LISTS and not own.in_list
             self._end_line(is_spaced)
             if tag == "table":
-                self._add_table(element, own)
+                yield self._add_table(element, own)
             elif tag in _INDENTED:
-                self._add_box(element, own, "  ")
+                yield self._add_box(element, own, "  ")
             else:
-                self.add_children(element, own._replace(in_list=True) if tag in LISTS else own)
+                inside = own._replace(in_list=True) if tag in LISTS else own
+                yield self.add_children(element, inside)
             self._end_line(is_spaced)
 
     def _add_text(self, text: str, inherited: _Inherited) -> None:
-        if not inherited.visible:
+        if not (inherited.visible and inherited.has_size):
             text = " "
         if inherited.preformatted:
             *ended, text = text.split("\n")
@@ -177,46 +208,67 @@ class _Flow:
         if text:
             self._pieces.append(text)
 
-    def _add_box(self, element: Element, own: _Inherited, marker: str) -> None:
+    def _add_box(self, element: Element, own: _Inherited, marker: str) -> Iterator:
         """Add an element's lines, the first after the marker and the others indented as far."""
         self._end_line()
-        for line in self._box(element, own):
+        if self._screen.nesting == 0:
+            self._add_text(marker, own)
+            yield self.add_children(element, own)
+            self._end_line()
+            return
+        yield (inner := self._inner()).add_children(element, own)
+        for line in inner.finish():
             self._lines.append(line and marker + line)
             marker = " " * len(marker)
 
-    def _add_table(self, table: Element, own: _Inherited) -> None:
+    def _add_table(self, table: Element, own: _Inherited) -> Iterator:
         grid = ROW_GROUPS | {"tr"}
         outside = [node for node in table.children if isinstance(node, str) or node.tag not in grid]
-        self.add_children(table._replace(children=outside), own)
+        yield self.add_children(table._replace(children=outside), own)
         self._end_line()
+        shown = self._shown(table, own, grid)
+        in_order = sorted(shown, key=lambda part: (part[0].tag != "thead", part[0].tag == "tfoot"))
         rows, taken_until = [], {}
-        for number, (row, in_row) in enumerate(self._shown(table, own, {"tr"})):
-            rows.append([])
-            column = 0
-            for cell, in_cell in self._shown(row, in_row, CELLS):
-                while taken_until.get(column, 0) > number:
-                    column += 1
-                end = column + _span(cell, "colspan")
-                taken_until |= dict.fromkeys(range(column, end), number + _span(cell, "rowspan"))
-                rows[-1].append(_Cell(column, end, self._box(cell, in_cell)))
-                column = end
-        self._lines += _aligned(rows)
+        for part, in_part in in_order:
+            members = [(part, in_part)]
+            if part.tag in ROW_GROUPS:
+                members, taken_until = self._shown(part, in_part, {"tr"}), {}
+            for row, in_row in members:
+                yield self._add_row(row, in_row, rows, taken_until)
+        self._lines += _aligned(rows, self._screen)
+
+    def _add_row(
+        self, row: Element, own: _Inherited, rows: list[list[_Cell]], taken_until: dict[int, int]
+    ) -> Iterator:
+        """Append the row's cells to ``rows``, in the columns that no cell above reaches into."""
+        number, column = len(rows), 0
+        rows.append([])
+        for cell, in_cell in self._shown(row, own, CELLS):
+            if self._screen.nesting == 0:
+                yield self.add_children(cell, in_cell)
+                self._pieces += [" " * COLUMN_GAP] * bool(self._pieces)
+                continue
+            while taken_until.get(column, 0) > number:
+                column += 1
+            end = column + _span(cell, "colspan")
+            if (height := _span(cell, "rowspan")) > 1:
+                taken_until |= dict.fromkeys(range(column, end), number + height)
+            yield (inner := self._inner()).add_children(cell, in_cell)
+            rows[-1].append(_Cell(column, end, inner.finish()))
+            column = end
+        self._end_line()
 
     def _shown(
         self, parent: Element, inherited: _Inherited, wanted: set[str]
     ) -> Iterator[tuple[Element, _Inherited]]:
-        """The displayed rows of a table, or cells of a row."""
+        """The displayed children of the wanted tags."""
         for child in parent.children:
-            if isinstance(child, Element) and (own := self._style(child, inherited)):
-                if child.tag in wanted:
+            if isinstance(child, Element) and child.tag in wanted:
+                if own := self._style(child, inherited):
                     yield child, own
-                elif child.tag in ROW_GROUPS:
-                    yield from self._shown(child, own, wanted)
 
-    def _box(self, element: Element, own: _Inherited) -> list[str]:
-        inner = _Flow(self._sheet)
-        inner.add_children(element, own)
-        return inner.finish()
+    def _inner(self) -> _Flow:
+        return _Flow(self._sheet, self._screen._replace(nesting=self._screen.nesting - 1))
 
     def _end_line(self, blank_after: bool = False) -> None:
         if self._pieces:
@@ -237,8 +289,10 @@ class _Flow:
             return inherited
         declared, matched = self._sheet.cascade(element, inherited.matched)
         display = declared.get("display", "none" if "hidden" in attributes else None)
-        if display == "none":
+        if display == "none" or _ZERO.fullmatch(declared.get("opacity", "")):
             return None
+        size = declared.get("font-size", "inherit")
+        is_inherited_zero = not inherited.has_size and _RELATIVE_SIZE.fullmatch(size)
         visibility = declared.get("visibility", "inherit")
         spacing = declared.get("white-space", "pre" if tag in _PREFORMATTED else "inherit")
         return _Inherited(
@@ -247,6 +301,7 @@ class _Flow:
             inherited.visible if visibility in ("inherit", "unset") else visibility in _VISIBLE,
             inherited.preformatted if spacing == "inherit" else spacing.startswith("pre"),
             inherited.in_list,
+            has_size=not (is_inherited_zero or _ZERO.fullmatch(size)),
         )
 
 
@@ -258,14 +313,14 @@ def _unfolded(parent: Element) -> list[Element | str]:
     return [child for child in elements if child.tag == "summary"][:1]
 
 
-def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
+def _aligned(rows: list[list[_Cell]], screen: Screen) -> Iterator[str]:
     """The lines of a table, with each column starting after the widest cell that ends before it."""
     starts = [0]
     filled = (cell for row in rows for cell in row if cell.lines)
     for first, end, lines in sorted(filled, key=lambda cell: cell.end):
         starts += starts[-1:] * (end + 1 - len(starts))
-        needed = starts[first] + min(max(map(_width, lines)), MAX_COLUMN_WIDTH) + COLUMN_GAP
-        starts[end] = min(max(starts[end], needed), MAX_TABLE_WIDTH)
+        needed = starts[first] + min(max(map(_width, lines)), screen.column_width) + COLUMN_GAP
+        starts[end] = min(max(starts[end], needed), screen.table_width)
     for row in rows:
         cells = [cell for cell in row if cell.lines]
         for texts in zip_longest(*(cell.lines for cell in cells)):
@@ -292,7 +347,9 @@ def _first_number(ordered_list: Element) -> int:
 
 
 def _span(cell: Element, name: str) -> int:
-    return min(max(_integer(cell, name, 1), 1), MAX_SPAN)
+    """A ``rowspan`` of 0 reaches to the end of the row group."""
+    span, limit = _integer(cell, name, 1), _SPAN_LIMITS[name]
+    return limit if (name, span) == ("rowspan", 0) else min(max(span, 1), limit)
 
 
 def _integer(element: Element, name: str, default: int) -> int:

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Set
+from collections import Counter
+from collections.abc import Callable, Hashable, Iterator, Set
 from html import unescape
 from typing import NamedTuple
 
-# As in browsers, elements nested deeper than this become siblings. Their text is kept.
-MAX_DEPTH = 128
-
-# Of the formatting elements that ended with a block instead of their own tag, this many go on.
-MAX_REOPENED = 8
+# Formatting that ended with a block goes on after it. Of elements that look alike, the standard
+# lets only this many do so.
+ALIKE_REOPENED = 3
 
 
 def tags(names: str) -> frozenset[str]:
@@ -79,10 +78,13 @@ class Element(NamedTuple):
                 waiting += node.children[::-1]
 
 
-def parse_html(html: str) -> Element:
-    """The page's ``body``, which also holds what stood in its head. Any string is a page."""
+def parse_html(html: str, look_of: Callable[[Element], Hashable]) -> Element:
+    """The page's ``body``, which also holds what stood in its head. Any string is a page.
+
+    ``look_of`` gives equal values only for elements that any style would treat alike.
+    """
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", "")
-    builder, position = _TreeBuilder(), 0
+    builder, position = _TreeBuilder(look_of), 0
     while markup := _MARKUP.search(html, position):
         builder.text(_decoded(html[position : markup.start()]))
         position = markup.end()
@@ -114,11 +116,15 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 class _TreeBuilder:
-    """The stack of open elements, and the rules by which tags change it."""
+    """The stack of open elements, and the rules by which tags change it.
+
+    The stack is indexed by tag, so no rule takes longer in a deep tree than in a flat one.
+    """
 
-    def __init__(self) -> None:
-        self.body = Element("body", {}, [])
-        self._open = [self.body]
+    def __init__(self, look_of: Callable[[Element], Hashable]) -> None:
+        self.body, self._look_of = Element("body", {}, []), look_of
+        self._open: list[Element | None] = [self.body]
+        self._depths: dict[str, list[int]] = {}
         self._interrupted: list[Element] = []
 
     def text(self, content: str) -> None:
@@ -144,12 +150,11 @@ class _TreeBuilder:
             self._reopen()
         if tag in _SCOPES:
             self._interrupted.clear()
-        del self._open[MAX_DEPTH:]
         element = Element(tag, attributes, [])
         self._insert(element, fits_table=tag in TABLE_PARTS)
         if tag in _VOID or self_closing and (tag in _FOREIGN or self._depth(_FOREIGN)):
             return False
-        self._open.append(element)
+        self._push(element)
         return True
 
     def end(self, tag: str) -> None:
@@ -158,14 +163,16 @@ class _TreeBuilder:
         if tag == "br" or tag == "p" and not self._depth({"p"}, _SCOPES):
             self.start(tag, {})
         in_table = tag in TABLE_PARTS or tag == "table"
-        depth = self._depth({tag}, () if tag == "template" else {"table"} if in_table else _SCOPES)
+        barriers = set() if tag == "template" else {"table"} if in_table else _SCOPES
+        depth = self._depth(HEADINGS if tag in HEADINGS else {tag}, barriers)
         if not depth:
             return
-        if tag in _STRUCTURE or not any(inner.tag in BLOCKS for inner in self._open[depth:]):
+        if tag in _STRUCTURE or self._depth(BLOCKS) < depth:
             self._close_from(depth)
         else:
             # A misnested inline element ends alone. The blocks that it opened go on.
-            del self._open[depth]
+            self._unlist(tag)
+            self._open[depth] = None
 
     def _prepare_table(self, part: str) -> bool:
         """Close or imply what a table part needs as its parent. Outside a table it has none."""
@@ -174,7 +181,7 @@ class _TreeBuilder:
         parents = {"table"}
         if part == "tr" or part in CELLS:
             parents = _TABLE_FRAME - {part}
-        del self._open[self._depth(parents) + 1 :]
+        self._pop_from(self._depth(parents) + 1)
         if part in CELLS and self._open[-1].tag != "tr":
             self.start("tr", {})
         return True
@@ -190,19 +197,41 @@ class _TreeBuilder:
 
     def _close_from(self, depth: int) -> None:
         """End an element. Formatting that is open in it goes on, but not into or out of a table."""
-        closed = self._open[depth:]
-        del self._open[depth:]
+        closed = self._pop_from(depth)
         if any(element.tag in _SCOPES for element in closed):
             self._interrupted.clear()
         elif len(closed) > 1:
             formatting = [element for element in closed[1:] if element.tag in _FORMATTING]
-            self._interrupted = (formatting + self._interrupted)[-MAX_REOPENED:]
+            alike, going_on = Counter(), []
+            for element in reversed(formatting + self._interrupted):
+                alike[look := self._look_of(element)] += 1
+                going_on += [element] * (alike[look] <= ALIKE_REOPENED)
+            self._interrupted = going_on[::-1]
+
+    def _push(self, element: Element) -> None:
+        self._depths.setdefault(element.tag, []).append(len(self._open))
+        self._open.append(element)
+
+    def _pop_from(self, depth: int) -> list[Element]:
+        """Take the elements from a depth on off the stack, and the gaps that this would bare."""
+        closed = [element for element in self._open[depth:] if element]
+        for element in closed:
+            self._unlist(element.tag)
+        del self._open[depth:]
+        while self._open[-1] is None:
+            self._open.pop()
+        return closed
+
+    def _unlist(self, tag: str) -> None:
+        self._depths[tag].pop()
+        if not self._depths[tag]:
+            del self._depths[tag]
 
     def _reopen(self) -> None:
         for tag, attributes, _ in self._interrupted:
             element = Element(tag, attributes, [])
             self._insert(element)
-            self._open.append(element)
+            self._push(element)
         self._interrupted.clear()
 
     def _forget(self, tag: str) -> bool:
@@ -215,10 +244,7 @@ class _TreeBuilder:
 
     def _depth(self, wanted: Set[str], barriers: Set[str] = frozenset()) -> int:
         """The depth of the nearest open wanted element, or 0 if none precedes a barrier."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            tag = self._open[depth].tag
-            if tag in wanted:
-                return depth
-            if tag in barriers:
-                break
-        return 0
+        if self._open[-1].tag in wanted:
+            return len(self._open) - 1
+        depth = max([self._depths[tag][-1] for tag in self._depths.keys() & wanted], default=0)
+        return 0 if depth and barriers and self._depth(barriers) > depth else depth

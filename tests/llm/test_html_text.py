@@ -34,6 +34,9 @@ LAYOUTS = {
     "a<span style='display:block'>b</span>c": "a\nb\nc",
     "<style>nav li{display:inline}</style><nav><ul><li>a<li>b</ul></nav><ul><li>c": "a b\n\n- c",
     "<details>no<summary>a</summary><p>no</details><details open><summary>b</summary>c": "a\nb\nc",
+    "<h1>Title</h2>body text": "Title\n\nbody text",
+    "<table><tfoot><td>sum<tbody><td>one<thead><td>top": "top\none\nsum",
+    "<p style='font-size:0'>no<b style='font-size:2em'>no</b><b style='font-size:9px'>yes": "yes",
 }
 
 HIDDEN = [
@@ -47,6 +50,9 @@ HIDDEN = [
     "<span style='visibility:hidden'>secret</span>",
     "<style>/* } */ .a, #b { display: none }</style><i class='x a'>secret</i><i id=b>secret</i>",
     "<dialog>secret</dialog>",
+    "<h1 hidden>secret</h2>",
+    "<span style='opacity: 0.0'><b style='opacity: 1'>secret</b></span>",
+    "<p><b hidden>" + "".join(f"<i class=c{n}><u>" for n in range(30)) + "<p>secret</b>",
     "<p><b hidden>secret<p>secret</b>",
     "<ul><li><i hidden>secret</li><li><span>secret</span></ul></i>",
     "<u><font style='display:none'>secret</u>secret</font>",
@@ -72,6 +78,8 @@ SHEETS = {
     ".b { display: none !important } #top { display: block }": "three",
     "@media only screen, print { b { display: none } } p { color: red }": "one three",
     "@media (max-width: 30em) { @media screen { b { display: none } } }": "one two three",
+    "b { display: none } @media (min-width: 768px) { b { display: inline } }": "one two three",
+    "@media screen and (width >= 100em), not screen { b { display: none } }": "one two three",
     "b:hover, p + b, p::after, :not(a, b, p) { display: none }": "one two three",
     "div { visibility: hidden } p { visibility: unset } b { visibility: initial }": "two three",
 }
@@ -118,6 +126,53 @@ def test_endless_nesting_keeps_every_word(opening):
     assert render_page(f"{opening} word " * 2000)[1].count("word") == 2000
 
 
+@pytest.mark.parametrize("opening", "<font> <div> <ul><li> <table><td> <blockquote>".split())
+def test_hidden_text_stays_hidden_and_cells_stay_apart_at_any_depth(opening):
+    inside = "<div style='display:none'><p>secret</p></div><table><tr><td>a<td>b<tr><td>c<td>d"
+    lines = render_page(opening * 2000 + inside)[1].splitlines()
+    assert [line.strip(" -") for line in lines if line.strip(" -")] == ["a  b", "c  d"]
+
+
+def test_a_tall_cell_keeps_its_column_to_the_last_row():
+    lines = render_page("<table><td rowspan=300>tall" + "<td>x<tr>" * 300)[1].splitlines()
+    assert lines == ["tall  x", *["      x"] * 299]
+
+
+def test_unclosed_formatting_that_no_style_tells_apart_does_not_pile_up():
+    html = "".join(f"<p><b id=n{number}>word" for number in range(20_000))
+    assert render_page(html)[1].count("word") == 20_000
+
+
+STYLES = ["", "hidden", "class=gone", "style=opacity:0", "style=visibility:hidden"]
+TREES = st.recursive(
+    st.integers(0, 99),
+    lambda inner: st.tuples(
+        st.sampled_from(["div", "span", "section"]),
+        st.sampled_from([*STYLES, "style=visibility:visible", "class=gone style=display:block"]),
+        st.lists(inner, max_size=4),
+    ),
+)
+
+
+@given(TREES)
+@settings(max_examples=400, deadline=None, database=None)
+def test_a_well_formed_tree_shows_the_lines_of_a_plain_recursive_walk(tree):
+    def walk(node, visible: bool) -> tuple[str, str]:
+        """The node's markup and its text."""
+        if isinstance(node, int):
+            return f" w{node} ", f" w{node} " * visible
+        tag, style, children = node
+        visible = "visible" in style or visible and ":hidden" not in style
+        markup, text = map("".join, zip(("", ""), *(walk(child, visible) for child in children)))
+        border = "\n" * (tag != "span" or "block" in style)
+        shown = "" if style in STYLES[1:4] else border + text + border
+        return f"<{tag} {style}>{markup}</{tag}>", shown
+
+    markup, text = walk(tree, True)
+    lines = [" ".join(line.split()) for line in text.splitlines() if line.strip()]
+    assert render_page("<style>.gone { display: none }</style>" + markup)[1].splitlines() == lines
+
+
 @pytest.mark.parametrize("junk", ["<", "<a ", "<a b='", "<!--", "&#9", "9", "<script>", "=", "{"])
 def test_long_broken_markup_is_read_in_one_pass(junk):
     assert render_page("start &#" + junk * 100_000)[1].startswith("start")
