@@ -62,7 +62,9 @@ BUCKET_PENALTY = 4.0
 # The share of terms hidden from each training step, so that the model leans on no single one.
 DROPOUT = 0.4
 
-STEPS = 800
+# Training passes over all rows in shuffled epochs, at least so many and for at least so many steps.
+MIN_EPOCHS = 4
+MIN_STEPS = 800
 BATCH_ROWS = 256
 LEARNING_RATE = 0.08
 
@@ -192,7 +194,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``: 1 from a score of 0.5.
 
     A null or empty text scores the training share of toxic documents. Each row is scored by its
-    text alone, where it is read.
+    text alone, where it is read, and no rows give no rows.
     """
 
     def score(texts: list[bytes]) -> dict[str, object]:
@@ -300,11 +302,18 @@ def _fit(
 ) -> None:
     """Train in place. ``penalties`` scales both penalties per term, as in the adaptive lasso."""
     weights, factors = Adam(model.weights), Adam(model.factors)
-    for step in range(STEPS):
-        rows = random.integers(len(labels), size=BATCH_ROWS)
+    batches = _shuffled_batches(len(labels), random)
+    for step, rows in enumerate(batches):
         batch = matrix.take(rows)
         seen = batch.thinned(random.random(len(batch.terms)) >= DROPOUT)
         by_weight, by_factor = model.gradients(seen, labels[rows])
-        rate = LEARNING_RATE * (1 - step / STEPS)
+        rate = LEARNING_RATE * (1 - step / len(batches))
         weights.step(by_weight + WEIGHT_PENALTY * penalties * np.sign(model.weights), rate)
         factors.step(by_factor + FACTOR_PENALTY * penalties[:, None] * model.factors, rate / 5)
+
+
+def _shuffled_batches(size: int, random: np.random.Generator) -> list[np.ndarray]:
+    """The rows of each step. Every row comes up once in every epoch."""
+    epochs = max(MIN_EPOCHS, -(-MIN_STEPS * BATCH_ROWS // size))
+    order = random.permuted(np.tile(np.arange(size), (epochs, 1)), axis=1).ravel()
+    return np.array_split(order, len(order) // BATCH_ROWS)

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+import re
 import zlib
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from liftgate.llm import queries
+from liftgate.llm import queries, toxicity
 from liftgate.llm.toxicity import FactorizationMachine, TermRows, score_toxicity, train_toxicity
 from tests.llm.corpora import by_id, documents, prose
 
@@ -33,6 +34,33 @@ def test_a_score_sums_the_weights_and_the_products_of_all_pairs():
     assert model.probabilities(MATRIX) == pytest.approx(expected)
 
 
+def test_whole_texts_score_as_their_windows_do_one_term_and_pair_at_a_time():
+    random, size = np.random.default_rng(5), toxicity.BUCKETS
+    parameters = random.normal(0, 0.2, size), random.normal(0, 0.05, (size, 2))
+    model = FactorizationMachine(np.zeros(0, np.uint64), -1.0, *parameters)
+
+    def odds(words: list[str]) -> float:
+        numbers = (toxicity._numbered([word.encode()], model.vocabulary)[0] for word in set(words))
+        terms = {term for of_word in numbers for term in of_word.ravel()} - {-1}
+        value = (1 + len(words) / 200) ** -0.5
+        pairs = sum(model.factors[a] @ model.factors[b] for a, b in combinations(terms, 2))
+        return np.exp(model.bias + value * sum(model.weights[t] for t in terms) + value**2 * pairs)
+
+    texts = ["", "Vile, VILE wretchedness!", *("longer-".join(prose(n, n, 60)) for n in (200, 650))]
+    for text, score in zip(texts, model.scores([text.encode() for text in texts])):
+        words = re.findall("[a-z0-9]+", text.lower())
+        starts = {*range(0, len(words) - 200, 100), max(len(words) - 200, 0)}
+        windows = [odds(words[start : start + 200]) for start in starts]
+        expected = max(np.mean(windows), max(windows) / 100)
+        assert score == pytest.approx(expected / (1 + expected))
+
+
+@pytest.mark.parametrize("size", [3, 50_000, 300_000])
+def test_every_row_is_trained_on_equally_often(size):
+    draws = np.bincount(np.concatenate(toxicity._shuffled_batches(size, np.random.default_rng(0))))
+    assert len(draws) == size and draws.min() == draws.max() >= toxicity.MIN_EPOCHS
+
+
 def test_gradients_match_finite_differences():
     model, labels = random_model(), np.array([1, 0, 0])
 
