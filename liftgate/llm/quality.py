@@ -166,7 +166,8 @@ def judge_quality(
     that stand twice in the text. A null or empty text has all of them 0, and too few words.
 
     About ``sample_rows`` documents decide the order of the rules, and with it only which rule is
-    named where several would reject. Each row is judged by itself, on its whole text.
+    named where several would reject. Each row is judged by itself, on its whole text, and no rows
+    give no rows.
     """
     ordered = order_rules(rules, profile_rules(docs, rules, sample_rows))
     counts = Measured._fields[1:]

@@ -46,7 +46,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
 
     A null text becomes an empty one. Repeats inside one document, or between rows with the same id,
     are no reason to cut. A row without an id loses nothing and causes no loss. Every row is
-    returned, also if nothing is left of it.
+    returned, also if nothing is left of it. Texts of any length are read whole, and no rows give no
+    rows.
 
     ``docs`` is read several times, and a retried task must see its rows in the same order, so pass
     stored or checkpointed rows rather than the result of a shuffle.

@@ -29,7 +29,8 @@ def score_unigrams(docs: DataFrame, training: str = "true") -> DataFrame:
     kinds, one that was counted c times has the probability (c + 1) / (N + V + 1).
 
     In place of ``text`` come ``n_tokens``, the ``n_known`` ones with c > 0, N as ``train_tokens``,
-    and the text's log10 probability as ``base_score``. Repeated rows count repeatedly.
+    and the text's log10 probability as ``base_score``. Repeated rows count repeatedly, and no rows
+    give no rows.
     """
     with Scratch(docs.sparkSession) as scratch:
         partial = map_texts(docs.where(training), _count, "token long, count long")

@@ -1,8 +1,14 @@
 from __future__ import annotations
 
+import re
+import zlib
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
+from liftgate.llm import queries
 from liftgate.llm.quality import (
     DEFAULT_RULES,
     Measured,
@@ -13,7 +19,7 @@ from liftgate.llm.quality import (
     profile_rules,
     run_cascade,
 )
-from tests.llm.corpora import by_id, documents, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 WORDS = prose(0, 60)
 GOOD = " ".join(WORDS)
@@ -77,3 +83,35 @@ def test_a_later_rule_sees_only_the_survivors_and_order_changes_no_verdict():
     backward = run_cascade(measured, DEFAULT_RULES[::-1])
     assert seen == [GOOD.encode()]
     assert list(np.equal(forward, None)) == list(np.equal(backward, None))
+
+
+def is_junk(text: bytes) -> bool:
+    """All default rules for one text, in no order and without a short circuit."""
+    words, lines = text.split(), [line for line in text.split(b"\n") if line.split()]
+    windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+    counts, n = Counter(windows), len(words)
+    repeated = {s + k for s, window in enumerate(windows) if counts[window] > 1 for k in range(5)}
+    letter, spelled = rb"[A-Za-z\xc3-\xff]", [line.strip().decode() for line in lines]
+    failures = [
+        n < 10,
+        len(repeated) * 5 > n,
+        len(re.findall(rb"[#*$%&|<>]", text)) * 10 > n,
+        not 2 * n <= len(b"".join(words).decode()) <= 15 * n,
+        len(lines) - len(set(lines)) > max(0.3 * len(lines), 2),
+        sum(a == b for a, b in pairwise(words)) > 0.3 * n,
+        sum(bool(re.search(letter, word)) for word in words) < 0.6 * n,
+        len(re.findall(rb"[A-Z]", text)) * 2 > len(re.findall(letter, text)),
+        len(re.findall("[\x00-\x08\x0e-\x1f�]", text.decode())) * 100 > len(text),
+        sum(bool(re.match("[-*] |[•·▪◦]", line)) for line in spelled) > 0.9 * len(lines),
+        sum(line.endswith(("...", "…")) for line in spelled) > max(0.3 * len(lines), 1),
+        b"lorem ipsum" in text.lower(),
+        len(zlib.compress(text, 1)) < 0.15 * len(text),
+    ]
+    return any(failures)
+
+
+def test_the_cascade_keeps_what_all_rules_together_keep(spark, sample_dir):
+    sample = queries.read_corpus_table(spark, sample_dir).select("doc_id", "text")
+    docs = sample.union(documents(spark, enumerate([*ODD_TEXTS, *JUNK.values()])))
+    rows = judge_quality(docs).collect()
+    assert [row.kept for row in rows] == [not is_junk((row.text or "").encode()) for row in rows]
