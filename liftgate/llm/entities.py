@@ -16,7 +16,7 @@ import string
 from typing import NamedTuple
 
 from liftgate.functions.sql import array, text
-from liftgate.llm.names import GENDERS, NAME_STYLES, PARTICLES, TITLES, NameStyle
+from liftgate.llm.names import GENDERS, NAME_STYLES, PARTICLES, NameStyle
 
 WORD_START = r"(?<![\p{L}\p{N}])"
 WORD_END = r"(?![\p{L}\p{N}])"
@@ -30,6 +30,17 @@ _CODE_ALPHABETS = ("abcdef", "ABCDEF", *_TEXT_ALPHABETS)
 # Cyrillic, Armenian, Hebrew, Arabic, Devanagari, Thai, Georgian, kana, Han and Hangul.
 _LETTER_RUNS = "άώ аџ աֆ את ءغ في अह กฮ აჰ ぁゖ ァヺ 一龥 가힣".split()
 
+# The layouts of a date, each with two-digit fields before the one that allows fewer.
+_DATE_FORMATS = (
+    *"yyyy-MM-dd MM/dd/yyyy M/d/yyyy dd/MM/yyyy d/M/yyyy dd.MM.yyyy d.M.yyyy".split(),
+    *("MMMM d, yyyy", "MMM d, yyyy", "d MMMM yyyy", "d MMM yyyy"),
+)
+
+# What a street is called after its name, before it, and as its ending.
+_STREET_WORDS = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Street St Terrace Way"
+_STREET_HEADS = "Avenida Calle Via avenue boulevard rue"
+_STREET_ENDINGS = "allee gasse platz strasse straße weg"
+
 
 class Kind(NamedTuple):
     """One kind of entity. Its ``pattern`` counts only where the look-around ``context`` holds."""
@@ -42,6 +53,16 @@ class Kind(NamedTuple):
     context: str = ""
 
 
+def any_of(words: str) -> str:
+    """A pattern for one of the words. A ``_`` in a word is a space."""
+    return f"(?:{'|'.join(words.split()).replace('_', ' ')})"
+
+
+def _after(cues: str) -> str:
+    """A context of one of the cues, with a few characters but no digit after it."""
+    return rf"(?<=(?iu:{WORD_START}{any_of(cues)}){WORD_END}[^\d\n]{{1,16}})"
+
+
 def _draw(size: object, salt: object) -> str:
     """A number from 0 up to ``size``."""
     return f"int(pmod(xxhash64(seed, {salt}), {size}))"
@@ -135,6 +156,27 @@ def _person() -> str:
     return f"CASE {' '.join(cases)} END"
 
 
+def _address() -> str:
+    """Another house number of the same width, and a coined name for the same kind of street."""
+    is_kept = f"part RLIKE {text(rf'^(?:\p{{Ll}}|{any_of(f"{_STREET_WORDS} {_STREET_HEADS}")}$)')}"
+    number = f"(1 + {_draw(9, 'part')}) || {_scrambled('substr(part, 2)')}"
+    syllable = _choice(NAME_STYLES["latin_male"].syllables, "place, part")
+    name = f"initcap(array_join(transform(sequence(0, 2 + slack), place -> {syllable}), ''))"
+    ending = f"regexp_extract(part, {text(f'{any_of(_STREET_ENDINGS)}?,?$')}, 0)"
+    replaced = f"IF({is_kept}, part, IF(part RLIKE '^[0-9]', {number}, {name} || {ending}))"
+    return f"array_join(transform(split(identity, ' '), part -> {replaced}), ' ')"
+
+
+def _as_date(format: str) -> str:
+    return f"try_to_date(mention, {text(format)})"
+
+
+def _birth_date() -> str:
+    """A day within a year of the real one, so that ages stay about right; further with slack."""
+    reach, day = "shiftleft(366, slack)", "coalesce(try_to_date(identity), DATE '1980-01-01')"
+    return f"string(date_add({day}, {_draw(f'2 * {reach}', 0)} - {reach}))"
+
+
 _ALPHANUMERICS = "regexp_replace(mention, '[^0-9A-Z]', '')"
 
 # The surrogate's symbols in the places of the identity's, between the mention's own separators.
@@ -151,30 +193,26 @@ _IN_CASE = "IF(mention = upper(mention) AND mention != identity, upper(surrogate
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]"
 _KEY_PREFIX = "AKIA|ASIA|AIza|gh[opsu]_|sk[-_]|xox[abp]-"
-_NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
-_GIVEN_NAME = "|".join(name for style in NAME_STYLES.values() for name in style.given.split())
-_TITLE = "|".join(TITLES.values())
-_NEXT_NAME_WORD = (
-    rf" (?:\p{{Lu}}\. |(?:{'|'.join(PARTICLES.split())}) )*+"
-    rf"(?!(?:{_TITLE}) ){_NAME_WORD}{WORD_END}"
-)
-
-# A title or a listed given name, with all the name words that follow. The repeats are possessive
-# because Java would otherwise take stack space for each word.
-PERSON_PATTERN = (
-    rf"{WORD_START}(?=\p{{L}}{{2,12}}+\.? (?:\p{{Ll}}{{2,3}}+ ){{0,2}}\p{{Lu}})"
-    rf"(?:{_TITLE}|{_GIVEN_NAME})(?:{_NEXT_NAME_WORD})++"
+_CAPITALIZED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
+_DATE = (
+    r"\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4}"
+    r"|[A-S][a-y]{2,8} \d\d?, \d{4}|\d\d? [A-S][a-y]{2,8} \d{4}"
 )
 
-# Within such a match: the words to replace, which titles, initials and particles are not.
-NAME_WORD_PATTERN = rf"{WORD_START}(?!(?:{_TITLE}) ){_NAME_WORD}"
+NAME_WORD = rf"{_CAPITALIZED}|\p{{Lu}}{{2,30}}+"
 
-# Within such a match, group 1 is a given name whose gender the title tells.
-TITLED_GIVEN_PATTERNS = {
-    gender: rf"{WORD_START}(?:{TITLES[gender]}) ({_NAME_WORD}) " for gender in GENDERS
-}
+PERSON = Kind("person", NAME_WORD, _person(), "initcap(mention)", _IN_CASE)
 
-PERSON = Kind("person", _NAME_WORD, _person(), "initcap(mention)", _IN_CASE)
+# A number is known by its last nine digits, which are the same with and without country code.
+_PHONE = Kind(
+    "phone",
+    r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+    r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}"
+    r"|0\d(?:[ .]\d\d){4}|0\d{2,4}[ /-]\d{3,4} ?\d{3,4}",
+    _scrambled(_widened("identity")),
+    f"right({_ALPHANUMERICS}, 9)",
+    _IN_LAYOUT,
+)
 
 # Where several kinds match, the first one counts.
 FORMATTED_KINDS = (
@@ -210,15 +248,28 @@ FORMATTED_KINDS = (
         "lower(mention)",
         _IN_CASE,
     ),
-    # A number is known by its last nine digits, which are the same with and without country code.
+    _PHONE,
+    _PHONE._replace(
+        pattern=r"\d{3,4} ?\d{3} ?\d{4}",
+        context=r"(?=\d{3})" + _after("call cell contact fax mobile phone reach tel telephone"),
+    ),
     Kind(
-        "phone",
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
-        r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}"
-        r"|0\d(?:[ .]\d\d){4}|0\d{2,4}[ /-]\d{3,4} ?\d{3,4}",
-        _scrambled(_widened("identity")),
-        f"right({_ALPHANUMERICS}, 9)",
-        _IN_LAYOUT,
+        "birth_date",
+        _DATE,
+        _birth_date(),
+        f"coalesce(string(coalesce({', '.join(map(_as_date, _DATE_FORMATS))})), mention)",
+        "date_format(surrogate, CASE {} ELSE 'yyyy-MM-dd' END)".format(
+            " ".join(f"WHEN {_as_date(f)} IS NOT NULL THEN {text(f)}" for f in _DATE_FORMATS)
+        ),
+        context=f"(?={_DATE})" + _after("birth birthday born dob geboren nacida nacido née"),
+    ),
+    Kind(
+        "address",
+        rf"\d{{1,5}} (?:{_CAPITALIZED} ){{1,3}}{any_of(_STREET_WORDS)}"
+        rf"|\d{{1,4}},? {any_of(_STREET_HEADS)} (?:{any_of(PARTICLES)} ){{0,2}}{_CAPITALIZED}"
+        rf"|(?=\p{{Lu}})(?:{any_of(_STREET_HEADS)}(?: {_CAPITALIZED}){{1,3}},?"
+        rf"|\p{{L}}{{3,30}}+(?= \d)(?<={any_of(_STREET_ENDINGS)})) \d{{1,4}}",
+        _address(),
     ),
     Kind(
         "api_key",

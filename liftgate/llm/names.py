@@ -16,6 +16,50 @@ TITLES = {
 # The lower-case words that stand inside names.
 PARTICLES = "al bin da de del den der di du la le ten ter van von"
 
+# In the lists below, "_" is a space. These words stand before a person who is greeted or named.
+CUES_BEFORE = (
+    "ask asked attn author by call called contact dear email hello hey hi invited married meet met "
+    "name name_is named regards said says signed sincerely spoke_to spoke_with tell thank thanked "
+    "thanks told write_to wrote_to according_to i_am "
+    "aunt brother colleague daughter father friend husband mother patient sister son uncle wife "
+    "captain coach director doctor judge manager minister officer president professor senator "
+    "bonjour cher chère merci danke hallo liebe lieber estimada estimado gracias hola привет"
+)
+
+# Words that often, but far from only, stand before a person.
+LINKS_BEFORE = "and for from or to with avec et mit und con"
+
+# What people do, and what is said of them.
+CUES_AFTER = (
+    "added asked called died explained replied said says thanked told was_born who writes wrote "
+    "a_déclaré a_dit fragte sagte schrieb dijo escribió сказал сказала"
+)
+
+# Articles and prepositions that things and places take, and people do not.
+BEFORE_THINGS = "a an at in near our the their this your das dem den der die ein eine im el la le"
+
+# Words that are no part of a name even with a capital, as in a headline or at a sentence's start.
+FUNCTION_WORDS = (
+    "about after all also an and are as at because before both but for from he her here his how "
+    "however if in into is it its last later meanwhile my next no not now of on only or our over "
+    "please she since some that the their then there these they this those to today tomorrow "
+    "unlike was we were what when where which while who why with yes yesterday you your "
+    "das der die ein eine mit und les une avec los las una"
+)
+CALENDAR_WORDS = (
+    "monday tuesday wednesday thursday friday saturday sunday "
+    "january february march july september october november december"
+)
+
+# Words that make a run the name of an organization, a place or a work.
+INSTITUTIONS = (
+    "agency airport association avenue bank center centre city college commons company corp "
+    "corporation council county department foundation gmbh group hospital hotel inc institute "
+    "island kingdom library licence license llc ltd ministry museum national new office policy "
+    "press project public republic reserved river road san school service services society "
+    "software states street systems team united university"
+)
+
 
 class NameStyle(NamedTuple):
     """The names of one gender in one script. Word lists are separated by spaces.
@@ -36,6 +80,7 @@ class NameStyle(NamedTuple):
 _LATIN = "ba be ca co da de fa fe ga ha jo ka la le lo ma me mi na no pa ra re ro sa se ta to va"
 _CYRILLIC = "ба бе ва ве во га да де за ка ко ла ле ма ми на но па ра ро са се та ти фе"
 _GREEK = "βα βε γα δα δη ζα θε κα κο λα λε μα μι να νι πα πε ρα ρο σα στα τα φι χα"
+_ARMENIAN = "բա գա դա զա թա լե կա հա մա մի նա պե ռա սա սե վա տի"
 
 # By script and gender. A name of unknown gender takes the first style whose surnames it matches.
 NAME_STYLES = {
@@ -67,6 +112,20 @@ NAME_STYLES = {
         "λής νίκος ρίας",
         "δάκης λίδης πουλος",
     ),
+    "armenian_female": NameStyle(
+        "Անահիտ Անի Գայանե Լուսինե Մարիամ Նարինե",
+        r"^\p{IsArmenian}.*ուհի$",
+        _ARMENIAN,
+        "նե նուշ րինե",
+        "նուհի",
+    ),
+    "armenian_male": NameStyle(
+        "Արամ Արմեն Գագիկ Դավիթ Հայկ Տիգրան",
+        r"^\p{IsArmenian}",
+        _ARMENIAN,
+        "րեն շես վիկ",
+        "կյան նյան րյան",
+    ),
     "latin_female": NameStyle(
         "Alice Amanda Ana Anna Anne Barbara Camille Carmen Catherine Claire Claudia Elena "
         "Elizabeth Emily Emma Fatima Hannah Helen Isabel Isabelle Jane Jennifer Jessica Julia "

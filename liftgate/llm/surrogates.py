@@ -1,8 +1,9 @@
 """Replacing personal data by keyed surrogates, with built-in Spark functions alone.
 
-1. Regular expressions list each text's mentions, and each mention is reduced to its identity.
+1. Names are found by :mod:`liftgate.llm.name_detection`, and all other kinds by their format. One
+   regular expression then lists a text's mentions, and each is reduced to its identity.
 2. Every distinct identity of the corpus draws a surrogate from a keyed hash. A draw that equals a
-   real identity, or another one's surrogate, is repeated until none does.
+   real identity, a capitalized word of the corpus or another surrogate is repeated.
 3. The surrogates are joined back to the mentions, spelled like them, and set into the texts.
 
 The scanned rows are kept in a checkpoint, so those without any mention are never shuffled.
@@ -15,51 +16,50 @@ from hashlib import sha256
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from liftgate.distributed.checkpoints import checkpoint
 from liftgate.functions.sql import computed_once, derive, struct, summarize, text
 from liftgate.llm.columns import free_name
-from liftgate.llm.entities import (
-    FORMATTED_KINDS,
-    NAME_WORD_PATTERN,
-    PERSON,
-    PERSON_PATTERN,
-    TITLED_GIVEN_PATTERNS,
-    WORD_END,
-    WORD_START,
-)
+from liftgate.llm.entities import FORMATTED_KINDS, PERSON, WORD_END, WORD_START
+from liftgate.llm.name_detection import IN_SENTENCE, candidates_sql, count_spellings, find_names
 from liftgate.llm.scratch import Scratch
 
 # After this many collisions in a row, an entity's surrogate may be one step longer.
 ATTEMPTS_PER_SLACK = 3
 
 _ENTITY = ["kind", "identity"]
+_NAME_LISTS = ("names", "ordinary_names", "female", "male")
+_FORMATTED = "|".join(f"{kind.context}(?:{kind.pattern})" for kind in FORMATTED_KINDS)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """Replace names, addresses, account numbers and secrets in ``text`` by look-alikes.
+    """Replace names, contacts, birth dates, accounts and secrets in ``text`` by look-alikes.
 
     An entity gets the same surrogate in all its spellings and all documents, and no other entity
     gets or has that value. Names keep script and gender, and other kinds their length, separators
     and check digits; only where a format has no free values left do its surrogates grow. A name is
-    recognized after a title or a common given name, and then wherever its words stand in that text,
-    in capitals too. An uncommon given name takes the gender that most of its titles give it.
+    recognized by its context in any script with capitals, and then wherever its words stand in that
+    text. An uncommon given name takes the gender that most of its titles give it.
 
     The same ``key`` and corpus give the same surrogates. Keep the key, and the query plans that
     hold its digest, secret: they let a guess at an original be confirmed.
 
     Adds ``n_entities`` and the ``entities`` in text order, each as its ``kind`` and
     ``replacement``. Null and empty texts, and texts without entities, stay as they are. Every row
-    is returned once, also a repeated one.
+    is returned once, also a repeated one, texts of any length are read whole, and no rows give no
+    rows.
     """
     if not key:
         raise ValueError("key must not be empty")
     found, change = free_name(docs, "found"), free_name(docs, "change")
-    scanned = checkpoint(find_mentions(docs, found))
     with Scratch(docs.sparkSession) as scratch:
+        scanned, spellings = _scan(docs, found, scratch)
         mentions = scratch.table(_identified(scanned.select(f"{found}.*")))
         entities = scratch.table(summarize(mentions, _ENTITY, gender="int(sign(sum(gender)))"))
-        surrogates = scratch.table(assign_surrogates(entities, key, scratch))
+        capitalized = spellings.where("spelling != lower(spelling)")
+        in_use = scratch.table(capitalized.selectExpr("initcap(spelling) AS surrogate"))
+        surrogates = scratch.table(assign_surrogates(entities, in_use, key, scratch))
         matched = mentions.join(surrogates.drop("gender"), _ENTITY)
         spelled = derive(matched, replacement=_by_kind("spelling"))
         in_order = "sort_array(collect_list(struct(place, struct(kind, replacement) AS entity)))"
@@ -68,7 +68,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     n_entities = f"bigint(coalesce(array_size({found}.mentions), 0))"
     affected = scanned.where(f"{n_entities} > 0")
-    gaps = f"split(text, {_mention_pattern(f'{found}.names')})"
+    gaps = f"split(text, {_mention_pattern(found)})"
     pieces = f"zip_with({gaps}, {change}.entities, (gap, e) -> concat_ws('', gap, e.replacement))"
     rewritten = derive(
         affected.join(changes, affected[found].row == changes[change].row),
@@ -82,22 +82,33 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 def find_mentions(docs: DataFrame, column: str = "found") -> DataFrame:
     """Add a struct of a ``row`` number, the words of the text's ``names``, and its ``mentions``.
 
-    Its lists ``female`` and ``male`` hold the given names that follow a title of that gender.
+    It also has the other lists of :func:`liftgate.llm.name_detection.find_names`.
     """
-    persons = f"array_join(regexp_extract_all(text, {text(PERSON_PATTERN)}, 0), ';')"
-    words = f"regexp_extract_all({column}, {text(NAME_WORD_PATTERN)}, 0)"
-    in_both_cases = f"flatten(transform({words}, word -> array(word, upper(word))))"
-    lists = {"names": f"array_distinct({in_both_cases})"} | {
-        gender: f"array_distinct(regexp_extract_all({column}, {text(pattern)}, 1))"
-        for gender, pattern in TITLED_GIVEN_PATTERNS.items()
-    }
-    fields = {
+    with Scratch(docs.sparkSession) as scratch:
+        return _scan(docs, column, scratch)[0]
+
+
+def _scan(docs: DataFrame, column: str, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """:func:`find_mentions`, and the spellings of all words of the corpus."""
+    first_look = {
         "row": "monotonically_increasing_id()",
-        **{name: f"{column}.{name}" for name in lists},
-        "mentions": f"regexp_extract_all(text, {_mention_pattern(f'{column}.names')}, 0)",
+        "candidates": candidates_sql(),
+        "is_formatted": f"text RLIKE {text(f'{WORD_START}(?:{_FORMATTED}){WORD_END}')}",
     }
-    searched = docs.selectExpr("*", computed_once(**{column: persons}))
-    return derive(derive(searched, **{column: struct(lists)}), **{column: struct(fields)})
+    rows = checkpoint(derive(docs, **{column: struct(first_look)}))
+    is_suspect = f"({column}.is_formatted OR size({column}.candidates) > 0) IS TRUE"
+    spellings = scratch.table(count_spellings(rows))
+    suspects, own = rows.where(is_suspect), free_name(rows, "own")
+    names = scratch.table(find_names(suspects.select(f"{column}.*"), spellings, scratch))
+    same_row = F.expr(f"{column}.row = {own}.row")
+    joined = suspects.join(names.selectExpr(f"struct(*) AS {own}"), same_row, "left")
+
+    numbered, nothing = {"row": f"{column}.row"}, "CAST(array() AS array<string>)"
+    lists = numbered | {name: f"coalesce({own}.{name}, {nothing})" for name in _NAME_LISTS}
+    lists["mentions"] = f"regexp_extract_all(text, {_mention_pattern(own)}, 0)"
+    searched = checkpoint(derive(joined, **{column: struct(lists)}).drop(own))
+    empty = struct(dict.fromkeys(lists, nothing) | numbered)
+    return searched.union(derive(rows.where(f"NOT {is_suspect}"), **{column: empty})), spellings
 
 
 def _identified(found: DataFrame) -> DataFrame:
@@ -108,7 +119,8 @@ def _identified(found: DataFrame) -> DataFrame:
         f"WHEN mention RLIKE {text(f'^(?:{kind.pattern})$')} THEN '{kind.name}'"
         for kind in distinctive
     )
-    otherwise = f"IF(array_contains(names, mention), '{PERSON.name}', '{secret.name}')"
+    is_name = "array_contains(names, mention) OR array_contains(ordinary_names, mention)"
+    otherwise = f"IF({is_name}, '{PERSON.name}', '{secret.name}')"
     sorted_out = mentions.selectExpr(
         "row",
         "place",
@@ -119,14 +131,16 @@ def _identified(found: DataFrame) -> DataFrame:
     return derive(sorted_out, identity=_by_kind("identity"))
 
 
-def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+def assign_surrogates(
+    entities: DataFrame, in_use: DataFrame, key: str, scratch: Scratch
+) -> DataFrame:
     """Give each distinct ``(kind, identity)`` a ``surrogate`` that is no other's and no identity.
 
-    Of those that draw the same free value, the one with the lowest seed keeps it. Each attempt
-    draws only for the losers of the one before.
+    Nor is it one of the values ``in_use``. Of those that draw the same free value, the one with the
+    lowest seed keeps it. Each attempt draws only for the losers of the one before.
     """
     digest = sha256(key.encode()).hexdigest()
-    waiting, taken, settled = entities, entities.selectExpr("identity AS surrogate"), []
+    waiting, taken, settled = entities, in_use.union(entities.select("identity")), []
     for attempt in count():
         seeded = derive(
             waiting,
@@ -145,10 +159,15 @@ def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFr
         taken = taken.union(settled[-1].select("surrogate"))
 
 
-def _mention_pattern(names: str) -> str:
-    """The pattern of all mentions in a text, given the words of its names."""
-    formatted = "|".join(f"{kind.context}(?:{kind.pattern})" for kind in FORMATTED_KINDS)
-    alternatives = f"concat_ws('|', {text(formatted)}, {names})"
+def _mention_pattern(lists: str) -> str:
+    """The pattern of all mentions in a text, given the struct with the words of its names.
+
+    In descending order, a double name like Anna-Lena comes before its first half.
+    """
+    names, ordinary = (f"sort_array({lists}.{name}, false)" for name in _NAME_LISTS[:2])
+    not_alone = text(rf"(?:{IN_SENTENCE}|(?<=\p{{Lu}}\. )|(?=\p{{L}}++,? \p{{Lu}}))(?:")
+    guarded = f"{not_alone} || nullif(array_join({ordinary}, '|'), '') || ')'"
+    alternatives = f"concat_ws('|', {text(_FORMATTED)}, {names}, {guarded})"
     return f"{text(f'{WORD_START}(?:')} || {alternatives} || {text(f'){WORD_END}')}"
 
 
