@@ -1,66 +1,98 @@
 """A small causal self-attention network in NumPy, with its gradient.
 
 Each position attends to itself and the positions before it, by content and by a learned bias per
-distance. A hidden layer joins what it attended to with its own embedding, and predicts the next
-symbol in two steps (Goodman, 2001): first its class, then the member of that class.
+distance. A hidden layer joins what it attended to with its own embedding, and predicts the next id
+by descending a Huffman tree over the whole vocabulary, with a softmax at each node (Morin and
+Bengio, 2005). Every id has its own embedding and its own leaf, and a frequent one takes few steps.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
+from heapq import heapify, heappop, heappush
 from math import prod
 from typing import NamedTuple
 
 import numpy as np
 
-from liftgate.llm.arrays import changes, offsets_of
+from liftgate.llm.arrays import offsets_of, ranges, runs
 
 # Logits are clipped to this size, so that no exponential overflows or turns subnormal.
 MAX_LOGIT = 25.0
 
+# The predictions at a node are multiplied in blocks of this many.
+BLOCK = 16
+
 
 class Shape(NamedTuple):
-    """The sizes of a network. It predicts ``classes`` squared symbols, and reads one more."""
+    """The sizes of a network. Each node of its tree has ``branches`` children."""
 
     context: int = 16
     width: int = 16
     hidden: int = 16
-    classes: int = 32
+    branches: int = 16
+
+
+class Tree(NamedTuple):
+    """The way down to each id. A *step* is a node's number times the branches, plus the branch.
 
-    @property
-    def symbols(self) -> int:
-        """The number of symbols that can be predicted, and the symbol that precedes a text."""
-        return self.classes**2
+    Attributes:
+        steps: A row per depth and a column per id.
+        depths: The number of steps to each id.
+        masses: Per node and branch, the count of all ids below it.
+    """
+
+    steps: np.ndarray
+    depths: np.ndarray
+    masses: np.ndarray
+
+    @classmethod
+    def of(cls, counts: np.ndarray, branches: int) -> Tree:
+        """The tree that takes the fewest steps for ids of these positive counts."""
+        spare = -(len(counts) - 1) % (branches - 1)
+        masses = [*counts.tolist(), *[counts.min() * 1e-9] * spare]
+        queue, leaves, children = [*zip(masses, range(len(masses)))], len(masses), []
+        heapify(queue)
+        while len(queue) > 1:
+            children += (heappop(queue)[1] for _ in range(branches))
+            masses.append(sum(masses[child] for child in children[-branches:]))
+            heappush(queue, (masses[-1], len(masses) - 1))
+        ways = {len(masses) - 1: ()}
+        for step in reversed(range(len(children))):
+            ways[children[step]] = (*ways[leaves + step // branches], step)
+        depths = np.array([len(ways[leaf]) for leaf in range(len(counts))], np.int8)
+        steps = np.zeros((len(counts), depths.max()), np.min_scalar_type(len(children)))
+        for leaf, depth in enumerate(depths):
+            steps[leaf, :depth] = ways[leaf]
+        return cls(steps.T.copy(), depths, np.array(masses)[children].reshape(-1, branches))
 
 
 class Weights(NamedTuple):
-    """Named views of one flat vector, which holds the parameters or their gradient."""
+    """Named views of the flat vector of parameters. The last embedding precedes every text."""
 
     embeddings: np.ndarray
     query_key: np.ndarray
     distance_bias: np.ndarray
     from_own: np.ndarray
     from_attended: np.ndarray
-    to_class: np.ndarray
-    to_member: np.ndarray
-    flat: np.ndarray
+    to_branch: np.ndarray
+
+    @staticmethod
+    def sizes(shape: Shape, tree: Tree) -> list[tuple[int, ...]]:
+        """The shape of each table."""
+        context, width, hidden, branches = shape
+        inner = [(width, width), (context,), (width, hidden), (width, hidden)]
+        return [(len(tree.depths) + 1, width), *inner, (len(tree.masses), hidden, branches)]
 
     @classmethod
-    def zeros(cls, shape: Shape) -> Weights:
-        """All zero."""
-        context, width, hidden, classes = shape
-        sizes = [
-            (shape.symbols + 1, width),
-            (width, width),
-            (context,),
-            (width, hidden),
-            (width, hidden),
-            (classes, hidden),
-            (classes, classes, hidden),
-        ]
+    def within(cls, flat: np.ndarray, shape: Shape, tree: Tree) -> Weights:
+        """The views of a vector."""
+        sizes = cls.sizes(shape, tree)
         borders = offsets_of(np.array([prod(size) for size in sizes]))
-        flat = np.zeros(borders[-1], np.float32)
-        return cls(*map(np.reshape, np.split(flat, borders[1:-1]), sizes), flat)
+        return cls(*map(np.reshape, np.split(flat, borders[1:-1]), sizes))
+
+
+# Per table of the weights, the rows that a batch touches and the gradient of those.
+Gradient = list[tuple[np.ndarray | slice, np.ndarray]]
 
 
 class _Activations(NamedTuple):
@@ -72,25 +104,23 @@ class _Activations(NamedTuple):
     hidden: np.ndarray
 
 
-def initial_parameters(shape: Shape, frequencies: np.ndarray) -> np.ndarray:
-    """Parameters that predict each symbol by its frequency, and attend to the recent past."""
-    weights, random = Weights.zeros(shape), np.random.default_rng(0)
+def initial_parameters(shape: Shape, tree: Tree) -> np.ndarray:
+    """Parameters that predict each id by its frequency, and attend to the recent past."""
+    flat = np.zeros(sum(map(prod, Weights.sizes(shape, tree))), np.float32)
+    weights, random = Weights.within(flat, shape, tree), np.random.default_rng(0)
     weights.embeddings[:] = random.normal(0, 0.3, weights.embeddings.shape)
     for matrix in weights.query_key, weights.from_own, weights.from_attended:
         matrix[:] = random.normal(0, shape.width**-0.5, matrix.shape)
     weights.distance_bias[:] = -2 * np.log1p(abs(np.arange(shape.context) - 1))
-    by_class = frequencies.reshape(shape.classes, shape.classes)
-    weights.to_class[:, -1] = np.log(by_class.mean(axis=1) / by_class.mean())
-    weights.to_member[:, :, -1] = np.log(by_class / by_class.mean(axis=1, keepdims=True))
-    return weights.flat
+    weights.to_branch[:, -1] = np.log(tree.masses / tree.masses.mean(axis=1, keepdims=True))
+    return flat
 
 
 class Network:
-    """The network with a copy of the given parameters. Batches are arrays of windows by places."""
+    """The network on the given parameters. Batches are arrays of windows by places."""
 
-    def __init__(self, shape: Shape, parameters: np.ndarray) -> None:
-        self.shape, self.weights = shape, Weights.zeros(shape)
-        self.weights.flat[:] = parameters
+    def __init__(self, shape: Shape, tree: Tree, parameters: np.ndarray) -> None:
+        self.weights, self._tree = Weights.within(parameters, shape, tree), tree
         places = np.arange(shape.context)
         self._distances = np.maximum(places[:, None] - places, 0)
         self._mask = np.where(places[:, None] >= places, 0, -np.inf).astype(np.float32)
@@ -101,40 +131,37 @@ class Network:
         self, inputs: np.ndarray, places: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The natural log probability of each target, at its place in the flattened batch."""
-        output = _Output(self.weights, self._attend(inputs).hidden, places, targets)
-        steps = np.log(output.odds.take(output.chosen) / output.totals)
-        logs = np.empty(len(targets))
-        logs[output.order] = steps[0::2] + steps[1::2]
-        return logs
+        hidden = self._attend(inputs).hidden
+        return _Descent(self._tree, self.weights.to_branch, hidden, places, targets).logs()
 
-    def gradient(self, inputs: np.ndarray, places: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the targets' mean negative log probability."""
-        weights, gradient = self.weights, Weights.zeros(self.shape)
+    def gradient(self, inputs: np.ndarray, places: np.ndarray, targets: np.ndarray) -> Gradient:
+        """The gradient of the targets' summed negative log probability."""
+        weights, whole = self.weights, slice(None)
         own, keys, queries, attention, attended, hidden = self._attend(inputs)
-        by_hidden = _Output(weights, hidden, places, targets).backward(gradient)
+        descent = _Descent(self._tree, weights.to_branch, hidden, places, targets)
+        by_hidden, by_node = descent.backward()
         by_hidden *= 1 - hidden * hidden
-        gradient.from_own[:] = _summed_products(own, by_hidden)
-        gradient.from_attended[:] = _summed_products(attended, by_hidden)
         by_attended = _times(by_hidden, weights.from_attended.T)
 
         by_logit = by_attended @ keys
         by_logit -= _times(by_logit * attention, self._ones)
         by_logit *= attention
-        by_distance = np.bincount(self._distances.ravel(), by_logit.sum(axis=0).ravel())
-        gradient.distance_bias[:] = by_distance
         by_query = by_logit @ own
-        gradient.query_key[:] = _summed_products(own, by_query)
 
         by_own = _times(by_hidden, weights.from_own.T)
         by_own += _times(by_query, weights.query_key.T)
         by_own += attention.mT @ by_attended
         by_own += by_logit.mT @ queries
         order = np.argsort(inputs, axis=None, kind="stable")
-        symbols = inputs.take(order)
-        starts = np.flatnonzero(changes(symbols))
-        by_symbol = np.add.reduceat(_rows(by_own).take(order, axis=0), starts)
-        gradient.embeddings[symbols[starts]] = by_symbol
-        return gradient.flat / len(targets)
+        starts, _ = runs(ids := inputs.take(order))
+        return [
+            (ids[starts], np.add.reduceat(_rows(by_own).take(order, axis=0), starts)),
+            (whole, _summed_products(own, by_query)),
+            (whole, np.bincount(self._distances.ravel(), by_logit.sum(axis=0).ravel())),
+            (whole, _summed_products(own, by_hidden)),
+            (whole, _summed_products(attended, by_hidden)),
+            (descent.nodes, by_node),
+        ]
 
     def _attend(self, inputs: np.ndarray) -> _Activations:
         weights = self.weights
@@ -154,51 +181,64 @@ class Network:
         return _Activations(own, keys, queries, attention, attended, hidden)
 
 
-class _Output:
-    """The two steps of the prediction, for targets in an ``order`` that groups them by class.
+class _Descent:
+    """The steps of a batch down the tree. Those at one node lie in blocks of rows of their own.
 
-    Attributes:
-        odds: Two rows per target: of all classes, and of all members of the target's class.
-        totals: The sum of each row.
-        chosen: Per row, the flat index of the odds that lead to the target.
+    Targets are taken deepest first, so those that reach a depth are always the first few.
     """
 
     def __init__(
-        self, weights: Weights, hidden: np.ndarray, places: np.ndarray, targets: np.ndarray
+        self,
+        tree: Tree,
+        to_branch: np.ndarray,
+        hidden: np.ndarray,
+        places: np.ndarray,
+        targets: np.ndarray,
     ) -> None:
-        size = len(weights.to_class)
-        self.order = np.argsort(targets, kind="stable")
-        ordered, self._places, self._shape = targets[self.order], places[self.order], hidden.shape
-        self._states = _rows(hidden).take(self._places, axis=0)
-        borders = pairwise(np.searchsorted(ordered // size, np.arange(size + 1)).tolist())
-        self._classes = [(number, slice(a, b)) for number, (a, b) in enumerate(borders) if a < b]
-
-        self._layers = np.hstack(np.broadcast_arrays(weights.to_class, weights.to_member))
-        layers, logits = self._layers.mT.copy(), np.empty((len(targets), 2 * size), np.float32)
-        for number, rows in self._classes:
-            np.dot(self._states[rows], layers[number], out=logits[rows])
-        np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
-        self.odds = logits.reshape(-1, size)
-        self.totals = self.odds @ np.ones(size, np.float32)
-        self.chosen = np.arange(0, logits.size, size)
-        self.chosen[0::2] += ordered // size
-        self.chosen[1::2] += ordered % size
-
-    def backward(self, gradient: Weights) -> np.ndarray:
-        """Fill in the gradient of this layer, and return that of its input. Uses up the odds."""
-        self.odds *= (1 / self.totals)[:, None]
-        self.odds.ravel()[self.chosen] -= 1
-        errors, by_layer = self.odds.reshape(len(self.order), -1), np.zeros_like(self._layers)
-        # The extra row of zeros is for the places at which nothing was predicted.
-        by_state = np.zeros((len(errors) + 1, self._shape[-1]), np.float32)
-        for number, rows in self._classes:
-            np.dot(errors[rows].T, self._states[rows], out=by_layer[number])
-            np.dot(errors[rows], self._layers[number], out=by_state[rows])
-        by_class, gradient.to_member[:] = np.hsplit(by_layer, 2)
-        gradient.to_class[:] = by_class.sum(axis=0)
-        row_of_place = np.full(self._shape[:2], len(errors))
-        row_of_place.ravel()[self._places] = np.arange(len(errors))
-        return by_state.take(row_of_place, axis=0)
+        branches, depths = to_branch.shape[-1], tree.depths.take(targets)
+        self._order, self._shape = np.argsort(-depths, kind="stable"), hidden.shape
+        self._places, ordered = places[self._order], targets[self._order]
+        reaching = len(targets) - np.cumsum(np.bincount(depths))[:-1]
+        steps = np.concatenate([row.take(ordered[:n]) for row, n in zip(tree.steps, reaching)])
+        by_node = np.argsort(nodes := steps // branches, kind="stable")
+        starts, sizes = runs(nodes[by_node])
+        self.nodes, blocks = nodes[by_node[starts]], -(-sizes // BLOCK)
+        self._first_blocks = offsets_of(blocks)[:-1]
+        rows = np.empty(len(steps), np.int64)
+        rows[by_node] = ranges(self._first_blocks * BLOCK, sizes)
+        self._rows, self._borders = rows, np.cumsum(reaching)[:-1]
+        self._chosen = rows * branches + (steps - nodes * branches)
+
+        sources = np.zeros(blocks.sum() * BLOCK, np.int64)
+        sources[rows] = np.concatenate([self._places[:n] for n in reaching])
+        self._states = _rows(hidden).take(sources.reshape(-1, BLOCK), axis=0)
+        self._layers = to_branch.take(np.repeat(self.nodes, blocks), axis=0)
+        logits = self._states @ self._layers
+        self._odds = np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+        self._totals = (_rows(self._odds) @ np.ones(branches, np.float32)).take(rows)
+
+    def logs(self) -> np.ndarray:
+        """The log probability of each target."""
+        logs = np.empty(len(self._order))
+        logs[self._order] = self._per_target(np.log(self._odds.take(self._chosen) / self._totals))
+        return logs
+
+    def backward(self) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient of the hidden layer, and that of the visited ``nodes``. Uses up the odds."""
+        errors, shares = self._odds, np.zeros((*self._odds.shape[:2], 1), np.float32)
+        shares.ravel()[self._rows] = 1 / self._totals
+        errors *= shares
+        errors.ravel()[self._chosen] -= 1
+        by_step = _rows(errors @ self._layers.mT).take(self._rows, axis=0)
+        by_hidden = np.zeros(self._shape, np.float32)
+        _rows(by_hidden)[self._places] = self._per_target(by_step)
+        return by_hidden, np.add.reduceat(self._states.mT @ errors, self._first_blocks)
+
+    def _per_target(self, by_step: np.ndarray) -> np.ndarray:
+        totals, *deeper = np.split(by_step, self._borders)
+        for values in deeper:
+            totals[: len(values)] += values
+        return totals
 
 
 def _rows(batch: np.ndarray) -> np.ndarray:

@@ -1,41 +1,51 @@
 """Scoring texts with a causal self-attention model that is trained on the corpus itself.
 
-The texts are turned into subword ids once. Training is one pass over all training texts, in a few
-phases of growing size: in each, every task trains a copy of the model on its own rows, and the
-copies are averaged (McDonald et al., 2010). Scoring slides overlapping windows over each text. A
-window scores only the ids that no earlier one did, and reads the others as their context.
+The texts are turned into subword ids once. Training is one pass over all training texts by a few
+*trainers*, whose models and optimizer states are averaged after each of a few *rounds* (Stich,
+2019). Both numbers follow from the number of ids, and rows are dealt and ordered by their hash. So
+the model does not depend on how the corpus is partitioned or on how many tasks run, and the steps
+of each trainer keep growing with the corpus.
+
+Scoring slides overlapping windows over each text. A window scores only the ids that no earlier one
+did, and reads the others as their context.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from liftgate.distributed.checkpoints import checkpoint
+from liftgate.functions.sql import derive
 from liftgate.llm.arrays import offsets_of, ranges
-from liftgate.llm.attention import Network, Shape, initial_parameters
+from liftgate.llm.attention import Network, Shape, Tree, Weights, initial_parameters
 from liftgate.llm.batches import once_per_worker, slices, to_binaries, with_text_columns
 from liftgate.llm.columns import carrying, restored
-from liftgate.llm.optimizer import Adam
+from liftgate.llm.optimizer import RowwiseRmsProp
 from liftgate.llm.scratch import Scratch
 from liftgate.llm.subwords import Encoder, read_tokenizer, vocabulary_size
 
-# Per phase, the sixteenths of the training texts that it reads, and its learning rate.
-PHASES = ((range(0, 1), 0.02), (range(1, 3), 0.015), (range(3, 7), 0.01), (range(7, 16), 0.004))
+# The learning rate of each table at the start. It falls evenly to nothing at the end.
+RATES = Weights(
+    embeddings=0.4, query_key=0.1, distance_bias=0.3, from_own=0.1, from_attended=0.1, to_branch=0.3
+)
 
 BATCH_IDS = 4096
 
-# The rare ids share this part of the network's symbols. The frequent ones have a symbol each.
-SHARED_PART = 1 / 8
+# Each trainer takes at least this many steps for every trainer that there is.
+STEPS_PER_TRAINER = 256
 
 # Added to the count of every id, so that those never seen have a probability too.
 SMOOTHING = 0.01
 
-# The vectors of all tasks are added up in this many tasks, whose sums go to the session.
-ADDING_TASKS = 16
+# The vectors of all tasks are added up in this many parts, side by side.
+VECTOR_PARTS = 64
 
 
 class Subwords(NamedTuple):
@@ -54,58 +64,84 @@ class Subwords(NamedTuple):
         return np.frombuffer(b"".join(stored), self.dtype), lengths
 
 
+class Schedule(NamedTuple):
+    """How the training ``ids`` are shared out."""
+
+    ids: int
+    trainers: int
+    rounds: int
+
+    @classmethod
+    def of(cls, ids: int) -> Schedule:
+        """Trainers and their steps both grow with the root of the ids, and rounds with the log."""
+        trainers = max(isqrt(ids // BATCH_IDS // STEPS_PER_TRAINER), 1)
+        return cls(ids, trainers, (trainers**2).bit_length())
+
+
 class LanguageModel(NamedTuple):
-    """A network, and per id its symbol and the log of its share in that symbol's occurrences."""
+    """A network's tree and parameters, and the ``squares`` with which its optimizer goes on."""
 
     shape: Shape
+    tree: Tree
     parameters: np.ndarray
-    symbols: np.ndarray
-    log_shares: np.ndarray
+    squares: np.ndarray
 
     @classmethod
     def untrained(cls, shape: Shape, counts: np.ndarray) -> LanguageModel:
         """The model that predicts each id by its count alone."""
-        ranks = np.argsort(np.argsort(-counts, kind="stable"))
-        shared = max(int(shape.symbols * SHARED_PART), 1)
-        own = shape.symbols - shared
-        symbols = np.where(ranks < own, ranks, own + ranks % shared).astype(np.uint16)
-        totals = np.bincount(symbols, counts + SMOOTHING, shape.symbols)
-        log_shares = np.log((counts + SMOOTHING) / totals[symbols])
-        return cls(shape, initial_parameters(shape, totals + SMOOTHING), symbols, log_shares)
+        tree = Tree.of(counts + SMOOTHING, shape.branches)
+        rows = sum(size[0] for size in Weights.sizes(shape, tree))
+        return cls(shape, tree, initial_parameters(shape, tree), np.zeros(rows, np.float32))
 
     def log10_probabilities(self, ids: np.ndarray, lengths: np.ndarray, overlap: int) -> np.ndarray:
         """The log probability of each id, given at least ``overlap`` ids before it in its text."""
-        network, logs = Network(self.shape, self.parameters), self.log_shares[ids]
-        windows = Windows(self.symbols[ids], lengths, self.shape, overlap)
+        network, logs = Network(self.shape, self.tree, self.parameters), np.empty(len(ids))
+        windows = Windows(ids, lengths, len(self.tree.depths), self.shape.context, overlap)
         for inputs, places, positions in windows.batches(np.arange(len(windows))):
-            logs[positions] += network.log_probabilities(inputs, places, windows.symbols[positions])
+            logs[positions] = network.log_probabilities(inputs, places, ids[positions])
         return logs / np.log(10)
 
+    def trained(
+        self, texts: Iterator[tuple[np.ndarray, np.ndarray]], schedule: Schedule, number: int
+    ) -> LanguageModel:
+        """One trainer's model after its ids and lengths of the round with this ``number``."""
+        model = self._replace(parameters=self.parameters.copy(), squares=self.squares.copy())
+        network, random = Network(*model[:3]), np.random.default_rng(number)
+        optimizer, done = RowwiseRmsProp(network.weights, model.squares), 0.0
+        for ids, lengths in texts:
+            windows = Windows(ids, lengths, len(self.tree.depths), self.shape.context, overlap=0)
+            for inputs, places, positions in windows.batches(random.permutation(len(windows))):
+                left = 1 - (number + min(done, 0.98)) / schedule.rounds
+                gradient = network.gradient(inputs, places, ids[positions])
+                optimizer.step(gradient, (rate * left for rate in RATES))
+                done += len(positions) * schedule.trainers * schedule.rounds / schedule.ids
+        return model
+
 
 class Windows:
     """Texts cut into windows, of which each shares ``overlap`` places with the one before it."""
 
     def __init__(
-        self, symbols: np.ndarray, lengths: np.ndarray, shape: Shape, overlap: int
+        self, ids: np.ndarray, lengths: np.ndarray, start_id: int, context: int, overlap: int
     ) -> None:
-        self.symbols, self._context = symbols, shape.context
-        stride, offsets = shape.context - overlap, offsets_of(lengths)
+        self._context = context
+        stride, offsets = context - overlap, offsets_of(lengths)
         counts = np.maximum(-((overlap - lengths) // stride), 1)
         in_text = ranges(np.zeros_like(counts), counts) * stride
         self._starts = np.repeat(offsets[:-1], counts) + in_text
         self._first_new = np.where(in_text > 0, overlap, 0)
         remaining = np.repeat(lengths, counts) - in_text
-        self._new = np.minimum(remaining, shape.context) - self._first_new
+        self._new = np.minimum(remaining, context) - self._first_new
         # What a window reads past the end of its text is masked from every place that it scores.
-        previous = np.pad(symbols, (1, shape.context))
-        previous[offsets[:-1]] = shape.symbols
-        self._inputs = np.lib.stride_tricks.sliding_window_view(previous, shape.context)
+        previous = np.pad(ids.astype(np.min_scalar_type(start_id), copy=False), (1, context))
+        previous[offsets[:-1]] = start_id
+        self._inputs = np.lib.stride_tricks.sliding_window_view(previous, context)
 
     def __len__(self) -> int:
         return len(self._starts)
 
     def batches(self, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per batch: the inputs, the places to predict at, and their positions in ``symbols``."""
+        """Per batch: the inputs, the places to predict at, and their positions in the ids."""
         for batch in np.array_split(order, -(-len(order) * self._context // BATCH_IDS)):
             starts, first_new, new = self._starts[batch], self._first_new[batch], self._new[batch]
             places = ranges(np.arange(len(batch)) * self._context + first_new, new)
@@ -124,7 +160,7 @@ def score_texts(
     In place of ``text`` come ``n_subwords``, the text's log10 probability as its ``score``, and its
     ``perplexity`` per subword. Each text has one more id that ends it, so a null or empty text has
     that alone. Repeated rows are learned and scored repeatedly, and without training rows all ids
-    are about equally likely. The model, and so the scores, vary slightly with the partitioning.
+    are about equally likely. No rows give no rows.
     """
     if not 0 <= overlap < shape.context:
         raise ValueError(f"overlap must be from 0 to {shape.context - 1}, not {overlap}")
@@ -132,7 +168,7 @@ def score_texts(
     subwords = Subwords(vocabulary_size(definition))
     with Scratch(docs.sparkSession) as scratch:
         encoded = scratch.table(_encoded(carrying(docs, learn=training), definition, subwords))
-        model = train_language_model(encoded.where("learn"), subwords, shape)
+        model = train_language_model(encoded.where("learn"), subwords, shape, scratch)
 
         def score(stored: list[bytes]) -> dict[str, object]:
             ids, lengths = subwords.read(stored)
@@ -142,11 +178,16 @@ def score_texts(
 
         schema = "score double, n_subwords long, perplexity double"
         scored = with_text_columns(encoded, score, schema, "ids")
-        return scratch.result(restored(scored.drop("ids", "learn")))
+        return checkpoint(restored(scored.drop("ids", "learn")))
+
 
+def train_language_model(
+    encoded: DataFrame, subwords: Subwords, shape: Shape, scratch: Scratch
+) -> LanguageModel:
+    """Count the stored ``ids``, and then learn from each of them once.
 
-def train_language_model(encoded: DataFrame, subwords: Subwords, shape: Shape) -> LanguageModel:
-    """Count the stored ``ids``, and then learn from each of them once."""
+    A row's hash covers its ``carried`` columns too, so the copies of a text go to all trainers.
+    """
 
     def count(pieces: Iterator[list[bytes]]) -> np.ndarray:
         counts = np.zeros(subwords.end_id + 1)
@@ -154,31 +195,32 @@ def train_language_model(encoded: DataFrame, subwords: Subwords, shape: Shape) -
             counts += np.bincount(subwords.read(stored)[0], minlength=len(counts))
         return counts
 
-    counts = _sum_over_tasks(encoded, count) + np.zeros(subwords.end_id + 1)
-    model = LanguageModel.untrained(shape, counts)
-    for parts, rate in PHASES:
-        rows = encoded.where(f"pmod(xxhash64(ids), 16) BETWEEN {parts[0]} AND {parts[-1]}")
-        model = _train_phase(model, rows, subwords, rate)
+    counts = _sum_over_tasks(encoded, count, np.float64) + np.zeros(subwords.end_id + 1)
+    model, schedule = LanguageModel.untrained(shape, counts), Schedule.of(int(counts.sum()))
+    hashed = encoded.selectExpr("ids", "xxhash64(ids, string(carried)) AS lot")
+    dealt = scratch.table(derive(hashed, round=f"pmod(lot, {schedule.rounds})"), "round")
+    trainer = F.expr(f"pmod(hash(lot), {schedule.trainers})")
+    for number in range(schedule.rounds):
+        rows = dealt.where(f"round = {number}").repartitionById(schedule.trainers, trainer)
+        model = _train_round(model, rows.sortWithinPartitions("lot"), subwords, schedule, number)
     return model
 
 
-def _train_phase(
-    model: LanguageModel, rows: DataFrame, subwords: Subwords, rate: float
+def _train_round(
+    model: LanguageModel, rows: DataFrame, subwords: Subwords, schedule: Schedule, number: int
 ) -> LanguageModel:
-    """The mean of the tasks' models, each weighted by the steps that it took."""
+    """Move each number of the model by the mean over those trainers that have moved it."""
 
     def train(pieces: Iterator[list[bytes]]) -> np.ndarray:
-        network, random = Network(model.shape, model.parameters), np.random.default_rng(0)
-        optimizer = Adam(network.weights.flat)
-        for stored in pieces:
-            ids, lengths = subwords.read(stored)
-            windows = Windows(model.symbols[ids], lengths, model.shape, overlap=0)
-            for inputs, places, positions in windows.batches(random.permutation(len(windows))):
-                optimizer.step(network.gradient(inputs, places, windows.symbols[positions]), rate)
-        return np.append(network.weights.flat, 1.0) * optimizer.steps
+        own = model.trained(map(subwords.read, pieces), schedule, number)
+        moves = np.concatenate([own.parameters - model.parameters, own.squares - model.squares])
+        return np.concatenate([moves, moves != 0])
 
-    total = _sum_over_tasks(rows, train) + np.zeros(len(model.parameters) + 1)
-    return model._replace(parameters=total[:-1] / total[-1]) if total[-1] else model
+    state = np.concatenate([model.parameters, model.squares])
+    moves, movers = np.split(_sum_over_tasks(rows, train, np.float32) + np.zeros(2 * len(state)), 2)
+    state += moves / np.maximum(movers, 1)
+    parameters, squares = np.split(state, [len(model.parameters)])
+    return model._replace(parameters=parameters, squares=np.maximum(squares, 0))
 
 
 def _encoded(rows: DataFrame, definition: str, subwords: Subwords) -> DataFrame:
@@ -193,21 +235,20 @@ def _encoded(rows: DataFrame, definition: str, subwords: Subwords) -> DataFrame:
 
 
 def _sum_over_tasks(
-    rows: DataFrame, function: Callable[[Iterator[list[bytes]]], np.ndarray]
+    rows: DataFrame, function: Callable[[Iterator[list[bytes]]], np.ndarray], dtype: type
 ) -> np.ndarray | int:
     """Add up the vector that ``function`` makes of each task's ``ids``. Without tasks it is 0."""
 
-    def as_row(vector: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"vector": [vector.astype(np.float64).tobytes()]})
-
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield as_row(function(stored for batch in batches for (stored,) in slices(batch["ids"])))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(row.as_buffer()) for batch in batches for row in batch["vector"])
-        if np.ndim(total):
-            yield as_row(total)
-
-    vectors = rows.select("ids").mapInArrow(compute, "vector binary")
-    sums = vectors.repartition(ADDING_TASKS).mapInArrow(add, "vector binary")
-    return sum(np.frombuffer(row.vector) for row in sums.collect())
+        vector = function(stored for batch in batches for (stored,) in slices(batch["ids"]))
+        parts = [part.tobytes() for part in np.array_split(vector.astype(dtype), VECTOR_PARTS)]
+        yield pa.record_batch({"part": range(VECTOR_PARTS), "values": parts})
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(values.as_buffer(), dtype) for values in parts["values"])
+        return pa.table({"part": parts["part"][:1], "values": [total.tobytes()]})
+
+    schema = "part long, values binary"
+    sums = rows.select("ids").mapInArrow(compute, schema).groupBy("part").applyInArrow(add, schema)
+    whole = b"".join(values for _, values in sorted(sums.collect()))
+    return np.frombuffer(whole, dtype) if whole else 0

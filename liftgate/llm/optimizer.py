@@ -1,7 +1,9 @@
-"""The Adam update (Kingma and Ba, 2015), for the models that are trained in NumPy."""
+"""Update rules for the models that are trained in NumPy."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 import numpy as np
 
 MEAN_DECAY = 0.9
@@ -9,7 +11,7 @@ SQUARE_DECAY = 0.99
 
 
 class Adam:
-    """Moves an array of parameters in place, each by about the learning rate per step."""
+    """Moves each parameter in place by about the learning rate (Kingma and Ba, 2015)."""
 
     def __init__(self, parameters: np.ndarray) -> None:
         self._parameters = parameters
@@ -24,3 +26,23 @@ class Adam:
         self._square += (1 - SQUARE_DECAY) * (gradient * gradient + 1e-16 - self._square)
         unbiased = rate * (1 - SQUARE_DECAY**self.steps) ** 0.5 / (1 - MEAN_DECAY**self.steps)
         self._parameters -= unbiased * self._mean / np.sqrt(self._square)
+
+
+class RowwiseRmsProp:
+    """Moves only the rows of tables that a step touches, so a large vocabulary costs no time.
+
+    Its whole state is ``squares``, a decaying sum of squared gradients per row of all tables. A
+    row's first step is as long as the learning rate, and later ones shrink to a tenth of that.
+    """
+
+    def __init__(self, tables: Sequence[np.ndarray], squares: np.ndarray) -> None:
+        borders = np.cumsum([len(table) for table in tables])[:-1]
+        self._parts = list(zip(tables, np.split(squares, borders)))
+
+    def step(self, gradient: Iterable[tuple], rates: Iterable[float]) -> None:
+        """Take one step, given for each table its touched rows, their gradient and a rate."""
+        for (table, squares), (rows, values), rate in zip(self._parts, gradient, rates):
+            flat = values.reshape(len(values), -1)
+            own = np.einsum("ij,ij->i", flat, flat) / flat.shape[1] + 1e-8
+            squares[rows] = summed = SQUARE_DECAY * squares[rows] + own
+            table[rows] -= (flat * (rate / np.sqrt(summed))[:, None]).reshape(values.shape)

@@ -47,11 +47,11 @@ class Scratch:
         settings = self._spark._jsparkSession.sessionState().newHadoopConf()
         made.getFileSystem(settings).delete(made, True)
 
-    def table(self, rows: DataFrame) -> DataFrame:
+    def table(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write the rows now. They can be read until the block ends."""
         path = posixpath.join(self._folder, str(next(self._numbers)))
         with setting(self._spark, _SHUFFLE_CLEANUP, "true"):
-            rows.write.parquet(path)
+            rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def result(self, rows: DataFrame) -> DataFrame:

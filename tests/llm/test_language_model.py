@@ -8,33 +8,33 @@ import pytest
 
 from liftgate.llm import queries
 from liftgate.llm.attention import Network, Shape, Weights
-from liftgate.llm.language_model import PHASES, LanguageModel, Windows, score_texts
+from liftgate.llm.language_model import LanguageModel, Schedule, Windows, score_texts
 from liftgate.llm.unigrams import score_unigrams
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
-TINY = Shape(context=6, width=4, hidden=5, classes=3)
+TINY = Shape(context=6, width=4, hidden=5, branches=3)
 
 
-def random_model(ids: int = 20) -> LanguageModel:
+def random_model(ids: int = 21) -> LanguageModel:
     random = np.random.default_rng(2)
     model = LanguageModel.untrained(TINY, random.integers(0, 50, ids))
-    return model._replace(parameters=random.normal(0, 0.7, len(model.parameters)))
+    return model._replace(parameters=np.float32(random.normal(0, 0.7, len(model.parameters))))
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits) / np.exp(logits).sum()
 
 
-def probability(weights: Weights, context: list[int], target: int) -> float:
+def probability(model: LanguageModel, context: list[int], target: int) -> float:
     """The network's formula for a single prediction."""
+    weights = Weights.within(model.parameters, TINY, model.tree)
     seen = weights.embeddings[context].astype(float)
     own = seen[-1]
     attention = softmax(seen @ (own @ weights.query_key) + weights.distance_bias[: len(seen)][::-1])
     hidden = np.tanh(own @ weights.from_own + attention @ seen @ weights.from_attended)
     hidden[-1] = 1
-    group, member = divmod(target, TINY.classes)
-    in_group = softmax(weights.to_member[group] @ hidden)[member]
-    return softmax(weights.to_class @ hidden)[group] * in_group
+    nodes, branches = divmod(model.tree.steps[: model.tree.depths[target], target], TINY.branches)
+    return np.prod([softmax(hidden @ weights.to_branch[n])[b] for n, b in zip(nodes, branches)])
 
 
 @pytest.mark.parametrize("overlap", [0, 2, 5])
@@ -42,37 +42,47 @@ def test_batched_windows_equal_one_prediction_at_a_time(monkeypatch, overlap):
     monkeypatch.setattr("liftgate.llm.language_model.BATCH_IDS", 24)
     model, lengths = random_model(), np.array([1, 6, 7, 2, 31, 10])
     ids = np.random.default_rng(3).integers(0, 20, lengths.sum())
-    weights, expected = Network(TINY, model.parameters).weights, []
+    expected = []
     for text in np.split(ids, np.cumsum(lengths)[:-1]):
-        previous, start = [TINY.symbols, *model.symbols[text]], 0
+        previous, start = [21, *text], 0
         for place, token in enumerate(text):
             start += (TINY.context - overlap) * (place == start + TINY.context)
-            of_symbol = probability(weights, previous[start : place + 1], model.symbols[token])
-            expected.append(log10(of_symbol * np.exp(model.log_shares[token])))
+            expected.append(log10(probability(model, previous[start : place + 1], token)))
     assert model.log10_probabilities(ids, lengths, overlap) == pytest.approx(expected, abs=1e-4)
 
-    windows = Windows(model.symbols[ids], lengths, TINY, overlap)
+    windows = Windows(ids, lengths, 21, TINY.context, overlap)
     scored = np.concatenate([batch[2] for batch in windows.batches(np.arange(len(windows)))])
     assert scored.tolist() == list(range(len(ids)))
 
 
 def test_the_probabilities_of_all_next_ids_add_up_to_one():
-    texts = np.array([[4, 11, 7, last] for last in range(20)])
-    logs = random_model().log10_probabilities(texts.ravel(), np.full(20, 4), overlap=2)
+    texts = np.array([[4, 11, 7, last] for last in range(21)])
+    logs = random_model().log10_probabilities(texts.ravel(), np.full(21, 4), overlap=2)
     assert (10 ** logs[3::4]).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_the_gradient_matches_finite_differences():
-    random, network = np.random.default_rng(4), Network(TINY, random_model().parameters)
-    batch = random.integers(0, 10, (3, 6)), np.arange(1, 16), random.integers(0, 9, 15)
-    numeric = []
-    for index in range(len(network.weights.flat)):
+    random, model = np.random.default_rng(4), random_model()
+    batch = random.integers(0, 22, (3, 6)), np.arange(1, 16), random.integers(0, 21, 15)
+    network, numeric, exact = Network(*model[:3]), [], np.zeros(len(model.parameters))
+    for index in range(len(model.parameters)):
         losses = []
         for move in 0.01, -0.02, 0.01:
-            network.weights.flat[index] += move
+            model.parameters[index] += move
             losses.append(-network.log_probabilities(*batch).mean())
         numeric.append((losses[0] - losses[1]) / 0.02)
-    assert network.gradient(*batch) == pytest.approx(numeric, abs=3e-4)
+    tables = Weights.within(exact, TINY, model.tree)
+    for table, (rows, values) in zip(tables, network.gradient(*batch)):
+        table[rows] = values / 15
+    assert exact == pytest.approx(numeric, abs=3e-4)
+
+
+def test_the_rarest_of_many_ids_learns_what_follows_it_and_what_it_follows():
+    counts = np.arange(50_000, 0, -1)
+    ids, lengths = np.tile([49_000, 49_999, 49_128, 49_871], 100_000), np.array([400_000])
+    model = LanguageModel.untrained(Shape(), counts)
+    trained = model.trained([(ids, lengths)], Schedule.of(len(ids)), 0)
+    assert (10 ** trained.log10_probabilities(ids[:16], np.array([16]), 4)[4:] > 0.9).all()
 
 
 def test_learns_word_order_from_the_training_rows_alone(spark, library_ids):
@@ -85,8 +95,21 @@ def test_learns_word_order_from_the_training_rows_alone(spark, library_ids):
     assert scored[-1].perplexity < 6 and scored[-2].perplexity > 8
 
 
-def test_every_training_text_belongs_to_one_phase():
-    assert [part for parts, _ in PHASES for part in parts] == list(range(16))
+def test_several_trainers_learn_the_same_at_any_partitioning(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("liftgate.llm.language_model.STEPS_PER_TRAINER", 40)
+    docs = queries.read_corpus_table(spark, sample_dir).select("doc_id", "text")
+    perplexities = []
+    for partitions in 1, 32:
+        scored = score_texts(docs.repartition(partitions), training="doc_id % 7 > 0")
+        held_out = scored.where("doc_id % 7 = 0")
+        perplexities += held_out.selectExpr("pow(10, -sum(score) / sum(n_subwords))").first()
+    assert Schedule.of(scored.selectExpr("sum(n_subwords) * 6 DIV 7").first()[0])[1:] == (2, 3)
+    assert perplexities[0] == pytest.approx(perplexities[1], rel=0.001) and perplexities[0] < 150
+
+
+def test_each_trainer_takes_more_steps_in_a_larger_corpus():
+    shares = [ids / Schedule.of(ids).trainers for ids in (10**power for power in range(5, 15))]
+    assert all(larger > 2 * smaller for smaller, larger in zip(shares, shares[1:]))
 
 
 @pytest.mark.parametrize("broadcast_tokens", [0, 20, 1000])
