@@ -16,13 +16,13 @@ from pyspark.sql.types import StructType
 
 from liftgate.llm.arrays import offsets_of, runs
 from liftgate.llm.columns import free_name
+from liftgate.session import SESSION_SETTINGS
 
 # A slice holds this much text, plus the one text that runs over. Working memory follows it.
 SLICE_BYTES = 2 * 1024**2
 
-# A batch of texts lies outside the heap three times: as vectors, as a stream and in the worker.
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_SIZE = "4m"
+ARROW_BATCH_SIZE = SESSION_SETTINGS[ARROW_BATCH_SETTING]
 
 # From a slice's texts and its further columns, to new columns by name.
 SliceFunction = Callable[..., Mapping[str, object]]
@@ -32,7 +32,6 @@ def with_text_columns(
     rows: DataFrame, function: SliceFunction, schema: str, text: str = "text", *more: Column
 ) -> DataFrame:
     """Add the columns of ``schema``, for which ``function`` gives one value per text."""
-    limit_arrow_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -51,7 +50,6 @@ def map_texts(
     rows: DataFrame, function: SliceFunction, schema: str, text: str = "text", *more: Column
 ) -> DataFrame:
     """The rows, of any number, that ``function`` makes of each slice."""
-    limit_arrow_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +62,8 @@ def map_texts(
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Send small batches to Python, unless the session names a size. No result depends on it.
 
-    The setting stays, because Spark reads it only when the caller runs the query.
+    It is for sessions that ``build_session`` has not made, and no operator calls it. The setting
+    stays, because Spark reads it only when a query runs.
     """
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE)

@@ -1,12 +1,19 @@
 """Finding and removing training documents that quote a benchmark, by suffix arrays.
 
-Each slice of the corpus is a shard with a suffix array of its own, built where the texts are read.
-Every suffix of every benchmark item is binary-searched in every shard, so no text is shuffled.
+1. Each slice of the corpus is a shard with a suffix array of its own, built where the texts are
+   read, so no text is shuffled. Every benchmark suffix is searched as deep as a *window* of words.
+   Suffixes that are equal so far share one binary search, however many items a template gives
+   them, and one whose opening words the shard lacks needs none.
+2. A document leaves the shard with its *hits*: which distinct windows stand where. That is enough
+   to remove it, and does not grow with the number of items that share a window.
+3. For a report, documents with the same pattern of hits are one *quotation*. Only the distinct
+   quotations are joined with the items, and their hits are chained into the longest matches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,93 +21,121 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftgate.distributed.checkpoints import checkpoint
-from liftgate.functions.sql import derive
-from liftgate.llm.arrays import ranges
-from liftgate.llm.batches import once_per_worker, to_lists, with_text_columns
-from liftgate.llm.columns import free_name, keep_rows
+from liftgate.functions.sql import derive, summarize
+from liftgate.llm.arrays import changes, mix, offsets_of, ranges, stable_order
+from liftgate.llm.batches import map_texts, once_per_worker, slices, to_lists, with_text_columns
+from liftgate.llm.columns import carrying, keep_rows, restored
 from liftgate.llm.suffix_array import SuffixArray
 from liftgate.llm.words import NOT_ALPHANUMERIC, Words
 
-# The most benchmark text that is broadcast at once. More takes further passes over the corpus.
-BLOCK_BYTES = 8 * 1024**2
+# The most benchmark text that is broadcast at once. A worker holds about four times as much for it.
+# More takes further passes over the corpus.
+BLOCK_BYTES = 64 * 1024**2
 
-_MATCH = "struct<start: long, length: long, item_id: string, item_start: long>"
-_ITEM_END = np.iinfo(np.uint64).max
+_HITS = "array<struct<place: long, length: long, window: long>>"
 
-# The size of the union of the matches, which are in order of their starts.
+# The size of the union of the hits, which are in order of their places.
 _WORDS_HIT = """aggregate(
-    matches,
+    hits,
     named_struct('words', 0L, 'reached', 0L),
-    (seen, match) -> named_struct(
+    (seen, hit) -> named_struct(
         'words',
-        seen.words + greatest(match.start + match.length - greatest(match.start, seen.reached), 0),
+        seen.words + greatest(hit.place + hit.length - greatest(hit.place, seen.reached), 0),
         'reached',
-        greatest(seen.reached, match.start + match.length)),
+        greatest(seen.reached, hit.place + hit.length)),
     seen -> seen.words)"""
 
+# The hits without their places: a step of 0 or 1 words from the hit before, or 2 for any more.
+_PATTERN = """transform(hits, (hit, number) -> named_struct(
+    'step', least(hit.place - get(hits, number - 1).place, 2), 'window', hit.window))"""
+
+_MATCHES = """sort_array(transform(chains, chain -> named_struct(
+    'start', hits[chain.hit].place,
+    'length', chain.length,
+    'item_id', chain.item_id,
+    'item_start', chain.item_start)))"""
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """Add each document's verbatim ``matches`` with the ``(item_id, text)`` rows of a benchmark.
+    """Each document's verbatim ``matches`` with the ``(item_id, text)`` rows of a benchmark.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased, and are
     compared by 64-bit hashes. A match has at least ``window`` words, or is a whole shorter item,
     and is as long as it can be. It gives its ``start`` in the document, its ``length``, the
-    ``item_id`` as text and the ``item_start``, all counted in words. Also added are ``n_words``,
-    the ``n_hit`` words inside any match, the ``longest_match``, and ``contaminated``.
+    ``item_id`` as text and the ``item_start``, all counted in words. With them, in place of
+    ``text``, come ``n_words``, the ``n_hit`` words inside any match, ``contaminated``, the
+    ``longest_match``, and the ``n_items`` matched ids with ``items_sha256``, a digest of their
+    sorted list. The matches are spelled out only if that column is read.
 
     Null and empty texts and items have no words and match nothing, as does an empty benchmark.
     Repeated items count once, and items without an id still match. Each document row is judged by
-    itself, whatever its id.
+    itself and whole, whatever its id and length, and no rows give no rows.
     """
-    if window < 1:
-        raise ValueError(f"window must be at least 1, not {window}")
-    blocks = _blocks(benchmark)
-    searched = _search(docs, next(blocks), window)
-    for block in blocks:
-        earlier = free_name(searched, "earlier")
-        so_far = checkpoint(searched.withColumnRenamed("matches", earlier))
-        searched = _search(so_far, block, window)
-        searched = derive(searched, matches=f"concat({earlier}, matches)").drop(earlier)
-    return derive(
-        derive(searched, matches="sort_array(matches)"),
-        n_hit=_WORDS_HIT,
-        longest_match="coalesce(array_max(matches.length), 0)",
-        contaminated="size(matches) > 0",
-    )
+    items = _distinct_items(benchmark)
+    searched = _with_hits(carrying(docs), items, window).drop("text")
+    rows = checkpoint(derive(searched, n_hit=_WORDS_HIT, contaminated="size(hits) > 0"))
+    quoting = derive(rows.where("contaminated"), quotation=f"sha2(string({_PATTERN}), 256)")
+    quotations = summarize(quoting, ["quotation"], pattern=f"first({_PATTERN})")
+    reports = checkpoint(_reports(quotations, items, window))
+    reported = derive(quoting.join(reports, "quotation"), matches=_MATCHES)
+    nothing = {"longest_match": "0L", "n_items": "0L", "items_sha256": "sha2('', 256)"}
+    clean = derive(rows.where("NOT contaminated"), **nothing, matches="array()")
+    return restored(reported.select(clean.columns).union(clean).drop("hits"))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows, unchanged, in which :func:`find_contamination` finds no match."""
-    return keep_rows(docs, lambda rows: find_contamination(rows, benchmark, window), "n_hit = 0")
-
-
-class _Items:
-    """A block of benchmark items as one query, with its suffixes that are long enough to match."""
-
-    def __init__(self, items: list[tuple[str | None, bytes]], window: int) -> None:
-        words = Words([text for _, text in items], NOT_ALPHANUMERIC, lower=True)
-        self.ids = pa.array([item_id for item_id, _ in items], pa.string())
-        self.symbols, self.starts = _with_ends(words, _ITEM_END)
-        least = np.minimum(words.counts, window)
-        suffixes = np.where(least > 0, words.counts - least + 1, 0)
-        self.suffixes, self.least = ranges(self.starts[:-1], suffixes), np.repeat(least, suffixes)
+    """The rows, unchanged, in which :func:`find_contamination` would find no match."""
+    items = _distinct_items(benchmark)
+    return keep_rows(docs, lambda rows: _with_hits(rows, items, window), "size(hits) = 0")
+
+
+class _Suffixes:
+    """The suffixes of a block of items that differ within a window, ordered by their openings."""
+
+    def __init__(self, texts: pa.Array, window: int) -> None:
+        self._opening = -(-window // 2)
+        items = (Words(some, NOT_ALPHANUMERIC, lower=True) for (some,) in slices(texts))
+        parts = [_suffixes(words, window) for words in items]
+        symbols, starts, lengths = zip(*parts)
+        offsets = offsets_of(np.array([len(part) for part in symbols])).astype(np.int32)
+        self._symbols, lengths = np.concatenate(symbols), np.concatenate(lengths)
+        starts = np.concatenate([part + offset for part, offset in zip(starts, offsets)])
+        digests = np.concatenate([_digests(*part) for part in parts])
+        del parts, symbols
+        order = stable_order(digests)
+        distinct = np.sort(order[changes(digests[order])])
+        del digests, order
+        starts, lengths = starts[distinct], lengths[distinct]
+        # An item that is shorter than an opening gets 0, which every shard is taken to hold.
+        openings = np.zeros(len(starts), np.uint64)
+        has_one = lengths >= self._opening
+        openings[has_one] = _openings(self._symbols, self._opening)[starts[has_one]]
+        order = np.argsort(openings)
+        self._openings, self._starts, self._lengths = openings[order], starts[order], lengths[order]
 
     def search(self, texts: list[bytes]) -> dict[str, object]:
-        """Index one shard, and list the matches of each of its texts."""
+        """Index one shard, and list the hits of each of its texts."""
         words = Words(texts, NOT_ALPHANUMERIC, lower=True)
-        symbols, starts = _with_ends(words, np.arange(len(texts), dtype=np.uint64))
-        found = SuffixArray(symbols).longest_matches(self.symbols, self.suffixes, self.least)
-        in_query, in_shard, lengths = np.stack(found)[:, np.argsort(found.in_shard)]
-        offsets = np.searchsorted(in_shard, starts)
-        items = np.searchsorted(self.starts, in_query, "right") - 1
+        symbols, text_starts = _with_ends(words, np.arange(len(texts), dtype=np.uint64))
+        held = np.sort(np.append(_openings(symbols, self._opening), np.uint64(0)))
+        held = held[changes(held)]
+        first, end = (self._openings.searchsorted(held, side) for side in ("left", "right"))
+        possible = ranges(first, end - first)
+        starts, lengths = self._starts[possible], self._lengths[possible]
+        index = SuffixArray(symbols)
+        low, high = index.find(self._symbols, starts, lengths)
+
+        places = index.order[ranges(low, high - low)]
+        order = np.argsort(places)
+        places, suffixes = places[order], np.repeat(np.arange(len(starts)), high - low)[order]
+        offsets = np.searchsorted(places, text_starts)
         fields = {
-            "start": in_shard - np.repeat(starts[:-1], np.diff(offsets)),
-            "length": lengths,
-            "item_id": self.ids.take(items),
-            "item_start": in_query - self.starts[items],
+            "place": places - np.repeat(text_starts[:-1], np.diff(offsets)),
+            "length": lengths[suffixes].astype(np.int64),
+            "window": _digests(self._symbols, starts[suffixes], lengths[suffixes]).view(np.int64),
         }
-        matches = pa.record_batch(fields).to_struct_array()
-        return {"n_words": words.counts, "matches": to_lists(matches, offsets)}
+        hits = to_lists(pa.record_batch(fields).to_struct_array(), offsets)
+        return {"n_words": words.counts, "hits": hits}
 
 
 def _with_ends(words: Words, ends: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,23 +144,108 @@ def _with_ends(words: Words, ends: np.ndarray | int) -> tuple[np.ndarray, np.nda
     return np.insert(words.hashes, words.offsets[1:], ends), starts
 
 
-def _search(docs: DataFrame, block: list[tuple[str | None, bytes]], window: int) -> DataFrame:
-    items = once_per_worker(docs.sparkSession, _Items, block, window)
-    schema = f"n_words long, matches array<{_MATCH}>"
-    return with_text_columns(docs, lambda texts: items().search(texts), schema)
+def _suffixes(items: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The items' symbols, and the start and window length of each suffix that can match."""
+    symbols, starts = _with_ends(items, np.iinfo(np.uint64).max)
+    lengths = np.minimum(items.counts, window).astype(np.int32)
+    counts = np.where(lengths > 0, items.counts - lengths + 1, 0)
+    return symbols, ranges(starts[:-1], counts).astype(np.int32), lengths.repeat(counts)
+
+
+def _digests(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    digests = np.zeros(len(starts), np.uint64)
+    for depth in range(lengths.max(initial=0)):
+        going = np.flatnonzero(lengths > depth)
+        digests[going] = mix(digests[going] ^ symbols[starts[going] + depth])
+    return digests
+
+
+def _openings(symbols: np.ndarray, length: int) -> np.ndarray:
+    """A cheap hash of the ``length`` symbols from each place on."""
+    openings = symbols.copy()
+    for depth in range(1, length):
+        openings *= np.uint64(0x100000001B3)
+        openings[:-depth] += symbols[depth:]
+    return openings
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The distinct items in at least one block. Only a single item can exceed a block's size."""
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
     written = benchmark.where("text IS NOT NULL")
-    items = written.selectExpr("string(item_id) AS item_id", "binary(text) AS text")
+    return written.selectExpr("string(item_id) AS item_id", "binary(text) AS text").distinct()
+
+
+def _with_hits(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Add ``n_words`` and the ``hits`` in order."""
+    if window < 1:
+        raise ValueError(f"window must be at least 1, not {window}")
+
+    def search(rows: DataFrame, block: pa.Array) -> DataFrame:
+        suffixes = once_per_worker(rows.sparkSession, _Suffixes, block, window)
+        schema = f"n_words long, hits {_HITS}"
+        return with_text_columns(rows, lambda texts: suffixes().search(texts), schema)
+
+    blocks = _blocks(items)
+    rows = search(rows, next(blocks))
+    for block in blocks:
+        rows = search(checkpoint(rows.withColumnRenamed("hits", "earlier")), block)
+        rows = derive(rows, hits="array_union(earlier, hits)").drop("earlier")
+    return derive(rows, hits="sort_array(hits)")
+
+
+def _blocks(items: DataFrame) -> Iterator[pa.Array]:
+    """The items' texts in at least one block. Only a single item can exceed a block's size."""
     total = items.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    spread = items.repartition(total // BLOCK_BYTES + 1, "item_id", "text").distinct()
-    block, size = [], 0
-    for item_id, text in spread.toLocalIterator() if total > BLOCK_BYTES else spread.collect():
-        if block and size + len(text) > BLOCK_BYTES:
-            yield block
+    texts = items.select("text").repartition(total // BLOCK_BYTES + 1, "text").distinct()
+    block, size = [b""], 0
+    for (text,) in texts.toLocalIterator() if total > BLOCK_BYTES else texts.collect():
+        if size and size + len(text) > BLOCK_BYTES:
+            yield pa.array(block)
             block, size = [], 0
-        block.append((item_id, bytes(text)))
+        block.append(bytes(text))
         size += len(text)
-    yield block
+    yield pa.array(block)
+
+
+def _item_windows(window: int, texts: list[bytes], items: pa.Array) -> dict[str, object]:
+    words = Words(texts, NOT_ALPHANUMERIC, lower=True)
+    symbols, starts, lengths = _suffixes(words, window)
+    item_starts = words.offsets + np.arange(len(words.offsets))
+    rows = np.searchsorted(item_starts, starts, "right") - 1
+    return {
+        "window": _digests(symbols, starts, lengths).view(np.int64),
+        "item": items.take(rows),
+        "item_start": starts - item_starts[rows],
+        "length": lengths,
+    }
+
+
+def _reports(quotations: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Per quotation its items, and the ``chains`` of hits that advance together in an item."""
+    schema = "window long, item struct<id: string, text: long>, item_start long, length int"
+    named = F.expr("named_struct('id', item_id, 'text', xxhash64(text))")
+    windows = map_texts(items, partial(_item_windows, window), schema, "text", named)
+    hits = quotations.selectExpr("quotation", "posexplode(pattern) AS (hit, entry)").selectExpr(
+        "quotation",
+        "hit",
+        "entry.window",
+        "sum(entry.step) OVER (PARTITION BY quotation ORDER BY hit) AS spot",
+    )
+    diagonal = ["quotation", "item", "shift"]
+    on_diagonal = f"row_number() OVER (PARTITION BY {', '.join(diagonal)} ORDER BY spot)"
+    shifted = derive(hits.join(windows, "window"), shift="item_start - spot")
+    chains = summarize(
+        derive(shifted, run=f"spot - {on_diagonal}"),
+        [*diagonal, "run"],
+        hit="min(hit)",
+        length="count(*) + min(length) - 1",
+        item_start="min(item_start)",
+    )
+    ids = "sort_array(collect_set(item.id))"
+    return summarize(
+        chains,
+        ["quotation"],
+        longest_match="max(length)",
+        n_items=f"bigint(size({ids}))",
+        items_sha256=f"sha2(array_join({ids}, ','), 256)",
+        chains="collect_list(struct(hit, length, item.id AS item_id, item_start))",
+    )

@@ -15,7 +15,7 @@ product is far below that bound, and is never computed:
 To count links, the pairs inside a component are needed as well. In place of steps 3 and 4, every
 pair of blocks that shares a prefix column and passes the size bound is then multiplied once.
 
-A product is computed in one task and leaves it as one link and count per row, never as all pairs.
+A product is computed in one task and leaves it as a few values per row, never as all pairs.
 """
 
 from __future__ import annotations
@@ -46,6 +46,9 @@ ROW_ENTRIES = 512
 # Components of this many rows get blocks of their own, which need no product with each other.
 LARGE_COMPONENT = 32
 
+# One task pairs about this many of a shingle's blocks with its other blocks.
+BLOCKS_PER_PAIRING = 64
+
 # Overlaps are accumulated over panels of this many shared columns.
 PANEL_COLUMNS = 2048
 
@@ -59,12 +62,15 @@ def jaccard_components(
     has fewer. Words lie between ASCII white space, A-Z are lower-cased, and shingles are compared
     by 64-bit hashes. Two sets link if their Jaccard similarity is ``threshold`` or more, exactly.
 
+    ``partner_id`` is a row that this one links with directly, and null only if there is none. For a
+    later copy it is the first. Which of several near copies it is may depend on the partitioning.
+
     ``count_links`` adds ``n_links``, the exact number of other rows that a row links with. Exact
     copies cost nothing more, but a group of different near copies takes time by its size squared.
 
     A null or wordless text has an empty set and links with nothing. Neither does a row without an
-    id, whose component is null. Rows that repeat an id are each judged by their own text. Other
-    columns are ignored, and no rows give no rows.
+    id, whose component is null. Rows that repeat an id are each judged by their own text. Texts
+    of any length count whole, other columns are ignored, and no rows give no rows.
     """
     if ngram < 1 or not 0 < threshold <= 1:
         raise ValueError("ngram must be at least 1, and threshold above 0 and at most 1")
@@ -81,27 +87,27 @@ def jaccard_components(
             rows.where("doc_id IS NOT NULL AND n_shingles > 0"),
             ["digest", "n_shingles"],
             first_id="min(doc_id)",
+            last_id="max(doc_id)",
             copies="count(*)",
             shingles="first(shingles)",
         )
         matrix = scratch.table(derive(distinct, node="monotonically_increasing_id()"))
 
-        nodes, counted = matrix.select("node", "digest", "first_id"), []
-        if count_links:
-            stars, counts = _link_and_count_rows(matrix, least, scratch)
-            nodes, counted = nodes.join(counts, "node"), ["n_links"]
-        else:
-            stars = _link_rows(matrix, least, scratch)
+        counted = ["n_links"] * count_links
+        stars, products = (_link_all_rows if count_links else _link_rows)(matrix, least, scratch)
+        links = summarize(products, ["node"], partner="min(partner)", n_links="sum(n_links)")
+        nodes = matrix.drop("shingles", "n_shingles").join(links, "node", "left")
         labelled = scratch.table(_labelled(nodes, stars))
         smallest = scratch.table(summarize(labelled, ["label"], smallest="min(first_id)"))
-        by_digest = labelled.join(smallest, "label").select("digest", "smallest", *counted)
+        partner = "IF(doc_id > first_id, first_id, nvl(partner, IF(copies > 1, last_id, NULL)))"
         linked = derive(
-            rows.join(by_digest, "digest", "left"),
+            rows.join(labelled.join(smallest, "label"), "digest", "left"),
             component_id="IF(doc_id IS NULL, NULL, coalesce(smallest, doc_id))",
-            **dict.fromkeys(counted, "IF(doc_id IS NULL, 0, coalesce(n_links, 0))"),
+            partner_id=f"IF(doc_id IS NULL, NULL, {partner})",
+            n_links="IF(doc_id IS NULL, 0, coalesce(n_links, 0) + coalesce(copies - 1, 0))",
         )
-        alone = derive(loners, component_id="doc_id", n_links="0L")
-        columns = ["doc_id", "n_shingles", "component_id", *counted]
+        alone = derive(loners, component_id="doc_id", partner_id="bigint(NULL)", n_links="0L")
+        columns = ["doc_id", "n_shingles", "component_id", "partner_id", *counted]
         return checkpoint(linked.select(columns).union(alone.select(columns)))
 
 
@@ -187,15 +193,15 @@ def _sets(ngram: int, texts: list[bytes], doc_ids: pa.Array) -> dict[str, object
     }
 
 
-def _link_rows(matrix: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
-    """The components of the matrix's rows, as stars."""
+def _link_rows(matrix: DataFrame, least: Fraction, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The components of the matrix's rows as stars, and the few products that it took."""
     prefixes = scratch.table(_prefixes(matrix, least, scratch))
     nodes = scratch.table(prefixes.select("node", "n_shingles", "family").distinct())
     entries = prefixes.drop("family")
 
     blocks = _blocks(derive(nodes, label="node"), scratch)
-    links = _multiply(_diagonal_tiles(entries, blocks, scratch), matrix, least)
-    stars = connected_components(links, scratch)
+    diagonal = scratch.table(_multiply(_diagonal_tiles(entries, blocks, scratch), matrix, least))
+    stars = connected_components(_links(diagonal), scratch)
 
     sizes = stars.groupBy(F.col("parent").alias("label")).count()
     large = scratch.table(sizes.where(f"count >= {LARGE_COMPONENT}"))
@@ -205,24 +211,26 @@ def _link_rows(matrix: DataFrame, least: Fraction, scratch: Scratch) -> DataFram
     )
     tiles = scratch.table(_open_tiles(entries, _blocks(sorted_out, scratch), scratch))
     if tiles.count() == 0:
-        return stars
-    return connected_components(stars.unionByName(_multiply(tiles, matrix, least)), scratch)
+        return stars, diagonal
+    others = scratch.table(_multiply(tiles, matrix, least))
+    return connected_components(stars.unionByName(_links(others)), scratch), diagonal.union(others)
 
 
-def _link_and_count_rows(
+def _link_all_rows(
     matrix: DataFrame, least: Fraction, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
-    """The components as stars, and per node the ``n_links`` that each of its copies has."""
+    """The components as stars, and products that count every link between two nodes once."""
     prefixes = scratch.table(_prefixes(matrix, least, scratch))
     nodes = scratch.table(prefixes.select("node", "n_shingles", "family").distinct())
     # With every node in a component of its own, each pair of blocks that could link is open.
     blocks = _blocks(derive(nodes, label="node"), scratch)
     tiles = scratch.table(_open_tiles(prefixes.drop("family"), blocks, scratch))
-    products = scratch.table(_multiply_and_count(tiles, matrix, least))
-    stars = connected_components(products.where("parent < node").drop("n_links"), scratch)
-    among_copies = matrix.selectExpr("node", "copies - 1 AS n_links")
-    counts = products.drop("parent").unionByName(among_copies)
-    return stars, summarize(counts, ["node"], n_links="sum(n_links)")
+    products = scratch.table(_multiply(tiles, matrix, least))
+    return connected_components(_links(products), scratch), products
+
+
+def _links(products: DataFrame) -> DataFrame:
+    return products.where("parent < node").select("node", "parent")
 
 
 def _prefixes(matrix: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
@@ -253,12 +261,15 @@ def _labelled(nodes: DataFrame, stars: DataFrame) -> DataFrame:
 
 def _blocks(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each node with its ``label`` and ``block``. A large family is dealt over many blocks."""
-    needed = f"ceil(sum(n_shingles + {ROW_ENTRIES}) / {BLOCK_ENTRIES})"
-    families = scratch.table(summarize(nodes, ["family"], blocks=needed))
+    families = scratch.table(summarize(nodes, ["family"], blocks=_blocks_needed()))
     block = "xxhash64(family, pmod(xxhash64(node), blocks)) AS block"
     return scratch.table(nodes.join(families, "family").selectExpr("node", "label", block))
 
 
+def _blocks_needed() -> str:
+    return f"ceil(sum(n_shingles + {ROW_ENTRIES}) / {BLOCK_ENTRIES})"
+
+
 def _block_columns(entries: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per prefix column and block: the size bounds, and the ``label`` if there is only one."""
     return summarize(
@@ -271,20 +282,30 @@ def _block_columns(entries: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def _diagonal_tiles(entries: DataFrame, blocks: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per block a ``tile``: its nodes, and of each prefix column the node with most to spare."""
+    """Tiles of a block with its guests: of each prefix column, the node with the most to spare.
+
+    Guests that would exceed a block's size are dealt over several tiles.
+    """
     central = "max(struct(largest / n_shingles, node, n_shingles, largest))"
     hubs = scratch.table(summarize(entries, ["shingle"], hub=central))
     visits = _block_columns(entries, blocks).join(hubs, "shingle")
     guests = visits.where("hub.n_shingles <= largest AND smallest <= hub.largest")
-    members = guests.select("block", "hub.node").union(blocks.select("block", "node"))
-    return members.selectExpr("block AS tile", "node").distinct()
+    guests = scratch.table(guests.select("block", "hub.node", "hub.n_shingles").distinct())
+    parties = summarize(guests, ["block"], parties=_blocks_needed())
+    hosts = blocks.join(parties, "block", "left").selectExpr(
+        "block", "node", "explode(sequence(0L, coalesce(parties, 1) - 1)) AS party"
+    )
+    dealt = guests.join(parties, "block").selectExpr("block", "node", "pmod(hash(node), parties)")
+    members = hosts.union(dealt)
+    return members.selectExpr("xxhash64(block, party) AS tile", "block", "node").distinct()
 
 
 def _open_tiles(entries: DataFrame, blocks: DataFrame, scratch: Scratch) -> DataFrame:
     """Per pair of blocks that could still link two components, a ``tile`` with their nodes.
 
     One block of such a pair reaches outside its column's main component. Pairing only those with
-    the rest means that the pairs inside a large group are not even listed.
+    the rest means that the pairs inside a large group are not even listed. A column with many such
+    blocks is salted, so that many tasks share its pairs.
     """
     columns = scratch.table(_block_columns(entries, blocks))
     labels = columns.groupBy("shingle", "label").count()
@@ -292,51 +313,43 @@ def _open_tiles(entries: DataFrame, blocks: DataFrame, scratch: Scratch) -> Data
         labels,
         ["shingle"],
         main="max_by(label, IF(label IS NULL, 0, count))",
-        is_open="count(*) > 1 OR count(label) = 0",
+        salts=f"ceil((sum(count) - max(IF(label IS NULL, 0, count))) / {BLOCKS_PER_PAIRING})",
     )
-    open_columns = columns.join(scratch.table(mains.where("is_open")), "shingle")
-    outside = scratch.table(open_columns.where("label IS NULL OR label != main"))
+    open_columns = scratch.table(columns.join(scratch.table(mains.where("salts > 0")), "shingle"))
+    outside = derive(open_columns.where("(label = main) IS NOT TRUE"), salt="pmod(block, salts)")
+    everyone = open_columns.selectExpr("*", "explode(sequence(0L, salts - 1)) AS salt")
     could_link = F.expr(
-        "a.shingle = b.shingle AND coalesce(a.label != b.label, true)"
+        "a.shingle = b.shingle AND a.salt = b.salt AND coalesce(a.label != b.label, true)"
         " AND a.smallest <= b.largest AND b.smallest <= a.largest"
     )
-    pairs = outside.alias("a").join(columns.alias("b"), could_link)
+    pairs = outside.alias("a").join(everyone.alias("b"), could_link)
     tiles = pairs.selectExpr("array_distinct(sort_array(array(a.block, b.block))) AS pair")
     sides = tiles.distinct().selectExpr("xxhash64(pair) AS tile", "explode(pair) AS block")
     return sides.join(blocks, "block").select("tile", "block", "node")
 
 
 def _multiply(tiles: DataFrame, matrix: DataFrame, least: Fraction) -> DataFrame:
-    """Per tile, links from each node to the smallest one that it reaches inside the tile."""
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        ordered = tile.sort_by("node")
-        nodes = ordered["node"].to_numpy()
-        parents = nodes[_smallest_reachable(_linked(ordered, least))]
-        return pa.table({"node": nodes, "parent": parents}).filter(parents < nodes)
-
-    rows = tiles.select("tile", "node").join(matrix.select("node", "shingles"), "node")
-    return rows.groupBy("tile").applyInArrow(link_tile, "node long, parent long")
-
-
-def _multiply_and_count(tiles: DataFrame, matrix: DataFrame, least: Fraction) -> DataFrame:
-    """Per tile and linked node, the smallest node that it reaches and the rows it links with.
+    """Per tile and linked node: the smallest node it reaches, a partner's id, and its ``n_links``.
 
     A tile of two blocks counts only the links between them, so no link is counted in two tiles.
     """
 
-    def count_tile(tile: pa.Table) -> pa.Table:
+    def multiply_tile(tile: pa.Table) -> pa.Table:
         ordered = tile.sort_by("node")
-        nodes, blocks, copies = (ordered[name].to_numpy() for name in ("node", "block", "copies"))
+        nodes, blocks, ids, copies = map(np.array, ordered.select(columns).columns)
         linked = _linked(ordered, least)
         parents = nodes[_smallest_reachable(linked)]
+        np.fill_diagonal(linked, False)
+        partners = np.where(linked, ids, ids.max()).min(axis=1)
         sides = nodes if np.all(blocks == blocks[0]) else blocks
         n_links = (linked & np.not_equal.outer(sides, sides)) @ copies
-        found = pa.table({"node": nodes, "parent": parents, "n_links": n_links})
-        return found.filter((parents < nodes) | (n_links > 0))
+        found = {"node": nodes, "parent": parents, "partner": partners, "n_links": n_links}
+        return pa.table(found).filter(linked.any(axis=1))
 
-    rows = tiles.join(matrix.select("node", "copies", "shingles"), "node")
-    return rows.groupBy("tile").applyInArrow(count_tile, "node long, parent long, n_links long")
+    columns = ["node", "block", "first_id", "copies"]
+    rows = tiles.join(matrix, "node").select("tile", *columns, "shingles")
+    schema = "node long, parent long, partner long, n_links long"
+    return rows.groupBy("tile").applyInArrow(multiply_tile, schema)
 
 
 def _linked(tile: pa.Table, least: Fraction) -> np.ndarray:

@@ -3,12 +3,15 @@
 Pieces of equal length are interchangeable, so the packing is planned on the histogram of lengths
 alone (Krell et al., 2021). The plan's size depends on the sequence length, not on the corpus. Each
 piece then finds its place by its rank among the pieces of its length.
+
+Some mixes of lengths leave wide gaps however they are packed. The plan then dissolves the emptiest
+packs and pours their pieces into the gaps of the others, which cuts those pieces once more.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from heapq import heappop, heappush
 from typing import NamedTuple
 
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftgate.distributed.checkpoints import checkpoint
+from liftgate.distributed.checkpoints import materialize
 from liftgate.distributed.joins import shuffle_partitions
 from liftgate.functions.sql import derive, summarize
 from liftgate.llm.arrays import offsets_of
@@ -41,6 +44,22 @@ class Pattern(NamedTuple):
         return Pattern(self.filled + length, runs, sequences)
 
 
+class Slot(NamedTuple):
+    """Where some tokens go of all pieces of one ``length``, when those are laid end to end by rank.
+
+    They fill ``width`` places from ``offset`` on in consecutive sequences, beginning with the
+    ``first_sequence``. The first ``taken`` of those places belong to other slots.
+    """
+
+    length: int
+    first_token: int
+    end_token: int
+    first_sequence: int
+    offset: int
+    width: int
+    taken: int = 0
+
+
 def cut_pieces(
     docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, end_id: int = 1
 ) -> DataFrame:
@@ -70,35 +89,49 @@ def cut_pieces(
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 2048, min_fill: float = 0.995, keep_ids: bool = True
+) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, both without gaps from 0.
 
-    Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. Ties in length are
-    broken by id and start, so the packing does not depend on the order of the rows. Repeated rows
-    each get a place, and no rows give no rows.
+    Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. As many are cut again
+    as it takes to fill ``min_fill`` of the sequences, or to need the fewest possible; 0 cuts none.
+    The parts have their own ``start``, ``length`` and ``ids``, and share all other columns. Pieces
+    with ``ids`` also get their checksum ``ids_crc32``, in place of them unless ``keep_ids``.
+
+    Ties in length are broken by id and start, so the packing does not depend on the order of the
+    rows. Repeated rows each get a place, and no rows give no rows.
     """
     spark = pieces.sparkSession
     # The pieces of one length, which may be most of them, are ranked in many cells side by side.
     cell = f"pmod(xxhash64(doc_id, start), {shuffle_partitions(spark)}) AS cell"
-    stored = checkpoint(pieces.selectExpr("struct(*) AS piece", "bigint(length) AS length", cell))
+    ids = ["ids", "crc32(ids) AS ids_crc32"] if "ids" in pieces.columns else []
+    others = F.struct("*").dropFields("ids").alias("piece")
+    stored = materialize(pieces.select(others, *map(F.expr, ["bigint(length) length", cell, *ids])))
     cells = summarize(stored, ["length", "cell"], size="count(*)")
     fitting = f"IF(length BETWEEN 1 AND {capacity}, length, NULL)"
     histogram = dict(stored.groupBy(F.expr(fitting)).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
+    whole, poured = plan_slots(plan_patterns(histogram, capacity), capacity, min_fill)
+    if ids and not keep_ids:
+        may_be_cut = F.col("length").isin({slot.length for slot in poured})
+        stored = stored.withColumn("ids", F.when(may_be_cut, F.col("ids")))
 
     before = "sum(size) OVER (PARTITION BY length ORDER BY cell) - size AS before"
     in_cell = "row_number() OVER (PARTITION BY length, cell ORDER BY piece.doc_id, piece.start)"
     counted = stored.join(cells.selectExpr("length", "cell", before), ["length", "cell"])
-    ranked = derive(counted, rank=f"before + {in_cell} - 1")
-    slots = F.broadcast(spark.createDataFrame(_slots(plan_patterns(histogram, capacity))))
-    placed = ranked.join(slots, "length").where("rank >= first_rank AND rank < end_rank")
-    carried = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    return placed.select(
-        *(F.col("piece")[name].alias(name) for name in carried),
-        F.expr("first_sequence + (rank - first_rank) DIV repeats AS sequence_id"),
-        F.expr("first_offset + (rank - first_rank) % repeats * length AS offset"),
-    )
+    ranked = derive(counted, token=f"(before + {in_cell} - 1) * length")
+    parts = _placed(ranked, [*whole, *poured])
+    changed = {"start": "piece.start + skipped", "length": "size"}
+    if ids:
+        own = f"substring(ids, int(skipped * {ID_BYTES} + 1), int(size * {ID_BYTES}))"
+        changed |= {"ids": own} if keep_ids else {}
+        changed["ids_crc32"] = f"IF(size = length, ids_crc32, crc32({own}))"
+    changed |= {"sequence_id": "sequence_id", "offset": "offset"}
+    columns = {n.lower(): F.col("piece")[n].alias(n) for n in pieces.columns if n != "ids"}
+    columns |= {name: F.expr(sql).alias(name) for name, sql in changed.items()}
+    return parts.select(*columns.values())
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -142,16 +175,62 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     return sorted(patterns, reverse=True)
 
 
-def _slots(patterns: list[Pattern]) -> pa.Table:
-    """Per run of a pattern, the ranks that it takes. A pattern has under √(2 · capacity) runs."""
-    names = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
-    slots, ranks, sequence = [], Counter(), 0
+def plan_slots(
+    patterns: list[Pattern], capacity: int, min_fill: float
+) -> tuple[list[Slot], list[Slot]]:
+    """The slots of the fullest packs, and those that pour all other packs into the widest gaps.
+
+    ``patterns`` come fullest first. There is a slot per run of a pattern, which has fewer than
+    √(2 · capacity), and at most one more per pattern.
+    """
+    total = sum(pattern.filled * pattern.sequences for pattern in patterns)
+    affordable = int(total / capacity / min_fill) if min_fill else total
+    wanted = max(affordable, -(-total // capacity))
+    used, sequence, whole, gaps, dissolved = Counter(), 0, [], [], Counter()
+
+    def take(length: int, tokens: int) -> tuple[int, int, int]:
+        used[length] += tokens
+        return length, used[length] - tokens, used[length]
+
+    def pour() -> Iterator[Slot]:
+        taken = 0
+        for length, waiting in sorted(dissolved.items(), reverse=True):
+            while waiting:
+                first, count, width = gaps[-1]
+                tokens = min(waiting, count * width - taken)
+                yield Slot(*take(length, tokens), first, capacity - width, width, taken)
+                waiting, taken = waiting - tokens, taken + tokens
+                if taken == count * width:
+                    gaps.pop()
+                    taken = 0
+
     for pattern in patterns:
-        offset = 0
+        kept, offset = min(pattern.sequences, wanted - sequence), 0
         for length, repeats in pattern.runs:
-            first_rank = ranks[length]
-            ranks[length] += repeats * pattern.sequences
-            slots.append((length, first_rank, ranks[length], repeats, sequence, offset))
-            offset += length * repeats
-        sequence += pattern.sequences
-    return pa.table(list(np.array(slots, np.int64).reshape(-1, len(names)).T), names=names)
+            width = length * repeats
+            whole += [Slot(*take(length, width * kept), sequence, offset, width)] * (kept > 0)
+            dissolved[length] += width * (pattern.sequences - kept)
+            offset += width
+        if kept and offset < capacity:
+            gaps.append((sequence, kept, capacity - offset))
+        sequence += kept
+    return whole, list(pour())
+
+
+def _placed(ranked: DataFrame, slots: list[Slot]) -> DataFrame:
+    """Per part of a piece: its ``size``, the ``skipped`` ids before it, and its place."""
+    columns = np.array(slots, np.int64).reshape(-1, len(Slot._fields)).T
+    plan = ranked.sparkSession.createDataFrame(pa.table(list(columns), names=Slot._fields))
+    # The piece covers the slot's places from low up to high, counted through all its sequences.
+    overlaps = derive(
+        ranked.join(F.broadcast(plan), "length"),
+        low="greatest(token, first_token) - first_token + taken",
+        high="least(token + length, end_token) - first_token + taken",
+    ).where("low < high")
+    return derive(
+        overlaps.selectExpr("*", "explode(sequence(low DIV width, (high - 1) DIV width)) AS step"),
+        size="least(high, (step + 1) * width) - greatest(low, step * width)",
+        skipped="greatest(low, step * width) - taken + first_token - token",
+        sequence_id="first_sequence + step",
+        offset="offset + greatest(low - step * width, 0)",
+    )

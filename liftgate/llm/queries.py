@@ -20,6 +20,7 @@ from liftgate.llm import (
     toxicity,
     unigrams,
 )
+from liftgate.llm.batches import limit_arrow_batches
 from liftgate.sources.readers import table_path
 from liftgate.sources.warehouse import Warehouse
 
@@ -27,7 +28,11 @@ SURROGATE_KEY_SETTING = "spark.liftgate.surrogates.secret"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read ``documents``, ``labels``, ``pages`` or ``benchmark`` with all its columns."""
+    """Read ``documents``, ``labels``, ``pages`` or ``benchmark`` with all its columns.
+
+    A session that names no size for Arrow batches is given one that suits long texts.
+    """
+    limit_arrow_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -39,7 +44,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability by word counts and by the model, both without one seventh."""
-    docs = derive(_texts(spark, data_dir), held_out=_in_fold(2, of=7), key="xxhash64(doc_id, text)")
+    key = "struct(doc_id, xxhash64(text))"
+    docs = derive(_texts(spark, data_dir), held_out=_in_fold(2, of=7), key=key)
     baseline = unigrams.score_unigrams(docs, training="NOT held_out")
     scores = language_model.score_texts(docs.drop("doc_id"), training="NOT held_out")
     return baseline.join(scores.drop("held_out").dropDuplicates(["key"]), "key").drop("key")
@@ -88,13 +94,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document quotes benchmark items, and a digest of which."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     found = decontamination.find_contamination(_texts(spark, data_dir), benchmark, window=10)
-    listed = derive(found, items="sort_array(array_distinct(array_compact(matches.item_id)))")
-    return listed.selectExpr(
+    return found.select(
         "doc_id",
         "n_words",
         "n_hit",
-        "bigint(size(items)) AS n_items",
-        "sha2(array_join(items, ','), 256) AS items_sha256",
+        "n_items",
+        "items_sha256",
         "contaminated",
         "longest_match",
     )
@@ -102,13 +107,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2048 tokens."""
-    return packing.pack_pieces(checksummed_pieces(_texts(spark, data_dir)).drop("ids"))
+    return packed(_texts(spark, data_dir), keep_ids=False)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, by sharing nine tenths of three-word shingles."""
-    docs = _texts(spark, data_dir)
-    return jaccard.jaccard_components(docs, ngram=3, threshold=0.9, count_links=True)
+    """Each document's group and a partner in it, by sharing nine tenths of three-word shingles."""
+    return jaccard.jaccard_components(_texts(spark, data_dir), ngram=3, threshold=0.9)
 
 
 def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,11 +136,11 @@ def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return collocations.mine_phrases(docs, top=2000, min_count=100, max_words=5)
 
 
-def checksummed_pieces(docs: DataFrame) -> DataFrame:
-    """The documents' pieces of up to 2048 tokens, with their ``ids`` and a checksum of those."""
+def packed(docs: DataFrame, keep_ids: bool) -> DataFrame:
+    """The documents' pieces, each with a checksum and its place in a sequence of 2048 tokens."""
     pieces = packing.cut_pieces(docs, capacity=2048, end_id=1)
-    checksum = "crc32(ids) AS ids_crc32"
-    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return packing.pack_pieces(pieces, 2048, keep_ids=keep_ids).select(columns + ["ids"] * keep_ids)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.FactorizationMachine:

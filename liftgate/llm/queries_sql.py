@@ -97,6 +97,7 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
 FROM texts LEFT JOIN found USING (doc_id)
 """
 
+# The columns of near_duplicate_groups before the partner, which may be any linked document.
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, {_WORDS.format(_LOWERED)} AS words FROM documents),
 words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
@@ -117,11 +118,9 @@ reached(doc_id, other) AS (
     UNION
     SELECT reached.doc_id, partner FROM reached JOIN links ON links.doc_id = reached.other
 ),
-sizes AS (SELECT DISTINCT doc_id, size FROM sized),
-degrees AS (SELECT doc_id, count(*) AS partners FROM links WHERE partner != doc_id GROUP BY doc_id)
-SELECT doc_id, coalesce(min(size), 0) AS n_shingles, min(other) AS component_id,
-    coalesce(min(partners), 0) AS n_links
-FROM reached LEFT JOIN sizes USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY doc_id
+sizes AS (SELECT DISTINCT doc_id, size FROM sized)
+SELECT doc_id, coalesce(min(size), 0) AS n_shingles, min(other) AS component_id
+FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
 """
 
 STRONGEST_PHRASES = rf"""

@@ -2,22 +2,9 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 
-from liftgate.llm.arrays import changes, offsets_of, ranges, runs
-
-# Occurrences are listed in batches of about this many, however repetitive the texts are.
-OCCURRENCE_BATCH = 1 << 20
-
-
-class Matches(NamedTuple):
-    """Stretches that a query and a shard share: where each starts in both, and how long it is."""
-
-    in_query: np.ndarray
-    in_shard: np.ndarray
-    lengths: np.ndarray
+from liftgate.llm.arrays import changes
 
 
 class SuffixArray:
@@ -56,27 +43,6 @@ class SuffixArray:
             high[alive] = self._bisect(low[alive], high[alive], depth, wanted, np.less_equal)
         return low, high
 
-    def longest_matches(self, query: np.ndarray, starts: np.ndarray, least: np.ndarray) -> Matches:
-        """Every match of ``least`` symbols or more, grown as far as it goes in both directions.
-
-        The occurrences of consecutive query suffixes line up on a diagonal. A match runs from the
-        one that differs in the symbol before it to the next that differs in the symbol after it.
-        """
-        low, high = self.find(query, starts, least)
-        found = np.flatnonzero(low < high)
-        sizes = (high - low)[found]
-        heads, tails = [np.empty((2, 0), np.int64)], [np.empty((2, 0), np.int64)]
-        for first, count in zip(*runs(offsets_of(sizes)[:-1] // OCCURRENCE_BATCH)):
-            batch, occurrences = found[first : first + count], sizes[first : first + count]
-            there = self.order[ranges(low[batch], occurrences)]
-            here, length = (np.repeat(column[batch], occurrences) for column in (starts, least))
-            is_head = query[here - 1] != self.symbols[there - 1]
-            is_tail = query[here + length] != self.symbols[there + length]
-            heads.append(np.stack([here, there - here])[:, is_head])
-            tails.append(np.stack([here + length, there - here])[:, is_tail])
-        (begins, diagonals), (ends, _) = _by_diagonal(heads), _by_diagonal(tails)
-        return Matches(begins, begins + diagonals, ends - begins)
-
     def _bisect(
         self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray, before: np.ufunc
     ) -> np.ndarray:
@@ -89,8 +55,3 @@ class SuffixArray:
             high[searching[~too_low]] = middle[~too_low]
             searching = searching[low[searching] < high[searching]]
         return low
-
-
-def _by_diagonal(batches: list[np.ndarray]) -> np.ndarray:
-    places = np.concatenate(batches, axis=1)
-    return places[:, np.lexsort(places)]

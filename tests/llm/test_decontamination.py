@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+from hashlib import sha256
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from liftgate.llm.decontamination import find_contamination, remove_contaminated
+from liftgate.llm.decontamination import _Suffixes, find_contamination, remove_contaminated
 from liftgate.llm.suffix_array import SuffixArray
 from tests.llm.corpora import by_id, documents, prose
 
@@ -52,3 +55,16 @@ def test_case_and_punctuation_hide_no_quotation_and_none_spans_two_documents(spa
     docs = documents(spark, enumerate(texts)).coalesce(1)
     assert sorted(by_id(remove_contaminated(docs, items.union(items)))) == [1, 2, 4, 5]
     assert remove_contaminated(docs, benchmark(spark, [])).count() == len(texts)
+
+
+def test_a_template_of_many_items_is_searched_and_joined_once(spark):
+    opening = " ".join(prose(0, 12))
+    items = [(number, f"{opening} question {number}") for number in range(10_000)]
+    texts = [" ".join([*prose(n, n % 7, 9), opening, "and so on"]) for n in range(800)]
+    shard = _Suffixes(pa.array([text.encode() for _, text in items]), 10)
+    assert len(shard.search([text.encode() for text in texts])["hits"].values) == 3 * len(texts)
+    docs = documents(spark, enumerate([*texts, items[7][1]]))
+    found = find_contamination(docs, benchmark(spark, items))
+    digest = sha256(",".join(sorted(map(str, range(10_000)))).encode()).hexdigest()
+    reports = found.groupBy("n_hit", "longest_match", "n_items", "items_sha256").count()
+    assert sorted(reports.collect()) == [(12, 12, 10_000, digest, 800), (14, 14, 10_000, digest, 1)]

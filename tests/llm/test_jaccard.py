@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
+from liftgate.llm import jaccard
 from liftgate.llm.components import connected_components
 from liftgate.llm.jaccard import drop_near_duplicates, jaccard_components
 from liftgate.llm.scratch import Scratch
@@ -50,9 +52,31 @@ def families() -> list[str]:
 def test_components_equal_those_of_all_pairs(spark, monkeypatch, ngram, threshold, block):
     monkeypatch.setattr("liftgate.llm.jaccard.BLOCK_ENTRIES", block)
     monkeypatch.setattr("liftgate.llm.batches.SLICE_BYTES", block)
+    monkeypatch.setattr("liftgate.llm.jaccard.BLOCKS_PER_PAIRING", 2)
+    monkeypatch.setattr("liftgate.llm.exchange.MAX_FAN_OUT", 3 if ngram == 3 else 5000)
     texts = families()
     found = jaccard_components(documents(spark, enumerate(texts)), ngram, float(threshold))
-    assert sorted(found.collect()) == all_pairs_components(texts, ngram, threshold)
+    rows, sets = sorted(found.collect()), shingle_sets(texts, ngram)
+    assert [row[:3] for row in rows] == all_pairs_components(texts, ngram, threshold)
+    for row, own in zip(rows, sets):
+        similar = (own and len(own & s) >= Fraction(threshold) * len(own | s) for s in sets)
+        partners = {number for number, links in enumerate(similar) if links} - {row.doc_id}
+        assert row.partner_id in (partners or {None})
+
+
+def test_work_grows_in_proportion_to_a_group_of_near_copies(spark, monkeypatch):
+    tile_rows, multiply = Counter(), jaccard._multiply
+
+    def count_and_multiply(tiles, matrix, least):
+        tile_rows.update(dict(tiles.join(matrix, "node").groupBy("n_shingles").count().collect()))
+        return multiply(tiles, matrix, least)
+
+    monkeypatch.setattr(jaccard, "_multiply", count_and_multiply)
+    groups = {100: 1500, 120: 3000}
+    texts = [f"{' '.join(prose(size, size))} {n}" for size in groups for n in range(groups[size])]
+    found = jaccard_components(documents(spark, enumerate(texts)), 3, 0.9)
+    assert sorted(found.groupBy("component_id").count().collect()) == [(0, 1500), (1500, 3000)]
+    assert all(copies <= tile_rows[size - 1] < 1.1 * copies for size, copies in groups.items())
 
 
 def test_link_counts_equal_those_of_all_pairs(spark, monkeypatch):

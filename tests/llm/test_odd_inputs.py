@@ -41,6 +41,7 @@ CARRYING = {
 OPERATORS = CARRYING | {
     "packing": lambda docs: pack_pieces(cut_pieces(docs)).where("start = 0"),
     "jaccard": jaccard_components,
+    "jaccard_counts": lambda docs: jaccard_components(docs, count_links=True),
 }
 
 

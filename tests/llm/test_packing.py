@@ -10,7 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from liftgate.llm import queries
-from liftgate.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_patterns
+from liftgate.llm.packing import (
+    assemble_sequences,
+    cut_pieces,
+    pack_pieces,
+    plan_patterns,
+    plan_slots,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 
@@ -41,6 +47,45 @@ def test_patterns_use_up_the_histogram_and_stay_few(histogram):
     assert placed == histogram and len(patterns) <= 64
 
 
+@given(st.dictionaries(st.integers(1, 32), st.integers(1, 9)))
+@settings(deadline=None, database=None)
+def test_the_histogram_plan_equals_placing_one_piece_at_a_time(histogram):
+    fills = []
+    for length in sorted(histogram, reverse=True):
+        for _ in range(histogram[length]):
+            if min(fills, default=32) + length > 32:
+                fills.append(0)
+            fills[fills.index(min(fills))] += length
+    planned = [p.filled for p in plan_patterns(histogram, capacity=32) for _ in range(p.sequences)]
+    assert sorted(planned) == sorted(fills)
+
+
+@pytest.mark.parametrize("lengths", [[1100], range(1025, 1400), [700]])
+def test_lengths_that_leave_wide_gaps_are_planned_full(lengths):
+    histogram = dict.fromkeys(lengths, 10**9)
+    whole, poured = plan_slots(plan_patterns(histogram, 2048), 2048, min_fill=0.995)
+    sequences = max(s.first_sequence + (s.end_token - s.first_token) // s.width for s in whole)
+    tokens = sum(slot.end_token - slot.first_token for slot in whole + poured)
+    assert tokens == sum(lengths) * 10**9 >= 0.995 * 2048 * sequences
+
+
+@pytest.mark.parametrize("keep_ids", [True, False])
+def test_pieces_that_are_cut_to_fill_the_gaps_come_back_whole(spark, keep_ids):
+    sizes = [*[1100] * 150, *range(1025, 1400, 5), *[700] * 30, 3]
+    ids = [np.arange(n, n + size, dtype="<u4").tobytes() for n, size in enumerate(sizes)]
+    rows = [(n, 0, size, ids[n]) for n, size in enumerate(sizes)]
+    pieces = spark.createDataFrame(rows, "doc_id long, start long, length long, ids binary")
+    parts = pack_pieces(pieces, keep_ids=keep_ids).orderBy("start").collect()
+    reached = [0] * len(sizes)
+    for part in parts:
+        own = ids[part.doc_id][4 * part.start :][: 4 * part.length]
+        assert (part.start, part.ids_crc32) == (reached[part.doc_id], zlib.crc32(own))
+        assert part.asDict().get("ids") == (own if keep_ids else None)
+        reached[part.doc_id] += part.length
+    fills = sequence_fills(parts)
+    assert reached == sizes and max(fills) == 2048 and np.mean(fills) > 0.98 * 2048
+
+
 def test_documents_come_back_out_of_the_sequences(spark, small_slices, library_ids):
     texts = ODD_TEXTS + ["same length"] * 100 + [" ".join(prose(n, n)) for n in range(40)]
     packed = pack_pieces(cut_pieces(documents(spark, enumerate(texts)), capacity=64), capacity=64)

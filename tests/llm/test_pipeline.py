@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -72,5 +74,17 @@ def test_personal_data_is_replaced_and_nothing_else_changes(spark, corpus_dir):
 def test_a_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, name, stage, condition):
     docs = odd_documents(spark).where(condition)
     result = stage(spark, docs, corpus_dir)
-    assert by_id(result).keys() == by_id(docs).keys()
+    expected = Counter(row.doc_id for row in docs.collect())
+    if name == "near_duplicates":
+        expected = {doc_id: rows if doc_id is None else 1 for doc_id, rows in expected.items()}
+    firsts = result.where("start = 0") if name == "packing" else result
+    assert Counter(row.doc_id for row in firsts.collect()) == expected
     assert name == "packing" or result.dtypes == docs.dtypes
+
+
+def test_the_command_line_refuses_to_run_without_a_key(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.delenv(corpus_pipeline.KEY_VARIABLE, raising=False)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline", str(tmp_path), str(tmp_path)])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main()
+    assert "give a secret key" in capsys.readouterr().err

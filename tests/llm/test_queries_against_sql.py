@@ -37,4 +37,4 @@ def test_query_equals_its_sql(spark, data_dir, query):
         for name in "documents", "benchmark":
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         expected = pa.table(connection.sql(STATEMENTS[query]))
-    assert_same_rows(query(spark, data_dir).drop("kept"), expected)
+    assert_same_rows(query(spark, data_dir).drop("kept", "partner_id"), expected)
