@@ -3,12 +3,13 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that also holds the
 ``labels`` and ``benchmark`` tables. All but the last return rows with the columns of ``docs``,
 whatever those are besides ``doc_id`` and ``text``. A null or empty text passes every filter and is
-packed as one end id, and no rows give no rows.
+packed as one end id, texts of any length are read whole, and no rows give no rows.
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 import posixpath
 import time
 from uuid import uuid4
@@ -22,25 +23,41 @@ from liftgate.llm.queries import read_corpus_table
 from liftgate.session import build_session
 from liftgate.sources.paths import literal, matching
 
+# The command line takes the key for surrogates from here, or else from the session.
+KEY_VARIABLE = "LIFTGATE_SURROGATE_KEY"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove what a model rejects that has learned from the folder's labelled documents."""
+    """Remove what a model rejects that has learned from the folder's labelled documents.
+
+    Each row is judged by its own text, so repeated rows all stay or all go.
+    """
     return toxicity.remove_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group of copies and near copies."""
+    """Keep one row, that of the smallest id, of each group of copies and near copies.
+
+    Of rows that tie on that id, repeated ones too, one with the least text stays. Rows without an
+    id all stay.
+    """
     return jaccard.drop_near_duplicates(docs, ngram=5, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that quote ten words of a benchmark item, or a whole shorter one."""
+    """Remove the documents that quote ten words of a benchmark item, or a whole shorter one.
+
+    Each row is judged by its own text, so repeated rows all stay or all go.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return decontamination.remove_contaminated(docs, benchmark, window=10)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data in every row, and keep ``n_chars`` true."""
+    """Put surrogates in place of personal data in every row, and keep ``n_chars`` true.
+
+    Every row comes back once, and repeated rows get the same surrogates.
+    """
     rows = docs.selectExpr("struct(*) AS original", "doc_id", "text")
     replaced = surrogates.replace_personal_data(rows, queries.surrogate_key(spark))
     changed = replaced["original"].withField("text", replaced["text"])
@@ -53,10 +70,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into pieces of token ``ids``, each with its place in a sequence of 2048.
 
+    Repeated rows are each packed, and pieces of equal length are placed in order of id.
     :func:`liftgate.llm.packing.assemble_sequences` turns the result into one row per sequence.
     """
-    packed = packing.pack_pieces(queries.checksummed_pieces(docs))
-    return packed.select(*packed.drop("ids").columns, "ids")
+    return queries.packed(docs, keep_ids=True)
 
 
 STAGES = [
@@ -104,7 +121,12 @@ def main() -> None:
     parser.add_argument("data", help="the folder with the documents, labels and benchmark tables")
     parser.add_argument("output", help="the folder for the results; an unfinished run resumes")
     arguments = parser.parse_args()
-    for name, rows in run_stages(build_session(), arguments.data, arguments.output).items():
+    spark = build_session()
+    if key := os.environ.get(KEY_VARIABLE):
+        spark.conf.set(queries.SURROGATE_KEY_SETTING, key)
+    if not spark.conf.get(queries.SURROGATE_KEY_SETTING, None):
+        parser.error(f"give a secret key in ${KEY_VARIABLE} or {queries.SURROGATE_KEY_SETTING}")
+    for name, rows in run_stages(spark, arguments.data, arguments.output).items():
         print(f"{name}: {rows.count()} rows")
 
 
