@@ -78,7 +78,7 @@ def uplift_scores(fact: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
 
 def _shared_log_odds(rows: DataFrame, features: Sequence[str]) -> list[str]:
     """The four models as expressions. One whose rows all have the same outcome says nothing."""
-    fits = fit_logistic(rows, ["model_no"], "y", features).rows
+    fits = fit_logistic(rows, ["model_no"], "y", features)
     coefficients = dict(fits.select("model_no", "coefficients").take(len(_MODELS)))
     return [weighted_sum(coefficients.get(number, [0.0]), features) for number in _MODELS]
 

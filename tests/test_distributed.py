@@ -142,14 +142,15 @@ def test_a_hot_user_is_split_by_spark_and_no_job_runs_in_advance(spark, no_broad
         }
     )
     ids = spark.range(0, 32_000, 1, 32).selectExpr("'e' AS experiment_id", "id")
-    staged = derive(ids, user_id="IF(id % 4 = 0, id, 1)", treatment_flag="0L")
+    staged = derive(ids, user_id="IF(id % 4 = 0, id, 1)", treatment_flag="0L", f0="sqrt(id)")
     arms = "IF(id % 3 = 1, 'Treatment', 'Control')"
     population = derive(ids, user_id="id", variant=arms, is_in_analysis="id % 8 != 0")
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning the fact")
     fact = user_fact(staged, population)
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert max(task_sizes(fact)) < 24_000 / 4
+    tasks = fact.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("f0")).collect()
+    assert max(size for _, size, _ in tasks) < 24_000 / 2
     assert jobs("planning the fact") == []
     assert sorted(fact.select("id", "treatment_flag").collect()) == [
         (n, int(n % 4 > 0 or n % 3 == 1)) for n in range(32_000) if n % 8

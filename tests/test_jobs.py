@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from liftgate import Policy, Warehouse
 from liftgate.cli import COMMANDS, main
@@ -254,7 +255,7 @@ def test_files_count_once_however_late_they_land_and_wherever_a_run_stops(
         raise InterruptedError
 
     land_and_count("newer", newer[::2])
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupt"):
         patch.setattr(KeyedTable, "upsert", upsert_and_stop)
         land_and_count("older", older)
     land_and_count("same hours [2]", newer[1::2])
