@@ -12,6 +12,7 @@ did, and reads the others as their context.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from math import isqrt
 from typing import NamedTuple
@@ -244,11 +245,16 @@ def _sum_over_tasks(
         parts = [part.tobytes() for part in np.array_split(vector.astype(dtype), VECTOR_PARTS)]
         yield pa.record_batch({"part": range(VECTOR_PARTS), "values": parts})
 
-    def add(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(values.as_buffer(), dtype) for values in parts["values"])
-        return pa.table({"part": parts["part"][:1], "values": [total.tobytes()]})
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = Counter()
+        for batch in batches:
+            for part, values in zip(batch["part"].to_pylist(), batch["values"]):
+                totals[part] += np.frombuffer(values.as_buffer(), dtype)
+        for part, total in totals.items():
+            yield pa.record_batch({"part": [part], "values": [total.tobytes()]})
 
     schema = "part long, values binary"
-    sums = rows.select("ids").mapInArrow(compute, schema).groupBy("part").applyInArrow(add, schema)
+    parts = rows.select("ids").mapInArrow(compute, schema)
+    sums = parts.repartition("part").mapInArrow(add, schema)
     whole = b"".join(values for _, values in sorted(sums.collect()))
     return np.frombuffer(whole, dtype) if whole else 0
