@@ -157,18 +157,23 @@ def train_toxicity(
     max_rows: int = 50_000,
     max_terms: int = 4096,
     factors: int = 4,
+    max_bytes: int = 256 * 1024**2,
 ) -> FactorizationMachine:
     """Fit the model to the texts of the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
-    At most ``max_rows`` labelled documents, chosen by a hash of their id, are learned from. Spark
-    ranks their terms by how much they tell about the label, and the best ``max_terms`` get
-    parameters of their own. The others are learned through their buckets.
+    At most ``max_rows`` labelled documents, chosen by a hash of their id, are learned from, and
+    fewer if their texts are so long that their terms could take over ``max_bytes``. Spark ranks
+    their terms by how much they tell about the label, and the best ``max_terms`` get parameters of
+    their own. The others are learned through their buckets.
 
     Other labels and null ids are ignored. An id with both labels is toxic, and one with several
     texts is learned by the greatest. Without labels the model rejects nothing.
     """
     with Scratch(docs.sparkSession) as scratch:
         sample = scratch.table(_labelled_sample(docs, labels, max_rows))
+        at_most = f"sum(least(octet_length(text), {2 * (max_terms + BUCKETS)}))"
+        if (term_bytes := sample.selectExpr(at_most).first()[0] or 0) > max_bytes:
+            sample = sample.where(f"pmod(xxhash64(doc_id, toxic), {term_bytes}) < {max_bytes}")
         size, toxic = sample.selectExpr("count(*)", "count_if(toxic = 1)").first()
         ranked = _term_evidence(sample, size, toxic).orderBy(F.desc("evidence"), "term")
         terms, evidence = map(np.array, ranked.limit(max_terms).toArrow().columns)

@@ -146,3 +146,11 @@ def test_held_out_accuracy_on_the_sample(spark, data_root):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert np.mean([row.predicted for row in rows if row.held_out and row.toxic]) > 0.85
     assert np.mean([row.predicted for row in rows if row.held_out and not row.toxic]) < 0.01
+
+
+def test_long_labelled_texts_are_sampled_down_to_the_byte_bound(spark, monkeypatch):
+    gathered = []
+    monkeypatch.setattr(toxicity, "_fit", lambda model, matrix, *_: gathered.append(matrix))
+    docs = documents(spark, [(number, " ".join(prose(number, 500))) for number in range(200)])
+    train_toxicity(docs, labelled(spark, [(n, n % 2) for n in range(200)]), max_bytes=100_000)
+    assert 10_000 < gathered[0].terms.nbytes <= 100_000
