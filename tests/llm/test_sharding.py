@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter
 from itertools import product
 from math import ceil, floor
@@ -12,6 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from liftgate.llm import queries
 from liftgate.llm.sharding import open_layout, read_shards, reshard, survey_layout
 from liftgate.llm.transfers import plan_transfers
 from tests.llm.corpora import odd_documents
@@ -131,3 +133,14 @@ def test_no_rows_give_no_rows(spark, tmp_path):
     odd_documents(spark).where("false").write.parquet(source := str(tmp_path / "old"))
     reshard(spark, survey_layout(spark, source), 3, target := str(tmp_path / "new"))
     assert read_shards(spark, open_layout(spark, target)).collect() == []
+
+
+def test_the_sample_ends_in_forty_shards_of_about_one_size(spark, sample_dir):
+    docs = queries.read_corpus_table(spark, sample_dir).collect()
+    texts = {row.doc_id: (row.text or "").encode() for row in docs}
+    rows = queries.resharded_documents(spark, sample_dir).collect()
+    expected = [(doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in texts.items()]
+    assert sorted(row[:3] for row in rows) == sorted(expected)
+    sizes = shard_sizes(rows)
+    assert set(sizes) == set(range(40))
+    assert max(sizes.values()) - min(sizes.values()) <= max(row.size for row in rows)
