@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 from urllib.parse import urlparse
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftgate.sources.paths import literal, new_temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LOCAL_FOLDER_VARIABLE = "LIFTGATE_LOCAL_CHECKPOINTS"
 
@@ -41,9 +42,10 @@ def materialize(summary: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, whose size Spark knows when it plans a join.
 
     It is for a summary that is joined back to the rows behind it. Spark would take that for as
-    large as those, and learn better only after shuffling them all. The files stay in the folder.
+    large as those, and learn better only after shuffling them all. The files last as long as the
+    application.
     """
     spark = summary.sparkSession
-    path = f"{shared_folder(spark).rstrip('/')}/liftgate/summary_{uuid4().hex}"
-    summary.write.parquet(path)
-    return spark.read.schema(summary.schema).parquet(path)
+    path = new_temporary_folder(spark, shared_folder(spark).rstrip("/"))
+    summary.write.parquet(path, mode="append")
+    return spark.read.schema(summary.schema).parquet(literal(path))

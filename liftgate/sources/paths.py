@@ -50,6 +50,15 @@ def create_text(spark: SparkSession, path: str, contents: str) -> None:
         raise FileExistsError(f"Another writer has created {path}")
 
 
+def new_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder in ``parent``, which goes again when the application ends."""
+    path = f"{parent}/temporary_{token_hex(16)}"
+    location, file_system = _hadoop_path(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -10,12 +10,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from liftgate.functions.sql import derive
 from liftgate.sources.footers import Expected, misfits
 from liftgate.sources.schemas import REQUIRED_COLUMNS, SCHEMAS, TIMES
 
 # An error names at most this many files.
 NAMED_FILES = 20
 
+# Per type, the value that stands for a column which a streamed file lacks. Booleans have none.
+_ABSENT = {
+    "bigint": "-9123456789123456789L",
+    "double": "-1.23456789e308D",
+    "string": "'(a column that the file lacks)'",
+    "timestamp": "TIMESTAMP '1601-02-03 04:05:06.123456Z'",
+}
 _SELF_DESCRIBING = ("parquet", "orc")
 _CATALOG_NAME = re.compile(r"(\w+|`[^`]+`)(\.(\w+|`[^`]+`)){0,2}", re.ASCII)
 
@@ -107,14 +115,27 @@ def is_catalog_name(spark: SparkSession, source: str) -> bool:
         return False
 
 
-def read_stream(spark: SparkSession, source: str, schema: str, batch_bytes: int) -> DataFrame:
-    """Stream the Parquet files of a folder as they land, or a single file."""
+def read_stream(
+    spark: SparkSession, source: str, schema: str, batch_bytes: int, required: Sequence[str] = ()
+) -> DataFrame:
+    """Stream the Parquet files of a folder as they land, or a single file.
+
+    Files that are yet to land cannot be checked beforehand. So a ``required`` column gets a default
+    that no data hold, and a batch that reads this default fails and names the file.
+    """
+    declared, guards = StructType.fromDDL(schema), {}
+    for field in declared:
+        if field.name in required and (absent := _ABSENT.get(field.dataType.simpleString())):
+            field.metadata = {"EXISTS_DEFAULT": absent}
+            failure = f"raise_error(_metadata.file_path || ' lacks {field.name}')"
+            guards[field.name] = f"IF({field.name} = {absent}, {failure}, {field.name})"
     # By default Spark would skip a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.schema(schema).options(
+    reader = spark.readStream.schema(declared).options(
         maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"
     )
     # The file source takes only a folder or a pattern; a pattern of one name matches a file too.
-    return reader.parquet(re.sub(r"/([\w.\-]+)/?$", r"/{\1}", source))
+    rows = reader.parquet(re.sub(r"/([\w.\-]+)/?$", r"/{\1}", source))
+    return derive(rows, **guards) if guards else rows
 
 
 def require_rows(rows: DataFrame, source: str) -> DataFrame:

@@ -115,12 +115,11 @@ class Warehouse:
         """Replace datasets together: at the end of the block, or on an error not at all."""
         run = Run(self)
         yield run
-        self._require_own(run.datasets)
-        number = self._last_marker()
+        taken, number = self._taken_names(run.datasets), self._last_marker()
         datasets = self._marked(number) | run.datasets
         listed = json.dumps({name: entry._asdict() for name, entry in datasets.items()}, indent=1)
         create_text(self.spark, self._marker(number + 1), listed)
-        self._register(run.datasets)
+        self._register(run.datasets, taken)
 
     def save_table(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), format: str = "parquet"
@@ -159,8 +158,7 @@ class Warehouse:
             ):
                 usable[name] = entry
         self._require(required, usable)
-        self._require_own(usable)
-        self._register(usable)
+        self._register(usable, self._taken_names(usable))
         return sorted(usable)
 
     def read(self, name: str) -> DataFrame:
@@ -210,29 +208,29 @@ class Warehouse:
         if absent := [name for name in names if name not in present]:
             raise MissingDatasetError(f"{self.root} lacks {', '.join(absent)}")
 
-    def _require_own(self, datasets: Datasets) -> None:
-        """Dropping a managed table would delete its files, so its name is never taken over."""
-        for name in _in_dependency_order(datasets):
-            if self._kind(name) not in (None, "EXTERNAL", "VIEW"):
-                taken = self.catalog_name(name)
-                raise ValueError(f"{taken} exists and is not a table of this warehouse")
+    def _taken_names(self, datasets: Datasets) -> dict[str, str]:
+        """The datasets' names that the catalog has, each as a ``TABLE`` or a ``VIEW``.
 
-    def _kind(self, name: str) -> str | None:
-        catalog, table = self.spark.catalog, self.catalog_name(name)
-        return catalog.getTable(table).tableType if catalog.tableExists(table) else None
-
-    def _register(self, datasets: Datasets) -> None:
+        Dropping a managed table would delete its files, so its name is never taken over.
+        """
+        catalog, names = self.spark.catalog, map(self.catalog_name, _in_dependency_order(datasets))
+        kinds = {n: catalog.getTable(n).tableType for n in names if catalog.tableExists(n)}
+        if foreign := [name for name, kind in kinds.items() if kind not in ("EXTERNAL", "VIEW")]:
+            raise ValueError(f"{foreign[0]} exists and is not a table of this warehouse")
+        return {name: "VIEW" if kind == "VIEW" else "TABLE" for name, kind in kinds.items()}
+
+    def _register(self, datasets: Datasets, taken: Mapping[str, str]) -> None:
+        """All old names go before any new one comes, so the catalog never mixes two runs."""
         ordered = _in_dependency_order(datasets)
         self.create_namespaces(*{name.partition(".")[0] for name in ordered})
+        for name, kind in taken.items():
+            self.spark.sql(f"DROP {kind} {name}")
         for name, entry in ordered.items():
             (self._register_files if isinstance(entry, Files) else self._register_view)(name, entry)
 
     def _register_files(self, name: str, files: Files) -> None:
         """Point a catalog name at files. No file is copied, changed or removed."""
-        table, kind = self.catalog_name(name), self._kind(name)
-        location = text(qualified(self.spark, self.location(files)))
-        if kind:
-            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
+        table, location = self.catalog_name(name), text(qualified(self.spark, self.location(files)))
         folders = f"PARTITIONED BY ({', '.join(files.partition_by)})" if files.partition_by else ""
         layout = f"({files.schema}) USING {files.format} {folders}"
         self.spark.sql(f"CREATE TABLE {table} {layout} LOCATION {location}")
@@ -240,13 +238,11 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(table)
 
     def _register_view(self, name: str, view: View) -> None:
-        if self._kind(name) == "EXTERNAL":
-            self.spark.sql(f"DROP TABLE {self.catalog_name(name)}")
         stacked = " UNION ALL ".join(
             f"SELECT {', '.join(view.columns)} FROM {source} WHERE {view.condition}"
             for source in (view.sources if view.outside else map(self.catalog_name, view.sources))
         )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {stacked}")
+        self.spark.sql(f"CREATE VIEW {self.catalog_name(name)} AS {stacked}")
 
 
 class Run:

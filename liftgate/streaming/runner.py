@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from liftgate.distributed.joins import shuffle_partitions
 from liftgate.sources.paths import exists
 from liftgate.sources.readers import read_source, read_stream
-from liftgate.sources.schemas import SCHEMAS
+from liftgate.sources.schemas import REQUIRED_COLUMNS, SCHEMAS
 from liftgate.sources.tables import BatchTable, KeyedTable, PartitionedTable
 
 # State is a row per experiment or day, so thousands of stores would only add files to each batch.
@@ -54,10 +54,15 @@ class StreamJob:
 def open_stream(
     spark: SparkSession, source: str, table: str, pace: Pace, also: Sequence[str] = ()
 ) -> DataFrame:
-    """Stream the files at ``source`` as ``table``. Those that have landed must have its columns."""
+    """Stream the files at ``source`` as ``table``. Each file must have its columns.
+
+    Those that have landed are checked at once, and a stream that keeps running checks later ones as
+    it reads them.
+    """
     if exists(spark, source):
         read_source(spark, source, table, also)
-    return read_stream(spark, source, SCHEMAS[table], pace.batch_bytes)
+    required = (*REQUIRED_COLUMNS[table], *also) if pace.interval else ()
+    return read_stream(spark, source, SCHEMAS[table], pace.batch_bytes, required)
 
 
 def stateful_session(spark: SparkSession) -> SparkSession:

@@ -5,10 +5,13 @@ from __future__ import annotations
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from liftgate.plans import deliveries, ingest, readout
 from liftgate.sources import footers
 from liftgate.sources.readers import MissingInputError, SchemaError, read_raw, read_source
+from liftgate.streaming.monitors import monitor_lift
+from liftgate.streaming.runner import Pace
 from tests.compare import assert_same_rows
 from tests.rows import arrow_table, by_key, user
 
@@ -80,6 +83,23 @@ def test_files_that_only_spark_can_open_are_checked_too(spark, tmp_path, either_
         read_raw(spark, str(tmp_path), format="orc")
 
 
+def test_a_running_stream_stops_at_a_file_that_does_not_fit(warehouse, tmp_path):
+    job = monitor_lift(warehouse, str(tmp_path), pace=Pace("100 milliseconds"))
+
+    def land(name: str, table: pa.Table) -> None:
+        write(tmp_path / f".{name}", table)
+        (tmp_path / name).hardlink_to(tmp_path / f".{name}")
+        job.query.processAllAvailable()
+
+    try:
+        land("first", FITTING["reversed"])
+        with pytest.raises(StreamingQueryException, match="/second lacks conversion"):
+            land("second", BROKEN["lacks conversion"])
+    finally:
+        job.query.stop()
+    assert job.table.read().select("n_control", "conv_control").collect() == [(1, 1)]
+
+
 def test_a_delivery_is_loaded_whole_or_not_at_all(warehouse, tmp_path):
     inbox = tmp_path / "in + box"
     for name, table in (FITTING | BROKEN).items():
