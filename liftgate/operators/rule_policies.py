@@ -51,10 +51,11 @@ def learn_rollout_rules(
 
     The candidates are everyone, each side of each cut of a feature, and each set of leaves of a
     tree that parts the training users by their response in conversions or in visits. A candidate
-    qualifies if its visit effect clears the floor by a standard error, and its conversion effect
-    clears the practical threshold with confidence, allowing for the search. The one that adds the
-    most conversions wins. An experiment treats nobody if none qualifies, or if it fails a validity
-    gate under its registered settings. No outcome of a held-out user is looked at.
+    qualifies if its conversion effect clears the practical threshold with confidence, allowing for
+    the search, and its visit effect keeps the floor. Where treating everyone would breach the
+    floor, the search runs right up to it, so it must be kept with confidence too. The one that adds
+    the most conversions wins. An experiment treats nobody if none qualifies, or if it fails a
+    validity gate under its registered settings. No outcome of a held-out user is looked at.
     """
     statistics = with_registered_policy(experiment_statistics(fact, features), registry, policy)
     settings = grade_gates(statistics).selectExpr(
@@ -69,10 +70,11 @@ def learn_rollout_rules(
     forest = grow(training, ["conv", "visit"], features, GROWTH)
     searched = 2 * len(features) * (GROWTH.bins - 1) + 2 ** (2**GROWTH.depth)
     judged = _with_effects(_candidates(training, forest, features).join(valid, "experiment_id"))
+    is_harmless = f"{lift('all_', 'visit')} >= visit_floor"
     qualified = derive(
         judged, z=f"IF(leaves = array(1), {double(Z_95)}, {double(search_z(searched))})"
     ).where(f"""least(n_control, n_treatment) >= {GROWTH.min_arm_rows}
-        AND visit_lift - visit_error >= visit_floor
+        AND visit_lift - IF({is_harmless}, 0, z * visit_error) >= visit_floor
         AND conversion_lift > 0 AND conversion_lift - z * conversion_error >= practical""")
     merit = f"conversion_lift - least(z * gain_error, {double(MAX_MARKDOWN)} * conversion_lift)"
     preference = f"struct({merit}, -size(splits), leaves, sort_array(map_entries(splits)))"

@@ -27,6 +27,9 @@ HELD_OUT = "(pmod(user_id, 2) <=> 1)"
 
 FALSE_FINDING_CHANCE = 0.05
 
+# A cut may pass this share of the rows beyond its quantile, to reach a number with fewer digits.
+ROUNDING_SHARE = 0.01
+
 NO_SPLITS = "CAST(map() AS map<int, struct<feature: int, cut: double>>)"
 
 
@@ -68,9 +71,8 @@ def grow(
     tests = 2 * len(outcomes) * len(features) * (growth.bins - 1)
     min_z = search_z(tests) if growth.min_z is None else growth.min_z
     strength = f"array_max({array(f'abs({contrast("low_", "high_", o)})' for o in outcomes)})"
-    shares = array(double(step / growth.bins) for step in range(1, growth.bins))
-    cuts = (f"percentile_approx({finite(f)}, {shares}, {PERCENTILE_ACCURACY})" for f in features)
-    trees = materialize(summarize(training, EXPERIMENT, cuts=array(cuts), splits=NO_SPLITS))
+    cuts = array(_candidate_cuts(feature, growth.bins) for feature in features)
+    trees = materialize(summarize(training, EXPERIMENT, cuts=cuts, splits=NO_SPLITS))
     levels = []
     for level in range(growth.depth):
         placed = route(training.join(trees, "experiment_id"), features, level)
@@ -129,6 +131,17 @@ def contrast(first: str, second: str, outcome: str = "conv") -> str:
     return f"({lift(first, outcome)} - {lift(second, outcome)}) / sqrt({' + '.join(variances)})"
 
 
+def _candidate_cuts(feature: str, bins: int) -> str:
+    """A round number at or just above each inner quantile of the feature."""
+    shares = (min(step / bins + more, 1) for more in (0, ROUNDING_SHARE) for step in range(1, bins))
+    sketch = f"{finite(feature)}, {array(map(double, shares))}, {PERCENTILE_ACCURACY}"
+    lows, highs = (f"slice(percentile_approx({sketch}), {at}, {bins - 1})" for at in (1, bins))
+    digits = "floor(log10(high - low))"
+    rounded = f"try_cast(ceil(try_divide(low, pow(10, {digits}))) || 'e' || {digits} AS double)"
+    cut = f"IF({rounded} >= low AND {rounded} < high, {rounded}, low)"
+    return f"zip_with({lows}, {highs}, (low, high) -> {cut})"
+
+
 def _sides(placed: DataFrame, features: Sequence[str], growth: Growth) -> DataFrame:
     """Per node, feature and candidate ``cut`` that leaves enough rows, the counts of both sides."""
     values = placed.selectExpr("*", f"posexplode({array(features)}) AS (feature, value)")

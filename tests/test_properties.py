@@ -18,7 +18,6 @@ NEED_ROWS = {
     "publish_readout",
     "publish_for_population",
     "publish_from_catalog",
-    "revised_experiment_counts",
     "experiment_results",
     "segment_results",
 }
