@@ -24,16 +24,17 @@ _TITLE = "|".join(names.TITLES.values())
 _GIVEN = " ".join(style.given for style in names.NAME_STYLES.values())
 _PARTICLE = any_of(names.PARTICLES)
 _NEVER = any_of(f"{names.FUNCTION_WORDS} {names.CALENDAR_WORDS} {names.CUES_BEFORE}")
-_WORD = rf"(?!(?iu:{_NEVER}|{_TITLE}){WORD_END})(?:{NAME_WORD}){WORD_END}"
+_AFTER_TITLE = f"(?<={WORD_START}(?:{_TITLE}) )"
+_WORD = (
+    f"(?!(?:{_TITLE}){WORD_END})(?:(?!(?iu:{_NEVER}){WORD_END})|{_AFTER_TITLE})"
+    f"(?:{NAME_WORD}){WORD_END}"
+)
 _NEXT_WORD = rf" (?:\p{{Lu}}\. |{_PARTICLE} )*+{_WORD}"
 _INVERTED = rf", {any_of(_GIVEN)}{WORD_END}(?! \p{{L}})"
 _CUE_AFTER = rf",? {any_of(names.CUES_AFTER)}{WORD_END}"
 
 # Where a capital letter is not just that of a sentence's first word.
-IN_SENTENCE = (
-    r"(?<=[\p{L}\p{N},;:&–—-] |\(|,\n)"
-    rf"|(?<=\p{{Lu}}\p{{L}}{{1,3}}\. )(?<={WORD_START}(?iu:{_TITLE}) )"
-)
+IN_SENTENCE = r"(?<=[\p{L}\p{N},;:–—-] | & |\(|,\n)|(?<=\p{Lu}\p{L}{1,3}\. )" + _AFTER_TITLE
 
 # A first word of a sentence is tried only if a capital or a cue follows. The repeats are possessive
 # because Java would otherwise take stack space for each word.
@@ -49,7 +50,7 @@ def _ends_with(pattern: str) -> str:
 
 
 def _titled(titles: str) -> str:
-    return _ends_with(f"(?iu:{titles}) (?:{_PARTICLE} )*")
+    return _ends_with(f"(?:{titles}) (?:{_PARTICLE} )*")
 
 
 _HEADLINE_WORD = rf"(?=\p{{Lu}}\p{{Ll}})(?iu:{any_of(names.FUNCTION_WORDS)})"
@@ -63,6 +64,7 @@ _SIGNS = {
     "acts": f"after RLIKE {text(f'^{_CUE_AFTER}')}",
     "is_thing": _ends_with(f"(?iu:{any_of(names.BEFORE_THINGS)}) ") + " AND NOT is_titled",
     "is_institution": f"run RLIKE {text(f'(?iu)(?:^| ){any_of(names.INSTITUTIONS)}(?: |$)')}",
+    "has_plain_ending": f"run RLIKE {text(rf'\p{{L}}{{4}}{any_of(names.PLAIN_ENDINGS)}\b')}",
     "in_headline": f"after RLIKE {text(f'^ {_HEADLINE_WORD} ')} OR "
     + _ends_with(rf"\p{{L}}+ {_HEADLINE_WORD} "),
     "opens_sentence": f"NOT before RLIKE {text(rf'(?:{IN_SENTENCE})\z')}",
@@ -82,6 +84,7 @@ POINTS = {
     "exists(words, w -> w.is_known_person)": 1,
     "forall(words, w -> w.is_ordinary)": -1,
     "run = upper(run)": -1,
+    "has_plain_ending": -1,
     "is_thing OR forall(words, w -> w.is_known_thing)": -2,
     "in_headline": -3,
     "size(words) > 4": -2,

@@ -8,8 +8,8 @@ GENDERS = {"female": 1, "male": -1}
 
 # Forms of address, as regular expressions.
 TITLES = {
-    "female": r"(?:Mrs|Ms|Mme|Mlle|Sra|Srta)\.?|Miss|Frau|Madame|Señora|[Гг]оспожа|[Κκ]υρία",
-    "male": r"(?:Mr|Sr)\.?|Herrn?|Monsieur|Señor|[Гг]осподин|[Κκ]ύριος",
+    "female": r"(?:Mrs|MRS|Ms|Mme|Mlle|Sra|Srta)\.?|Miss|Frau|Madame|Señora|[Гг]оспожа|[Κκ]υρία",
+    "male": r"(?:Mr|MR|Sr)\.?|Herrn?|Monsieur|Señor|[Гг]осподин|[Κκ]ύριος",
     "either": r"(?:Dr|Prof|Mx)\.?",
 }
 
@@ -53,13 +53,17 @@ CALENDAR_WORDS = (
 
 # Words that make a run the name of an organization, a place or a work.
 INSTITUTIONS = (
-    "agency airport association avenue bank center centre city college commons company corp "
-    "corporation council county department foundation gmbh group hospital hotel inc institute "
-    "island kingdom library licence license llc ltd ministry museum national new office policy "
-    "press project public republic reserved river road san school service services society "
-    "software states street systems team united university"
+    "agency airport association avenue award bank bridge center centre city college commons "
+    "company corp corporation council county department foundation gmbh group hospital hotel inc "
+    "institute island journal kingdom league library licence license llc ltd ministry mount museum "
+    "national new office policy press project public report republic reserved river road san "
+    "school service services society software states street systems team times tower union united "
+    "university world"
 )
 
+# Endings of ordinary words, which count even where a small corpus never has the word in lower case.
+PLAIN_ENDINGS = "able ical ics ing ism ities ity ment ments ness ology ship sion tion tions ture"
+
 
 class NameStyle(NamedTuple):
     """The names of one gender in one script. Word lists are separated by spaces.
