@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from liftgate.distributed.checkpoints import materialize
 from liftgate.functions.distributions import rate_variance
-from liftgate.functions.sql import array, derive, double, finite, pick, summarize
+from liftgate.functions.sql import array, computed_once, derive, double, finite, pick, summarize
 from liftgate.operators.balance import PERCENTILE_ACCURACY
 from liftgate.operators.counts import HITS, sums
 from liftgate.sources.schemas import EXPERIMENT
@@ -97,7 +97,8 @@ def route(rows: DataFrame, features: Sequence[str], levels: int) -> DataFrame:
     for _ in range(levels):
         placed = derive(placed, split="try_element_at(splits, node)")
         placed = derive(placed, value=f"CASE split.feature {cases} END")
-        placed = derive(placed, node=f"IF(split IS NULL, node, {child})")
+        reached = computed_once(next=f"IF(split IS NULL, node, {child})")
+        placed = placed.selectExpr("*", reached).drop("node").withColumnRenamed("next", "node")
     return placed.drop("split", "value")
 
 
