@@ -30,7 +30,11 @@ ATTEMPTS_PER_SLACK = 3
 
 _ENTITY = ["kind", "identity"]
 _NAME_LISTS = ("names", "ordinary_names", "female", "male")
-_FORMATTED = "|".join(f"{kind.context}(?:{kind.pattern})" for kind in FORMATTED_KINDS)
+
+# No kind starts with a plain lower-case word in running text, so none is tried at such a word.
+_FORMATTED = r"(?!(?<=[^=:]\s)\p{{Ll}}++[,.]?\s)(?:{})".format(
+    "|".join(f"{kind.context}(?:{kind.pattern})" for kind in FORMATTED_KINDS)
+)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
