@@ -15,6 +15,7 @@ from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_collections import JavaArray
 from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
@@ -29,6 +30,9 @@ from liftgate.sources.paths import literal, qualified
 # Tasks get this module's functions by value, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The formats whose files state their own columns.
+FORMATS = ("parquet", "orc")
+
 # Reading this many footers takes less time than starting a job for them.
 FEW_FILES = 16
 
@@ -88,47 +92,67 @@ def inspect_files(
     The tasks read the footers with Arrow. What Arrow cannot open, as on a file system that only
     Hadoop knows, is left to Spark's own reader. A file that neither can read has that ``problem``.
     """
-    check = _FileCheck.of(spark, source, expected, format, options)
-
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist(check.by_arrow(batch["path"].to_pylist()), _REPORT)
-
     listing = spark.read.load(source, "binaryFile", **options).select("path")
-    tasks = listing.coalesce(spark.sparkContext.defaultParallelism)
-    reports = checkpoint(tasks.mapInArrow(inspect, from_arrow_schema(_REPORT)))
-    closed = [row.file for row in reports.where("row_count IS NULL").select("file").collect()]
-    others = pa.Table.from_pylist(check.by_spark(spark, closed), _REPORT)
-    return reports.where("row_count IS NOT NULL").union(spark.createDataFrame(others))
+    return _FileCheck.of(spark, expected, format, options.get("basePath", source)).in_tasks(listing)
 
 
 def misfits(
-    rows: DataFrame, source: str, expected: Expected, most: int, format: str, **options: str
+    spark: SparkSession,
+    uris: JavaArray,
+    format: str,
+    expected: Expected,
+    most: int,
+    base: str | None = None,
 ) -> list[tuple[str, str]]:
-    """The first files behind ``rows``, as read from ``source``, that have a problem, with it."""
-    spark, uris = rows.sparkSession, rows._jdf.inputFiles()
+    """The first of the files that Spark has listed which have a problem, each with its problem.
+
+    Folders below ``base`` may supply columns by their names.
+    """
+    check = _FileCheck.of(spark, expected, format, base)
     if len(uris) > FEW_FILES:
-        reports = inspect_files(spark, source, expected, format, **options)
+        reports = check.in_tasks(_listing(spark, uris))
         return reports.select("file", "problem").dropna().orderBy("file").take(most)
-    check = _FileCheck.of(spark, source, expected, format, options)
     found = check.by_arrow([unquote(uri) for uri in uris])
     found += check.by_spark(spark, [file["file"] for file in found if "row_count" not in file])
     return sorted((file["file"], file["problem"]) for file in found if file.get("problem"))[:most]
 
 
+def _listing(spark: SparkSession, uris: JavaArray) -> DataFrame:
+    """The ``path`` of each file. The list does not pass through Python, and is not made again."""
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(uris)
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    rows = spark._jsparkSession.createDataset(names, strings)
+    path = "url_decode(replace(value, '+', '%2B')) AS path"
+    return DataFrame(rows.toDF(), spark).selectExpr(path)
+
+
 class _FileCheck(NamedTuple):
-    """The check of a source's files. Folders below its ``depth`` may supply columns."""
+    """The check of a source's files. Folders below its ``depth``, if any, may supply columns."""
 
     expected: Expected
     format: str
-    depth: int
+    depth: int | None
 
     @classmethod
     def of(
-        cls, spark: SparkSession, source: str, expected: Expected, format: str, options: Mapping
+        cls, spark: SparkSession, expected: Expected, format: str, base: str | None
     ) -> _FileCheck:
-        _, base = _split(qualified(spark, options.get("basePath", source)))
-        return cls(expected, format, base.count("/"))
+        depth = None if base is None else _split(qualified(spark, base))[1].count("/")
+        return cls(expected, format, depth)
+
+    def in_tasks(self, listing: DataFrame) -> DataFrame:
+        """A report per ``path``."""
+
+        def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist(self.by_arrow(batch["path"].to_pylist()), _REPORT)
+
+        spark = listing.sparkSession
+        tasks = listing.coalesce(spark.sparkContext.defaultParallelism)
+        reports = checkpoint(tasks.mapInArrow(inspect, from_arrow_schema(_REPORT)))
+        closed = [row.file for row in reports.where("row_count IS NULL").select("file").collect()]
+        others = pa.Table.from_pylist(self.by_spark(spark, closed), _REPORT)
+        return reports.where("row_count IS NOT NULL").union(spark.createDataFrame(others))
 
     def by_arrow(self, files: Sequence[str]) -> list[dict]:
         """A report per file, which holds only the name of a file that Arrow cannot read."""
@@ -161,7 +185,7 @@ class _FileCheck(NamedTuple):
             return list(pool.map(report, files))
 
     def _report(self, file: str, stored: StructType, row_count: int) -> dict:
-        folders = _split(file)[1].split("/")[self.depth + 1 : -1]
+        folders = [] if self.depth is None else _split(file)[1].split("/")[self.depth + 1 : -1]
         supplied = [name.partition("=")[0].lower() for name in folders if "=" in name]
         return {"file": file, "row_count": row_count} | self.expected.compare(stored, supplied)
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from liftgate.functions.sql import derive
-from liftgate.sources.footers import Expected, misfits
+from liftgate.sources.footers import FORMATS, Expected, misfits
+from liftgate.sources.scans import Scan, unchecked_scans
 from liftgate.sources.schemas import REQUIRED_COLUMNS, SCHEMAS, TIMES
 
 # An error names at most this many files.
@@ -24,7 +25,9 @@ _ABSENT = {
     "string": "'(a column that the file lacks)'",
     "timestamp": "TIMESTAMP '1601-02-03 04:05:06.123456Z'",
 }
-_SELF_DESCRIBING = ("parquet", "orc")
+
+# By default Spark skips the header of a CSV file unread, and takes its columns by position.
+_STRICT_OPTIONS = {"csv": {"enforceSchema": "false"}}
 _CATALOG_NAME = re.compile(r"(\w+|`[^`]+`)(\.(\w+|`[^`]+`)){0,2}", re.ASCII)
 
 
@@ -66,29 +69,45 @@ def read_raw(
     """Read files of any Spark format, or with ``format="table"`` a table or view of the catalog.
 
     Names match in any case and order. :class:`SchemaError` names the table, or each Parquet or ORC
-    file, that lacks a ``required`` column or holds a declared one as a type that does not fit.
+    file, that lacks a ``required`` column or holds a declared one as a type that does not fit. That
+    includes the files behind a table or a view.
+
+    The columns of CSV files stand in the declared order. With ``header="true"``, the task that
+    finds another name above a column that it reads fails, and names the file.
     """
     expected = expected_columns(schema, required)
     try:
         if format == "table":
-            rows = spark.table(source)
-        else:
-            rows = spark.read.load(source, format, schema, **options)
+            return _checked_table(spark, source, expected).to(StructType.fromDDL(schema))
+        options = _STRICT_OPTIONS.get(format, {}) | options
+        rows = spark.read.load(source, format, schema, **options)
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
             raise
         raise MissingInputError(f"There is no file, folder, table or view {source}") from None
-    if format == "table":
-        if problem := expected.compare(rows.schema)["problem"]:
-            raise SchemaError(f"{source} does not fit its schema: it {problem}")
-        return rows.to(StructType.fromDDL(schema))
-    if format in _SELF_DESCRIBING:
-        if found := misfits(rows, source, expected, NAMED_FILES, format, **options):
-            lines = "".join(f"\n  {file} {problem}" for file, problem in found)
-            raise SchemaError(f"{source} does not fit its schema:{lines}")
+    if format in FORMATS:
+        scan = Scan(rows._jdf.inputFiles(), format, expected)
+        _require_fitting_files(spark, source, [scan], options.get("basePath", source))
     return rows
 
 
+def _checked_table(spark: SparkSession, name: str, expected: Expected) -> DataFrame:
+    rows = spark.table(name)
+    if problem := expected.compare(rows.schema)["problem"]:
+        raise SchemaError(f"{name} does not fit its schema: it {problem}")
+    _require_fitting_files(spark, name, unchecked_scans(rows.select(*expected.required)))
+    return rows
+
+
+def _require_fitting_files(
+    spark: SparkSession, source: str, scans: Iterable[Scan], base: str | None = None
+) -> None:
+    found = {misfit for scan in scans for misfit in misfits(spark, *scan, NAMED_FILES, base)}
+    if found:
+        lines = "".join(f"\n  {file} {problem}" for file, problem in sorted(found)[:NAMED_FILES])
+        raise SchemaError(f"{source} does not fit its schema:{lines}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the declared tables from a data folder."""
     return read_source(spark, table_path(data_dir, name), name)

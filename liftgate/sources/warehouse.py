@@ -26,6 +26,7 @@ from liftgate.distributed.checkpoints import shared_folder
 from liftgate.functions.sql import text
 from liftgate.sources.paths import create_text, exists, literal, matching, qualified, read_text
 from liftgate.sources.readers import InputError, is_catalog_name
+from liftgate.sources.scans import SINGLE_WRITE
 from liftgate.sources.tables import BatchTable, KeyedTable, PartitionedTable
 
 # The namespaces that are entered in the catalog. Others are read through a snapshot.
@@ -233,7 +234,8 @@ class Warehouse:
         table, location = self.catalog_name(name), text(qualified(self.spark, self.location(files)))
         folders = f"PARTITIONED BY ({', '.join(files.partition_by)})" if files.partition_by else ""
         layout = f"({files.schema}) USING {files.format} {folders}"
-        self.spark.sql(f"CREATE TABLE {table} {layout} LOCATION {location}")
+        options = f"OPTIONS ({text(SINGLE_WRITE)} = 'true')"
+        self.spark.sql(f"CREATE TABLE {table} {layout} {options} LOCATION {location}")
         if files.partition_by:
             self.spark.catalog.recoverPartitions(table)
 

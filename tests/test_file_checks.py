@@ -5,11 +5,14 @@ from __future__ import annotations
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
 from liftgate.plans import deliveries, ingest, readout
 from liftgate.sources import footers
 from liftgate.sources.readers import MissingInputError, SchemaError, read_raw, read_source
+from liftgate.sources.scans import unchecked_scans
+from liftgate.sources.schemas import SCHEMAS
 from liftgate.streaming.monitors import monitor_lift
 from liftgate.streaming.runner import Pace
 from tests.compare import assert_same_rows
@@ -83,6 +86,64 @@ def test_files_that_only_spark_can_open_are_checked_too(spark, tmp_path, either_
         read_raw(spark, str(tmp_path), format="orc")
 
 
+def external_table(warehouse, folder, columns: str = SCHEMAS["experiment_users"], more="") -> str:
+    name = f"{warehouse.prefix}external"
+    warehouse.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {more} LOCATION '{folder}'")
+    return name
+
+
+def test_each_misfit_file_behind_a_table_stops_a_job_and_is_named(warehouse, tmp_path, either_way):
+    folder = tmp_path / "a + b 100%"
+    for name, table in FITTING.items():
+        write(folder / name, table)
+    for number, table in enumerate(BROKEN.values()):
+        write(folder / f"b [{number}]", table)
+    with pytest.raises(SchemaError) as raised:
+        readout.run_experiment_readout(warehouse, external_table(warehouse, folder))
+    named = [line.rpartition("/")[2] for line in str(raised.value).splitlines()[1:]]
+    assert named == [f"b [{number}] {problem}" for number, problem in enumerate(BROKEN)]
+    assert warehouse.datasets() == {}
+
+
+def test_a_view_asks_only_for_the_columns_and_partitions_that_it_reads(spark, warehouse, tmp_path):
+    renamed = GOOD.rename_columns({"conversion": "bought"})
+    write(tmp_path / "day=1" / "users", renamed)
+    write(tmp_path / "day=2" / "users", GOOD)
+    columns = SCHEMAS["experiment_users"].replace("conversion", "bought") + ", note string, day int"
+    table = external_table(warehouse, tmp_path, columns, "PARTITIONED BY (day)")
+    spark.catalog.recoverPartitions(table)
+    users = f"SELECT *, bought AS conversion FROM {table}"
+    spark.sql(f"CREATE VIEW {table}_first AS {users} WHERE day = 1")
+    assert_same_rows(read_source(spark, f"{table}_first"), GOOD)
+    spark.sql(f"CREATE VIEW {table}_stacked AS {users} UNION ALL {users} WHERE day > 0")
+    with pytest.raises(SchemaError, match=r"schema:\n  \S+/day=2/users lacks bought$"):
+        read_source(spark, f"{table}_stacked")
+
+
+def test_a_table_may_supply_a_column_by_a_default(spark, warehouse, tmp_path):
+    write(tmp_path / "users", BROKEN["lacks f11"])
+    columns = SCHEMAS["experiment_users"].replace("f11 double", "f11 double DEFAULT 2.5")
+    rows = read_source(spark, external_table(warehouse, tmp_path, columns))
+    assert rows.select("f11").collect() == [(2.5,), (2.5,)]
+
+
+def test_the_files_of_a_warehouse_table_need_no_check(spark, warehouse):
+    ingest.store_users(warehouse, spark.createDataFrame(GOOD))
+    assert not list(unchecked_scans(spark.table(warehouse.catalog_name(ingest.ALL_USERS))))
+
+
+def test_a_csv_file_with_swapped_columns_is_named(spark, tmp_path):
+    def outcomes() -> list:
+        schema = "conversion bigint, visit bigint"
+        return read_raw(spark, str(tmp_path), schema, "csv", header="true").collect()
+
+    (tmp_path / "first.csv").write_text("CONVERSION,VISIT\n1,0\n")
+    assert outcomes() == [(1, 0)]
+    (tmp_path / "second.csv").write_text("visit,conversion\n0,1\n")
+    with pytest.raises(Py4JJavaError, match="/second.csv"):
+        outcomes()
+
+
 def test_a_running_stream_stops_at_a_file_that_does_not_fit(warehouse, tmp_path):
     job = monitor_lift(warehouse, str(tmp_path), pace=Pace("100 milliseconds"))
 
