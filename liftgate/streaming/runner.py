@@ -67,9 +67,8 @@ def open_stream(
 
 def stateful_session(spark: SparkSession) -> SparkSession:
     """A session like this one with few shuffle partitions, which fix a stream's state stores."""
-    own = spark.newSession()
-    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
+    # Copying the settings one by one would fail at those that only a builder may set.
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     own.conf.set("spark.sql.shuffle.partitions", min(shuffle_partitions(spark), STATE_PARTITIONS))
     return own
 
