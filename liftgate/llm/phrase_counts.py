@@ -1,7 +1,8 @@
 """A corpus written in word numbers, and exact counts of what stands around chosen phrases.
 
 Words are numbered by a join on their spelling, and phrases by a trie over those numbers, so no two
-of either are ever confused. Only the chosen phrases are broadcast, never the vocabulary.
+of either are ever confused. Only the chosen phrases are broadcast, never the vocabulary. A task
+holds only a few slices at a time, however many pass through it.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ class NumberedCorpus(NamedTuple):
     """The slices of a corpus as word numbers, and its frequent words.
 
     Attributes:
-        slices: Per slice its ``text`` in numbers of its own, and the ``word`` behind each of those.
+        slices: Per slice its ``text`` in numbers of its own, and the ``words`` behind those.
         vocabulary: Per ``word`` number its ``lang``, ``spelling`` and ``count``, and the ``n``
             words of the language.
     """
@@ -52,7 +53,8 @@ class NumberedCorpus(NamedTuple):
         entry = "struct<lang: string, spelling: binary, count: long>"
         schema = f"text binary, entries array<{entry}>"
         sliced = map_texts(docs, _number_slice, schema, "text", F.col("lang"))
-        slices = scratch.table(derive(sliced, slice="monotonically_increasing_id()"))
+        labelled = derive(sliced, slice="monotonically_increasing_id()")
+        slices = scratch.table(labelled, large_rows=True)
         listed = slices.selectExpr("slice", "posexplode(entries) AS (place, entry)")
         entries = listed.selectExpr("slice", "place + 1 AS own", "entry.*")
         counts = scratch.table(summarize(entries, ["lang", "spelling"], count="sum(count)"))
@@ -65,9 +67,12 @@ class NumberedCorpus(NamedTuple):
         spread = frequent.repartition(tasks, "lang", "spelling")
         vocabulary = scratch.table(derive(spread, word=number))
         known = entries.join(vocabulary.select("lang", "spelling", "word"), ["lang", "spelling"])
-        numbers = summarize(known, ["slice"], numbers="collect_list(struct(own, word))")
-        numbered = slices.select("slice", "text").join(numbers.hint("merge"), "slice")
-        return cls(scratch.table(numbered), vocabulary)
+        # Cogroups come one by one. An aggregate would keep many slices' lists on the heap at once.
+        texts = slices.select("slice", "text").groupBy("slice")
+        numbers = known.selectExpr("slice AS owner", "own", "word").groupBy("owner")
+        stored = "slice long, text binary, words binary"
+        numbered = texts.cogroup(numbers).applyInArrow(_attach_words, stored)
+        return cls(scratch.table(numbered, large_rows=True), vocabulary)
 
     def count_around(self, phrases: DataFrame, max_words: int, min_count: int) -> DataFrame:
         """In one pass, the counts of ``min_count`` or more that judge and grow some phrases.
@@ -91,15 +96,14 @@ class NumberedCorpus(NamedTuple):
             for batch in batches:
                 for sender, text, numbers in zip(*batch.columns):
                     own = np.frombuffer(text.as_buffer(), np.uint32)
-                    words = np.zeros(own.max() + 1, np.int64)
-                    words[numbers.values.field("own").to_numpy()] = numbers.values.field("word")
+                    words = np.frombuffer(numbers.as_buffer(), np.int64)
                     yield pa.record_batch(routes.send(trie().count(own, words), sender.as_py()))
 
         def receive(counts: Records) -> dict[str, object]:
             frequent = (totals := counts.totals()).take(totals.numbers >= min_count)
             return trie().spell(unmix(frequent.hashes)) | {"count": frequent.numbers}
 
-        parcels = self.slices.select("slice", "text", "numbers").mapInArrow(send, PARCEL)
+        parcels = self.slices.select("slice", "text", "words").mapInArrow(send, PARCEL)
         schema = "words array<long>, side string, word long, count long"
         return routes.deliver(parcels, receive, schema, Records.totals)
 
@@ -131,6 +135,17 @@ def _number_slice(texts: list[bytes], langs: pa.Array) -> dict[str, object]:
     return {"text": [text.tobytes()], "entries": listed}
 
 
+def _attach_words(one_slice: pa.Table, known: pa.Table) -> pa.Table:
+    """A slice with the word behind each of its own numbers, or no row if all its words are rare."""
+    words = []
+    if len(known):
+        own = np.frombuffer(one_slice["text"][0].as_buffer(), np.uint32)
+        word_of = np.zeros(own.max() + 1, np.int64)
+        word_of[known["own"].to_numpy()] = known["word"].to_numpy()
+        words.append(word_of.tobytes())
+    return one_slice.slice(0, len(words)).append_column("words", pa.array(words, pa.binary()))
+
+
 def _key(nodes: np.ndarray, words: np.ndarray | int) -> np.ndarray:
     return nodes << WORD_BITS + 1 | words
 

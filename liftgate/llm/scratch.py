@@ -15,6 +15,16 @@ from liftgate.distributed.checkpoints import checkpoint, shared_folder
 # With this setting Spark drops a write's shuffle files when it ends, not at some later collection.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Left alone, Parquet buffers at least 100 rows and keeps each group's extreme values, and Spark
+# decodes 4096 rows at once, all on the heap. A batch ends with its row group, so small groups
+# bound the reader as well as the writer.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 8 * 1024**2,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.column.statistics.enabled": False,
+}
+
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
@@ -47,11 +57,17 @@ class Scratch:
         settings = self._spark._jsparkSession.sessionState().newHadoopConf()
         made.getFileSystem(settings).delete(made, True)
 
-    def table(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write the rows now. They can be read until the block ends."""
+    def table(
+        self, rows: DataFrame, partition_by: str | None = None, large_rows: bool = False
+    ) -> DataFrame:
+        """Write the rows now. They can be read until the block ends.
+
+        ``large_rows``, of a megabyte or so each, are written and read only a few at a time.
+        """
         path = posixpath.join(self._folder, str(next(self._numbers)))
+        options = _SMALL_ROW_GROUPS if large_rows else {}
         with setting(self._spark, _SHUFFLE_CLEANUP, "true"):
-            rows.write.parquet(path, partitionBy=partition_by)
+            rows.write.options(**options).parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def result(self, rows: DataFrame) -> DataFrame:

@@ -3,10 +3,13 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from liftgate.llm.collocations import _score, mine_phrases, search_rounds
+from liftgate.llm.phrase_counts import NumberedCorpus
 from liftgate.llm.scratch import Scratch
 from tests.llm.corpora import CLASHING_COLUMNS, ODD_TEXTS
 
@@ -61,6 +64,22 @@ def table(spark, rows):
     return spark.createDataFrame(rows, "lang string, text string").coalesce(3)
 
 
+class WatchedScratch(Scratch):
+    """Prints the plan of each table, and notes the bytes of its row groups."""
+
+    def __init__(self, spark) -> None:
+        super().__init__(spark)
+        self.group_bytes = []
+
+    def table(self, rows, *arguments, **options):
+        rows.explain()
+        stored = super().table(rows, *arguments, **options)
+        for file in stored.inputFiles():
+            for group in pq.read_metadata(urlparse(file).path).to_dict()["row_groups"]:
+                self.group_bytes.append(sum(c["total_compressed_size"] for c in group["columns"]))
+        return stored
+
+
 def test_odd_rows_equal_a_count_of_all_phrases(spark):
     rows = [*corpus(), *[("odd", text) for text in ODD_TEXTS] * 5, ("", "rare words"), (None, None)]
     clashing = [*CLASHING_COLUMNS, "words", "phrase", "a", "n", "rank", "slice"]
@@ -82,6 +101,28 @@ def test_the_bound_cuts_off_frequent_words_and_keeps_ties(spark, monkeypatch, sm
     assert not any(b"the" in phrases for phrases in expanded)
 
 
+def test_a_task_writes_and_reads_only_a_few_slices_at_a_time(spark):
+    words = "transform(sequence(1, 1000), place -> conv(pmod(hash(id, place), 40000), 10, 36))"
+    docs = spark.range(0, 8000, 1, 1).selectExpr("'en' AS lang", f"concat_ws(' ', {words}) AS text")
+    with WatchedScratch(spark) as scratch:
+        NumberedCorpus.of(docs, 100, scratch)
+    assert sum(scratch.group_bytes) > 48 * 1024**2
+    assert max(scratch.group_bytes) < 12 * 1024**2
+
+
+def test_word_numbers_are_not_gathered_in_lists_on_the_heap(spark, small_slices, capsys):
+    with WatchedScratch(spark) as scratch:
+        NumberedCorpus.of(table(spark, corpus()).fillna("und"), 5, scratch)
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans and "collect_list" not in plans
+
+
+def test_slices_of_only_rare_words_or_none_still_count_towards_the_total(spark, small_slices):
+    rare = " ".join(f"once{number}" for number in range(600))
+    rows = [("en", rare), ("en", "." * 5000), ("en", "ad hoc. " * 600)]
+    assert sorted(mine_phrases(table(spark, rows), 10, 5).collect()) == all_phrases(rows, 10, 5)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right, n = 10**15 + 7, 10**15 + 9, 3 * 10**15 + 1, 10**16 + 3
     row = spark.sql(f"SELECT {n}L AS n").selectExpr(_score(f"{a}L", f"{left}L", f"{right}L"))
