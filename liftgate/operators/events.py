@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from liftgate.distributed.joins import shuffle_partitions
 from liftgate.distributed.ordering import OrderedBuckets
 from liftgate.functions.sql import (
     HOUR_MICROS,
@@ -31,6 +32,9 @@ from liftgate.sources.schemas import EXPERIMENT, MEMBER
 
 EVENT_TYPES = ("exposure", "visit", "conversion")
 
+# A task that joins users and events stands for at most this many rows of the two tables.
+ROWS_PER_TASK = 1_000_000
+
 _KNOWN_TYPE = f"event_type IN ({', '.join(map(text, EVENT_TYPES))})"
 
 
@@ -141,7 +145,7 @@ def _first_event_periods(
         return f"IF({delay} >= 0, {delay} DIV {hours * HOUR_MICROS}, NULL)"
 
     return summarize(
-        assigned.join(extremes, list(MEMBER), "left"),
+        _join_by_member(assigned, extremes, fact.count() + events.count()),
         assigned.columns,
         **{
             f"{k}_period": f"min(least({periods_until(f'{k}_min')}, {periods_until(f'{k}_max')}))"
@@ -150,6 +154,19 @@ def _first_event_periods(
     )
 
 
+def _join_by_member(users: DataFrame, logged: DataFrame, row_count: int) -> DataFrame:
+    """A left join whose tasks grow in number with ``row_count``, not in size.
+
+    Adaptive execution merges tasks by their compressed bytes, down to about one per core, but a
+    task's sorts and hash tables are many times larger. So only small inputs are left to it.
+    """
+    spark = users.sparkSession
+    needed, usual = row_count // ROWS_PER_TASK + 1, shuffle_partitions(spark)
+    if needed > min(usual, spark.sparkContext.defaultParallelism):
+        users, logged = (rows.repartition(max(needed, usual), *MEMBER) for rows in (users, logged))
+    return users.join(logged, list(MEMBER), "left")
+
+
 def approx_cumulative_reach(events: DataFrame) -> DataFrame:
     """Estimated distinct users per experiment, event type and UTC day, and up to that day.
 
