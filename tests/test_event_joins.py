@@ -60,3 +60,17 @@ def test_reconciliation_counts_each_user_once_over_many_tasks(spread_tables):
         ("e", "Treatment", "conversion", 1, 0, 0, 0, 1.0),
         ("e", "Treatment", "visit", 0, 0, 0, 1, None),
     ]
+
+
+@pytest.mark.parametrize("millions", [20, 200])
+def test_outcome_flags_join_a_million_rows_per_task_at_most(join_tasks, millions):
+    assert join_tasks(events.outcome_flags_from_events, millions * 10**6) >= 2 * millions
+
+
+def test_outcome_flags_give_each_user_one_row_over_many_tasks(spread_tables):
+    rows = events.outcome_flags_from_events(*spread_tables).drop("first_assigned_at")
+    assert sorted(rows.collect()) == [
+        ("e", 1, "Treatment", 0, 0, 1),
+        ("e", 2, "Control", 0, 1, 0),
+        ("e", 3, "Control", 0, 0, 0),
+    ]
