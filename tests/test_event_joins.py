@@ -74,3 +74,15 @@ def test_outcome_flags_give_each_user_one_row_over_many_tasks(spread_tables):
         ("e", 2, "Control", 0, 1, 0),
         ("e", 3, "Control", 0, 0, 0),
     ]
+
+
+@pytest.mark.parametrize("millions", [20, 200])
+def test_the_lag_curve_joins_a_million_rows_per_task_at_most(join_tasks, millions):
+    assert join_tasks(events.conversion_lag_curve, millions * 10**6) >= 2 * millions
+
+
+def test_the_lag_curve_counts_each_user_once_over_many_tasks(spread_tables):
+    rows = events.conversion_lag_curve(*spread_tables).drop("conversion_lift")
+    assert sorted(rows.collect()) == [
+        ("e", days, 2, 1, int(days >= 8), int(days >= 2)) for days in range(1, 15)
+    ]
