@@ -32,9 +32,12 @@ from liftgate.sources.schemas import EXPERIMENT, MEMBER
 
 EVENT_TYPES = ("exposure", "visit", "conversion")
 
-# A task that joins users and events stands for at most this many rows of the two tables.
+# A task that groups or joins users and events stands for at most this many rows of the two tables.
 ROWS_PER_TASK = 1_000_000
 
+# In large tables, the rows of one user are first reduced in up to this many shares.
+SHARES = 1024
+
 _KNOWN_TYPE = f"event_type IN ({', '.join(map(text, EVENT_TYPES))})"
 
 
@@ -73,7 +76,7 @@ def flag_event_reconciliation(fact: DataFrame, events: DataFrame, hours: int = 1
 
     A ``logged_share`` that differs between the arms means that lost events would bias the lift.
     """
-    stored = {f"{kind}_stored": f"bool_or({is_set(f'{kind}_flag')})" for kind in EVENT_TYPES}
+    stored = {f"{kind}_stored": is_set(f"{kind}_flag") for kind in EVENT_TYPES}
     users = derive(
         _first_event_periods(fact, events, EVENT_TYPES, hours, **stored),
         **{f"{kind}_logged": f"{kind}_period <=> 0" for kind in EVENT_TYPES},
@@ -118,34 +121,39 @@ def conversion_lag_curve(fact: DataFrame, events: DataFrame, max_days: int = 14)
 
 
 def _first_event_periods(
-    fact: DataFrame, events: DataFrame, types: Sequence[str], hours: int, **member_columns: str
+    fact: DataFrame, events: DataFrame, types: Sequence[str], hours: int, **conditions: str
 ) -> DataFrame:
     """Per assigned user and type, the whole periods of ``hours`` until the first later event.
 
     Before the join the log is reduced to each user's first and last event per calendar period of
     the same length. That loses nothing. In the calendar period of the assignment, the last event
     tells whether any followed it, and then less than a period has passed. In later ones the first
-    event is the one that counts.
+    event is the one that counts. The same holds for each share of a period's events.
+
+    Each of the ``conditions`` gives a column that tells whether any of the user's rows meets it.
     """
-    assigned = members(fact, first_assigned_at="min(assigned_at)", **member_columns).where(
-        "first_assigned_at IS NOT NULL"
-    )
-    extremes = summarize(
-        derive(valid_events(events, types), period=period_number("occurred_at", hours)),
-        [*MEMBER, "period"],
-        **{
-            f"{kind}_{end}": f"{end}(occurred_at) FILTER (WHERE event_type = {text(kind)})"
-            for kind in types
-            for end in ("min", "max")
-        },
-    )
+    users = derive(fact.where("user_id IS NOT NULL"), first_assigned_at="assigned_at", **conditions)
+    per_user = {"first_assigned_at": "min(first_assigned_at)"}
+    per_user |= {name: f"bool_or({name})" for name in conditions}
+    logged = derive(valid_events(events, types), period=period_number("occurred_at", hours))
+    per_period = {
+        f"{kind}_{end}": f"{end}(occurred_at) FILTER (WHERE event_type = {text(kind)})"
+        for kind in types
+        for end in ("min", "max")
+    }
+    if tasks := _task_count(fact, events):
+        users = _reduce_in_shares(users, "variant", tasks, **per_user)
+        extremes = _reduce_in_shares(logged, "period", tasks, **per_period)
+    else:
+        extremes = summarize(logged, [*MEMBER, "period"], **per_period)
+    assigned = members(users, **per_user).where("first_assigned_at IS NOT NULL")
 
     def periods_until(instant: str) -> str:
         delay = f"(unix_micros({instant}) - unix_micros(first_assigned_at))"
         return f"IF({delay} >= 0, {delay} DIV {hours * HOUR_MICROS}, NULL)"
 
     return summarize(
-        _join_by_member(assigned, extremes, fact.count() + events.count()),
+        assigned.join(extremes, list(MEMBER), "left"),
         assigned.columns,
         **{
             f"{k}_period": f"min(least({periods_until(f'{k}_min')}, {periods_until(f'{k}_max')}))"
@@ -154,17 +162,28 @@ def _first_event_periods(
     )
 
 
-def _join_by_member(users: DataFrame, logged: DataFrame, row_count: int) -> DataFrame:
-    """A left join whose tasks grow in number with ``row_count``, not in size.
+def _task_count(fact: DataFrame, events: DataFrame) -> int | None:
+    """Count the tables for a number of tasks that grows with them; None if they are small.
 
     Adaptive execution merges tasks by their compressed bytes, down to about one per core, but a
     task's sorts and hash tables are many times larger. So only small inputs are left to it.
     """
-    spark = users.sparkSession
-    needed, usual = row_count // ROWS_PER_TASK + 1, shuffle_partitions(spark)
-    if needed > min(usual, spark.sparkContext.defaultParallelism):
-        users, logged = (rows.repartition(max(needed, usual), *MEMBER) for rows in (users, logged))
-    return users.join(logged, list(MEMBER), "left")
+    spark = fact.sparkSession
+    needed, usual = (fact.count() + events.count()) // ROWS_PER_TASK + 1, shuffle_partitions(spark)
+    small = needed <= min(usual, spark.sparkContext.defaultParallelism)
+    return None if small else max(needed, usual)
+
+
+def _reduce_in_shares(rows: DataFrame, key: str, tasks: int, /, **aggregates: str) -> DataFrame:
+    """One row per user, ``key`` and share, dealt out by user to so many ``tasks``.
+
+    A plain ``groupBy`` would get the session's shuffle partitions at most, however large the table.
+    Shares follow the input's partitions, so that no task gets all of a crawler's raw rows.
+    """
+    keys = [*MEMBER, key, "_share"]
+    shares = derive(rows, _share=f"spark_partition_id() % {SHARES}").repartition(tasks, *keys)
+    # A join sorts in the order of these keys, and is faster if the first tells most rows apart.
+    return summarize(shares, keys, **aggregates).repartition(tasks, "user_id", *EXPERIMENT)
 
 
 def approx_cumulative_reach(events: DataFrame) -> DataFrame:

@@ -47,6 +47,52 @@ def spread_tables(spark, monkeypatch, no_broadcasts):
     return fact_of(spark, users * 2), frame(spark, "outcome_events", log * 2)
 
 
+@pytest.fixture
+def fewest_tasks(spark, capsys, no_broadcasts):
+    """The fewest tasks that any of an operator's shuffles by user has, given so many users."""
+
+    def planned(operator, users: int) -> int:
+        # Spark knows how a range's own ids are partitioned, and would group them without a shuffle.
+        rows = spark.range(users).selectExpr(
+            "string(id % 3) AS experiment_id",
+            "xxhash64(id) AS user_id",
+            "IF(id % 2 = 0, 'Control', 'Treatment') AS variant",
+            "timestamp_seconds(id) AS assigned_at",
+            *(f"id % 2 AS {kind}_flag" for kind in events.EVENT_TYPES),
+        )
+        log = rows.selectExpr("*", "'conversion' AS event_type", "assigned_at AS occurred_at")
+        operator(rows, log).explain()
+        shuffles = re.findall(r"hashpartitioning\(.*user_id.*, (\d+)\)", capsys.readouterr().out)
+        return min(map(int, shuffles))
+
+    return planned
+
+
+@pytest.fixture
+def crawler_tables(spark, monkeypatch, no_broadcasts):
+    """One user in every partition: first assigned at hour 100, and treated in a single later row.
+
+    Exposures end just before that hour, visits begin 168 hours after it and conversions 48.
+    """
+    monkeypatch.setattr(events, "ROWS_PER_TASK", 100)
+    hours = spark.range(0, 400, 1, 8).selectExpr("'e' AS experiment_id", "1L AS user_id", "id")
+    fact = hours.selectExpr(
+        "*",
+        "IF(id = 399, 'Treatment', 'Control') AS variant",
+        "IF(id >= 100, timestamp_seconds(id * 3600), NULL) AS assigned_at",
+    )
+    log = hours.selectExpr(
+        "*",
+        "timestamp_seconds(id * 3600) AS occurred_at",
+        """explode(array(
+            IF(id < 100, 'exposure', NULL),
+            IF(id >= 268, 'visit', NULL),
+            IF(id < 100 OR id >= 148, 'conversion', NULL)
+        )) AS event_type""",
+    )
+    return fact, log
+
+
 @pytest.mark.parametrize("millions", [20, 200])
 def test_reconciliation_joins_a_million_rows_per_task_at_most(join_tasks, millions):
     assert join_tasks(events.flag_event_reconciliation, millions * 10**6) >= 2 * millions
@@ -86,3 +132,18 @@ def test_the_lag_curve_counts_each_user_once_over_many_tasks(spread_tables):
     assert sorted(rows.collect()) == [
         ("e", days, 2, 1, int(days >= 8), int(days >= 2)) for days in range(1, 15)
     ]
+
+
+@pytest.mark.parametrize(
+    "operator", [events.outcome_flags_from_events, events.flag_event_reconciliation]
+)
+def test_flags_are_grouped_in_a_million_rows_per_task_at_most(fewest_tasks, operator):
+    assert fewest_tasks(operator, 200 * 10**6) >= 400
+
+
+def test_outcome_flags_merge_the_shares_of_a_crawler(crawler_tables):
+    rows = events.outcome_flags_from_events(*crawler_tables)
+    hour = "unix_seconds(first_assigned_at) DIV 3600"
+    assert rows.selectExpr("variant", hour, *events.EVENT_TYPES).collect() == [
+        ("Treatment", 100, 0, 0, 1)
+    ]
