@@ -147,3 +147,12 @@ def test_outcome_flags_merge_the_shares_of_a_crawler(crawler_tables):
     assert rows.selectExpr("variant", hour, *events.EVENT_TYPES).collect() == [
         ("Treatment", 100, 0, 0, 1)
     ]
+
+
+def test_the_lag_curve_groups_a_million_rows_per_task_at_most(fewest_tasks):
+    assert fewest_tasks(events.conversion_lag_curve, 200 * 10**6) >= 400
+
+
+def test_the_lag_curve_merges_the_shares_of_a_crawler(crawler_tables):
+    rows = events.conversion_lag_curve(*crawler_tables).drop("conversion_lift")
+    assert sorted(rows.collect()) == [("e", days, 0, 1, 0, int(days >= 3)) for days in range(1, 15)]
