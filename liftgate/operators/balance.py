@@ -6,9 +6,11 @@ and only the small result is reshaped, so a row is handled once and not once per
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from liftgate.distributed.checkpoints import materialize
 from liftgate.distributed.joins import null_safe_join
@@ -24,6 +26,16 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 # An approximate percentile is off by at most one part in this many of the rows.
 PERCENTILE_ACCURACY = 1000
 
+# Gaps by chance shrink with the root of an experiment's rows, so its grid has this many cells per
+# standard deviation, times that root. Any grid gives the same distances.
+CELLS_PER_DEVIATION = 2
+
+# Only so many of the largest experiments get a grid, which bounds the tables that are broadcast.
+# The others have all their values sorted.
+MAX_GRIDS = 10_000
+
+_ARMS = ("control", "treatment")
+
 
 def unpivot_features(
     fact: DataFrame,
@@ -216,36 +228,96 @@ def feature_distribution_distance(
 ) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between the arms, which sees what equal means hide.
 
-    Equal values are merged into one step, and the steps are sorted once into short spans. The
-    spans' totals give the gap at their ends and bound it inside them, so only the few spans that
-    could hold the largest gap are walked step by step.
+    Counts on a grid first tell in which range of a feature the largest gap lies. Equal values are
+    merged into one step, and so are all values on either side of that range. The steps are sorted
+    once into short spans, and only those that could hold the largest gap are walked step by step.
     """
-    group, arms = [*keys, "feature_name"], ("control", "treatment")
-    values = unpivot_features(fact, features, [*keys, "variant"])
+    group = [*keys, "feature_name"]
+    grids = materialize(_grids(fact, features, keys))
+    row_count = grids.selectExpr("sum(_rows)").first()[0] or 0
+    narrowed = _merge_tails(fact, grids, features, keys)
+    values = unpivot_features(narrowed, features, [*keys, "variant"])
     merged = summarize(values, [*group, "feature_value"], **sums(per_arm(step="1")))
-    steps = sorted_spans(merged, [*group, "feature_value"], fact.count() * len(features))
-    whole = f"PARTITION BY {', '.join(group)}"
-    spans = derive(
-        summarize(steps, [*group, "_span"], **{arm: f"sum(step_{arm})" for arm in arms}),
-        **{f"n_{arm}": f"sum({arm}) OVER ({whole})" for arm in arms},
-        **{f"{arm}_before": f"sum({arm}) OVER ({whole} ORDER BY _span) - {arm}" for arm in arms},
-    )
-
-    def gap(control: str, treatment: str) -> str:
-        control_share = f"try_divide(control_before + {control}, n_control)"
-        return f"abs({control_share} - try_divide(treatment_before + {treatment}, n_treatment))"
-
-    reached = derive(spans, reached=f"max({gap(*arms)}) OVER ({whole})")
-    widest = f"greatest({gap(*arms)}, {gap('control', '0')}, {gap('0', 'treatment')})"
-    promising = materialize(reached.where(f"{widest} >= reached"))
-    so_far = f"OVER ({whole}, _span ORDER BY feature_value)"
+    steps = sorted_spans(merged, [*group, "feature_value"], row_count * len(features))
+    promising = materialize(_promising_parts(steps, group, "_span"))
+    so_far = f"OVER (PARTITION BY {', '.join(group)}, _span ORDER BY feature_value)"
     walked = derive(
         null_safe_join(steps, promising, [*group, "_span"], "inner"),
-        gap=gap(*(f"sum(step_{arm}) {so_far}" for arm in arms)),
+        gap=_gap(*(f"sum(step_{arm}) {so_far}" for arm in _ARMS)),
     )
     return summarize(walked, [*group, *ARM_SIZES], ks_distance="max(gap)")
 
 
+def _grids(fact: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Per experiment, a number and each feature's cell width, which is null if it has no spread."""
+    cells = f"({CELLS_PER_DEVIATION} * sqrt(count(*)))"
+    widths = array(f"nullif(std({_damped(f)}) / {cells}, 0)" for f in features)
+    grids = summarize(fact, keys, _rows="count(*)", _widths=widths)
+    return derive(grids, _grid="monotonically_increasing_id()")
+
+
+def _damped(feature: str) -> str:
+    """The finite values on a scale that keeps their order, where outliers barely widen a grid."""
+    return f"(signum({feature}) * log1p(abs({finite(feature)})))"
+
+
+def _merge_tails(
+    fact: DataFrame, grids: DataFrame, features: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
+    """Give one value to all that lie below the promising cells, and one to all that lie above.
+
+    That leaves every gap within those cells as it is, and so the largest one.
+    """
+
+    def fact_with(table: DataFrame) -> DataFrame:
+        small = F.broadcast(table)
+        return null_safe_join(fact, small, keys) if keys else fact.join(small, how="left")
+
+    largest = grids.orderBy(F.desc("_rows"), "_grid").limit(MAX_GRIDS)
+    cells = [f"floor({_damped(f)} / _widths[{i}])" for i, f in enumerate(features)]
+    step = per_arm(step="1")
+    placed = derive(fact_with(largest), **step).selectExpr(
+        "_grid", *step, f"posexplode({array(cells)}) AS (i, cell)"
+    )
+    promising = _promising_parts(placed.where("cell IS NOT NULL"), ["_grid", "i"], "cell")
+    ends = summarize(
+        promising,
+        ["_grid"],
+        _first=array(f"min(cell) FILTER (WHERE i = {i})" for i in range(len(features))),
+        _last=array(f"max(cell) FILTER (WHERE i = {i})" for i in range(len(features))),
+    )
+    ranges = materialize(ends.join(largest, "_grid"))
+    far = double(sys.float_info.max)
+    moved = {
+        f: f"CASE WHEN {cell} < _first[{i}] THEN -{far} WHEN {cell} > _last[{i}] THEN {far} "
+        f"ELSE {f} END"
+        for i, (f, cell) in enumerate(zip(features, cells))
+    }
+    return derive(fact_with(ranges), **moved)
+
+
+def _promising_parts(steps: DataFrame, group: Sequence[str], part: str) -> DataFrame:
+    """The parts of each group's ordered steps that could hold its largest gap.
+
+    The parts' totals give the gap at their ends and bound it inside them.
+    """
+    whole = f"PARTITION BY {', '.join(group)}"
+    parts = derive(
+        summarize(steps, [*group, part], **{arm: f"sum(step_{arm})" for arm in _ARMS}),
+        **{f"n_{arm}": f"sum({arm}) OVER ({whole})" for arm in _ARMS},
+        **{f"{arm}_before": f"sum({arm}) OVER ({whole} ORDER BY {part}) - {arm}" for arm in _ARMS},
+    )
+    reached = derive(parts, reached=f"max({_gap(*_ARMS)}) OVER ({whole})")
+    widest = f"greatest({_gap(*_ARMS)}, {_gap('control', '0')}, {_gap('0', 'treatment')})"
+    return reached.where(f"{widest} >= reached")
+
+
+def _gap(control: str, treatment: str) -> str:
+    """The gap between the arms' shares, after so many of a part's values in each."""
+    control_share = f"try_divide(control_before + {control}, n_control)"
+    return f"abs({control_share} - try_divide(treatment_before + {treatment}, n_treatment))"
+
+
 def approx_feature_quantiles(
     fact: DataFrame,
     features: Sequence[str] = FEATURES,
