session_metric_lifts: shuffle users and events once, by user

Symptom: The query shuffled more than twice as many bytes as its input holds.
Evidence: On 0.10 GB, all users were shuffled three times (129 MB) and the events four times (87 MB), because no grouping, join or window shared its partitioning with the next.
Fix: One shuffle by user now serves grouping, removing copies, sessions and the join. Users with many events, such as crawlers, are found there and counted in full by time slot as before, so they do not fill that task.
Effect: at 1 GB of input CPU 505 -> 452 s, shuffle 2.24 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.64 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 319 MB; at 6 GB of input CPU 1953 -> 1401 s, shuffle 13.58 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 3.81 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 504 -> 336 MB; with hot keys, at 1 GB of input CPU 477 -> 451 s, shuffle 2.24 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.64 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 470 -> 319 MB.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from liftgate.distributed.checkpoints import checkpoint
+from liftgate.distributed.checkpoints import checkpoint, materialize
 from liftgate.distributed.joins import null_safe_join
 from liftgate.functions.sql import HOUR_MICROS, derive, fan_out, summarize, text
 from liftgate.operators.counts import BOTH_ARMS, per_arm, sums
@@ -19,6 +20,12 @@ METRICS = {
     "conversions_per_session": ("conversions", "sessions"),
 }
 
+# A user with this many logged events is busy. It only decides which way a user is counted.
+BUSY_EVENTS = 256
+
+# The log is filtered by the busy users' hash buckets, so that the broadcast has a fixed bound.
+USER_BUCKETS = 65_536
+
 _ACTIVITY = ("visits", "conversions", "sessions")
 
 
@@ -27,17 +34,65 @@ def user_activity(
 ) -> DataFrame:
     """Each assigned user's visits, conversions and sessions in the ``hours`` after assignment.
 
-    A pause of more than ``gap_minutes`` starts a new session. None fits inside a slot of that
-    length, so the events are first reduced to slots, of which even a crawler has few.
+    A pause of more than ``gap_minutes`` starts a new session. Users and events are shuffled once,
+    by user. That would put all of a crawler's events into one task, so busy users are only found
+    there, and are then counted from the whole log by many tasks.
     """
     gap = gap_minutes * HOUR_MICROS // 60
-    users = members(fact, start="min(unix_micros(assigned_at))")
-    assigned = checkpoint(users.where("start IS NOT NULL"))
+    in_window = f"instant >= start AND instant < start + {hours * HOUR_MICROS}"
+    # Spark takes the least struct by sorting, so grouping and join share a sort and no hash table.
+    earliest = "min(struct(assigned_at IS NULL, assigned_at)).assigned_at"
+    assigned = members(fact, start=f"unix_micros({earliest})").where("start IS NOT NULL")
     delivered = valid_events(events, ["visit", "conversion"]).selectExpr(
         "event_id", *MEMBER, "event_type", "unix_micros(occurred_at) AS instant"
     )
-    timed = null_safe_join(delivered.distinct(), assigned.drop("variant"), MEMBER, "inner")
-    counted = timed.where(f"instant >= start AND instant < start + {hours * HOUR_MICROS}")
+    users = checkpoint(_activity_by_event(assigned, delivered, in_window, gap))
+    busy = materialize(users.where("is_busy").select(assigned.columns))
+    others = users.where("NOT is_busy").drop("start", "is_busy")
+    return others.unionByName(_activity_by_slot(busy, delivered, in_window, gap))
+
+
+def _activity_by_event(
+    assigned: DataFrame, delivered: DataFrame, in_window: str, gap: int
+) -> DataFrame:
+    """Whether each user ``is_busy``, and the activity of those who are not.
+
+    Spark applies the limit on ``place`` before the shuffle too. Copies of an event share a rank,
+    which is the place of the first one.
+    """
+    in_order = "OVER (PARTITION BY experiment_id, user_id ORDER BY instant, event_id, event_type)"
+    ranked = derive(delivered, place=f"row_number() {in_order}", rank=f"rank() {in_order}")
+    earliest = derive(ranked.where(f"place <= {BUSY_EVENTS}"), previous=f"lag(instant) {in_order}")
+    timed = derive(
+        assigned.join(earliest, [*MEMBER], "left"),
+        counted=f"place = rank AND {in_window}",
+        opens=f"previous IS NULL OR previous < start OR instant - previous > {gap}",
+    )
+    return summarize(
+        timed,
+        MEMBER,
+        variant="max(variant)",
+        start="max(start)",
+        is_busy=f"count(place) = {BUSY_EVENTS}",
+        visits="count_if(counted AND event_type = 'visit')",
+        conversions="count_if(counted AND event_type = 'conversion')",
+        sessions="count_if(counted AND opens)",
+    )
+
+
+def _activity_by_slot(
+    assigned: DataFrame, delivered: DataFrame, in_window: str, gap: int
+) -> DataFrame:
+    """The activity of some users, however many events they have.
+
+    No pause that starts a session fits inside a slot of the length ``gap``, so the events are first
+    reduced to slots, of which even a crawler has few.
+    """
+    bucket = f"pmod(xxhash64(experiment_id, user_id), {USER_BUCKETS})"
+    wanted = F.broadcast(assigned.selectExpr(f"{bucket} AS bucket").distinct())
+    candidates = derive(delivered, bucket=bucket).join(wanted, "bucket", "left_semi").drop("bucket")
+    timed = null_safe_join(candidates.distinct(), assigned.drop("variant"), MEMBER, "inner")
+    counted = timed.where(in_window)
     slots = summarize(
         derive(counted, slot=f"(instant - start) DIV {gap}"),
         [*MEMBER, "slot"],
